@@ -1,0 +1,162 @@
+"""A linear SVM trained by consensus ADMM.
+
+It minimizes the summed hinge loss plus ``|theta|^2 / (2 * lam)``; the bias is penalized too. Each
+iteration fits every block on its own, pulled towards the consensus, and then merges the blocks.
+The block states are a table throughout, so their number can grow with the data.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import islice
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rankmargin.functions.vectors import linear_combination, vector_literal
+from rankmargin.operators.consensus import AdmmSettings, Consensus
+from rankmargin.operators.points import BLOCK, signed_design
+from rankmargin.operators.svm_groups import GroupedDesign, grouped_design
+from rankmargin.plans.concurrency import in_parallel, measured
+from rankmargin.plans.frames import small_frame
+from rankmargin.plans.workspace import checkpoint, checkpoint_with
+
+STATE_COLUMNS = [*BLOCK, "x", "u", "z"]
+HISTORY_SCHEMA = (
+    "iteration int, objective double, r_norm double, s_norm double, "
+    "eps_pri double, eps_dual double, converged boolean"
+)
+
+
+@dataclass(frozen=True)
+class Iteration:
+    """The states after an iteration, and the hinge loss of the blocks under their own models."""
+
+    states: DataFrame
+    consensus: Consensus
+    local_hinge: float
+
+    @property
+    def penalty(self) -> float:
+        return float(self.consensus.z @ self.consensus.z) / (2 * self.consensus.settings.lam)
+
+    @property
+    def local_objective(self) -> float:
+        return self.local_hinge + self.penalty
+
+    def consensus_objective(self, blocks: GroupedDesign) -> float:
+        """The objective of the consensus itself, which takes a pass over the rows."""
+        return blocks.hinge(self.consensus.z) + self.penalty
+
+
+@dataclass(frozen=True)
+class SvmFit:
+    """``theta`` is the mean of the last block models, and ``objective`` is taken there."""
+
+    theta: np.ndarray
+    objective: float
+    states: DataFrame
+    history: DataFrame
+    n_blocks: int
+    iterations: int
+    converged: bool
+
+
+def training_blocks(points: DataFrame, n_features: int) -> AbstractContextManager[GroupedDesign]:
+    return grouped_design(signed_design(points), BLOCK, n_features + 1)
+
+
+def fit_block_svms(
+    points: DataFrame, states: DataFrame, n_features: int, rho: float = 1.0
+) -> DataFrame:
+    """Each block's model, pulled towards ``z - u`` of its state, or towards zero without one."""
+    with training_blocks(points, n_features) as blocks:
+        saved = states.select(*BLOCK, _center(blocks.width).alias("center"))
+        center = F.coalesce("center", vector_literal(np.zeros(blocks.width)))
+        centers = blocks.groups.join(saved, BLOCK, "left").withColumn("center", center)
+        return checkpoint(blocks.fit(centers, rho, tolerance=1e-6))
+
+
+def iterate_admm(
+    blocks: GroupedDesign,
+    settings: AdmmSettings,
+    duals: DataFrame | None = None,
+    z: np.ndarray | None = None,
+) -> Iterator[Iteration]:
+    """Iterates without end, from zero or from a consensus and the blocks' saved ``u``."""
+    zeros = np.zeros(blocks.width)
+    z = zeros if z is None else z
+    if duals is None:
+        states = blocks.groups.withColumn("u", vector_literal(zeros))
+    else:
+        states = blocks.groups.join(duals.select(*BLOCK, "u"), BLOCK, "left")
+        states = states.withColumn("u", F.coalesce("u", vector_literal(zeros)))
+    states = states.withColumn("z", vector_literal(z))
+    carried, center = [*blocks.groups.columns, "u"], _center(blocks.width).alias("center")
+    while True:
+        fitted, figures = checkpoint_with(
+            blocks.fit(states.select(*carried, center), settings.rho),
+            local_hinge=F.expr("coalesce(sum(hinge), 0D)"),
+        )
+        consensus = Consensus.of(fitted, z, settings)
+        states, z = consensus.apply(fitted), consensus.z
+        yield Iteration(states.select(STATE_COLUMNS), consensus, figures["local_hinge"])
+
+
+def fit_svm_admm(
+    points: DataFrame,
+    n_features: int,
+    settings: AdmmSettings = AdmmSettings(),
+    max_iterations: int = 1000,
+) -> SvmFit:
+    """Trains on the points' own blocks until the residual test passes or the limit is reached.
+
+    The history's objective counts each block's loss under that block's own model.
+    """
+    if max_iterations < 1:
+        raise ValueError(f"The iteration limit must be at least 1, not {max_iterations}")
+    with training_blocks(points, n_features) as blocks:
+        if not blocks.n_groups:
+            raise ValueError("There are no points to train on")
+        history = []
+        for number, last in enumerate(islice(iterate_admm(blocks, settings), max_iterations), 1):
+            residuals = last.consensus.residuals()
+            history.append((number, last.local_objective, *residuals))
+            if residuals.converged:
+                break
+        theta = last.consensus.mean_model
+        objective = blocks.hinge(theta) + float(theta @ theta) / (2 * settings.lam)
+    trace = small_frame(points.sparkSession, history, HISTORY_SCHEMA)
+    return SvmFit(theta, objective, last.states, trace, blocks.n_groups, number, residuals.converged)
+
+
+def sweep_rho(
+    points: DataFrame,
+    n_features: int,
+    rhos: Sequence[float],
+    iterations: int,
+    settings: AdmmSettings = AdmmSettings(),
+) -> DataFrame:
+    """The first iterations under each rho, run at the same time on one copy of the blocks."""
+    spark = points.sparkSession
+    with training_blocks(points, n_features) as blocks:
+
+        def trace(rho: float) -> list[tuple]:
+            steps = islice(iterate_admm(blocks, replace(settings, rho=rho)), iterations)
+            objectives = measured(spark, steps, lambda step: step.consensus_objective(blocks))
+            return [
+                (rho, number, objective, *step.consensus.residuals()[:2])
+                for number, (step, objective) in enumerate(objectives, 1)
+            ]
+
+        traces = in_parallel(spark, *(partial(trace, rho) for rho in rhos))
+    schema = "rho double, iteration int, objective double, r_norm double, s_norm double"
+    return small_frame(spark, [row for rows in traces for row in rows], schema)
+
+
+def _center(width: int) -> Column:
+    return linear_combination({"z": 1, "u": -1}, width)

@@ -1,0 +1,242 @@
+"""Ridge regression of one side's vectors on the other's, and alternating least squares."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankmargin.functions.hashing import bucket
+from rankmargin.functions.vectors import entries, vector_literal
+from rankmargin.kernels.arrays import padded_groups, runs, to_lists, to_matrix, to_vector
+from rankmargin.operators.factors import FactorModel
+from rankmargin.operators.ratings import observed_cells
+from rankmargin.plans.frames import small_frame
+from rankmargin.plans.sizing import broadcast_if_small, task_count
+from rankmargin.plans.workspace import cached, checkpoint, checkpoint_counted, checkpoint_with
+
+HISTORY_SCHEMA = "iteration int, n_cells bigint, sse double, penalty double, loss double"
+RATINGS_PER_TILE = 500_000
+# An id with more ratings is spread over several tiles, whose normal equations are then added up.
+RATINGS_PER_PIECE = 250_000
+
+_SOLVED = (
+    "id bigint, n bigint, factors array<double>, sse double, norms double, moments array<double>"
+)
+
+
+class Penalty(NamedTuple):
+    """A vector with n ratings pays ``per_rating * n + per_vector`` per unit of squared distance."""
+
+    per_rating: float = 0.0
+    per_vector: float = 0.0
+
+
+class SolvedSide(NamedTuple):
+    """``vectors`` has ``id``, ``n`` and ``factors``; ``norms`` sums both squared norms per rating."""
+
+    vectors: DataFrame
+    count: int
+    sse: float
+    norms: float
+
+    def factors(self, side: str, rank: int) -> DataFrame:
+        table = self.vectors.selectExpr(f"id AS {side}_id", "factors")
+        return broadcast_if_small(table, self.count, rank)
+
+
+@dataclass(frozen=True)
+class RidgeSide:
+    """One side's ratings, which stay in their tiles while the other side's vectors come to them.
+
+    A vector is sent once to each tile that needs it, however many ratings use it there.
+    """
+
+    ratings: DataFrame
+    routes: DataFrame
+    tiles: int
+    has_split_ids: bool
+
+    def solve(
+        self, partners: DataFrame, rank: int, penalty: Penalty, prior: DataFrame | None = None
+    ) -> SolvedSide:
+        """Each id's best vector, given the ``(id, factors)`` of all its partners.
+
+        The penalty pulls a vector towards its row in ``prior``, or towards zero without one.
+        """
+        inputs = self.routes.join(partners.toDF("key", "factors"), "key")
+        inputs = inputs.selectExpr("tile", "key", "factors", "false AS is_prior")
+        if prior is not None:
+            prior = prior.toDF("id", "prior")
+            home = bucket(0, self.tiles, "id", "0L")
+            inputs = inputs.union(prior.select(home, "id", "prior", F.lit(True)))
+        solved = (
+            self.ratings.groupBy("tile")
+            .cogroup(inputs.repartitionById(self.tiles, "tile").groupBy("tile"))
+            .applyInArrow(lambda own, given: _solve_tile(own, given, rank, penalty), _SOLVED)
+        )
+        if self.has_split_ids:
+            solved = checkpoint(solved)
+            joined = _join_pieces(solved.where("factors IS NULL"), rank, penalty, prior)
+            solved = solved.where("factors IS NOT NULL").union(joined)
+        vectors, figures = checkpoint_with(
+            solved.drop("moments"),
+            count=F.count("*"),
+            sse=F.expr("coalesce(sum(sse), 0D)"),
+            norms=F.expr("coalesce(sum(norms), 0D)"),
+        )
+        return SolvedSide(vectors.select("id", "n", "factors"), **figures)
+
+
+@contextmanager
+def ridge_side(ratings: DataFrame, n_ratings: int, side: str) -> Iterator[RidgeSide]:
+    other = "user" if side == "item" else "item"
+    rows = ratings.selectExpr(f"{side}_id AS id", f"{other}_id AS partner", "rating", "serial")
+    tiles = task_count(ratings.sparkSession, n_ratings, RATINGS_PER_TILE)
+    n_split = 0
+    if n_ratings > RATINGS_PER_PIECE:
+        pieces = rows.groupBy("id").agg(F.expr(f"ceil(count(*) / {RATINGS_PER_PIECE}) AS pieces"))
+        split, n_split = checkpoint_counted(pieces.where("pieces > 1"))
+    if n_split:
+        rows = rows.join(broadcast_if_small(split, n_split, 2), "id", "left").fillna(1, "pieces")
+    else:
+        rows = rows.withColumn("pieces", F.lit(1))
+    tile = bucket(0, tiles, "id", "pmod(xxhash64(serial), pieces)").alias("tile")
+    rows = rows.select(tile, "id", "partner", "rating", F.expr("pieces > 1 AS is_split"))
+    with cached(rows.repartitionById(tiles, "tile").sortWithinPartitions("tile")) as rows:
+        with cached(rows.selectExpr("tile AS tile", "partner AS key").distinct()) as routes:
+            yield RidgeSide(rows, routes, tiles, n_split > 0)
+
+
+def fit_als(
+    ratings: DataFrame,
+    items: DataFrame,
+    rank: int,
+    iterations: int,
+    penalty: Penalty,
+    prior: FactorModel | None = None,
+) -> tuple[FactorModel, DataFrame]:
+    """Alternates exact solves, users first, from ``items``, which must cover every rated item.
+
+    Returns the vectors of the rated ids, and the history. Its loss counts the per-rating penalty
+    towards zero, and falls out of the normal equations without a pass of its own.
+    """
+    if iterations < 1:
+        raise ValueError(f"There must be at least one iteration, not {iterations}")
+    ratings, n_ratings = _numbered(ratings)
+    history = []
+    with (
+        ridge_side(ratings, n_ratings, "user") as by_user,
+        ridge_side(ratings, n_ratings, "item") as by_item,
+    ):
+        for iteration in range(1, iterations + 1):
+            users = by_user.solve(items, rank, penalty, prior and prior.users).factors("user", rank)
+            solved = by_item.solve(users, rank, penalty, prior and prior.items)
+            items = solved.factors("item", rank)
+            charge = penalty.per_rating * solved.norms
+            history.append((iteration, n_ratings, solved.sse, charge, solved.sse + charge))
+    trace = small_frame(ratings.sparkSession, history, HISTORY_SCHEMA)
+    return FactorModel(items, users, rank), trace
+
+
+def fold_in_users(cells: DataFrame, model: FactorModel, reg: float = 0.02) -> DataFrame:
+    """``id``, ``n`` and ``factors`` for users without a vector, from their n positive cells.
+
+    The vector minimizes the user's part of the regularized loss while the items stay as they are.
+    """
+    known_items = observed_cells(cells, "positive").join(model.items, "item_id", "left_semi")
+    ratings, n_ratings = _numbered(known_items.join(model.users, "user_id", "left_anti"))
+    with ridge_side(ratings, n_ratings, "user") as by_user:
+        return by_user.solve(model.items, model.rank, Penalty(per_rating=reg / 2)).vectors
+
+
+def _numbered(ratings: DataFrame) -> tuple[DataFrame, int]:
+    """Saves the ratings with a ``serial``, by which even identical rows can be spread out."""
+    columns = ["item_id", "user_id", "rating", "monotonically_increasing_id() AS serial"]
+    return checkpoint_counted(ratings.selectExpr(*columns))
+
+
+def _solve_tile(ratings: pa.Table, given: pa.Table, rank: int, penalty: Penalty) -> pa.Table:
+    """Solves whole ids. For a piece of a split id it returns the ``moments`` instead."""
+    ratings = ratings.sort_by("id")
+    starts, counts = runs(to_vector(ratings["id"]))
+    ids, is_split = to_vector(ratings["id"])[starts], to_vector(ratings["is_split"])[starts]
+    partners, partner_row = _lookup(given.filter(~pc.field("is_prior")), ratings["partner"], rank)
+    priors, prior_row = _lookup(given.filter(pc.field("is_prior")), pa.array(ids), rank)
+    values = to_vector(ratings["rating"])
+
+    results = [_solve_moments(ids[:0], counts[:0], np.zeros((0, rank + 1, rank + 1)), 0, penalty)]
+    for groups, index, mask in padded_groups(counts):
+        rows = np.dstack([partners[partner_row[index]], values[index]]) * mask[..., None]
+        moments = rows.mT @ rows
+        whole, pieces = groups[~is_split[groups]], groups[is_split[groups]]
+        if len(pieces):
+            flat = to_lists(moments[is_split[groups]].reshape(len(pieces), -1))
+            results.append(pa.table({"id": ids[pieces], "n": counts[pieces], "moments": flat}))
+            moments = moments[~is_split[groups]]
+        centers = priors[prior_row[whole]]
+        results.append(_solve_moments(ids[whole], counts[whole], moments, centers, penalty))
+    return pa.concat_tables(results, promote_options="default").combine_chunks()
+
+
+def _lookup(table: pa.Table, keys: pa.Array, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The table's vectors followed by a zero vector for unknown keys, and each key's row."""
+    matrix = np.vstack([to_matrix(table["factors"], rank), np.zeros(rank)])
+    return matrix, to_vector(pc.index_in(keys, table["key"]).fill_null(len(table)))
+
+
+def _solve_moments(
+    ids: np.ndarray, counts: np.ndarray, moments: np.ndarray, centers: np.ndarray, penalty: Penalty
+) -> pa.Table:
+    """``moments`` holds each id's Gram matrix of the rows ``(partner vector, rating)``."""
+    gram, towards = moments[:, :-1, :-1], moments[:, :-1, -1]
+    strength = (penalty.per_rating * counts + penalty.per_vector)[:, None]
+    system = gram.copy()
+    np.einsum("gii->gi", system)[:] += strength
+    factors = np.linalg.solve(system, (towards + strength * centers)[..., None])[..., 0]
+    fitted = (gram @ factors[..., None])[..., 0]
+    return pa.table(
+        {
+            "id": ids,
+            "n": counts,
+            "factors": to_lists(factors),
+            "sse": moments[:, -1, -1] + ((fitted - 2 * towards) * factors).sum(axis=1),
+            "norms": np.einsum("gii->g", gram) + counts * (factors * factors).sum(axis=1),
+            "moments": pa.nulls(len(ids), pa.list_(pa.float64())),
+        }
+    )
+
+
+def _join_pieces(
+    pieces: DataFrame, rank: int, penalty: Penalty, prior: DataFrame | None
+) -> DataFrame:
+    summed = (
+        entries(pieces, "moments", "id", "n")
+        .groupBy("id", "pos")
+        .agg(F.expr("sum(n) AS n"), F.expr("sum(value) AS value"))
+        .groupBy("id", "n")
+        .agg(F.expr("sort_array(collect_list(struct(pos, value))).value AS moments"))
+    )
+    center = vector_literal([0] * rank)
+    if prior is not None:
+        summed, center = summed.join(prior, "id", "left"), F.coalesce("prior", center)
+    solve = partial(_solve_summed, rank=rank, penalty=penalty)
+    return summed.withColumn("prior", center).mapInArrow(solve, _SOLVED)
+
+
+def _solve_summed(
+    batches: Iterator[pa.RecordBatch], rank: int, penalty: Penalty
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, counts = to_vector(batch["id"]), to_vector(batch["n"])
+        moments = to_matrix(batch["moments"], (rank + 1) ** 2).reshape(-1, rank + 1, rank + 1)
+        centers = to_matrix(batch["prior"], rank)
+        yield from _solve_moments(ids, counts, moments, centers, penalty).to_batches()

@@ -1,0 +1,235 @@
+"""Search by dot product that scores each query against a shortlist instead of every candidate.
+
+Queries that point in a similar direction like similar candidates. They are clustered, and each
+cluster is scored only against the candidates that its centroid ranks highest. How long those
+shortlists must be is measured, not guessed: a sample of queries is searched exactly first.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import replace
+from functools import partial
+from math import ceil
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankmargin.functions.hashing import bucket, uniform
+from rankmargin.kernels.arrays import runs, to_matrix, to_vector
+from rankmargin.kernels.scores import CANDIDATE, EXCLUDED, QUERY, ScoreTile
+from rankmargin.operators.factors import DEFAULT_SEED
+from rankmargin.operators.matches import (
+    MATCHES_SCHEMA,
+    QUERIES_PER_BLOCK,
+    Search,
+    Vectors,
+    merge_matches,
+    reduce_tiles,
+    top_matches,
+)
+from rankmargin.plans.concurrency import in_parallel
+from rankmargin.plans.reduce import sum_over
+from rankmargin.plans.sizing import task_count
+from rankmargin.plans.workspace import checkpoint, checkpoint_with
+
+QUERIES_PER_CLUSTER = 200
+MOST_CLUSTERS = 8192
+TRAINING_QUERIES_PER_CLUSTER = 30
+CLUSTERING_PASSES = 4
+TRIAL_QUERIES = 600
+CANDIDATE_SAMPLE = 8192
+SHORTLISTED_PER_BLOCK = 500_000
+ROWS_PER_PRODUCT = 256
+
+
+class Shortlists(NamedTuple):
+    """A cluster shortlists the candidates that score at least its floor with its centroid.
+
+    Clusters lie side by side on [0, 1), each as wide as its share of the queries, and that line is
+    cut into equal query blocks. A crowded cluster thus spreads over several blocks by itself.
+    """
+
+    centroids: np.ndarray
+    floors: np.ndarray
+    edges: np.ndarray
+    share: float
+
+
+def approximate_top_matches(
+    search: Search, k: int, recall: float = 0.9, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Like ``top_matches``, but only about the share ``recall`` of the true matches is found.
+
+    Scores are exact and lists are whole: a query whose shortlist runs out is searched exactly.
+    """
+    if search.queries.count <= 2 * TRIAL_QUERIES or search.candidates.count <= k:
+        return top_matches(search, k)
+    shortlists = _plan_shortlists(search, k, recall, seed)
+    found, figures = checkpoint_with(
+        _search_shortlists(search, shortlists, k), full=F.expr(f"count_if(place = {k})")
+    )
+    n_short = search.queries.count - figures["full"]
+    if not n_short:
+        return found
+    short = checkpoint(search.queries.rows.join(found.where(f"place = {k}"), "id", "left_anti"))
+    redone = top_matches(replace(search, queries=Vectors(short, n_short)), k)
+    return found.join(short, "id", "left_anti").unionByName(redone)
+
+
+def _plan_shortlists(search: Search, k: int, recall: float, seed: int) -> Shortlists:
+    width = search.width
+    (centroids, sizes), truth, sample = in_parallel(
+        search.queries.rows.sparkSession,
+        lambda: _cluster(search.queries, width, seed),
+        lambda: _trial_matches(search, k, seed + 1),
+        lambda: _draw(search.candidates, CANDIDATE_SAMPLE, seed + 2).toArrow(),
+    )
+    sample = to_matrix(sample["factors"], width)
+
+    # For each true match: the share of all candidates that its query's centroid ranks as high.
+    own = centroids[_nearest(to_matrix(truth["query"], width), centroids)]
+    bars = (own * to_matrix(truth["factors"], width)).sum(axis=1)
+    needed = [(own[rows] @ sample.T >= bars[rows, None]).mean(axis=1) for rows in _chunks(own)]
+    share = np.quantile(np.concatenate(needed), recall) if needed else 0
+    length = min(len(sample), ceil(len(sample) * max(share, 3 * k / search.candidates.count)) + 1)
+
+    floors = np.full(len(centroids), -np.inf)
+    if length < len(sample):
+        for rows in _chunks(centroids):
+            floors[rows] = np.partition(centroids[rows] @ sample.T, -length, axis=1)[:, -length]
+    edges = np.append(0, sizes.cumsum()) / sizes.sum()
+    return Shortlists(centroids, floors - 1e-12 * np.abs(floors), edges, length / len(sample))
+
+
+def _draw(vectors: Vectors, n: int, seed: int) -> DataFrame:
+    """A reproducible sample of at most ``n`` vectors, for planning only."""
+    draw = uniform(seed, "id")
+    return vectors.rows.where(draw < (2 * n + 50) / vectors.count).orderBy(draw).limit(n)
+
+
+def _trial_matches(search: Search, k: int, seed: int) -> pa.Table:
+    """The vectors of sampled queries and their true matches; a zero query has no real ones."""
+    trial = checkpoint(_draw(search.queries, TRIAL_QUERIES, seed))
+    return (
+        top_matches(replace(search, queries=Vectors(trial, TRIAL_QUERIES)), k)
+        .join(trial.where("exists(factors, v -> v != 0)").toDF("id", "query"), "id")
+        .hint("broadcast")
+        .join(search.candidates.rows.withColumnRenamed("id", "match_id"), "match_id")
+        .select("query", "factors")
+        .toArrow()
+    )
+
+
+def _cluster(queries: Vectors, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spherical k-means on a sample: the centroids, and the sizes of their clusters."""
+    n_clusters = min(MOST_CLUSTERS, ceil(queries.count / QUERIES_PER_CLUSTER))
+    n_training = n_clusters * TRAINING_QUERIES_PER_CLUSTER
+    tasks = task_count(queries.rows.sparkSession, n_training, QUERIES_PER_BLOCK)
+    training = queries.rows.where(uniform(seed, "id") < n_training / queries.count)
+    training = checkpoint(training.repartition(tasks, "id").select("factors"))
+    centroids = _unit(to_matrix(_draw(queries, n_clusters, seed).toArrow()["factors"], width))
+    for _ in range(CLUSTERING_PASSES):
+        accumulate = partial(_add_to_clusters, centroids=centroids)
+        totals = sum_over(training, (len(centroids), width + 1), accumulate, tasks)
+        totals = totals[totals[:, -1] > 0]
+        centroids = _unit(totals[:, :-1])
+    return centroids, totals[:, -1]
+
+
+def _search_shortlists(search: Search, shortlists: Shortlists, k: int) -> DataFrame:
+    down = task_count(search.queries.rows.sparkSession, search.queries.count, QUERIES_PER_BLOCK)
+    clusters_per_block = np.bincount(_block_at(shortlists.edges, down)).max() + 1
+    shortlisted = search.candidates.count * min(1, shortlists.share * clusters_per_block)
+    across = ceil(shortlisted / SHORTLISTED_PER_BLOCK)
+
+    queries = search.queries.rows.repartition(down, "id").withColumn("draw", uniform(1, "id"))
+    queries = queries.mapInArrow(
+        partial(_route_queries, shortlists=shortlists, blocks=down),
+        "id bigint, factors array<double>, cluster bigint, block bigint",
+    )
+    tasks = task_count(search.queries.rows.sparkSession, search.candidates.count, QUERIES_PER_BLOCK)
+    candidates = search.candidates.rows.repartition(tasks, "id").mapInArrow(
+        partial(_route_candidates, shortlists=shortlists, blocks=down),
+        "id bigint, factors array<double>, block bigint",
+    )
+    first = F.expr(f"int(block) * {across}")
+    parts = {CANDIDATE: candidates.withColumn("tile", first + bucket(2, across, "id"))}
+    if search.excluded is not None:
+        queries = checkpoint(queries)
+        excluded = search.excluded.join(queries.select("id", "block"), "id")
+        parts[EXCLUDED] = excluded.withColumn("tile", first + bucket(2, across, "match_id"))
+    parts[QUERY] = queries.withColumn("tile", F.explode(F.sequence(first, first + across - 1)))
+    parts = {role: part.drop("block") for role, part in parts.items()}
+    reducer = partial(_best_in_shortlists, shortlists=shortlists, k=k, decimals=search.decimals)
+    found = reduce_tiles(search, parts, down * across, reducer, MATCHES_SCHEMA)
+    return found if across == 1 else merge_matches(found, k)
+
+
+def _route_queries(
+    batches: Iterator[pa.RecordBatch], shortlists: Shortlists, blocks: int
+) -> Iterator[pa.RecordBatch]:
+    centroids, _, edges, _ = shortlists
+    for batch in batches:
+        cluster = _nearest(to_matrix(batch["factors"], centroids.shape[1]), centroids)
+        position = edges[cluster] + to_vector(batch["draw"]) * np.diff(edges)[cluster]
+        routed = batch.drop_columns("draw").append_column("cluster", pa.array(cluster))
+        yield routed.append_column("block", pa.array(_block_at(position, blocks)))
+
+
+def _route_candidates(
+    batches: Iterator[pa.RecordBatch], shortlists: Shortlists, blocks: int
+) -> Iterator[pa.RecordBatch]:
+    """Sends a candidate once to each query block in which some cluster shortlists it."""
+    centroids, floors, edges, _ = shortlists
+    first = np.searchsorted(_block_at(edges[1:], blocks), np.arange(blocks))
+    end = np.searchsorted(_block_at(edges[:-1], blocks), np.arange(blocks), side="right")
+    for batch in batches:
+        vectors = to_matrix(batch["factors"], centroids.shape[1])
+        for rows in _chunks(vectors):
+            listed = centroids @ vectors[rows].T >= floors[:, None]
+            block, row = np.nonzero([listed[a:b].any(axis=0) for a, b in zip(first, end)])
+            yield batch.take(rows.start + row).append_column("block", pa.array(block))
+
+
+def _best_in_shortlists(
+    tile: ScoreTile, shortlists: Shortlists, k: int, decimals: int | None
+) -> Iterator[pa.RecordBatch]:
+    clusters = to_vector(tile.query_rows["cluster"])
+    order = np.argsort(clusters, kind="stable")
+    starts, counts = runs(clusters[order])
+    for some in _chunks(starts, 16):
+        present = clusters[order[starts[some]]]
+        listed = shortlists.centroids[present] @ tile.candidates.T >= shortlists.floors[present, None]
+        for start, count, is_listed in zip(starts[some], counts[some], listed):
+            if is_listed.any():
+                rows = order[start : start + count]
+                yield tile.best_matches(rows, np.flatnonzero(is_listed), k, decimals)
+
+
+def _add_to_clusters(total: np.ndarray, batch: pa.RecordBatch, centroids: np.ndarray) -> None:
+    vectors = _unit(to_matrix(batch["factors"], centroids.shape[1]))
+    np.add.at(total, _nearest(vectors, centroids), np.c_[vectors, np.ones(len(vectors))])
+
+
+def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    nearest = np.empty(len(vectors), np.int64)
+    for rows in _chunks(vectors):
+        nearest[rows] = (vectors[rows] @ centroids.T).argmax(axis=1)
+    return nearest
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(norms > 0, norms, 1)
+
+
+def _block_at(position: np.ndarray, blocks: int) -> np.ndarray:
+    return np.minimum((position * blocks).astype(np.int64), blocks - 1)
+
+
+def _chunks(rows: np.ndarray, size: int = ROWS_PER_PRODUCT) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, len(rows), size))

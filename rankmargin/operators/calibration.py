@@ -1,0 +1,79 @@
+"""Platt scaling: a logistic curve that turns a linear model's scores into probabilities."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from rankmargin.kernels.arrays import to_matrix, to_vector
+from rankmargin.operators.linear_models import of_width
+from rankmargin.operators.packed_rows import PackedRows, packed_rows
+from rankmargin.operators.points import signed_design
+from rankmargin.plans.frames import in_pages, small_frame
+
+SCHEMA = "model_id bigint, n_rows bigint, slope double, intercept double, loss double"
+MODELS_AT_ONCE = 256
+MAX_PASSES = 400
+# The penalty makes the loss 1-strongly convex, so this also bounds the distance from the optimum.
+GRADIENT_TOLERANCE = 1e-4
+
+
+def calibrate(points: DataFrame, models: DataFrame, n_features: int) -> DataFrame:
+    """For each model, minimizes the log loss of ``slope * score + intercept`` plus half their squares.
+
+    Each pass over the points takes one Newton step for all models.
+    """
+    spark, models = points.sparkSession, of_width(models, n_features)
+    tables = [small_frame(spark, [], SCHEMA)]
+    with packed_rows(signed_design(points), n_features + 1) as rows:
+        for page in in_pages(models, models.count(), "model_id", MODELS_AT_ONCE):
+            thetas = np.c_[to_matrix(page["weights"], n_features), to_vector(page["bias"])]
+            table = [
+                (model_id, rows.count, *curve, loss)
+                for model_id, curve, loss in zip(page["model_id"].to_pylist(), *_fit(rows, thetas))
+            ]
+            tables.append(small_frame(spark, table, SCHEMA))
+    return reduce(DataFrame.union, tables)
+
+
+def _fit(rows: PackedRows, thetas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Damped Newton: a step that does not lower the loss is halved."""
+    curves, steps = np.zeros((len(thetas), 2)), np.zeros((len(thetas), 2))
+    losses = np.full(len(thetas), np.inf)
+    active = np.arange(len(thetas))
+    for _ in range(MAX_PASSES):
+        if not len(active):
+            return curves, losses
+        trial = curves[active] + steps[active]
+        loss, gradient, hessian = _evaluate(rows, thetas[active], trial)
+        is_better = loss <= losses[active] * (1 + 1e-13)
+        newton = -np.linalg.solve(hessian, gradient[..., None])[..., 0]
+        steps[active] = np.where(is_better[:, None], newton, steps[active] / 2)
+        curves[active[is_better]], losses[active[is_better]] = trial[is_better], loss[is_better]
+        is_flat = is_better & (np.linalg.norm(gradient, axis=1) <= GRADIENT_TOLERANCE)
+        is_stuck = (np.abs(steps[active]) <= 1e-9 * np.abs(curves[active]) + [0, 1e-12]).all(axis=1)
+        active = active[~(is_flat | is_stuck)]
+    raise ArithmeticError(f"The calibration did not converge in {MAX_PASSES} passes")
+
+
+def _evaluate(rows: PackedRows, thetas: np.ndarray, curves: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each curve's penalized loss, gradient and Hessian."""
+
+    def accumulate(total: np.ndarray, tag: int, chunk: np.ndarray) -> None:
+        labels, margins = -chunk[:, -1], -thetas @ chunk.T
+        logits = curves[:, :1] * margins + curves[:, 1:] * labels
+        small = np.exp(-np.abs(logits))
+        miss = np.where(logits > 0, small, 1) / (1 + small)
+        spread = small / (1 + small) ** 2
+        total[0] += (np.log1p(small) - np.minimum(logits, 0)).sum(axis=1)
+        total[1:3] -= (miss * margins).sum(axis=1), miss @ labels
+        weighted = spread * margins
+        total[3:] += (weighted * margins).sum(axis=1), weighted @ labels, spread.sum(axis=1)
+
+    sums = rows.total((6, len(thetas)), accumulate).T
+    if not np.isfinite(sums).all():
+        raise FloatingPointError("The scores are too large for their squares to be summed")
+    hessian = sums[:, [3, 4, 4, 5]].reshape(-1, 2, 2) * (1 + 1e-14 * np.eye(2)) + np.eye(2)
+    return sums[:, 0] + (curves * curves).sum(axis=1) / 2, sums[:, 1:3] + curves, hessian

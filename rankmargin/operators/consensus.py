@@ -1,0 +1,152 @@
+"""The merging half of consensus ADMM (Boyd et al., 2011).
+
+*States* have a row per block: its model ``x``, its scaled dual ``u``, and the consensus ``z``, which
+is the same in all rows. Every vector has the bias last.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from math import sqrt
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rankmargin.functions.vectors import dot, entries, linear_combination, vector_literal
+from rankmargin.kernels.arrays import to_matrix
+from rankmargin.operators.points import BLOCK
+from rankmargin.plans.reduce import sum_over
+
+NORMS = ("spectral", "frobenius")
+
+
+@dataclass(frozen=True)
+class AdmmSettings:
+    """A larger ``lam`` is a weaker penalty; ``rho`` pulls the blocks towards the consensus."""
+
+    lam: float = 1.0
+    rho: float = 1.0
+    relaxation: float = 1.4
+    abs_tol: float = 1e-4
+    rel_tol: float = 1e-2
+    norm: str = "spectral"
+
+    def __post_init__(self) -> None:
+        if not (self.lam > 0 and self.rho > 0 and 0 < self.relaxation < 2):
+            raise ValueError("Lambda and rho must be above 0, and the relaxation between 0 and 2")
+        if self.norm not in NORMS:
+            raise ValueError(f"Unknown norm {self.norm!r}; use one of {NORMS}")
+
+
+class Residuals(NamedTuple):
+    r_norm: float
+    s_norm: float
+    eps_pri: float
+    eps_dual: float
+    converged: bool
+
+
+@dataclass(frozen=True)
+class Consensus:
+    """The outcome of merging the block models.
+
+    It follows wholly from ``moments``, the Gram matrix of the rows ``(x - previous, u, 1)``, so one
+    pass gives the new consensus and every matrix norm, however many blocks there are.
+    """
+
+    moments: np.ndarray
+    previous: np.ndarray
+    settings: AdmmSettings
+
+    @classmethod
+    def of(cls, states: DataFrame, previous: np.ndarray, settings: AdmmSettings) -> Consensus:
+        width = len(previous)
+
+        def accumulate(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            x, u = to_matrix(batch["x"], width), to_matrix(batch["u"], width)
+            rows = np.c_[x - previous, u, np.ones(len(batch))]
+            total += rows.T @ rows
+
+        size = 2 * width + 1
+        return cls(sum_over(states.select("x", "u"), (size, size), accumulate), previous, settings)
+
+    @property
+    def n_blocks(self) -> int:
+        return int(self.moments[-1, -1])
+
+    @property
+    def z(self) -> np.ndarray:
+        """The mean of the relaxed models plus duals, shrunk by the penalty."""
+        moved, duals = np.split(self.moments[-1, :-1], 2)
+        total = self.n_blocks * self.previous + self.settings.relaxation * moved + duals
+        return total / (self.n_blocks + 1 / (self.settings.lam * self.settings.rho))
+
+    @property
+    def mean_model(self) -> np.ndarray:
+        return self.previous + self.moments[-1, : len(self.previous)] / max(1, self.n_blocks)
+
+    def apply(self, states: DataFrame) -> DataFrame:
+        """The states with their duals updated and the new consensus."""
+        relaxation = self.settings.relaxation
+        dual = linear_combination({"u": 1, "x": relaxation, "shift": 1}, len(self.previous))
+        shifted = states.withColumn("shift", vector_literal((1 - relaxation) * self.previous - self.z))
+        return shifted.withColumns({"u": dual, "z": vector_literal(self.z)}).drop("shift")
+
+    def residuals(self, norm: str | None = None) -> Residuals:
+        """How far the blocks disagree and the consensus moved, and the thresholds for stopping."""
+        settings, z, width = self.settings, self.z, len(self.previous)
+        norm, back = norm or settings.norm, self.previous - z
+
+        def matrix_norm(of_moved: float, of_dual: float, offset: np.ndarray) -> float:
+            weights = np.vstack([of_moved * np.eye(width), of_dual * np.eye(width), offset])
+            gram = weights.T @ self.moments @ weights
+            return sqrt(max(0, np.linalg.eigvalsh(gram)[-1] if norm == "spectral" else gram.trace()))
+
+        r_norm = matrix_norm(1, 0, back)
+        s_norm = settings.rho * matrix_norm(0, 0, back)
+        floor = settings.abs_tol * sqrt(width)
+        size = max(matrix_norm(1, 0, self.previous), matrix_norm(0, 0, z))
+        eps_pri = floor + settings.rel_tol * size
+        eps_dual = floor + settings.rel_tol * settings.rho * matrix_norm(settings.relaxation, 1, back)
+        return Residuals(r_norm, s_norm, eps_pri, eps_dual, r_norm < eps_pri and s_norm < eps_dual)
+
+
+def saved_consensus(states: DataFrame, width: int) -> np.ndarray:
+    """The ``z`` that all states share, or zeros if there are none."""
+    row = states.select("z").first()
+    return np.array(row.z) if row else np.zeros(width)
+
+
+def consensus_update(states: DataFrame, width: int, settings: AdmmSettings) -> DataFrame:
+    """The states after merging their models into a new consensus."""
+    return Consensus.of(states, saved_consensus(states, width), settings).apply(states)
+
+
+def average_model(states: DataFrame) -> DataFrame:
+    """The unweighted mean of the block models, a row per entry."""
+    return (
+        entries(states, "x", F.expr("size(x) AS width"))
+        .groupBy("pos", F.expr("if(pos = width, 'bias', 'weight') AS kind"))
+        .agg(F.expr("avg(value) AS value"), F.expr("count(*) AS n_blocks"))
+    )
+
+
+def hinge_loss(points: DataFrame, states: DataFrame, n_features: int) -> DataFrame:
+    """Each block's hinge loss under its own model and under the consensus; null without a state."""
+
+    def loss(model: str) -> Column:
+        score = dot(model, "features", n_features) + F.expr(f"{model}[{n_features}]")
+        return F.sum(F.when(F.isnotnull(model), F.greatest(F.lit(0.0), 1 - F.col("label") * score)))
+
+    return (
+        points.join(states, BLOCK, "left")
+        .groupBy(BLOCK)
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            loss("x").alias("hinge_local"),
+            loss("z").alias("hinge_consensus"),
+        )
+    )

@@ -1,0 +1,119 @@
+"""How far a factor model's predictions are from the cells of the rating matrix."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankmargin.functions.hashing import uniform
+from rankmargin.functions.vectors import dot, squared_norm
+from rankmargin.operators.factors import DEFAULT_SEED, FactorModel, predict_ratings, with_vectors
+from rankmargin.operators.ratings import observed_cells
+from rankmargin.plans.windows import top_rows
+from rankmargin.plans.workspace import checkpoint_with
+
+
+def with_errors(ratings: DataFrame, model: FactorModel, how: str = "inner") -> DataFrame:
+    """Adds ``prediction`` and ``error``, which is positive where the model predicts too low."""
+    return predict_ratings(ratings, model, how).withColumn("error", F.expr("rating - prediction"))
+
+
+def root_mean_squared_error(ratings: DataFrame, model: FactorModel) -> float | None:
+    """Over the rows that the model can predict; None if there are none."""
+    return with_errors(ratings, model).selectExpr("sqrt(avg(error * error))").first()[0]
+
+
+def reconstruction_error(cells: DataFrame, model: FactorModel) -> DataFrame:
+    """One row: the summed squared error over non-zero cells, and how many lack a vector."""
+    return with_errors(observed_cells(cells), model, "left").selectExpr(
+        "count(error) AS n_cells",
+        "coalesce(sum(error * error), 0D) AS sse",
+        "sqrt(avg(error * error)) AS rmse",
+        "count_if(error IS NULL) AS n_unscored",
+    )
+
+
+def regularized_loss(cells: DataFrame, model: FactorModel, reg: float = 0.02) -> DataFrame:
+    """One row: over positive cells, the squared error plus ``reg / 2`` times both squared norms."""
+    norm = squared_norm("factors", model.rank)
+    with_norms = replace(
+        model,
+        items=model.items.withColumn("item_norm", norm),
+        users=model.users.withColumn("user_norm", norm),
+    )
+    return (
+        with_vectors(observed_cells(cells, "positive"), with_norms, "inner")
+        .withColumn("error", F.col("rating") - dot("item_vector", "user_vector", model.rank))
+        .selectExpr(
+            "count(*) AS n_cells",
+            "coalesce(sum(error * error), 0D) AS sse",
+            f"{reg / 2}D * coalesce(sum(item_norm + user_norm), 0D) AS penalty",
+        )
+        .withColumn("loss", F.expr("sse + penalty"))
+    )
+
+
+def sampled_error(
+    cells: DataFrame, model: FactorModel, fraction: float = 0.1, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """One row: an unbiased estimate of the summed squared error, and its standard error.
+
+    The draw depends only on a cell's ids, so Spark applies it before ratings are summed to cells.
+    """
+    drawn = observed_cells(cells).where(uniform(seed, "item_id", "user_id") < fraction)
+    weight = 1 / fraction
+    return with_errors(drawn, model).selectExpr(
+        "count(*) AS n_sampled",
+        f"{weight}D * coalesce(sum(error * error), 0D) AS sse_estimate",
+        f"sqrt({weight * (weight - 1)}D * coalesce(sum(pow(error, 4)), 0D)) AS std_error",
+    )
+
+
+def error_by_item(cells: DataFrame, model: FactorModel) -> DataFrame:
+    """Each item's error over its non-zero cells, and its share of the total."""
+    per_item = (
+        with_errors(observed_cells(cells), model)
+        .groupBy("item_id")
+        .agg(
+            F.expr("count(*) AS n_cells"),
+            F.expr("avg(error) AS mean_error"),
+            F.expr("sum(error * error) AS sse"),
+        )
+    )
+    per_item, figures = checkpoint_with(per_item, total=F.sum("sse"))
+    share = F.try_divide("sse", F.lit(figures["total"] or 0.0))
+    return per_item.withColumns({"rmse": F.expr("sqrt(sse / n_cells)"), "sse_share": share})
+
+
+def error_by_activity(cells: DataFrame, model: FactorModel) -> DataFrame:
+    """The error of users grouped by their number of non-zero cells, in bands of powers of two."""
+    per_user = (
+        with_errors(observed_cells(cells), model)
+        .groupBy("user_id")
+        .agg(F.expr("count(*) AS n"), F.expr("sum(error * error) AS sse"))
+    )
+    return per_user.groupBy(F.expr("shiftleft(1L, length(bin(n)) - 1) AS band")).agg(
+        F.expr("count(*) AS n_users"),
+        F.expr("sum(n) AS n_cells"),
+        F.expr("sqrt(sum(sse) / sum(n)) AS rmse"),
+        F.expr("avg(sqrt(sse / n)) AS mean_user_rmse"),
+    )
+
+
+def worst_cells(cells: DataFrame, model: FactorModel, k: int = 5) -> DataFrame:
+    """Each item's ``k`` non-zero cells with the largest absolute error."""
+    scored = with_errors(observed_cells(cells), model)
+    return top_rows(scored, ["item_id"], [F.abs("error").desc(), "user_id"], k)
+
+
+def error_quantiles(cells: DataFrame, model: FactorModel, rank_error: float = 0.0005) -> DataFrame:
+    """Each item's median, 90th and 99th percentile of absolute error, from mergeable sketches."""
+    quantiles = f"percentile_approx(abs(error), array(0.5, 0.9, 0.99), {int(1 / rank_error)})"
+    return (
+        with_errors(observed_cells(cells), model)
+        .groupBy("item_id")
+        .agg(F.expr("count(*) AS n_cells"), F.expr(f"{quantiles} AS q"))
+        .selectExpr("item_id", "n_cells", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+    )

@@ -1,0 +1,80 @@
+"""User vectors sent in by other systems: ``update_id``, ``user_id``, ``factors``, ``written_at``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankmargin.functions.vectors import distance, dot, is_vector
+from rankmargin.operators.factors import FactorModel, with_vectors
+from rankmargin.operators.ratings import observed_cells
+from rankmargin.plans.windows import running_max, with_running
+from rankmargin.plans.workspace import checkpoint
+
+
+def valid_updates(updates: DataFrame, rank: int) -> DataFrame:
+    return updates.where(is_vector("factors", rank))
+
+
+def invalid_updates(updates: DataFrame, rank: int) -> DataFrame:
+    """The updates whose vector is not ``rank`` finite numbers, each with a ``reason``."""
+    reason = F.expr(f"if(size(factors) <=> {rank}, 'not_finite', 'wrong_width')")
+    return updates.where(~is_vector("factors", rank)).withColumn("reason", reason)
+
+
+def newest_per_user(updates: DataFrame) -> DataFrame:
+    """Each user's row with the latest ``written_at``, ties to the larger ``update_id``."""
+    others = ", ".join(name for name in updates.columns if name != "user_id")
+    newest = F.expr(f"max_by(struct({others}), struct(written_at, update_id)) AS newest")
+    return updates.groupBy("user_id").agg(newest).select("user_id", "newest.*")
+
+
+def update_impact(cells: DataFrame, model: FactorModel, updates: DataFrame) -> DataFrame:
+    """For each stored user's newest valid update: how far it moves, and the error under both."""
+    changes = checkpoint(
+        newest_per_user(valid_updates(updates, model.rank))
+        .selectExpr("user_id", "update_id", "factors AS after")
+        .join(model.users.withColumnRenamed("factors", "before"), "user_id")
+    )
+    squared_errors = (
+        F.sum((F.col("rating") - dot("factors", state, model.rank)) ** 2).alias(f"sse_{state}")
+        for state in ("before", "after")
+    )
+    errors = (
+        observed_cells(cells)
+        .join(changes, "user_id")
+        .join(model.items, "item_id")
+        .groupBy("user_id")
+        .agg(F.expr("count(*) AS n_cells"), *squared_errors)
+    )
+    moved = distance("before", "after", model.rank).alias("distance")
+    return changes.select("user_id", "update_id", moved).join(errors, "user_id", "left").fillna(0)
+
+
+def predict_as_of(requests: DataFrame, model: FactorModel, updates: DataFrame) -> DataFrame:
+    """Answers each request with its user's vector as it was at ``requested_at``.
+
+    Returns ``request_id``, the ``update_id`` in force (null for the stored vector) and
+    ``prediction``. Updates and requests are merged into one timeline per user instead of being
+    joined, so a user with many of both costs their sum and not their product.
+    """
+    updates = valid_updates(updates, model.rank)
+    writes = updates.selectExpr(
+        "user_id", "written_at AS moment", "struct(written_at, update_id) AS written"
+    ).distinct()
+    asks = requests.selectExpr("request_id", "item_id", "user_id", "requested_at AS moment")
+    timeline = asks.unionByName(writes, allowMissingColumns=True)
+    # At equal times the update comes first, because its request_id is null.
+    resolved = (
+        with_running(timeline, ["user_id"], ["moment", "request_id"], newest=running_max("written"))
+        .where("request_id IS NOT NULL")
+        .select("request_id", "item_id", "user_id", "newest.update_id")
+    )
+    updated = updates.selectExpr("update_id", "factors AS updated").dropDuplicates(["update_id"])
+    return (
+        with_vectors(resolved.join(updated, "update_id", "left"), model)
+        .withColumn("vector", F.coalesce("updated", "user_vector"))
+        .select(
+            "request_id", "update_id", dot("item_vector", "vector", model.rank).alias("prediction")
+        )
+    )

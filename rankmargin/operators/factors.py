@@ -1,0 +1,119 @@
+"""Factor models: a vector per item and per user, whose dot product predicts a rating."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rankmargin.functions.hashing import uniform_vector
+from rankmargin.functions.vectors import dot, vector_literal, vector_mean
+from rankmargin.operators.ratings import rating_counts
+
+DEFAULT_SEED = 42
+
+
+@dataclass(frozen=True)
+class FactorModel:
+    """``items`` is ``(item_id, factors)`` and ``users`` is ``(user_id, factors)``."""
+
+    items: DataFrame
+    users: DataFrame
+    rank: int
+
+    @classmethod
+    def from_vectors(cls, vectors: DataFrame, rank: int) -> FactorModel:
+        items, users = (
+            vectors.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", "factors")
+            for side in ("item", "user")
+        )
+        return cls(items, users, rank)
+
+    def vectors(self) -> DataFrame:
+        """Both sides in one table of ``side``, ``id`` and ``factors``."""
+        items = self.items.selectExpr("'item' AS side", "item_id AS id", "factors")
+        return items.union(self.users.selectExpr("'user'", "user_id", "factors"))
+
+
+def random_factors(rank: int, seed: int = DEFAULT_SEED) -> Column:
+    """A vector of uniform draws from [0, 1) that depends only on ``side``, ``id`` and the seed."""
+    if rank < 1:
+        raise ValueError(f"The rank must be at least 1, not {rank}")
+    return uniform_vector(seed, rank, "side = 'item'", "id")
+
+
+def newcomer_factors(model: FactorModel, seed: int = DEFAULT_SEED) -> Column:
+    """A start for a ``side`` and ``id`` that a trained model lacks.
+
+    It is the side's mean vector, which predicts like an average item or user. A side without any
+    vectors starts at random.
+    """
+    means = model.vectors().groupBy("side").agg(vector_mean("factors", model.rank)).collect()
+    known = [F.when(F.col("side") == side, vector_literal(mean)) for side, mean in means]
+    return F.coalesce(*known, random_factors(model.rank, seed))
+
+
+def init_factors(
+    ratings: DataFrame, rank: int, seed: int = DEFAULT_SEED, dense_ids: bool = False
+) -> DataFrame:
+    """``side``, ``id``, rating count ``n`` and random ``factors`` for every id in the ratings.
+
+    With ``dense_ids``, unrated ids from 1 up to each side's largest get a vector too, so that an
+    exported matrix has id ``i`` in column ``i``.
+    """
+    counts = rating_counts(ratings)
+    if dense_ids:
+        largest = ratings.selectExpr("max(item_id) AS item", "max(user_id) AS user").first()
+        items, users = (
+            ratings.sparkSession.range(1, (last or 0) + 1).withColumn("side", F.lit(side))
+            for side, last in largest.asDict().items()
+        )
+        counts = counts.join(items.union(users), ["side", "id"], "full").fillna(0, "n")
+    return counts.withColumn("factors", random_factors(rank, seed))
+
+
+def with_vectors(pairs: DataFrame, model: FactorModel, how: str = "left") -> DataFrame:
+    """Adds ``item_vector`` and ``user_vector``.
+
+    Neither side has a known size here, so Spark chooses each join from measured sizes and splits
+    the partition of a hot id.
+    """
+    items = model.items.withColumnRenamed("factors", "item_vector")
+    users = model.users.withColumnRenamed("factors", "user_vector")
+    return pairs.join(users, "user_id", how).join(items, "item_id", how)
+
+
+def with_known_ids(pairs: DataFrame, model: FactorModel) -> DataFrame:
+    """The rows whose item and user both have a vector."""
+    return pairs.join(model.users, "user_id", "left_semi").join(model.items, "item_id", "left_semi")
+
+
+def predict_ratings(pairs: DataFrame, model: FactorModel, how: str = "left") -> DataFrame:
+    """Adds ``prediction``. A pair that lacks a vector gets null, or is dropped by ``"inner"``."""
+    prediction = dot("item_vector", "user_vector", model.rank).alias("prediction")
+    return with_vectors(pairs, model, how).select(*pairs.columns, prediction)
+
+
+def daily_coverage(requests: DataFrame, model: FactorModel) -> DataFrame:
+    """Per day of ``requested_at``: how many requests the model answers, and why not the others."""
+    flagged = requests.join(
+        model.users.selectExpr("user_id", "true AS has_user"), "user_id", "left"
+    ).join(model.items.selectExpr("item_id", "true AS has_item"), "item_id", "left")
+    outcomes = {
+        "invalid": "item_id IS NULL OR user_id IS NULL",
+        "both_unknown": "has_item IS NULL AND has_user IS NULL",
+        "item_unknown": "has_item IS NULL",
+        "user_unknown": "has_user IS NULL",
+        "covered": "true",
+    }
+    first_match = " ".join(f"WHEN {test} THEN '{name}'" for name, test in outcomes.items())
+    return (
+        flagged.selectExpr("date(requested_at) AS day", f"CASE {first_match} END AS outcome")
+        .groupBy("day")
+        .agg(
+            F.expr("count(*) AS n_requests"),
+            *(F.expr(f"count_if(outcome = '{name}') AS n_{name}") for name in outcomes),
+        )
+        .withColumn("coverage", F.expr("n_covered / n_requests"))
+    )

@@ -1,0 +1,126 @@
+"""Applying a table of linear models to points.
+
+*Models* have ``model_id``, ``weights`` and ``bias``, and where needed ``lam`` and ``active_from``.
+A score of 0 or more predicts 1, and a lower one -1.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rankmargin.functions.hashing import bucket
+from rankmargin.functions.vectors import dot, is_vector, vector_literal
+from rankmargin.plans.frames import small_frame
+from rankmargin.plans.sizing import fits_broadcast
+from rankmargin.plans.windows import running_max, with_running
+from rankmargin.plans.workspace import checkpoint
+
+PREDICTION = "CASE WHEN score >= 0 THEN 1 WHEN score < 0 THEN -1 END"
+# Up to this many models are looked up in a list; more are merged into the points' timeline.
+MODELS_IN_SCHEDULE = 64
+
+
+def model_table(spark: SparkSession, theta: Sequence[float]) -> DataFrame:
+    """One model, given with its bias last, as a table of models."""
+    row = (1, theta[:-1], theta[-1])
+    return small_frame(spark, [row], "model_id bigint, weights array<double>, bias double")
+
+
+def of_width(models: DataFrame, width: int) -> DataFrame:
+    return models.where(f"size(weights) = {width}")
+
+
+def score(width: int) -> Column:
+    return (dot("weights", "features", width) + F.col("bias")).alias("score")
+
+
+def with_each_model(rows: DataFrame, models: DataFrame, width: int) -> DataFrame:
+    """Each row once for every model of that width, with the model's id, weights and bias.
+
+    Models that fit a broadcast are gathered into one value that every task gets. More are copied
+    to a few lanes, over which the rows are spread.
+    """
+    models = of_width(models, width).select("model_id", "weights", "bias")
+    if fits_broadcast(models.count(), width + 2):
+        gathered = models.select(F.collect_list(F.struct("*"))).scalar()
+        return rows.withColumn("_models", gathered).select(*rows.columns, F.inline("_models"))
+    lanes = rows.sparkSession.sparkContext.defaultParallelism
+    spread = checkpoint(rows.withColumn("_lane", bucket(0, lanes, "monotonically_increasing_id()")))
+    copies = models.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+    return spread.join(copies, "_lane").drop("_lane")
+
+
+def scores_by_model(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
+    """``model_id``, ``label`` and ``score`` for every point under every model of its width."""
+    rows = with_each_model(points.select("features", "label"), models, width)
+    return rows.select("model_id", "label", score(width))
+
+
+def classify(points: DataFrame, theta: Sequence[float]) -> DataFrame:
+    """Adds ``score`` and ``prediction`` under one model; null unless the features fit it."""
+    *weights, bias = theta
+    return (
+        points.withColumns({"weights": vector_literal(weights), "bias": F.lit(float(bias))})
+        .withColumn("score", F.when(is_vector("features", len(weights)), score(len(weights))))
+        .withColumn("prediction", F.expr(PREDICTION))
+        .drop("weights", "bias")
+    )
+
+
+def score_points(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
+    """Adds ``model_id``, ``score`` and ``prediction`` under the newest model; streams work too.
+
+    Points without ``width`` finite features get nulls, and so do all if there is no such model.
+    """
+    by_age = of_width(models, width).orderBy(F.desc("active_from"), F.desc("model_id"))
+    newest = by_age.select("model_id", "weights", "bias").first()
+    if newest is None:
+        unscored = "bigint(NULL) AS model_id", "double(NULL) AS score", "int(NULL) AS prediction"
+        return points.selectExpr("*", *unscored)
+    named = points.withColumn("model_id", F.lit(newest.model_id).cast("bigint"))
+    return classify(named, [*newest.weights, newest.bias])
+
+
+def margin_violators(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
+    """The labelled points on or inside the newest model's margin."""
+    scored = score_points(points, models, width).withColumn("margin", F.expr("label * score"))
+    verdict = {"hinge": F.expr("1 - margin"), "misclassified": F.expr("prediction != label")}
+    return scored.where("margin <= 1").withColumns(verdict)
+
+
+def score_in_service(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
+    """Adds the ``model_id`` in service at ``seen_at`` and its ``score``; drops points without one."""
+    models = of_width(models, width)
+    seen = points.where("seen_at IS NOT NULL")
+    start = F.struct("active_from", "model_id")
+    if models.count() <= MODELS_IN_SCHEDULE:
+        served = seen.withColumn("starts", models.select(F.collect_list(start)).scalar())
+        newest = F.expr("array_max(filter(starts, start -> start.active_from <= seen_at))")
+        served = served.withColumn("newest", newest)
+    else:
+        starts = models.select(F.expr("active_from AS seen_at"), start.alias("start"))
+        timeline = seen.unionByName(starts, allowMissingColumns=True)
+        order = ["seen_at", F.isnull("start")]
+        served = with_running(timeline, [], order, newest=running_max("start")).where("start IS NULL")
+    return (
+        served.select(*points.columns, "newest.model_id")
+        .join(models, "model_id")
+        .select(*points.columns, "model_id", score(width))
+    )
+
+
+def decision_boundary(points: DataFrame, models: DataFrame, n: int = 100) -> DataFrame:
+    """Each two-feature model's line at ``n`` evenly spaced ``x1`` over the points' range.
+
+    ``x2`` is null for a vertical line.
+    """
+    span = points.selectExpr("min(features[0]) AS low", "max(features[0]) AS high").dropna()
+    return (
+        with_each_model(span, models, 2)
+        .withColumn("step", F.expr(f"explode(sequence(0, {n - 1}))"))
+        .withColumn("x1", F.expr(f"low + step * (high - low) / {n - 1}"))
+        .selectExpr("model_id", "step", "x1", "try_divide(-(weights[0] * x1 + bias), weights[1]) AS x2")
+    )

@@ -1,0 +1,158 @@
+"""Exact search by dot product between two tables of vectors.
+
+Both tables are hashed into blocks of bounded size, and a task multiplies one block of each. It
+reduces the products on the spot, so no row per pair ever exists and neither side is broadcast.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankmargin.functions.hashing import bucket
+from rankmargin.functions.vectors import dot
+from rankmargin.kernels.arrays import to_vector
+from rankmargin.kernels.scores import CANDIDATE, EXCLUDED, PROBE, QUERY, ScoreTile
+from rankmargin.plans.sizing import task_count
+from rankmargin.plans.windows import top_rows
+
+MATCHES_SCHEMA = "id bigint, place int, match_id bigint, score double"
+QUERIES_PER_BLOCK = 50_000
+CANDIDATES_PER_BLOCK = 100_000
+
+Reducer = Callable[[ScoreTile], Iterator[pa.RecordBatch]]
+
+
+@dataclass(frozen=True)
+class Vectors:
+    """A table of ``id`` and ``factors``, and its row count."""
+
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Vectors:
+        return cls(table.toDF("id", "factors"), table.count())
+
+
+@dataclass(frozen=True)
+class Search:
+    """Which candidates may match which queries.
+
+    ``excluded`` has distinct ``(id, match_id)`` pairs to leave out, and ``skip_self`` leaves out
+    equal ids. Scores are rounded to ``decimals`` if given, so that arithmetic noise breaks no ties.
+    """
+
+    queries: Vectors
+    candidates: Vectors
+    width: int
+    excluded: DataFrame | None = None
+    skip_self: bool = False
+    decimals: int | None = None
+
+    def grid(self) -> tuple[int, int]:
+        """The numbers of query and candidate blocks. The larger side is split to fill the cores."""
+        spark = self.queries.rows.sparkSession
+        n_queries, n_candidates = self.queries.count, self.candidates.count
+        if n_queries >= n_candidates:
+            across = ceil(n_candidates / CANDIDATES_PER_BLOCK)
+            return task_count(spark, n_queries, QUERIES_PER_BLOCK), max(1, across)
+        down = ceil(n_queries / QUERIES_PER_BLOCK)
+        return max(1, down), task_count(spark, n_candidates, CANDIDATES_PER_BLOCK)
+
+
+def reduce_tiles(
+    search: Search, parts: dict[int, DataFrame], tiles: int, reducer: Reducer, schema: str
+) -> DataFrame:
+    """Gathers each ``tile``'s rows, which are given by role, and applies the reducer to it."""
+    width, skip_self = search.width, search.skip_self
+
+    def reduce_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            tile = ScoreTile(pa.Table.from_batches(batches), width, skip_self)
+            if len(tile.queries) and len(tile.candidates):
+                yield from reducer(tile)
+
+    rows = parts[QUERY].selectExpr("*", f"{QUERY}Y AS role", "bigint(NULL) AS match_id")
+    for role, part in parts.items():
+        if role != QUERY:
+            rows = rows.unionByName(part.selectExpr("*", f"{role}Y AS role"), True)
+    return rows.repartitionById(tiles, "tile").mapInArrow(reduce_one, schema)
+
+
+def reduce_all_pairs(
+    search: Search, reducer: Reducer, schema: str, probes: DataFrame | None = None
+) -> DataFrame:
+    """Applies the reducer to every combination of a query block and a candidate block."""
+    down, across = search.grid()
+    first_in_row = bucket(1, down, "id") * across
+    in_row = F.explode(F.sequence(first_in_row, first_in_row + across - 1))
+    first_in_column = bucket(2, across, "id")
+    in_column = F.explode(F.sequence(first_in_column, F.lit(down * across - 1), F.lit(across)))
+    parts = {
+        QUERY: search.queries.rows.withColumn("tile", in_row),
+        CANDIDATE: search.candidates.rows.withColumn("tile", in_column),
+    }
+    for role, pairs in ((EXCLUDED, search.excluded), (PROBE, probes)):
+        if pairs is not None:
+            parts[role] = pairs.withColumn("tile", first_in_row + bucket(2, across, "match_id"))
+    return reduce_tiles(search, parts, down * across, reducer, schema)
+
+
+def top_matches(search: Search, k: int) -> DataFrame:
+    """Each query's best ``k`` candidates: ``id``, ``place``, ``match_id`` and ``score``.
+
+    Equal scores go to the smaller candidate id.
+    """
+    reducer = partial(_best_in_tile, k=k, decimals=search.decimals)
+    found = reduce_all_pairs(search, reducer, MATCHES_SCHEMA)
+    return found if search.grid()[1] == 1 else merge_matches(found, k)
+
+
+def merge_matches(found: DataFrame, k: int) -> DataFrame:
+    return top_rows(found, ["id"], [F.desc("score"), "match_id"], k)
+
+
+def places_of(search: Search, pairs: DataFrame) -> DataFrame:
+    """The ``place`` that each distinct ``(id, match_id)`` has in its query's whole ranking.
+
+    It counts the candidates ahead of the pair, so no ranking has to be sorted.
+    """
+    probes = (
+        pairs.join(search.queries.rows.toDF("id", "query"), "id")
+        .join(search.candidates.rows.toDF("match_id", "candidate"), "match_id")
+        .select("id", "match_id", dot("query", "candidate", search.width).alias("score"))
+    )
+    schema = "id bigint, match_id bigint, ahead bigint"
+    counts = reduce_all_pairs(search, _count_ahead, schema, probes)
+    return counts.groupBy("id", "match_id").agg(F.expr("1 + sum(ahead) AS place"))
+
+
+def _best_in_tile(tile: ScoreTile, k: int, decimals: int | None) -> Iterator[pa.RecordBatch]:
+    rows, columns = np.arange(len(tile.queries)), np.arange(len(tile.candidates))
+    step = max(1, 50_000 // k)
+    for first in range(0, len(rows), step):
+        yield tile.best_matches(rows[first : first + step], columns, k, decimals)
+
+
+def _count_ahead(tile: ScoreTile) -> Iterator[pa.RecordBatch]:
+    ids, match_ids, bars = (to_vector(tile.probes[name]) for name in ("id", "match_id", "score"))
+    # The bar was summed in another order than the tile's scores; a last-digit difference is a tie.
+    noise = 1e-14 * np.abs(bars)
+    ahead = np.zeros(len(ids), np.int64)
+    for chunk, scores in tile.scores(np.searchsorted(tile.query_ids, ids)):
+        smaller = np.searchsorted(tile.candidate_ids, match_ids[chunk]).tolist()
+        larger = np.searchsorted(tile.candidate_ids, match_ids[chunk], side="right").tolist()
+        lows, highs = bars[chunk] - noise[chunk], bars[chunk] + noise[chunk]
+        ahead[chunk] = [
+            np.count_nonzero(row[:before] >= low) + np.count_nonzero(row[after:] > high)
+            for row, before, after, low, high in zip(scores, smaller, larger, lows, highs)
+        ]
+    yield pa.record_batch({"id": ids, "match_id": match_ids, "ahead": ahead})

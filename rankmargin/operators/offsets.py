@@ -1,0 +1,136 @@
+"""A mean with item and user offsets: the baseline for factor models, and a base to build on."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from math import sqrt
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankmargin.operators.als import Penalty, fit_als
+from rankmargin.operators.factors import DEFAULT_SEED, FactorModel, predict_ratings, random_factors
+from rankmargin.operators.ratings import to_cells
+from rankmargin.operators.row_space import Block, RowSpace, orient, row_space
+from rankmargin.plans.workspace import checkpoint, checkpoint_with
+
+MAX_PASSES = 1000
+
+
+@dataclass(frozen=True)
+class OffsetModel:
+    """``offsets`` has ``side``, ``id``, ``n_ratings`` and ``bias``."""
+
+    mean: float
+    offsets: DataFrame
+    interactions: FactorModel | None = None
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Adds a finite ``prediction``, also where an id is unknown, which ``is_cold`` tells."""
+        rows, prediction = pairs, F.lit(self.mean)
+        for side in ("user", "item"):
+            known = self.offsets.where(f"side = '{side}'")
+            known = known.selectExpr(f"id AS {side}_id", f"bias AS {side}_bias")
+            rows = rows.join(known, f"{side}_id", "left")
+            prediction += F.zeroifnull(f"{side}_bias")
+        if self.interactions:
+            rows = predict_ratings(rows, self.interactions)
+            prediction += F.zeroifnull("prediction")
+        is_cold = F.expr("item_bias IS NULL OR user_bias IS NULL AS is_cold")
+        return rows.select(*pairs.columns, is_cold, prediction.alias("prediction"))
+
+
+def fit_offsets(ratings: DataFrame, ridge: float = 5.0, tolerance: float = 1e-3) -> OffsetModel:
+    """Minimizes ``sum((rating - mean - a - b)^2) + ridge * (|a|^2 + |b|^2)``.
+
+    Each offset is within ``tolerance`` of the minimizer's. The larger side is eliminated from the
+    normal equations, and the rest is solved by conjugate gradients; alternating the two sides
+    instead would need more passes the more ratings each id has.
+    """
+    oriented = orient(to_cells(ratings))
+    cells = oriented.cells
+    sides = f"stack(2, '{oriented.row_side}', row, '{oriented.col_side}', col) AS (side, id)"
+    totals, figures = checkpoint_with(
+        cells.selectExpr(sides, "rating", "n_rows")
+        .groupBy("side", "id")
+        .agg(F.expr("sum(n_rows) AS n"), F.expr("sum(rating) AS total")),
+        mean=F.expr("coalesce(sum(total) / sum(n), 0D)"),
+        largest=F.expr("coalesce(max(n), 0)"),
+    )
+    by_row, by_col = (
+        totals.where(f"side = '{side}'").selectExpr(
+            f"id AS {axis}",
+            f"n AS {axis}_n",
+            f"n + {ridge}D AS {axis}_weight",
+            f"total - n * {figures['mean']}D AS {axis}_excess",
+        )
+        for axis, side in (("row", oriented.row_side), ("col", oriented.col_side))
+    )
+
+    # With y = a * sqrt(row_weight), the equations for the rows are (I - A A') y = target.
+    terms = checkpoint(
+        cells.join(by_col, "col")
+        .join(by_row, "row")
+        .selectExpr(
+            "row",
+            "col",
+            "n_rows / sqrt(row_weight * col_weight) AS value",
+            "n_rows * (row_excess / row_n - col_excess / col_weight) / sqrt(row_weight) AS target",
+        )
+    )
+    target = terms.groupBy(F.expr("row AS id")).agg(F.expr("array(sum(target)) AS factors"))
+    allowed_residual = tolerance * ridge / sqrt(figures["largest"] + ridge)
+    with row_space(terms.drop("target"), oriented.count, width=1) as space:
+        solution = _conjugate_gradients(space, space.from_table(target, 1), allowed_residual)
+        solution = space.to_table(solution).withColumnRenamed("id", "row")
+
+    row_bias = by_row.join(solution, "row").withColumn("a", F.expr("factors[0] / sqrt(row_weight)"))
+    explained = cells.join(row_bias, "row").groupBy("col").agg(F.expr("sum(n_rows * a) AS part"))
+    offsets = row_bias.selectExpr(f"'{oriented.row_side}'", "row", "row_n", "a").union(
+        by_col.join(explained, "col").selectExpr(
+            f"'{oriented.col_side}'", "col", "col_n", "(col_excess - part) / col_weight"
+        )
+    )
+    return OffsetModel(figures["mean"], checkpoint(offsets.toDF("side", "id", "n_ratings", "bias")))
+
+
+def fit_offsets_and_factors(
+    ratings: DataFrame,
+    rank: int = 8,
+    iterations: int = 3,
+    ridge: float = 15.0,
+    seed: int = DEFAULT_SEED,
+) -> OffsetModel:
+    """Offsets, plus low-rank factors fitted to what the offsets leave unexplained.
+
+    The factors pay the same penalty however few ratings they have, so light raters stay close to
+    the baseline instead of being overfitted.
+    """
+    ratings = checkpoint(ratings.select("item_id", "user_id", "rating"))
+    baseline = fit_offsets(ratings, tolerance=0.05)
+    residuals = baseline.predict(ratings).withColumn("rating", F.expr("rating - prediction"))
+    centered = F.transform(random_factors(rank, seed), lambda value: value - 0.5)
+    items = baseline.offsets.where("side = 'item'").select("id", centered)
+    interactions, _ = fit_als(residuals, items, rank, iterations, Penalty(per_vector=ridge))
+    return OffsetModel(baseline.mean, baseline.offsets, interactions)
+
+
+def _conjugate_gradients(space: RowSpace[Block], target: Block, allowed_residual: float) -> Block:
+    """Solves ``(I - A A') y = target``."""
+
+    def plus(left: Block, factor: float, right: Block) -> Block:
+        return space.combine([left, right], np.array([[1.0], [factor]]))
+
+    solution = space.combine([target], np.zeros((1, 1)))
+    residual = direction = target
+    size = space.inner(residual, residual).item()
+    for _ in range(MAX_PASSES):
+        if size <= allowed_residual**2:
+            return solution
+        image = plus(direction, -1, space.gram_times(direction))
+        step = size / space.inner(direction, image).item()
+        solution, residual = plus(solution, step, direction), plus(residual, -step, image)
+        previous, size = size, space.inner(residual, residual).item()
+        direction = plus(residual, size / previous, direction)
+    raise ArithmeticError(f"The offsets did not converge in {MAX_PASSES} passes")

@@ -1,0 +1,85 @@
+"""Gradient steps on user vectors, one per rating and in a given order, against fixed item vectors.
+
+With the items fixed, a step is an affine map of the user's vector, and such maps compose. A user
+whose ratings span several partitions is therefore handled by all of them at once: the first
+advances the vector, each other reduces its ratings to one map, and the maps are applied in order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankmargin.kernels.arrays import to_lists, to_matrix, to_vector
+from rankmargin.kernels.sgd import ConstantRule
+
+
+def advance_users(
+    users: DataFrame, ratings: DataFrame, order: Sequence[str], rule: ConstantRule
+) -> DataFrame:
+    """``users``, with ``factors`` and ``n_updates``, after their ratings by ascending ``order``.
+
+    Each rating has its item's vector in ``factors``, no null in ``order``, and a user in ``users``.
+    """
+    steps = ratings.select("user_id", *order, "rating", "factors", F.expr("1L AS n_updates"))
+    # A user's own row sorts first, because it is null in the order columns.
+    pieces = (
+        steps.unionByName(users, allowMissingColumns=True)
+        .repartitionByRange("user_id", *order)
+        .sortWithinPartitions("user_id", *order)
+        .drop(*order)
+        .mapInArrow(partial(_advance, rule=rule), "user_id bigint, n bigint, map array<double>")
+        .withColumn("part", F.spark_partition_id())
+    )
+    rank, positions = rule.rank, f"sequence(0, {rule.rank - 1})"
+    entry = f"aggregate({positions}, map[{rank**2} + j], (sum, i) -> sum + q[i] * map[{rank} * i + j])"
+    applied = f"aggregate(slice(maps, 2, size(maps)), maps[0], (q, map) -> transform({positions}, j -> {entry}))"
+    return (
+        pieces.groupBy("user_id")
+        .agg(F.expr("sort_array(collect_list(struct(part, map))).map AS maps"), F.expr("sum(n) AS n"))
+        .selectExpr("user_id", f"{applied} AS factors", "n AS n_updates")
+    )
+
+
+def _advance(batches: Iterator[pa.RecordBatch], rule: ConstantRule) -> Iterator[pa.RecordBatch]:
+    """Emits a vector for each user who starts here, and a map for one who started earlier.
+
+    A map is the matrix ``M`` with ``q' = (q, 1) M``; a vector is a map with its last row only.
+    """
+    keep, gain = 1 - rule.rate * rule.reg, 2 * rule.rate
+    last_user, last_count, last_map = None, 0, np.eye(rule.rank + 1, rule.rank)
+    for batch in batches:
+        users, counts = to_vector(batch["user_id"]), to_vector(batch["n_updates"])
+        ratings, vectors = to_vector(batch["rating"]), to_matrix(batch["factors"], rule.rank)
+        starts = np.flatnonzero(to_vector(batch["rating"].is_null()))
+
+        for row in range(starts[0] if len(starts) else len(batch)):
+            errors = -last_map @ vectors[row]
+            errors[-1] += ratings[row]
+            last_map = keep * last_map + np.outer(gain * errors, vectors[row])
+            last_user, last_count = users[row], last_count + 1
+        if not len(starts):
+            continue
+        if last_user is not None:
+            yield _pieces([last_user], [last_count], last_map.reshape(1, -1))
+
+        q, lengths = vectors[starts], np.diff(starts, append=len(batch))
+        for step in range(1, lengths.max()):
+            going = np.flatnonzero(lengths > step)
+            p = vectors[starts[going] + step]
+            errors = ratings[starts[going] + step] - (p * q[going]).sum(axis=1)
+            q[going] = keep * q[going] + gain * errors[:, None] * p
+        totals = np.add.reduceat(counts, starts)
+        yield _pieces(users[starts[:-1]], totals[:-1], q[:-1])
+        last_user, last_count, last_map = users[-1], totals[-1], q[-1:]
+    if last_user is not None:
+        yield _pieces([last_user], [last_count], last_map.reshape(1, -1))
+
+
+def _pieces(users: Sequence[int], counts: Sequence[int], maps: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"user_id": users, "n": counts, "map": to_lists(maps)})

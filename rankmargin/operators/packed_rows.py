@@ -1,0 +1,67 @@
+"""Rows packed into dense chunks and cached, for solvers that pass over them many times."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankmargin.kernels.arrays import from_binary, runs, to_matrix, to_vector
+from rankmargin.plans.reduce import sum_over
+from rankmargin.plans.sizing import task_count
+from rankmargin.plans.workspace import cached, checkpoint_with
+
+ROWS_PER_CHUNK = 2048
+NUMBERS_PER_TASK = 16_000_000
+
+
+@dataclass(frozen=True)
+class PackedRows:
+    """Rows of ``width`` numbers. All rows of a chunk have the same integer tag."""
+
+    chunks: DataFrame
+    count: int
+    width: int
+    tasks: int
+
+    def total(
+        self, shape: tuple[int, ...], accumulate: Callable[[np.ndarray, int, np.ndarray], None]
+    ) -> np.ndarray:
+        """One pass without a shuffle, which calls ``accumulate(total, tag, rows)`` on each chunk."""
+        width = self.width
+
+        def each_chunk(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            for tag, numbers in zip(batch["tag"].to_pylist(), batch["numbers"]):
+                accumulate(total, tag, from_binary(numbers).reshape(-1, width))
+
+        return sum_over(self.chunks, shape, each_chunk, self.tasks)
+
+
+@contextmanager
+def packed_rows(design: DataFrame, width: int, tag: str = "0") -> Iterator[PackedRows]:
+    """Packs the column ``a`` and spreads the chunks evenly, however the tags are distributed."""
+    chunks, figures = checkpoint_with(
+        design.selectExpr(f"bigint({tag}) AS tag", "a").mapInArrow(
+            partial(_pack, width=width), "tag bigint, numbers binary"
+        ),
+        size=F.expr("coalesce(sum(length(numbers)), 0)"),
+    )
+    count = figures["size"] // (8 * width)
+    tasks = task_count(design.sparkSession, count, NUMBERS_PER_TASK // width)
+    with cached(chunks.repartition(tasks)) as chunks:
+        yield PackedRows(chunks, count, width, tasks)
+
+
+def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        batch = batch.sort_by("tag")
+        tags, rows = to_vector(batch["tag"]), to_matrix(batch["a"], width)
+        starts = np.union1d(runs(tags)[0], np.arange(0, len(tags), ROWS_PER_CHUNK))
+        numbers = [chunk.tobytes() for chunk in np.split(rows, starts[1:])]
+        yield pa.record_batch({"tag": tags[starts], "numbers": pa.array(numbers, pa.binary())})

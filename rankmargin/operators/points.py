@@ -1,0 +1,82 @@
+"""Labelled points, and their preparation for SVM training.
+
+*Points* have ``features`` and a ``label`` of 1 or -1. A *block* is one ``shard_id``'s points with
+one label; consensus training fits a model to each block.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rankmargin.functions.hashing import bucket
+from rankmargin.functions.vectors import all_finite, is_vector
+from rankmargin.plans.workspace import checkpoint, checkpoint_with
+
+BLOCK = ["shard_id", "label"]
+
+
+def point_problem(width: int) -> Column:
+    """The first reason why a point cannot be trained on, or null."""
+    return (
+        F.when(F.expr("features IS NULL OR size(features) = 0"), "no_features")
+        .when(F.expr(f"size(features) != {width}"), "wrong_width")
+        .when(~all_finite("features"), "not_finite")
+        .when(F.isnull("label"), "unlabelled")
+        .when(F.expr("label NOT IN (1, -1)"), "bad_label")
+    )
+
+
+def usable_points(points: DataFrame, width: int) -> DataFrame:
+    """The rows with ``width`` finite features and a label of 1 or -1."""
+    return points.where("label IN (1D, -1D)").where(is_vector("features", width))
+
+
+def signed_design(points: DataFrame) -> DataFrame:
+    """Replaces ``features`` by ``a = -label * (features, 1)``.
+
+    A model ``theta``, with its bias last, then has the hinge loss ``max(0, a . theta + 1)``.
+    """
+    row = F.expr("transform(array_append(features, 1D), value -> -label * value)")
+    return points.withColumn("a", row).drop("features")
+
+
+def assign_blocks(points: DataFrame, num_shards: int) -> DataFrame:
+    """Deals the rows evenly into new shards, whatever their source and however many are copies."""
+    if num_shards < 1:
+        raise ValueError(f"The number of shards must be at least 1, not {num_shards}")
+    shard = bucket(0, num_shards, "monotonically_increasing_id()").cast("bigint")
+    # Row numbers could differ in a repeated task, so they are fixed by a checkpoint.
+    return checkpoint(points.withColumn("shard_id", shard))
+
+
+def block_stats(points: DataFrame) -> DataFrame:
+    """Each shard's rows and non-empty blocks, and ``total_blocks`` over all shards."""
+    shards = (
+        points.groupBy("shard_id")
+        .agg(F.expr("count_if(label = 1) AS n_positive"), F.expr("count_if(label = -1) AS n_negative"))
+        .selectExpr(
+            "shard_id",
+            "int(n_positive > 0) + int(n_negative > 0) AS n_blocks",
+            "n_positive + n_negative AS n_rows",
+            "n_positive",
+            "n_negative",
+        )
+    )
+    shards, figures = checkpoint_with(shards, total=F.expr("coalesce(sum(n_blocks), 0)"))
+    return shards.withColumn("total_blocks", F.lit(figures["total"]).cast("bigint"))
+
+
+def density_grid(points: DataFrame, side: float = 0.25) -> DataFrame:
+    """Two-feature points counted per class in squares of the plane: a scatter plot of any size."""
+    # From 2^52 squares out, a double is a whole number of them, and floor() would overflow.
+    corners = (
+        F.expr(
+            f"if(abs(features[{i}]) >= {2**52 * side}D, features[{i}], "
+            f"floor(features[{i}] / {side}D) * {side}D) AS x{i + 1}_from"
+        )
+        for i in range(2)
+    )
+    return points.groupBy(*corners).agg(
+        F.expr("count_if(label = 1) AS n_positive"), F.expr("count_if(label = -1) AS n_negative")
+    )

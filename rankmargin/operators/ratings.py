@@ -1,0 +1,125 @@
+"""The rating log and the sparse matrix made from it.
+
+*Ratings* have ``item_id``, ``user_id`` and ``rating``, and may repeat a pair. *Cells* have the same
+columns and one row per pair. Tables about both axes name them in ``side``: 'item' or 'user'.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rankmargin.functions.hashing import bucket
+from rankmargin.functions.vectors import is_finite
+
+_OBSERVED = {"nonzero": "rating != 0", "positive": "rating > 0"}
+
+
+def usable_ratings(ratings: DataFrame) -> DataFrame:
+    """The rows with both ids and a finite rating."""
+    return ratings.where("item_id IS NOT NULL AND user_id IS NOT NULL").where(is_finite("rating"))
+
+
+def unusable_ratings(ratings: DataFrame) -> DataFrame:
+    """All other rows, each with a ``reason``."""
+    reason = (
+        F.when(F.isnull("item_id"), "no_item")
+        .when(F.isnull("user_id"), "no_user")
+        .when(F.isnull("rating"), "no_rating")
+        .when(~is_finite("rating"), "not_finite")
+    )
+    return ratings.withColumn("reason", reason).where("reason IS NOT NULL")
+
+
+def to_cells(ratings: DataFrame) -> DataFrame:
+    """Sums each pair's ratings; ``n_rows`` counts them."""
+    return ratings.groupBy("item_id", "user_id").agg(
+        F.expr("sum(rating) AS rating"), F.expr("count(*) AS n_rows")
+    )
+
+
+def is_observed(rule: str = "nonzero") -> Column:
+    """Error measures use the ``"nonzero"`` cells, constant-rate training the ``"positive"`` ones."""
+    if rule not in _OBSERVED:
+        raise ValueError(f"Unknown rule {rule!r}; use one of {sorted(_OBSERVED)}")
+    return F.expr(_OBSERVED[rule])
+
+
+def observed_cells(cells: DataFrame, rule: str = "nonzero") -> DataFrame:
+    return cells.where(is_observed(rule))
+
+
+def by_side(ratings: DataFrame, *keep: str) -> DataFrame:
+    """Each row twice, as ``side`` and ``id``: once for its item and once for its user."""
+    return ratings.selectExpr("stack(2, 'item', item_id, 'user', user_id) AS (side, id)", *keep)
+
+
+def rating_counts(ratings: DataFrame) -> DataFrame:
+    """``n`` rows for every ``side`` and ``id``."""
+    return by_side(ratings).groupBy("side", "id").agg(F.expr("count(*) AS n"))
+
+
+def matrix_shape(ratings: DataFrame) -> DataFrame:
+    """One row: the largest ids, which are the matrix's shape, and how much of it is filled."""
+    figures = to_cells(ratings).selectExpr(
+        "max(item_id) AS n_items",
+        "max(user_id) AS n_users",
+        "count(DISTINCT item_id) AS distinct_items",
+        "count(DISTINCT user_id) AS distinct_users",
+        "coalesce(sum(n_rows), 0) AS n_ratings",
+        "count(*) AS n_cells",
+    )
+    density = F.expr("try_divide(n_cells, double(distinct_items) * distinct_users)")
+    return figures.withColumn("density", density)
+
+
+def matrix_growth(ratings: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Per month of ``loaded_at``: the rows so far, and estimates of the ids and pairs so far.
+
+    Each month is reduced to HyperLogLog sketches before the shuffle, and months are accumulated
+    by merging those. The relative standard error is about ``2 ** (-sketch_bits / 2)``.
+    """
+    keys = {"items": "item_id", "users": "user_id", "cells": "xxhash64(item_id, user_id)"}
+    monthly = ratings.groupBy(F.expr("trunc(date(loaded_at), 'month') AS month")).agg(
+        F.expr("count(*) AS n"),
+        *(F.expr(f"hll_sketch_agg({key}, {sketch_bits}) AS {name}") for name, key in keys.items()),
+    )
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    estimates = (
+        F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(f"approx_{name}")
+        for name in keys
+    )
+    return monthly.select("month", F.sum("n").over(so_far).alias("n_ratings"), *estimates)
+
+
+def stratum_of(num_blocks: int, salt: int) -> Column:
+    """How many buckets a rating's user lies ahead of its item."""
+    ahead = bucket(salt, num_blocks, "user_id") - bucket(salt, num_blocks, "item_id")
+    return F.pmod(ahead, num_blocks)
+
+
+def stratify(ratings: DataFrame, num_blocks: int, salt: int) -> DataFrame:
+    """Adds ``item_bucket``, ``user_bucket`` and ``stratum``.
+
+    Within a stratum, rows of different item buckets share no item and no user, so those blocks
+    can be trained at the same time. The strata together hold every rating once.
+    """
+    return ratings.withColumns(
+        {
+            "item_bucket": bucket(salt, num_blocks, "item_id"),
+            "user_bucket": bucket(salt, num_blocks, "user_id"),
+            "stratum": stratum_of(num_blocks, salt),
+        }
+    )
+
+
+def select_stratum(ratings: DataFrame, num_blocks: int, salt: int, shift: int = 0) -> DataFrame:
+    """The ratings of stratum ``shift``, each with its ``block_id``."""
+    stratum = ratings.where(stratum_of(num_blocks, salt) == shift)
+    return stratum.withColumn("block_id", bucket(salt, num_blocks, "item_id"))
+
+
+def split_by_load_date(ratings: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    """The rows loaded before the ISO date ``cutoff``, and the rest."""
+    is_earlier = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
+    return ratings.where(is_earlier), ratings.where(~is_earlier)

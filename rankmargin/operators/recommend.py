@@ -1,0 +1,132 @@
+"""Rankings from a factor model: recommendations, audiences, neighbours, and their quality."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import accumulate
+from math import log2
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankmargin.functions.vectors import divided, squared_norm, vector_literal
+from rankmargin.kernels.scores import ScoreTile
+from rankmargin.operators.approximate_matches import approximate_top_matches
+from rankmargin.operators.factors import FactorModel
+from rankmargin.operators.matches import Search, Vectors, places_of, reduce_all_pairs, top_matches
+from rankmargin.plans.windows import top_rows
+from rankmargin.plans.workspace import checkpoint, checkpoint_counted
+
+# A prediction earns one more star at each of these values.
+STAR_THRESHOLDS = (1.5, 2.5, 3.5, 4.5)
+COSINE_DECIMALS = 13
+
+
+def recommend_items(
+    ratings: DataFrame, model: FactorModel, k: int = 10, recall: float | None = None
+) -> DataFrame:
+    """Each user's ``k`` best unrated items; approximately, if a target ``recall`` is given."""
+    rated = _rated_pairs(ratings, "user_id", "item_id")
+    search = Search(Vectors.of(model.users), Vectors.of(model.items), model.rank, rated)
+    return _find(search, k, recall).toDF("user_id", "place", "item_id", "prediction")
+
+
+def recommend_users(ratings: DataFrame, model: FactorModel, k: int = 100) -> DataFrame:
+    """Each item's ``k`` most promising users among those who have not rated it."""
+    rated = _rated_pairs(ratings, "item_id", "user_id")
+    search = Search(Vectors.of(model.items), Vectors.of(model.users), model.rank, rated)
+    return top_matches(search, k).toDF("item_id", "place", "user_id", "prediction")
+
+
+def nearest_by_cosine(
+    factors: DataFrame, rank: int, k: int = 10, recall: float | None = None
+) -> DataFrame:
+    """Each non-zero vector's ``k`` closest others: ``id``, ``place``, ``match_id`` and ``score``."""
+    # Dividing by the largest entry first keeps the squares from overflowing or vanishing.
+    directions = (
+        factors.toDF("id", "factors")
+        .withColumn("peak", F.expr("greatest(array_max(factors), -array_min(factors))"))
+        .where("peak > 0")
+        .select("id", divided("factors", "peak", rank).alias("factors"))
+        .withColumn("length", F.sqrt(squared_norm("factors", rank)))
+        .select("id", divided("factors", "length", rank).alias("factors"))
+    )
+    queries = Vectors(*checkpoint_counted(directions))
+    # Ties go to the smaller id, so of many equal vectors only the first k + 1 can ever be chosen.
+    contenders = top_rows(queries.rows, ["factors"], ["id"], k + 1).drop("place")
+    candidates = Vectors(*checkpoint_counted(contenders))
+    search = Search(queries, candidates, rank, skip_self=True, decimals=COSINE_DECIMALS)
+    return _find(search, k, recall)
+
+
+def star_distribution(model: FactorModel) -> DataFrame:
+    """For each item and number of stars: the users predicted to give it, and their mean."""
+    search = Search(Vectors.of(model.items), Vectors.of(model.users), model.rank)
+    schema = "item_id bigint, stars int, n bigint, total double"
+    return (
+        reduce_all_pairs(search, _count_stars, schema)
+        .groupBy("item_id", "stars")
+        .agg(F.expr("sum(n) AS n_users"), F.expr("sum(total) / sum(n) AS mean_prediction"))
+    )
+
+
+def ranking_metrics(
+    ratings: DataFrame, model: FactorModel, cutoff: str, k: int = 10, liked_from: float = 4.0
+) -> DataFrame:
+    """Per user: where the model ranks the items that the user liked from the date ``cutoff`` on.
+
+    Items rated before that date are not ranked. Users who liked no other item get no row.
+    """
+    is_earlier = F.col("rated_at") < F.lit(cutoff).cast("timestamp_ntz")
+    pairs = checkpoint(
+        ratings.where("rating != 0 AND rated_at IS NOT NULL")
+        .groupBy(F.expr("user_id AS id"), F.expr("item_id AS match_id"))
+        .agg(F.bool_or(is_earlier).alias("seen"), F.expr(f"max(rating) >= {liked_from} AS liked"))
+    )
+    seen = pairs.where("seen").select("id", "match_id")
+    relevant = pairs.where("liked AND NOT seen").select("id", "match_id")
+    search = Search(Vectors.of(model.users), Vectors.of(model.items), model.rank, seen)
+    best_gains = vector_literal(accumulate(1 / log2(place + 1) for place in range(1, k + 1)))
+    best_gain = F.element_at(best_gains, F.expr(f"int(least({k}, count(*)))"))
+    return (
+        places_of(search, relevant)
+        .groupBy(F.expr("id AS user_id"))
+        .agg(
+            F.expr("count(*) AS n_relevant"),
+            F.expr("min(place) AS best_place"),
+            F.expr(f"int(count_if(place <= {k})) AS hits"),
+            F.expr(f"count_if(place <= {k}) / count(*) AS recall"),
+            (F.expr(f"sum(if(place <= {k}, 1 / log2(place + 1), 0))") / best_gain).alias("ndcg"),
+        )
+    )
+
+
+def _rated_pairs(ratings: DataFrame, query: str, candidate: str) -> DataFrame:
+    """A rating of 0 means "not rated"."""
+    pairs = ratings.where("rating != 0").selectExpr(f"{query} AS id", f"{candidate} AS match_id")
+    return pairs.distinct()
+
+
+def _find(search: Search, k: int, recall: float | None) -> DataFrame:
+    return top_matches(search, k) if recall is None else approximate_top_matches(search, k, recall)
+
+
+def _count_stars(tile: ScoreTile) -> Iterator[pa.RecordBatch]:
+    shape = len(tile.queries), len(STAR_THRESHOLDS) + 1
+    counts, totals = np.zeros(shape, np.int64), np.zeros(shape)
+    for chunk, scores in tile.scores(np.arange(len(tile.queries))):
+        for row, predictions in enumerate(scores, chunk.start):
+            extra = sum((predictions >= bar).view(np.uint8) for bar in STAR_THRESHOLDS)
+            counts[row] = [np.count_nonzero(extra == value) for value in range(shape[1])]
+            totals[row] = np.bincount(extra, predictions, shape[1])
+    row, extra = np.nonzero(counts)
+    yield pa.record_batch(
+        {
+            "item_id": tile.query_ids[row],
+            "stars": (extra + 1).astype(np.int32),
+            "n": counts[row, extra],
+            "total": totals[row, extra],
+        }
+    )

@@ -1,0 +1,137 @@
+"""One linear SVM for each group of rows, for any number of groups of any size.
+
+Ordinary groups are hashed into bins, and a task solves a bin's groups together. A group too large
+for a task is never gathered: its rows stay spread out and ``svm_newton`` solves it in passes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankmargin.functions.hashing import bucket
+from rankmargin.kernels.arrays import to_lists, to_matrix, to_vector
+from rankmargin.kernels.hinge import fit_groups
+from rankmargin.operators.packed_rows import PackedRows, packed_rows
+from rankmargin.operators.svm_newton import Problem, solve
+from rankmargin.plans.frames import in_pages
+from rankmargin.plans.reduce import sum_over
+from rankmargin.plans.sizing import broadcast_if_small, task_count
+from rankmargin.plans.workspace import cached, checkpoint, checkpoint_with
+
+NUMBERS_PER_BIN = 4_000_000
+# A group with more numbers than this is large.
+NUMBERS_PER_GROUP = 4_000_000
+LARGE_GROUPS_AT_ONCE = 2048
+
+
+@dataclass(frozen=True)
+class GroupedDesign:
+    """Design rows laid out for repeated fits.
+
+    ``groups`` has a row per group: the keys, ``n_rows``, ``n_positive``, and a ``tag`` if large.
+    """
+
+    keys: Sequence[str]
+    width: int
+    groups: DataFrame
+    n_groups: int
+    binned: DataFrame
+    bins: int
+    large: PackedRows | None
+    n_large: int
+
+    def fit(self, centers: DataFrame, rho: float, tolerance: float = 1e-9) -> DataFrame:
+        """Minimizes each group's hinge loss plus ``rho * |x - center|^2 / 2``.
+
+        ``centers`` is ``groups`` with a ``center`` and any other columns. The result has ``x``,
+        ``hinge`` and ``objective`` in place of ``center``. Only these rows are shuffled, never the
+        design. ``tolerance`` applies to large groups; the others are solved exactly.
+        """
+        if not rho > 0:
+            raise ValueError(f"Rho must be above 0, not {rho}")
+        kept = centers.drop("center").schema.toDDL().replace(" NOT NULL", "")
+        schema = f"{kept}, x array<double>, hinge double, objective double"
+        order, width = [(key, "ascending") for key in self.keys], self.width
+
+        def fit_bin(rows: pa.Table, groups: pa.Table) -> pa.Table:
+            groups = groups.drop_columns("bin").sort_by(order)
+            design = to_matrix(rows.sort_by(order)["a"], width)
+            counts, targets = to_vector(groups["n_rows"]), to_matrix(groups["center"], width)
+            return _with_models(groups, *fit_groups(design, counts, targets, rho), rho)
+
+        small = _in_bins(centers.where("tag IS NULL"), self.keys, self.bins)
+        fitted = self.binned.groupBy("bin").cogroup(small.groupBy("bin")).applyInArrow(fit_bin, schema)
+        large = centers.where("tag IS NOT NULL")
+        for groups in in_pages(large, self.n_large, "tag", LARGE_GROUPS_AT_ONCE):
+            solved = self._fit_large(groups, rho, tolerance)
+            fitted = fitted.union(checkpoint(centers.sparkSession.createDataFrame(solved, schema)))
+        return fitted
+
+    def hinge(self, model: np.ndarray) -> float:
+        """The hinge loss of one model over all rows."""
+        width = self.width
+
+        def add_rows(total: np.ndarray, tag: int | None, rows: np.ndarray) -> None:
+            total += np.maximum(rows @ model + 1, 0).sum()
+
+        def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            add_rows(total, None, to_matrix(batch["a"], width))
+
+        total = sum_over(self.binned.select("a"), (1,), add_batch, self.bins)
+        return (total + self.large.total((1,), add_rows) if self.large else total).item()
+
+    def _fit_large(self, groups: pa.Table, rho: float, tolerance: float) -> pa.Table:
+        centers, penalty = to_matrix(groups["center"], self.width), rho * np.eye(self.width)
+        problems = [
+            Problem(center, penalty, tag, outside=0)
+            for center, tag in zip(centers, groups["tag"].to_pylist())
+        ]
+        solutions = solve(self.large, problems, tolerance)
+        models = np.array([solution.x for solution in solutions]).reshape(centers.shape)
+        return _with_models(groups, models, np.array([solution.hinge for solution in solutions]), rho)
+
+
+@contextmanager
+def grouped_design(design: DataFrame, keys: Sequence[str], width: int) -> Iterator[GroupedDesign]:
+    """Lays out rows that have the non-null ``keys``, a ``label`` and ``width`` numbers in ``a``."""
+    most_rows = NUMBERS_PER_GROUP // width
+    groups, figures = checkpoint_with(
+        design.groupBy(*keys)
+        .agg(F.expr("count(*) AS n_rows"), F.expr("count_if(label = 1) AS n_positive"))
+        .withColumn("tag", F.expr(f"if(n_rows > {most_rows}, monotonically_increasing_id(), NULL)")),
+        n_groups=F.count("*"),
+        n_large=F.count("tag"),
+        binned_rows=F.expr("coalesce(sum(if(tag IS NULL, n_rows, 0)), 0)"),
+    )
+    n_large = figures["n_large"]
+    bins = task_count(design.sparkSession, figures["binned_rows"], NUMBERS_PER_BIN // width)
+    rows, large = design.select(*keys, "a"), None
+    with ExitStack() as stack:
+        if n_large:
+            tags = groups.where("tag IS NOT NULL").select(*keys, "tag")
+            tags = broadcast_if_small(tags, n_large, len(keys) + 1)
+            large = stack.enter_context(packed_rows(rows.join(tags, list(keys)), width, "tag"))
+            rows = rows.join(tags, list(keys), "left_anti")
+        binned = stack.enter_context(cached(_in_bins(rows, keys, bins).sortWithinPartitions("bin")))
+        yield GroupedDesign(keys, width, groups, figures["n_groups"], binned, bins, large, n_large)
+
+
+def _in_bins(rows: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
+    return rows.withColumn("bin", bucket(0, bins, *keys)).repartitionById(bins, "bin")
+
+
+def _with_models(groups: pa.Table, models: np.ndarray, hinge: np.ndarray, rho: float) -> pa.Table:
+    moved = models - to_matrix(groups["center"], models.shape[1])
+    return (
+        groups.drop_columns("center")
+        .append_column("x", to_lists(models))
+        .append_column("hinge", pa.array(hinge))
+        .append_column("objective", pa.array(hinge + rho * (moved * moved).sum(axis=1) / 2))
+    )

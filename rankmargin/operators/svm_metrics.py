@@ -1,0 +1,104 @@
+"""How well each model in a table of linear models separates labelled points."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankmargin.functions.vectors import squared_norm
+from rankmargin.operators.linear_models import PREDICTION, of_width, score_in_service, scores_by_model
+from rankmargin.plans.windows import running_sum, with_running
+
+HINGE = "greatest(0D, 1 - label * score)"
+
+
+def svm_objective(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
+    """Each model's summed hinge loss plus ``(|weights|^2 + bias^2) / (2 * lam)``."""
+    losses = (
+        scores_by_model(points, models, width)
+        .groupBy("model_id")
+        .agg(F.expr("count(*) AS n_rows"), F.expr(f"sum({HINGE}) AS hinge"))
+    )
+    penalty = (squared_norm("weights", width) + F.expr("bias * bias")) / F.expr("2 * lam")
+    return (
+        _for_every_model(losses, models, width)
+        .select("model_id", "n_rows", "hinge", penalty.alias("penalty"))
+        .withColumn("objective", F.expr("hinge + penalty"))
+    )
+
+
+def confusion_matrix(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
+    """Each model's four confusion counts, with accuracy, precision and recall."""
+    counts = (
+        scores_by_model(points, models, width)
+        .groupBy("model_id")
+        .agg(
+            F.expr("count_if(score >= 0 AND label = 1) AS tp"),
+            F.expr("count_if(score >= 0 AND label = -1) AS fp"),
+            F.expr("count_if(score < 0 AND label = -1) AS tn"),
+            F.expr("count_if(score < 0 AND label = 1) AS fn"),
+        )
+    )
+    return _for_every_model(counts, models, width).selectExpr(
+        *counts.columns,
+        "try_divide(tp + tn, tp + fp + tn + fn) AS accuracy",
+        "try_divide(tp, tp + fp) AS precision",
+        "try_divide(tp, tp + fn) AS recall",
+    )
+
+
+def threshold_curve(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
+    """For each model and distinct ``score``: its own counts, and ``tp`` and ``fp`` down to it."""
+    levels = (
+        scores_by_model(points, models, width)
+        .groupBy("model_id", "score")
+        .agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = -1) AS negatives"))
+    )
+    totals = {"tp": running_sum("positives"), "fp": running_sum("negatives")}
+    return with_running(levels, ["model_id"], [F.desc("score")], **totals)
+
+
+def roc_auc(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
+    """The exact share of positive-negative pairs that each model orders rightly; ties count half."""
+    wins = (
+        threshold_curve(points, models, width)
+        .groupBy("model_id")
+        .agg(
+            F.expr("sum(positives) AS n_positive"),
+            F.expr("sum(negatives) AS n_negative"),
+            F.expr("sum(negatives * (tp - positives / 2)) AS wins"),
+        )
+    )
+    auc = "try_divide(wins, double(n_positive) * n_negative) AS auc"
+    return _for_every_model(wins, models, width).selectExpr("model_id", "n_positive", "n_negative", auc)
+
+
+def best_threshold(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
+    """Each model's score threshold with the highest F1, ties to the higher threshold."""
+    n_positive = points.where("label = 1").count()
+    return (
+        threshold_curve(points, models, width)
+        .selectExpr("model_id", "score AS threshold", "tp", "fp", f"{n_positive}L - tp AS fn")
+        .withColumn("f1", F.expr("2 * tp / (2 * tp + fp + fn)"))
+        .groupBy("model_id")
+        .agg(F.expr("max(struct(f1, threshold, tp, fp, fn)) AS best"))
+        .select("model_id", "best.threshold", "best.tp", "best.fp", "best.fn", "best.f1")
+    )
+
+
+def service_accuracy(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
+    """Accuracy and mean hinge loss per month, with each point scored by the model of its day."""
+    return (
+        score_in_service(points.select("seen_at", "features", "label"), models, width)
+        .groupBy(F.expr("trunc(date(seen_at), 'month') AS month"), "model_id")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"count_if({PREDICTION} = label) / count(*) AS accuracy"),
+            F.expr(f"avg({HINGE}) AS mean_hinge"),
+        )
+    )
+
+
+def _for_every_model(figures: DataFrame, models: DataFrame, width: int) -> DataFrame:
+    """The models with their figures, which are 0 when there are no points."""
+    return of_width(models, width).join(figures, "model_id", "left").fillna(0, figures.columns)

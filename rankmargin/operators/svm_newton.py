@@ -1,0 +1,135 @@
+"""Linear SVMs on any number of rows, by Newton's method on a smoothed hinge loss.
+
+One pass over the rows advances all problems by a step, and only gradients and curvature matrices
+leave the executors. The smoothing is narrowed until the duality gap proves the requested accuracy:
+about ten passes for 0.1%, whatever the number of rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from rankmargin.kernels.hinge import smoothed_sums
+from rankmargin.operators.packed_rows import PackedRows
+
+MAX_PASSES = 300
+NARROWING = 0.2
+NARROWEST = 1e-13
+# Problems are solved in groups whose sums have at most this many numbers.
+NUMBERS_PER_PASS = 1_000_000
+
+
+class Problem(NamedTuple):
+    """Minimize the hinge loss plus ``(x - center)' penalty (x - center) / 2``.
+
+    Rows that carry ``tag`` are multiplied by ``inside`` and all others by ``outside``: by 1 to use
+    them, by 0 to leave them out, or by -1 to flip their label.
+    """
+
+    center: np.ndarray
+    penalty: np.ndarray
+    tag: int = 0
+    inside: int = 1
+    outside: int = 1
+
+    @classmethod
+    def standard(cls, width: int, lam: float, **rows: int) -> Problem:
+        """The usual SVM, with the penalty ``|x|^2 / (2 * lam)``."""
+        if not lam > 0:
+            raise ValueError(f"Lambda must be above 0, not {lam}")
+        return cls(np.zeros(width), np.eye(width) / lam, **rows)
+
+
+class Solution(NamedTuple):
+    """``x`` has the bias last. ``objective`` exceeds the minimum by at most ``gap``."""
+
+    x: np.ndarray
+    hinge: float
+    objective: float
+    gap: float
+
+
+def solve(rows: PackedRows, problems: Sequence[Problem], tolerance: float) -> list[Solution]:
+    """Solves each problem to within the share ``tolerance`` of its minimum."""
+    searches = [_Search(problem, tolerance) for problem in problems]
+    size = 4 + rows.width + rows.width**2
+    at_once = max(1, NUMBERS_PER_PASS // size)
+    while active := [search for search in searches if not search.is_done][:at_once]:
+        signs = [search.problem[2:] for search in active]
+        paths = [(np.array(search.path), np.array(search.widths)) for search in active]
+
+        def accumulate(total: np.ndarray, tag: int, chunk: np.ndarray) -> None:
+            for sums, (own_tag, inside, outside), path in zip(total, signs, paths):
+                if sign := inside if tag == own_tag else outside:
+                    sums += smoothed_sums(chunk if sign == 1 else -chunk, *path)
+
+        for search, sums in zip(active, rows.total((len(active), size), accumulate)):
+            search.advance(sums)
+    return [search.best for search in searches]
+
+
+def curvature(rows: PackedRows, x: np.ndarray, smoothing: float = 0.3) -> np.ndarray:
+    """The Hessian of the rows' smoothed hinge loss at a model."""
+
+    def accumulate(total: np.ndarray, tag: int, chunk: np.ndarray) -> None:
+        total += (chunk.T * smoothing**2 / (2 * np.hypot(chunk @ x + 1, smoothing) ** 3)) @ chunk
+
+    return rows.total((rows.width, rows.width), accumulate)
+
+
+class _Search:
+    """One problem's Newton iteration. The last point of ``path`` is the next to be evaluated."""
+
+    def __init__(self, problem: Problem, tolerance: float):
+        self.problem, self.tolerance = problem, tolerance
+        self.path, self.widths = [problem.center], [1.0]
+        self.best = Solution(problem.center, np.inf, np.inf, np.inf)
+        self.is_done = False
+        self._passes = 0
+        self._to_beat = np.inf
+        self._lower_bound = 0.0
+
+    def advance(self, sums: np.ndarray) -> None:
+        if not np.isfinite(sums).all():
+            raise FloatingPointError("The features are too large for their squares to be summed")
+        x, width = self.path[-1], self.widths[-1]
+        hinge, smoothed, smoothed_as_before, smoothing_gap = sums[:4]
+        pull = self.problem.penalty @ (x - self.problem.center)
+        charge = pull @ (x - self.problem.center) / 2
+        gradient = pull + sums[4 : 4 + len(x)]
+        gap = smoothing_gap + gradient @ np.linalg.solve(self.problem.penalty, gradient) / 2
+        self._record(Solution(x, hinge, hinge + charge, gap))
+        if self.is_done:
+            return
+
+        if smoothed_as_before + charge > self._to_beat * (1 + 1e-13):
+            self.path[-1] = self.path[-2] + 0.3 * (x - self.path[-2])
+            self.widths[-1] = self.widths[-2]
+            return
+        curvature = self.problem.penalty + sums[4 + len(x) :].reshape(len(x), len(x))
+        step = -np.linalg.solve(curvature + 1e-15 * np.diag(curvature.diagonal()), gradient)
+        # Narrow once this step gains less than the smoothing hides, and only while that matters.
+        is_close = -gradient @ step < smoothed - hinge
+        if is_close and smoothing_gap > self.tolerance * self.best.objective / 2:
+            width = max(NARROWEST, width * NARROWING)
+        self._to_beat = smoothed + charge
+        self.path.append(x + step)
+        self.widths.append(width)
+
+    def _record(self, point: Solution) -> None:
+        self._passes += 1
+        self._lower_bound = max(self._lower_bound, point.objective - point.gap)
+        best = point if point.objective <= self.best.objective else self.best
+        self.best = best._replace(gap=best.objective - self._lower_bound)
+        # Rounding can keep a very tight gap from being proved; settle for less as passes run out.
+        is_late = self._passes > MAX_PASSES // 3
+        tolerance = max(self.tolerance, 1e-6) if is_late else self.tolerance
+        self.is_done = self.best.gap <= tolerance * best.objective + 1e-12
+        if not self.is_done and self._passes == MAX_PASSES:
+            raise ArithmeticError(
+                f"The SVM did not converge in {MAX_PASSES} passes: its objective is "
+                f"{best.objective:g} with a gap of {self.best.gap:g}. Rescale the features."
+            )

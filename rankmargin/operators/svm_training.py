@@ -1,0 +1,174 @@
+"""Linear SVMs trained directly: single models, penalty paths, folds, shards and classes.
+
+All minimize the summed hinge loss plus ``(|weights|^2 + bias^2) / (2 * lam)``. Models that use the
+same points share their passes over them.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Sequence
+from functools import reduce
+from itertools import product
+from math import sqrt
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankmargin.functions.vectors import vector_literal
+from rankmargin.operators.linear_models import PREDICTION, score
+from rankmargin.operators.packed_rows import PackedRows, packed_rows
+from rankmargin.operators.points import signed_design
+from rankmargin.operators.svm_groups import grouped_design
+from rankmargin.operators.svm_newton import Problem, Solution, solve
+from rankmargin.plans.frames import in_pages, small_frame
+from rankmargin.plans.sizing import broadcast_if_small
+from rankmargin.plans.workspace import checkpoint, checkpoint_counted
+
+TOLERANCE = 1e-3
+CLASSES_AT_ONCE = 256
+_MODEL = "weights array<double>, bias double, objective double"
+
+
+def fit_svm(
+    points: DataFrame, n_features: int, lam: float = 1.0, tolerance: float = TOLERANCE
+) -> tuple[Solution, int]:
+    """The model for all points, and their number."""
+    with packed_rows(signed_design(points), n_features + 1) as rows:
+        return solve(rows, [Problem.standard(rows.width, lam)], tolerance)[0], rows.count
+
+
+def lambda_path(
+    points: DataFrame, n_features: int, lams: Sequence[float], tolerance: float = TOLERANCE
+) -> DataFrame:
+    """A model for each penalty strength, with its accuracy on the training points."""
+    with packed_rows(signed_design(points), n_features + 1) as rows:
+        solutions = solve(rows, [Problem.standard(rows.width, lam) for lam in lams], tolerance)
+        (correct,), _ = _count_correct(rows, solutions, n_tags=1)
+    table = [
+        (lam, rows.count, *_model_columns(solution), n_correct / rows.count if rows.count else None)
+        for lam, solution, n_correct in zip(lams, solutions, correct)
+    ]
+    schema = f"lam double, n_rows bigint, {_MODEL}, accuracy double"
+    return small_frame(points.sparkSession, table, schema)
+
+
+def cross_validate(
+    points: DataFrame,
+    n_features: int,
+    lams: Sequence[float],
+    folds: int = 5,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
+    """A model for each penalty and held-out fold; ``is_best`` marks the penalty most often right.
+
+    Folds are remainders of ``shard_id``, so no source is both trained and tested on.
+    """
+    runs = list(product(lams, range(folds)))
+    with packed_rows(signed_design(points), n_features + 1, f"pmod(shard_id, {folds})") as rows:
+        problems = [Problem.standard(rows.width, lam, tag=fold, inside=0) for lam, fold in runs]
+        solutions = solve(rows, problems, tolerance)
+        correct, sizes = _count_correct(rows, solutions, folds)
+    held_out = [correct[fold][run] for run, (_, fold) in enumerate(runs)]
+    totals = Counter()
+    for (lam, _), n_correct in zip(runs, held_out):
+        totals[lam] += n_correct
+    best = min(lams, key=lambda lam: (-totals[lam], lam))
+    table = [
+        (lam, fold, rows.count - sizes[fold], sizes[fold], *_model_columns(fit), right, lam == best)
+        for (lam, fold), fit, right in zip(runs, solutions, held_out)
+    ]
+    counts = "lam double, fold int, n_train bigint, n_test bigint"
+    schema = f"{counts}, {_MODEL}, n_correct bigint, is_best boolean"
+    return small_frame(points.sparkSession, table, schema)
+
+
+def fit_per_shard(points: DataFrame, n_features: int, lam: float = 1.0) -> DataFrame:
+    """An independent model for every shard, with its accuracy on that shard."""
+    with grouped_design(signed_design(points), ["shard_id"], n_features + 1) as shards:
+        centers = shards.groups.withColumn("center", vector_literal(np.zeros(shards.width)))
+        models = checkpoint(
+            shards.fit(centers, 1 / lam, TOLERANCE).selectExpr(
+                "shard_id",
+                "n_rows",
+                "n_positive",
+                f"slice(x, 1, {n_features}) AS weights",
+                f"x[{n_features}] AS bias",
+                "objective",
+            )
+        )
+    accuracy = (
+        points.join(broadcast_if_small(models, shards.n_groups, shards.width), "shard_id")
+        .select("shard_id", "label", score(n_features))
+        .groupBy("shard_id")
+        .agg(F.expr(f"count_if({PREDICTION} = label) / count(*) AS accuracy"))
+    )
+    return models.join(accuracy, "shard_id")
+
+
+def one_vs_rest(
+    points: DataFrame, n_features: int, lam: float = 1.0, tolerance: float = 2e-4
+) -> DataFrame:
+    """For each integer ``label``: the model that separates that class from all others."""
+    spark = points.sparkSession
+    schema = f"label int, n_rows bigint, n_positive bigint, {_MODEL}"
+    # The rows are packed once, all as negatives; each class's problem flips its own.
+    negatives = signed_design(points.selectExpr("features", "label AS class", "-1D AS label"))
+    tables = [small_frame(spark, [], schema)]
+    classes, n_classes = checkpoint_counted(points.groupBy("label").count())
+    with packed_rows(negatives, n_features + 1, "class") as rows:
+        for page in in_pages(classes, n_classes, "label", CLASSES_AT_ONCE):
+            labels, counts = page["label"].to_pylist(), page["count"].to_pylist()
+            problems = [Problem.standard(rows.width, lam, tag=label, inside=-1) for label in labels]
+            table = [
+                (label, rows.count, count, *_model_columns(solution))
+                for label, count, solution in zip(labels, counts, solve(rows, problems, tolerance))
+            ]
+            tables.append(small_frame(spark, table, schema))
+    return reduce(DataFrame.union, tables)
+
+
+def subgradient_descent(
+    points: DataFrame, n_features: int, iterations: int, lam: float = 1.0
+) -> tuple[np.ndarray, DataFrame]:
+    """Full-batch steps of length ``1 / (n * sqrt(t))`` from zero: the last model, and the trace.
+
+    The pass that measures a model also gives its subgradient.
+    """
+    theta, history = np.zeros(n_features + 1), []
+    with packed_rows(signed_design(points), n_features + 1) as rows:
+
+        def accumulate(total: np.ndarray, tag: int, chunk: np.ndarray) -> None:
+            losses = np.maximum(chunk @ theta + 1, 0)
+            total[:2] += losses.sum(), np.count_nonzero(losses)
+            total[2:] += np.sign(losses) @ chunk
+
+        for iteration in range(iterations + 1 if rows.count else 0):
+            hinge, n_violators, *gradient = rows.total((rows.width + 2,), accumulate)
+            size = float(theta @ theta)
+            history.append((iteration, hinge + size / (2 * lam), int(n_violators), sqrt(size)))
+            if iteration < iterations:
+                theta = theta - (theta / lam + gradient) / (rows.count * sqrt(iteration + 1))
+    schema = "iteration int, objective double, n_violators bigint, theta_norm double"
+    return theta, small_frame(points.sparkSession, history, schema)
+
+
+def _model_columns(solution: Solution) -> tuple:
+    return solution.x[:-1], solution.x[-1], solution.objective
+
+
+def _count_correct(
+    rows: PackedRows, solutions: Sequence[Solution], n_tags: int
+) -> tuple[list[list[int]], list[int]]:
+    """By tag: the rows that each model classifies as labelled, and all rows."""
+    models = np.array([solution.x for solution in solutions])
+
+    def accumulate(total: np.ndarray, tag: int, chunk: np.ndarray) -> None:
+        margins = -models @ chunk.T
+        is_positive = chunk[:, -1] < 0
+        total[tag, :-1] += ((margins > 0) | ((margins == 0) & is_positive)).sum(axis=1)
+        total[tag, -1] += len(chunk)
+
+    counts = rows.total((n_tags, len(models) + 1), accumulate).astype(np.int64)
+    return counts[:, :-1].tolist(), counts[:, -1].tolist()
