@@ -1,0 +1,75 @@
+"""The Spark session and the sets of tables that tests run on."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from rankmargin.session import session_builder
+from tests.support.tables import Tables, write_odd_tables, write_tables
+
+
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption(
+        "--tables",
+        default="built,sf0.001",
+        help="folders under TEST_DATA_DIR; 'built' is the small set of odd rows made by the tests",
+    )
+
+
+def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
+    if "tables" in metafunc.fixturenames:
+        names = metafunc.config.getoption("tables").split(",")
+        metafunc.parametrize("tables", names, indirect=True)
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        # Not UTC, and with daylight saving, so that a stray time zone conversion shows.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def built(tmp_path_factory: pytest.TempPathFactory) -> Tables:
+    return write_odd_tables(tmp_path_factory.mktemp("built"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> Tables:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def tables(request: pytest.FixtureRequest) -> Tables:
+    if request.param == "built":
+        return request.getfixturevalue("built")
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+
+
+@pytest.fixture
+def fine_grained(spark: SparkSession) -> Iterator[None]:
+    """Makes small data behave like large: many partitions, short batches and shuffle joins."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "23",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)

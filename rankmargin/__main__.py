@@ -7,7 +7,7 @@ import inspect
 from collections.abc import Sequence
 from typing import get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rankmargin.jobs.factorize_files import svd_error, train_dsgd, train_sgd
 from rankmargin.jobs.svm_files import train_svm
@@ -35,10 +35,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     name = arguments.pop("job")
-    result = JOBS[name](session_builder(f"rankmargin {name}").getOrCreate(), **arguments)
+    spark = spark or session_builder(f"rankmargin {name}").getOrCreate()
+    result = JOBS[name](spark, **arguments)
     report = result if isinstance(result, DataFrame) else result.history
     report.show(1000, truncate=False)
 

@@ -100,9 +100,11 @@ def reduce_all_pairs(
         QUERY: search.queries.rows.withColumn("tile", in_row),
         CANDIDATE: search.candidates.rows.withColumn("tile", in_column),
     }
-    for role, pairs in ((EXCLUDED, search.excluded), (PROBE, probes)):
-        if pairs is not None:
-            parts[role] = pairs.withColumn("tile", first_in_row + bucket(2, across, "match_id"))
+    if search.excluded is not None:
+        own_tile = first_in_row + bucket(2, across, "match_id")
+        parts[EXCLUDED] = search.excluded.withColumn("tile", own_tile)
+    if probes is not None:
+        parts[PROBE] = probes.withColumn("tile", in_row)
     return reduce_tiles(search, parts, down * across, reducer, schema)
 
 

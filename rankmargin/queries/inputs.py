@@ -56,10 +56,14 @@ SELECT item_id, user_id, sum(rating) AS rating, count(*) AS n_rows
 FROM ({RATING_LOG_SQL}) GROUP BY ALL
 """
 
-LABELLED_POINTS_SQL = f"""
-SELECT * FROM points WHERE label IN (1, -1) AND {is_vector_sql("features", POINT_FEATURES)}
+# The list is copied because DuckDB's dot product rejects nulls even in rows that were filtered out.
+SCORABLE_POINTS_SQL = f"""
+SELECT * REPLACE ([v FOR v IN features IF isfinite(v)] AS features)
+FROM points WHERE {is_vector_sql("features", POINT_FEATURES)}
 """
 
+LABELLED_POINTS_SQL = f"SELECT * FROM ({SCORABLE_POINTS_SQL}) WHERE label IN (1, -1)"
+
 VALID_UPDATES_SQL = f"""
 SELECT DISTINCT * FROM factor_updates WHERE {is_vector_sql("factors", STORED_RANK)}
 """

@@ -10,7 +10,7 @@ from rankmargin.queries.inputs import (
     LABELLED_POINTS_SQL,
     NEWEST_SVM_SQL,
     PLANE_POINTS_SQL,
-    is_vector_sql,
+    SCORABLE_POINTS_SQL,
     labelled_points,
     plane_points,
 )
@@ -36,11 +36,10 @@ def score_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 POINT_SCORES_SQL = f"""
-SELECT DISTINCT point_id, model_id,
-    CASE WHEN {is_vector_sql("features", POINT_FEATURES)}
-        THEN list_dot_product(weights, features) + bias END AS score,
+SELECT DISTINCT point_id, model_id, list_dot_product(weights, sound.features) + bias AS score,
     CASE WHEN score >= 0 THEN 1 WHEN score < 0 THEN -1 END AS prediction
-FROM points LEFT JOIN ({NEWEST_SVM_SQL}) ON true
+FROM points LEFT JOIN ({SCORABLE_POINTS_SQL}) sound USING (point_id)
+LEFT JOIN ({NEWEST_SVM_SQL}) ON true
 """
 
 

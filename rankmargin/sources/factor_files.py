@@ -34,7 +34,13 @@ def write_factors(factors: DataFrame, path: str, layout: str = "parquet") -> Non
 
 def read_factor_matrix(spark: SparkSession, path: str) -> DataFrame:
     """``line_no``, ``column_no``, ``id`` and ``value`` of every number in a text matrix."""
-    pieces = spark.read.schema("text string, line_no int, piece bigint").text(f"{path}/matrix")
+    files = spark.read.schema("text string").text(f"{path}/matrix", recursiveFileLookup=True)
+    place = "_metadata.file_path, 'line_no=([0-9]+)/piece=([0-9]+)/[^/]+$'"
+    pieces = files.selectExpr(
+        f"int(regexp_extract({place}, 1)) AS line_no",
+        f"bigint(regexp_extract({place}, 2)) AS piece",
+        "text",
+    )
     numbers = pieces.select("line_no", "piece", F.posexplode(F.expr("split(rtrim(',', text), ',')")))
     ids = spark.read.schema("column_no bigint, id bigint, piece bigint, pos int")
     return numbers.join(ids.parquet(f"{path}/ids"), ["piece", "pos"]).selectExpr(
