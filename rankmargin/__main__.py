@@ -31,7 +31,9 @@ def build_parser() -> argparse.ArgumentParser:
                 reading = {"action": "store_true"} if kind is bool else {"type": kind}
                 default = "chosen from the data" if option.default is None else option.default
                 flag = "--" + option.name.replace("_", "-")
-                command.add_argument(flag, default=option.default, help=f"default: {default}", **reading)
+                command.add_argument(
+                    flag, default=option.default, help=f"default: {default}", **reading
+                )
     return parser
 
 

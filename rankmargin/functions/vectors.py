@@ -60,11 +60,6 @@ def scaled(vector: str, factors: Iterable[float]) -> Column:
     return _array(f"{_double(factor)} * {vector}[{i}]" for i, factor in enumerate(factors))
 
 
-def divided(vector: str, divisor: str, width: int) -> Column:
-    """The vector divided by another column of its row."""
-    return _array(f"{vector}[{i}] / {divisor}" for i in range(width))
-
-
 def vector_sum(vector: str, width: int, weight: str = "1") -> Column:
     """Aggregate: the entry-wise sum of ``weight * vector``, combined before the shuffle."""
     return _array(f"sum({weight} * {vector}[{i}])" for i in range(width))

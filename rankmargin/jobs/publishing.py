@@ -95,7 +95,11 @@ def refresh_and_publish(
     if is_better:
         registry.publish(number)
     return vectors.withColumns(
-        {"old_rmse": _double(old_rmse), "new_rmse": _double(new_rmse), "published": F.lit(is_better)}
+        {
+            "old_rmse": _double(old_rmse),
+            "new_rmse": _double(new_rmse),
+            "published": F.lit(is_better),
+        }
     )
 
 

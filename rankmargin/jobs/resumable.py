@@ -101,7 +101,7 @@ def begin_admm_run(
 
 
 def continue_admm_run(points: DataFrame, folder: str, stop_after: int | None = None) -> DataFrame:
-    """Trains to the end or to iteration ``stop_after``. The last save has the averaged ``model``."""
+    """Trains to the end or to iteration ``stop_after``. The last save has the mean ``model``."""
     spark = points.sparkSession
     saves, save = _open_run(spark, folder)
     plan, trace = save.facts["plan"], save.facts["trace"]

@@ -11,17 +11,25 @@ from pyspark.sql import functions as F
 from rankmargin.operators.factor_updates import invalid_updates, newest_per_user, valid_updates
 from rankmargin.operators.ratings import unusable_ratings, usable_ratings
 from rankmargin.plans.frames import small_frame
+from rankmargin.plans.workspace import new_folder
 from rankmargin.sources.incremental import IncrementalTables
 
-CELLS_SCHEMA = "item_id bigint, user_id bigint, rating double, n_ratings bigint, last_loaded_on date"
+CELLS_SCHEMA = (
+    "item_id bigint, user_id bigint, rating double, n_ratings bigint, last_loaded_on date"
+)
 
 
 def monthly_loads(ratings: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each calendar month of ``loaded_at`` with its rows, oldest first."""
-    months = ratings.selectExpr("sort_array(collect_set(trunc(date(loaded_at), 'month')))").first()[0]
-    for month in months:
-        start = f"TIMESTAMP_NTZ '{month}'"
-        yield month, ratings.where(f"loaded_at >= {start} AND loaded_at < {start} + INTERVAL 1 MONTH")
+    """Each calendar month of ``loaded_at`` with its rows, oldest first.
+
+    The log is written out by month once, so that reading a load does not scan all the others.
+    """
+    spark, folder = ratings.sparkSession, new_folder(ratings.sparkSession, "loads")
+    dated = ratings.withColumn("month", F.expr("trunc(date(loaded_at), 'month')"))
+    dated.write.partitionBy("month").parquet(folder)
+    loads = spark.read.schema(dated.schema).parquet(folder)
+    for month in loads.selectExpr("sort_array(collect_set(month))").first()[0]:
+        yield month, loads.where(F.col("month") == month).drop("month")
 
 
 class CellTable:
@@ -82,7 +90,7 @@ class UserFactorTable:
 
     def vectors(self) -> DataFrame:
         """Each user's vector, the update that it came from, and what that did to the table."""
-        action = "CASE WHEN update_id IS NULL THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END"
+        action = "if(update_id IS NULL, 'kept', if(was_stored, 'updated', 'inserted'))"
         rows = self._tables.read("vectors")
         return rows.selectExpr("user_id", "factors", "update_id", f"{action} AS action")
 

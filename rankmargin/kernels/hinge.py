@@ -73,7 +73,9 @@ def _interior_point(design: np.ndarray, centers: np.ndarray, rho: float) -> np.n
         if not going.all():
             unsolved, design, centers, x = unsolved[going], design[going], centers[going], x[going]
             price, slack = price[:, going], slack[:, going]
-    raise ArithmeticError(f"A block SVM did not converge in {MAX_STEPS} steps; rescale the features")
+    raise ArithmeticError(
+        f"A block SVM did not converge in {MAX_STEPS} steps; rescale the features"
+    )
 
 
 def _times(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:

@@ -33,7 +33,9 @@ class ScoreTile:
 
         own = self.query_ids if skip_self else self.query_ids[:0]
         row, has_row = _positions(self.query_ids, np.append(to_vector(excluded["id"]), own))
-        col, has_col = _positions(self.candidate_ids, np.append(to_vector(excluded["match_id"]), own))
+        col, has_col = _positions(
+            self.candidate_ids, np.append(to_vector(excluded["match_id"]), own)
+        )
         row, col = row[has_row & has_col], col[has_row & has_col]
         self._excluded_counts = np.bincount(row, minlength=len(self.query_ids))
         self._excluded_ends = self._excluded_counts.cumsum()
@@ -65,7 +67,9 @@ class ScoreTile:
         found = []
         for chunk, scores in self.scores(rows, columns):
             row, column = _contenders(scores, k, decimals)
-            found.append(_ranked(rows[chunk][row], columns[column], scores[row, column], k, decimals))
+            found.append(
+                _ranked(rows[chunk][row], columns[column], scores[row, column], k, decimals)
+            )
         row, place, column, score = map(np.concatenate, zip(*found))
         return pa.record_batch(
             {

@@ -131,7 +131,9 @@ def fit_svm_admm(
         theta = last.consensus.mean_model
         objective = blocks.hinge(theta) + float(theta @ theta) / (2 * settings.lam)
     trace = small_frame(points.sparkSession, history, HISTORY_SCHEMA)
-    return SvmFit(theta, objective, last.states, trace, blocks.n_groups, number, residuals.converged)
+    return SvmFit(
+        theta, objective, last.states, trace, blocks.n_groups, number, residuals.converged
+    )
 
 
 def sweep_rho(

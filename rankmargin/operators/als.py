@@ -41,7 +41,11 @@ class Penalty(NamedTuple):
 
 
 class SolvedSide(NamedTuple):
-    """``vectors`` has ``id``, ``n`` and ``factors``; ``norms`` sums both squared norms per rating."""
+    """``vectors`` has ``id``, ``n`` and ``factors``.
+
+    ``sse`` and ``norms`` are sums over the ratings: of the squared error, and of the squared norms
+    of a rating's two vectors.
+    """
 
     vectors: DataFrame
     count: int

@@ -33,7 +33,7 @@ from rankmargin.operators.matches import (
 )
 from rankmargin.plans.concurrency import in_parallel
 from rankmargin.plans.reduce import sum_over
-from rankmargin.plans.sizing import task_count
+from rankmargin.plans.sizing import broadcast_if_small, task_count
 from rankmargin.plans.workspace import checkpoint, checkpoint_with
 
 QUERIES_PER_CLUSTER = 200
@@ -114,14 +114,11 @@ def _draw(vectors: Vectors, n: int, seed: int) -> DataFrame:
 def _trial_matches(search: Search, k: int, seed: int) -> pa.Table:
     """The vectors of sampled queries and their true matches; a zero query has no real ones."""
     trial = checkpoint(_draw(search.queries, TRIAL_QUERIES, seed))
-    return (
-        top_matches(replace(search, queries=Vectors(trial, TRIAL_QUERIES)), k)
-        .join(trial.where("exists(factors, v -> v != 0)").toDF("id", "query"), "id")
-        .hint("broadcast")
-        .join(search.candidates.rows.withColumnRenamed("id", "match_id"), "match_id")
-        .select("query", "factors")
-        .toArrow()
-    )
+    found = top_matches(replace(search, queries=Vectors(trial, TRIAL_QUERIES)), k)
+    found = found.join(trial.where("exists(factors, v -> v != 0)").toDF("id", "query"), "id")
+    found = broadcast_if_small(found, TRIAL_QUERIES * k, search.width)
+    candidates = search.candidates.rows.withColumnRenamed("id", "match_id")
+    return candidates.join(found, "match_id").select("query", "factors").toArrow()
 
 
 def _cluster(queries: Vectors, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -198,12 +195,13 @@ def _route_candidates(
 def _best_in_shortlists(
     tile: ScoreTile, shortlists: Shortlists, k: int, decimals: int | None
 ) -> Iterator[pa.RecordBatch]:
+    centroids, floors, _, _ = shortlists
     clusters = to_vector(tile.query_rows["cluster"])
     order = np.argsort(clusters, kind="stable")
     starts, counts = runs(clusters[order])
     for some in _chunks(starts, 16):
         present = clusters[order[starts[some]]]
-        listed = shortlists.centroids[present] @ tile.candidates.T >= shortlists.floors[present, None]
+        listed = centroids[present] @ tile.candidates.T >= floors[present, None]
         for start, count, is_listed in zip(starts[some], counts[some], listed):
             if is_listed.any():
                 rows = order[start : start + count]

@@ -21,9 +21,10 @@ GRADIENT_TOLERANCE = 1e-4
 
 
 def calibrate(points: DataFrame, models: DataFrame, n_features: int) -> DataFrame:
-    """For each model, minimizes the log loss of ``slope * score + intercept`` plus half their squares.
+    """For each model, the curve ``1 / (1 + exp(-(slope * score + intercept)))`` that fits best.
 
-    Each pass over the points takes one Newton step for all models.
+    It minimizes the log loss plus ``(slope^2 + intercept^2) / 2``. Each pass over the points takes
+    one Newton step for all models.
     """
     spark, models = points.sparkSession, of_width(models, n_features)
     tables = [small_frame(spark, [], SCHEMA)]

@@ -1,7 +1,7 @@
 """The merging half of consensus ADMM (Boyd et al., 2011).
 
-*States* have a row per block: its model ``x``, its scaled dual ``u``, and the consensus ``z``, which
-is the same in all rows. Every vector has the bias last.
+*States* have a row per block: its model ``x``, its scaled dual ``u``, and the consensus ``z``,
+which is the same in all rows. Every vector has the bias last.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rankmargin.functions.vectors import dot, entries, linear_combination, vector_literal
 from rankmargin.kernels.arrays import to_matrix
 from rankmargin.operators.points import BLOCK
+from rankmargin.plans.frames import aggregate_joined
 from rankmargin.plans.reduce import sum_over
 
 NORMS = ("spectral", "frobenius")
@@ -92,7 +93,9 @@ class Consensus:
         """The states with their duals updated and the new consensus."""
         relaxation = self.settings.relaxation
         dual = linear_combination({"u": 1, "x": relaxation, "shift": 1}, len(self.previous))
-        shifted = states.withColumn("shift", vector_literal((1 - relaxation) * self.previous - self.z))
+        shifted = states.withColumn(
+            "shift", vector_literal((1 - relaxation) * self.previous - self.z)
+        )
         return shifted.withColumns({"u": dual, "z": vector_literal(self.z)}).drop("shift")
 
     def residuals(self, norm: str | None = None) -> Residuals:
@@ -103,14 +106,18 @@ class Consensus:
         def matrix_norm(of_moved: float, of_dual: float, offset: np.ndarray) -> float:
             weights = np.vstack([of_moved * np.eye(width), of_dual * np.eye(width), offset])
             gram = weights.T @ self.moments @ weights
-            return sqrt(max(0, np.linalg.eigvalsh(gram)[-1] if norm == "spectral" else gram.trace()))
+            return sqrt(
+                max(0, np.linalg.eigvalsh(gram)[-1] if norm == "spectral" else gram.trace())
+            )
 
         r_norm = matrix_norm(1, 0, back)
         s_norm = settings.rho * matrix_norm(0, 0, back)
         floor = settings.abs_tol * sqrt(width)
         size = max(matrix_norm(1, 0, self.previous), matrix_norm(0, 0, z))
         eps_pri = floor + settings.rel_tol * size
-        eps_dual = floor + settings.rel_tol * settings.rho * matrix_norm(settings.relaxation, 1, back)
+        eps_dual = floor + settings.rel_tol * settings.rho * matrix_norm(
+            settings.relaxation, 1, back
+        )
         return Residuals(r_norm, s_norm, eps_pri, eps_dual, r_norm < eps_pri and s_norm < eps_dual)
 
 
@@ -141,12 +148,10 @@ def hinge_loss(points: DataFrame, states: DataFrame, n_features: int) -> DataFra
         score = dot(model, "features", n_features) + F.expr(f"{model}[{n_features}]")
         return F.sum(F.when(F.isnotnull(model), F.greatest(F.lit(0.0), 1 - F.col("label") * score)))
 
-    return (
-        points.join(states, BLOCK, "left")
-        .groupBy(BLOCK)
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            loss("x").alias("hinge_local"),
-            loss("z").alias("hinge_consensus"),
-        )
+    return aggregate_joined(
+        points.join(states, BLOCK, "left"),
+        BLOCK,
+        F.expr("count(*) AS n_rows"),
+        loss("x").alias("hinge_local"),
+        loss("z").alias("hinge_consensus"),
     )

@@ -15,9 +15,12 @@ from rankmargin.plans.windows import top_rows
 from rankmargin.plans.workspace import checkpoint_with
 
 
-def with_errors(ratings: DataFrame, model: FactorModel, how: str = "inner") -> DataFrame:
+def with_errors(
+    ratings: DataFrame, model: FactorModel, how: str = "inner", first: str = "user"
+) -> DataFrame:
     """Adds ``prediction`` and ``error``, which is positive where the model predicts too low."""
-    return predict_ratings(ratings, model, how).withColumn("error", F.expr("rating - prediction"))
+    predicted = predict_ratings(ratings, model, how, first)
+    return predicted.withColumn("error", F.expr("rating - prediction"))
 
 
 def root_mean_squared_error(ratings: DataFrame, model: FactorModel) -> float | None:
@@ -74,7 +77,7 @@ def sampled_error(
 def error_by_item(cells: DataFrame, model: FactorModel) -> DataFrame:
     """Each item's error over its non-zero cells, and its share of the total."""
     per_item = (
-        with_errors(observed_cells(cells), model)
+        with_errors(observed_cells(cells), model, first="item")
         .groupBy("item_id")
         .agg(
             F.expr("count(*) AS n_cells"),
@@ -104,7 +107,7 @@ def error_by_activity(cells: DataFrame, model: FactorModel) -> DataFrame:
 
 def worst_cells(cells: DataFrame, model: FactorModel, k: int = 5) -> DataFrame:
     """Each item's ``k`` non-zero cells with the largest absolute error."""
-    scored = with_errors(observed_cells(cells), model)
+    scored = with_errors(observed_cells(cells), model, first="item")
     return top_rows(scored, ["item_id"], [F.abs("error").desc(), "user_id"], k)
 
 
@@ -112,7 +115,7 @@ def error_quantiles(cells: DataFrame, model: FactorModel, rank_error: float = 0.
     """Each item's median, 90th and 99th percentile of absolute error, from mergeable sketches."""
     quantiles = f"percentile_approx(abs(error), array(0.5, 0.9, 0.99), {int(1 / rank_error)})"
     return (
-        with_errors(observed_cells(cells), model)
+        with_errors(observed_cells(cells), model, first="item")
         .groupBy("item_id")
         .agg(F.expr("count(*) AS n_cells"), F.expr(f"{quantiles} AS q"))
         .selectExpr("item_id", "n_cells", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")

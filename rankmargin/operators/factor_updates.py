@@ -1,4 +1,7 @@
-"""User vectors sent in by other systems: ``update_id``, ``user_id``, ``factors``, ``written_at``."""
+"""User vectors sent in by other systems.
+
+*Updates* have ``update_id``, ``user_id``, ``factors`` and ``written_at``.
+"""
 
 from __future__ import annotations
 

@@ -73,15 +73,19 @@ def init_factors(
     return counts.withColumn("factors", random_factors(rank, seed))
 
 
-def with_vectors(pairs: DataFrame, model: FactorModel, how: str = "left") -> DataFrame:
+def with_vectors(
+    pairs: DataFrame, model: FactorModel, how: str = "left", first: str = "user"
+) -> DataFrame:
     """Adds ``item_vector`` and ``user_vector``.
 
-    Neither side has a known size here, so Spark chooses each join from measured sizes and splits
-    the partition of a hot id.
+    Spark chooses each join from measured sizes, and splits the partition of a hot id unless the
+    next step groups by that same id. A caller that will group by one side joins it ``first``.
     """
-    items = model.items.withColumnRenamed("factors", "item_vector")
-    users = model.users.withColumnRenamed("factors", "user_vector")
-    return pairs.join(users, "user_id", how).join(items, "item_id", how)
+    tables = {"item": model.items, "user": model.users}
+    for side in sorted(tables, key=lambda name: name != first):
+        vectors = tables[side].withColumnRenamed("factors", f"{side}_vector")
+        pairs = pairs.join(vectors, f"{side}_id", how)
+    return pairs
 
 
 def with_known_ids(pairs: DataFrame, model: FactorModel) -> DataFrame:
@@ -89,10 +93,12 @@ def with_known_ids(pairs: DataFrame, model: FactorModel) -> DataFrame:
     return pairs.join(model.users, "user_id", "left_semi").join(model.items, "item_id", "left_semi")
 
 
-def predict_ratings(pairs: DataFrame, model: FactorModel, how: str = "left") -> DataFrame:
+def predict_ratings(
+    pairs: DataFrame, model: FactorModel, how: str = "left", first: str = "user"
+) -> DataFrame:
     """Adds ``prediction``. A pair that lacks a vector gets null, or is dropped by ``"inner"``."""
     prediction = dot("item_vector", "user_vector", model.rank).alias("prediction")
-    return with_vectors(pairs, model, how).select(*pairs.columns, prediction)
+    return with_vectors(pairs, model, how, first).select(*pairs.columns, prediction)
 
 
 def daily_coverage(requests: DataFrame, model: FactorModel) -> DataFrame:

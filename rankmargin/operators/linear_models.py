@@ -92,7 +92,7 @@ def margin_violators(points: DataFrame, models: DataFrame, width: int) -> DataFr
 
 
 def score_in_service(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
-    """Adds the ``model_id`` in service at ``seen_at`` and its ``score``; drops points without one."""
+    """The points that had a model in service at ``seen_at``, with ``model_id`` and ``score``."""
     models = of_width(models, width)
     seen = points.where("seen_at IS NOT NULL")
     start = F.struct("active_from", "model_id")
@@ -104,7 +104,9 @@ def score_in_service(points: DataFrame, models: DataFrame, width: int) -> DataFr
         starts = models.select(F.expr("active_from AS seen_at"), start.alias("start"))
         timeline = seen.unionByName(starts, allowMissingColumns=True)
         order = ["seen_at", F.isnull("start")]
-        served = with_running(timeline, [], order, newest=running_max("start")).where("start IS NULL")
+        served = with_running(
+            timeline, [], order, newest=running_max("start")
+        ).where("start IS NULL")
     return (
         served.select(*points.columns, "newest.model_id")
         .join(models, "model_id")
@@ -122,5 +124,7 @@ def decision_boundary(points: DataFrame, models: DataFrame, n: int = 100) -> Dat
         with_each_model(span, models, 2)
         .withColumn("step", F.expr(f"explode(sequence(0, {n - 1}))"))
         .withColumn("x1", F.expr(f"low + step * (high - low) / {n - 1}"))
-        .selectExpr("model_id", "step", "x1", "try_divide(-(weights[0] * x1 + bias), weights[1]) AS x2")
+        .selectExpr(
+            "model_id", "step", "x1", "try_divide(-(weights[0] * x1 + bias), weights[1]) AS x2"
+        )
     )

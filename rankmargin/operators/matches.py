@@ -20,6 +20,7 @@ from rankmargin.functions.hashing import bucket
 from rankmargin.functions.vectors import dot
 from rankmargin.kernels.arrays import to_vector
 from rankmargin.kernels.scores import CANDIDATE, EXCLUDED, PROBE, QUERY, ScoreTile
+from rankmargin.plans.frames import union_for_arrow
 from rankmargin.plans.sizing import task_count
 from rankmargin.plans.windows import top_rows
 
@@ -80,11 +81,9 @@ def reduce_tiles(
             if len(tile.queries) and len(tile.candidates):
                 yield from reducer(tile)
 
-    rows = parts[QUERY].selectExpr("*", f"{QUERY}Y AS role", "bigint(NULL) AS match_id")
-    for role, part in parts.items():
-        if role != QUERY:
-            rows = rows.unionByName(part.selectExpr("*", f"{role}Y AS role"), True)
-    return rows.repartitionById(tiles, "tile").mapInArrow(reduce_one, schema)
+    parts = parts | {QUERY: parts[QUERY].selectExpr("*", "bigint(NULL) AS match_id")}
+    rows = union_for_arrow(*(part.withColumn("role", F.lit(role)) for role, part in parts.items()))
+    return rows.repartitionById(tiles, "tile").drop("tile").mapInArrow(reduce_one, schema)
 
 
 def reduce_all_pairs(

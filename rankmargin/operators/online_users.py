@@ -36,12 +36,17 @@ def advance_users(
         .mapInArrow(partial(_advance, rule=rule), "user_id bigint, n bigint, map array<double>")
         .withColumn("part", F.spark_partition_id())
     )
-    rank, positions = rule.rank, f"sequence(0, {rule.rank - 1})"
-    entry = f"aggregate({positions}, map[{rank**2} + j], (sum, i) -> sum + q[i] * map[{rank} * i + j])"
-    applied = f"aggregate(slice(maps, 2, size(maps)), maps[0], (q, map) -> transform({positions}, j -> {entry}))"
+    rank = rule.rank
+    applied = f"""
+        aggregate(slice(maps, 2, size(maps)), maps[0], (q, m) ->
+            transform(sequence(0, {rank - 1}), j ->
+                aggregate(sequence(0, {rank - 1}), m[{rank * rank} + j], (total, i) ->
+                    total + q[i] * m[{rank} * i + j])))"""
     return (
         pieces.groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(part, map))).map AS maps"), F.expr("sum(n) AS n"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(part, map))).map AS maps"), F.expr("sum(n) AS n")
+        )
         .selectExpr("user_id", f"{applied} AS factors", "n AS n_updates")
     )
 

@@ -114,7 +114,9 @@ def ordered_visits(
         rows = _with_positions(rows)
     item_band, user_band = bands.of_item("item_id"), bands.of_user("user_id")
     rows = rows.selectExpr(
-        "*", f"block * {bands.count} + {item_band} AS tile", f"{item_band} + {user_band} AS diagonal"
+        "*",
+        f"block * {bands.count} + {item_band} AS tile",
+        f"{item_band} + {user_band} AS diagonal",
     )
     # Sorted, the cache's batch statistics let a pass skip the ratings of all other passes.
     with cached(rows.sortWithinPartitions("stratum", "diagonal")) as rows:
@@ -149,13 +151,14 @@ def _choose_bands(rows: DataFrame, vectors: DataFrame, rank: int, num_blocks: in
         F.expr(f"sum(if(side = 'item', n, 0)) div {num_blocks} AS ratings"),
         F.expr("count_if(side = 'item') AS items"),
         F.expr("count_if(side = 'user') AS users"),
+        F.expr(f"max(n) div {num_blocks} AS hottest"),
     )
     largest = (f"coalesce(max({name}), 0)" for name in MatrixSize._fields)
     fullest = MatrixSize(*per_block.selectExpr(*largest).first())
-    for_speed = max(fullest.tiles_for_speed(rows.sparkSession), ceil(2 / num_blocks))
+    for_ratings = max(fullest.tiles_for_ratings(rows.sparkSession), ceil(2 / num_blocks))
     for_memory = fullest.tiles_for_memory(rank)
     cuts = (
-        _quantiles(rows, f"{side}_id", for_speed)
+        _quantiles(rows, f"{side}_id", for_ratings)
         | _quantiles(vectors.where(f"side = '{side}'"), "id", for_memory)
         for side in ("item", "user")
     )

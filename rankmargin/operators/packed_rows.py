@@ -33,7 +33,7 @@ class PackedRows:
     def total(
         self, shape: tuple[int, ...], accumulate: Callable[[np.ndarray, int, np.ndarray], None]
     ) -> np.ndarray:
-        """One pass without a shuffle, which calls ``accumulate(total, tag, rows)`` on each chunk."""
+        """Calls ``accumulate(total, tag, rows)`` on each chunk, in one pass without a shuffle."""
         width = self.width
 
         def each_chunk(total: np.ndarray, batch: pa.RecordBatch) -> None:

@@ -54,7 +54,10 @@ def block_stats(points: DataFrame) -> DataFrame:
     """Each shard's rows and non-empty blocks, and ``total_blocks`` over all shards."""
     shards = (
         points.groupBy("shard_id")
-        .agg(F.expr("count_if(label = 1) AS n_positive"), F.expr("count_if(label = -1) AS n_negative"))
+        .agg(
+            F.expr("count_if(label = 1) AS n_positive"),
+            F.expr("count_if(label = -1) AS n_negative"),
+        )
         .selectExpr(
             "shard_id",
             "int(n_positive > 0) + int(n_negative > 0) AS n_blocks",

@@ -39,7 +39,7 @@ def to_cells(ratings: DataFrame) -> DataFrame:
 
 
 def is_observed(rule: str = "nonzero") -> Column:
-    """Error measures use the ``"nonzero"`` cells, constant-rate training the ``"positive"`` ones."""
+    """Error measures use ``"nonzero"`` cells, and constant-rate training ``"positive"`` ones."""
     if rule not in _OBSERVED:
         raise ValueError(f"Unknown rule {rule!r}; use one of {sorted(_OBSERVED)}")
     return F.expr(_OBSERVED[rule])

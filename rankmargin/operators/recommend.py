@@ -8,14 +8,15 @@ from math import log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankmargin.functions.vectors import divided, squared_norm, vector_literal
+from rankmargin.functions.vectors import squared_norm, vector_literal
 from rankmargin.kernels.scores import ScoreTile
 from rankmargin.operators.approximate_matches import approximate_top_matches
 from rankmargin.operators.factors import FactorModel
 from rankmargin.operators.matches import Search, Vectors, places_of, reduce_all_pairs, top_matches
+from rankmargin.plans.frames import with_columns_once
 from rankmargin.plans.windows import top_rows
 from rankmargin.plans.workspace import checkpoint, checkpoint_counted
 
@@ -43,19 +44,15 @@ def recommend_users(ratings: DataFrame, model: FactorModel, k: int = 100) -> Dat
 def nearest_by_cosine(
     factors: DataFrame, rank: int, k: int = 10, recall: float | None = None
 ) -> DataFrame:
-    """Each non-zero vector's ``k`` closest others: ``id``, ``place``, ``match_id`` and ``score``."""
+    """Each non-zero vector's ``k`` closest others, in the columns of ``top_matches``."""
     # Dividing by the largest entry first keeps the squares from overflowing or vanishing.
-    directions = (
-        factors.toDF("id", "factors")
-        .withColumn("peak", F.expr("greatest(array_max(factors), -array_min(factors))"))
-        .where("peak > 0")
-        .select("id", divided("factors", "peak", rank).alias("factors"))
-        .withColumn("length", F.sqrt(squared_norm("factors", rank)))
-        .select("id", divided("factors", "length", rank).alias("factors"))
-    )
+    peak = F.expr("greatest(array_max(factors), -array_min(factors))")
+    directions = _divided(factors.toDF("id", "factors").where(peak > 0), peak)
+    directions = _divided(directions, F.sqrt(squared_norm("factors", rank)))
     queries = Vectors(*checkpoint_counted(directions))
     # Ties go to the smaller id, so of many equal vectors only the first k + 1 can ever be chosen.
-    contenders = top_rows(queries.rows, ["factors"], ["id"], k + 1).drop("place")
+    hashed = queries.rows.withColumn("hash", F.xxhash64("factors"))
+    contenders = top_rows(hashed, ["hash", "factors"], ["id"], k + 1).select("id", "factors")
     candidates = Vectors(*checkpoint_counted(contenders))
     search = Search(queries, candidates, rank, skip_self=True, decimals=COSINE_DECIMALS)
     return _find(search, k, recall)
@@ -109,6 +106,11 @@ def _rated_pairs(ratings: DataFrame, query: str, candidate: str) -> DataFrame:
     return pairs.distinct()
 
 
+def _divided(vectors: DataFrame, divisor: Column) -> DataFrame:
+    quotients = "transform(factors, value -> value / divisor) AS factors"
+    return with_columns_once(vectors, divisor=divisor).selectExpr("id", quotients)
+
+
 def _find(search: Search, k: int, recall: float | None) -> DataFrame:
     return top_matches(search, k) if recall is None else approximate_top_matches(search, k, recall)
 

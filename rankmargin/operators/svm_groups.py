@@ -66,8 +66,8 @@ class GroupedDesign:
             counts, targets = to_vector(groups["n_rows"]), to_matrix(groups["center"], width)
             return _with_models(groups, *fit_groups(design, counts, targets, rho), rho)
 
-        small = _in_bins(centers.where("tag IS NULL"), self.keys, self.bins)
-        fitted = self.binned.groupBy("bin").cogroup(small.groupBy("bin")).applyInArrow(fit_bin, schema)
+        small = _in_bins(centers.where("tag IS NULL"), self.keys, self.bins).groupBy("bin")
+        fitted = self.binned.groupBy("bin").cogroup(small).applyInArrow(fit_bin, schema)
         large = centers.where("tag IS NOT NULL")
         for groups in in_pages(large, self.n_large, "tag", LARGE_GROUPS_AT_ONCE):
             solved = self._fit_large(groups, rho, tolerance)
@@ -95,7 +95,9 @@ class GroupedDesign:
         ]
         solutions = solve(self.large, problems, tolerance)
         models = np.array([solution.x for solution in solutions]).reshape(centers.shape)
-        return _with_models(groups, models, np.array([solution.hinge for solution in solutions]), rho)
+        return _with_models(
+            groups, models, np.array([solution.hinge for solution in solutions]), rho
+        )
 
 
 @contextmanager
@@ -105,7 +107,9 @@ def grouped_design(design: DataFrame, keys: Sequence[str], width: int) -> Iterat
     groups, figures = checkpoint_with(
         design.groupBy(*keys)
         .agg(F.expr("count(*) AS n_rows"), F.expr("count_if(label = 1) AS n_positive"))
-        .withColumn("tag", F.expr(f"if(n_rows > {most_rows}, monotonically_increasing_id(), NULL)")),
+        .withColumn(
+            "tag", F.expr(f"if(n_rows > {most_rows}, monotonically_increasing_id(), NULL)")
+        ),
         n_groups=F.count("*"),
         n_large=F.count("tag"),
         binned_rows=F.expr("coalesce(sum(if(tag IS NULL, n_rows, 0)), 0)"),

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import squared_norm
-from rankmargin.operators.linear_models import PREDICTION, of_width, score_in_service, scores_by_model
+from rankmargin.operators.linear_models import (
+    PREDICTION,
+    of_width,
+    score_in_service,
+    scores_by_model,
+)
 from rankmargin.plans.windows import running_sum, with_running
 
 HINGE = "greatest(0D, 1 - label * score)"
@@ -52,14 +57,16 @@ def threshold_curve(points: DataFrame, models: DataFrame, width: int) -> DataFra
     levels = (
         scores_by_model(points, models, width)
         .groupBy("model_id", "score")
-        .agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = -1) AS negatives"))
+        .agg(
+            F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = -1) AS negatives")
+        )
     )
     totals = {"tp": running_sum("positives"), "fp": running_sum("negatives")}
     return with_running(levels, ["model_id"], [F.desc("score")], **totals)
 
 
 def roc_auc(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
-    """The exact share of positive-negative pairs that each model orders rightly; ties count half."""
+    """Each model's exact share of positive-negative pairs in the right order; ties count half."""
     wins = (
         threshold_curve(points, models, width)
         .groupBy("model_id")
@@ -70,7 +77,9 @@ def roc_auc(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
         )
     )
     auc = "try_divide(wins, double(n_positive) * n_negative) AS auc"
-    return _for_every_model(wins, models, width).selectExpr("model_id", "n_positive", "n_negative", auc)
+    return _for_every_model(wins, models, width).selectExpr(
+        "model_id", "n_positive", "n_negative", auc
+    )
 
 
 def best_threshold(points: DataFrame, models: DataFrame, width: int) -> DataFrame:

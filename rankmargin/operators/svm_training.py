@@ -22,7 +22,7 @@ from rankmargin.operators.packed_rows import PackedRows, packed_rows
 from rankmargin.operators.points import signed_design
 from rankmargin.operators.svm_groups import grouped_design
 from rankmargin.operators.svm_newton import Problem, Solution, solve
-from rankmargin.plans.frames import in_pages, small_frame
+from rankmargin.plans.frames import aggregate_joined, in_pages, small_frame
 from rankmargin.plans.sizing import broadcast_if_small
 from rankmargin.plans.workspace import checkpoint, checkpoint_counted
 
@@ -98,13 +98,10 @@ def fit_per_shard(points: DataFrame, n_features: int, lam: float = 1.0) -> DataF
                 "objective",
             )
         )
-    accuracy = (
-        points.join(broadcast_if_small(models, shards.n_groups, shards.width), "shard_id")
-        .select("shard_id", "label", score(n_features))
-        .groupBy("shard_id")
-        .agg(F.expr(f"count_if({PREDICTION} = label) / count(*) AS accuracy"))
-    )
-    return models.join(accuracy, "shard_id")
+    joined = points.join(broadcast_if_small(models, shards.n_groups, shards.width), "shard_id")
+    scored = joined.select("shard_id", "label", score(n_features))
+    accuracy = F.expr(f"count_if({PREDICTION} = label) / count(*) AS accuracy")
+    return models.join(aggregate_joined(scored, ["shard_id"], accuracy), "shard_id")
 
 
 def one_vs_rest(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from math import ceil
 
 import pyarrow as pa
@@ -28,11 +29,39 @@ def in_pages(rows: DataFrame, count: int, key: str, page_size: int) -> Iterator[
         yield rows.where(bucket(0, pages, key) == page).toArrow()
 
 
+def union_for_arrow(*parts: DataFrame) -> DataFrame:
+    """A union by name in which a missing array is empty and any other missing column is null.
+
+    Spark's Arrow writer takes quadratic time over a run of null arrays in a batch.
+    """
+    empty = {
+        name: f"CAST(array() AS {kind}) AS {name}"
+        for part in parts
+        for name, kind in part.dtypes
+        if kind.startswith("array")
+    }
+    filled = (
+        part.selectExpr("*", *(value for name, value in empty.items() if name not in part.columns))
+        for part in parts
+    )
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), filled)
+
+
+def aggregate_joined(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregates by the keys of the join that made the rows, while letting it split a hot key.
+
+    Spark leaves a skewed join whole if the next step reuses its partitioning. Grouping by a struct
+    of the keys does not reuse it, and shuffles only partial aggregates.
+    """
+    grouped = rows.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
+    return grouped.select("_keys.*", *grouped.columns[1:])
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Adds costly columns so that they are evaluated once per row.
 
-    The optimizer copies a projected expression into every later filter on it, but leaves the
-    output of a generator alone.
+    The optimizer copies a projected expression into every filter and lambda that uses it, but
+    leaves the output of a generator alone.
     """
     fields = F.struct(*(value.alias(name) for name, value in columns.items()))
     return rows.select("*", F.inline_outer(F.array(fields)))

@@ -55,7 +55,7 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keeps the rows in executor memory for the length of a ``with`` block."""
-    if rows.is_cached:
+    if rows.storageLevel.useMemory or rows.storageLevel.useDisk:
         yield rows
         return
     try:

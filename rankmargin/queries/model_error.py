@@ -18,7 +18,9 @@ WHERE rating != 0
 
 def reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed squared error over the non-zero cells."""
-    return errors.reconstruction_error(rating_matrix(spark, data_dir), stored_model(spark, data_dir))
+    return errors.reconstruction_error(
+        rating_matrix(spark, data_dir), stored_model(spark, data_dir)
+    )
 
 
 RECONSTRUCTION_ERROR_SQL = f"""

@@ -22,7 +22,9 @@ ANTI JOIN (SELECT * FROM ({RATING_LOG_SQL}) WHERE rating != 0) USING (item_id, u
 
 def recommend_top_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stores and returns each user's ten unrated items with the highest predictions."""
-    lists = recommend.recommend_items(rating_log(spark, data_dir), stored_model(spark, data_dir), 10)
+    lists = recommend.recommend_items(
+        rating_log(spark, data_dir), stored_model(spark, data_dir), 10
+    )
     return write_table(lists, output or new_folder(spark, "recommendations"))
 
 
@@ -42,7 +44,9 @@ def approx_recommend_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_users_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's hundred most promising users among those who have not rated it."""
-    return recommend.recommend_users(rating_log(spark, data_dir), stored_model(spark, data_dir), 100)
+    return recommend.recommend_users(
+        rating_log(spark, data_dir), stored_model(spark, data_dir), 100
+    )
 
 
 TOP_USERS_SQL = f"""

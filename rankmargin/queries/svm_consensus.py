@@ -88,7 +88,9 @@ FROM block_states, range(1, {_WIDTH + 1}) positions(pos) GROUP BY ALL
 """
 
 
-def admm_resume_training(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def admm_resume_training(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The trace of ten more iterations from the saved states, in two sittings of five."""
     output, points = output or new_folder(spark, "admm-run"), labelled_points(spark, data_dir)
     begin_admm_run(_saved_states(spark, data_dir), output, n_features=POINT_FEATURES, iterations=10)

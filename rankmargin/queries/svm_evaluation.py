@@ -109,7 +109,7 @@ QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY f1 DESC, threshold DES
 
 
 def svm_margin_violators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points on or inside the newest model's margin: support vectors and likely label errors."""
+    """Points on or inside the newest model's margin: support vectors and likely label errors."""
     violators = linear_models.margin_violators(*_points_and_models(spark, data_dir))
     columns = ["point_id", "shard_id", "label", "margin", "hinge", "misclassified"]
     return violators.select(columns).distinct()

@@ -51,7 +51,9 @@ def svm_classify_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.distinct().withColumns(about)
 
 
-def svm_gradient_descent(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def svm_gradient_descent(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The trace of 30 full-batch subgradient steps, to compare with consensus; stores the model."""
     points = labelled_points(spark, data_dir)
     theta, trace = svm_training.subgradient_descent(points, POINT_FEATURES, 30)

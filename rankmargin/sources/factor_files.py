@@ -41,7 +41,9 @@ def read_factor_matrix(spark: SparkSession, path: str) -> DataFrame:
         f"bigint(regexp_extract({place}, 2)) AS piece",
         "text",
     )
-    numbers = pieces.select("line_no", "piece", F.posexplode(F.expr("split(rtrim(',', text), ',')")))
+    numbers = pieces.select(
+        "line_no", "piece", F.posexplode(F.expr("split(rtrim(',', text), ',')"))
+    )
     ids = spark.read.schema("column_no bigint, id bigint, piece bigint, pos int")
     return numbers.join(ids.parquet(f"{path}/ids"), ["piece", "pos"]).selectExpr(
         "line_no", "column_no", "id", "double(col) AS value"

@@ -91,10 +91,14 @@ class StratifiedLearner(BatchJob):
         known = self.tables.read("vectors", only=counts.select("side", "id"))
         vectors, size = sized_vectors(
             counts.join(known, ["side", "id"], "left").withColumns(
-                {"n": F.expr("n_new + coalesce(n, 0)"), "factors": F.coalesce("factors", self.newcomer)}
+                {
+                    "n": F.expr("n_new + coalesce(n, 0)"),
+                    "factors": F.coalesce("factors", self.newcomer),
+                }
             )
         )
-        blocks = size._replace(ratings=n_ratings).blocks(self.spark, self.rule.rank)
+        size = size._replace(ratings=n_ratings, hottest=min(size.hottest, n_ratings))
+        blocks = size.blocks(self.spark, self.rule.rank)
         strata = plan_strata("cyclic", blocks, blocks, seed=number)
         n_done = self.tables.facts()["n_done"]
         (epoch,) = run_strata(ratings, vectors, strata, [self.rule], n_done)

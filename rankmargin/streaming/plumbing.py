@@ -53,7 +53,9 @@ class BatchJob(ABC):
         writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch)
         if available_now:
             writer = writer.trigger(availableNow=True)
-        state = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
+        state = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
         with _settings(self.spark, state):
             return writer.start(checkpointLocation=f"{self.output}/progress")
 

@@ -18,7 +18,10 @@ _BY_DAY = sum_by("day")
 
 
 class PointScorer(BatchJob):
-    """Scores each ``point_id`` once with the model that is newest at the start, and keeps daily figures."""
+    """Scores each ``point_id`` once, and keeps figures per day of ``seen_at``.
+
+    It uses the model that is newest when the job is started.
+    """
 
     def __init__(self, spark: SparkSession, output: str, models: DataFrame, n_features: int):
         super().__init__(spark, output, days=_BY_DAY)
@@ -87,7 +90,9 @@ class SvmLearner(BatchJob):
             theta = solve(rows, [problem], tolerance=0.02)[0].x
             penalty = problem.penalty + curvature(rows, theta)
         n_rows = past.get("n_rows", 0) + rows.count
-        model = model_table(self.spark, theta).selectExpr("*", f"{n_rows}L AS n_rows", f"{number}L AS batch")
+        model = model_table(self.spark, theta).selectExpr(
+            "*", f"{n_rows}L AS n_rows", f"{number}L AS batch"
+        )
         memory = {"theta": theta.tolist(), "penalty": penalty.tolist(), "n_rows": n_rows}
         self.tables.add(number, {"model": model}, **memory)
 

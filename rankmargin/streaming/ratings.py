@@ -41,7 +41,7 @@ class RatingFileIngest(BatchJob):
 
 
 class RatingCounter(BatchJob):
-    """Keeps each item's and user's number of ratings and their mean; a ``rating_id`` counts once."""
+    """Keeps the count and mean of each item's and user's ratings; a ``rating_id`` counts once."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, counts=_BY_ID)

@@ -57,7 +57,9 @@ def match_outcomes(requests: DataFrame, ratings: DataFrame, within_hours: int =
     wait = "bigint(CAST(rated_at - requested_at AS interval second)) AS wait_seconds"
     return (
         asked.join(rated, ["item_id", "user_id", "period"])
-        .where(f"rated_at >= requested_at AND rated_at <= requested_at + INTERVAL {within_hours} HOURS")
+        .where(
+            f"rated_at >= requested_at AND rated_at <= requested_at + INTERVAL {within_hours} HOURS"
+        )
         .selectExpr("request_id", "rating_id", "item_id", "user_id", "rating", wait)
     )
 

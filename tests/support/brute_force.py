@@ -51,12 +51,14 @@ def rmse(errors: np.ndarray) -> float:
 
 def penalized_loss(cells: list[Rating], vectors: dict) -> tuple[float, float, float]:
     sse = squared_error(cells, vectors)
-    penalty = 0.01 * float(sum(n * vectors[key] @ vectors[key] for key, n in counts_of(cells).items()))
+    penalty = 0.01 * float(
+        sum(n * vectors[key] @ vectors[key] for key, n in counts_of(cells).items())
+    )
     return sse, penalty, sse + penalty
 
 
 def decaying_pass(
-    block: Iterable[Rating], vectors: dict, counts: dict, n_done: int, decay: float, reg: float = 0.1
+    block: list[Rating], vectors: dict, counts: dict, n_done: int, decay: float, reg: float = 0.1
 ) -> None:
     for m, (item, user, rating) in enumerate(sorted(block), 1):
         i, u = ("item", item), ("user", user)
@@ -71,7 +73,9 @@ def stratum_pass(ratings: list[Rating], vectors: dict, blocks: int, shift: int,
     counts = counts_of(ratings)
     stratum = [row for row in ratings if (row[1] - row[0]) % blocks == shift]
     for block in range(blocks):
-        decaying_pass([row for row in stratum if row[0] % blocks == block], vectors, counts, n_done, 0.6)
+        decaying_pass(
+            [row for row in stratum if row[0] % blocks == block], vectors, counts, n_done, 0.6
+        )
     return len(stratum)
 
 
@@ -144,7 +148,7 @@ def fit_svm(signed: np.ndarray, rho: float = 1.0, center=0.0) -> np.ndarray:
     """The minimizer by the method of multipliers, which is checked against its dual bound."""
     center = np.zeros(signed.shape[1]) + center
     theta, duals = center, np.zeros(len(signed))
-    for stiffness in [*np.geomspace(0.1, 1e4, 11), *[1e4] * 20]:
+    for stiffness in rho * np.minimum(0.1 * 3.0 ** np.arange(300), 1e4):
 
         def pressure(at: np.ndarray) -> np.ndarray:
             return np.clip(duals + stiffness * (1 - signed @ at), 0, 1)
@@ -152,8 +156,8 @@ def fit_svm(signed: np.ndarray, rho: float = 1.0, center=0.0) -> np.ndarray:
         def gradient(at: np.ndarray) -> np.ndarray:
             return rho * (at - center) - pressure(at) @ signed
 
-        for _ in range(100):
-            if np.abs(gradient(theta)).max() < 1e-9:
+        for _ in range(60):
+            if np.abs(gradient(theta)).max() < 1e-10 * rho:
                 break
             free = signed[(pressure(theta) > 0) & (pressure(theta) < 1)]
             hessian = rho * np.eye(len(theta)) + stiffness * free.T @ free
@@ -162,8 +166,11 @@ def fit_svm(signed: np.ndarray, rho: float = 1.0, center=0.0) -> np.ndarray:
                 step *= 0.6
             theta = theta + step
         duals = pressure(theta)
-    bound = duals @ (1 - signed @ center) - np.sum((duals @ signed) ** 2) / (2 * rho)
-    assert svm_objective(signed, theta, rho, center) - bound <= 1e-7 * (1 + bound)
+        bound = duals @ (1 - signed @ center) - np.sum((duals @ signed) ** 2) / (2 * rho)
+        gap = (svm_objective(signed, theta, rho, center) - bound) / (1 + bound)
+        if gap <= 1e-11 and stiffness == 1e4 * rho:
+            break
+    assert gap <= 1e-7
     return theta
 
 

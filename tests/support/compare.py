@@ -38,7 +38,7 @@ def vectors_of(rows: DataFrame) -> dict[tuple[str, int], np.ndarray]:
 
 
 def vectors_from_entries(rows: DataFrame, *keys: str, position: str = "pos") -> dict:
-    """Reassembles vectors from rows of ``value``, whose positions must count from 1 without gaps."""
+    """Reassembles vectors from rows of ``value``, whose positions must count up from 1."""
     found: dict = {}
     for *key, pos, value in sorted(rows.select(*keys, position, "value").collect()):
         vector = found.setdefault(tuple(key) if len(key) > 1 else key[0], [])

@@ -27,7 +27,9 @@ def planted_ratings(kept: float) -> list[tuple[int, int, float]]:
     """A share of the entries of a positive 60 x 40 matrix of rank 3."""
     random = np.random.default_rng(3)
     full = (0.5 + random.random((60, 3))) @ (0.5 + random.random((3, 40)))
-    return [(i + 1, u + 1, float(v)) for (i, u), v in np.ndenumerate(full) if random.random() < kept]
+    return [
+        (i + 1, u + 1, float(v)) for (i, u), v in np.ndenumerate(full) if random.random() < kept
+    ]
 
 
 def text_folder(folder: Path, lines: Iterable[str], files: int = 2) -> str:

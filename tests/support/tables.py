@@ -94,7 +94,9 @@ class Tables:
 def write_tables(folder: Path, **rows: list[tuple]) -> Tables:
     """Writes every standard table; those not given are empty."""
     for name, ddl in SCHEMAS.items():
-        schema = pa.schema([(field, _TYPES[kind]) for field, kind in map(str.split, ddl.split(", "))])
+        schema = pa.schema(
+            [(field, _TYPES[kind]) for field, kind in map(str.split, ddl.split(", "))]
+        )
         records = [dict(zip(schema.names, row)) for row in rows.get(name, [])]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return Tables(folder)
@@ -147,14 +149,24 @@ def _rating_tables(random: np.random.Generator) -> dict[str, list[tuple]]:
         (number, item, user, rated_at - waits[number % 5])
         for number, (_, item, user, _, rated_at, _) in enumerate(ratings[:300] + ratings[1800:1811])
     ]
-    vectors = [None, [], [1.0] * 19, [1.0] * 21, [nan] * 20, [None] + [1.0] * 19, [1.0] * 19 + [inf]]
+    vectors = [
+        None,
+        [],
+        [1.0] * 19,
+        [1.0] * 21,
+        [nan] * 20,
+        [None] + [1.0] * 19,
+        [1.0] * 19 + [inf],
+    ]
     vectors += _exact(random.random((50, 20)))
     times = [_moment(random, 300) for _ in range(8)] + [requests[1][3]]
     updates = [
         (number, [7, 7, 904, 907, *users[1:7]][number % 10], vector, times[number * number % 9])
         for number, vector in enumerate(vectors)
     ]
-    lines = [f"{abs(i) % 997 + 1},{abs(u) % 991 + 1},{r:g}" for _, i, u, r, _, _ in ratings[2:1800:3]]
+    lines = [
+        f"{abs(i) % 997 + 1},{abs(u) % 991 + 1},{r:g}" for _, i, u, r, _, _ in ratings[2:1800:3]
+    ]
     lines += [" 007 ,\t8, +4. ", "3,4,.5", "3,4,-0.5", "5,6,2e0", "998,999,-1", f"{LARGEST_ID},1,3"]
     return {
         "ratings": ratings,
@@ -185,8 +197,14 @@ def _point_tables(random: np.random.Generator) -> dict[str, list[tuple]]:
 
     weights = _exact(direction + random.standard_normal((5, 16)) / 3)
     models = [(i + 1, weights[i], [-0.5, 0.0][i % 2 == 0], 10.0**-i, starts[i]) for i in range(5)]
-    models += [(6, [0.0] * 16, 1.0, 1.0, starts[0]), (7, [500 * w for w in weights[0]], 9.0, 1.0, starts[0])]
-    models += [(8, [1.0, -2.0], 0.5, 1.0, datetime(2025, 12, 1)), (9, [1.0, 0.0], 0.0, 1.0, starts[0])]
+    models += [
+        (6, [0.0] * 16, 1.0, 1.0, starts[0]),
+        (7, [500 * w for w in weights[0]], 9.0, 1.0, starts[0]),
+    ]
+    models += [
+        (8, [1.0, -2.0], 0.5, 1.0, datetime(2025, 12, 1)),
+        (9, [1.0, 0.0], 0.0, 1.0, starts[0]),
+    ]
     z = _exact([*direction / 2, -0.25])
     blocks = [(4, 1.0), (4, -1.0), (-7, 1.0), (LARGEST_ID, -1.0), (11, 1.0), (19, 1.0), (99, -1.0)]
     states = [(*block, *_exact(random.standard_normal((2, 17)) / 3), z) for block in blocks]

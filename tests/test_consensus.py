@@ -68,7 +68,9 @@ def swept(tables, rhos, iterations):
     return [
         (rho, number, step["objective"], step["r_norm"], step["s_norm"])
         for rho in rhos
-        for number, step in enumerate(brute_force.admm(blocks, {}, np.zeros(17), iterations, rho), 1)
+        for number, step in enumerate(
+            brute_force.admm(blocks, {}, np.zeros(17), iterations, rho), 1
+        )
     ]
 
 
@@ -86,7 +88,10 @@ def test_consensus_with_a_block_too_large_for_a_task(spark, built, monkeypatch):
 def test_first_iteration_by_hand(spark):
     fit = fit_svm_admm(points_frame(spark, TWO_POINTS), 1, max_iterations=1)
     z = [0.186667, -0.373333]
-    states = [(0, 1.0, [0.4, 0.2], [0.373333, 0.653333], z), (0, -1.0, [0.0, -1.0], [-0.186667, -1.026667], z)]
+    states = [
+        (0, 1.0, [0.4, 0.2], [0.373333, 0.653333], z),
+        (0, -1.0, [0.0, -1.0], [-0.186667, -1.026667], z),
+    ]
     assert_same_rows(fit.states, states, 1e-5)
     residuals = fit.history.select("r_norm", "s_norm", "eps_pri", "eps_dual", "converged")
     assert_same_rows(residuals, [(0.894925, 0.590292, 0.010375, 0.012841, False)], 1e-5)
@@ -116,7 +121,9 @@ def test_the_optimum_agrees_with_spark_ml(spark, built):
         array_to_vector(F.expr("array(s * features[0], s * features[1], s)")).alias("features"),
         F.expr("(s * label + 1) / 2 AS label"),
     )
-    other = LinearSVC(regParam=5 / points.count(), fitIntercept=False, standardization=False, maxIter=30)
+    other = LinearSVC(
+        regParam=5 / points.count(), fitIntercept=False, standardization=False, maxIter=30
+    )
     assert fit.converged and fit.n_blocks == 6
     assert fit.theta == pytest.approx(other.fit(extended).coefficients.toArray(), abs=0.03)
 

@@ -26,7 +26,9 @@ def text_matrix(folder):
 
 
 def test_dsgd_exports_the_matrices_that_its_last_error_belongs_to(spark, rating_files, tmp_path):
-    fit = train_dsgd(spark, rating_files, str(tmp_path), iterations=2, blocks=2, rank=3, dense_ids=True)
+    fit = train_dsgd(
+        spark, rating_files, str(tmp_path), iterations=2, blocks=2, rank=3, dense_ids=True
+    )
     w, h = text_matrix(tmp_path / "W"), text_matrix(tmp_path / "H")
     assert (w.shape, h.shape) == ((3, 63), (3, 40))
     sse = sum((r - w[:, i - 1] @ h[:, u - 1]) ** 2 for i, u, r in brute_force.cells_of(RATINGS))
@@ -39,7 +41,9 @@ def test_dsgd_exports_the_matrices_that_its_last_error_belongs_to(spark, rating_
 def test_sgd_writes_the_tables_that_its_last_loss_belongs_to(spark, rating_files, tmp_path):
     train_sgd(spark, rating_files, str(tmp_path), rank=3, max_epochs=2)
     sides = (spark.read.parquet(f"{tmp_path}/{side}_factors") for side in ("item", "user"))
-    cells, vectors = brute_force.positive_cells(RATINGS), vectors_of(FactorModel(*sides, 3).vectors())
+    cells, vectors = brute_force.positive_cells(RATINGS), vectors_of(
+        FactorModel(*sides, 3).vectors()
+    )
     last = spark.read.parquet(f"{tmp_path}/history").where("epoch = 2")
     assert_same_rows(last, [(2, len(cells), *brute_force.penalized_loss(cells, vectors))])
 
@@ -53,8 +57,15 @@ def test_svd_rejects_empty_input_and_impossible_ranks(spark, rating_files, tmp_p
 
 def test_svm_writes_its_model_history_and_line(spark, built, tmp_path):
     lines = [line for (line,) in built.rows("SELECT line FROM point_lines")]
-    report = train_svm(spark, text_folder(tmp_path / "in", lines), str(tmp_path), max_iterations=3).first()
-    assert (report.n_points, report.n_blocks, report.iterations, report.converged) == (156, 10, 3, False)
+    report = train_svm(
+        spark, text_folder(tmp_path / "in", lines), str(tmp_path), max_iterations=3
+    ).first()
+    assert (
+        report.n_points,
+        report.n_blocks,
+        report.iterations,
+        report.converged,
+    ) == (156, 10, 3, False)
     model = spark.read.parquet(f"{tmp_path}/model").first()
     assert (model.weights, model.bias) == (report.weights, report.bias)
     assert spark.read.parquet(f"{tmp_path}/history").dropna().count() == 3
@@ -72,5 +83,10 @@ def test_command_line_runs_a_job(spark, rating_files, tmp_path, capsys):
 
 def test_command_line_options_are_typed_like_the_jobs_parameters():
     parsed = build_parser().parse_args("dsgd in out --blocks 4 --decay 0.8 --dense-ids".split())
-    assert (parsed.blocks, parsed.decay, parsed.dense_ids, parsed.iterations) == (4, 0.8, True, None)
+    assert (
+        parsed.blocks,
+        parsed.decay,
+        parsed.dense_ids,
+        parsed.iterations,
+    ) == (4, 0.8, True, None)
     assert build_parser().parse_args(["sgd", "in", "out"]).max_epochs == 5000

@@ -69,7 +69,9 @@ def test_group_fits_reach_each_minimum(seed, counts, rho):
     signed = labels[:, None] * np.c_[features, np.ones(len(features))]
     centers = random.standard_normal((len(counts), 4)) * random.choice([0, 1])
     models, losses = fit_groups(-signed, np.array(counts), centers, rho)
-    for rows, center, model, loss in zip(np.split(signed, np.cumsum(counts)), centers, models, losses):
+    for rows, center, model, loss in zip(
+        np.split(signed, np.cumsum(counts)), centers, models, losses
+    ):
         np.testing.assert_allclose(model, brute_force.fit_svm(rows, rho, center), atol=1e-5)
         assert loss == pytest.approx(brute_force.hinge(rows, model))
 
@@ -79,7 +81,9 @@ def test_group_fits_reach_each_minimum(seed, counts, rho):
 def test_best_matches_equal_a_full_sort(seed, n_candidates, k, spread):
     random = np.random.default_rng(seed)
     queries, candidates = (random.integers(-1, spread, (n, 2)) * 1.0 for n in (9, n_candidates))
-    excluded = {(int(random.integers(9)), int(random.integers(n_candidates + 3))) for _ in range(40)}
+    excluded = {
+        (int(random.integers(9)), int(random.integers(n_candidates + 3))) for _ in range(40)
+    }
     rows = [(QUERY, i, None, list(vector)) for i, vector in enumerate(queries)]
     rows += [(CANDIDATE, i, None, list(vector)) for i, vector in enumerate(candidates)]
     rows += [(EXCLUDED, *pair, None) for pair in excluded]

@@ -35,7 +35,9 @@ def test_running_aggregates_carry_across_ranges(spark, fine_grained):
     for key, numbers in groups.items():
         rare = [n if t % 200 == 150 else None for t, n in enumerate(numbers)]
         rows += [(key, t, *pair) for t, pair in enumerate(zip(numbers, rare))]
-        peaks = [max((n for n in rare[: t + 1] if n is not None), default=None) for t in range(len(rare))]
+        peaks = [
+            max((n for n in rare[: t + 1] if n is not None), default=None) for t in range(len(rare))
+        ]
         expected += [(key, t, *pair) for t, pair in enumerate(zip(accumulate(numbers), peaks))]
     frame = small_frame(spark, rows[::-1], "key string, t int, n int, rare int")
     result = with_running(frame, ["key"], ["t"], total=running_sum("n"), peak=running_max("rare"))
@@ -81,16 +83,23 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_the_scan_reads_three_columns_and_gets_the_filter(spark, built, plan_of):
     plan = plan_of(matrix.rating_cells(spark, built.folder), "formatted")
     assert "ReadSchema: struct<item_id:bigint,user_id:bigint,rating:double>" in plan
-    assert re.search(r"PushedFilters: .*LessThan\(rating,Infinity\)", plan) and "partial_sum" in plan
+    assert re.search(
+        r"PushedFilters: .*LessThan\(rating,Infinity\)", plan
+    ) and "partial_sum" in plan
 
 
 def test_the_sample_is_drawn_before_the_first_shuffle(spark, built, plan_of):
     plan = plan_of(model_error.sampled_reconstruction_error(spark, built.folder))
-    assert re.search(r"Filter .*xxhash64.*\n.*FileScan parquet \[item_id\S+,user_id\S+,rating", plan)
+    assert re.search(
+        r"Filter .*xxhash64.*\n.*FileScan parquet \[item_id\S+,user_id\S+,rating", plan
+    )
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, built, plan_of):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(model_error.worst_predicted_cells(spark, built.folder)))
+    assert re.search(
+        r"WindowGroupLimit .*Partial",
+        plan_of(model_error.worst_predicted_cells(spark, built.folder)),
+    )
 
 
 @pytest.mark.parametrize(

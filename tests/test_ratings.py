@@ -25,7 +25,9 @@ def test_small_matrix_by_hand(spark):
     model = FactorModel(factors_frame(spark, "item", ones), factors_frame(spark, "user", ones), 2)
 
     assert ratings.matrix_shape(log).first() == (4, 3, 3, 3, 7, 6, pytest.approx(6 / 9))
-    assert [ratings.observed_cells(cells, rule).count() for rule in ("nonzero", "positive")] == [5, 4]
+    assert [
+        ratings.observed_cells(cells, rule).count() for rule in ("nonzero", "positive")
+    ] == [5, 4]
     assert errors.reconstruction_error(cells, model).first().sse == 35
     assert errors.regularized_loss(cells, model).first() == pytest.approx((4, 19, 0.16, 19.16))
 
@@ -58,7 +60,9 @@ def test_a_starting_vector_depends_only_on_its_id(spark):
 
 def test_dense_ids_fill_the_gaps(spark):
     vectors = factors.init_factors(ratings_frame(spark, SMALL), 2, dense_ids=True)
-    assert_same_rows(vectors.where("side = 'item'").select("id", "n"), [(1, 2), (2, 3), (3, 0), (4, 2)])
+    assert_same_rows(
+        vectors.where("side = 'item'").select("id", "n"), [(1, 2), (2, 3), (3, 0), (4, 2)]
+    )
 
 
 def test_strata_are_balanced_and_their_blocks_share_no_ids(spark, tables):
@@ -85,12 +89,16 @@ def test_the_shifts_together_select_each_rating_once(spark, built):
     strata = [ratings.select_stratum(log, 3, 9, shift).collect() for shift in range(3)]
     assert_same_rows([row[:3] for rows in strata for row in rows], brute_force.ratings_of(built))
     for rows in strata:
-        assert len({(row.user_id, row.block_id) for row in rows}) == len({row.user_id for row in rows})
+        assert len(
+            {(row.user_id, row.block_id) for row in rows}
+        ) == len({row.user_id for row in rows})
 
 
 def test_growth_estimates_are_close(spark, tables):
     exact = tables.rows(f"""
-        WITH log AS (SELECT *, date_trunc('month', loaded_at)::DATE AS month FROM ({RATING_LOG_SQL}))
+        WITH log AS (
+            SELECT *, date_trunc('month', loaded_at)::DATE AS month FROM ({RATING_LOG_SQL})
+        )
         SELECT m.month, count(*), count(DISTINCT item_id), count(DISTINCT user_id),
             count(DISTINCT (item_id, user_id))
         FROM (SELECT DISTINCT month FROM log) m JOIN log ON log.month <= m.month

@@ -37,7 +37,9 @@ def unbroken_admm(tables, iterations):
 def test_dsgd_in_two_sittings(spark, tables, tmp_path):
     trace, vectors = unbroken_dsgd(tables, 16, 16)
     assert_same_rows(factorization.dsgd_resume_training(spark, tables.folder, str(tmp_path)), trace)
-    sides = (resumable.read_saved(spark, str(tmp_path), f"{side}_factors") for side in ("item", "user"))
+    sides = (
+        resumable.read_saved(spark, str(tmp_path), f"{side}_factors") for side in ("item", "user")
+    )
     assert_same_vectors(vectors_of(FactorModel(*sides, 20).vectors()), vectors)
 
 
@@ -56,7 +58,9 @@ def test_dsgd_ignores_a_half_written_save(spark, built, tmp_path):
     with crash_at_commit(3), pytest.raises(Crash):
         resumable.continue_dsgd_run(ratings, folder)
     for _ in ("finishes", "finds nothing left to do"):
-        assert_same_rows(resumable.continue_dsgd_run(ratings, folder), unbroken_dsgd(built, 2, 3)[0])
+        assert_same_rows(
+            resumable.continue_dsgd_run(ratings, folder), unbroken_dsgd(built, 2, 3)[0]
+        )
 
 
 def test_admm_ignores_a_half_written_save(spark, built, tmp_path):

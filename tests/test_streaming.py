@@ -39,7 +39,9 @@ def arrive(spark, tmp_path):
 
     def add(table, *rows):
         folder = f"{tmp_path}/{table}"
-        small_frame(spark, rows, SCHEMAS[table]).coalesce(1).write.parquet(f"{folder}/{next(numbers)}")
+        small_frame(
+            spark, rows, SCHEMAS[table]
+        ).coalesce(1).write.parquet(f"{folder}/{next(numbers)}")
         return stream_table(spark, folder, table)
 
     return add
@@ -54,11 +56,15 @@ def rating(number, item, user, stars, at=JUNE):
     return number, item, user, stars, at, JUNE
 
 
-@pytest.mark.parametrize("once_visible", [False, True], ids=["before the commit", "after the commit"])
+@pytest.mark.parametrize(
+    "once_visible", [False, True], ids=["before the commit", "after the commit"]
+)
 def test_a_crash_neither_loses_nor_doubles_rows(spark, tmp_path, arrive, once_visible):
     output, first, second = f"{tmp_path}/out", rating(1, 1, 1, 4.0), rating(2, 1, 2, 0.0, None)
     stream = arrive("ratings", first, first, rating(3, None, 1, 5.0))
-    with crash_at_commit(1, once_visible), pytest.raises(StreamingQueryException, match="simulated"):
+    with crash_at_commit(1, once_visible), pytest.raises(
+        StreamingQueryException, match="simulated"
+    ):
         catch_up(RatingCounter(spark, output), stream)
 
     job = catch_up(RatingCounter(spark, output), arrive("ratings", second, first))
@@ -70,7 +76,9 @@ def test_a_crash_neither_loses_nor_doubles_rows(spark, tmp_path, arrive, once_vi
 def test_file_ingest_sums_repeated_lines_and_quarantines_the_rest(spark, tmp_path):
     for number, lines in enumerate([["1,1,2", "1,1,2", "2,1,3", "oops"], ["2,1,-3", "1,1,2"]]):
         text_folder(tmp_path / "in" / str(number), lines)
-        job = catch_up(RatingFileIngest(spark, f"{tmp_path}/out"), stream_lines(spark, f"{tmp_path}/in"))
+        job = catch_up(
+            RatingFileIngest(spark, f"{tmp_path}/out"), stream_lines(spark, f"{tmp_path}/in")
+        )
     assert_same_rows(job.cells(), [(1, 1, 6.0, 3), (2, 1, 0.0, 2)])
     assert_same_rows(job.quarantine(), [("1.txt", "oops", "bad_fields")])
 
@@ -79,24 +87,42 @@ def test_a_late_rating_revises_its_own_day(spark, tmp_path, arrive, model):
     job = DailyErrorMonitor(spark, f"{tmp_path}/out", model)
     catch_up(job, arrive("ratings", rating(1, 1, 1, 4.0, JANUARY), rating(2, 9, 1, 4.0)))
     catch_up(job, arrive("ratings", rating(3, 1, 1, 2.0, JANUARY), rating(2, 9, 1, 4.0)))
-    assert_same_rows(job.days(), [(date(2025, 1, 5), 2, 0, 0.0, 1.0), (JUNE.date(), 0, 1, None, None)])
+    assert_same_rows(
+        job.days(), [(date(2025, 1, 5), 2, 0, 0.0, 1.0), (JUNE.date(), 0, 1, None, None)]
+    )
 
 
 def test_a_request_sees_the_vector_of_its_own_time(spark, tmp_path, arrive, model):
-    updates = [(1, 1, [2, 2], JUNE), (2, 1, [3, 3], JUNE), (3, 1, [9], JUNE), (4, 1, [0, 0], JUNE + TICK)]
+    updates = [
+        (1, 1, [2, 2], JUNE),
+        (2, 1, [3, 3], JUNE),
+        (3, 1, [9], JUNE),
+        (4, 1, [0, 0], JUNE + TICK),
+    ]
     updates = small_frame(spark, updates * 2, SCHEMAS["factor_updates"])
     job = RequestResponder(spark, f"{tmp_path}/out", model, updates)
-    catch_up(job, arrive("prediction_requests", (1, 1, 1, JUNE), (2, 9, 1, JUNE), (3, 1, None, JUNE)))
+    catch_up(
+        job, arrive("prediction_requests", (1, 1, 1, JUNE), (2, 9, 1, JUNE), (3, 1, None, JUNE))
+    )
     catch_up(job, arrive("prediction_requests", (1, 1, 1, JUNE), (4, 1, 1, JUNE - TICK)))
     assert_same_rows(job.answers(), [(1, 2, 9.0), (2, 2, None), (3, None, None), (4, None, 3.0)])
 
 
 def test_either_side_of_an_outcome_may_come_first(spark, tmp_path, arrive, model):
     job = OutcomeRecorder(spark, f"{tmp_path}/out", model)
-    edges = [rating(i, 1, 1, 4.0, JUNE + wait) for i, wait in enumerate([-TICK, 0 * TICK, WEEK, WEEK + TICK])]
+    edges = [
+        rating(i, 1, 1, 4.0, JUNE + wait)
+        for i, wait in enumerate([-TICK, 0 * TICK, WEEK, WEEK + TICK])
+    ]
     early = rating(9, 2, 7, 5.0, JANUARY + WEEK - TICK)
-    for requests, ratings in [([(1, 1, 1, JUNE)], [early]), ([(1, 1, 1, JUNE), (2, 2, 7, JANUARY)], [*edges, early])]:
-        catch_up(job, match_outcomes(arrive("prediction_requests", *requests), arrive("ratings", *ratings)))
+    for requests, ratings in [
+        ([(1, 1, 1, JUNE)], [early]),
+        ([(1, 1, 1, JUNE), (2, 2, 7, JANUARY)], [*edges, early]),
+    ]:
+        catch_up(
+            job,
+            match_outcomes(arrive("prediction_requests", *requests), arrive("ratings", *ratings)),
+        )
     expected = [(1, 1, 4.0, 0, 3.0), (1, 2, 4.0, 604_800, 3.0), (2, 9, 5.0, 604_799, None)]
     assert_same_rows(job.outcomes(), expected)
 
@@ -113,7 +139,9 @@ def test_user_vectors_follow_each_rating_once_and_in_order(spark, tmp_path, arri
         [rating(2, 2, 1, 1.0), rating(5, 1, 1, 2.0), rating(6, 1, 2, 4.0)],
     ]
     for batch in batches:
-        job = catch_up(UserAdapter(spark, f"{tmp_path}/out", model, rate=0.05), arrive("ratings", *batch))
+        job = catch_up(
+            UserAdapter(spark, f"{tmp_path}/out", model, rate=0.05), arrive("ratings", *batch)
+        )
     old = stepped([1, 1], [([1, 2], 5), ([0, 1], 1), ([1, 2], 2)], 0.05)
     assert_same_rows(job.users(), [(1, old, 3), (2, stepped([0, 0], [([1, 2], 4)], 0.05), 1)])
 
@@ -121,7 +149,9 @@ def test_user_vectors_follow_each_rating_once_and_in_order(spark, tmp_path, arri
 def test_a_user_whose_ratings_span_partitions(spark, fine_grained):
     random = np.random.default_rng(0)
     owners = random.permutation([5] * 700 + [*range(40)] * 4).tolist()
-    rows = [(user, t, float(random.integers(1, 6)), random.random(3)) for t, user in enumerate(owners)]
+    rows = [
+        (user, t, float(random.integers(1, 6)), random.random(3)) for t, user in enumerate(owners)
+    ]
     start = [(user, random.random(3), user) for user in range(41)]
     result = advance_users(
         small_frame(spark, start, "user_id bigint, factors array<double>, n_updates bigint"),
@@ -130,7 +160,11 @@ def test_a_user_whose_ratings_span_partitions(spark, fine_grained):
         ConstantRule(3, rate=0.001),
     )
     expected = [
-        (user, stepped(q, [(p, r) for owner, _, r, p in rows if owner == user], 0.001), n + owners.count(user))
+        (
+            user,
+            stepped(q, [(p, r) for owner, _, r, p in rows if owner == user], 0.001),
+            n + owners.count(user),
+        )
         for user, q, n in start
     ]
     assert_same_rows(result, expected)
@@ -139,22 +173,34 @@ def test_a_user_whose_ratings_span_partitions(spark, fine_grained):
 def test_stratified_learning_adds_ids_and_fits_the_stream(spark, tmp_path, arrive, model):
     for first in (0, 100):
         batch = [rating(i, 1 + 2 * (i % 2), i % 3, 5.0) for i in range(first, first + 150)]
-        job = catch_up(StratifiedLearner(spark, f"{tmp_path}/out", model), arrive("ratings", *batch))
+        job = catch_up(
+            StratifiedLearner(spark, f"{tmp_path}/out", model), arrive("ratings", *batch)
+        )
     vectors = vectors_of(job.vectors())
-    assert_same_rows(job.vectors().where("side = 'item'").select("id", "n"), [(1, 125), (2, 0), (3, 125)])
+    assert_same_rows(
+        job.vectors().where("side = 'item'").select("id", "n"), [(1, 125), (2, 0), (3, 125)]
+    )
     assert job.tables.facts()["n_done"] == 10_250 and vectors["item", 2].tolist() == [0, 1]
     assert np.abs(brute_force.errors_of([row[1:4] for row in batch], vectors)).max() < 0.5
 
 
 def test_points_are_scored_or_quarantined_once(spark, tmp_path, arrive):
-    models = small_frame(spark, [(1, [-1, 0], 0, 1, JUNE), (2, [1, 0], 0, 1, JUNE)], SCHEMAS["svm_models"])
+    models = small_frame(
+        spark, [(1, [-1, 0], 0, 1, JUNE), (2, [1, 0], 0, 1, JUNE)], SCHEMAS["svm_models"]
+    )
     job = PointScorer(spark, f"{tmp_path}/out", models, 2)
     first = [(1, 0, [0, 5], 1, JUNE), (2, 0, [1], 1, JUNE), (3, 0, [1, 1], 1, None)]
     catch_up(job, arrive("points", *first))
     catch_up(job, arrive("points", *first, (4, 0, [-1, 0], 1, JUNE), (5, 0, [1, 0], 0, JANUARY)))
-    assert_same_rows(job.days(), [(JUNE.date(), 2, 1, 1, 2, 0.5), (JANUARY.date(), 1, 0, 1, 0, None)])
-    assert_same_rows(job.scored().select("point_id", "prediction"), [(1, 1), (3, 1), (4, -1), (5, 1)])
-    assert_same_rows(job.quarantine().select("point_id", "features", "reason"), [(2, [1.0], "wrong_width")])
+    assert_same_rows(
+        job.days(), [(JUNE.date(), 2, 1, 1, 2, 0.5), (JANUARY.date(), 1, 0, 1, 0, None)]
+    )
+    assert_same_rows(
+        job.scored().select("point_id", "prediction"), [(1, 1), (3, 1), (4, -1), (5, 1)]
+    )
+    assert_same_rows(
+        job.quarantine().select("point_id", "features", "reason"), [(2, [1.0], "wrong_width")]
+    )
 
 
 def test_the_streamed_svm_remembers_earlier_batches(spark, tmp_path, arrive):

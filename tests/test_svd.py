@@ -31,7 +31,9 @@ def test_triplets_signs_and_written_tables(spark, tables, tmp_path):
     dense = DenseMatrix(ratings_of(tables))
     result = decomposition.truncated_svd(spark, tables.folder, str(tmp_path))
     sigma = sigma_of(result)
-    right = assert_top_triplets(dense, sigma, vectors_from_entries(result, "side", "id", position="component"))
+    right = assert_top_triplets(
+        dense, sigma, vectors_from_entries(result, "side", "id", position="component")
+    )
     assert len(sigma) == 20 and (right[np.abs(right).argmax(axis=0), range(20)] > 0).all()
     assert_same_rows(spark.read.parquet(f"{tmp_path}/singular_values"), enumerate(sigma, 1))
     assert spark.read.parquet(f"{tmp_path}/user_factors").count() == len(dense.users)
@@ -60,7 +62,9 @@ def test_requests_get_entries_of_the_approximation(spark, tables):
 def test_rank_sweep(spark, tables):
     dense = DenseMatrix(ratings_of(tables))
     shares = (dense.sigma**2).cumsum() / (dense.values**2).sum()
-    expected = zip(range(1, 21), dense.sigma.tolist(), shares.tolist(), map(dense.squared_error, range(1, 21)))
+    expected = zip(
+        range(1, 21), dense.sigma.tolist(), shares.tolist(), map(dense.squared_error, range(1, 21))
+    )
     assert_same_rows(decomposition.svd_rank_sweep(spark, tables.folder), expected, 1e-8)
 
 
@@ -68,7 +72,8 @@ def test_a_missing_cell_is_zero_in_the_fit_but_not_part_of_the_error(spark):
     cells = ratings_frame(spark, [(1, 1, 1), (1, 2, 1), (2, 1, 1)])
     result = svd.truncated_svd(cells, 1)
     assert result.sigma == pytest.approx([1.618034])
-    assert reconstruction_error(cells, result.model()).first().sse == pytest.approx(0.181966, abs=1e-6)
+    sse = reconstruction_error(cells, result.model()).first().sse
+    assert sse == pytest.approx(0.181966, abs=1e-6)
     missing = svd.svd_reconstruct(ratings_frame(spark, [(2, 2, 0)]), result)
     assert missing.first().prediction == pytest.approx(0.447214, abs=1e-6)
 

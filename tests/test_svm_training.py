@@ -18,7 +18,9 @@ from tests.support.frames import points_frame
 def near_optimal(row, signed, lam=1.0, tolerance=1e-3):
     theta = np.array([*row.weights, row.bias])
     assert row.objective == pytest.approx(svm_objective(signed, theta, 1 / lam))
-    assert row.objective * (1 - tolerance) <= svm_objective(signed, fit_svm(signed, 1 / lam), 1 / lam)
+    assert row.objective * (1 - tolerance) <= svm_objective(
+        signed, fit_svm(signed, 1 / lam), 1 / lam
+    )
     return theta
 
 
@@ -57,7 +59,9 @@ def test_per_shard(spark, tables, monkeypatch, rows_per_group):
 
 def test_one_vs_rest(spark, tables, monkeypatch):
     monkeypatch.setattr(svm_training, "CLASSES_AT_ONCE", 6)
-    data = tables.frame(f"FROM embeddings WHERE label IS NOT NULL AND {is_vector_sql('embedding', 64)}")
+    data = tables.frame(
+        f"FROM embeddings WHERE label IS NOT NULL AND {is_vector_sql('embedding', 64)}"
+    )
     extended = np.c_[np.stack(data.embedding), np.ones(len(data))]
     rows = svm_fitting.svm_one_vs_rest(spark, tables.folder).collect()
     assert sorted(row.label for row in rows) == sorted(set(data.label))
@@ -69,7 +73,9 @@ def test_one_vs_rest(spark, tables, monkeypatch):
 def test_unlabelled_points_get_the_scores_of_one_good_model(spark, tables):
     signed = Points(tables).signed
     best = fit_svm(signed)
-    unlabelled = dict(tables.rows(f"SELECT point_id, features FROM ({SCORABLE_POINTS_SQL}) WHERE label IS NULL"))
+    unlabelled = dict(
+        tables.rows(f"SELECT point_id, features FROM ({SCORABLE_POINTS_SQL}) WHERE label IS NULL")
+    )
     rows = svm_fitting.svm_classify_unlabelled(spark, tables.folder).collect()
     assert sorted(row.point_id for row in rows) == sorted(unlabelled)
     for row in rows:
@@ -78,7 +84,9 @@ def test_unlabelled_points_get_the_scores_of_one_good_model(spark, tables):
         assert row.objective == pytest.approx(svm_objective(signed, best), rel=1e-3)
 
 
-@pytest.mark.parametrize("scale, noise", [(1e-4, 1), (300, 1), (1, 0)], ids=["tiny", "huge", "separable"])
+@pytest.mark.parametrize(
+    "scale, noise", [(1e-4, 1), (300, 1), (1, 0)], ids=["tiny", "huge", "separable"]
+)
 def test_awkward_features(spark, scale, noise):
     random = np.random.default_rng(5)
     features = random.standard_normal((300, 3))
@@ -98,7 +106,9 @@ def test_subgradient_trace_and_written_model(spark, tables, tmp_path):
             theta = theta - gradient / (len(signed) * sqrt(t))
         violators = int((signed @ theta < 1).sum())
         expected.append((t, svm_objective(signed, theta), violators, sqrt(theta @ theta)))
-    assert_same_rows(svm_fitting.svm_gradient_descent(spark, tables.folder, f"{tmp_path}/m"), expected)
+    assert_same_rows(
+        svm_fitting.svm_gradient_descent(spark, tables.folder, f"{tmp_path}/m"), expected
+    )
     model = spark.read.parquet(f"{tmp_path}/m").first()
     assert [*model.weights, model.bias] == pytest.approx(theta)
 

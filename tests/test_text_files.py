@@ -16,7 +16,11 @@ GOOD_RATINGS = {
     " 007 ,\t8, +4. ": (7, 8, 4.0),
     f"{LARGEST_ID},{'0' * 30}1,-.5e1": (LARGEST_ID, 1, -5.0),
 }
-GOOD_POINTS = {"1.5 -2 1": ([1.5, -2.0], 1.0), "3 -1e0": ([3.0], -1.0), ".5 2. +1.0": ([0.5, 2.0], 1.0)}
+GOOD_POINTS = {
+    "1.5 -2 1": ([1.5, -2.0], 1.0),
+    "3 -1e0": ([3.0], -1.0),
+    ".5 2. +1.0": ([0.5, 2.0], 1.0),
+}
 
 
 def test_every_rating_line_is_loaded_or_quarantined(spark, tmp_path):
@@ -34,7 +38,9 @@ def test_every_point_line_is_loaded_or_quarantined(spark, tmp_path):
     assert_same_rows(quarantined.select("line", "reason"), BAD_POINT_LINES.items())
 
     plane = load_points(spark, folder, f"{tmp_path}/plane", n_features=2)
-    assert_same_rows(plane.quarantined.where("reason = 'wrong_width'").select("line"), [("3 -1e0",)])
+    assert_same_rows(
+        plane.quarantined.where("reason = 'wrong_width'").select("line"), [("3 -1e0",)]
+    )
 
 
 def test_an_existing_output_is_never_replaced(spark, tmp_path):
@@ -46,7 +52,9 @@ def test_an_existing_output_is_never_replaced(spark, tmp_path):
 def test_strict_readers_take_other_separators_and_windows_line_ends(spark, tmp_path):
     ratings = text_folder(tmp_path / "ratings", ["1|2|3.5\r", "2|2|0\r"])
     assert_same_rows(read_ratings(spark, ratings, sep="|"), [(1, 2, 3.5), (2, 2, 0.0)])
-    points = read_labeled_points(spark, text_folder(tmp_path / "points", ["1\t2\t-1"] * 2), sep="\t")
+    points = read_labeled_points(
+        spark, text_folder(tmp_path / "points", ["1\t2\t-1"] * 2), sep="\t"
+    )
     assert_same_rows(points.distinct().drop("point_id"), [([1.0, 2.0], -1.0)])
 
 
