@@ -1,7 +1,7 @@
 """Arithmetic on ``array<double>`` columns, which are given by name.
 
-Sums over a known width are written out term by term: Spark compiles those into the surrounding
-stage, whereas lambda functions over arrays are interpreted.
+Dot products are taken for every rating and point, so they are written out term by term: Spark
+compiles that into the surrounding stage, whereas lambda functions over arrays are interpreted.
 """
 
 from __future__ import annotations
@@ -11,6 +11,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Beyond this, the generated method grows too large for the JVM to compile.
+WIDEST_WRITTEN_OUT = 40
+
 
 def is_finite(number: str) -> Column:
     """True for an ordinary number, false for NaN and infinities, null for null."""
@@ -33,26 +36,30 @@ def is_vector(vector: str, width: int) -> Column:
 
 def dot(left: str, right: str, width: int, start: int = 0) -> Column:
     """The dot product over ``width`` entries from ``start``; null if either vector is null."""
-    terms = [f"{left}[{i}] * {right}[{i}]" for i in range(start, start + width)]
-    return F.expr(" + ".join(terms) or f"if({left} IS NULL OR {right} IS NULL, NULL, 0D)")
+    if 0 < width <= WIDEST_WRITTEN_OUT:
+        positions = range(start, start + width)
+        return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in positions))
+    left, right = (f"slice({name}, {start + 1}, {width})" for name in (left, right))
+    return F.expr(f"aggregate(zip_with({left}, {right}, (p, q) -> p * q), 0D, (s, v) -> s + v)")
 
 
 def squared_norm(vector: str, width: int) -> Column:
     return dot(vector, vector, width)
 
 
-def distance(left: str, right: str, width: int) -> Column:
+def distance(left: str, right: str) -> Column:
     """The Euclidean distance between two vectors."""
-    return F.sqrt(F.expr(" + ".join(f"pow({left}[{i}] - {right}[{i}], 2)" for i in range(width))))
+    squares = f"zip_with({left}, {right}, (p, q) -> (p - q) * (p - q))"
+    return F.expr(f"sqrt(aggregate({squares}, 0D, (s, v) -> s + v))")
 
 
-def linear_combination(weights: dict[str, float], width: int) -> Column:
+def linear_combination(**weights: float) -> Column:
     """The vector ``sum(weight * column)`` over the named vector columns."""
-    sums = (
-        " + ".join(f"{_double(weight)} * {name}[{i}]" for name, weight in weights.items())
-        for i in range(width)
-    )
-    return _array(sums)
+    (first, weight), *others = weights.items()
+    total = f"transform({first}, v -> {_double(weight)} * v)"
+    for name, weight in others:
+        total = f"zip_with({total}, {name}, (s, v) -> s + {_double(weight)} * v)"
+    return F.expr(total)
 
 
 def scaled(vector: str, factors: Iterable[float]) -> Column:

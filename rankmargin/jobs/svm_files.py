@@ -33,6 +33,7 @@ def train_svm(
     rel_tol: float = 1e-2,
     norm: str = "spectral",
     max_iterations: int = 1000,
+    balance_rho: bool = False,
 ) -> DataFrame:
     """Trains a linear SVM on point files by consensus ADMM; writes the model and its history.
 
@@ -44,7 +45,8 @@ def train_svm(
     n_points, n_positive = points.selectExpr("count(*)", "count_if(label = 1)").first()
     if slices is None:
         slices = max(FEWEST_SLICES, ceil(n_points * (n_features + 1) / NUMBERS_PER_SLICE))
-    fit = fit_svm_admm(assign_blocks(points, slices), n_features, settings, max_iterations)
+    sliced = assign_blocks(points, slices)
+    fit = fit_svm_admm(sliced, n_features, settings, max_iterations, balance_rho)
 
     model = write_table(model_table(spark, fit.theta), f"{output}/model")
     write_table(fit.history, f"{output}/history")

@@ -11,10 +11,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import linear_combination, vector_literal
@@ -27,9 +27,11 @@ from rankmargin.plans.workspace import checkpoint, checkpoint_with
 
 STATE_COLUMNS = [*BLOCK, "x", "u", "z"]
 HISTORY_SCHEMA = (
-    "iteration int, objective double, r_norm double, s_norm double, "
+    "iteration int, rho double, objective double, r_norm double, s_norm double, "
     "eps_pri double, eps_dual double, converged boolean"
 )
+# Convergence is proved for a rho that stops changing.
+LAST_BALANCED_ITERATION = 100
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ def fit_block_svms(
 ) -> DataFrame:
     """Each block's model, pulled towards ``z - u`` of its state, or towards zero without one."""
     with training_blocks(points, n_features) as blocks:
-        saved = states.select(*BLOCK, _center(blocks.width).alias("center"))
+        saved = states.select(*BLOCK, linear_combination(z=1, u=-1).alias("center"))
         center = F.coalesce("center", vector_literal(np.zeros(blocks.width)))
         centers = blocks.groups.join(saved, BLOCK, "left").withColumn("center", center)
         return checkpoint(blocks.fit(centers, rho, tolerance=1e-6))
@@ -86,6 +88,7 @@ def iterate_admm(
     settings: AdmmSettings,
     duals: DataFrame | None = None,
     z: np.ndarray | None = None,
+    balance_rho: bool = False,
 ) -> Iterator[Iteration]:
     """Iterates without end, from zero or from a consensus and the blocks' saved ``u``."""
     zeros = np.zeros(blocks.width)
@@ -96,8 +99,8 @@ def iterate_admm(
         states = blocks.groups.join(duals.select(*BLOCK, "u"), BLOCK, "left")
         states = states.withColumn("u", F.coalesce("u", vector_literal(zeros)))
     states = states.withColumn("z", vector_literal(z))
-    carried, center = [*blocks.groups.columns, "u"], _center(blocks.width).alias("center")
-    while True:
+    carried, center = [*blocks.groups.columns, "u"], linear_combination(z=1, u=-1).alias("center")
+    for number in count(1):
         fitted, figures = checkpoint_with(
             blocks.fit(states.select(*carried, center), settings.rho),
             local_hinge=F.expr("coalesce(sum(hinge), 0D)"),
@@ -105,6 +108,10 @@ def iterate_admm(
         consensus = Consensus.of(fitted, z, settings)
         states, z = consensus.apply(fitted), consensus.z
         yield Iteration(states.select(STATE_COLUMNS), consensus, figures["local_hinge"])
+        if balance_rho and number <= LAST_BALANCED_ITERATION:
+            factor = consensus.residuals().balancing_factor()
+            settings = replace(settings, rho=settings.rho * factor)
+            states = states.withColumn("u", linear_combination(u=1 / factor))
 
 
 def fit_svm_admm(
@@ -112,20 +119,23 @@ def fit_svm_admm(
     n_features: int,
     settings: AdmmSettings = AdmmSettings(),
     max_iterations: int = 1000,
+    balance_rho: bool = False,
 ) -> SvmFit:
     """Trains on the points' own blocks until the residual test passes or the limit is reached.
 
-    The history's objective counts each block's loss under that block's own model.
+    The history's objective counts each block's loss under that block's own model. The best rho
+    grows with the size of the blocks; ``balance_rho`` finds it during the run, which can save
+    most of the iterations.
     """
     if max_iterations < 1:
         raise ValueError(f"The iteration limit must be at least 1, not {max_iterations}")
     with training_blocks(points, n_features) as blocks:
         if not blocks.n_groups:
             raise ValueError("There are no points to train on")
-        history = []
-        for number, last in enumerate(islice(iterate_admm(blocks, settings), max_iterations), 1):
+        history, steps = [], iterate_admm(blocks, settings, balance_rho=balance_rho)
+        for number, last in enumerate(islice(steps, max_iterations), 1):
             residuals = last.consensus.residuals()
-            history.append((number, last.local_objective, *residuals))
+            history.append((number, last.consensus.settings.rho, last.local_objective, *residuals))
             if residuals.converged:
                 break
         theta = last.consensus.mean_model
@@ -158,7 +168,3 @@ def sweep_rho(
         traces = in_parallel(spark, *(partial(trace, rho) for rho in rhos))
     schema = "rho double, iteration int, objective double, r_norm double, s_norm double"
     return small_frame(spark, [row for rows in traces for row in rows], schema)
-
-
-def _center(width: int) -> Column:
-    return linear_combination({"z": 1, "u": -1}, width)

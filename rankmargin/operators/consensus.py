@@ -49,6 +49,11 @@ class Residuals(NamedTuple):
     eps_dual: float
     converged: bool
 
+    def balancing_factor(self) -> float:
+        """What to multiply rho by, so that neither residual lags far behind the other."""
+        primal, dual = self.r_norm * self.eps_dual, self.s_norm * self.eps_pri
+        return 2.0 if primal > 3 * dual else 0.5 if dual > 3 * primal else 1.0
+
 
 @dataclass(frozen=True)
 class Consensus:
@@ -92,11 +97,9 @@ class Consensus:
     def apply(self, states: DataFrame) -> DataFrame:
         """The states with their duals updated and the new consensus."""
         relaxation = self.settings.relaxation
-        dual = linear_combination({"u": 1, "x": relaxation, "shift": 1}, len(self.previous))
-        shifted = states.withColumn(
-            "shift", vector_literal((1 - relaxation) * self.previous - self.z)
-        )
-        return shifted.withColumns({"u": dual, "z": vector_literal(self.z)}).drop("shift")
+        shift = vector_literal((1 - relaxation) * self.previous - self.z)
+        updated = {"u": linear_combination(u=1, x=relaxation, shift=1), "z": vector_literal(self.z)}
+        return states.withColumn("shift", shift).withColumns(updated).drop("shift")
 
     def residuals(self, norm: str | None = None) -> Residuals:
         """How far the blocks disagree and the consensus moved, and the thresholds for stopping."""
@@ -104,20 +107,18 @@ class Consensus:
         norm, back = norm or settings.norm, self.previous - z
 
         def matrix_norm(of_moved: float, of_dual: float, offset: np.ndarray) -> float:
+            """The norm of the rows ``of_moved * (x - previous) + of_dual * u + offset``."""
             weights = np.vstack([of_moved * np.eye(width), of_dual * np.eye(width), offset])
             gram = weights.T @ self.moments @ weights
-            return sqrt(
-                max(0, np.linalg.eigvalsh(gram)[-1] if norm == "spectral" else gram.trace())
-            )
+            squares = np.linalg.eigvalsh(gram).clip(min=0)
+            return sqrt(squares.max() if norm == "spectral" else squares.sum())
 
         r_norm = matrix_norm(1, 0, back)
         s_norm = settings.rho * matrix_norm(0, 0, back)
         floor = settings.abs_tol * sqrt(width)
-        size = max(matrix_norm(1, 0, self.previous), matrix_norm(0, 0, z))
-        eps_pri = floor + settings.rel_tol * size
-        eps_dual = floor + settings.rel_tol * settings.rho * matrix_norm(
-            settings.relaxation, 1, back
-        )
+        of_models = max(matrix_norm(1, 0, self.previous), matrix_norm(0, 0, z))
+        of_duals = settings.rho * matrix_norm(settings.relaxation, 1, back)
+        eps_pri, eps_dual = (floor + settings.rel_tol * size for size in (of_models, of_duals))
         return Residuals(r_norm, s_norm, eps_pri, eps_dual, r_norm < eps_pri and s_norm < eps_dual)
 
 

@@ -50,7 +50,7 @@ def update_impact(cells: DataFrame, model: FactorModel, updates: DataFrame) -> D
         .groupBy("user_id")
         .agg(F.expr("count(*) AS n_cells"), *squared_errors)
     )
-    moved = distance("before", "after", model.rank).alias("distance")
+    moved = distance("before", "after").alias("distance")
     return changes.select("user_id", "update_id", moved).join(errors, "user_id", "left").fillna(0)
 
 

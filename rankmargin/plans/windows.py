@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankmargin.plans.workspace import checkpoint
+from rankmargin.plans.workspace import checkpoint_with
 
 
 def top_rows(
@@ -49,7 +49,7 @@ def with_running(
     """
     ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample, so the cut is saved before two branches rely on it.
-    ranges = checkpoint(ranges)
+    ranges, figures = checkpoint_with(ranges, count=F.expr("1 + coalesce(max(_range), 0)"))
     piece = [*keys, "_range"]
 
     totals = ranges.groupBy(*piece).agg(
@@ -69,4 +69,5 @@ def with_running(
         name: result.resume(F.col(name), result.aggregate(result.column).over(so_far))
         for name, result in results.items()
     }
+    ranges = ranges.repartitionById(figures["count"], "_range")
     return ranges.join(carried, piece, "left").withColumns(resumed).drop("_range")

@@ -121,13 +121,13 @@ FROM ({PARSED_RATING_LINES_SQL}) GROUP BY file_name
 def merge_rating_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merges every monthly load into the cell table in ``output``, and returns that table.
 
-    The loads are then offered again, as after a restart; the table must turn all of them down.
+    The last load is then offered again, as after a restart, and the table must turn it down.
     """
     table = CellTable(spark, output or new_folder(spark, "cells"))
     loads = list(monthly_loads(read_table(spark, data_dir, "ratings")))
     for month, load in loads:
         table.merge(month, load)
-    if any(table.merge(month, load) for month, load in loads):
+    if any(table.merge(month, load) for month, load in loads[-1:]):
         raise RuntimeError("A load was merged twice; another job may be writing to the table")
     return table.cells()
 

@@ -88,6 +88,12 @@ FROM block_states, range(1, {_WIDTH + 1}) positions(pos) GROUP BY ALL
 """
 
 
+def admm_training_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objective, residuals and thresholds of a run from zero to convergence, with rho balanced."""
+    points = labelled_points(spark, data_dir)
+    return admm.fit_svm_admm(points, POINT_FEATURES, balance_rho=True).history
+
+
 def admm_resume_training(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

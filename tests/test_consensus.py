@@ -13,7 +13,7 @@ from rankmargin.operators.admm import fit_svm_admm, sweep_rho
 from rankmargin.operators.consensus import AdmmSettings
 from rankmargin.operators.linear_models import classify, decision_boundary, model_table
 from rankmargin.operators.points import assign_blocks
-from rankmargin.queries import svm_consensus
+from rankmargin.queries import point_sets, svm_consensus
 from rankmargin.queries.inputs import labelled_points, plane_points
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
@@ -85,6 +85,15 @@ def test_consensus_with_a_block_too_large_for_a_task(spark, built, monkeypatch):
     assert_same_rows(result, swept(built, [1.0, 100.0], 3), 1e-5)
 
 
+def test_balancing_rho_converges_quickly_to_the_optimum(spark, tables):
+    signed = brute_force.Points(tables).signed
+    *earlier, last = sorted(svm_consensus.admm_training_trace(spark, tables.folder).collect())
+    assert last.converged and not any(row.converged for row in earlier)
+    assert last.rho > 1 and last.iteration < 60
+    best = brute_force.svm_objective(signed, brute_force.fit_svm(signed))
+    assert last.objective == pytest.approx(best, rel=0.02)
+
+
 def test_first_iteration_by_hand(spark):
     fit = fit_svm_admm(points_frame(spark, TWO_POINTS), 1, max_iterations=1)
     z = [0.186667, -0.373333]
@@ -133,6 +142,13 @@ def test_copies_are_dealt_over_all_shards(spark):
     assert sorted(row.shard_id for row in sizes.where("count > 60").collect()) == [0, 1, 2, 3]
 
 
+def test_dealt_shards_are_even_and_lose_no_point(spark, tables):
+    labels = brute_force.Points(tables).labels
+    shards = point_sets.even_block_stats(spark, tables.folder).toPandas()
+    assert (shards.n_rows.sum(), shards.n_positive.sum()) == (len(labels), (labels == 1).sum())
+    assert list(shards.n_rows) == pytest.approx([len(labels) / 5] * 5, abs=2 * sqrt(len(labels)))
+
+
 def test_training_fails_clearly(spark):
     with pytest.raises(ValueError, match="no points"):
         fit_svm_admm(points_frame(spark, []), 1)

@@ -32,6 +32,15 @@ def test_small_matrix_by_hand(spark):
     assert errors.regularized_loss(cells, model).first() == pytest.approx((4, 19, 0.16, 19.16))
 
 
+@pytest.mark.parametrize("rank", [1, 40, 41, 2000])
+def test_predictions_at_any_rank(spark, rank):
+    sides = (factors_frame(spark, side, {1: [*range(rank)]}) for side in ("item", "user"))
+    pairs = ratings_frame(spark, [(1, 1, 0), (1, 2, 0)])
+    predicted = factors.predict_ratings(pairs, FactorModel(*sides, rank))
+    expected = [(1, float(sum(i * i for i in range(rank)))), (2, None)]
+    assert_same_rows(predicted.select("user_id", "prediction"), expected)
+
+
 def test_bad_arguments_are_named(spark):
     with pytest.raises(ValueError, match="Unknown rule"):
         ratings.is_observed("any")
