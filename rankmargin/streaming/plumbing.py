@@ -12,15 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from rankmargin.sources.incremental import IncrementalTables, Merge
 from rankmargin.sources.tables import SCHEMAS
 
-# A copy or a match may come however late, so state has no watermark. It is kept on disk, not in
-# the heap, and only its changes are uploaded after a batch. A session's own settings prevail.
+# A copy may come however late, so the state that detects it has no watermark. It is kept on
+# disk, and only its changes are uploaded after a batch. A session's own settings prevail.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -46,12 +45,12 @@ class BatchJob(ABC):
         self.spark, self.output = spark, output
         self.tables = IncrementalTables(spark, f"{output}/tables", **merge)
 
-    def start(self, stream: DataFrame, available_now: bool = False) -> StreamingQuery:
+    def start(self, *streams: DataFrame, available_now: bool = False) -> StreamingQuery:
         """Starts the job, or restarts it from ``<output>/progress``.
 
         With ``available_now`` it stops once it has caught up, which suits a scheduled run.
         """
-        writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch)
+        writer = self.prepare(*streams).writeStream.foreachBatch(self._on_batch)
         if available_now:
             writer = writer.trigger(availableNow=True)
         cores = str(self.spark.sparkContext.defaultParallelism)
@@ -60,9 +59,9 @@ class BatchJob(ABC):
         with _settings(self.spark, state):
             return writer.start(checkpointLocation=f"{self.output}/progress")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    @abstractmethod
+    def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, which may keep state from batch to batch."""
-        return stream
 
     @abstractmethod
     def commit(self, batch: DataFrame, number: int) -> None:

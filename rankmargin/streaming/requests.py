@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rankmargin.operators.factor_updates import predict_as_of
 from rankmargin.operators.factors import FactorModel, predict_ratings
 from rankmargin.operators.ratings import usable_ratings
-from rankmargin.plans.workspace import checkpoint
+from rankmargin.plans.workspace import checkpoint, checkpoint_with
 from rankmargin.streaming.plumbing import BatchJob
 
 
@@ -31,49 +31,64 @@ class RequestResponder(BatchJob):
         return self.tables.read("answers")
 
 
-def match_outcomes(requests: DataFrame, ratings: DataFrame, within_hours: int = 168) -> DataFrame:
-    """Pairs each distinct request with the ratings of its pair that follow within the time given.
+class OutcomeMatcher(BatchJob):
+    """Pairs each request with the ratings of its item and user that follow within some hours.
 
-    Time is cut into periods of that length, which are part of the join key. A request then meets
-    only the ratings of two periods, however often its pair recurs. Either side may be a stream.
+    It is started with two streams: requests, then ratings. Either may be late without limit, so
+    their history is a table and not join state. Time is cut into periods as long as the wait; a
+    batch reads only the periods next to its own, and a request meets the ratings of two of them.
     """
 
-    def period(time: str) -> str:
-        elapsed = f"CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS interval hour)"
-        return f"bigint({elapsed}) div {within_hours}"
-
-    asked = (
-        requests.dropna(subset=["item_id", "user_id"])
-        .dropDuplicates(["request_id"])
-        .withColumn("period", F.expr(period("requested_at")))
-        .withColumn("period", F.expr("explode(array(period, period + 1))"))
-    )
-    rated = (
-        usable_ratings(ratings)
-        .where("rated_at IS NOT NULL")
-        .dropDuplicates(["rating_id"])
-        .withColumn("period", F.expr(period("rated_at")))
-    )
-    wait = "bigint(CAST(rated_at - requested_at AS interval second)) AS wait_seconds"
-    return (
-        asked.join(rated, ["item_id", "user_id", "period"])
-        .where(
-            f"rated_at >= requested_at AND rated_at <= requested_at + INTERVAL {within_hours} HOURS"
-        )
-        .selectExpr("request_id", "rating_id", "item_id", "user_id", "rating", wait)
-    )
-
-
-class OutcomeRecorder(BatchJob):
-    """Appends a stream from ``match_outcomes`` to a table, each match with its prediction."""
-
-    def __init__(self, spark: SparkSession, output: str, model: FactorModel):
+    def __init__(
+        self, spark: SparkSession, output: str, model: FactorModel, within_hours: int = 168
+    ):
         super().__init__(spark, output)
-        self.model = model
+        self.model, self.within_hours = model, within_hours
+
+    def prepare(self, requests: DataFrame, ratings: DataFrame) -> DataFrame:
+        asked = requests.selectExpr("request_id", "item_id", "user_id", "requested_at AS moment")
+        rated = usable_ratings(ratings).withColumnRenamed("rated_at", "moment").drop("loaded_at")
+        hours = "bigint(CAST(moment - TIMESTAMP_NTZ '1970-01-01' AS interval hour))"
+        return (
+            asked.unionByName(rated, allowMissingColumns=True)
+            .dropna(subset=["item_id", "user_id", "moment"])
+            .selectExpr(
+                "request_id IS NOT NULL AS is_request",
+                "coalesce(request_id, rating_id) AS event_id",
+                "item_id",
+                "user_id",
+                f"{hours} div {self.within_hours} AS period",
+                "moment",
+                "rating",
+            )
+        )
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        outcomes = predict_ratings(batch, self.model).drop("item_id", "user_id")
-        self.tables.add(number, {"outcomes": outcomes})
+        new, figures = checkpoint_with(batch.distinct(), periods=F.collect_set("period"))
+        past = new.limit(0)
+        if self.tables.facts():
+            nearby = {period + shift for period in figures["periods"] for shift in (-1, 0, 1)}
+            past = self.tables.read("events").where(F.col("period").isin(nearby))
+            new = checkpoint(new.join(past, ["is_request", "event_id"], "left_anti"))
+        matches = self._matches(new, past.union(new)).union(self._matches(past, new))
+        outcomes = predict_ratings(matches, self.model).drop("item_id", "user_id")
+        events = new.sortWithinPartitions("period")
+        self.tables.add(number, {"events": events, "outcomes": outcomes})
 
     def outcomes(self) -> DataFrame:
         return self.tables.read("outcomes")
+
+    def _matches(self, with_requests: DataFrame, with_ratings: DataFrame) -> DataFrame:
+        asked = with_requests.where("is_request").selectExpr(
+            "event_id AS request_id",
+            "item_id",
+            "user_id",
+            "explode(array(period, period + 1)) AS period",
+            "moment AS asked_at",
+        )
+        wait = "bigint(CAST(moment - asked_at AS interval second)) AS wait_seconds"
+        return (
+            asked.join(with_ratings.where("NOT is_request"), ["item_id", "user_id", "period"])
+            .where(f"moment BETWEEN asked_at AND asked_at + INTERVAL {self.within_hours} HOURS")
+            .selectExpr("request_id", "event_id AS rating_id", "item_id", "user_id", "rating", wait)
+        )

@@ -16,7 +16,7 @@ from rankmargin.streaming.factors import StratifiedLearner, UserAdapter
 from rankmargin.streaming.plumbing import stream_lines, stream_table
 from rankmargin.streaming.points import PointScorer, SvmLearner
 from rankmargin.streaming.ratings import DailyErrorMonitor, RatingCounter, RatingFileIngest
-from rankmargin.streaming.requests import OutcomeRecorder, RequestResponder, match_outcomes
+from rankmargin.streaming.requests import OutcomeMatcher, RequestResponder
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, vectors_of
 from tests.support.faults import crash_at_commit
@@ -47,8 +47,8 @@ def arrive(spark, tmp_path):
     return add
 
 
-def catch_up(job, stream):
-    job.start(stream, available_now=True).awaitTermination()
+def catch_up(job, *streams):
+    job.start(*streams, available_now=True).awaitTermination()
     return job
 
 
@@ -109,7 +109,7 @@ def test_a_request_sees_the_vector_of_its_own_time(spark, tmp_path, arrive, mode
 
 
 def test_either_side_of_an_outcome_may_come_first(spark, tmp_path, arrive, model):
-    job = OutcomeRecorder(spark, f"{tmp_path}/out", model)
+    job = OutcomeMatcher(spark, f"{tmp_path}/out", model)
     edges = [
         rating(i, 1, 1, 4.0, JUNE + wait)
         for i, wait in enumerate([-TICK, 0 * TICK, WEEK, WEEK + TICK])
@@ -119,10 +119,7 @@ def test_either_side_of_an_outcome_may_come_first(spark, tmp_path, arrive, model
         ([(1, 1, 1, JUNE)], [early]),
         ([(1, 1, 1, JUNE), (2, 2, 7, JANUARY)], [*edges, early]),
     ]:
-        catch_up(
-            job,
-            match_outcomes(arrive("prediction_requests", *requests), arrive("ratings", *ratings)),
-        )
+        catch_up(job, arrive("prediction_requests", *requests), arrive("ratings", *ratings))
     expected = [(1, 1, 4.0, 0, 3.0), (1, 2, 4.0, 604_800, 3.0), (2, 9, 5.0, 604_799, None)]
     assert_same_rows(job.outcomes(), expected)
 
