@@ -43,6 +43,9 @@ class ModelRegistry:
         sides = (self._models.read(version.tables[f"{side}_factors"]) for side in ("item", "user"))
         return FactorModel(*sides, version.facts["rank"])
 
+    def has_current(self) -> bool:
+        return self._service.latest() is not None
+
     def current(self) -> FactorModel:
         pointer = self._service.latest()
         if pointer is None:

@@ -79,7 +79,7 @@ class UserFactorTable:
         rows = users.selectExpr("user_id", "factors", *unknown_origin, "true AS was_stored")
         self._tables.add(0, {"vectors": rows})
 
-    def upsert(self, updates: DataFrame, delivery: int = 1) -> bool:
+    def upsert(self, updates: DataFrame, delivery: int) -> bool:
         """Applies the updates of a delivery, numbered from 1. Their order does not matter."""
         winners = newest_per_user(valid_updates(updates, self._rank))
         changes = {

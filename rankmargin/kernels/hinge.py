@@ -38,7 +38,9 @@ def _interior_point(design: np.ndarray, centers: np.ndarray, rho: float) -> np.n
     unsolved = np.arange(len(centers))
     x = centers
     excess = _times(design, x) + 1
-    slack = np.stack([np.maximum(-excess, 0), np.maximum(excess, 0)]) + 1
+    # Without room in proportion to the largest entry, one outlying row would stall every step.
+    room = np.maximum(1, np.abs(design).max(axis=(1, 2)) / 10)[:, None]
+    slack = np.stack([np.maximum(-excess, 0), np.maximum(excess, 0)]) + room
     price = np.full_like(slack, 0.5)
     for _ in range(MAX_STEPS):
         weight = 1 / (slack / price).sum(axis=0)

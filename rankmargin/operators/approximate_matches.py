@@ -8,7 +8,6 @@ shortlists must be is measured, not guessed: a sample of queries is searched exa
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
 from functools import partial
 from math import ceil
 from typing import NamedTuple
@@ -76,7 +75,7 @@ def approximate_top_matches(
     if not n_short:
         return found
     short = checkpoint(search.queries.rows.join(found.where(f"place = {k}"), "id", "left_anti"))
-    redone = top_matches(replace(search, queries=Vectors(short, n_short)), k)
+    redone = top_matches(search.restricted_to(Vectors(short, n_short)), k)
     return found.join(short, "id", "left_anti").unionByName(redone)
 
 
@@ -114,7 +113,7 @@ def _draw(vectors: Vectors, n: int, seed: int) -> DataFrame:
 def _trial_matches(search: Search, k: int, seed: int) -> pa.Table:
     """The vectors of sampled queries and their true matches; a zero query has no real ones."""
     trial = checkpoint(_draw(search.queries, TRIAL_QUERIES, seed))
-    found = top_matches(replace(search, queries=Vectors(trial, TRIAL_QUERIES)), k)
+    found = top_matches(search.restricted_to(Vectors(trial, TRIAL_QUERIES)), k)
     found = found.join(trial.where("exists(factors, v -> v != 0)").toDF("id", "query"), "id")
     found = broadcast_if_small(found, TRIAL_QUERIES * k, search.width)
     candidates = search.candidates.rows.withColumnRenamed("id", "match_id")

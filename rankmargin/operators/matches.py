@@ -7,7 +7,7 @@ reduces the products on the spot, so no row per pair ever exists and neither sid
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil
 
@@ -21,7 +21,7 @@ from rankmargin.functions.vectors import dot
 from rankmargin.kernels.arrays import to_vector
 from rankmargin.kernels.scores import CANDIDATE, EXCLUDED, PROBE, QUERY, ScoreTile
 from rankmargin.plans.frames import union_for_arrow
-from rankmargin.plans.sizing import task_count
+from rankmargin.plans.sizing import broadcast_if_small, task_count
 from rankmargin.plans.windows import top_rows
 
 MATCHES_SCHEMA = "id bigint, place int, match_id bigint, score double"
@@ -58,6 +58,13 @@ class Search:
     skip_self: bool = False
     decimals: int | None = None
 
+    def restricted_to(self, queries: Vectors) -> Search:
+        """The same search for some of its queries."""
+        if self.excluded is None:
+            return replace(self, queries=queries)
+        ids = broadcast_if_small(queries.rows.select("id"), queries.count, 1)
+        return replace(self, queries=queries, excluded=self.excluded.join(ids, "id", "left_semi"))
+
     def grid(self) -> tuple[int, int]:
         """The numbers of query and candidate blocks. The larger side is split to fill the cores."""
         spark = self.queries.rows.sparkSession

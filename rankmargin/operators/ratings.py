@@ -84,6 +84,7 @@ def matrix_growth(ratings: DataFrame, sketch_bits: int = 14) -> DataFrame:
         F.expr("count(*) AS n"),
         *(F.expr(f"hll_sketch_agg({key}, {sketch_bits}) AS {name}") for name, key in keys.items()),
     )
+    # This window has one row per month, however large the log is.
     so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     estimates = (
         F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(f"approx_{name}")

@@ -90,7 +90,7 @@ def upsert_user_factors(spark: SparkSession, data_dir: str, output: str | None =
     """Upserts each user's newest valid update into a stored copy of the user vectors."""
     table = UserFactorTable(spark, output or new_folder(spark, "user-factors"), STORED_RANK)
     table.create(read_table(spark, data_dir, "user_factors"))
-    table.upsert(read_table(spark, data_dir, "factor_updates"))
+    table.upsert(read_table(spark, data_dir, "factor_updates"), delivery=1)
     return table.vectors()
 
 

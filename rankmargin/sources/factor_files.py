@@ -18,6 +18,7 @@ from rankmargin.functions.vectors import entries
 from rankmargin.plans.concurrency import in_parallel
 from rankmargin.plans.windows import running_sum, with_running
 from rankmargin.plans.workspace import checkpoint_counted
+from rankmargin.sources.tables import PARQUET_OPTIONS
 
 COLUMNS_PER_PIECE = 100_000
 
@@ -25,7 +26,7 @@ COLUMNS_PER_PIECE = 100_000
 def write_factors(factors: DataFrame, path: str, layout: str = "parquet") -> None:
     """Writes ``(id, factors)`` rows to a new path, as ``"parquet"`` or ``"factor_major"`` text."""
     if layout == "parquet":
-        factors.write.parquet(path)
+        factors.write.options(**PARQUET_OPTIONS).parquet(path)
     elif layout == "factor_major":
         _write_matrix(factors.toDF("id", "factors"), path)
     else:

@@ -40,6 +40,9 @@ STORED_RANK = 20
 POINT_FEATURES = 16
 EMBEDDING_FEATURES = 64
 
+# Factor entries hardly ever repeat, so a dictionary for them would be built only to be dropped.
+PARQUET_OPTIONS = {"parquet.enable.dictionary#factors.list.element": "false"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The standard table ``<data_dir>/<name>.parquet``."""
@@ -54,7 +57,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Writes Parquet to a path that must not exist yet, and returns what was written."""
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

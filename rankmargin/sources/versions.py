@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from rankmargin.plans.concurrency import in_parallel
 from rankmargin.sources.filesystem import Folder
+from rankmargin.sources.tables import PARQUET_OPTIONS
 
 
 class TableFiles(NamedTuple):
@@ -72,7 +73,7 @@ class VersionedFolder:
 
     def _write(self, name: str, rows: DataFrame) -> TableFiles:
         folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        rows.write.options(**PARQUET_OPTIONS).parquet(f"{self.root}/{folder}")
         return TableFiles(rows.schema.jsonValue(), [folder])
 
 

@@ -12,19 +12,8 @@ from pyspark.sql import SparkSession
 from rankmargin.session import session_builder
 from tests.support.tables import Tables, write_odd_tables, write_tables
 
-
-def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption(
-        "--tables",
-        default="built,sf0.001",
-        help="folders under TEST_DATA_DIR; 'built' is the small set of odd rows made by the tests",
-    )
-
-
-def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
-    if "tables" in metafunc.fixturenames:
-        names = metafunc.config.getoption("tables").split(",")
-        metafunc.parametrize("tables", names, indirect=True)
+# "built" is the small set of odd rows that the tests make; others are folders in TEST_DATA_DIR.
+TABLE_SETS = os.environ.get("TEST_TABLES", "built,sf0.001").split(",")
 
 
 @pytest.fixture(scope="session")
@@ -53,7 +42,7 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> Tables:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
+@pytest.fixture(params=TABLE_SETS)
 def tables(request: pytest.FixtureRequest) -> Tables:
     if request.param == "built":
         return request.getfixturevalue("built")

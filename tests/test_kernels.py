@@ -76,6 +76,18 @@ def test_group_fits_reach_each_minimum(seed, counts, rho):
         assert loss == pytest.approx(brute_force.hinge(rows, model))
 
 
+def test_a_few_outlying_rows_do_not_stall_a_group_fit():
+    random = np.random.default_rng(0)
+    features = random.standard_normal((10_000, 16))
+    labels = np.sign(features[:, 0] + random.standard_normal(len(features)))
+    features[::500] *= 1e7
+    signed = labels[:, None] * np.c_[features, np.ones(len(features))]
+    (model,), _ = fit_groups(-signed, np.array([len(signed)]), np.zeros((1, 17)), 1.0)
+    nearby = (model + 1e-3 * step for step in [*np.eye(17), *-np.eye(17), model, -model])
+    lowest = min(brute_force.svm_objective(signed, other) for other in nearby)
+    assert brute_force.svm_objective(signed, model) <= lowest
+
+
 @generated
 @given(seeds, st.integers(1, 300), st.integers(1, 12), st.sampled_from([1, 2, 50]))
 def test_best_matches_equal_a_full_sort(seed, n_candidates, k, spread):
