@@ -69,7 +69,7 @@ class SvmFit:
 
 
 def training_blocks(points: DataFrame, n_features: int) -> AbstractContextManager[GroupedDesign]:
-    return grouped_design(signed_design(points), BLOCK, n_features + 1)
+    return grouped_design(signed_design(points, n_features), BLOCK, n_features + 1)
 
 
 def fit_block_svms(

@@ -18,7 +18,7 @@ from rankmargin.functions.hashing import bucket
 from rankmargin.functions.vectors import entries, vector_literal
 from rankmargin.kernels.arrays import padded_groups, runs, to_lists, to_matrix, to_vector
 from rankmargin.operators.factors import FactorModel
-from rankmargin.operators.ratings import observed_cells
+from rankmargin.operators.ratings import checked_ratings, observed_cells
 from rankmargin.plans.frames import small_frame
 from rankmargin.plans.sizing import broadcast_if_small, task_count
 from rankmargin.plans.workspace import cached, checkpoint, checkpoint_counted, checkpoint_with
@@ -164,8 +164,8 @@ def fold_in_users(cells: DataFrame, model: FactorModel, reg: float = 0.02) -> Da
 
 def _numbered(ratings: DataFrame) -> tuple[DataFrame, int]:
     """Saves the ratings with a ``serial``, by which even identical rows can be spread out."""
-    columns = ["item_id", "user_id", "rating", "monotonically_increasing_id() AS serial"]
-    return checkpoint_counted(ratings.selectExpr(*columns))
+    serial = F.monotonically_increasing_id()
+    return checkpoint_counted(checked_ratings(ratings).withColumn("serial", serial))
 
 
 def _solve_tile(ratings: pa.Table, given: pa.Table, rank: int, penalty: Penalty) -> pa.Table:

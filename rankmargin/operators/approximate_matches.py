@@ -36,12 +36,14 @@ from rankmargin.plans.sizing import broadcast_if_small, task_count
 from rankmargin.plans.workspace import checkpoint, checkpoint_with
 
 QUERIES_PER_CLUSTER = 200
-MOST_CLUSTERS = 8192
+MOST_CLUSTERS = 32_768
 TRAINING_QUERIES_PER_CLUSTER = 30
 CLUSTERING_PASSES = 4
 TRIAL_QUERIES = 600
 CANDIDATE_SAMPLE = 8192
-SHORTLISTED_PER_BLOCK = 500_000
+# Blocks are larger than in the exact search, because a vector does far less work for its journey.
+CLUSTERED_PER_BLOCK = 400_000
+SHORTLISTED_PER_BLOCK = 800_000
 ROWS_PER_PRODUCT = 256
 
 
@@ -133,11 +135,22 @@ def _cluster(queries: Vectors, width: int, seed: int) -> tuple[np.ndarray, np.nd
         totals = sum_over(training, (len(centroids), width + 1), accumulate, tasks)
         totals = totals[totals[:, -1] > 0]
         centroids = _unit(totals[:, :-1])
-    return centroids, totals[:, -1]
+    order = _by_closeness(centroids, np.arange(len(centroids)))
+    return centroids[order], totals[order, -1]
+
+
+def _by_closeness(centroids: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Orders centroids by repeated halving, so that one block's shortlists overlap."""
+    if len(members) <= 2:
+        return members
+    spread = centroids[members] - centroids[members].mean(axis=0)
+    widest_axis = np.linalg.eigh(spread.T @ spread).eigenvectors[:, -1]
+    halves = np.array_split(members[np.argsort(spread @ widest_axis)], 2)
+    return np.concatenate([_by_closeness(centroids, half) for half in halves])
 
 
 def _search_shortlists(search: Search, shortlists: Shortlists, k: int) -> DataFrame:
-    down = task_count(search.queries.rows.sparkSession, search.queries.count, QUERIES_PER_BLOCK)
+    down = task_count(search.queries.rows.sparkSession, search.queries.count, CLUSTERED_PER_BLOCK)
     clusters_per_block = np.bincount(_block_at(shortlists.edges, down)).max() + 1
     shortlisted = search.candidates.count * min(1, shortlists.share * clusters_per_block)
     across = ceil(shortlisted / SHORTLISTED_PER_BLOCK)
@@ -182,12 +195,12 @@ def _route_candidates(
     """Sends a candidate once to each query block in which some cluster shortlists it."""
     centroids, floors, edges, _ = shortlists
     first = np.searchsorted(_block_at(edges[1:], blocks), np.arange(blocks))
-    end = np.searchsorted(_block_at(edges[:-1], blocks), np.arange(blocks), side="right")
+    last = np.searchsorted(_block_at(edges[:-1], blocks), np.arange(blocks), side="right") - 1
     for batch in batches:
         vectors = to_matrix(batch["factors"], centroids.shape[1])
         for rows in _chunks(vectors):
             listed = centroids @ vectors[rows].T >= floors[:, None]
-            block, row = np.nonzero([listed[a:b].any(axis=0) for a, b in zip(first, end)])
+            block, row = np.nonzero(np.logical_or.reduceat(listed, first) | listed[last])
             yield batch.take(rows.start + row).append_column("block", pa.array(block))
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 
 from rankmargin.kernels.arrays import to_matrix, to_vector
 from rankmargin.operators.linear_models import of_width
-from rankmargin.operators.packed_rows import PackedRows, packed_rows
-from rankmargin.operators.points import signed_design
+from rankmargin.operators.packed_rows import PackedRows, packed_points
 from rankmargin.plans.frames import in_pages, small_frame
 
 SCHEMA = "model_id bigint, n_rows bigint, slope double, intercept double, loss double"
@@ -28,7 +27,7 @@ def calibrate(points: DataFrame, models: DataFrame, n_features: int) -> DataFram
     """
     spark, models = points.sparkSession, of_width(models, n_features)
     tables = [small_frame(spark, [], SCHEMA)]
-    with packed_rows(signed_design(points), n_features + 1) as rows:
+    with packed_points(points, n_features) as rows:
         for page in in_pages(models, models.count(), "model_id", MODELS_AT_ONCE):
             thetas = np.c_[to_matrix(page["weights"], n_features), to_vector(page["bias"])]
             table = [

@@ -104,9 +104,8 @@ def score_in_service(points: DataFrame, models: DataFrame, width: int) -> DataFr
         starts = models.select(F.expr("active_from AS seen_at"), start.alias("start"))
         timeline = seen.unionByName(starts, allowMissingColumns=True)
         order = ["seen_at", F.isnull("start")]
-        served = with_running(
-            timeline, [], order, newest=running_max("start")
-        ).where("start IS NULL")
+        timeline = with_running(timeline, [], order, newest=running_max("start"))
+        served = timeline.where("start IS NULL")
     return (
         served.select(*points.columns, "newest.model_id")
         .join(models, "model_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rankmargin.operators.als import Penalty, fit_als
 from rankmargin.operators.factors import DEFAULT_SEED, FactorModel, predict_ratings, random_factors
-from rankmargin.operators.ratings import to_cells
+from rankmargin.operators.ratings import checked_ratings, to_cells
 from rankmargin.operators.row_space import Block, RowSpace, orient, row_space
 from rankmargin.plans.workspace import checkpoint, checkpoint_with
 
@@ -48,7 +48,7 @@ def fit_offsets(ratings: DataFrame, ridge: float = 5.0, tolerance: float = 1e-3)
     normal equations, and the rest is solved by conjugate gradients; alternating the two sides
     instead would need more passes the more ratings each id has.
     """
-    oriented = orient(to_cells(ratings))
+    oriented = orient(to_cells(checked_ratings(ratings)))
     cells = oriented.cells
     sides = f"stack(2, '{oriented.row_side}', row, '{oriented.col_side}', col) AS (side, id)"
     totals, figures = checkpoint_with(
@@ -107,7 +107,7 @@ def fit_offsets_and_factors(
     The factors pay the same penalty however few ratings they have, so light raters stay close to
     the baseline instead of being overfitted.
     """
-    ratings = checkpoint(ratings.select("item_id", "user_id", "rating"))
+    ratings = checkpoint(checked_ratings(ratings))
     baseline = fit_offsets(ratings, tolerance=0.05)
     residuals = baseline.predict(ratings).withColumn("rating", F.expr("rating - prediction"))
     centered = F.transform(random_factors(rank, seed), lambda value: value - 0.5)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rankmargin.functions.hashing import remainder
 from rankmargin.kernels.sgd import ConstantRule, DecayingRule, Rule
 from rankmargin.operators.factors import FactorModel, with_known_ids
-from rankmargin.operators.ratings import observed_cells, rating_counts, to_cells
+from rankmargin.operators.ratings import checked_ratings, observed_cells, rating_counts, to_cells
 from rankmargin.operators.sgd_tiles import (
     PASSES_PER_CHECKPOINT,
     MatrixSize,
@@ -99,7 +99,7 @@ def ordered_visits(
     not need ratings ``numbered`` within their block, which saves a sort.
     """
     ahead = remainder(num_blocks, "user_id") - remainder(num_blocks, "item_id")
-    rows = with_known_ids(ratings, model).select(
+    rows = with_known_ids(checked_ratings(ratings), model).select(
         "item_id",
         "user_id",
         "rating",

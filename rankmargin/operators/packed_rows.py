@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.kernels.arrays import from_binary, runs, to_matrix, to_vector
+from rankmargin.operators.points import signed_design
 from rankmargin.plans.reduce import sum_over
 from rankmargin.plans.sizing import task_count
 from rankmargin.plans.workspace import cached, checkpoint_with
@@ -44,7 +45,7 @@ class PackedRows:
 
 
 @contextmanager
-def packed_rows(design: DataFrame, width: int, tag: str = "0") -> Iterator[PackedRows]:
+def packed_rows(design: DataFrame, width: int, tag: str) -> Iterator[PackedRows]:
     """Packs the column ``a`` and spreads the chunks evenly, however the tags are distributed."""
     chunks, figures = checkpoint_with(
         design.selectExpr(f"bigint({tag}) AS tag", "a").mapInArrow(
@@ -58,6 +59,13 @@ def packed_rows(design: DataFrame, width: int, tag: str = "0") -> Iterator[Packe
         yield PackedRows(chunks, count, width, tasks)
 
 
+def packed_points(
+    points: DataFrame, n_features: int, tag: str = "0"
+) -> AbstractContextManager[PackedRows]:
+    """The packed signed design of labelled points; ``tag`` is SQL over their other columns."""
+    return packed_rows(signed_design(points, n_features), n_features + 1, tag)
+
+
 def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         batch = batch.sort_by("tag")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.hashing import bucket
 from rankmargin.functions.vectors import all_finite, is_vector
+from rankmargin.plans.frames import fail_on
 from rankmargin.plans.workspace import checkpoint, checkpoint_with
 
 BLOCK = ["shard_id", "label"]
@@ -32,11 +33,14 @@ def usable_points(points: DataFrame, width: int) -> DataFrame:
     return points.where("label IN (1D, -1D)").where(is_vector("features", width))
 
 
-def signed_design(points: DataFrame) -> DataFrame:
+def signed_design(points: DataFrame, width: int) -> DataFrame:
     """Replaces ``features`` by ``a = -label * (features, 1)``.
 
     A model ``theta``, with its bias last, then has the hinge loss ``max(0, a . theta + 1)``.
+    A point that ``usable_points`` would leave out fails the job with its reason.
     """
+    message = "Unusable point (%s) with label %s; select rows with usable_points"
+    points = fail_on(points, point_problem(width), message, "label")
     row = F.expr("transform(array_append(features, 1D), value -> -label * value)")
     return points.withColumn("a", row).drop("features")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.hashing import bucket
 from rankmargin.functions.vectors import is_finite
+from rankmargin.plans.frames import fail_on
 
 _OBSERVED = {"nonzero": "rating != 0", "positive": "rating > 0"}
 
@@ -22,13 +23,23 @@ def usable_ratings(ratings: DataFrame) -> DataFrame:
 
 def unusable_ratings(ratings: DataFrame) -> DataFrame:
     """All other rows, each with a ``reason``."""
-    reason = (
+    return ratings.withColumn("reason", _problem()).where("reason IS NOT NULL")
+
+
+def checked_ratings(ratings: DataFrame) -> DataFrame:
+    """Just the ids and the rating, for a trainer: an unusable row fails the job with its reason."""
+    message = "Unusable rating (%s) of item %s by user %s; select rows with usable_ratings"
+    checked = fail_on(ratings, _problem(), message, "item_id", "user_id")
+    return checked.select("item_id", "user_id", "rating")
+
+
+def _problem() -> Column:
+    return (
         F.when(F.isnull("item_id"), "no_item")
         .when(F.isnull("user_id"), "no_user")
         .when(F.isnull("rating"), "no_rating")
         .when(~is_finite("rating"), "not_finite")
     )
-    return ratings.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
 def to_cells(ratings: DataFrame) -> DataFrame:

@@ -95,9 +95,8 @@ class GroupedDesign:
         ]
         solutions = solve(self.large, problems, tolerance)
         models = np.array([solution.x for solution in solutions]).reshape(centers.shape)
-        return _with_models(
-            groups, models, np.array([solution.hinge for solution in solutions]), rho
-        )
+        losses = np.array([solution.hinge for solution in solutions])
+        return _with_models(groups, models, losses, rho)
 
 
 @contextmanager

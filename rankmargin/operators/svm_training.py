@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import vector_literal
 from rankmargin.operators.linear_models import PREDICTION, score
-from rankmargin.operators.packed_rows import PackedRows, packed_rows
+from rankmargin.operators.packed_rows import PackedRows, packed_points
 from rankmargin.operators.points import signed_design
 from rankmargin.operators.svm_groups import grouped_design
 from rankmargin.operators.svm_newton import Problem, Solution, solve
@@ -35,7 +35,7 @@ def fit_svm(
     points: DataFrame, n_features: int, lam: float = 1.0, tolerance: float = TOLERANCE
 ) -> tuple[Solution, int]:
     """The model for all points, and their number."""
-    with packed_rows(signed_design(points), n_features + 1) as rows:
+    with packed_points(points, n_features) as rows:
         return solve(rows, [Problem.standard(rows.width, lam)], tolerance)[0], rows.count
 
 
@@ -43,7 +43,7 @@ def lambda_path(
     points: DataFrame, n_features: int, lams: Sequence[float], tolerance: float = TOLERANCE
 ) -> DataFrame:
     """A model for each penalty strength, with its accuracy on the training points."""
-    with packed_rows(signed_design(points), n_features + 1) as rows:
+    with packed_points(points, n_features) as rows:
         solutions = solve(rows, [Problem.standard(rows.width, lam) for lam in lams], tolerance)
         (correct,), _ = _count_correct(rows, solutions, n_tags=1)
     table = [
@@ -66,7 +66,7 @@ def cross_validate(
     Folds are remainders of ``shard_id``, so no source is both trained and tested on.
     """
     runs = list(product(lams, range(folds)))
-    with packed_rows(signed_design(points), n_features + 1, f"pmod(shard_id, {folds})") as rows:
+    with packed_points(points, n_features, f"pmod(shard_id, {folds})") as rows:
         problems = [Problem.standard(rows.width, lam, tag=fold, inside=0) for lam, fold in runs]
         solutions = solve(rows, problems, tolerance)
         correct, sizes = _count_correct(rows, solutions, folds)
@@ -86,7 +86,8 @@ def cross_validate(
 
 def fit_per_shard(points: DataFrame, n_features: int, lam: float = 1.0) -> DataFrame:
     """An independent model for every shard, with its accuracy on that shard."""
-    with grouped_design(signed_design(points), ["shard_id"], n_features + 1) as shards:
+    design = signed_design(points, n_features)
+    with grouped_design(design, ["shard_id"], n_features + 1) as shards:
         centers = shards.groups.withColumn("center", vector_literal(np.zeros(shards.width)))
         models = checkpoint(
             shards.fit(centers, 1 / lam, TOLERANCE).selectExpr(
@@ -111,10 +112,10 @@ def one_vs_rest(
     spark = points.sparkSession
     schema = f"label int, n_rows bigint, n_positive bigint, {_MODEL}"
     # The rows are packed once, all as negatives; each class's problem flips its own.
-    negatives = signed_design(points.selectExpr("features", "label AS class", "-1D AS label"))
+    negatives = points.selectExpr("features", "label AS class", "-1D AS label")
     tables = [small_frame(spark, [], schema)]
     classes, n_classes = checkpoint_counted(points.groupBy("label").count())
-    with packed_rows(negatives, n_features + 1, "class") as rows:
+    with packed_points(negatives, n_features, "class") as rows:
         for page in in_pages(classes, n_classes, "label", CLASSES_AT_ONCE):
             labels, counts = page["label"].to_pylist(), page["count"].to_pylist()
             problems = [Problem.standard(rows.width, lam, tag=label, inside=-1) for label in labels]
@@ -134,7 +135,7 @@ def subgradient_descent(
     The pass that measures a model also gives its subgradient.
     """
     theta, history = np.zeros(n_features + 1), []
-    with packed_rows(signed_design(points), n_features + 1) as rows:
+    with packed_points(points, n_features) as rows:
 
         def accumulate(total: np.ndarray, tag: int, chunk: np.ndarray) -> None:
             losses = np.maximum(chunk @ theta + 1, 0)

@@ -22,6 +22,15 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def fail_on(rows: DataFrame, reason: Column, message: str, *details: str) -> DataFrame:
+    """The same rows, but computing them fails at the first whose ``reason`` is not null.
+
+    The error is ``message`` with the reason and the ``details`` columns in place of each ``%s``.
+    """
+    failure = F.raise_error(F.format_string(message, reason, *details))
+    return rows.where(F.when(reason.isNull(), True).otherwise(failure))
+
+
 def in_pages(rows: DataFrame, count: int, key: str, page_size: int) -> Iterator[pa.Table]:
     """Fetches all ``count`` rows, about ``page_size`` at a time, by a hash of their unique key."""
     pages = ceil(count / page_size)

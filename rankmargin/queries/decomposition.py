@@ -47,6 +47,5 @@ def svd_rank_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _by_component(vectors: DataFrame, result: svd.Svd, *keys: str) -> DataFrame:
     sigma = F.element_at(vector_literal(result.sigma), F.col("pos")).alias("sigma")
-    return entries(vectors, "factors", *keys).select(
-        *keys, F.expr("pos AS component"), sigma, "value"
-    )
+    rows = entries(vectors, "factors", *keys)
+    return rows.select(*keys, F.expr("pos AS component"), sigma, "value")

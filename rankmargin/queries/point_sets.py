@@ -49,7 +49,7 @@ def signed_design_blocks(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stores and returns each usable point with its label and bias folded into one row."""
-    design = points.signed_design(labelled_points(spark, data_dir)).drop("seen_at")
+    design = points.signed_design(labelled_points(spark, data_dir), POINT_FEATURES).drop("seen_at")
     # Sorting keeps each block's rows together in a file without gathering any block in one task.
     by_block = design.sortWithinPartitions(points.BLOCK)
     return write_table(by_block, output or new_folder(spark, "design"))

@@ -31,9 +31,8 @@ def largest_by(version: str, *keys: str) -> Merge:
 
     def merge(rows: DataFrame) -> DataFrame:
         others = F.struct(*(name for name in rows.columns if name not in keys))
-        return rows.groupBy(*keys).agg(
-            F.max_by(others, version).alias("row")
-        ).select(*keys, "row.*")
+        largest = F.max_by(others, version).alias("largest")
+        return rows.groupBy(*keys).agg(largest).select(*keys, "largest.*")
 
     return merge
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.text import parse_numbers, strip_blanks
 from rankmargin.functions.vectors import all_finite
-from rankmargin.plans.frames import with_columns_once
+from rankmargin.plans.frames import fail_on, with_columns_once
 from rankmargin.sources.tables import Screened, read_lines, write_screened
 
 
@@ -40,8 +40,8 @@ def read_labeled_points(spark: SparkSession, path: str, sep: str = " ") -> DataF
     ``point_id`` is a hash of the line: stable, and shared by repeated lines.
     """
     parsed = parse_point_lines(read_lines(spark, path), sep)
-    message = "format_string('Malformed point (%s) in %s: %s', reason, file_name, line)"
-    checked = parsed.where(f"if(reason IS NULL, true, raise_error({message}))")
+    message = "Malformed point (%s) in %s: %s"
+    checked = fail_on(parsed, F.col("reason"), message, "file_name", "line")
     return checked.select(F.xxhash64("line").alias("point_id"), "features", "label")
 
 

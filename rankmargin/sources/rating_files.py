@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.text import parse_id, parse_number, strip_blanks
 from rankmargin.functions.vectors import is_finite
-from rankmargin.plans.frames import with_columns_once
+from rankmargin.plans.frames import fail_on, with_columns_once
 from rankmargin.sources.tables import Screened, read_lines, write_screened
 
 RATING_COLUMNS = ["item_id", "user_id", "rating"]
@@ -44,8 +44,8 @@ def parse_rating_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
 def read_ratings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """The ratings in the files. Reading fails at the first malformed line, and quotes it."""
     parsed = parse_rating_lines(read_lines(spark, path), sep)
-    message = "format_string('Malformed rating (%s) in %s: %s', reason, file_name, line)"
-    return parsed.where(f"if(reason IS NULL, true, raise_error({message}))").select(RATING_COLUMNS)
+    message = "Malformed rating (%s) in %s: %s"
+    return fail_on(parsed, F.col("reason"), message, "file_name", "line").select(RATING_COLUMNS)
 
 
 def load_ratings(spark: SparkSession, path: str, output: str, sep: str = ",") -> Screened:

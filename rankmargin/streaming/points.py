@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmargin.operators.linear_models import model_table, score_points
-from rankmargin.operators.packed_rows import packed_rows
-from rankmargin.operators.points import point_problem, signed_design, usable_points
+from rankmargin.operators.packed_rows import packed_points
+from rankmargin.operators.points import point_problem, usable_points
 from rankmargin.operators.svm_newton import Problem, curvature, solve
 from rankmargin.plans.workspace import checkpoint
 from rankmargin.sources.incremental import largest_by, sum_by
@@ -79,14 +79,14 @@ class SvmLearner(BatchJob):
         self.n_features, self.lam = n_features, lam
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return signed_design(usable_points(stream, self.n_features)).select("a")
+        return usable_points(stream, self.n_features).select("features", "label")
 
     def commit(self, batch: DataFrame, number: int) -> None:
         past = self.tables.facts()
         problem = Problem.standard(self.n_features + 1, self.lam)
         if past:
             problem = Problem(np.array(past["theta"]), np.array(past["penalty"]))
-        with packed_rows(batch, self.n_features + 1) as rows:
+        with packed_points(batch, self.n_features) as rows:
             theta = solve(rows, [problem], tolerance=0.02)[0].x
             penalty = problem.penalty + curvature(rows, theta)
         n_rows = past.get("n_rows", 0) + rows.count

@@ -1,15 +1,16 @@
 """Block fits, the consensus update, and whole ADMM runs."""
 
-from math import sqrt
+from math import nan, sqrt
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from rankmargin.operators import svm_groups
-from rankmargin.operators.admm import fit_svm_admm, sweep_rho
+from rankmargin.operators.admm import fit_svm_admm, iterate_admm, sweep_rho, training_blocks
 from rankmargin.operators.consensus import AdmmSettings
 from rankmargin.operators.linear_models import classify, decision_boundary, model_table
 from rankmargin.operators.points import assign_blocks
@@ -149,6 +150,23 @@ def test_dealt_shards_are_even_and_lose_no_point(spark, tables):
     assert list(shards.n_rows) == pytest.approx([len(labels) / 5] * 5, abs=2 * sqrt(len(labels)))
 
 
+def test_losing_the_cached_points_changes_nothing(spark, built):
+    expected = brute_force.admm(brute_force.Points(built).blocks(), {}, np.zeros(17), 2)
+    with training_blocks(labelled_points(spark, built.folder), 16) as blocks:
+        for figures, step in zip(expected, iterate_admm(blocks, AdmmSettings())):
+            spark.catalog.clearCache()
+            assert step.consensus_objective(blocks) == pytest.approx(figures["objective"])
+
+
+@pytest.mark.parametrize(
+    "point, reason",
+    [((0, [1, 2], 1), "wrong_width"), ((0, [nan], 1), "not_finite"), ((0, [1], 0), "bad_label")],
+)
+def test_an_unusable_point_fails_training_with_its_reason(spark, point, reason):
+    with pytest.raises(PySparkException, match=rf"Unusable point \({reason}\)"):
+        fit_svm_admm(points_frame(spark, [*TWO_POINTS, point]), 1)
+
+
 def test_training_fails_clearly(spark):
     with pytest.raises(ValueError, match="no points"):
         fit_svm_admm(points_frame(spark, []), 1)

@@ -78,6 +78,7 @@ def test_approximate_neighbours(spark, tables):
 @pytest.fixture
 def crowd(monkeypatch):
     """Enough users for shortlists to be used; a third of them are equal and some are zero."""
+    monkeypatch.setattr(approximate_matches, "CLUSTERED_PER_BLOCK", 250)
     monkeypatch.setattr(approximate_matches, "SHORTLISTED_PER_BLOCK", 400)
     vectors = np.rint(np.random.default_rng(1).standard_normal((3000, 6)) * 256) / 256
     vectors[::3], vectors[1:60:3] = vectors[0], 0
