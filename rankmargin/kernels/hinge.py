@@ -8,6 +8,10 @@ from rankmargin.kernels.arrays import padded_groups
 
 RELATIVE_GAP = 1e-12
 MAX_STEPS = 200
+# A single-label group with more rows than this is first tried on its worst rows alone.
+SCREENED_FROM = 4096
+# Scaling a model by this lifts the rows that lie on its margin clear of rounding error.
+CLEARANCE = 1 + 1e-9
 
 
 def fit_groups(
@@ -22,11 +26,24 @@ def fit_groups(
     for groups, index, mask in padded_groups(counts):
         # An all-zero row costs the same under every model, so padding does not move the optimum.
         design = rows[index] * mask[..., None]
-        models[groups] = _interior_point(design, centers[groups], rho)
+        if len(groups) == 1 and mask.size > SCREENED_FROM and np.ptp(rows[index, -1]) == 0:
+            models[groups] = _screened(design[0], centers[groups[0]], rho)
+        else:
+            models[groups] = _interior_point(design, centers[groups], rho)
         losses[groups] = (np.maximum(_times(design, models[groups]) + 1, 0) * mask).sum(axis=1)
     return models, losses
 
 
+def _screened(rows: np.ndarray, center: np.ndarray, rho: float) -> np.ndarray:
+    """Fits a doubling set of the worst rows, until all others are free of loss."""
+    x, is_kept, more = center, np.zeros(len(rows), bool), 256
+    while (excess := np.where(is_kept, -np.inf, rows @ x + 1)).max() > 0:
+        is_kept[np.argpartition(-excess, min(more, len(rows) - 1))[:more]] = True
+        x = CLEARANCE * _interior_point(rows[None, is_kept], center[None], rho)[0]
+        more *= 2
+    return x
+
+
 def _interior_point(design: np.ndarray, centers: np.ndarray, rho: float) -> np.ndarray:
     """Mehrotra's predictor-corrector method on a stack of equally long problems.
 

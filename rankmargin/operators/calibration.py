@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from rankmargin.kernels.arrays import to_matrix, to_vector
 from rankmargin.operators.linear_models import of_width
-from rankmargin.operators.packed_rows import PackedRows, packed_points
+from rankmargin.operators.packed_rows import Chunk, PackedRows, packed_points
 from rankmargin.plans.frames import in_pages, small_frame
 
 SCHEMA = "model_id bigint, n_rows bigint, slope double, intercept double, loss double"
@@ -61,8 +61,8 @@ def _fit(rows: PackedRows, thetas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _evaluate(rows: PackedRows, thetas: np.ndarray, curves: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each curve's penalized loss, gradient and Hessian."""
 
-    def accumulate(total: np.ndarray, tag: int, chunk: np.ndarray) -> None:
-        labels, margins = -chunk[:, -1], -thetas @ chunk.T
+    def accumulate(total: np.ndarray, chunk: Chunk) -> None:
+        labels, margins = -chunk.rows[:, -1], -thetas @ chunk.rows.T
         logits = curves[:, :1] * margins + curves[:, 1:] * labels
         small = np.exp(-np.abs(logits))
         miss = np.where(logits > 0, small, 1) / (1 + small)

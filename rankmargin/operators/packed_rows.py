@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,22 @@ ROWS_PER_CHUNK = 2048
 NUMBERS_PER_TASK = 16_000_000
 
 
+class Chunk(NamedTuple):
+    """Some rows that have the same ``tag``. No two chunks have the same ``serial``."""
+
+    tag: int
+    serial: int
+    rows: np.ndarray
+
+
+def chunks_of(batch: pa.RecordBatch, width: int) -> Iterator[Chunk]:
+    for tag, serial, numbers in zip(batch["tag"], batch["serial"], batch["numbers"]):
+        yield Chunk(tag.as_py(), serial.as_py(), from_binary(numbers).reshape(-1, width))
+
+
 @dataclass(frozen=True)
 class PackedRows:
-    """Rows of ``width`` numbers. All rows of a chunk have the same integer tag."""
+    """``count`` rows of ``width`` numbers, as a cached table of chunks in ``tasks`` partitions."""
 
     chunks: DataFrame
     count: int
@@ -32,14 +46,14 @@ class PackedRows:
     tasks: int
 
     def total(
-        self, shape: tuple[int, ...], accumulate: Callable[[np.ndarray, int, np.ndarray], None]
+        self, shape: tuple[int, ...], accumulate: Callable[[np.ndarray, Chunk], None]
     ) -> np.ndarray:
-        """Calls ``accumulate(total, tag, rows)`` on each chunk, in one pass without a shuffle."""
+        """Calls ``accumulate(total, chunk)`` on each chunk, in one pass without a shuffle."""
         width = self.width
 
         def each_chunk(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            for tag, numbers in zip(batch["tag"].to_pylist(), batch["numbers"]):
-                accumulate(total, tag, from_binary(numbers).reshape(-1, width))
+            for chunk in chunks_of(batch, width):
+                accumulate(total, chunk)
 
         return sum_over(self.chunks, shape, each_chunk, self.tasks)
 
@@ -47,10 +61,10 @@ class PackedRows:
 @contextmanager
 def packed_rows(design: DataFrame, width: int, tag: str) -> Iterator[PackedRows]:
     """Packs the column ``a`` and spreads the chunks evenly, however the tags are distributed."""
+    tagged = design.selectExpr(f"bigint({tag}) AS tag", "a")
+    chunks = tagged.mapInArrow(partial(_pack, width=width), "tag bigint, numbers binary")
     chunks, figures = checkpoint_with(
-        design.selectExpr(f"bigint({tag}) AS tag", "a").mapInArrow(
-            partial(_pack, width=width), "tag bigint, numbers binary"
-        ),
+        chunks.withColumn("serial", F.monotonically_increasing_id()),
         size=F.expr("coalesce(sum(length(numbers)), 0)"),
     )
     count = figures["size"] // (8 * width)

@@ -1,7 +1,8 @@
 """One linear SVM for each group of rows, for any number of groups of any size.
 
 Ordinary groups are hashed into bins, and a task solves a bin's groups together. A group too large
-for a task is never gathered: its rows stay spread out and ``svm_newton`` solves it in passes.
+for a task is never gathered: its rows stay spread out and it is solved in passes, by
+``svm_working_set`` if few of them matter and otherwise by ``svm_newton``.
 """
 
 from __future__ import annotations
@@ -18,16 +19,17 @@ from pyspark.sql import functions as F
 from rankmargin.functions.hashing import bucket
 from rankmargin.kernels.arrays import to_lists, to_matrix, to_vector
 from rankmargin.kernels.hinge import fit_groups
-from rankmargin.operators.packed_rows import PackedRows, packed_rows
+from rankmargin.operators.packed_rows import Chunk, PackedRows, packed_rows
 from rankmargin.operators.svm_newton import Problem, solve
+from rankmargin.operators.svm_working_set import fit_by_working_set
 from rankmargin.plans.frames import in_pages
 from rankmargin.plans.reduce import sum_over
 from rankmargin.plans.sizing import broadcast_if_small, task_count
 from rankmargin.plans.workspace import cached, checkpoint, checkpoint_with
 
-NUMBERS_PER_BIN = 4_000_000
+NUMBERS_PER_BIN = 2_000_000
 # A group with more numbers than this is large.
-NUMBERS_PER_GROUP = 4_000_000
+NUMBERS_PER_GROUP = 2_000_000
 LARGE_GROUPS_AT_ONCE = 2048
 
 
@@ -78,25 +80,27 @@ class GroupedDesign:
         """The hinge loss of one model over all rows."""
         width = self.width
 
-        def add_rows(total: np.ndarray, tag: int | None, rows: np.ndarray) -> None:
-            total += np.maximum(rows @ model + 1, 0).sum()
-
         def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            add_rows(total, None, to_matrix(batch["a"], width))
+            total += np.maximum(to_matrix(batch["a"], width) @ model + 1, 0).sum()
+
+        def add_chunk(total: np.ndarray, chunk: Chunk) -> None:
+            total += np.maximum(chunk.rows @ model + 1, 0).sum()
 
         total = sum_over(self.binned.select("a"), (1,), add_batch, self.bins)
-        return (total + self.large.total((1,), add_rows) if self.large else total).item()
+        return (total + self.large.total((1,), add_chunk) if self.large else total).item()
 
     def _fit_large(self, groups: pa.Table, rho: float, tolerance: float) -> pa.Table:
-        centers, penalty = to_matrix(groups["center"], self.width), rho * np.eye(self.width)
+        centers = dict(zip(groups["tag"].to_pylist(), to_matrix(groups["center"], self.width)))
+        fits = fit_by_working_set(self.large, centers, rho, tolerance)
         problems = [
-            Problem(center, penalty, tag, outside=0)
-            for center, tag in zip(centers, groups["tag"].to_pylist())
+            Problem(center, rho * np.eye(self.width), tag, outside=0)
+            for tag, center in centers.items()
+            if tag not in fits
         ]
-        solutions = solve(self.large, problems, tolerance)
-        models = np.array([solution.x for solution in solutions]).reshape(centers.shape)
-        losses = np.array([solution.hinge for solution in solutions])
-        return _with_models(groups, models, losses, rho)
+        for problem, solution in zip(problems, solve(self.large, problems, tolerance)):
+            fits[problem.tag] = solution.x, solution.hinge
+        models = np.array([fits[tag][0] for tag in centers]).reshape(-1, self.width)
+        return _with_models(groups, models, np.array([fits[tag][1] for tag in centers]), rho)
 
 
 @contextmanager

@@ -2,7 +2,7 @@
 
 One pass over the rows advances all problems by a step, and only gradients and curvature matrices
 leave the executors. The smoothing is narrowed until the duality gap proves the requested accuracy:
-about ten passes for 0.1%, whatever the number of rows.
+about ten passes for 0.1% when the classes overlap, whatever the number of rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from rankmargin.kernels.hinge import smoothed_sums
-from rankmargin.operators.packed_rows import PackedRows
+from rankmargin.operators.packed_rows import Chunk, PackedRows
 
 MAX_PASSES = 300
 NARROWING = 0.2
@@ -61,10 +61,10 @@ def solve(rows: PackedRows, problems: Sequence[Problem], tolerance: float) -> li
         signs = [search.problem[2:] for search in active]
         paths = [(np.array(search.path), np.array(search.widths)) for search in active]
 
-        def accumulate(total: np.ndarray, tag: int, chunk: np.ndarray) -> None:
+        def accumulate(total: np.ndarray, chunk: Chunk) -> None:
             for sums, (own_tag, inside, outside), path in zip(total, signs, paths):
-                if sign := inside if tag == own_tag else outside:
-                    sums += smoothed_sums(chunk if sign == 1 else -chunk, *path)
+                if sign := inside if chunk.tag == own_tag else outside:
+                    sums += smoothed_sums(chunk.rows if sign == 1 else -chunk.rows, *path)
 
         for search, sums in zip(active, rows.total((len(active), size), accumulate)):
             search.advance(sums)
@@ -74,8 +74,9 @@ def solve(rows: PackedRows, problems: Sequence[Problem], tolerance: float) -> li
 def curvature(rows: PackedRows, x: np.ndarray, smoothing: float = 0.3) -> np.ndarray:
     """The Hessian of the rows' smoothed hinge loss at a model."""
 
-    def accumulate(total: np.ndarray, tag: int, chunk: np.ndarray) -> None:
-        total += (chunk.T * smoothing**2 / (2 * np.hypot(chunk @ x + 1, smoothing) ** 3)) @ chunk
+    def accumulate(total: np.ndarray, chunk: Chunk) -> None:
+        weights = smoothing**2 / (2 * np.hypot(chunk.rows @ x + 1, smoothing) ** 3)
+        total += (chunk.rows.T * weights) @ chunk.rows
 
     return rows.total((rows.width, rows.width), accumulate)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import vector_literal
 from rankmargin.operators.linear_models import PREDICTION, score
-from rankmargin.operators.packed_rows import PackedRows, packed_points
+from rankmargin.operators.packed_rows import Chunk, PackedRows, packed_points
 from rankmargin.operators.points import signed_design
 from rankmargin.operators.svm_groups import grouped_design
 from rankmargin.operators.svm_newton import Problem, Solution, solve
@@ -137,10 +137,10 @@ def subgradient_descent(
     theta, history = np.zeros(n_features + 1), []
     with packed_points(points, n_features) as rows:
 
-        def accumulate(total: np.ndarray, tag: int, chunk: np.ndarray) -> None:
-            losses = np.maximum(chunk @ theta + 1, 0)
+        def accumulate(total: np.ndarray, chunk: Chunk) -> None:
+            losses = np.maximum(chunk.rows @ theta + 1, 0)
             total[:2] += losses.sum(), np.count_nonzero(losses)
-            total[2:] += np.sign(losses) @ chunk
+            total[2:] += np.sign(losses) @ chunk.rows
 
         for iteration in range(iterations + 1 if rows.count else 0):
             hinge, n_violators, *gradient = rows.total((rows.width + 2,), accumulate)
@@ -162,11 +162,11 @@ def _count_correct(
     """By tag: the rows that each model classifies as labelled, and all rows."""
     models = np.array([solution.x for solution in solutions])
 
-    def accumulate(total: np.ndarray, tag: int, chunk: np.ndarray) -> None:
-        margins = -models @ chunk.T
-        is_positive = chunk[:, -1] < 0
-        total[tag, :-1] += ((margins > 0) | ((margins == 0) & is_positive)).sum(axis=1)
-        total[tag, -1] += len(chunk)
+    def accumulate(total: np.ndarray, chunk: Chunk) -> None:
+        margins = -models @ chunk.rows.T
+        is_positive = chunk.rows[:, -1] < 0
+        total[chunk.tag, :-1] += ((margins > 0) | ((margins == 0) & is_positive)).sum(axis=1)
+        total[chunk.tag, -1] += len(chunk.rows)
 
     counts = rows.total((n_tags, len(models) + 1), accumulate).astype(np.int64)
     return counts[:, :-1].tolist(), counts[:, -1].tolist()

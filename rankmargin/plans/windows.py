@@ -51,23 +51,28 @@ def with_running(
     # Range bounds come from a sample, so the cut is saved before two branches rely on it.
     ranges, figures = checkpoint_with(ranges, count=F.expr("1 + coalesce(max(_range), 0)"))
     piece = [*keys, "_range"]
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    own = {name: result.aggregate(result.column).over(so_far) for name, result in results.items()}
+    by_range = ranges.repartitionById(figures["count"], "_range")
+    if figures["count"] == 1:
+        return by_range.withColumns(own).drop("_range")
+
+    # Only the first key of a range can continue an earlier one: at most one row per partition.
+    carried = F.broadcast(_carried_into(ranges, keys, results))
+    resumed = {name: result.resume(F.col(name), own[name]) for name, result in results.items()}
+    return by_range.join(carried, piece, "left").withColumns(resumed).drop("_range")
+
 
-    totals = ranges.groupBy(*piece).agg(
+def _carried_into(ranges: DataFrame, keys: Sequence[str], results: dict[str, Running]) -> DataFrame:
+    """For each key and range that has predecessors: the aggregates over those."""
+    totals = ranges.groupBy(*keys, "_range").agg(
         *(result.aggregate(result.column).alias(name) for name, result in results.items())
     )
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
-        *piece,
-        F.count("*").over(earlier).alias("_earlier_ranges"),
+        *keys,
+        "_range",
+        F.count("*").over(earlier).alias("_predecessors"),
         *(result.aggregate(name).over(earlier).alias(name) for name, result in results.items()),
     )
-    # Only the first key of a range can continue an earlier one: at most one row per partition.
-    carried = F.broadcast(carried.where("_earlier_ranges > 0").drop("_earlier_ranges"))
-
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    resumed = {
-        name: result.resume(F.col(name), result.aggregate(result.column).over(so_far))
-        for name, result in results.items()
-    }
-    ranges = ranges.repartitionById(figures["count"], "_range")
-    return ranges.join(carried, piece, "left").withColumns(resumed).drop("_range")
+    return carried.where("_predecessors > 0").drop("_predecessors")

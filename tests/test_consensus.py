@@ -9,7 +9,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from rankmargin.operators import svm_groups
+from rankmargin.operators import svm_groups, svm_working_set
 from rankmargin.operators.admm import fit_svm_admm, iterate_admm, sweep_rho, training_blocks
 from rankmargin.operators.consensus import AdmmSettings
 from rankmargin.operators.linear_models import classify, decision_boundary, model_table
@@ -80,7 +80,10 @@ def test_rho_sweep(spark, tables):
     assert_same_rows(svm_consensus.admm_rho_sweep(spark, tables.folder), expected, 1e-6)
 
 
-def test_consensus_with_a_block_too_large_for_a_task(spark, built, monkeypatch):
+@pytest.mark.parametrize("steps", [12, 0], ids=["working set", "newton"])
+def test_consensus_with_a_block_too_large_for_a_task(spark, built, monkeypatch, steps):
+    monkeypatch.setattr(svm_working_set, "ROWS_PER_STEP", 80)
+    monkeypatch.setattr(svm_working_set, "MAX_STEPS", steps)
     monkeypatch.setattr(svm_groups, "NUMBERS_PER_GROUP", 17 * 100)
     result = sweep_rho(labelled_points(spark, built.folder), 16, [1.0, 100.0], 3)
     assert_same_rows(result, swept(built, [1.0, 100.0], 3), 1e-5)

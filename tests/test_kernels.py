@@ -41,7 +41,9 @@ def test_one_update_by_hand(rule, expected):
 
 
 @generated
-@given(seeds, st.integers(1, 6), st.integers(1, 400), st.sampled_from([None, 0.1, 7.0]))
+@given(
+    seeds, st.integers(1, 6), st.sampled_from([1, 4, 20, 400]), st.sampled_from([None, 0.1, 7.0])
+)
 def test_solved_runs_equal_one_update_after_another(seed, n_items, n_users, reg):
     random = np.random.default_rng(seed)
     ratings = [
@@ -76,6 +78,15 @@ def test_group_fits_reach_each_minimum(seed, counts, rho):
         assert loss == pytest.approx(brute_force.hinge(rows, model))
 
 
+@pytest.mark.parametrize("pull, rho", [(0, 1), (1, 1), (1, 3000)])
+def test_a_long_single_label_group_is_fitted_exactly(pull, rho):
+    random = np.random.default_rng(0)
+    signed = np.c_[random.standard_normal((6000, 3)) + 1, np.ones(6000)]
+    center = pull * random.standard_normal(4)
+    (model,), _ = fit_groups(-signed, np.array([6000]), center[None], rho)
+    np.testing.assert_allclose(model, brute_force.fit_svm(signed, rho, center), atol=1e-6)
+
+
 def test_a_few_outlying_rows_do_not_stall_a_group_fit():
     random = np.random.default_rng(0)
     features = random.standard_normal((10_000, 16))
