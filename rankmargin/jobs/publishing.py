@@ -63,7 +63,7 @@ def refresh_and_publish(
     """Registers a retrained model, and publishes it if its validation error is lower.
 
     Training is alternating least squares with each vector tied to its stored value by ``ridge``,
-    so ids with few ratings move little and those with none stay compatible. Both models are judged
+    so ids with few ratings move little and those with none stay compatible. Both models are scored
     on the validation rows that the old one can predict. Returns the candidate with the verdict.
     """
     old = registry.current()

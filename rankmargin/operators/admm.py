@@ -23,6 +23,7 @@ from rankmargin.operators.points import BLOCK, signed_design
 from rankmargin.operators.svm_groups import GroupedDesign, grouped_design
 from rankmargin.plans.concurrency import in_parallel, measured
 from rankmargin.plans.frames import small_frame
+from rankmargin.plans.sizing import task_count
 from rankmargin.plans.workspace import checkpoint, checkpoint_with
 
 STATE_COLUMNS = [*BLOCK, "x", "u", "z"]
@@ -30,6 +31,7 @@ HISTORY_SCHEMA = (
     "iteration int, rho double, objective double, r_norm double, s_norm double, "
     "eps_pri double, eps_dual double, converged boolean"
 )
+STATES_PER_TASK = 500_000
 # Convergence is proved for a rho that stops changing.
 LAST_BALANCED_ITERATION = 100
 
@@ -100,12 +102,14 @@ def iterate_admm(
         states = states.withColumn("u", F.coalesce("u", vector_literal(zeros)))
     states = states.withColumn("z", vector_literal(z))
     carried, center = [*blocks.groups.columns, "u"], linear_combination(z=1, u=-1).alias("center")
+    state_tasks = task_count(states.sparkSession, blocks.n_groups, STATES_PER_TASK)
     for number in count(1):
         fitted, figures = checkpoint_with(
             blocks.fit(states.select(*carried, center), settings.rho),
             local_hinge=F.expr("coalesce(sum(hinge), 0D)"),
         )
-        consensus = Consensus.of(fitted, z, settings)
+        fitted = fitted.coalesce(state_tasks)
+        consensus = Consensus.of(fitted, z, settings, state_tasks)
         states, z = consensus.apply(fitted), consensus.z
         yield Iteration(states.select(STATE_COLUMNS), consensus, figures["local_hinge"])
         if balance_rho and number <= LAST_BALANCED_ITERATION:

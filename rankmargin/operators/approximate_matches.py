@@ -25,14 +25,13 @@ from rankmargin.operators.matches import (
     MATCHES_SCHEMA,
     QUERIES_PER_BLOCK,
     Search,
-    Vectors,
     merge_matches,
     reduce_tiles,
     top_matches,
 )
 from rankmargin.plans.concurrency import in_parallel
 from rankmargin.plans.reduce import sum_over
-from rankmargin.plans.sizing import broadcast_if_small, task_count
+from rankmargin.plans.sizing import Counted, broadcast_if_small, task_count
 from rankmargin.plans.workspace import checkpoint, checkpoint_with
 
 QUERIES_PER_CLUSTER = 200
@@ -67,17 +66,17 @@ def approximate_top_matches(
 
     Scores are exact and lists are whole: a query whose shortlist runs out is searched exactly.
     """
-    if search.queries.count <= 2 * TRIAL_QUERIES or search.candidates.count <= k:
+    if search.queries.size <= 2 * TRIAL_QUERIES or search.candidates.size <= k:
         return top_matches(search, k)
     shortlists = _plan_shortlists(search, k, recall, seed)
     found, figures = checkpoint_with(
         _search_shortlists(search, shortlists, k), full=F.expr(f"count_if(place = {k})")
     )
-    n_short = search.queries.count - figures["full"]
+    n_short = search.queries.size - figures["full"]
     if not n_short:
         return found
     short = checkpoint(search.queries.rows.join(found.where(f"place = {k}"), "id", "left_anti"))
-    redone = top_matches(search.restricted_to(Vectors(short, n_short)), k)
+    redone = top_matches(search.restricted_to(Counted(short, n_short)), k)
     return found.join(short, "id", "left_anti").unionByName(redone)
 
 
@@ -96,7 +95,7 @@ def _plan_shortlists(search: Search, k: int, recall: float, seed: int) -> Shortl
     bars = (own * to_matrix(truth["factors"], width)).sum(axis=1)
     needed = [(own[rows] @ sample.T >= bars[rows, None]).mean(axis=1) for rows in _chunks(own)]
     share = np.quantile(np.concatenate(needed), recall) if needed else 0
-    length = min(len(sample), ceil(len(sample) * max(share, 3 * k / search.candidates.count)) + 1)
+    length = min(len(sample), ceil(len(sample) * max(share, 3 * k / search.candidates.size)) + 1)
 
     floors = np.full(len(centroids), -np.inf)
     if length < len(sample):
@@ -106,28 +105,28 @@ def _plan_shortlists(search: Search, k: int, recall: float, seed: int) -> Shortl
     return Shortlists(centroids, floors - 1e-12 * np.abs(floors), edges, length / len(sample))
 
 
-def _draw(vectors: Vectors, n: int, seed: int) -> DataFrame:
+def _draw(vectors: Counted, n: int, seed: int) -> DataFrame:
     """A reproducible sample of at most ``n`` vectors, for planning only."""
     draw = uniform(seed, "id")
-    return vectors.rows.where(draw < (2 * n + 50) / vectors.count).orderBy(draw).limit(n)
+    return vectors.rows.where(draw < (2 * n + 50) / vectors.size).orderBy(draw).limit(n)
 
 
 def _trial_matches(search: Search, k: int, seed: int) -> pa.Table:
     """The vectors of sampled queries and their true matches; a zero query has no real ones."""
     trial = checkpoint(_draw(search.queries, TRIAL_QUERIES, seed))
-    found = top_matches(search.restricted_to(Vectors(trial, TRIAL_QUERIES)), k)
+    found = top_matches(search.restricted_to(Counted(trial, TRIAL_QUERIES)), k)
     found = found.join(trial.where("exists(factors, v -> v != 0)").toDF("id", "query"), "id")
     found = broadcast_if_small(found, TRIAL_QUERIES * k, search.width)
     candidates = search.candidates.rows.withColumnRenamed("id", "match_id")
     return candidates.join(found, "match_id").select("query", "factors").toArrow()
 
 
-def _cluster(queries: Vectors, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _cluster(queries: Counted, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Spherical k-means on a sample: the centroids, and the sizes of their clusters."""
-    n_clusters = min(MOST_CLUSTERS, ceil(queries.count / QUERIES_PER_CLUSTER))
+    n_clusters = min(MOST_CLUSTERS, ceil(queries.size / QUERIES_PER_CLUSTER))
     n_training = n_clusters * TRAINING_QUERIES_PER_CLUSTER
     tasks = task_count(queries.rows.sparkSession, n_training, QUERIES_PER_BLOCK)
-    training = queries.rows.where(uniform(seed, "id") < n_training / queries.count)
+    training = queries.rows.where(uniform(seed, "id") < n_training / queries.size)
     training = checkpoint(training.repartition(tasks, "id").select("factors"))
     centroids = _unit(to_matrix(_draw(queries, n_clusters, seed).toArrow()["factors"], width))
     for _ in range(CLUSTERING_PASSES):
@@ -150,9 +149,9 @@ def _by_closeness(centroids: np.ndarray, members: np.ndarray) -> np.ndarray:
 
 
 def _search_shortlists(search: Search, shortlists: Shortlists, k: int) -> DataFrame:
-    down = task_count(search.queries.rows.sparkSession, search.queries.count, CLUSTERED_PER_BLOCK)
+    down = search.blocks_of(search.queries, CLUSTERED_PER_BLOCK)
     clusters_per_block = np.bincount(_block_at(shortlists.edges, down)).max() + 1
-    shortlisted = search.candidates.count * min(1, shortlists.share * clusters_per_block)
+    shortlisted = search.candidates.size * min(1, shortlists.share * clusters_per_block)
     across = ceil(shortlisted / SHORTLISTED_PER_BLOCK)
 
     queries = search.queries.rows.repartition(down, "id").withColumn("draw", uniform(1, "id"))
@@ -160,7 +159,7 @@ def _search_shortlists(search: Search, shortlists: Shortlists, k: int) -> DataFr
         partial(_route_queries, shortlists=shortlists, blocks=down),
         "id bigint, factors array<double>, cluster bigint, block bigint",
     )
-    tasks = task_count(search.queries.rows.sparkSession, search.candidates.count, QUERIES_PER_BLOCK)
+    tasks = task_count(search.queries.rows.sparkSession, search.candidates.size, QUERIES_PER_BLOCK)
     candidates = search.candidates.rows.repartition(tasks, "id").mapInArrow(
         partial(_route_candidates, shortlists=shortlists, blocks=down),
         "id bigint, factors array<double>, block bigint",
@@ -169,7 +168,7 @@ def _search_shortlists(search: Search, shortlists: Shortlists, k: int) -> DataFr
     parts = {CANDIDATE: candidates.withColumn("tile", first + bucket(2, across, "id"))}
     if search.excluded is not None:
         queries = checkpoint(queries)
-        excluded = search.excluded.join(queries.select("id", "block"), "id")
+        excluded = search.excluded.rows.join(queries.select("id", "block"), "id")
         parts[EXCLUDED] = excluded.withColumn("tile", first + bucket(2, across, "match_id"))
     parts[QUERY] = queries.withColumn("tile", F.explode(F.sequence(first, first + across - 1)))
     parts = {role: part.drop("block") for role, part in parts.items()}

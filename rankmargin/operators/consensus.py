@@ -68,7 +68,14 @@ class Consensus:
     settings: AdmmSettings
 
     @classmethod
-    def of(cls, states: DataFrame, previous: np.ndarray, settings: AdmmSettings) -> Consensus:
+    def of(
+        cls,
+        states: DataFrame,
+        previous: np.ndarray,
+        settings: AdmmSettings,
+        tasks: int | None = None,
+    ) -> Consensus:
+        """Merges states whose models were fitted around the consensus ``previous``."""
         width = len(previous)
 
         def accumulate(total: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -76,8 +83,8 @@ class Consensus:
             rows = np.c_[x - previous, u, np.ones(len(batch))]
             total += rows.T @ rows
 
-        size = 2 * width + 1
-        return cls(sum_over(states.select("x", "u"), (size, size), accumulate), previous, settings)
+        shape = 2 * width + 1, 2 * width + 1
+        return cls(sum_over(states.select("x", "u"), shape, accumulate, tasks), previous, settings)
 
     @property
     def n_blocks(self) -> int:

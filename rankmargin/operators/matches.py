@@ -21,59 +21,53 @@ from rankmargin.functions.vectors import dot
 from rankmargin.kernels.arrays import to_vector
 from rankmargin.kernels.scores import CANDIDATE, EXCLUDED, PROBE, QUERY, ScoreTile
 from rankmargin.plans.frames import union_for_arrow
-from rankmargin.plans.sizing import broadcast_if_small, task_count
+from rankmargin.plans.sizing import Counted, broadcast_if_small, task_count
 from rankmargin.plans.windows import top_rows
+from rankmargin.plans.workspace import checkpoint_counted
 
 MATCHES_SCHEMA = "id bigint, place int, match_id bigint, score double"
 QUERIES_PER_BLOCK = 50_000
 CANDIDATES_PER_BLOCK = 100_000
+EXCLUDED_PER_BLOCK = 2_000_000
 
 Reducer = Callable[[ScoreTile], Iterator[pa.RecordBatch]]
 
 
-@dataclass(frozen=True)
-class Vectors:
-    """A table of ``id`` and ``factors``, and its row count."""
-
-    rows: DataFrame
-    count: int
-
-    @classmethod
-    def of(cls, table: DataFrame) -> Vectors:
-        return cls(table.toDF("id", "factors"), table.count())
-
-
 @dataclass(frozen=True)
 class Search:
-    """Which candidates may match which queries.
+    """Which candidates may match which queries; both have ``id`` and ``factors``.
 
     ``excluded`` has distinct ``(id, match_id)`` pairs to leave out, and ``skip_self`` leaves out
     equal ids. Scores are rounded to ``decimals`` if given, so that arithmetic noise breaks no ties.
     """
 
-    queries: Vectors
-    candidates: Vectors
+    queries: Counted
+    candidates: Counted
     width: int
-    excluded: DataFrame | None = None
+    excluded: Counted | None = None
     skip_self: bool = False
     decimals: int | None = None
 
-    def restricted_to(self, queries: Vectors) -> Search:
+    def restricted_to(self, queries: Counted) -> Search:
         """The same search for some of its queries."""
         if self.excluded is None:
             return replace(self, queries=queries)
-        ids = broadcast_if_small(queries.rows.select("id"), queries.count, 1)
-        return replace(self, queries=queries, excluded=self.excluded.join(ids, "id", "left_semi"))
+        ids = broadcast_if_small(queries.rows.select("id"), queries.size, 1)
+        excluded = checkpoint_counted(self.excluded.rows.join(ids, "id", "left_semi"))
+        return replace(self, queries=queries, excluded=excluded)
+
+    def blocks_of(self, side: Counted, most_per_block: int) -> int:
+        """Enough blocks of one side to fill the cores, and to bound its vectors and exclusions."""
+        by_pairs = ceil(self.excluded.size / EXCLUDED_PER_BLOCK) if self.excluded else 1
+        return max(by_pairs, task_count(side.rows.sparkSession, side.size, most_per_block))
 
     def grid(self) -> tuple[int, int]:
-        """The numbers of query and candidate blocks. The larger side is split to fill the cores."""
-        spark = self.queries.rows.sparkSession
-        n_queries, n_candidates = self.queries.count, self.candidates.count
-        if n_queries >= n_candidates:
-            across = ceil(n_candidates / CANDIDATES_PER_BLOCK)
-            return task_count(spark, n_queries, QUERIES_PER_BLOCK), max(1, across)
-        down = ceil(n_queries / QUERIES_PER_BLOCK)
-        return max(1, down), task_count(spark, n_candidates, CANDIDATES_PER_BLOCK)
+        """The numbers of query and candidate blocks. The smaller side is split only if it must."""
+        if self.queries.size >= self.candidates.size:
+            across = max(1, ceil(self.candidates.size / CANDIDATES_PER_BLOCK))
+            return self.blocks_of(self.queries, QUERIES_PER_BLOCK), across
+        down = max(1, ceil(self.queries.size / QUERIES_PER_BLOCK))
+        return down, self.blocks_of(self.candidates, CANDIDATES_PER_BLOCK)
 
 
 def reduce_tiles(
@@ -108,7 +102,7 @@ def reduce_all_pairs(
     }
     if search.excluded is not None:
         own_tile = first_in_row + bucket(2, across, "match_id")
-        parts[EXCLUDED] = search.excluded.withColumn("tile", own_tile)
+        parts[EXCLUDED] = search.excluded.rows.withColumn("tile", own_tile)
     if probes is not None:
         parts[PROBE] = probes.withColumn("tile", in_row)
     return reduce_tiles(search, parts, down * across, reducer, schema)

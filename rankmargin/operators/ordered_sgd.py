@@ -80,7 +80,7 @@ class OrderedVisits:
             vectors = sgd_pass(
                 self.rows.where(f"stratum = {stratum} AND diagonal IN ({diagonals})"),
                 vectors,
-                tiles=blocks * bands,
+                tasks=self._tasks(rule.rank),
                 item_tile=item_tile,
                 user_tile=F.expr(f"{user_block} * {bands} + {partner_band}"),
                 rules=[rule],
@@ -88,6 +88,13 @@ class OrderedVisits:
             )
         return vectors
 
+    def _tasks(self, rank: int) -> int:
+        """A task per tile, except that blocks small enough to need no bands share tasks."""
+        if self.bands.count > 1:
+            return self.num_blocks * self.bands.count
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return min(self.num_blocks, max(cores, 2 * self.size.tiles_for_memory(rank)))
+
 
 @contextmanager
 def ordered_visits(

@@ -15,10 +15,11 @@ from rankmargin.functions.vectors import squared_norm, vector_literal
 from rankmargin.kernels.scores import ScoreTile
 from rankmargin.operators.approximate_matches import approximate_top_matches
 from rankmargin.operators.factors import FactorModel
-from rankmargin.operators.matches import Search, Vectors, places_of, reduce_all_pairs, top_matches
+from rankmargin.operators.matches import Search, places_of, reduce_all_pairs, top_matches
 from rankmargin.plans.frames import with_columns_once
+from rankmargin.plans.sizing import Counted
 from rankmargin.plans.windows import top_rows
-from rankmargin.plans.workspace import checkpoint, checkpoint_counted
+from rankmargin.plans.workspace import checkpoint_counted, checkpoint_with
 
 # A prediction earns one more star at each of these values.
 STAR_THRESHOLDS = (1.5, 2.5, 3.5, 4.5)
@@ -30,14 +31,14 @@ def recommend_items(
 ) -> DataFrame:
     """Each user's ``k`` best unrated items; approximately, if a target ``recall`` is given."""
     rated = _rated_pairs(ratings, "user_id", "item_id")
-    search = Search(Vectors.of(model.users), Vectors.of(model.items), model.rank, rated)
+    search = Search(_vectors(model.users), _vectors(model.items), model.rank, rated)
     return _find(search, k, recall).toDF("user_id", "place", "item_id", "prediction")
 
 
 def recommend_users(ratings: DataFrame, model: FactorModel, k: int = 100) -> DataFrame:
     """Each item's ``k`` most promising users among those who have not rated it."""
     rated = _rated_pairs(ratings, "item_id", "user_id")
-    search = Search(Vectors.of(model.items), Vectors.of(model.users), model.rank, rated)
+    search = Search(_vectors(model.items), _vectors(model.users), model.rank, rated)
     return top_matches(search, k).toDF("item_id", "place", "user_id", "prediction")
 
 
@@ -49,18 +50,18 @@ def nearest_by_cosine(
     peak = F.expr("greatest(array_max(factors), -array_min(factors))")
     directions = _divided(factors.toDF("id", "factors").where(peak > 0), peak)
     directions = _divided(directions, F.sqrt(squared_norm("factors", rank)))
-    queries = Vectors(*checkpoint_counted(directions))
+    queries = checkpoint_counted(directions)
     # Ties go to the smaller id, so of many equal vectors only the first k + 1 can ever be chosen.
     hashed = queries.rows.withColumn("hash", F.xxhash64("factors"))
     contenders = top_rows(hashed, ["hash", "factors"], ["id"], k + 1).select("id", "factors")
-    candidates = Vectors(*checkpoint_counted(contenders))
+    candidates = checkpoint_counted(contenders)
     search = Search(queries, candidates, rank, skip_self=True, decimals=COSINE_DECIMALS)
     return _find(search, k, recall)
 
 
 def star_distribution(model: FactorModel) -> DataFrame:
     """For each item and number of stars: the users predicted to give it, and their mean."""
-    search = Search(Vectors.of(model.items), Vectors.of(model.users), model.rank)
+    search = Search(_vectors(model.items), _vectors(model.users), model.rank)
     schema = "item_id bigint, stars int, n bigint, total double"
     return (
         reduce_all_pairs(search, _count_stars, schema)
@@ -77,14 +78,15 @@ def ranking_metrics(
     Items rated before that date are not ranked. Users who liked no other item get no row.
     """
     is_earlier = F.col("rated_at") < F.lit(cutoff).cast("timestamp_ntz")
-    pairs = checkpoint(
+    pairs, figures = checkpoint_with(
         ratings.where("rating != 0 AND rated_at IS NOT NULL")
         .groupBy(F.expr("user_id AS id"), F.expr("item_id AS match_id"))
-        .agg(F.bool_or(is_earlier).alias("seen"), F.expr(f"max(rating) >= {liked_from} AS liked"))
+        .agg(F.bool_or(is_earlier).alias("seen"), F.expr(f"max(rating) >= {liked_from} AS liked")),
+        n_seen=F.count_if("seen"),
     )
-    seen = pairs.where("seen").select("id", "match_id")
+    seen = Counted(pairs.where("seen").select("id", "match_id"), figures["n_seen"])
     relevant = pairs.where("liked AND NOT seen").select("id", "match_id")
-    search = Search(Vectors.of(model.users), Vectors.of(model.items), model.rank, seen)
+    search = Search(_vectors(model.users), _vectors(model.items), model.rank, seen)
     best_gains = vector_literal(accumulate(1 / log2(place + 1) for place in range(1, k + 1)))
     best_gain = F.element_at(best_gains, F.expr(f"int(least({k}, count(*)))"))
     return (
@@ -100,10 +102,14 @@ def ranking_metrics(
     )
 
 
-def _rated_pairs(ratings: DataFrame, query: str, candidate: str) -> DataFrame:
+def _vectors(factors: DataFrame) -> Counted:
+    return Counted(factors.toDF("id", "factors"), factors.count())
+
+
+def _rated_pairs(ratings: DataFrame, query: str, candidate: str) -> Counted:
     """A rating of 0 means "not rated"."""
     pairs = ratings.where("rating != 0").selectExpr(f"{query} AS id", f"{candidate} AS match_id")
-    return pairs.distinct()
+    return checkpoint_counted(pairs.distinct())
 
 
 def _divided(vectors: DataFrame, divisor: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,13 @@ BROADCAST_BYTES = 16 * 2**20
 FEWEST_ROWS_PER_TASK = 1000
 
 
+class Counted(NamedTuple):
+    """A table and its number of rows."""
+
+    rows: DataFrame
+    size: int
+
+
 def task_count(spark: SparkSession, rows: int, most_rows_per_task: int) -> int:
     """Enough tasks to bound each one's rows, in whole waves of the cluster's cores."""
     cores = spark.sparkContext.defaultParallelism

@@ -11,6 +11,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rankmargin.plans.sizing import Counted
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -47,9 +49,9 @@ def checkpoint_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict
     return checkpoint(observed), observation.get
 
 
-def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def checkpoint_counted(rows: DataFrame) -> Counted:
     saved, figures = checkpoint_with(rows, rows_written=F.count("*"))
-    return saved, figures["rows_written"]
+    return Counted(saved, figures["rows_written"])
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""Applying and judging the stored linear models."""
+"""Applying and evaluating the stored linear models."""
 
 from __future__ import annotations
 

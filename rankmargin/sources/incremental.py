@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from typing import Any
 
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from rankmargin.sources.versions import VersionedFolder
 
-# A table is rewritten as one folder when it has gathered this many.
-MOST_FOLDERS = 32
+# This many folders of equal age are rewritten as one.
+FOLDERS_PER_LEVEL = 16
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -72,23 +73,37 @@ class IncrementalTables:
         if self.has(batch):
             return False
         previous = self._folder.latest()
-        kept = dict(previous.tables) if previous else {}
-        changes = {}
-        for name, rows in tables.items():
-            if name in kept and len(kept[name].folders) >= MOST_FOLDERS:
-                rows = self._merged(name, self._folder.read(kept.pop(name)).unionByName(rows))
-            changes[name] = rows
-        for name, files in self._folder.write(**changes).items():
-            earlier = kept[name].folders if name in kept else []
-            kept[name] = files._replace(folders=earlier + files.folders)
-        batches = _including(previous.facts["batches"] if previous else [], batch)
-        self._folder.commit(previous, kept, batches=batches, **facts)
+        stored, record = (previous.tables, previous.facts) if previous else ({}, {})
+        additions = Counter(record.get("additions")) + Counter(tables.keys())
+        untouched, changes = {}, dict(tables)
+        for name in tables.keys() & stored.keys():
+            folders = stored[name].folders
+            cut = len(folders) - _folders_to_absorb(additions[name])
+            untouched[name] = folders[:cut]
+            if folders[cut:]:
+                absorbed = self._folder.read(stored[name]._replace(folders=folders[cut:]))
+                changes[name] = self._merged(name, absorbed.unionByName(tables[name]))
+        written = {
+            name: files._replace(folders=untouched.get(name, []) + files.folders)
+            for name, files in self._folder.write(**changes).items()
+        }
+        facts |= {"batches": _including(record.get("batches", []), batch), "additions": additions}
+        self._folder.commit(previous, stored | written, **facts)
         return True
 
     def _merged(self, name: str, rows: DataFrame) -> DataFrame:
         return self._merge[name](rows) if name in self._merge else rows
 
 
+def _folders_to_absorb(addition: int) -> int:
+    """How many of a table's newest folders its n-th addition rewrites together with its own rows.
+
+    Folders carry like the digits of a counter, so a row is rewritten only logarithmically often.
+    """
+    carried, digit = divmod(addition, FOLDERS_PER_LEVEL)
+    return 0 if digit else FOLDERS_PER_LEVEL - 1 + _folders_to_absorb(carried)
+
+
 def _including(spans: list[list[int]], number: int) -> list[list[int]]:
     """Adds a number to a set that is kept as ``[first, last]`` spans."""
     joined: list[list[int]] = []
