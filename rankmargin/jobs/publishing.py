@@ -7,7 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmargin.operators.als import Penalty, fit_als
+from rankmargin.kernels.ridge import Penalty
+from rankmargin.operators.als import fit_als
 from rankmargin.operators.errors import root_mean_squared_error
 from rankmargin.operators.factors import FactorModel, newcomer_factors, with_known_ids
 from rankmargin.operators.ratings import rating_counts

@@ -13,10 +13,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rankmargin.functions.hashing import bucket
 from rankmargin.functions.vectors import entries, vector_literal
 from rankmargin.kernels.arrays import padded_groups, runs, to_lists, to_matrix, to_vector
+from rankmargin.kernels.ridge import Penalty, solve_moments
 from rankmargin.operators.factors import FactorModel
 from rankmargin.operators.ratings import checked_ratings, observed_cells
 from rankmargin.plans.frames import small_frame
@@ -28,16 +30,17 @@ RATINGS_PER_TILE = 500_000
 # An id with more ratings is spread over several tiles, whose normal equations are then added up.
 RATINGS_PER_PIECE = 250_000
 
-_SOLVED = (
-    "id bigint, n bigint, factors array<double>, sse double, norms double, moments array<double>"
+_SOLVED = pa.schema(
+    {
+        "id": pa.int64(),
+        "n": pa.int64(),
+        "factors": pa.list_(pa.float64()),
+        "sse": pa.float64(),
+        "norms": pa.float64(),
+        "moments": pa.list_(pa.float64()),
+    }
 )
-
-
-class Penalty(NamedTuple):
-    """A vector with n ratings pays ``per_rating * n + per_vector`` per unit of squared distance."""
-
-    per_rating: float = 0.0
-    per_vector: float = 0.0
+_SOLVED_SCHEMA = from_arrow_schema(_SOLVED)
 
 
 class SolvedSide(NamedTuple):
@@ -48,13 +51,15 @@ class SolvedSide(NamedTuple):
     """
 
     vectors: DataFrame
-    count: int
+    size: int
     sse: float
     norms: float
 
-    def factors(self, side: str, rank: int) -> DataFrame:
-        table = self.vectors.selectExpr(f"id AS {side}_id", "factors")
-        return broadcast_if_small(table, self.count, rank)
+    def factors(self, side: str) -> DataFrame:
+        return self.vectors.selectExpr(f"id AS {side}_id", "factors")
+
+    def as_partners(self, rank: int) -> DataFrame:
+        return broadcast_if_small(self.vectors.select("id", "factors"), self.size, rank)
 
 
 @dataclass(frozen=True)
@@ -85,7 +90,7 @@ class RidgeSide:
         solved = (
             self.ratings.groupBy("tile")
             .cogroup(inputs.repartitionById(self.tiles, "tile").groupBy("tile"))
-            .applyInArrow(lambda own, given: _solve_tile(own, given, rank, penalty), _SOLVED)
+            .applyInArrow(lambda own, given: _solve_tile(own, given, rank, penalty), _SOLVED_SCHEMA)
         )
         if self.has_split_ids:
             solved = checkpoint(solved)
@@ -93,7 +98,7 @@ class RidgeSide:
             solved = solved.where("factors IS NOT NULL").union(joined)
         vectors, figures = checkpoint_with(
             solved.drop("moments"),
-            count=F.count("*"),
+            size=F.count("*"),
             sse=F.expr("coalesce(sum(sse), 0D)"),
             norms=F.expr("coalesce(sum(norms), 0D)"),
         )
@@ -101,7 +106,8 @@ class RidgeSide:
 
 
 @contextmanager
-def ridge_side(ratings: DataFrame, n_ratings: int, side: str) -> Iterator[RidgeSide]:
+def _ridge_side(ratings: DataFrame, n_ratings: int, side: str) -> Iterator[RidgeSide]:
+    """Lays out ratings that have a ``serial`` in tiles by the ids of one side."""
     other = "user" if side == "item" else "item"
     rows = ratings.selectExpr(f"{side}_id AS id", f"{other}_id AS partner", "rating", "serial")
     tiles = task_count(ratings.sparkSession, n_ratings, RATINGS_PER_TILE)
@@ -122,13 +128,13 @@ def ridge_side(ratings: DataFrame, n_ratings: int, side: str) -> Iterator[RidgeS
 
 def fit_als(
     ratings: DataFrame,
-    items: DataFrame,
+    start: DataFrame,
     rank: int,
     iterations: int,
     penalty: Penalty,
     prior: FactorModel | None = None,
 ) -> tuple[FactorModel, DataFrame]:
-    """Alternates exact solves, users first, from ``items``, which must cover every rated item.
+    """Alternates exact solves, users first, from a vector in ``start`` for every rated item.
 
     Returns the vectors of the rated ids, and the history. Its loss counts the per-rating penalty
     towards zero, and falls out of the normal equations without a pass of its own.
@@ -136,19 +142,19 @@ def fit_als(
     if iterations < 1:
         raise ValueError(f"There must be at least one iteration, not {iterations}")
     ratings, n_ratings = _numbered(ratings)
-    history = []
+    given, history = start, []
     with (
-        ridge_side(ratings, n_ratings, "user") as by_user,
-        ridge_side(ratings, n_ratings, "item") as by_item,
+        _ridge_side(ratings, n_ratings, "user") as by_user,
+        _ridge_side(ratings, n_ratings, "item") as by_item,
     ):
         for iteration in range(1, iterations + 1):
-            users = by_user.solve(items, rank, penalty, prior and prior.users).factors("user", rank)
-            solved = by_item.solve(users, rank, penalty, prior and prior.items)
-            items = solved.factors("item", rank)
-            charge = penalty.per_rating * solved.norms
-            history.append((iteration, n_ratings, solved.sse, charge, solved.sse + charge))
+            users = by_user.solve(given, rank, penalty, prior and prior.users)
+            items = by_item.solve(users.as_partners(rank), rank, penalty, prior and prior.items)
+            given = items.as_partners(rank)
+            charge = penalty.per_rating * items.norms
+            history.append((iteration, n_ratings, items.sse, charge, items.sse + charge))
     trace = small_frame(ratings.sparkSession, history, HISTORY_SCHEMA)
-    return FactorModel(items, users, rank), trace
+    return FactorModel(items.factors("item"), users.factors("user"), rank), trace
 
 
 def fold_in_users(cells: DataFrame, model: FactorModel, reg: float = 0.02) -> DataFrame:
@@ -158,7 +164,7 @@ def fold_in_users(cells: DataFrame, model: FactorModel, reg: float = 0.02) -> Da
     """
     known_items = observed_cells(cells, "positive").join(model.items, "item_id", "left_semi")
     ratings, n_ratings = _numbered(known_items.join(model.users, "user_id", "left_anti"))
-    with ridge_side(ratings, n_ratings, "user") as by_user:
+    with _ridge_side(ratings, n_ratings, "user") as by_user:
         return by_user.solve(model.items, model.rank, Penalty(per_rating=reg / 2)).vectors
 
 
@@ -177,17 +183,16 @@ def _solve_tile(ratings: pa.Table, given: pa.Table, rank: int, penalty: Penalty)
     priors, prior_row = _lookup(given.filter(pc.field("is_prior")), pa.array(ids), rank)
     values = to_vector(ratings["rating"])
 
-    results = [_solve_moments(ids[:0], counts[:0], np.zeros((0, rank + 1, rank + 1)), 0, penalty)]
+    results = [_SOLVED.empty_table()]
     for groups, index, mask in padded_groups(counts):
         rows = np.dstack([partners[partner_row[index]], values[index]]) * mask[..., None]
-        moments = rows.mT @ rows
-        whole, pieces = groups[~is_split[groups]], groups[is_split[groups]]
+        moments, is_piece = rows.mT @ rows, is_split[groups]
+        whole, pieces = groups[~is_piece], groups[is_piece]
+        centers = priors[prior_row[whole]]
+        results.append(_solved(ids[whole], counts[whole], moments[~is_piece], centers, penalty))
         if len(pieces):
-            flat = to_lists(moments[is_split[groups]].reshape(len(pieces), -1))
+            flat = to_lists(moments[is_piece].reshape(len(pieces), -1))
             results.append(pa.table({"id": ids[pieces], "n": counts[pieces], "moments": flat}))
-            moments = moments[~is_split[groups]]
-        centers = priors[prior_row[whole]]
-        results.append(_solve_moments(ids[whole], counts[whole], moments, centers, penalty))
     return pa.concat_tables(results, promote_options="default").combine_chunks()
 
 
@@ -197,31 +202,19 @@ def _lookup(table: pa.Table, keys: pa.Array, rank: int) -> tuple[np.ndarray, np.
     return matrix, to_vector(pc.index_in(keys, table["key"]).fill_null(len(table)))
 
 
-def _solve_moments(
+def _solved(
     ids: np.ndarray, counts: np.ndarray, moments: np.ndarray, centers: np.ndarray, penalty: Penalty
 ) -> pa.Table:
-    """``moments`` holds each id's Gram matrix of the rows ``(partner vector, rating)``."""
-    gram, towards = moments[:, :-1, :-1], moments[:, :-1, -1]
-    strength = (penalty.per_rating * counts + penalty.per_vector)[:, None]
-    system = gram.copy()
-    np.einsum("gii->gi", system)[:] += strength
-    factors = np.linalg.solve(system, (towards + strength * centers)[..., None])[..., 0]
-    fitted = (gram @ factors[..., None])[..., 0]
+    factors, sse, norms = solve_moments(moments, counts, centers, penalty)
     return pa.table(
-        {
-            "id": ids,
-            "n": counts,
-            "factors": to_lists(factors),
-            "sse": moments[:, -1, -1] + ((fitted - 2 * towards) * factors).sum(axis=1),
-            "norms": np.einsum("gii->g", gram) + counts * (factors * factors).sum(axis=1),
-            "moments": pa.nulls(len(ids), pa.list_(pa.float64())),
-        }
+        [ids, counts, to_lists(factors), sse, norms, pa.nulls(len(ids))], schema=_SOLVED
     )
 
 
 def _join_pieces(
     pieces: DataFrame, rank: int, penalty: Penalty, prior: DataFrame | None
 ) -> DataFrame:
+    """Adds up each split id's moments, entry by entry, and solves it."""
     summed = (
         entries(pieces, "moments", "id", "n")
         .groupBy("id", "pos")
@@ -233,7 +226,7 @@ def _join_pieces(
     if prior is not None:
         summed, center = summed.join(prior, "id", "left"), F.coalesce("prior", center)
     solve = partial(_solve_summed, rank=rank, penalty=penalty)
-    return summed.withColumn("prior", center).mapInArrow(solve, _SOLVED)
+    return summed.withColumn("prior", center).mapInArrow(solve, _SOLVED_SCHEMA)
 
 
 def _solve_summed(
@@ -243,4 +236,4 @@ def _solve_summed(
         ids, counts = to_vector(batch["id"]), to_vector(batch["n"])
         moments = to_matrix(batch["moments"], (rank + 1) ** 2).reshape(-1, rank + 1, rank + 1)
         centers = to_matrix(batch["prior"], rank)
-        yield from _solve_moments(ids, counts, moments, centers, penalty).to_batches()
+        yield from _solved(ids, counts, moments, centers, penalty).to_batches()

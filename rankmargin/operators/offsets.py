@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankmargin.operators.als import Penalty, fit_als
+from rankmargin.kernels.ridge import Penalty
+from rankmargin.operators.als import fit_als
 from rankmargin.operators.factors import DEFAULT_SEED, FactorModel, predict_ratings, random_factors
 from rankmargin.operators.ratings import checked_ratings, to_cells
 from rankmargin.operators.row_space import Block, RowSpace, orient, row_space
@@ -81,7 +82,7 @@ def fit_offsets(ratings: DataFrame, ridge: float = 5.0, tolerance: float = 1e-3)
     )
     target = terms.groupBy(F.expr("row AS id")).agg(F.expr("array(sum(target)) AS factors"))
     allowed_residual = tolerance * ridge / sqrt(figures["largest"] + ridge)
-    with row_space(terms.drop("target"), oriented.count, width=1) as space:
+    with row_space(terms.drop("target"), oriented.size, width=1) as space:
         solution = _conjugate_gradients(space, space.from_table(target, 1), allowed_residual)
         solution = space.to_table(solution).withColumnRenamed("id", "row")
 
