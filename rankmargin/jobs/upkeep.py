@@ -50,7 +50,7 @@ class CellTable:
         return self._tables.add(12 * month.year + month.month, changes)
 
     def cells(self) -> DataFrame:
-        if not self._tables.facts():
+        if not self._tables.exists("cells"):
             return small_frame(self._spark, [], CELLS_SCHEMA)
         return self._tables.read("cells")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import reduce
 from math import ceil
 
@@ -22,6 +22,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def is_among(column: str, numbers: Collection[int]) -> Column:
+    """Like ``isin``, but built in one call to the JVM instead of one per number."""
+    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})" if numbers else "false")
+
+
 def fail_on(rows: DataFrame, reason: Column, message: str, *details: str) -> DataFrame:
     """The same rows, but computing them fails at the first whose ``reason`` is not null.
 

@@ -58,6 +58,9 @@ class IncrementalTables:
     def has(self, batch: int) -> bool:
         return any(first <= batch <= last for first, last in self.facts().get("batches", []))
 
+    def exists(self, name: str) -> bool:
+        return name in self.facts().get("additions", {})
+
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
         """The current table, or just the keys that are rows of ``only``."""
         version = self._folder.latest()

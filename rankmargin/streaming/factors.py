@@ -15,9 +15,9 @@ from rankmargin.operators.factors import FactorModel, newcomer_factors
 from rankmargin.operators.online_users import advance_users
 from rankmargin.operators.ratings import rating_counts, usable_ratings
 from rankmargin.operators.sgd_tiles import sized_vectors
-from rankmargin.plans.workspace import checkpoint, checkpoint_counted
+from rankmargin.plans.workspace import checkpoint
 from rankmargin.sources.incremental import largest_by
-from rankmargin.streaming.plumbing import BatchJob
+from rankmargin.streaming.plumbing import BatchJob, Changes, Identity
 
 # The starting vectors are stored as a batch that comes before the stream's first.
 _SEED_BATCH = -1
@@ -30,6 +30,8 @@ class UserAdapter(BatchJob):
     ``loaded_at``, the result does not depend on where they are cut. New users start at zero.
     """
 
+    identity = Identity("rating_id", "loaded_at")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -43,10 +45,10 @@ class UserAdapter(BatchJob):
         self.tables.add(_SEED_BATCH, {"users": model.users.selectExpr("*", "0L AS n_updates")})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_ratings(stream).where("rating > 0").dropDuplicates(["rating_id"])
+        return usable_ratings(stream).where("rating > 0").drop("rated_at")
 
-    def commit(self, batch: DataFrame, number: int) -> None:
-        ratings = checkpoint(batch).join(self.items, "item_id")
+    def process(self, batch: DataFrame, number: int) -> Changes:
+        ratings = batch.join(self.items, "item_id")
         ids = ratings.select("user_id").distinct()
         users = ids.join(self.tables.read("users", only=ids), "user_id", "left").select(
             "user_id",
@@ -54,7 +56,7 @@ class UserAdapter(BatchJob):
             F.zeroifnull("n_updates").alias("n_updates"),
         )
         moved = advance_users(checkpoint(users), ratings, ["loaded_at", "rating_id"], self.rule)
-        self.tables.add(number, {"users": moved})
+        return Changes({"users": moved})
 
     def users(self) -> DataFrame:
         return self.tables.read("users")
@@ -67,6 +69,8 @@ class StratifiedLearner(BatchJob):
     along that schedule the starting model is, so that the first steps do not undo it.
     """
 
+    identity = Identity("rating_id", "loaded_at")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -82,12 +86,10 @@ class StratifiedLearner(BatchJob):
         self.tables.add(_SEED_BATCH, {"vectors": seed}, n_done=n_done)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = usable_ratings(stream).dropDuplicates(["rating_id"])
-        return events.select("item_id", "user_id", "rating")
+        return usable_ratings(stream).drop("rated_at")
 
-    def commit(self, batch: DataFrame, number: int) -> None:
-        ratings, n_ratings = checkpoint_counted(batch)
-        counts = rating_counts(ratings).withColumnRenamed("n", "n_new")
+    def process(self, batch: DataFrame, number: int) -> Changes:
+        counts = rating_counts(batch).withColumnRenamed("n", "n_new")
         known = self.tables.read("vectors", only=counts.select("side", "id"))
         vectors, size = sized_vectors(
             counts.join(known, ["side", "id"], "left").withColumns(
@@ -97,14 +99,15 @@ class StratifiedLearner(BatchJob):
                 }
             )
         )
+        n_ratings = batch.count()
         size = size._replace(ratings=n_ratings, hottest=min(size.hottest, n_ratings))
         blocks = size.blocks(self.spark, self.rule.rank)
         strata = plan_strata("cyclic", blocks, blocks, seed=number)
         n_done = self.tables.facts()["n_done"]
-        (epoch,) = run_strata(ratings, vectors, strata, [self.rule], n_done)
+        (epoch,) = run_strata(batch, vectors, strata, [self.rule], n_done)
         if not epoch.vectors.where(~all_finite("factors")).isEmpty():
             raise FloatingPointError(f"Training diverged in batch {number}; nothing was stored")
-        self.tables.add(number, {"vectors": epoch.vectors}, n_done=n_done + epoch.n_updates)
+        return Changes({"vectors": epoch.vectors}, {"n_done": n_done + epoch.n_updates})
 
     def vectors(self) -> DataFrame:
         """``side``, ``id``, ``factors``, and the number ``n`` of ratings learned from."""

@@ -1,26 +1,23 @@
-"""File streams with declared schemas, and sinks that count every batch exactly once."""
+"""File streams with declared schemas, and a sink that counts every batch and event exactly once."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, field
+from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rankmargin.plans.frames import is_among
+from rankmargin.plans.workspace import checkpoint, checkpoint_with
 from rankmargin.sources.incremental import IncrementalTables, Merge
 from rankmargin.sources.tables import SCHEMAS
 
-# A copy may come however late, so the state that detects it has no watermark. It is kept on
-# disk, and only its changes are uploaded after a batch. A session's own settings prevail.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
@@ -35,12 +32,33 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return reader.text(folder).select("_metadata.file_name", "line")
 
 
+class Identity(NamedTuple):
+    """The column that identifies an event, and a timestamp that all its copies share."""
+
+    key: str
+    time: str
+
+
+@dataclass(frozen=True)
+class Changes:
+    """What a batch adds to each table, and what the next batch should know."""
+
+    tables: dict[str, DataFrame]
+    facts: dict[str, Any] = field(default_factory=dict)
+
+
 class BatchJob(ABC):
     """A stream whose batches are committed to incremental tables under their batch numbers.
 
     Spark repeats a batch that was under way at a stop. The tables know whether it got through.
+
+    A job with an ``identity`` sees each event once. A copy may come however late, which no
+    watermark allows for, so the keys seen are one more table in the commit. A batch is reduced to
+    distinct events before any shuffle, and is checked only against the keys of its own days.
     """
 
+    identity: ClassVar[Identity | None] = None
+
     def __init__(self, spark: SparkSession, output: str, **merge: Merge):
         self.spark, self.output = spark, output
         self.tables = IncrementalTables(spark, f"{output}/tables", **merge)
@@ -53,41 +71,42 @@ class BatchJob(ABC):
         writer = self.prepare(*streams).writeStream.foreachBatch(self._on_batch)
         if available_now:
             writer = writer.trigger(availableNow=True)
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
-        state = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
-        with _settings(self.spark, state):
-            return writer.start(checkpointLocation=f"{self.output}/progress")
+        return writer.start(checkpointLocation=f"{self.output}/progress")
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job, which may keep state from batch to batch."""
+        """The row-by-row part of the job: parsing, filtering and scoring."""
 
     @abstractmethod
-    def commit(self, batch: DataFrame, number: int) -> None:
-        """Adds one batch of prepared rows to the tables."""
+    def process(self, batch: DataFrame, number: int) -> Changes:
+        """What one batch of prepared rows does to the tables."""
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         if self.tables.has(number):
-            # The rows must still be read, or the stream's own state would miss them.
-            batch.write.format("noop").mode("append").save()
             return
         # Streams run without adaptive execution, but a batch's joins rely on it to split hot keys.
-        adaptive = "spark.sql.adaptive.enabled"
-        with _settings(batch.sparkSession, {adaptive: self.spark.conf.get(adaptive)}):
-            self.commit(batch, number)
+        with _setting(batch.sparkSession, _ADAPTIVE, self.spark.conf.get(_ADAPTIVE)):
+            ledger = {}
+            if self.identity:
+                batch, ledger["seen"] = self._new_events(batch, *self.identity)
+            changes = self.process(batch, number)
+            self.tables.add(number, changes.tables | ledger, **changes.facts)
+
+    def _new_events(self, batch: DataFrame, key: str, time: str) -> tuple[DataFrame, DataFrame]:
+        """The checkpointed events that no earlier batch held, and their rows for the ledger."""
+        day = F.expr(f"coalesce(unix_date(date({time})), 0)").alias("day")
+        events, figures = checkpoint_with(batch.dropDuplicates([key]), days=F.collect_set(day))
+        if self.tables.exists("seen"):
+            seen = self.tables.read("seen").where(is_among("day", figures["days"]))
+            events = checkpoint(events.join(seen, key, "left_anti"))
+        return events, events.select(key, day).sortWithinPartitions("day")
 
 
 @contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        spark.conf.set(key, before)

@@ -10,9 +10,8 @@ from rankmargin.operators.linear_models import model_table, score_points
 from rankmargin.operators.packed_rows import packed_points
 from rankmargin.operators.points import point_problem, usable_points
 from rankmargin.operators.svm_newton import Problem, curvature, solve
-from rankmargin.plans.workspace import checkpoint
 from rankmargin.sources.incremental import largest_by, sum_by
-from rankmargin.streaming.plumbing import BatchJob
+from rankmargin.streaming.plumbing import BatchJob, Changes, Identity
 
 _BY_DAY = sum_by("day")
 
@@ -23,6 +22,8 @@ class PointScorer(BatchJob):
     It uses the model that is newest when the job is started.
     """
 
+    identity = Identity("point_id", "seen_at")
+
     def __init__(self, spark: SparkSession, output: str, models: DataFrame, n_features: int):
         super().__init__(spark, output, days=_BY_DAY)
         self.models, self.n_features = models, n_features
@@ -35,12 +36,10 @@ class PointScorer(BatchJob):
             score_points(stream, self.models, self.n_features)
             .withColumn("reason", F.when(is_rejected, reason))
             .withColumn("features", F.when(is_rejected, F.col("features")))
-            .dropDuplicates(["point_id"])
         )
 
-    def commit(self, batch: DataFrame, number: int) -> None:
-        points = checkpoint(batch)
-        terms = points.where("seen_at IS NOT NULL AND model_id IS NOT NULL").selectExpr(
+    def process(self, batch: DataFrame, number: int) -> Changes:
+        terms = batch.where("seen_at IS NOT NULL AND model_id IS NOT NULL").selectExpr(
             "date(seen_at) AS day",
             "if(reason IS NULL, 1L, 0L) AS n_scored",
             "if(reason IS NULL, 0L, 1L) AS n_rejected",
@@ -48,12 +47,12 @@ class PointScorer(BatchJob):
             "if(reason IS NULL AND label IN (1, -1), 1L, 0L) AS n_labelled",
             "if(prediction = label, 1L, 0L) AS n_correct",
         )
-        changes = {
-            "scored": points.where("reason IS NULL").drop("features", "reason"),
-            "quarantine": points.where("reason IS NOT NULL").drop("score", "prediction"),
+        tables = {
+            "scored": batch.where("reason IS NULL").drop("features", "reason"),
+            "quarantine": batch.where("reason IS NOT NULL").drop("score", "prediction"),
             "days": _BY_DAY(terms),
         }
-        self.tables.add(number, changes)
+        return Changes(tables)
 
     def scored(self) -> DataFrame:
         return self.tables.read("scored")
@@ -81,7 +80,7 @@ class SvmLearner(BatchJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_points(stream, self.n_features).select("features", "label")
 
-    def commit(self, batch: DataFrame, number: int) -> None:
+    def process(self, batch: DataFrame, number: int) -> Changes:
         past = self.tables.facts()
         problem = Problem.standard(self.n_features + 1, self.lam)
         if past:
@@ -94,7 +93,7 @@ class SvmLearner(BatchJob):
             "*", f"{n_rows}L AS n_rows", f"{number}L AS batch"
         )
         memory = {"theta": theta.tolist(), "penalty": penalty.tolist(), "n_rows": n_rows}
-        self.tables.add(number, {"model": model}, **memory)
+        return Changes({"model": model}, memory)
 
     def model(self) -> DataFrame:
         """The last model as a one-row table of models, with the ``n_rows`` learned from."""

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankmargin.operators.errors import with_errors
 from rankmargin.operators.factors import FactorModel
 from rankmargin.operators.ratings import by_side, usable_ratings
-from rankmargin.plans.workspace import cached
+from rankmargin.plans.workspace import checkpoint
 from rankmargin.sources.incremental import sum_by
 from rankmargin.sources.rating_files import parse_rating_lines
-from rankmargin.streaming.plumbing import BatchJob
+from rankmargin.streaming.plumbing import BatchJob, Changes, Identity
 
 _BY_PAIR = sum_by("item_id", "user_id")
 _BY_ID = sum_by("side", "id")
@@ -26,12 +27,11 @@ class RatingFileIngest(BatchJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_rating_lines(stream)
 
-    def commit(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            good, bad = batch.where("reason IS NULL"), batch.where("reason IS NOT NULL")
-            cells = _BY_PAIR(good.selectExpr("item_id", "user_id", "rating", "1L AS n_lines"))
-            quarantine = bad.select("file_name", "line", "reason")
-            self.tables.add(number, {"cells": cells, "quarantine": quarantine})
+    def process(self, batch: DataFrame, number: int) -> Changes:
+        parsed = checkpoint(batch.withColumn("line", F.expr("nvl2(reason, line, NULL)")))
+        good, bad = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
+        cells = _BY_PAIR(good.selectExpr("item_id", "user_id", "rating", "1L AS n_lines"))
+        return Changes({"cells": cells, "quarantine": bad.select("file_name", "line", "reason")})
 
     def cells(self) -> DataFrame:
         return self.tables.read("cells")
@@ -43,14 +43,16 @@ class RatingFileIngest(BatchJob):
 class RatingCounter(BatchJob):
     """Keeps the count and mean of each item's and user's ratings; a ``rating_id`` counts once."""
 
+    identity = Identity("rating_id", "loaded_at")
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, counts=_BY_ID)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_ratings(stream).dropDuplicates(["rating_id"])
+        return usable_ratings(stream).drop("rated_at")
 
-    def commit(self, batch: DataFrame, number: int) -> None:
-        self.tables.add(number, {"counts": _BY_ID(by_side(batch, "1L AS n", "rating AS total"))})
+    def process(self, batch: DataFrame, number: int) -> Changes:
+        return Changes({"counts": _BY_ID(by_side(batch, "1L AS n", "rating AS total"))})
 
     def counts(self) -> DataFrame:
         return self.tables.read("counts").selectExpr("side", "id", "n", "total / n AS mean_rating")
@@ -59,15 +61,16 @@ class RatingCounter(BatchJob):
 class DailyErrorMonitor(BatchJob):
     """Keeps a model's error per day of ``rated_at``. A late rating revises its own day."""
 
+    identity = Identity("rating_id", "loaded_at")
+
     def __init__(self, spark: SparkSession, output: str, model: FactorModel):
         super().__init__(spark, output, days=_BY_DAY)
         self.model = model
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        rated = usable_ratings(stream).where("rated_at IS NOT NULL AND rating != 0")
-        return rated.dropDuplicates(["rating_id"])
+        return usable_ratings(stream).where("rated_at IS NOT NULL AND rating != 0")
 
-    def commit(self, batch: DataFrame, number: int) -> None:
+    def process(self, batch: DataFrame, number: int) -> Changes:
         terms = with_errors(batch, self.model, "left").selectExpr(
             "date(rated_at) AS day",
             "bigint(error IS NOT NULL) AS n_scored",
@@ -75,7 +78,7 @@ class DailyErrorMonitor(BatchJob):
             "error AS total_error",
             "error * error AS sse",
         )
-        self.tables.add(number, {"days": _BY_DAY(terms)})
+        return Changes({"days": _BY_DAY(terms)})
 
     def days(self) -> DataFrame:
         return self.tables.read("days").selectExpr(

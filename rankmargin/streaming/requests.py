@@ -8,24 +8,26 @@ from pyspark.sql import functions as F
 from rankmargin.operators.factor_updates import predict_as_of
 from rankmargin.operators.factors import FactorModel, predict_ratings
 from rankmargin.operators.ratings import usable_ratings
+from rankmargin.plans.frames import is_among
 from rankmargin.plans.workspace import checkpoint, checkpoint_with
-from rankmargin.streaming.plumbing import BatchJob
+from rankmargin.streaming.plumbing import BatchJob, Changes, Identity
 
 
 class RequestResponder(BatchJob):
     """Answers each ``request_id`` once, with the user's vector as it was when it was asked."""
 
+    identity = Identity("request_id", "requested_at")
+
     def __init__(self, spark: SparkSession, output: str, model: FactorModel, updates: DataFrame):
         super().__init__(spark, output)
         self.model, self.updates = model, updates
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["request_id"])
+        return stream
 
-    def commit(self, batch: DataFrame, number: int) -> None:
-        requests = checkpoint(batch)
-        updates = self.updates.join(requests, "user_id", "left_semi")
-        self.tables.add(number, {"answers": predict_as_of(requests, self.model, updates)})
+    def process(self, batch: DataFrame, number: int) -> Changes:
+        updates = self.updates.join(batch, "user_id", "left_semi")
+        return Changes({"answers": predict_as_of(batch, self.model, updates)})
 
     def answers(self) -> DataFrame:
         return self.tables.read("answers")
@@ -63,17 +65,17 @@ class OutcomeMatcher(BatchJob):
             )
         )
 
-    def commit(self, batch: DataFrame, number: int) -> None:
+    def process(self, batch: DataFrame, number: int) -> Changes:
         new, figures = checkpoint_with(batch.distinct(), periods=F.collect_set("period"))
         past = new.limit(0)
-        if self.tables.facts():
+        if self.tables.exists("events"):
             nearby = {period + shift for period in figures["periods"] for shift in (-1, 0, 1)}
-            past = self.tables.read("events").where(F.col("period").isin(nearby))
+            past = self.tables.read("events").where(is_among("period", nearby))
             new = checkpoint(new.join(past, ["is_request", "event_id"], "left_anti"))
         matches = self._matches(new, past.union(new)).union(self._matches(past, new))
         outcomes = predict_ratings(matches, self.model).drop("item_id", "user_id")
         events = new.sortWithinPartitions("period")
-        self.tables.add(number, {"events": events, "outcomes": outcomes})
+        return Changes({"events": events, "outcomes": outcomes})
 
     def outcomes(self) -> DataFrame:
         return self.tables.read("outcomes")

@@ -70,7 +70,7 @@ def test_a_crash_neither_loses_nor_doubles_rows(spark, tmp_path, arrive, once_vi
     job = catch_up(RatingCounter(spark, output), arrive("ratings", second, first))
 
     assert_same_rows(job.counts(), [("item", 1, 2, 2.0), ("user", 1, 1, 4.0), ("user", 2, 1, 0.0)])
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert_same_rows(job.tables.read("seen").select("rating_id"), [(1,), (2,)])
 
 
 def test_file_ingest_sums_repeated_lines_and_quarantines_the_rest(spark, tmp_path):
