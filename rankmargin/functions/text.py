@@ -12,21 +12,22 @@ from pyspark.sql import functions as F
 
 # ASCII decimal text. The quantifiers are possessive so that very long lines match in linear time.
 NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+BLANKS = r"[ \t]*+"
 
 
-def strip_blanks(text: Column) -> Column:
-    """The text without surrounding spaces and tabs."""
-    return F.btrim(text, F.lit(" \t"))
+def is_blank(text: Column) -> Column:
+    """True for nothing but spaces and tabs."""
+    return text.rlike(rf"\A{BLANKS}\z")
 
 
 def parse_id(text: Column) -> Column:
-    """ASCII digits worth 1 to 2^63 - 1."""
-    return F.when(text.rlike(r"\A0*+[1-9][0-9]*+\z"), text.try_cast("bigint"))
+    """ASCII digits worth 1 to 2^63 - 1, with any spaces and tabs around them."""
+    return F.when(text.rlike(rf"\A{BLANKS}0*+[1-9][0-9]*+{BLANKS}\z"), text.try_cast("bigint"))
 
 
 def parse_number(text: Column) -> Column:
-    """A decimal number; one that is too large for a double reads as infinity."""
-    return F.when(text.rlike(rf"\A{NUMBER}\z"), text.try_cast("double"))
+    """A decimal number, with any spaces and tabs around it; infinity if too large for a double."""
+    return F.when(text.rlike(rf"\A{BLANKS}{NUMBER}{BLANKS}\z"), text.try_cast("double"))
 
 
 def parse_numbers(text: Column, sep: str) -> Column:

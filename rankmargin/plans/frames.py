@@ -77,5 +77,5 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     The optimizer copies a projected expression into every filter and lambda that uses it, but
     leaves the output of a generator alone.
     """
-    fields = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline_outer(F.array(fields)))
+    generated = F.inline_outer(F.array(F.struct(*columns)))
+    return rows.withColumns(columns).select(*rows.columns, generated)

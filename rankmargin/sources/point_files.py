@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmargin.functions.text import parse_numbers, strip_blanks
+from rankmargin.functions.text import is_blank, parse_numbers
 from rankmargin.functions.vectors import all_finite
 from rankmargin.plans.frames import fail_on, with_columns_once
 from rankmargin.sources.tables import Screened, read_lines, write_screened
@@ -19,7 +19,7 @@ def parse_point_lines(lines: DataFrame, sep: str = " ", n_features: int | None =
     """
     parsed = with_columns_once(lines, numbers=parse_numbers(F.col("line"), sep))
     reason = (
-        F.when(strip_blanks(F.col("line")) == "", "blank")
+        F.when(is_blank(F.col("line")), "blank")
         .when(F.isnull("numbers"), "not_numbers")
         .when(~all_finite("numbers"), "not_finite")
         .when(F.expr("size(numbers) < 2"), "no_features")

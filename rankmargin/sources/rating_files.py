@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmargin.functions.text import parse_id, parse_number, strip_blanks
+from rankmargin.functions.text import is_blank, parse_id, parse_number
 from rankmargin.functions.vectors import is_finite
 from rankmargin.plans.frames import fail_on, with_columns_once
 from rankmargin.sources.tables import Screened, read_lines, write_screened
@@ -22,23 +22,20 @@ def parse_rating_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
     A well-formed line has exactly three fields: two positive 64-bit ids and a finite decimal
     number. Spaces and tabs may surround a field; quotes mean nothing.
     """
-    fields = F.split("line", re.escape(sep), 4)
-    item, user, rating = (strip_blanks(F.get(fields, i)) for i in range(3))
     parsed = with_columns_once(
-        lines,
-        n_fields=F.size(fields),
-        item_id=parse_id(item),
-        user_id=parse_id(user),
-        rating=parse_number(rating),
+        lines.withColumn("fields", F.split("line", re.escape(sep), 4)),
+        item_id=parse_id(F.get("fields", 0)),
+        user_id=parse_id(F.get("fields", 1)),
+        rating=parse_number(F.get("fields", 2)),
     )
     reason = (
-        F.when(strip_blanks(F.col("line")) == "", "blank")
-        .when(F.expr("n_fields != 3"), "bad_fields")
+        F.when(is_blank(F.col("line")), "blank")
+        .when(F.expr("size(fields) != 3"), "bad_fields")
         .when(F.expr("item_id IS NULL OR user_id IS NULL"), "bad_id")
         .when(is_finite("rating"), None)
         .otherwise("bad_rating")
     )
-    return parsed.withColumn("reason", reason).drop("n_fields")
+    return parsed.withColumn("reason", reason).drop("fields")
 
 
 def read_ratings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
