@@ -10,13 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rankmargin.kernels.sgd import ConstantRule, DecayingRule
-from rankmargin.operators.constant_sgd import fit_sgd_mf
-from rankmargin.operators.dsgd import fit_dsgd
-from rankmargin.operators.errors import reconstruction_error
-from rankmargin.operators.factors import DEFAULT_SEED, FactorModel
-from rankmargin.operators.ratings import to_cells
-from rankmargin.operators.sgd_tiles import Factorization
-from rankmargin.operators.svd import truncated_svd
+from rankmargin.operators.factorization.constant_sgd import fit_sgd_mf
+from rankmargin.operators.factorization.dsgd import fit_dsgd
+from rankmargin.operators.factorization.errors import reconstruction_error
+from rankmargin.operators.factorization.factors import DEFAULT_SEED, FactorModel
+from rankmargin.operators.factorization.ratings import to_cells
+from rankmargin.operators.factorization.sgd_tiles import Factorization
+from rankmargin.operators.factorization.svd import truncated_svd
 from rankmargin.plans.concurrency import in_parallel
 from rankmargin.sources.factor_files import write_factors
 from rankmargin.sources.rating_files import load_ratings

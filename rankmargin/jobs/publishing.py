@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmargin.kernels.ridge import Penalty
-from rankmargin.operators.als import fit_als
-from rankmargin.operators.errors import root_mean_squared_error
-from rankmargin.operators.factors import FactorModel, newcomer_factors, with_known_ids
-from rankmargin.operators.ratings import rating_counts
+from rankmargin.operators.factorization.als import fit_als
+from rankmargin.operators.factorization.errors import root_mean_squared_error
+from rankmargin.operators.factorization.factors import FactorModel, newcomer_factors, with_known_ids
+from rankmargin.operators.factorization.ratings import rating_counts
 from rankmargin.plans.concurrency import in_parallel
 from rankmargin.plans.workspace import checkpoint
 from rankmargin.sources.versions import VersionedFolder

@@ -13,14 +13,14 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 
 from rankmargin.kernels.sgd import DecayingRule
-from rankmargin.operators import dsgd
-from rankmargin.operators.admm import Iteration, iterate_admm, training_blocks
-from rankmargin.operators.consensus import AdmmSettings, saved_consensus
-from rankmargin.operators.factors import FactorModel
-from rankmargin.operators.linear_models import model_table
-from rankmargin.operators.ordered_sgd import ordered_visits
-from rankmargin.operators.ratings import to_cells
-from rankmargin.operators.sgd_tiles import cached_by_user
+from rankmargin.operators.factorization import dsgd
+from rankmargin.operators.factorization.factors import FactorModel
+from rankmargin.operators.factorization.ordered_sgd import ordered_visits
+from rankmargin.operators.factorization.ratings import to_cells
+from rankmargin.operators.factorization.sgd_tiles import cached_by_user
+from rankmargin.operators.svm.admm import Iteration, iterate_admm, training_blocks
+from rankmargin.operators.svm.consensus import DEFAULT_SETTINGS, AdmmSettings, saved_consensus
+from rankmargin.operators.svm.linear_models import model_table
 from rankmargin.plans.concurrency import measured
 from rankmargin.plans.frames import small_frame
 from rankmargin.sources.versions import TableFiles, Version, VersionedFolder
@@ -92,7 +92,7 @@ def begin_admm_run(
     *,
     n_features: int,
     iterations: int,
-    settings: AdmmSettings = AdmmSettings(),
+    settings: AdmmSettings = DEFAULT_SETTINGS,
 ) -> None:
     """Plans a fixed number of iterations from the consensus and the duals in ``states``."""
     saves = VersionedFolder(states.sparkSession, folder)

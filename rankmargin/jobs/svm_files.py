@@ -6,10 +6,10 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankmargin.operators.admm import fit_svm_admm
-from rankmargin.operators.consensus import AdmmSettings
-from rankmargin.operators.linear_models import decision_boundary, model_table
-from rankmargin.operators.points import assign_blocks
+from rankmargin.operators.svm.admm import fit_svm_admm
+from rankmargin.operators.svm.consensus import AdmmSettings
+from rankmargin.operators.svm.linear_models import decision_boundary, model_table
+from rankmargin.operators.svm.points import assign_blocks
 from rankmargin.plans.frames import small_frame
 from rankmargin.sources.point_files import load_points
 from rankmargin.sources.tables import write_table

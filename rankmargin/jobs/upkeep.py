@@ -8,8 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmargin.operators.factor_updates import invalid_updates, newest_per_user, valid_updates
-from rankmargin.operators.ratings import unusable_ratings, usable_ratings
+from rankmargin.operators.factorization.factor_updates import (
+    invalid_updates,
+    newest_per_user,
+    valid_updates,
+)
+from rankmargin.operators.factorization.ratings import unusable_ratings, usable_ratings
 from rankmargin.plans.frames import small_frame
 from rankmargin.plans.workspace import new_folder
 from rankmargin.sources.incremental import IncrementalTables

@@ -8,6 +8,10 @@ from rankmargin.kernels.arrays import padded_groups
 
 RELATIVE_GAP = 1e-12
 MAX_STEPS = 200
+# A step goes at most this share of the way to the nearest bound.
+TO_BOUNDARY = 0.995
+# Added to a Hessian's diagonal, as a share of it, so that rounding cannot make the matrix singular.
+DIAGONAL_GUARD = 1e-15
 # A single-label group with more rows than this is first tried on its worst rows alone.
 SCREENED_FROM = 4096
 # Scaling a model by this lifts the rows that lie on its margin clear of rounding error.
@@ -47,7 +51,7 @@ def _screened(rows: np.ndarray, center: np.ndarray, rho: float) -> np.ndarray:
 def _interior_point(design: np.ndarray, centers: np.ndarray, rho: float) -> np.ndarray:
     """Mehrotra's predictor-corrector method on a stack of equally long problems.
 
-    A row's loss has two slacks, above ``a.x + 1`` and above 0, whose multipliers add up to 1.
+    A row's loss has a ``slack`` above ``a.x + 1`` and one above 0, whose ``price`` adds up to 1.
     The number of steps hardly depends on the data, unlike that of coordinate descent, which
     crawls on single-label blocks because most of their rows end up exactly on the margin.
     """
@@ -60,30 +64,7 @@ def _interior_point(design: np.ndarray, centers: np.ndarray, rho: float) -> np.n
     slack = np.stack([np.maximum(-excess, 0), np.maximum(excess, 0)]) + room
     price = np.full_like(slack, 0.5)
     for _ in range(MAX_STEPS):
-        weight = 1 / (slack / price).sum(axis=0)
-        hessian = (design * weight[..., None]).mT @ design
-        diagonal = np.einsum("gii->gi", hessian)
-        diagonal += rho + 1e-15 * diagonal
-        imbalance = rho * (x - centers) + _times(design.mT, price[0])
-
-        def newton(change: np.ndarray) -> tuple[np.ndarray, ...]:
-            pull = change[0] / price[0] - change[1] / price[1]
-            right = -imbalance - _times(design.mT, weight * pull)
-            dx = np.linalg.solve(hessian, right[..., None])[..., 0]
-            shift = weight * (_times(design, dx) + pull)
-            d_price = np.stack([shift, -shift])
-            d_slack = (change - slack * d_price) / price
-            shrink = -np.minimum(d_price / price, d_slack / slack).min(axis=(0, 2))
-            return dx, d_price, d_slack, (0.995 / np.maximum(shrink, 0.995))[:, None]
-
-        products = price * slack
-        mean = products.mean(axis=(0, 2))
-        _, d_price, d_slack, length = newton(-products)
-        reached = ((price + length * d_price) * (slack + length * d_slack)).mean(axis=(0, 2))
-        target = (mean * (reached / mean) ** 3)[:, None]
-        dx, d_price, d_slack, length = newton(target - products - length * d_price * d_slack)
-        x, price, slack = x + length * dx, price + length * d_price, slack + length * d_slack
-
+        x, price, slack = _predict_and_correct(design, centers, rho, x, price, slack)
         solved[unsolved] = x
         scale = rho * (1 + ((x - centers) ** 2).sum(axis=1))
         going = (price * slack).sum(axis=(0, 2)) > RELATIVE_GAP * scale
@@ -97,6 +78,41 @@ def _interior_point(design: np.ndarray, centers: np.ndarray, rho: float) -> np.n
     )
 
 
+def _predict_and_correct(
+    design: np.ndarray,
+    centers: np.ndarray,
+    rho: float,
+    x: np.ndarray,
+    price: np.ndarray,
+    slack: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One step of every problem: the next models, multipliers and slacks."""
+    weight = 1 / (slack / price).sum(axis=0)
+    hessian = (design * weight[..., None]).mT @ design
+    diagonal = np.einsum("gii->gi", hessian)
+    diagonal += rho + DIAGONAL_GUARD * diagonal
+    imbalance = rho * (x - centers) + _times(design.mT, price[0])
+
+    def newton(change: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The direction that changes ``price * slack`` so, and how far both stay positive."""
+        pull = change[0] / price[0] - change[1] / price[1]
+        right = -imbalance - _times(design.mT, weight * pull)
+        dx = np.linalg.solve(hessian, right[..., None])[..., 0]
+        shift = weight * (_times(design, dx) + pull)
+        d_price = np.stack([shift, -shift])
+        d_slack = (change - slack * d_price) / price
+        shrink = -np.minimum(d_price / price, d_slack / slack).min(axis=(0, 2))
+        return dx, d_price, d_slack, (TO_BOUNDARY / np.maximum(shrink, TO_BOUNDARY))[:, None]
+
+    products = price * slack
+    mean = products.mean(axis=(0, 2))
+    _, d_price, d_slack, length = newton(-products)
+    reached = ((price + length * d_price) * (slack + length * d_slack)).mean(axis=(0, 2))
+    target = (mean * (reached / mean) ** 3)[:, None]
+    dx, d_price, d_slack, length = newton(target - products - length * d_price * d_slack)
+    return x + length * dx, price + length * d_price, slack + length * d_slack
+
+
 def _times(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (matrices @ vectors[..., None])[..., 0]
 

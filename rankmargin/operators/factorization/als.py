@@ -19,8 +19,8 @@ from rankmargin.functions.hashing import bucket
 from rankmargin.functions.vectors import entries, vector_literal
 from rankmargin.kernels.arrays import padded_groups, runs, to_lists, to_matrix, to_vector
 from rankmargin.kernels.ridge import Penalty, solve_moments
-from rankmargin.operators.factors import FactorModel
-from rankmargin.operators.ratings import checked_ratings, observed_cells
+from rankmargin.operators.factorization.factors import FactorModel
+from rankmargin.operators.factorization.ratings import checked_ratings, observed_cells
 from rankmargin.plans.frames import small_frame
 from rankmargin.plans.sizing import broadcast_if_small, task_count
 from rankmargin.plans.workspace import cached, checkpoint, checkpoint_counted, checkpoint_with

@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.hashing import uniform
 from rankmargin.functions.vectors import dot, squared_norm
-from rankmargin.operators.factors import DEFAULT_SEED, FactorModel, predict_ratings, with_vectors
-from rankmargin.operators.ratings import observed_cells
+from rankmargin.operators.factorization.factors import (
+    DEFAULT_SEED,
+    FactorModel,
+    predict_ratings,
+    with_vectors,
+)
+from rankmargin.operators.factorization.ratings import observed_cells
 from rankmargin.plans.windows import top_rows
 from rankmargin.plans.workspace import checkpoint_with
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import distance, dot, is_vector
-from rankmargin.operators.factors import FactorModel, with_vectors
-from rankmargin.operators.ratings import observed_cells
+from rankmargin.operators.factorization.factors import FactorModel, with_vectors
+from rankmargin.operators.factorization.ratings import observed_cells
 from rankmargin.plans.windows import running_max, with_running
 from rankmargin.plans.workspace import checkpoint
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.hashing import uniform_vector
 from rankmargin.functions.vectors import dot, vector_literal, vector_mean
-from rankmargin.operators.ratings import rating_counts
+from rankmargin.operators.factorization.ratings import rating_counts
 
 DEFAULT_SEED = 42
 

@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.kernels.ridge import Penalty
-from rankmargin.operators.als import fit_als
-from rankmargin.operators.factors import DEFAULT_SEED, FactorModel, predict_ratings, random_factors
-from rankmargin.operators.ratings import checked_ratings, to_cells
-from rankmargin.operators.row_space import Block, RowSpace, orient, row_space
+from rankmargin.operators.factorization.als import fit_als
+from rankmargin.operators.factorization.factors import (
+    DEFAULT_SEED,
+    FactorModel,
+    predict_ratings,
+    random_factors,
+)
+from rankmargin.operators.factorization.ratings import checked_ratings, to_cells
+from rankmargin.operators.factorization.row_space import Block, RowSpace, orient, row_space
 from rankmargin.plans.workspace import checkpoint, checkpoint_with
 
 MAX_PASSES = 1000

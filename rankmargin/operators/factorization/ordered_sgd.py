@@ -18,9 +18,14 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.hashing import remainder
 from rankmargin.kernels.sgd import ConstantRule, DecayingRule, Rule
-from rankmargin.operators.factors import FactorModel, with_known_ids
-from rankmargin.operators.ratings import checked_ratings, observed_cells, rating_counts, to_cells
-from rankmargin.operators.sgd_tiles import (
+from rankmargin.operators.factorization.factors import FactorModel, with_known_ids
+from rankmargin.operators.factorization.ratings import (
+    checked_ratings,
+    observed_cells,
+    rating_counts,
+    to_cells,
+)
+from rankmargin.operators.factorization.sgd_tiles import (
     PASSES_PER_CHECKPOINT,
     MatrixSize,
     sgd_pass,

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from rankmargin.functions.hashing import bucket, uniform
 from rankmargin.kernels.arrays import runs, to_matrix, to_vector
 from rankmargin.kernels.scores import CANDIDATE, EXCLUDED, QUERY, ScoreTile
-from rankmargin.operators.factors import DEFAULT_SEED
-from rankmargin.operators.matches import (
+from rankmargin.operators.factorization.factors import DEFAULT_SEED
+from rankmargin.operators.ranking.matches import (
     MATCHES_SCHEMA,
     QUERIES_PER_BLOCK,
     Search,

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import squared_norm, vector_literal
 from rankmargin.kernels.scores import ScoreTile
-from rankmargin.operators.approximate_matches import approximate_top_matches
-from rankmargin.operators.factors import FactorModel
-from rankmargin.operators.matches import Search, places_of, reduce_all_pairs, top_matches
+from rankmargin.operators.factorization.factors import FactorModel
+from rankmargin.operators.ranking.approximate_matches import approximate_top_matches
+from rankmargin.operators.ranking.matches import Search, places_of, reduce_all_pairs, top_matches
 from rankmargin.plans.frames import with_columns_once
 from rankmargin.plans.sizing import Counted
 from rankmargin.plans.windows import top_rows

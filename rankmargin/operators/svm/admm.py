@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import linear_combination, vector_literal
-from rankmargin.operators.consensus import AdmmSettings, Consensus
-from rankmargin.operators.points import BLOCK, signed_design
-from rankmargin.operators.svm_groups import GroupedDesign, grouped_design
+from rankmargin.operators.svm.consensus import DEFAULT_SETTINGS, AdmmSettings, Consensus
+from rankmargin.operators.svm.groups import GroupedDesign, grouped_design
+from rankmargin.operators.svm.points import BLOCK, signed_design
 from rankmargin.plans.concurrency import in_parallel, measured
 from rankmargin.plans.frames import small_frame
 from rankmargin.plans.sizing import task_count
@@ -121,7 +121,7 @@ def iterate_admm(
 def fit_svm_admm(
     points: DataFrame,
     n_features: int,
-    settings: AdmmSettings = AdmmSettings(),
+    settings: AdmmSettings = DEFAULT_SETTINGS,
     max_iterations: int = 1000,
     balance_rho: bool = False,
 ) -> SvmFit:
@@ -155,7 +155,7 @@ def sweep_rho(
     n_features: int,
     rhos: Sequence[float],
     iterations: int,
-    settings: AdmmSettings = AdmmSettings(),
+    settings: AdmmSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The first iterations under each rho, run at the same time on one copy of the blocks."""
     spark = points.sparkSession

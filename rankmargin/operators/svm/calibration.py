@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from rankmargin.kernels.arrays import to_matrix, to_vector
-from rankmargin.operators.linear_models import of_width
-from rankmargin.operators.packed_rows import Chunk, PackedRows, packed_points
+from rankmargin.operators.svm.linear_models import of_width
+from rankmargin.operators.svm.packed_rows import Chunk, PackedRows, packed_points
 from rankmargin.plans.frames import in_pages, small_frame
 
 SCHEMA = "model_id bigint, n_rows bigint, slope double, intercept double, loss double"

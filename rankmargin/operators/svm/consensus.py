@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import dot, entries, linear_combination, vector_literal
 from rankmargin.kernels.arrays import to_matrix
-from rankmargin.operators.points import BLOCK
+from rankmargin.operators.svm.points import BLOCK
 from rankmargin.plans.frames import aggregate_joined
 from rankmargin.plans.reduce import sum_over
 
@@ -42,6 +42,9 @@ class AdmmSettings:
             raise ValueError(f"Unknown norm {self.norm!r}; use one of {NORMS}")
 
 
+DEFAULT_SETTINGS = AdmmSettings()
+
+
 class Residuals(NamedTuple):
     r_norm: float
     s_norm: float

@@ -2,7 +2,7 @@
 
 Ordinary groups are hashed into bins, and a task solves a bin's groups together. A group too large
 for a task is never gathered: its rows stay spread out and it is solved in passes, by
-``svm_working_set`` if few of them matter and otherwise by ``svm_newton``.
+``working_set`` if few of them matter and otherwise by ``newton``.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from rankmargin.functions.hashing import bucket
 from rankmargin.kernels.arrays import to_lists, to_matrix, to_vector
 from rankmargin.kernels.hinge import fit_groups
-from rankmargin.operators.packed_rows import Chunk, PackedRows, packed_rows
-from rankmargin.operators.svm_newton import Problem, solve
-from rankmargin.operators.svm_working_set import fit_by_working_set
+from rankmargin.operators.svm.newton import Problem, RowSigns, solve
+from rankmargin.operators.svm.packed_rows import Chunk, PackedRows, packed_rows
+from rankmargin.operators.svm.working_set import fit_by_working_set
 from rankmargin.plans.frames import in_pages
 from rankmargin.plans.reduce import sum_over
 from rankmargin.plans.sizing import broadcast_if_small, task_count
@@ -93,12 +93,12 @@ class GroupedDesign:
         centers = dict(zip(groups["tag"].to_pylist(), to_matrix(groups["center"], self.width)))
         fits = fit_by_working_set(self.large, centers, rho, tolerance)
         problems = [
-            Problem(center, rho * np.eye(self.width), tag, outside=0)
+            Problem(center, rho * np.eye(self.width), RowSigns(tag, outside=0))
             for tag, center in centers.items()
             if tag not in fits
         ]
         for problem, solution in zip(problems, solve(self.large, problems, tolerance)):
-            fits[problem.tag] = solution.x, solution.hinge
+            fits[problem.signs.tag] = solution.x, solution.hinge
         models = np.array([fits[tag][0] for tag in centers]).reshape(-1, self.width)
         return _with_models(groups, models, np.array([fits[tag][1] for tag in centers]), rho)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import squared_norm
-from rankmargin.operators.linear_models import (
+from rankmargin.operators.svm.linear_models import (
     PREDICTION,
     of_width,
     score_in_service,

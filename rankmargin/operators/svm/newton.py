@@ -8,39 +8,47 @@ about ten passes for 0.1% when the classes overlap, whatever the number of rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from rankmargin.kernels.hinge import smoothed_sums
-from rankmargin.operators.packed_rows import Chunk, PackedRows
+from rankmargin.kernels.hinge import DIAGONAL_GUARD, smoothed_sums
+from rankmargin.operators.svm.packed_rows import Chunk, PackedRows
 
 MAX_PASSES = 300
 NARROWING = 0.2
 NARROWEST = 1e-13
+# A step that raises the smoothed objective is cut to this share of its length.
+BACKTRACKING = 0.3
 # Problems are solved in groups whose sums have at most this many numbers.
 NUMBERS_PER_PASS = 1_000_000
 
 
-class Problem(NamedTuple):
-    """Minimize the hinge loss plus ``(x - center)' penalty (x - center) / 2``.
+class RowSigns(NamedTuple):
+    """What a problem does with the rows that carry ``tag``, and with all others.
 
-    Rows that carry ``tag`` are multiplied by ``inside`` and all others by ``outside``: by 1 to use
-    them, by 0 to leave them out, or by -1 to flip their label.
+    1 uses them, 0 leaves them out, and -1 flips their label.
     """
 
-    center: np.ndarray
-    penalty: np.ndarray
     tag: int = 0
     inside: int = 1
     outside: int = 1
 
+
+class Problem(NamedTuple):
+    """Minimize the rows' hinge loss plus ``(x - center)' penalty (x - center) / 2``."""
+
+    center: np.ndarray
+    penalty: np.ndarray
+    signs: RowSigns = RowSigns()
+
     @classmethod
-    def standard(cls, width: int, lam: float, **rows: int) -> Problem:
+    def standard(cls, width: int, lam: float, **signs: int) -> Problem:
         """The usual SVM, with the penalty ``|x|^2 / (2 * lam)``."""
         if not lam > 0:
             raise ValueError(f"Lambda must be above 0, not {lam}")
-        return cls(np.zeros(width), np.eye(width) / lam, **rows)
+        return cls(np.zeros(width), np.eye(width) / lam, RowSigns(**signs))
 
 
 class Solution(NamedTuple):
@@ -58,14 +66,11 @@ def solve(rows: PackedRows, problems: Sequence[Problem], tolerance: float) -> li
     size = 4 + rows.width + rows.width**2
     at_once = max(1, NUMBERS_PER_PASS // size)
     while active := [search for search in searches if not search.is_done][:at_once]:
-        signs = [search.problem[2:] for search in active]
-        paths = [(np.array(search.path), np.array(search.widths)) for search in active]
-
-        def accumulate(total: np.ndarray, chunk: Chunk) -> None:
-            for sums, (own_tag, inside, outside), path in zip(total, signs, paths):
-                if sign := inside if chunk.tag == own_tag else outside:
-                    sums += smoothed_sums(chunk.rows if sign == 1 else -chunk.rows, *path)
-
+        trials = [
+            (search.problem.signs, np.array(search.path), np.array(search.widths))
+            for search in active
+        ]
+        accumulate = partial(_add_sums, trials=trials)
         for search, sums in zip(active, rows.total((len(active), size), accumulate)):
             search.advance(sums)
     return [search.best for search in searches]
@@ -81,6 +86,15 @@ def curvature(rows: PackedRows, x: np.ndarray, smoothing: float = 0.3) -> np.nda
     return rows.total((rows.width, rows.width), accumulate)
 
 
+def _add_sums(
+    total: np.ndarray, chunk: Chunk, trials: Sequence[tuple[RowSigns, np.ndarray, np.ndarray]]
+) -> None:
+    for sums, (signs, path, widths) in zip(total, trials):
+        sign = signs.inside if chunk.tag == signs.tag else signs.outside
+        if sign:
+            sums += smoothed_sums(chunk.rows if sign == 1 else -chunk.rows, path, widths)
+
+
 class _Search:
     """One problem's Newton iteration. The last point of ``path`` is the next to be evaluated."""
 
@@ -94,6 +108,7 @@ class _Search:
         self._lower_bound = 0.0
 
     def advance(self, sums: np.ndarray) -> None:
+        """Takes in the ``smoothed_sums`` at the last point, and chooses the next point."""
         if not np.isfinite(sums).all():
             raise FloatingPointError("The features are too large for their squares to be summed")
         x, width = self.path[-1], self.widths[-1]
@@ -107,11 +122,11 @@ class _Search:
             return
 
         if smoothed_as_before + charge > self._to_beat * (1 + 1e-13):
-            self.path[-1] = self.path[-2] + 0.3 * (x - self.path[-2])
+            self.path[-1] = self.path[-2] + BACKTRACKING * (x - self.path[-2])
             self.widths[-1] = self.widths[-2]
             return
-        curvature = self.problem.penalty + sums[4 + len(x) :].reshape(len(x), len(x))
-        step = -np.linalg.solve(curvature + 1e-15 * np.diag(curvature.diagonal()), gradient)
+        hessian = self.problem.penalty + sums[4 + len(x) :].reshape(len(x), len(x))
+        step = -np.linalg.solve(hessian + DIAGONAL_GUARD * np.diag(hessian.diagonal()), gradient)
         # Narrow once this step gains less than the smoothing hides, and only while that matters.
         is_close = -gradient @ step < smoothed - hinge
         if is_close and smoothing_gap > self.tolerance * self.best.objective / 2:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.kernels.arrays import from_binary, runs, to_matrix, to_vector
-from rankmargin.operators.points import signed_design
+from rankmargin.operators.svm.points import signed_design
 from rankmargin.plans.reduce import sum_over
 from rankmargin.plans.sizing import task_count
 from rankmargin.plans.workspace import cached, checkpoint_with

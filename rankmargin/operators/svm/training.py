@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import vector_literal
-from rankmargin.operators.linear_models import PREDICTION, score
-from rankmargin.operators.packed_rows import Chunk, PackedRows, packed_points
-from rankmargin.operators.points import signed_design
-from rankmargin.operators.svm_groups import grouped_design
-from rankmargin.operators.svm_newton import Problem, Solution, solve
+from rankmargin.operators.svm.groups import grouped_design
+from rankmargin.operators.svm.linear_models import PREDICTION, score
+from rankmargin.operators.svm.newton import Problem, Solution, solve
+from rankmargin.operators.svm.packed_rows import Chunk, PackedRows, packed_points
+from rankmargin.operators.svm.points import signed_design
 from rankmargin.plans.frames import aggregate_joined, in_pages, small_frame
 from rankmargin.plans.sizing import broadcast_if_small
 from rankmargin.plans.workspace import checkpoint, checkpoint_counted

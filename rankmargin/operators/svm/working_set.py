@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from rankmargin.kernels.arrays import to_lists, to_matrix
 from rankmargin.kernels.hinge import CLEARANCE, fit_groups
-from rankmargin.operators.packed_rows import Chunk, PackedRows, chunks_of
+from rankmargin.operators.svm.packed_rows import Chunk, PackedRows, chunks_of
 
 ROWS_PER_STEP = 4000
 MAX_STEPS = 12

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import entries, vector_literal
 from rankmargin.jobs.factorize_files import write_model
-from rankmargin.operators import svd
+from rankmargin.operators.factorization import svd
 from rankmargin.plans.workspace import new_folder
 from rankmargin.queries.inputs import distinct_requests, rating_matrix
 from rankmargin.sources.tables import write_table

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankmargin.operators.factors import FactorModel
-from rankmargin.operators.points import usable_points
-from rankmargin.operators.ratings import to_cells, usable_ratings
+from rankmargin.operators.factorization.factors import FactorModel
+from rankmargin.operators.factorization.ratings import to_cells, usable_ratings
+from rankmargin.operators.svm.points import usable_points
 from rankmargin.sources.point_files import parse_point_lines
 from rankmargin.sources.tables import POINT_FEATURES, STORED_RANK, read_table
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmargin.jobs.upkeep import CellTable, monthly_loads
-from rankmargin.operators import factors, ratings
+from rankmargin.operators.factorization import factors, ratings
 from rankmargin.plans.workspace import new_folder
 from rankmargin.queries.inputs import (
     PARSED_RATING_LINES_SQL,

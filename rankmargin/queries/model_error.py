@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankmargin.operators import errors
+from rankmargin.operators.factorization import errors
 from rankmargin.queries.inputs import RATING_MATRIX_SQL, rating_matrix, stored_model
 
 CELL_ERRORS_SQL = f"""

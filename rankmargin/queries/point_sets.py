@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmargin.operators import points
+from rankmargin.operators.svm import points
 from rankmargin.plans.workspace import new_folder
 from rankmargin.queries.inputs import (
     LABELLED_POINTS_SQL,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankmargin.operators import recommend
+from rankmargin.operators.ranking import recommend
 from rankmargin.plans.workspace import new_folder
 from rankmargin.queries.inputs import RATING_LOG_SQL, rating_log, stored_model
 from rankmargin.sources.tables import write_table

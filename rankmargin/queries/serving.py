@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rankmargin.functions.vectors import entries
 from rankmargin.jobs.factorize_files import write_model
 from rankmargin.jobs.upkeep import UserFactorTable
-from rankmargin.operators import factors
-from rankmargin.operators.als import fold_in_users
-from rankmargin.operators.factor_updates import update_impact
+from rankmargin.operators.factorization import factors
+from rankmargin.operators.factorization.als import fold_in_users
+from rankmargin.operators.factorization.factor_updates import update_impact
 from rankmargin.plans.workspace import new_folder
 from rankmargin.queries.inputs import (
     RATING_MATRIX_SQL,

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankmargin.jobs.resumable import begin_admm_run, continue_admm_run
-from rankmargin.operators import admm, consensus
-from rankmargin.operators.consensus import AdmmSettings, Consensus
-from rankmargin.operators.points import BLOCK
+from rankmargin.operators.svm import admm, consensus
+from rankmargin.operators.svm.consensus import DEFAULT_SETTINGS, Consensus
+from rankmargin.operators.svm.points import BLOCK
 from rankmargin.plans.frames import small_frame
 from rankmargin.plans.workspace import new_folder
 from rankmargin.queries.inputs import LABELLED_POINTS_SQL, labelled_points
@@ -45,7 +45,7 @@ def fit_block_svms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consensus_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved states, entry by entry, after merging their models into a new consensus."""
-    states = consensus.consensus_update(_saved_states(spark, data_dir), _WIDTH, AdmmSettings())
+    states = consensus.consensus_update(_saved_states(spark, data_dir), _WIDTH, DEFAULT_SETTINGS)
     zipped = states.selectExpr(*BLOCK, "posexplode(arrays_zip(x, u, z))")
     return zipped.selectExpr(*BLOCK, "pos + 1 AS pos", "col.*")
 
@@ -67,7 +67,7 @@ FROM (
 def admm_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The convergence test after one consensus update, under each matrix norm."""
     states = _saved_states(spark, data_dir)
-    merged = Consensus.of(states, consensus.saved_consensus(states, _WIDTH), AdmmSettings())
+    merged = Consensus.of(states, consensus.saved_consensus(states, _WIDTH), DEFAULT_SETTINGS)
     return small_frame(
         spark,
         [(norm, merged.n_blocks, *merged.residuals(norm)) for norm in consensus.NORMS],

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankmargin.operators import linear_models, svm_metrics
-from rankmargin.operators.calibration import calibrate
+from rankmargin.operators.svm import linear_models, metrics
+from rankmargin.operators.svm.calibration import calibrate
 from rankmargin.queries.inputs import (
     LABELLED_POINTS_SQL,
     NEWEST_SVM_SQL,
@@ -45,7 +45,7 @@ LEFT JOIN ({NEWEST_SVM_SQL}) ON true
 
 def svm_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's training objective on all labelled points."""
-    return svm_metrics.svm_objective(*_points_and_models(spark, data_dir))
+    return metrics.svm_objective(*_points_and_models(spark, data_dir))
 
 
 SVM_OBJECTIVE_SQL = f"""
@@ -58,7 +58,7 @@ FROM ({_MODEL_SCORES_SQL}) GROUP BY model_id
 
 def svm_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion counts, accuracy, precision and recall."""
-    return svm_metrics.confusion_matrix(*_points_and_models(spark, data_dir))
+    return metrics.confusion_matrix(*_points_and_models(spark, data_dir))
 
 
 CONFUSION_MATRIX_SQL = f"""
@@ -75,7 +75,7 @@ FROM ({_MODEL_SCORES_SQL}) GROUP BY model_id
 
 def svm_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact area under the ROC curve."""
-    return svm_metrics.roc_auc(*_points_and_models(spark, data_dir))
+    return metrics.roc_auc(*_points_and_models(spark, data_dir))
 
 
 ROC_AUC_SQL = f"""
@@ -92,7 +92,7 @@ FROM (
 
 def svm_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's score threshold with the best F1."""
-    return svm_metrics.best_threshold(*_points_and_models(spark, data_dir))
+    return metrics.best_threshold(*_points_and_models(spark, data_dir))
 
 
 BEST_THRESHOLD_SQL = f"""
@@ -124,7 +124,7 @@ FROM ({POINT_SCORES_SQL}) JOIN points USING (point_id) WHERE label IN (1, -1) AN
 
 def svm_service_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and hinge loss by month, under the model that was in service at the time."""
-    return svm_metrics.service_accuracy(*_points_and_models(spark, data_dir))
+    return metrics.service_accuracy(*_points_and_models(spark, data_dir))
 
 
 SERVICE_ACCURACY_SQL = f"""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import is_vector
-from rankmargin.operators import svm_training
-from rankmargin.operators.linear_models import classify, model_table
+from rankmargin.operators.svm import training
+from rankmargin.operators.svm.linear_models import classify, model_table
 from rankmargin.plans.workspace import new_folder
 from rankmargin.queries.inputs import labelled_points
 from rankmargin.sources.tables import EMBEDDING_FEATURES, POINT_FEATURES, read_table, write_table
@@ -16,18 +16,18 @@ from rankmargin.sources.tables import EMBEDDING_FEATURES, POINT_FEATURES, read_t
 def svm_lambda_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model for each of five penalty strengths, to see the trade between fit and size."""
     lams = [0.001, 0.01, 0.1, 1.0, 10.0]
-    return svm_training.lambda_path(labelled_points(spark, data_dir), POINT_FEATURES, lams)
+    return training.lambda_path(labelled_points(spark, data_dir), POINT_FEATURES, lams)
 
 
 def svm_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chooses among three penalties by five folds that keep each shard whole."""
     lams = [0.001, 0.03, 1.0]
-    return svm_training.cross_validate(labelled_points(spark, data_dir), POINT_FEATURES, lams, 5)
+    return training.cross_validate(labelled_points(spark, data_dir), POINT_FEATURES, lams, 5)
 
 
 def svm_per_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     """An independent model for every shard."""
-    return svm_training.fit_per_shard(labelled_points(spark, data_dir), POINT_FEATURES)
+    return training.fit_per_shard(labelled_points(spark, data_dir), POINT_FEATURES)
 
 
 def svm_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +37,12 @@ def svm_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.isnotnull("label") & is_vector("embedding", EMBEDDING_FEATURES))
         .selectExpr("CAST(embedding AS array<double>) AS features", "label")
     )
-    return svm_training.one_vs_rest(points, EMBEDDING_FEATURES)
+    return training.one_vs_rest(points, EMBEDDING_FEATURES)
 
 
 def svm_classify_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains on all labelled points, and classifies each distinct point without a label."""
-    solution, n_train = svm_training.fit_svm(labelled_points(spark, data_dir), POINT_FEATURES)
+    solution, n_train = training.fit_svm(labelled_points(spark, data_dir), POINT_FEATURES)
     unlabelled = read_table(spark, data_dir, "points").where(
         F.isnull("label") & is_vector("features", POINT_FEATURES)
     )
@@ -56,6 +56,6 @@ def svm_gradient_descent(
 ) -> DataFrame:
     """The trace of 30 full-batch subgradient steps, to compare with consensus; stores the model."""
     points = labelled_points(spark, data_dir)
-    theta, trace = svm_training.subgradient_descent(points, POINT_FEATURES, 30)
+    theta, trace = training.subgradient_descent(points, POINT_FEATURES, 30)
     write_table(model_table(spark, theta), output or new_folder(spark, "svm-model"))
     return trace

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import all_finite, vector_literal
 from rankmargin.kernels.sgd import ConstantRule, DecayingRule
-from rankmargin.operators.dsgd import plan_strata, run_strata
-from rankmargin.operators.factors import FactorModel, newcomer_factors
-from rankmargin.operators.online_users import advance_users
-from rankmargin.operators.ratings import rating_counts, usable_ratings
-from rankmargin.operators.sgd_tiles import sized_vectors
+from rankmargin.operators.factorization.dsgd import plan_strata, run_strata
+from rankmargin.operators.factorization.factors import FactorModel, newcomer_factors
+from rankmargin.operators.factorization.online_users import advance_users
+from rankmargin.operators.factorization.ratings import rating_counts, usable_ratings
+from rankmargin.operators.factorization.sgd_tiles import sized_vectors
 from rankmargin.plans.workspace import checkpoint
 from rankmargin.sources.incremental import largest_by
 from rankmargin.streaming.plumbing import BatchJob, Changes, Identity

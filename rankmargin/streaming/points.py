@@ -6,10 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmargin.operators.linear_models import model_table, score_points
-from rankmargin.operators.packed_rows import packed_points
-from rankmargin.operators.points import point_problem, usable_points
-from rankmargin.operators.svm_newton import Problem, curvature, solve
+from rankmargin.operators.svm.linear_models import model_table, score_points
+from rankmargin.operators.svm.newton import Problem, curvature, solve
+from rankmargin.operators.svm.packed_rows import packed_points
+from rankmargin.operators.svm.points import point_problem, usable_points
 from rankmargin.sources.incremental import largest_by, sum_by
 from rankmargin.streaming.plumbing import BatchJob, Changes, Identity
 

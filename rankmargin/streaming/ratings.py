@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmargin.operators.errors import with_errors
-from rankmargin.operators.factors import FactorModel
-from rankmargin.operators.ratings import by_side, usable_ratings
+from rankmargin.operators.factorization.errors import with_errors
+from rankmargin.operators.factorization.factors import FactorModel
+from rankmargin.operators.factorization.ratings import by_side, usable_ratings
 from rankmargin.plans.workspace import checkpoint
 from rankmargin.sources.incremental import sum_by
 from rankmargin.sources.rating_files import parse_rating_lines

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmargin.operators.factor_updates import predict_as_of
-from rankmargin.operators.factors import FactorModel, predict_ratings
-from rankmargin.operators.ratings import usable_ratings
+from rankmargin.operators.factorization.factor_updates import predict_as_of
+from rankmargin.operators.factorization.factors import FactorModel, predict_ratings
+from rankmargin.operators.factorization.ratings import usable_ratings
 from rankmargin.plans.frames import is_among
 from rankmargin.plans.workspace import checkpoint, checkpoint_with
 from rankmargin.streaming.plumbing import BatchJob, Changes, Identity

@@ -9,11 +9,11 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from rankmargin.operators import svm_groups, svm_working_set
-from rankmargin.operators.admm import fit_svm_admm, iterate_admm, sweep_rho, training_blocks
-from rankmargin.operators.consensus import AdmmSettings
-from rankmargin.operators.linear_models import classify, decision_boundary, model_table
-from rankmargin.operators.points import assign_blocks
+from rankmargin.operators.svm import groups, working_set
+from rankmargin.operators.svm.admm import fit_svm_admm, iterate_admm, sweep_rho, training_blocks
+from rankmargin.operators.svm.consensus import AdmmSettings
+from rankmargin.operators.svm.linear_models import classify, decision_boundary, model_table
+from rankmargin.operators.svm.points import assign_blocks
 from rankmargin.queries import point_sets, svm_consensus
 from rankmargin.queries.inputs import labelled_points, plane_points
 from tests.support import brute_force
@@ -45,9 +45,9 @@ def test_block_fits(spark, tables):
 
 
 def test_block_fits_when_some_are_too_large_for_a_task(spark, built, fine_grained, monkeypatch):
-    monkeypatch.setattr(svm_groups, "NUMBERS_PER_GROUP", 17 * 50)
-    monkeypatch.setattr(svm_groups, "NUMBERS_PER_BIN", 17 * 60)
-    monkeypatch.setattr(svm_groups, "LARGE_GROUPS_AT_ONCE", 3)
+    monkeypatch.setattr(groups, "NUMBERS_PER_GROUP", 17 * 50)
+    monkeypatch.setattr(groups, "NUMBERS_PER_BIN", 17 * 60)
+    monkeypatch.setattr(groups, "LARGE_GROUPS_AT_ONCE", 3)
     assert_blocks_at_their_minimum(spark, built)
 
 
@@ -82,9 +82,9 @@ def test_rho_sweep(spark, tables):
 
 @pytest.mark.parametrize("steps", [12, 0], ids=["working set", "newton"])
 def test_consensus_with_a_block_too_large_for_a_task(spark, built, monkeypatch, steps):
-    monkeypatch.setattr(svm_working_set, "ROWS_PER_STEP", 80)
-    monkeypatch.setattr(svm_working_set, "MAX_STEPS", steps)
-    monkeypatch.setattr(svm_groups, "NUMBERS_PER_GROUP", 17 * 100)
+    monkeypatch.setattr(working_set, "ROWS_PER_STEP", 80)
+    monkeypatch.setattr(working_set, "MAX_STEPS", steps)
+    monkeypatch.setattr(groups, "NUMBERS_PER_GROUP", 17 * 100)
     result = sweep_rho(labelled_points(spark, built.folder), 16, [1.0, 100.0], 3)
     assert_same_rows(result, swept(built, [1.0, 100.0], 3), 1e-5)
 

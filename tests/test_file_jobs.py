@@ -6,7 +6,7 @@ import pytest
 from rankmargin.__main__ import build_parser, main
 from rankmargin.jobs.factorize_files import svd_error, train_dsgd, train_sgd
 from rankmargin.jobs.svm_files import train_svm
-from rankmargin.operators.factors import FactorModel
+from rankmargin.operators.factorization.factors import FactorModel
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, vectors_of
 from tests.support.frames import planted_ratings, text_folder

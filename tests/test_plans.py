@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import vector_literal
-from rankmargin.operators.admm import training_blocks
+from rankmargin.operators.svm.admm import training_blocks
 from rankmargin.plans import reduce, sizing, workspace
 from rankmargin.plans.concurrency import measured
 from rankmargin.plans.frames import small_frame

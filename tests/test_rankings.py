@@ -5,8 +5,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from rankmargin.operators import approximate_matches, matches, recommend
-from rankmargin.operators.factors import FactorModel
+from rankmargin.operators.factorization.factors import FactorModel
+from rankmargin.operators.ranking import approximate_matches, matches, recommend
 from rankmargin.queries import rankings
 from tests.support.brute_force import ratings_of
 from tests.support.compare import assert_matches_sql

@@ -6,8 +6,8 @@ from math import sqrt
 import numpy as np
 import pytest
 
-from rankmargin.operators import errors, factors, ratings
-from rankmargin.operators.factors import FactorModel
+from rankmargin.operators.factorization import errors, factors, ratings
+from rankmargin.operators.factorization.factors import FactorModel
 from rankmargin.queries import matrix, model_error
 from rankmargin.queries.inputs import RATING_LOG_SQL, rating_log, rating_matrix, stored_model
 from tests.support import brute_force

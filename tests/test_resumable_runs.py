@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from rankmargin.jobs import resumable
-from rankmargin.operators.factors import FactorModel
+from rankmargin.operators.factorization.factors import FactorModel
 from rankmargin.queries import factorization, svm_consensus
 from rankmargin.queries.inputs import labelled_points, rating_log, stored_model
 from rankmargin.sources.tables import read_table

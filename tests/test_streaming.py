@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rankmargin.kernels.sgd import ConstantRule
-from rankmargin.operators.factors import FactorModel
-from rankmargin.operators.online_users import advance_users
+from rankmargin.operators.factorization.factors import FactorModel
+from rankmargin.operators.factorization.online_users import advance_users
 from rankmargin.plans.frames import small_frame
 from rankmargin.sources.tables import SCHEMAS
 from rankmargin.streaming.factors import StratifiedLearner, UserAdapter

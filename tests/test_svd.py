@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from rankmargin.operators import svd
-from rankmargin.operators.errors import reconstruction_error
+from rankmargin.operators.factorization import svd
+from rankmargin.operators.factorization.errors import reconstruction_error
 from rankmargin.plans import sizing
 from rankmargin.queries import decomposition
 from tests.support.brute_force import DenseMatrix, ratings_of

@@ -6,7 +6,7 @@ from math import sqrt
 import numpy as np
 import pytest
 
-from rankmargin.operators import calibration, linear_models, svm_groups, svm_training
+from rankmargin.operators.svm import calibration, groups, linear_models, training
 from rankmargin.plans import sizing
 from rankmargin.queries import svm_evaluation, svm_fitting
 from rankmargin.queries.inputs import SCORABLE_POINTS_SQL, is_vector_sql
@@ -47,7 +47,7 @@ def test_cross_validation(spark, tables):
 
 @pytest.mark.parametrize("rows_per_group", [100, 10**6])
 def test_per_shard(spark, tables, monkeypatch, rows_per_group):
-    monkeypatch.setattr(svm_groups, "NUMBERS_PER_GROUP", 17 * rows_per_group)
+    monkeypatch.setattr(groups, "NUMBERS_PER_GROUP", 17 * rows_per_group)
     points, rows = Points(tables), svm_fitting.svm_per_shard(spark, tables.folder).collect()
     assert sorted(row.shard_id for row in rows) == np.unique(points.shards).tolist()
     for row in rows:
@@ -58,7 +58,7 @@ def test_per_shard(spark, tables, monkeypatch, rows_per_group):
 
 
 def test_one_vs_rest(spark, tables, monkeypatch):
-    monkeypatch.setattr(svm_training, "CLASSES_AT_ONCE", 6)
+    monkeypatch.setattr(training, "CLASSES_AT_ONCE", 6)
     data = tables.frame(
         f"FROM embeddings WHERE label IS NOT NULL AND {is_vector_sql('embedding', 64)}"
     )
@@ -92,7 +92,7 @@ def test_awkward_features(spark, scale, noise):
     features = random.standard_normal((300, 3))
     labels = np.sign(features[:, 0] + noise * random.standard_normal(300))
     features *= [scale, 1, 1]
-    solution, _ = svm_training.fit_svm(points_frame(spark, zip([0] * 300, features, labels)), 3)
+    solution, _ = training.fit_svm(points_frame(spark, zip([0] * 300, features, labels)), 3)
     signed = labels[:, None] * np.c_[features, np.ones(300)]
     assert 0 <= solution.objective - svm_objective(signed, fit_svm(signed)) <= solution.gap
     assert solution.gap <= 1e-3 * solution.objective
