@@ -37,6 +37,14 @@ def from_binary(value: pa.BinaryScalar, dtype: type = np.float64) -> np.ndarray:
     return np.frombuffer(value.as_py(), dtype)
 
 
+def find(sorted_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each id is among the sorted ones, and whether it is there at all."""
+    place = np.searchsorted(sorted_ids, ids)
+    is_present = place < len(sorted_ids)
+    is_present[is_present] = sorted_ids[place[is_present]] == ids[is_present]
+    return place, is_present
+
+
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each run of equal keys."""
     changes = np.ones(len(keys), bool)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rankmargin.kernels.arrays import runs, to_matrix, to_vector
+from rankmargin.kernels.arrays import find, runs, to_matrix, to_vector
 
 QUERY, CANDIDATE, EXCLUDED, PROBE = range(4)
 SCORES_PER_CHUNK = 250_000
@@ -32,10 +32,8 @@ class ScoreTile:
         self.candidates = to_matrix(candidates["factors"], width)
 
         own = self.query_ids if skip_self else self.query_ids[:0]
-        row, has_row = _positions(self.query_ids, np.append(to_vector(excluded["id"]), own))
-        col, has_col = _positions(
-            self.candidate_ids, np.append(to_vector(excluded["match_id"]), own)
-        )
+        row, has_row = find(self.query_ids, np.append(to_vector(excluded["id"]), own))
+        col, has_col = find(self.candidate_ids, np.append(to_vector(excluded["match_id"]), own))
         row, col = row[has_row & has_col], col[has_row & has_col]
         self._excluded_counts = np.bincount(row, minlength=len(self.query_ids))
         self._excluded_ends = self._excluded_counts.cumsum()
@@ -81,11 +79,6 @@ class ScoreTile:
         )
 
 
-def _positions(sorted_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    place = np.searchsorted(sorted_ids, ids)
-    return place, place < np.searchsorted(sorted_ids, ids, side="right")
-
-
 def _rounded(scores: np.ndarray, decimals: int | None) -> np.ndarray:
     return scores if decimals is None else scores.round(decimals)
 

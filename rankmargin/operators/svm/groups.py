@@ -58,7 +58,7 @@ class GroupedDesign:
         """
         if not rho > 0:
             raise ValueError(f"Rho must be above 0, not {rho}")
-        kept = centers.drop("center").schema.toDDL().replace(" NOT NULL", "")
+        kept = ", ".join(f"{name} {kind}" for name, kind in centers.dtypes if name != "center")
         schema = f"{kept}, x array<double>, hinge double, objective double"
         order, width = [(key, "ascending") for key in self.keys], self.width
 

@@ -1,6 +1,6 @@
 """Factor vectors that keep learning from a stream of ratings.
 
-A batch reads, moves and writes only the vectors of its own ids.
+A batch updates and writes only the vectors of its own ids.
 """
 
 from __future__ import annotations
