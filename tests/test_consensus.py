@@ -91,11 +91,21 @@ def test_consensus_with_a_block_too_large_for_a_task(spark, built, monkeypatch,
 
 def test_balancing_rho_converges_quickly_to_the_optimum(spark, tables):
     signed = brute_force.Points(tables).signed
-    *earlier, last = sorted(svm_consensus.admm_training_trace(spark, tables.folder).collect())
+    fit = fit_svm_admm(labelled_points(spark, tables.folder), 16, balance_rho=True)
+    *earlier, last = sorted(fit.history.collect())
     assert last.converged and not any(row.converged for row in earlier)
     assert last.rho > 1 and last.iteration < 60
     best = brute_force.svm_objective(signed, brute_force.fit_svm(signed))
-    assert last.objective == pytest.approx(best, rel=0.02)
+    assert fit.objective == pytest.approx(brute_force.svm_objective(signed, fit.theta))
+    assert fit.objective <= 1.01 * best
+
+
+def test_the_trace_scores_each_block_under_its_own_model(spark, built):
+    (expected,) = brute_force.admm(brute_force.Points(built).blocks(), {}, np.zeros(17), 1)
+    first, *_, last = sorted(svm_consensus.admm_training_trace(spark, built.folder).collect())
+    figures = [expected[name] for name in ("local_objective", "r_norm", "s_norm")]
+    assert [first.objective, first.r_norm, first.s_norm] == pytest.approx(figures, abs=1e-5)
+    assert last.converged
 
 
 def test_first_iteration_by_hand(spark):
