@@ -15,6 +15,13 @@ class Folder:
         self._root = self._path_class(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full path, with its file system."""
+        return self._files.makeQualified(self._root).toString()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
