@@ -46,6 +46,12 @@ def one_text_per_id(docs: DataFrame) -> DataFrame:
     return texts.join(repeated, is_repeat, "left_anti").union(merged.select("doc_id", "text"))
 
 
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose ``doc_id`` is null or not among the unwanted."""
+    ids, count = checkpoint_counted(unwanted.select(F.col("doc_id").alias("unwanted")))
+    return docs.join(broadcast_if_small(ids, count, 1), docs.doc_id == ids.unwanted, "left_anti")
+
+
 def binary_labels(labels: DataFrame) -> DataFrame:
     """One ``label`` of 0 or 1 per ``doc_id``. Other values, and ids marked both ways, are ignored."""
     return (
