@@ -7,7 +7,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmargin.llm import html_text, line_dedup, neighbours, packing, quality, token_counts, warc
+from rankmargin.llm import (
+    decontamination,
+    html_text,
+    jaccard,
+    line_dedup,
+    neighbours,
+    packing,
+    quality,
+    token_counts,
+    toxicity,
+    warc,
+)
 from rankmargin.llm.encoding import vocabulary_file
 from rankmargin.llm.tables import over_all_cores, read_table
 from rankmargin.plans.workspace import new_folder
@@ -36,6 +47,7 @@ class Classification(NamedTuple):
 
 
 QUALITY = Classification("quality", folds=5, held_out_fold=0, threshold=0.3)
+TOXICITY = Classification("toxic", folds=3, held_out_fold=1, threshold=0.7)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +57,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return QUALITY.decisions(quality.score_quality(docs, model))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 on five words."""
+    return jaccard.similarity_classes(_spread_table(spark, data_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives all pages, with revisits for equal payloads, and lists what the archives hold."""
     folder = new_folder(spark, "archives")
@@ -66,6 +83,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or reworded, and which."""
+    docs = _spread_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return decontamination.contamination_report(docs, leaks)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products of each embedding whose id is divisible by 20."""
     vectors = read_table(spark, data_dir, "embeddings")
@@ -73,6 +97,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(index, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a network that never saw a third of the labels."""
+    docs = _spread_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, TOXICITY.training_labels(spark, data_dir))
+    return TOXICITY.decisions(toxicity.score_toxicity(docs, model))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the pieces of all documents lie in sequences of 2,048 tokens, with checksums."""
     docs = read_table(spark, data_dir, "documents")
