@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import chain
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,6 @@ from rankmargin.kernels.arrays import to_vector
 from rankmargin.llm.bloom import PART_SCHEMA, FilterShape, twice_seen
 from rankmargin.llm.corpus import Batches, in_slices, map_batches, texts_of
 from rankmargin.llm.words import first_places, places_within
-from rankmargin.plans.frames import with_columns_once
 from rankmargin.plans.sizing import broadcast_if_small, task_count
 from rankmargin.plans.workspace import checkpoint, checkpoint_with
 
@@ -31,8 +31,10 @@ HASHES_PER_PART = 2**21
 
 # A document is an id together with a text. No part of this key is null.
 DOCUMENT = (
-    "named_struct('unnamed', doc_id IS NULL, 'id', coalesce(doc_id, 0), 'text', xxhash64(text))"
+    "named_struct('unnamed', doc_id IS NULL, 'id', coalesce(bigint(doc_id), 0), "
+    "'text', xxhash64(coalesce(text, '')))"
 )
+LINE_COUNT = "size(split(coalesce(text, ''), '\\n'))"
 
 
 class _Lines:
@@ -76,25 +78,25 @@ def drop_repeated_lines(
     suspects = checkpoint(_suspected_lines(texts, min_chars))
     dropped = _confirmed_lines(suspects, min_docs, keep_first)
 
-    rows = docs.selectExpr(
-        "struct(*) AS original", "bigint(doc_id) AS doc_id", "coalesce(text, '') AS text"
+    key, gone = (f"{name}_{uuid4().hex}" for name in dropped.columns)
+    # The outer lambda only gives the split a name, so that it is not repeated for every line.
+    kept = (
+        "transform(array(split(text, '\\n')), lines -> array_join(transform("
+        f"array_except(sequence(0, size(lines) - 1), {gone}), number -> lines[number]), '\\n'))[0]"
     )
-    marked = rows.withColumn("doc", F.expr(DOCUMENT)).join(dropped, "doc", "left")
-    kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])"
-    rewritten = (
-        F.col("original")
-        .withField("text", F.expr(f"nvl2(dropped, array_join({kept}, '\\n'), original.text)"))
-        .withField("n_lines", F.expr("bigint(size(lines))"))
-        .withField("n_dropped", F.expr("bigint(nvl2(dropped, size(dropped), 0))"))
-    )
-    split = with_columns_once(marked, lines=F.split("text", "\n"))
-    return split.select(F.inline(F.array(rewritten)))
+    rewritten = {
+        "text": F.expr(f"nvl2({gone}, {kept}, text)"),
+        "n_lines": F.expr(f"bigint({LINE_COUNT})"),
+        "n_dropped": F.expr(f"bigint(nvl2({gone}, size({gone}), 0))"),
+    }
+    marked = docs.join(dropped.toDF(key, gone), F.expr(f"{DOCUMENT} = {key}"), "left")
+    return marked.withColumns(rewritten).drop(key, gone)
 
 
 def _suspected_lines(texts: DataFrame, min_chars: int) -> DataFrame:
     """``doc``, line ``number`` and ``key`` of each line that the twice-seen filter holds."""
     spark = texts.sparkSession
-    line_count = texts.selectExpr("coalesce(sum(size(split(text, '\\n'))), 0)").first()[0]
+    line_count = texts.selectExpr(f"coalesce(sum({LINE_COUNT}), 0)").first()[0]
     shape = FilterShape.for_hashes(line_count, task_count(spark, line_count, HASHES_PER_PART * 8))
 
     def fill_filters(batches: Batches) -> Iterator[dict]:
