@@ -60,13 +60,15 @@ class Checks:
     """When a stretch of a document counts as an item, or as any ``excerpt`` words of a long one.
 
     A copy has ``copy_share`` of the words in order. A paraphrase has ``paraphrase_share`` of them in
-    order, and the answer nearby. Where an item states no answer, its rare words stand in for one:
-    the stretch must hold ``key_share`` of its TF-IDF mass. Fewer than ``least_words`` never count.
+    order, and the answer nearby. Where an item states no answer, its key words stand in for one: the
+    stretch must hold ``key_words`` different words of it, in any order, that carry ``key_share`` of
+    its summed inverse frequencies. Fewer than ``least_words`` in order never count.
     """
 
     copy_share: float = 0.8
     paraphrase_share: float = 0.35
     key_share: float = 0.5
+    key_words: int = 9
     least_words: int = 6
     excerpt: int = 64
 
@@ -239,8 +241,9 @@ class _Index:
         if len(answer):
             has_answer = answer.tobytes() in nearby.tobytes()
         else:
-            mass = self.weights.idf[distinct % TERMS] ** 2
-            has_answer = mass[np.isin(distinct, stretch)].sum() >= checks.key_share * mass.sum()
+            rarity = self.weights.idf[distinct % TERMS]
+            held = rarity[np.isin(distinct, stretch)]
+            has_answer = len(held) >= checks.key_words and held.sum() >= checks.key_share * rarity.sum()
         needed = checks.paraphrase_share if has_answer else checks.copy_share
         if in_order >= max(checks.least_words, needed * len(excerpt)):
             return _Evidence(in_order / len(excerpt), bool(has_answer))
