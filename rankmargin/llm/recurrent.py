@@ -43,7 +43,7 @@ class Architecture:
             "recurrent": random.normal(0, 0.5 * self.states**-0.5, (3, 2, self.states, self.states)),
             "gate_bias": bias,
             "heads": random.normal(0, 0.1, (2, self.states, 2)),
-            "bias": np.zeros(1),
+            "bias": np.full(1, -2.0),
         }
         return {name: value.astype(np.float32) for name, value in weights.items()}
 

@@ -37,7 +37,7 @@ class Training:
     sample_bytes: int = 6 * 2**20
     common_words: int = 256
     most_signs: int = 2048
-    steps: int = 160
+    steps: int = 120
     texts_per_label: int = 8
     learning_rate: float = 0.05
     embedding_rate: float = 0.005
