@@ -134,7 +134,8 @@ def _conjugate_gradients(space: RowSpace[Block], target: Block, allowed_residual
     for _ in range(MAX_PASSES):
         if size <= allowed_residual**2:
             return solution
-        image = plus(direction, -1, space.gram_times(direction))
+        image, direction, solution, residual = space.gram_times(direction, solution, residual)
+        image = plus(direction, -1, image)
         step = size / space.inner(direction, image).item()
         solution, residual = plus(solution, step, direction), plus(residual, -step, image)
         previous, size = size, space.inner(residual, residual).item()

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from rankmargin.operators.factorization import svd
+from rankmargin.operators.factorization import lanczos, svd
 from rankmargin.operators.factorization.errors import reconstruction_error
+from rankmargin.operators.factorization.ratings import to_cells
 from rankmargin.plans import sizing
 from rankmargin.queries import decomposition
 from tests.support.brute_force import DenseMatrix, ratings_of
@@ -93,8 +94,37 @@ def test_awkward_spectra(spark, ratings, rank):
     assert_top_triplets(DenseMatrix(ratings), result.sigma, vectors_of(result.vectors.vectors()))
 
 
+@pytest.mark.parametrize("huge", [[2e7], [1e8], [1e9], [-1e11, 3e6, 3e6]], ids=str)
+def test_huge_cells_hide_no_component(spark, tables, huge):
+    ratings = ratings_of(tables)
+    ratings += [(*ratings[40 * number][:2], value) for number, value in enumerate(huge)]
+    dense, cells = DenseMatrix(ratings), to_cells(ratings_frame(spark, ratings)).checkpoint()
+
+    result = svd.truncated_svd(cells, 20)
+
+    assert len(result.sigma) == 20
+    assert_top_triplets(dense, result.sigma, vectors_of(result.vectors.vectors()))
+    errors = [row.sse for row in sorted(svd.rank_sweep(cells, result).collect())]
+    assert errors == pytest.approx([dense.squared_error(k) for k in range(1, 21)], rel=1e-5)
+    full = dense.approximation(20)
+    for item, user, _, _, prediction in svd.svd_reconstruct(cells, result).collect():
+        assert abs(prediction - full[dense.items[item], dense.users[user]]) < 0.01
+    rough = svd.truncated_svd(cells, 20, svd.ROUGH_TOLERANCE)
+    np.testing.assert_allclose(rough.sigma, dense.sigma[:20], rtol=0.03)
+
+
+def test_a_huge_cell_adds_one_to_a_low_rank(spark):
+    result = svd.truncated_svd(ratings_frame(spark, [*planted_ratings(kept=1), (99, 1, 1e9)]), 9)
+    assert len(result.sigma) == 4
+
+
+def test_a_cell_that_drowns_all_others_is_an_error(spark):
+    with pytest.raises(ArithmeticError, match="extreme ratings"):
+        svd.truncated_svd(ratings_frame(spark, [*planted_ratings(kept=0.3), (99, 1, 1e30)]), 5)
+
+
 def test_restarts_reach_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(svd, "BLOCKS_BEFORE_RESTART", 4)
+    monkeypatch.setattr(lanczos, "BLOCKS_BEFORE_RESTART", 4)
     noise = np.random.default_rng(0).standard_normal((120, 90))
     ratings = [(*pair, float(value)) for pair, value in np.ndenumerate(noise)]
     result = svd.truncated_svd(ratings_frame(spark, ratings), 2)
@@ -108,8 +138,9 @@ def test_a_zero_matrix_has_no_components_and_predicts_zero(spark):
     assert_same_rows(predicted.select("user_id", "prediction"), [(2, 0.0), (3, None)])
 
 
-def test_when_neither_side_fits_a_broadcast(spark, monkeypatch):
+def test_when_neither_side_fits_a_broadcast(spark, built, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
-    ratings = [row for row in planted_ratings(kept=0.4) if row[1] <= 18]
-    result = svd.truncated_svd(ratings_frame(spark, ratings), 2)
+    ratings = [*ratings_of(built), (1, 1, 1e9)]
+    result = svd.truncated_svd(to_cells(ratings_frame(spark, ratings)), 20)
+    assert len(result.sigma) == 20
     assert_top_triplets(DenseMatrix(ratings), result.sigma, vectors_of(result.vectors.vectors()))
