@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from typing import get_args
 
@@ -40,6 +41,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     name = arguments.pop("job")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("rankmargin").setLevel(logging.INFO)
     spark = spark or session_builder(f"rankmargin {name}").getOrCreate()
     result = JOBS[name](spark, **arguments)
     report = result if isinstance(result, DataFrame) else result.history

@@ -20,8 +20,8 @@ def uniform_vector(seed: int, width: int, *keys: str) -> Column:
     return F.expr(f"array({', '.join(_uniform(seed, *keys, str(i)) for i in range(width))})")
 
 
-def bucket(salt: int, buckets: int, *keys: str) -> Column:
-    """A bucket from 0 to ``buckets - 1`` for each combination of the key columns."""
+def bucket(salt: int | str, buckets: int, *keys: str) -> Column:
+    """A bucket from 0 to ``buckets - 1`` for each combination of the keys. A salt may be a column."""
     return F.expr(f"int(pmod({_hash(salt, *keys)}, {buckets}))")
 
 
@@ -30,8 +30,8 @@ def remainder(buckets: int, key: str) -> Column:
     return F.expr(f"int(pmod({key}, {buckets}))")
 
 
-def _hash(seed: int, *keys: str) -> str:
-    return f"xxhash64({seed}L, {', '.join(keys)})"
+def _hash(seed: int | str, *keys: str) -> str:
+    return f"xxhash64(bigint({seed}), {', '.join(keys)})"
 
 
 def _uniform(seed: int, *keys: str) -> str:

@@ -8,16 +8,18 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankmargin.kernels.sgd import ConstantRule, DecayingRule
 from rankmargin.operators.factorization.constant_sgd import fit_sgd_mf
-from rankmargin.operators.factorization.dsgd import fit_dsgd
+from rankmargin.operators.factorization.dsgd import DEFAULT_BLOCKS, fit_dsgd
 from rankmargin.operators.factorization.errors import reconstruction_error
 from rankmargin.operators.factorization.factors import DEFAULT_SEED, FactorModel
 from rankmargin.operators.factorization.ratings import to_cells
 from rankmargin.operators.factorization.sgd_tiles import Factorization
 from rankmargin.operators.factorization.svd import truncated_svd
 from rankmargin.plans.concurrency import in_parallel
+from rankmargin.plans.workspace import checkpoint_with
 from rankmargin.sources.factor_files import write_factors
 from rankmargin.sources.rating_files import load_ratings
 from rankmargin.sources.tables import write_table
@@ -38,7 +40,7 @@ def train_dsgd(
     output: str,
     *,
     iterations: int | None = None,
-    blocks: int | None = None,
+    blocks: int = DEFAULT_BLOCKS,
     rank: int = 8,
     decay: float = 0.6,
     penalty: float = 0.1,
@@ -58,8 +60,8 @@ def train_dsgd(
         schedule=schedule,
         dense_ids=dense_ids,
         measure_every=measure_every,
+        output=output,
     )
-    write_table(fit.history, f"{output}/history")
     write_model(fit.model, output, "factor_major")
     return fit
 
@@ -74,7 +76,7 @@ def train_sgd(
     rate: float = 0.0002,
     penalty: float = 0.02,
     target_loss: float = 0.001,
-    blocks: int | None = None,
+    blocks: int = DEFAULT_BLOCKS,
     measure_every: int = 1,
     seed: int = DEFAULT_SEED,
 ) -> Factorization:
@@ -88,16 +90,17 @@ def train_sgd(
         target_loss=target_loss,
         seed=seed,
         measure_every=measure_every,
+        output=output,
     )
-    write_table(fit.history, f"{output}/history")
     write_model(fit.model, output)
     return fit
 
 
 def svd_error(spark: SparkSession, input_folder: str, output: str, *, rank: int = 20) -> DataFrame:
     """Takes the truncated SVD of rating files; writes the matrix's shape and the squared error."""
-    cells = to_cells(load_ratings(spark, input_folder, f"{output}/ratings").accepted)
-    n_items, n_users = cells.selectExpr("max(item_id)", "max(user_id)").first()
+    ratings = load_ratings(spark, input_folder, f"{output}/ratings").accepted
+    cells, shape = checkpoint_with(to_cells(ratings), items=F.max("item_id"), users=F.max("user_id"))
+    n_items, n_users = shape["items"], shape["users"]
     if n_items is None:
         raise ValueError(f"There are no ratings in {input_folder}")
     if not 1 <= rank < min(n_items, n_users):

@@ -62,15 +62,15 @@ def continue_dsgd_run(ratings: DataFrame, folder: str, stop_after: int | None =
         ordered_visits(ratings, model, blocks) as visits,
         cached_by_user(to_cells(visits.rows), visits.size) as cells,
     ):
-        sizes = visits.stratum_sizes()
 
         def steps(tables: dict[str, TableFiles], n_done: int) -> Iterator[tuple]:
             vectors = visits.vectors
             for iteration in todo:
                 n_updates, stratum = 0, (iteration - 1) % blocks
                 if iteration:
-                    tables = saves.write(vectors=visits.sweep(vectors, rule, stratum, n_done))
-                    vectors, n_updates = saves.read(tables["vectors"]), sizes.get(stratum, 0)
+                    vectors = visits.run(vectors, [stratum], [rule], n_done)
+                    tables = saves.write(vectors=vectors.drop("route"))
+                    n_updates = visits.stratum_size(stratum)
                 n_done += n_updates
                 yield dsgd.Progress(iteration, n_updates, vectors), tables, n_done
 

@@ -13,6 +13,10 @@ from rankmargin.operators.factorization.ratings import rating_counts
 
 DEFAULT_SEED = 42
 
+# Ids count as dense if the largest is at most this many times their number, or is small anyway.
+MOST_IDS_PER_RATED_ID = 100
+ALWAYS_DENSE_IDS = 1_000_000
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -60,19 +64,26 @@ def init_factors(
     """``side``, ``id``, rating count ``n`` and random ``factors`` for every id in the ratings.
 
     With ``dense_ids``, unrated ids from 1 up to each side's largest get a vector too, so that an
-    exported matrix has id ``i`` in column ``i``.
+    exported matrix has id ``i`` in column ``i``. Ids that are far from dense are refused.
     """
     counts = rating_counts(ratings)
     if dense_ids:
-        largest = ratings.selectExpr("max(item_id) AS item", "max(user_id) AS user").first()
-        items, users = (
-            ratings.sparkSession.range(1, (last or 0) + 1).withColumn("side", F.lit(side))
-            for side, last in largest.asDict().items()
-        )
+        items, users = (_all_ids(counts, side) for side in ("item", "user"))
         counts = counts.join(items.union(users), ["side", "id"], "full").fillna(0, "n")
     return counts.withColumn("factors", random_factors(rank, seed))
 
 
+def _all_ids(counts: DataFrame, side: str) -> DataFrame:
+    extent = "count(*)", "coalesce(min(id), 1)", "coalesce(max(id), 0)"
+    rated, smallest, largest = counts.where(f"side = '{side}'").selectExpr(*extent).first()
+    if smallest < 1 or largest > max(ALWAYS_DENSE_IDS, MOST_IDS_PER_RATED_ID * rated):
+        raise ValueError(
+            f"The {rated} {side} ids run from {smallest} to {largest}, so they are not dense "
+            "from 1 on. Renumber them, or leave dense_ids off."
+        )
+    return counts.sparkSession.range(1, largest + 1).withColumn("side", F.lit(side))
+
+
 def with_vectors(
     pairs: DataFrame, model: FactorModel, how: str = "left", first: str = "user"
 ) -> DataFrame:

@@ -1,23 +1,17 @@
-"""Gradient descent on stored factors in a fixed visiting order, reproducible on any cluster.
+"""Gradient descent on stored factors, in blocks that any other system can reproduce.
 
 Blocks are the remainders of the ids, and a block is visited by ascending item, user and rating.
-That order is sequential only in appearance. Cut a block's items and users into ranges, called
-bands: a tile then needs only the tiles to its left and above it, so all tiles on one diagonal run
-at the same time. A block of any size is thus done in bounded tasks, with the very same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from math import ceil
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.functions.hashing import remainder
-from rankmargin.kernels.sgd import ConstantRule, DecayingRule, Rule
+from rankmargin.kernels.sgd import ConstantRule, DecayingRule
 from rankmargin.operators.factorization.factors import FactorModel, with_known_ids
 from rankmargin.operators.factorization.ratings import (
     checked_ratings,
@@ -25,90 +19,17 @@ from rankmargin.operators.factorization.ratings import (
     rating_counts,
     to_cells,
 )
-from rankmargin.operators.factorization.sgd_tiles import (
-    PASSES_PER_CHECKPOINT,
-    MatrixSize,
-    sgd_pass,
-    sized_vectors,
-)
-from rankmargin.plans.windows import running_sum, with_running
-from rankmargin.plans.workspace import cached, checkpoint
-
-
-@dataclass(frozen=True)
-class Bands:
-    """Id ranges: a band ends at a cut and includes it."""
-
-    item_cuts: Sequence[int]
-    user_cuts: Sequence[int]
-
-    @property
-    def count(self) -> int:
-        return 1 + max(len(self.item_cuts), len(self.user_cuts))
-
-    def of_item(self, column: str) -> str:
-        return _binary_search(column, self.item_cuts, 0, len(self.item_cuts))
-
-    def of_user(self, column: str) -> str:
-        return _binary_search(column, self.user_cuts, 0, len(self.user_cuts))
-
-
-@dataclass(frozen=True)
-class OrderedVisits:
-    """Ratings laid out by stratum, diagonal and tile, and the vectors to start from."""
-
-    rows: DataFrame
-    vectors: DataFrame
-    size: MatrixSize
-    num_blocks: int
-    bands: Bands
-
-    def stratum_sizes(self) -> dict[int, int]:
-        return dict(self.rows.groupBy("stratum").count().collect())
+from rankmargin.operators.factorization.sgd_schedule import Bands, Schedule, scheduled
+from rankmargin.operators.factorization.sgd_tiles import MatrixSize, sized_vectors
+from rankmargin.plans.workspace import checkpoint
 
-    def sweep(
-        self, vectors: DataFrame, rule: Rule, stratum: int = 0, n_done: int = 0, times: int = 1
-    ) -> DataFrame:
-        """The vectors after visiting a stratum ``times`` over.
 
-        A repeat starts as soon as the first band of items and of users is free, so the tail of
-        one sweep shares its passes with the head of the next.
-        """
-        blocks, bands = self.num_blocks, self.bands.count
-        item_tile = F.expr(f"int(pmod(id, {blocks})) * {bands} + {self.bands.of_item('id')}")
-        user_block = f"int(pmod(pmod(id, {blocks}) - {stratum}, {blocks}))"
-        for wave in range((times + 1) * bands - 1):
-            if wave and wave % PASSES_PER_CHECKPOINT == 0:
-                vectors = checkpoint(vectors)
-            diagonals = ", ".join(str(wave - repeat * bands) for repeat in range(times))
-            partner_band = f"pmod({wave} - {self.bands.of_user('id')}, {bands})"
-            vectors = sgd_pass(
-                self.rows.where(f"stratum = {stratum} AND diagonal IN ({diagonals})"),
-                vectors,
-                tasks=self._tasks(rule.rank),
-                item_tile=item_tile,
-                user_tile=F.expr(f"{user_block} * {bands} + {partner_band}"),
-                rules=[rule],
-                n_done=n_done,
-            )
-        return vectors
-
-    def _tasks(self, rank: int) -> int:
-        """A task per tile, except that blocks small enough to need no bands share tasks."""
-        if self.bands.count > 1:
-            return self.num_blocks * self.bands.count
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return min(self.num_blocks, max(cores, 2 * self.size.tiles_for_memory(rank)))
-
-
-@contextmanager
 def ordered_visits(
     ratings: DataFrame, model: FactorModel, num_blocks: int, numbered: bool = True
-) -> Iterator[OrderedVisits]:
-    """Lays out the ratings whose ids both have a vector.
+) -> AbstractContextManager[Schedule]:
+    """Schedules the ratings whose ids both have a vector.
 
-    A rating's stratum is ``(user_id - item_id) mod num_blocks``. A rule with a constant step does
-    not need ratings ``numbered`` within their block, which saves a sort.
+    A rating's stratum is ``(user_id - item_id) mod num_blocks``.
     """
     ahead = remainder(num_blocks, "user_id") - remainder(num_blocks, "item_id")
     rows = with_known_ids(checked_ratings(ratings), model).select(
@@ -121,18 +42,8 @@ def ordered_visits(
     rows = checkpoint(rows)
     vectors = model.vectors().join(rating_counts(rows), ["side", "id"], "left")
     vectors, size = sized_vectors(vectors.fillna(0, "n"))
-    bands = _choose_bands(rows, vectors, model.rank, num_blocks)
-    if numbered and bands.count > 1:
-        rows = _with_positions(rows)
-    item_band, user_band = bands.of_item("item_id"), bands.of_user("user_id")
-    rows = rows.selectExpr(
-        "*",
-        f"block * {bands.count} + {item_band} AS tile",
-        f"{item_band} + {user_band} AS diagonal",
-    )
-    # Sorted, the cache's batch statistics let a pass skip the ratings of all other passes.
-    with cached(rows.sortWithinPartitions("stratum", "diagonal")) as rows:
-        yield OrderedVisits(rows, vectors, size, num_blocks, bands)
+    bands = Bands.choose(rows, vectors, _fullest_block(vectors, num_blocks), model.rank, num_blocks)
+    return scheduled(rows, vectors, size, num_blocks, bands, numbered)
 
 
 def stratum_step(
@@ -145,7 +56,7 @@ def stratum_step(
 ) -> DataFrame:
     """All stored vectors after one stratum of decaying-step updates."""
     with ordered_visits(ratings, model, num_blocks) as visits:
-        return checkpoint(visits.sweep(visits.vectors, rule, stratum, n_done))
+        return visits.run(visits.vectors, [stratum], [rule], n_done).drop("route")
 
 
 def refine_in_order(
@@ -154,11 +65,11 @@ def refine_in_order(
     """All stored vectors after epochs that visit every positive cell by item and then by user."""
     cells = observed_cells(to_cells(ratings), "positive")
     with ordered_visits(cells, model, num_blocks=1, numbered=False) as visits:
-        return checkpoint(visits.sweep(visits.vectors, rule, times=epochs))
+        return visits.run(visits.vectors, [0] * epochs, [rule]).drop("route")
 
 
-def _choose_bands(rows: DataFrame, vectors: DataFrame, rank: int, num_blocks: int) -> Bands:
-    """Cuts for the fullest remainder: by ratings to occupy spare cores, by ids to fit memory."""
+def _fullest_block(vectors: DataFrame, num_blocks: int) -> MatrixSize:
+    """Remainders need not spread evenly, so the size of a block is measured."""
     per_block = vectors.groupBy(remainder(num_blocks, "id")).agg(
         F.expr(f"sum(if(side = 'item', n, 0)) div {num_blocks} AS ratings"),
         F.expr("count_if(side = 'item') AS items"),
@@ -166,38 +77,4 @@ def _choose_bands(rows: DataFrame, vectors: DataFrame, rank: int, num_blocks: in
         F.expr(f"max(n) div {num_blocks} AS hottest"),
     )
     largest = (f"coalesce(max({name}), 0)" for name in MatrixSize._fields)
-    fullest = MatrixSize(*per_block.selectExpr(*largest).first())
-    for_ratings = max(fullest.tiles_for_ratings(rows.sparkSession), ceil(2 / num_blocks))
-    for_memory = fullest.tiles_for_memory(rank)
-    cuts = (
-        _quantiles(rows, f"{side}_id", for_ratings)
-        | _quantiles(vectors.where(f"side = '{side}'"), "id", for_memory)
-        for side in ("item", "user")
-    )
-    return Bands(*map(sorted, cuts))
-
-
-def _quantiles(rows: DataFrame, column: str, parts: int) -> set[int]:
-    if parts < 2:
-        return set()
-    shares = [i / parts for i in range(1, parts)]
-    return set(rows.select(F.percentile_approx(column, shares, 100 * parts)).first()[0] or [])
-
-
-def _binary_search(column: str, cuts: Sequence[int], low: int, high: int) -> str:
-    """SQL for the number of cuts below the column, which is between ``low`` and ``high``."""
-    if low == high:
-        return str(low)
-    middle = (low + high) // 2
-    below = _binary_search(column, cuts, low, middle)
-    above = _binary_search(column, cuts, middle + 1, high)
-    return f"if({column} <= {cuts[middle]}L, {below}, {above})"
-
-
-def _with_positions(rows: DataFrame) -> DataFrame:
-    """Numbers each block's ratings from 1 in visiting order."""
-    # The extra sort key lets the copies of one rating spread over several ranges.
-    distinct = checkpoint(rows.selectExpr("*", "monotonically_increasing_id() AS copy", "1 AS one"))
-    order = ["item_id", "user_id", "rating", "copy"]
-    numbered = with_running(distinct, ["stratum", "block"], order, position=running_sum("one"))
-    return numbered.drop("copy", "one")
+    return MatrixSize(*per_block.selectExpr(*largest).first())

@@ -104,7 +104,7 @@ def matrix_growth(ratings: DataFrame, sketch_bits: int = 14) -> DataFrame:
     return monthly.select("month", F.sum("n").over(so_far).alias("n_ratings"), *estimates)
 
 
-def stratum_of(num_blocks: int, salt: int) -> Column:
+def stratum_of(num_blocks: int, salt: int | str) -> Column:
     """How many buckets a rating's user lies ahead of its item."""
     ahead = bucket(salt, num_blocks, "user_id") - bucket(salt, num_blocks, "item_id")
     return F.pmod(ahead, num_blocks)

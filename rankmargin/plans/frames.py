@@ -44,15 +44,15 @@ def in_pages(rows: DataFrame, count: int, key: str, page_size: int) -> Iterator[
 
 
 def union_for_arrow(*parts: DataFrame) -> DataFrame:
-    """A union by name in which a missing array is empty and any other missing column is null.
+    """A union by name in which a missing array or map is empty, and anything else missing null.
 
     Spark's Arrow writer takes quadratic time over a run of null arrays in a batch.
     """
     empty = {
-        name: f"CAST(array() AS {kind}) AS {name}"
+        name: f"CAST({kind.partition('<')[0]}() AS {kind}) AS {name}"
         for part in parts
         for name, kind in part.dtypes
-        if kind.startswith("array")
+        if kind.startswith(("array", "map"))
     }
     filled = (
         part.selectExpr("*", *(value for name, value in empty.items() if name not in part.columns))

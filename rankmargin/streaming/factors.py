@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import all_finite, vector_literal
 from rankmargin.kernels.sgd import ConstantRule, DecayingRule
-from rankmargin.operators.factorization.dsgd import plan_strata, run_strata
+from rankmargin.operators.factorization.dsgd import DEFAULT_BLOCKS, plan_strata, run_strata
 from rankmargin.operators.factorization.factors import FactorModel, newcomer_factors
 from rankmargin.operators.factorization.online_users import advance_users
 from rankmargin.operators.factorization.ratings import rating_counts, usable_ratings
@@ -79,9 +79,11 @@ class StratifiedLearner(BatchJob):
         decay: float = 0.5,
         penalty: float = 0.1,
         n_done: int = 10_000,
+        num_blocks: int = DEFAULT_BLOCKS,
     ):
         super().__init__(spark, output, vectors=largest_by("n", "side", "id"))
         self.rule, self.newcomer = DecayingRule(model.rank, decay, penalty), newcomer_factors(model)
+        self.num_blocks = num_blocks
         seed = model.vectors().selectExpr("side", "id", "0L AS n", "factors")
         self.tables.add(_SEED_BATCH, {"vectors": seed}, n_done=n_done)
 
@@ -101,10 +103,9 @@ class StratifiedLearner(BatchJob):
         )
         n_ratings = batch.count()
         size = size._replace(ratings=n_ratings, hottest=min(size.hottest, n_ratings))
-        blocks = size.blocks(self.spark, self.rule.rank)
-        strata = plan_strata("cyclic", blocks, blocks, seed=number)
+        strata = plan_strata("cyclic", self.num_blocks, self.num_blocks, seed=number)
         n_done = self.tables.facts()["n_done"]
-        (epoch,) = run_strata(batch, vectors, strata, [self.rule], n_done)
+        (epoch,) = run_strata(batch, vectors, size, strata, [self.rule], n_done)
         if not epoch.vectors.where(~all_finite("factors")).isEmpty():
             raise FloatingPointError(f"Training diverged in batch {number}; nothing was stored")
         return Changes({"vectors": epoch.vectors}, {"n_done": n_done + epoch.n_updates})
