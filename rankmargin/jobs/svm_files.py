@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rankmargin.operators.svm.admm import fit_svm_admm
@@ -11,21 +9,17 @@ from rankmargin.operators.svm.consensus import AdmmSettings
 from rankmargin.operators.svm.linear_models import decision_boundary, model_table
 from rankmargin.operators.svm.points import assign_blocks
 from rankmargin.plans.frames import small_frame
-from rankmargin.sources.point_files import load_points
+from rankmargin.sources.point_files import commonest_width, load_points
 from rankmargin.sources.tables import write_table
 
-FEWEST_SLICES = 5
-# Consensus takes longer the more blocks there are, so slices are as large as is quick to solve.
-NUMBERS_PER_SLICE = 300_000
-
 
 def train_svm(
     spark: SparkSession,
     input_folder: str,
     output: str,
     *,
-    n_features: int = 2,
-    slices: int | None = None,
+    n_features: int | None = None,
+    slices: int = 5,
     lam: float = 1.0,
     rho: float = 1.0,
     relaxation: float = 1.4,
@@ -38,18 +32,20 @@ def train_svm(
     """Trains a linear SVM on point files by consensus ADMM; writes the model and its history.
 
     The points and quarantined lines go to ``<output>/points``, and a model of two features also
-    gets a ``decision_line``. Returns a one-row report.
+    gets a ``decision_line``. By default, the features are as many as most lines have. Returns a
+    one-row report.
     """
     settings = AdmmSettings(lam, rho, relaxation, abs_tol, rel_tol, norm)
+    n_features = n_features or commonest_width(spark, input_folder)
     points = load_points(spark, input_folder, f"{output}/points", n_features=n_features).accepted
     n_points, n_positive = points.selectExpr("count(*)", "count_if(label = 1)").first()
-    if slices is None:
-        slices = max(FEWEST_SLICES, ceil(n_points * (n_features + 1) / NUMBERS_PER_SLICE))
+    if not n_points:
+        found = commonest_width(spark, input_folder)
+        raise ValueError(f"No line in {input_folder} has {n_features} features; most have {found}")
     sliced = assign_blocks(points, slices)
-    fit = fit_svm_admm(sliced, n_features, settings, max_iterations, balance_rho)
+    fit = fit_svm_admm(sliced, n_features, settings, max_iterations, balance_rho, output)
 
     model = write_table(model_table(spark, fit.theta), f"{output}/model")
-    write_table(fit.history, f"{output}/history")
     if n_features == 2:
         write_table(decision_boundary(points, model), f"{output}/decision_line")
     *weights, bias = fit.theta

@@ -18,20 +18,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import linear_combination, vector_literal
-from rankmargin.operators.svm.consensus import DEFAULT_SETTINGS, AdmmSettings, Consensus
+from rankmargin.operators.svm.consensus import (
+    DEFAULT_SETTINGS,
+    AdmmSettings,
+    Consensus,
+    merge_fitted,
+)
 from rankmargin.operators.svm.groups import GroupedDesign, grouped_design
 from rankmargin.operators.svm.points import BLOCK, signed_design
 from rankmargin.plans.concurrency import in_parallel, measured
 from rankmargin.plans.frames import small_frame
-from rankmargin.plans.sizing import task_count
-from rankmargin.plans.workspace import checkpoint, checkpoint_with
+from rankmargin.plans.history import History
+from rankmargin.plans.workspace import checkpoint
 
 STATE_COLUMNS = [*BLOCK, "x", "u", "z"]
 HISTORY_SCHEMA = (
     "iteration int, rho double, objective double, r_norm double, s_norm double, "
     "eps_pri double, eps_dual double, converged boolean"
 )
-STATES_PER_TASK = 500_000
 # Convergence is proved for a rho that stops changing.
 LAST_BALANCED_ITERATION = 100
 
@@ -82,7 +86,7 @@ def fit_block_svms(
         saved = states.select(*BLOCK, linear_combination(z=1, u=-1).alias("center"))
         center = F.coalesce("center", vector_literal(np.zeros(blocks.width)))
         centers = blocks.groups.join(saved, BLOCK, "left").withColumn("center", center)
-        return checkpoint(blocks.fit(centers, rho, tolerance=1e-6))
+        return checkpoint(blocks.fit(centers, rho))
 
 
 def iterate_admm(
@@ -102,16 +106,11 @@ def iterate_admm(
         states = states.withColumn("u", F.coalesce("u", vector_literal(zeros)))
     states = states.withColumn("z", vector_literal(z))
     carried, center = [*blocks.groups.columns, "u"], linear_combination(z=1, u=-1).alias("center")
-    state_tasks = task_count(states.sparkSession, blocks.n_groups, STATES_PER_TASK)
     for number in count(1):
-        fitted, figures = checkpoint_with(
-            blocks.fit(states.select(*carried, center), settings.rho),
-            local_hinge=F.expr("coalesce(sum(hinge), 0D)"),
-        )
-        fitted = fitted.coalesce(state_tasks)
-        consensus = Consensus.of(fitted, z, settings, state_tasks)
+        fitted = blocks.fit(states.select(*carried, center), settings.rho)
+        fitted, consensus, local_hinge = merge_fitted(fitted, blocks.n_groups, z, settings)
         states, z = consensus.apply(fitted), consensus.z
-        yield Iteration(states.select(STATE_COLUMNS), consensus, figures["local_hinge"])
+        yield Iteration(states.select(STATE_COLUMNS), consensus, local_hinge)
         if balance_rho and number <= LAST_BALANCED_ITERATION:
             factor = consensus.residuals().balancing_factor()
             settings = replace(settings, rho=settings.rho * factor)
@@ -124,29 +123,30 @@ def fit_svm_admm(
     settings: AdmmSettings = DEFAULT_SETTINGS,
     max_iterations: int = 1000,
     balance_rho: bool = False,
+    output: str | None = None,
 ) -> SvmFit:
     """Trains on the points' own blocks until the residual test passes or the limit is reached.
 
     The history's objective counts each block's loss under that block's own model. The best rho
     grows with the size of the blocks; ``balance_rho`` finds it during the run, which can save
-    most of the iterations.
+    most of the iterations. ``History`` keeps the figures under ``output``.
     """
     if max_iterations < 1:
         raise ValueError(f"The iteration limit must be at least 1, not {max_iterations}")
-    with training_blocks(points, n_features) as blocks:
+    history = History(points.sparkSession, HISTORY_SCHEMA, output)
+    with training_blocks(points, n_features) as blocks, history:
         if not blocks.n_groups:
             raise ValueError("There are no points to train on")
-        history, steps = [], iterate_admm(blocks, settings, balance_rho=balance_rho)
+        steps = iterate_admm(blocks, settings, balance_rho=balance_rho)
         for number, last in enumerate(islice(steps, max_iterations), 1):
             residuals = last.consensus.residuals()
-            history.append((number, last.consensus.settings.rho, last.local_objective, *residuals))
+            history.add(number, last.consensus.settings.rho, last.local_objective, *residuals)
             if residuals.converged:
                 break
         theta = last.consensus.mean_model
         objective = blocks.hinge(theta) + float(theta @ theta) / (2 * settings.lam)
-    trace = small_frame(points.sparkSession, history, HISTORY_SCHEMA)
     return SvmFit(
-        theta, objective, last.states, trace, blocks.n_groups, number, residuals.converged
+        theta, objective, last.states, history.frame(), blocks.n_groups, number, residuals.converged
     )
 
 

@@ -6,6 +6,7 @@ which is the same in all rows. Every vector has the bias last.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from math import sqrt
 from typing import NamedTuple
@@ -20,8 +21,12 @@ from rankmargin.kernels.arrays import to_matrix
 from rankmargin.operators.svm.points import BLOCK
 from rankmargin.plans.frames import aggregate_joined
 from rankmargin.plans.reduce import sum_over
+from rankmargin.plans.sizing import task_count
+from rankmargin.plans.workspace import checkpoint_with
 
 NORMS = ("spectral", "frobenius")
+STATES_PER_TASK = 500_000
+REPORTED_NUMBERS = 50_000
 
 
 @dataclass(frozen=True)
@@ -82,9 +87,7 @@ class Consensus:
         width = len(previous)
 
         def accumulate(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            x, u = to_matrix(batch["x"], width), to_matrix(batch["u"], width)
-            rows = np.c_[x - previous, u, np.ones(len(batch))]
-            total += rows.T @ rows
+            total += _moments(to_matrix(batch["x"], width), to_matrix(batch["u"], width), previous)
 
         shape = 2 * width + 1, 2 * width + 1
         return cls(sum_over(states.select("x", "u"), shape, accumulate, tasks), previous, settings)
@@ -132,6 +135,32 @@ class Consensus:
         return Residuals(r_norm, s_norm, eps_pri, eps_dual, r_norm < eps_pri and s_norm < eps_dual)
 
 
+def merge_fitted(
+    fitted: DataFrame, n_blocks: int, previous: np.ndarray, settings: AdmmSettings
+) -> tuple[DataFrame, Consensus, float]:
+    """Checkpoints freshly fitted states, and returns them with their merger and summed ``hinge``.
+
+    If the blocks are few, the job that fits them also reports their vectors. For many, a second
+    pass sums the moments in a tree, and is then cheap beside the fit.
+    """
+    width, figures = len(previous), {"hinge": F.expr("coalesce(sum(hinge), 0D)")}
+    are_few = n_blocks * 2 * width <= REPORTED_NUMBERS
+    if are_few:
+        figures["vectors"] = F.expr("to_json(sort_array(collect_list(concat(x, u))))")
+    fitted, figures = checkpoint_with(fitted, **figures)
+    tasks = task_count(fitted.sparkSession, n_blocks, STATES_PER_TASK)
+    fitted = fitted.coalesce(tasks)
+    if not are_few:
+        return fitted, Consensus.of(fitted, previous, settings, tasks), figures["hinge"]
+    x, u = np.hsplit(np.array(json.loads(figures["vectors"]), float).reshape(-1, 2 * width), 2)
+    return fitted, Consensus(_moments(x, u, previous), previous, settings), figures["hinge"]
+
+
+def _moments(x: np.ndarray, u: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    rows = np.c_[x - previous, u, np.ones(len(x))]
+    return rows.T @ rows
+
+
 def saved_consensus(states: DataFrame, width: int) -> np.ndarray:
     """The ``z`` that all states share, or zeros if there are none."""
     row = states.select("z").first()

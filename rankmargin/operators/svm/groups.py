@@ -1,8 +1,7 @@
 """One linear SVM for each group of rows, for any number of groups of any size.
 
 Ordinary groups are hashed into bins, and a task solves a bin's groups together. A group too large
-for a task is never gathered: its rows stay spread out and it is solved in passes, by
-``working_set`` if few of them matter and otherwise by ``newton``.
+for a task is never gathered: its rows stay spread out and ``large_groups`` solves it in passes.
 """
 
 from __future__ import annotations
@@ -17,20 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.functions.hashing import bucket
+from rankmargin.functions.vectors import distance
 from rankmargin.kernels.arrays import to_lists, to_matrix, to_vector
 from rankmargin.kernels.hinge import fit_groups
-from rankmargin.operators.svm.newton import Problem, RowSigns, solve
-from rankmargin.operators.svm.packed_rows import Chunk, PackedRows, packed_rows
-from rankmargin.operators.svm.working_set import fit_by_working_set
-from rankmargin.plans.frames import in_pages
+from rankmargin.operators.svm.large_groups import LargeGroups, large_groups
+from rankmargin.operators.svm.packed_rows import chunks_of
 from rankmargin.plans.reduce import sum_over
 from rankmargin.plans.sizing import broadcast_if_small, task_count
-from rankmargin.plans.workspace import cached, checkpoint, checkpoint_with
+from rankmargin.plans.workspace import cached, checkpoint_with
 
 NUMBERS_PER_BIN = 2_000_000
 # A group with more numbers than this is large.
 NUMBERS_PER_GROUP = 2_000_000
-LARGE_GROUPS_AT_ONCE = 2048
+
+# Every group's objective is within this share of its minimum, whatever its size.
+TOLERANCE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -46,15 +46,14 @@ class GroupedDesign:
     n_groups: int
     binned: DataFrame
     bins: int
-    large: PackedRows | None
-    n_large: int
+    large: LargeGroups | None
 
-    def fit(self, centers: DataFrame, rho: float, tolerance: float = 1e-9) -> DataFrame:
+    def fit(self, centers: DataFrame, rho: float) -> DataFrame:
         """Minimizes each group's hinge loss plus ``rho * |x - center|^2 / 2``.
 
         ``centers`` is ``groups`` with a ``center`` and any other columns. The result has ``x``,
         ``hinge`` and ``objective`` in place of ``center``. Only these rows are shuffled, never the
-        design. ``tolerance`` applies to large groups; the others are solved exactly.
+        design.
         """
         if not rho > 0:
             raise ValueError(f"Rho must be above 0, not {rho}")
@@ -68,13 +67,18 @@ class GroupedDesign:
             counts, targets = to_vector(groups["n_rows"]), to_matrix(groups["center"], width)
             return _with_models(groups, *fit_groups(design, counts, targets, rho), rho)
 
-        small = _in_bins(centers.where("tag IS NULL"), self.keys, self.bins).groupBy("bin")
+        # Renamed, the keys are no longer the same columns to Spark as those of the design.
+        small = centers.where("tag IS NULL").toDF(*centers.columns)
+        small = _in_bins(small, self.keys, self.bins).groupBy("bin")
         fitted = self.binned.groupBy("bin").cogroup(small).applyInArrow(fit_bin, schema)
+        if not self.large:
+            return fitted
         large = centers.where("tag IS NOT NULL")
-        for groups in in_pages(large, self.n_large, "tag", LARGE_GROUPS_AT_ONCE):
-            solved = self._fit_large(groups, rho, tolerance)
-            fitted = fitted.union(checkpoint(centers.sparkSession.createDataFrame(solved, schema)))
-        return fitted
+        # A join would do, but it squares the size estimate that a checkpoint inherits, every time.
+        both = large.unionByName(self.large.fit(large, rho, TOLERANCE / 10), allowMissingColumns=True)
+        solved = both.groupBy("tag").agg(*(F.max(c).alias(c) for c in both.columns if c != "tag"))
+        objective = F.col("hinge") + rho * distance("x", "center") ** 2 / 2
+        return fitted.unionByName(solved.withColumn("objective", objective).drop("center"))
 
     def hinge(self, model: np.ndarray) -> float:
         """The hinge loss of one model over all rows."""
@@ -83,24 +87,14 @@ class GroupedDesign:
         def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
             total += np.maximum(to_matrix(batch["a"], width) @ model + 1, 0).sum()
 
-        def add_chunk(total: np.ndarray, chunk: Chunk) -> None:
-            total += np.maximum(chunk.rows @ model + 1, 0).sum()
+        def add_chunks(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            for chunk in chunks_of(batch, width):
+                total += np.maximum(chunk.rows @ model + 1, 0).sum()
 
         total = sum_over(self.binned.select("a"), (1,), add_batch, self.bins)
-        return (total + self.large.total((1,), add_chunk) if self.large else total).item()
-
-    def _fit_large(self, groups: pa.Table, rho: float, tolerance: float) -> pa.Table:
-        centers = dict(zip(groups["tag"].to_pylist(), to_matrix(groups["center"], self.width)))
-        fits = fit_by_working_set(self.large, centers, rho, tolerance)
-        problems = [
-            Problem(center, rho * np.eye(self.width), RowSigns(tag, outside=0))
-            for tag, center in centers.items()
-            if tag not in fits
-        ]
-        for problem, solution in zip(problems, solve(self.large, problems, tolerance)):
-            fits[problem.signs.tag] = solution.x, solution.hinge
-        models = np.array([fits[tag][0] for tag in centers]).reshape(-1, self.width)
-        return _with_models(groups, models, np.array([fits[tag][1] for tag in centers]), rho)
+        if self.large:
+            total += sum_over(self.large.chunks, (1,), add_chunks, self.large.bins)
+        return total.item()
 
 
 @contextmanager
@@ -115,6 +109,7 @@ def grouped_design(design: DataFrame, keys: Sequence[str], width: int) -> Iterat
         ),
         n_groups=F.count("*"),
         n_large=F.count("tag"),
+        large_rows=F.expr("sum(nvl2(tag, n_rows, 0))"),
         binned_rows=F.expr("coalesce(sum(if(tag IS NULL, n_rows, 0)), 0)"),
     )
     n_large = figures["n_large"]
@@ -122,12 +117,13 @@ def grouped_design(design: DataFrame, keys: Sequence[str], width: int) -> Iterat
     rows, large = design.select(*keys, "a"), None
     with ExitStack() as stack:
         if n_large:
-            tags = groups.where("tag IS NOT NULL").select(*keys, "tag")
-            tags = broadcast_if_small(tags, n_large, len(keys) + 1)
-            large = stack.enter_context(packed_rows(rows.join(tags, list(keys)), width, "tag"))
+            tags = groups.where("tag IS NOT NULL").select(*keys, "tag", "n_rows")
+            tags = broadcast_if_small(tags, n_large, len(keys) + 2)
+            tagged = rows.join(tags, list(keys))
+            large = stack.enter_context(large_groups(tagged, width, figures["large_rows"]))
             rows = rows.join(tags, list(keys), "left_anti")
         binned = stack.enter_context(cached(_in_bins(rows, keys, bins).sortWithinPartitions("bin")))
-        yield GroupedDesign(keys, width, groups, figures["n_groups"], binned, bins, large, n_large)
+        yield GroupedDesign(keys, width, groups, figures["n_groups"], binned, bins, large)
 
 
 def _in_bins(rows: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:

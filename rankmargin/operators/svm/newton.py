@@ -7,7 +7,7 @@ about ten passes for 0.1% when the classes overlap, whatever the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -60,16 +60,26 @@ class Solution(NamedTuple):
     gap: float
 
 
+class SmoothedTrial(NamedTuple):
+    """Asks the pieces of the rows for their ``smoothed_sums``."""
+
+    path: np.ndarray
+    widths: np.ndarray
+
+    def on(self, rows: np.ndarray, piece: int = 0) -> np.ndarray:
+        return smoothed_sums(rows, self.path, self.widths)
+
+    def merge(self, reports: Iterable[np.ndarray]) -> np.ndarray:
+        return sum(reports)
+
+
 def solve(rows: PackedRows, problems: Sequence[Problem], tolerance: float) -> list[Solution]:
     """Solves each problem to within the share ``tolerance`` of its minimum."""
-    searches = [_Search(problem, tolerance) for problem in problems]
+    searches = [NewtonSearch(problem, tolerance) for problem in problems]
     size = 4 + rows.width + rows.width**2
     at_once = max(1, NUMBERS_PER_PASS // size)
     while active := [search for search in searches if not search.is_done][:at_once]:
-        trials = [
-            (search.problem.signs, np.array(search.path), np.array(search.widths))
-            for search in active
-        ]
+        trials = [(search.problem.signs, search.trial()) for search in active]
         accumulate = partial(_add_sums, trials=trials)
         for search, sums in zip(active, rows.total((len(active), size), accumulate)):
             search.advance(sums)
@@ -87,15 +97,15 @@ def curvature(rows: PackedRows, x: np.ndarray, smoothing: float = 0.3) -> np.nda
 
 
 def _add_sums(
-    total: np.ndarray, chunk: Chunk, trials: Sequence[tuple[RowSigns, np.ndarray, np.ndarray]]
+    total: np.ndarray, chunk: Chunk, trials: Sequence[tuple[RowSigns, SmoothedTrial]]
 ) -> None:
-    for sums, (signs, path, widths) in zip(total, trials):
+    for sums, (signs, trial) in zip(total, trials):
         sign = signs.inside if chunk.tag == signs.tag else signs.outside
         if sign:
-            sums += smoothed_sums(chunk.rows if sign == 1 else -chunk.rows, path, widths)
+            sums += trial.on(chunk.rows if sign == 1 else -chunk.rows)
 
 
-class _Search:
+class NewtonSearch:
     """One problem's Newton iteration. The last point of ``path`` is the next to be evaluated."""
 
     def __init__(self, problem: Problem, tolerance: float):
@@ -107,6 +117,17 @@ class _Search:
         self._to_beat = np.inf
         self._lower_bound = 0.0
 
+    @property
+    def x(self) -> np.ndarray:
+        return self.best.x
+
+    @property
+    def hinge(self) -> float:
+        return self.best.hinge
+
+    def trial(self) -> SmoothedTrial:
+        return SmoothedTrial(np.array(self.path), np.array(self.widths))
+
     def advance(self, sums: np.ndarray) -> None:
         """Takes in the ``smoothed_sums`` at the last point, and chooses the next point."""
         if not np.isfinite(sums).all():
@@ -140,10 +161,7 @@ class _Search:
         self._lower_bound = max(self._lower_bound, point.objective - point.gap)
         best = point if point.objective <= self.best.objective else self.best
         self.best = best._replace(gap=best.objective - self._lower_bound)
-        # Rounding can keep a very tight gap from being proved; settle for less as passes run out.
-        is_late = self._passes > MAX_PASSES // 3
-        tolerance = max(self.tolerance, 1e-6) if is_late else self.tolerance
-        self.is_done = self.best.gap <= tolerance * best.objective + 1e-12
+        self.is_done = self.best.gap <= self.tolerance * best.objective + 1e-12
         if not self.is_done and self._passes == MAX_PASSES:
             raise ArithmeticError(
                 f"The SVM did not converge in {MAX_PASSES} passes: its objective is "

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,16 +23,15 @@ NUMBERS_PER_TASK = 16_000_000
 
 
 class Chunk(NamedTuple):
-    """Some rows that have the same ``tag``. No two chunks have the same ``serial``."""
+    """Some rows that have the same ``tag``."""
 
     tag: int
-    serial: int
     rows: np.ndarray
 
 
 def chunks_of(batch: pa.RecordBatch, width: int) -> Iterator[Chunk]:
-    for tag, serial, numbers in zip(batch["tag"], batch["serial"], batch["numbers"]):
-        yield Chunk(tag.as_py(), serial.as_py(), from_binary(numbers).reshape(-1, width))
+    for tag, numbers in zip(batch["tag"], batch["numbers"]):
+        yield Chunk(tag.as_py(), from_binary(numbers).reshape(-1, width))
 
 
 @dataclass(frozen=True)
@@ -61,10 +59,8 @@ class PackedRows:
 @contextmanager
 def packed_rows(design: DataFrame, width: int, tag: str) -> Iterator[PackedRows]:
     """Packs the column ``a`` and spreads the chunks evenly, however the tags are distributed."""
-    tagged = design.selectExpr(f"bigint({tag}) AS tag", "a")
-    chunks = tagged.mapInArrow(partial(_pack, width=width), "tag bigint, numbers binary")
     chunks, figures = checkpoint_with(
-        chunks.withColumn("serial", F.monotonically_increasing_id()),
+        in_chunks(design.selectExpr(f"bigint({tag}) AS tag", "a"), width),
         size=F.expr("coalesce(sum(length(numbers)), 0)"),
     )
     count = figures["size"] // (8 * width)
@@ -80,10 +76,15 @@ def packed_points(
     return packed_rows(signed_design(points, n_features), n_features + 1, tag)
 
 
-def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        batch = batch.sort_by("tag")
-        tags, rows = to_vector(batch["tag"]), to_matrix(batch["a"], width)
-        starts = np.union1d(runs(tags)[0], np.arange(0, len(tags), ROWS_PER_CHUNK))
-        numbers = [chunk.tobytes() for chunk in np.split(rows, starts[1:])]
-        yield pa.record_batch({"tag": tags[starts], "numbers": pa.array(numbers, pa.binary())})
+def in_chunks(tagged: DataFrame, width: int) -> DataFrame:
+    """Packs ``a`` into ``numbers``, for a few thousand rows that share a ``tag`` and all else."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by("tag")
+            tags, rows = to_vector(batch["tag"]), to_matrix(batch["a"], width)
+            starts = np.union1d(runs(tags)[0], np.arange(0, len(tags), ROWS_PER_CHUNK))
+            numbers = pa.array([chunk.tobytes() for chunk in np.split(rows, starts[1:])])
+            yield batch.drop_columns("a").take(starts).append_column("numbers", numbers)
+
+    return tagged.mapInArrow(pack, f"{tagged.drop('a').schema.toDDL()}, numbers binary")

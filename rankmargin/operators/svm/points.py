@@ -15,6 +15,7 @@ from rankmargin.plans.frames import fail_on
 from rankmargin.plans.workspace import checkpoint, checkpoint_with
 
 BLOCK = ["shard_id", "label"]
+COPIES_PER_PORTION = 100_000
 
 
 def point_problem(width: int) -> Column:
@@ -46,12 +47,26 @@ def signed_design(points: DataFrame, width: int) -> DataFrame:
 
 
 def assign_blocks(points: DataFrame, num_shards: int) -> DataFrame:
-    """Deals the rows evenly into new shards, whatever their source and however many are copies."""
+    """Deals the rows evenly into new shards, whatever their source and however many are copies.
+
+    A hash of a row's content picks the shard of its first copy, and further copies go to the next
+    shards in turn. So the shards are the same on any partitioning.
+    """
     if num_shards < 1:
         raise ValueError(f"The number of shards must be at least 1, not {num_shards}")
-    shard = bucket(0, num_shards, "monotonically_increasing_id()").cast("bigint")
-    # Row numbers could differ in a repeated task, so they are fixed by a checkpoint.
-    return checkpoint(points.withColumn("shard_id", shard))
+    # Copies are counted and then restored in portions, so that no task gets all of a frequent row.
+    last_copy = f"least(count, first + {COPIES_PER_PORTION}) - 1"
+    copies = (
+        points.drop("shard_id")
+        .select(F.struct("*").alias("point"))
+        .groupBy("point")
+        .count()
+        .withColumn("first", F.expr(f"explode(sequence(0, count - 1, {COPIES_PER_PORTION}))"))
+        .repartition("point", "first")
+        .withColumn("copy", F.expr(f"explode(sequence(first, {last_copy}))"))
+    )
+    shard = F.pmod(bucket(0, num_shards, "point") + F.col("copy"), num_shards)
+    return checkpoint(copies.select(shard.alias("shard_id"), "point.*"))
 
 
 def block_stats(points: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def fit_per_shard(points: DataFrame, n_features: int, lam: float = 1.0) -> DataF
     with grouped_design(design, ["shard_id"], n_features + 1) as shards:
         centers = shards.groups.withColumn("center", vector_literal(np.zeros(shards.width)))
         models = checkpoint(
-            shards.fit(centers, 1 / lam, TOLERANCE).selectExpr(
+            shards.fit(centers, 1 / lam).selectExpr(
                 "shard_id",
                 "n_rows",
                 "n_positive",

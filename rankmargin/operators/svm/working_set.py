@@ -1,98 +1,79 @@
 """Exact SVMs for very large groups in which few rows end up inside the margin.
 
-That is the rule for single-label blocks, whose model is decided by a few extreme rows. A task fits
-a bounded working set; a pass checks that model against all rows, and some of those that still have
+That is the rule for single-label blocks, whose model is decided by a few extreme rows. A bounded
+working set is fitted; a pass checks that model against all rows, and some of those that still have
 a loss join the set (Clarkson, 1995). The fit is accepted only when the rest have none to speak of.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from rankmargin.kernels.arrays import to_lists, to_matrix
 from rankmargin.kernels.hinge import CLEARANCE, fit_groups
-from rankmargin.operators.svm.packed_rows import Chunk, PackedRows, chunks_of
 
 ROWS_PER_STEP = 4000
 MAX_STEPS = 12
 
 
-@dataclass
-class _Trail:
-    """The models tried for a group, and which share of each one's violators joined the set."""
-
-    models: list[np.ndarray]
-    shares: list[float] = field(default_factory=list)
-
-    def is_member(self, chunk: Chunk) -> np.ndarray:
-        """Draws depend only on the chunk, so every pass and every retry sees the same set."""
-        draws = np.random.default_rng(chunk.serial).random(len(chunk.rows))
-        member = np.zeros(len(draws), bool)
-        for model, share in zip(self.models, self.shares):
-            member |= (draws < share) & (chunk.rows @ model + 1 > 0)
-        return member
-
-
-def fit_by_working_set(
-    rows: PackedRows, centers: dict[int, np.ndarray], rho: float, tolerance: float
-) -> dict[int, tuple[np.ndarray, float]]:
-    """By tag: the minimizer of hinge loss plus ``rho * |x - center|^2 / 2``, and its hinge loss.
-
-    A group with too many rows inside its margin is left out of the result.
-    """
-    trails, solved = {tag: _Trail([center]) for tag, center in centers.items()}, {}
-    while trails:
-        for (tag, trail), losses in zip(list(trails.items()), _losses(rows, trails)):
-            (n_outside, outside), (n_inside, inside) = losses
-            moved = trail.models[-1] - centers[tag]
-            if outside <= tolerance * (inside + rho * moved @ moved / 2):
-                solved[tag] = trail.models[-1], inside + outside
-            if tag in solved or n_inside > ROWS_PER_STEP / 8 or len(trail.models) > MAX_STEPS:
-                del trails[tag]
-            else:
-                trail.shares.append(ROWS_PER_STEP / n_outside)
-        for tag, model in _refit(rows, trails, rho).items():
-            trails[tag].models.append(model)
-    return solved
-
-
-def _losses(rows: PackedRows, trails: dict[int, _Trail]) -> np.ndarray:
-    """Under each group's last model: its violators and their loss, outside and inside the set."""
-    place = {tag: number for number, tag in enumerate(trails)}
-
-    def accumulate(total: np.ndarray, chunk: Chunk) -> None:
-        if trail := trails.get(chunk.tag):
-            losses = np.maximum(chunk.rows @ trail.models[-1] + 1, 0)
-            member = trail.is_member(chunk)
-            parts = losses[~member], losses[member]
-            total[place[chunk.tag]] += [(np.count_nonzero(part), part.sum()) for part in parts]
-
-    return rows.total((len(trails), 2, 2), accumulate)
-
-
-def _refit(rows: PackedRows, trails: dict[int, _Trail], rho: float) -> dict[int, np.ndarray]:
-    """Each group's model for its working set, fitted in a task of its own."""
-    if not trails:
-        return {}
-    width = rows.width
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (chunk for batch in batches for chunk in chunks_of(batch, width)):
-            if trail := trails.get(chunk.tag):
-                kept = chunk.rows[trail.is_member(chunk)]
-                yield pa.record_batch({"tag": np.full(len(kept), chunk.tag), "a": to_lists(kept)})
-
-    def fit(group: pa.Table) -> pa.Table:
-        tag = group["tag"][0].as_py()
-        design, center = to_matrix(group["a"], width), trails[tag].models[0]
-        model, _ = fit_groups(design, np.array([len(design)]), center[None], rho)
-        return pa.table({"tag": [tag], "x": to_lists(CLEARANCE * model)})
-
-    sets = rows.chunks.mapInArrow(members, "tag bigint, a array<double>")
-    fits = sets.repartition(len(trails), "tag").groupBy("tag")
-    models = dict(fits.applyInArrow(fit, "tag bigint, x array<double>").collect())
-    return {tag: np.array(models.get(tag, trail.models[0])) for tag, trail in trails.items()}
+class Violators(NamedTuple):
+    """The loss of some rows, and those with a loss and the lowest draws, named by piece and row."""
+
+    loss: float
+    draws: np.ndarray
+    names: np.ndarray
+    rows: np.ndarray
+
+
+@dataclass(frozen=True)
+class ViolatorTrial:
+    """Asks the pieces of a group for a model's loss and a sample of the rows that cause it."""
+
+    model: np.ndarray
+    step: int
+    sample_size: int
+
+    def on(self, rows: np.ndarray, piece: int) -> Violators:
+        losses = rows @ self.model + 1
+        violating = np.flatnonzero(losses > 0)
+        draws = np.random.default_rng([piece, self.step]).random(len(violating))
+        found = Violators(losses[violating].sum(), draws, (piece << 32) + violating, rows[violating])
+        return self.merge([found])
+
+    def merge(self, reports: Iterable[Violators]) -> Violators:
+        loss, sample = 0.0, []
+        for report in reports:
+            columns = [np.concatenate(parts) for parts in zip(*sample, report[1:])]
+            lowest = np.argsort(columns[0])[: self.sample_size]
+            loss, sample = loss + report.loss, [[column[lowest] for column in columns]]
+        return Violators(loss, *sample[0])
+
+
+class WorkingSet:
+    """The search for the minimizer of hinge loss plus ``rho * |x - center|^2 / 2``."""
+
+    def __init__(self, center: np.ndarray, rho: float, tolerance: float):
+        self.center, self.rho, self.tolerance = center, rho, tolerance
+        self.x, self.hinge = center, np.inf
+        self.is_done = self.is_hopeless = False
+        self._names, self._rows = np.zeros(0, np.int64), np.zeros((0, len(center)))
+        self._steps = 0
+
+    def trial(self) -> ViolatorTrial:
+        return ViolatorTrial(self.x, self._steps, ROWS_PER_STEP)
+
+    def advance(self, found: Violators) -> None:
+        losses, moved = np.maximum(self._rows @ self.x + 1, 0), self.x - self.center
+        self.hinge, self._steps = found.loss, self._steps + 1
+        known = losses.sum() + self.rho * moved @ moved / 2
+        self.is_done = found.loss - losses.sum() <= self.tolerance * known
+        too_many = np.count_nonzero(losses) > ROWS_PER_STEP / 8 or self._steps > MAX_STEPS
+        self.is_hopeless = too_many and not self.is_done
+        if not (self.is_done or self.is_hopeless):
+            self._names, first = np.unique(np.append(self._names, found.names), return_index=True)
+            self._rows = np.vstack([self._rows, found.rows])[first]
+            models, _ = fit_groups(self._rows, np.array([len(first)]), self.center[None], self.rho)
+            self.x = CLEARANCE * models[0]

@@ -45,6 +45,15 @@ def read_labeled_points(spark: SparkSession, path: str, sep: str = " ") -> DataF
     return checked.select(F.xxhash64("line").alias("point_id"), "features", "label")
 
 
+def commonest_width(spark: SparkSession, path: str, sep: str = " ") -> int:
+    """The number of features that most well-formed lines have; on a tie, the smaller."""
+    points = parse_point_lines(read_lines(spark, path), sep).where("reason IS NULL")
+    width = points.select(F.mode(F.size("features"), deterministic=True)).first()[0]
+    if width is None:
+        raise ValueError(f"There are no points in {path}")
+    return width
+
+
 def load_points(
     spark: SparkSession, path: str, output: str, sep: str = " ", n_features: int | None = None
 ) -> Screened:

@@ -4,18 +4,27 @@ from math import nan, sqrt
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import PySparkException
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from rankmargin.operators.svm import groups, working_set
-from rankmargin.operators.svm.admm import fit_svm_admm, iterate_admm, sweep_rho, training_blocks
+from rankmargin.operators.svm import consensus, groups, large_groups, working_set
+from rankmargin.operators.svm.admm import (
+    fit_block_svms,
+    fit_svm_admm,
+    iterate_admm,
+    sweep_rho,
+    training_blocks,
+)
 from rankmargin.operators.svm.consensus import AdmmSettings
 from rankmargin.operators.svm.linear_models import classify, decision_boundary, model_table
 from rankmargin.operators.svm.points import assign_blocks
+from rankmargin.plans.frames import small_frame
 from rankmargin.queries import point_sets, svm_consensus
 from rankmargin.queries.inputs import labelled_points, plane_points
+from rankmargin.sources.tables import SCHEMAS
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.frames import points_frame
@@ -47,10 +56,33 @@ def test_block_fits(spark, tables):
 def test_block_fits_when_some_are_too_large_for_a_task(spark, built, fine_grained, monkeypatch):
     monkeypatch.setattr(groups, "NUMBERS_PER_GROUP", 17 * 50)
     monkeypatch.setattr(groups, "NUMBERS_PER_BIN", 17 * 60)
-    monkeypatch.setattr(groups, "LARGE_GROUPS_AT_ONCE", 3)
+    monkeypatch.setattr(large_groups, "NUMBERS_PER_PIECE", 17 * 20)
     assert_blocks_at_their_minimum(spark, built)
 
 
+def test_more_large_blocks_take_no_more_passes(spark, monkeypatch):
+    monkeypatch.setattr(groups, "NUMBERS_PER_GROUP", 3)
+    features = np.random.default_rng(0).normal(2, 1, (30, 2)).tolist()
+    no_states, passes, save = small_frame(spark, [], SCHEMAS["block_states"]), [], large_groups.checkpoint_with
+
+    def counted(rows, **figures):
+        passes[-1] += 1
+        return save(rows, **figures)
+
+    monkeypatch.setattr(large_groups, "checkpoint_with", counted)
+    for blocks in (1, 60):
+        passes.append(0)
+        points = points_frame(spark, [(shard, x, 1) for shard in range(blocks) for x in features])
+        assert fit_block_svms(points, no_states, 2).count() == blocks
+    assert passes == [2, 2]
+
+
+def test_many_blocks_are_merged_like_few(spark, built, monkeypatch):
+    monkeypatch.setattr(consensus, "REPORTED_NUMBERS", 0)
+    result = sweep_rho(labelled_points(spark, built.folder), 16, [1.0], 2)
+    assert_same_rows(result, swept(built, [1.0], 2), 1e-6)
+
+
 def test_residuals_under_both_norms(spark, tables):
     x, u, z = np.array(list(saved_states(tables).values())).transpose(1, 0, 2)
     relaxed = 1.4 * x - 0.4 * z + u
@@ -156,6 +188,17 @@ def test_copies_are_dealt_over_all_shards(spark):
     assert sorted(row.shard_id for row in sizes.where("count > 60").collect()) == [0, 1, 2, 3]
 
 
+def test_shards_and_model_are_the_same_on_any_partitioning(spark, built, monkeypatch):
+    points = plane_points(spark, built.folder).select("features", "label")
+    one = assign_blocks(points.coalesce(1), 3)
+    theta = fit_svm_admm(one, 2, max_iterations=2).theta
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    monkeypatch.setattr(groups, "NUMBERS_PER_GROUP", 3 * 25)
+    other = assign_blocks(points.repartition(7), 3)
+    assert_same_rows(other, one.collect())
+    assert fit_svm_admm(other, 2, max_iterations=2).theta == pytest.approx(theta, abs=1e-6)
+
+
 def test_dealt_shards_are_even_and_lose_no_point(spark, tables):
     labels = brute_force.Points(tables).labels
     shards = point_sets.even_block_stats(spark, tables.folder).toPandas()
