@@ -22,14 +22,14 @@ class ScoreTile:
     """
 
     def __init__(self, rows: pa.Table, width: int, skip_self: bool = False):
-        self.query_rows, candidates, excluded, self.probes = (
+        self.query_rows, self.candidate_rows, excluded, self.probes = (
             rows.filter(pc.equal(rows["role"], role)).sort_by("id")
             for role in (QUERY, CANDIDATE, EXCLUDED, PROBE)
         )
         self.query_ids = to_vector(self.query_rows["id"])
-        self.candidate_ids = to_vector(candidates["id"])
+        self.candidate_ids = to_vector(self.candidate_rows["id"])
         self.queries = to_matrix(self.query_rows["factors"], width)
-        self.candidates = to_matrix(candidates["factors"], width)
+        self.candidates = to_matrix(self.candidate_rows["factors"], width)
 
         own = self.query_ids if skip_self else self.query_ids[:0]
         row, has_row = find(self.query_ids, np.append(to_vector(excluded["id"]), own))
@@ -37,44 +37,47 @@ class ScoreTile:
         row, col = row[has_row & has_col], col[has_row & has_col]
         self._excluded_counts = np.bincount(row, minlength=len(self.query_ids))
         self._excluded_ends = self._excluded_counts.cumsum()
-        self._excluded_columns = col[np.argsort(row, kind="stable")]
+        self._excluded_pairs = np.sort(row * len(self.candidates) + col)
 
-    def scores(
-        self, rows: np.ndarray, columns: np.ndarray | None = None
-    ) -> Iterator[tuple[slice, np.ndarray]]:
+    def is_excluded(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        return find(self._excluded_pairs, rows * len(self.candidates) + columns)[1]
+
+    def scores(self, rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """Successive slices of ``rows`` with their scores, which are -inf for excluded pairs."""
-        columns = np.arange(len(self.candidates)) if columns is None else columns
-        candidates = np.ascontiguousarray(self.candidates[columns].T)
-        place_of = np.full(len(self.candidates), -1)
-        place_of[columns] = np.arange(len(columns))
-        step = max(16, SCORES_PER_CHUNK // len(columns))
+        candidates = np.ascontiguousarray(self.candidates.T)
+        step = max(16, SCORES_PER_CHUNK // len(self.candidates))
         for first in range(0, len(rows), step):
             chunk = rows[first : first + step]
             scores = self.queries[chunk] @ candidates
             counts = self._excluded_counts[chunk]
             shift = np.repeat(self._excluded_ends[chunk] - counts.cumsum(), counts)
-            place = place_of[self._excluded_columns[np.arange(len(shift)) + shift]]
-            owner = np.repeat(np.arange(len(chunk)), counts)
-            scores[owner[place >= 0], place[place >= 0]] = -np.inf
+            columns = self._excluded_pairs[np.arange(len(shift)) + shift] % len(self.candidates)
+            scores[np.repeat(np.arange(len(chunk)), counts), columns] = -np.inf
             yield slice(first, first + step), scores
 
-    def best_matches(
-        self, rows: np.ndarray, columns: np.ndarray, k: int, decimals: int | None
-    ) -> pa.RecordBatch:
-        """The top ``k`` of the ascending ``columns`` for each row, ties to the smaller id."""
+    def best_matches(self, rows: np.ndarray, k: int, decimals: int | None) -> pa.RecordBatch:
+        """The top ``k`` of all candidates for each row."""
         found = []
-        for chunk, scores in self.scores(rows, columns):
+        for chunk, scores in self.scores(rows):
             row, column = _contenders(scores, k, decimals)
-            found.append(
-                _ranked(rows[chunk][row], columns[column], scores[row, column], k, decimals)
-            )
-        row, place, column, score = map(np.concatenate, zip(*found))
+            found.append(self.matches(rows[chunk][row], column, scores[row, column], k, decimals))
+        return pa.concat_batches(found)
+
+    def matches(
+        self, row: np.ndarray, column: np.ndarray, score: np.ndarray, k: int, decimals: int | None
+    ) -> pa.RecordBatch:
+        """The top ``k`` of these scored pairs for each row, ties to the smaller id."""
+        score = _rounded(score, decimals)
+        order = np.lexsort((column, -score, row))
+        starts, counts = runs(row[order])
+        place = np.arange(len(order)) - np.repeat(starts, counts) + 1
+        order = order[place <= k]
         return pa.record_batch(
             {
-                "id": self.query_ids[row],
-                "place": place.astype(np.int32),
-                "match_id": self.candidate_ids[column],
-                "score": score,
+                "id": self.query_ids[row[order]],
+                "place": place[place <= k].astype(np.int32),
+                "match_id": self.candidate_ids[column[order]],
+                "score": score[order],
             }
         )
 
@@ -105,14 +108,3 @@ def _contenders(scores: np.ndarray, k: int, decimals: int | None) -> tuple[np.nd
     same = np.append(0, ((values[1:] == values[:-1]) & (row[1:] == row[:-1])).cumsum())
     is_surplus[k:] = same[k:] - same[:-k] == k
     return row[~is_surplus], column[~is_surplus]
-
-
-def _ranked(
-    row: np.ndarray, column: np.ndarray, score: np.ndarray, k: int, decimals: int | None
-) -> tuple[np.ndarray, ...]:
-    score = _rounded(score, decimals)
-    order = np.lexsort((-score, row))
-    starts, counts = runs(row[order])
-    place = np.arange(len(order)) - np.repeat(starts, counts) + 1
-    order = order[place <= k]
-    return row[order], place[place <= k], column[order], score[order]

@@ -1,244 +1,183 @@
-"""Search by dot product that scores each query against a shortlist instead of every candidate.
+"""Search by dot product in a two-level inverted index, which scores few of the candidates.
 
-Queries that point in a similar direction like similar candidates. They are clustered, and each
-cluster is scored only against the candidates that its centroid ranks highest. How long those
-shortlists must be is measured, not guessed: a sample of queries is searched exactly first.
+The candidates are clustered into regions that fit a task, and each region into short lists. A query
+probes regions, and the lists within each, in the order of their centroids' scores. On both levels
+their number grows for as long as that improves the matches, so nothing is planned from a sample,
+and the method is the same at every size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from math import ceil
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankmargin.functions.hashing import bucket, uniform
 from rankmargin.kernels.arrays import runs, to_matrix, to_vector
+from rankmargin.kernels.inverted_lists import (
+    InvertedLists,
+    assign_lists,
+    cluster_sums,
+    means_of,
+    nearest_centroids,
+    still_missing,
+)
 from rankmargin.kernels.scores import CANDIDATE, EXCLUDED, QUERY, ScoreTile
-from rankmargin.operators.factorization.factors import DEFAULT_SEED
 from rankmargin.operators.ranking.matches import (
     MATCHES_SCHEMA,
     QUERIES_PER_BLOCK,
     Search,
     merge_matches,
     reduce_tiles,
-    top_matches,
 )
-from rankmargin.plans.concurrency import in_parallel
+from rankmargin.plans.frames import small_frame
 from rankmargin.plans.reduce import sum_over
-from rankmargin.plans.sizing import Counted, broadcast_if_small, task_count
-from rankmargin.plans.workspace import checkpoint, checkpoint_with
-
-QUERIES_PER_CLUSTER = 200
-MOST_CLUSTERS = 32_768
-TRAINING_QUERIES_PER_CLUSTER = 30
-CLUSTERING_PASSES = 4
-TRIAL_QUERIES = 600
-CANDIDATE_SAMPLE = 8192
-# Blocks are larger than in the exact search, because a vector does far less work for its journey.
-CLUSTERED_PER_BLOCK = 400_000
-SHORTLISTED_PER_BLOCK = 800_000
-ROWS_PER_PRODUCT = 256
-
-
-class Shortlists(NamedTuple):
-    """A cluster shortlists the candidates that score at least its floor with its centroid.
-
-    Clusters lie side by side on [0, 1), each as wide as its share of the queries, and that line is
-    cut into equal query blocks. A crowded cluster thus spreads over several blocks by itself.
+from rankmargin.plans.sizing import Counted, broadcast_if_small
+from rankmargin.plans.workspace import checkpoint, checkpoint_counted, checkpoint_with
+
+CANDIDATES_PER_REGION = 50_000
+# A region's visitors are hashed into cohorts, each of which decides together when to stop.
+QUERIES_PER_COHORT = 4000
+# Pairs of a query and a centroid that are ranked at once.
+RANKED_AT_ONCE = 2**22
+
+
+@dataclass(frozen=True)
+class InvertedIndex:
+    """The candidates with their ``region``, ``cell`` and ``list``, and each region's ``cells``.
+
+    A region that turns out too large for a task is split into cells by a hash of the ids.
     """
 
+    entries: DataFrame
     centroids: np.ndarray
-    floors: np.ndarray
-    edges: np.ndarray
-    share: float
+    cells: list[int]
+
+
+def build_index(candidates: Counted, width: int, passes: int = 4) -> InvertedIndex:
+    """Indexes vectors of ``id`` and ``factors``, with ``passes`` of k-means over all of them."""
+    count, rows = ceil(candidates.size / CANDIDATES_PER_REGION), candidates.rows
+    seeds = rows.orderBy(F.xxhash64("id")).limit(count).toArrow()
+    centroids = to_matrix(seeds["factors"], width)
+    for _ in range(passes if count > 1 else 0):
+        add = partial(_add_to_clusters, centroids=centroids)
+        centroids = means_of(sum_over(rows, (len(centroids), width + 1), add))
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            region = nearest_centroids(to_matrix(batch["factors"], width), centroids)
+            yield batch.append_column("region", pa.array(region))
+
+    def make_lists(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("id")
+        return cell.append_column("list", pa.array(assign_lists(to_matrix(cell["factors"], width))))
+
+    schema = "id bigint, factors array<double>, region bigint"
+    located = rows.mapInArrow(locate, schema)
+    sizes = dict(located.groupBy("region").count().collect()) if count > 2 else {}
+    cells = [ceil(sizes.get(r, 1) / (2 * CANDIDATES_PER_REGION)) for r in range(len(centroids))]
+    own_cells = F.from_json(F.lit(str(cells)), "array<int>")[F.expr("int(region)")]
+    entries = (
+        located.withColumn("cell", F.pmod(F.xxhash64("id"), own_cells))
+        .repartition(count, "region", "cell")
+        .groupBy("region", "cell")
+        .applyInArrow(make_lists, f"{schema}, cell bigint, list bigint")
+    )
+    return InvertedIndex(checkpoint(entries), centroids, cells)
 
 
-def approximate_top_matches(
-    search: Search, k: int, recall: float = 0.9, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def approximate_top_matches(search: Search, k: int, recall: float = 0.9) -> DataFrame:
     """Like ``top_matches``, but only about the share ``recall`` of the true matches is found.
 
-    Scores are exact and lists are whole: a query whose shortlist runs out is searched exactly.
+    Scores are exact and lists are whole: a query with fewer than ``k`` matches always goes on.
     """
-    if search.queries.size <= 2 * TRIAL_QUERIES or search.candidates.size <= k:
-        return top_matches(search, k)
-    shortlists = _plan_shortlists(search, k, recall, seed)
-    found, figures = checkpoint_with(
-        _search_shortlists(search, shortlists, k), full=F.expr(f"count_if(place = {k})")
-    )
-    n_short = search.queries.size - figures["full"]
-    if not n_short:
+    found = small_frame(search.queries.rows.sparkSession, [], MATCHES_SCHEMA)
+    if not search.candidates.size:
         return found
-    short = checkpoint(search.queries.rows.join(found.where(f"place = {k}"), "id", "left_anti"))
-    redone = top_matches(search.restricted_to(Counted(short, n_short)), k)
-    return found.join(short, "id", "left_anti").unionByName(redone)
-
-
-def _plan_shortlists(search: Search, k: int, recall: float, seed: int) -> Shortlists:
-    width = search.width
-    (centroids, sizes), truth, sample = in_parallel(
-        search.queries.rows.sparkSession,
-        lambda: _cluster(search.queries, width, seed),
-        lambda: _trial_matches(search, k, seed + 1),
-        lambda: _draw(search.candidates, CANDIDATE_SAMPLE, seed + 2).toArrow(),
-    )
-    sample = to_matrix(sample["factors"], width)
-
-    # For each true match: the share of all candidates that its query's centroid ranks as high.
-    own = centroids[_nearest(to_matrix(truth["query"], width), centroids)]
-    bars = (own * to_matrix(truth["factors"], width)).sum(axis=1)
-    needed = [(own[rows] @ sample.T >= bars[rows, None]).mean(axis=1) for rows in _chunks(own)]
-    share = np.quantile(np.concatenate(needed), recall) if needed else 0
-    length = min(len(sample), ceil(len(sample) * max(share, 3 * k / search.candidates.size)) + 1)
-
-    floors = np.full(len(centroids), -np.inf)
-    if length < len(sample):
-        for rows in _chunks(centroids):
-            floors[rows] = np.partition(centroids[rows] @ sample.T, -length, axis=1)[:, -length]
-    edges = np.append(0, sizes.cumsum()) / sizes.sum()
-    return Shortlists(centroids, floors - 1e-12 * np.abs(floors), edges, length / len(sample))
-
-
-def _draw(vectors: Counted, n: int, seed: int) -> DataFrame:
-    """A reproducible sample of at most ``n`` vectors, for planning only."""
-    draw = uniform(seed, "id")
-    return vectors.rows.where(draw < (2 * n + 50) / vectors.size).orderBy(draw).limit(n)
-
-
-def _trial_matches(search: Search, k: int, seed: int) -> pa.Table:
-    """The vectors of sampled queries and their true matches; a zero query has no real ones."""
-    trial = checkpoint(_draw(search.queries, TRIAL_QUERIES, seed))
-    found = top_matches(search.restricted_to(Counted(trial, TRIAL_QUERIES)), k)
-    found = found.join(trial.where("exists(factors, v -> v != 0)").toDF("id", "query"), "id")
-    found = broadcast_if_small(found, TRIAL_QUERIES * k, search.width)
-    candidates = search.candidates.rows.withColumnRenamed("id", "match_id")
-    return candidates.join(found, "match_id").select("query", "factors").toArrow()
-
-
-def _cluster(queries: Counted, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means on a sample: the centroids, and the sizes of their clusters."""
-    n_clusters = min(MOST_CLUSTERS, ceil(queries.size / QUERIES_PER_CLUSTER))
-    n_training = n_clusters * TRAINING_QUERIES_PER_CLUSTER
-    tasks = task_count(queries.rows.sparkSession, n_training, QUERIES_PER_BLOCK)
-    training = queries.rows.where(uniform(seed, "id") < n_training / queries.size)
-    training = checkpoint(training.repartition(tasks, "id").select("factors"))
-    centroids = _unit(to_matrix(_draw(queries, n_clusters, seed).toArrow()["factors"], width))
-    for _ in range(CLUSTERING_PASSES):
-        accumulate = partial(_add_to_clusters, centroids=centroids)
-        totals = sum_over(training, (len(centroids), width + 1), accumulate, tasks)
-        totals = totals[totals[:, -1] > 0]
-        centroids = _unit(totals[:, :-1])
-    order = _by_closeness(centroids, np.arange(len(centroids)))
-    return centroids[order], totals[order, -1]
-
-
-def _by_closeness(centroids: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """Orders centroids by repeated halving, so that one block's shortlists overlap."""
-    if len(members) <= 2:
-        return members
-    spread = centroids[members] - centroids[members].mean(axis=0)
-    widest_axis = np.linalg.eigh(spread.T @ spread).eigenvectors[:, -1]
-    halves = np.array_split(members[np.argsort(spread @ widest_axis)], 2)
-    return np.concatenate([_by_closeness(centroids, half) for half in halves])
-
-
-def _search_shortlists(search: Search, shortlists: Shortlists, k: int) -> DataFrame:
-    down = search.blocks_of(search.queries, CLUSTERED_PER_BLOCK)
-    clusters_per_block = np.bincount(_block_at(shortlists.edges, down)).max() + 1
-    shortlisted = search.candidates.size * min(1, shortlists.share * clusters_per_block)
-    across = ceil(shortlisted / SHORTLISTED_PER_BLOCK)
-
-    queries = search.queries.rows.repartition(down, "id").withColumn("draw", uniform(1, "id"))
-    queries = queries.mapInArrow(
-        partial(_route_queries, shortlists=shortlists, blocks=down),
-        "id bigint, factors array<double>, cluster bigint, block bigint",
-    )
-    tasks = task_count(search.queries.rows.sparkSession, search.candidates.size, QUERIES_PER_BLOCK)
-    candidates = search.candidates.rows.repartition(tasks, "id").mapInArrow(
-        partial(_route_candidates, shortlists=shortlists, blocks=down),
-        "id bigint, factors array<double>, block bigint",
-    )
-    first = F.expr(f"int(block) * {across}")
-    parts = {CANDIDATE: candidates.withColumn("tile", first + bucket(2, across, "id"))}
+    index, may_miss = build_index(search.candidates, search.width), (1 - recall) * k
+    asking = Counted(search.queries.rows.withColumn("floor", F.lit(-np.inf)), search.queries.size)
+    ranks, regions = range(1), len(index.centroids)
+    while asking.size:
+        latest = _search_regions(search, index, asking, ranks, k, may_miss / (2 * ranks.stop - 1))
+        if ranks.start:
+            latest = merge_matches(found.selectExpr("*", "false AS new").union(latest), k)
+        if ranks.stop == regions:
+            return latest.drop("new")
+        found, figures = checkpoint_with(latest, gained=F.count_if("new") / search.queries.size)
+        found = found.drop("new")
+        floors = found.where(f"place = {k}").selectExpr("id", "score AS floor")
+        going_on = asking.rows.drop("floor").join(floors, "id", "left")
+        if ranks.start and still_missing(figures["gained"], ranks, regions) <= may_miss / 2:
+            going_on = going_on.where("floor IS NULL")
+        asking = checkpoint_counted(going_on.fillna(-np.inf, "floor"))
+        ranks = range(ranks.stop, min(2 * ranks.stop, regions))
+    return found
+
+
+def _search_regions(
+    search: Search, index: InvertedIndex, asking: Counted, ranks: range, k: int, may_miss: float
+) -> DataFrame:
+    """What the queries find above their ``floor`` in the regions that have these ranks for them."""
+    route = partial(_route, centroids=index.centroids, ranks=ranks)
+    routed = asking.rows.mapInArrow(route, f"{asking.rows.schema.toDDL()}, region bigint")
+    visits = Counted(checkpoint(routed), asking.size * len(ranks))
+
+    # A busy region is copied for each block of its cohorts. A tile is one block with one cell.
+    per_block = ceil(visits.size / search.blocks_of(visits, QUERIES_PER_BLOCK))
+    layout, tiles = [], 0
+    for region, visitors in sorted(visits.rows.groupBy("region").count().collect()):
+        cohorts, cells = ceil(visitors / QUERIES_PER_COHORT), index.cells[region]
+        blocks = min(cohorts, ceil(visitors / per_block))
+        layout.append((region, tiles, cohorts, blocks, cells))
+        tiles += blocks * cells
+    columns = "region bigint, first int, cohorts int, blocks int, cells int"
+    grid = broadcast_if_small(small_frame(routed.sparkSession, layout, columns), len(layout), 5)
+
+    def in_tiles(rows: DataFrame, block: str, cell: str, *kept: str) -> DataFrame:
+        placed = rows.join(grid, "region").selectExpr("*", f"{block} AS down", f"{cell} AS across")
+        return placed.selectExpr("id", *kept, "int(first + down * cells + across) AS tile")
+
+    cohort, every = "pmod(hash(id), cohorts)", "explode(sequence(0, {} - 1))".format
+    asked = "factors", "floor", f"{cohort} AS cohort"
+    parts = {
+        QUERY: in_tiles(visits.rows, f"{cohort} % blocks", every("cells"), *asked),
+        CANDIDATE: in_tiles(index.entries, every("blocks"), "cell", "factors", "list"),
+    }
     if search.excluded is not None:
-        queries = checkpoint(queries)
-        excluded = search.excluded.rows.join(queries.select("id", "block"), "id")
-        parts[EXCLUDED] = excluded.withColumn("tile", first + bucket(2, across, "match_id"))
-    parts[QUERY] = queries.withColumn("tile", F.explode(F.sequence(first, first + across - 1)))
-    parts = {role: part.drop("block") for role, part in parts.items()}
-    reducer = partial(_best_in_shortlists, shortlists=shortlists, k=k, decimals=search.decimals)
-    found = reduce_tiles(search, parts, down * across, reducer, MATCHES_SCHEMA)
-    return found if across == 1 else merge_matches(found, k)
-
-
-def _route_queries(
-    batches: Iterator[pa.RecordBatch], shortlists: Shortlists, blocks: int
-) -> Iterator[pa.RecordBatch]:
-    centroids, _, edges, _ = shortlists
-    for batch in batches:
-        cluster = _nearest(to_matrix(batch["factors"], centroids.shape[1]), centroids)
-        position = edges[cluster] + to_vector(batch["draw"]) * np.diff(edges)[cluster]
-        routed = batch.drop_columns("draw").append_column("cluster", pa.array(cluster))
-        yield routed.append_column("block", pa.array(_block_at(position, blocks)))
+        homes = index.entries.selectExpr("id AS match_id", "region", "cell")
+        pairs = search.excluded.rows.join(broadcast_if_small(homes, search.candidates.size, 3), "match_id")
+        parts[EXCLUDED] = in_tiles(pairs, f"{cohort} % blocks", "cell", "match_id")
+    reducer = partial(_probe_lists, k=k, may_miss=may_miss, decimals=search.decimals)
+    found = reduce_tiles(search, parts, tiles, reducer, MATCHES_SCHEMA).selectExpr("*", "true AS new")
+    return merge_matches(found, k) if ranks.start == 0 and max(index.cells) > 1 else found
 
 
-def _route_candidates(
-    batches: Iterator[pa.RecordBatch], shortlists: Shortlists, blocks: int
-) -> Iterator[pa.RecordBatch]:
-    """Sends a candidate once to each query block in which some cluster shortlists it."""
-    centroids, floors, edges, _ = shortlists
-    first = np.searchsorted(_block_at(edges[1:], blocks), np.arange(blocks))
-    last = np.searchsorted(_block_at(edges[:-1], blocks), np.arange(blocks), side="right") - 1
-    for batch in batches:
-        vectors = to_matrix(batch["factors"], centroids.shape[1])
-        for rows in _chunks(vectors):
-            listed = centroids @ vectors[rows].T >= floors[:, None]
-            block, row = np.nonzero(np.logical_or.reduceat(listed, first) | listed[last])
-            yield batch.take(rows.start + row).append_column("block", pa.array(block))
-
-
-def _best_in_shortlists(
-    tile: ScoreTile, shortlists: Shortlists, k: int, decimals: int | None
+def _route(
+    batches: Iterator[pa.RecordBatch], centroids: np.ndarray, ranks: range
 ) -> Iterator[pa.RecordBatch]:
-    centroids, floors, _, _ = shortlists
-    clusters = to_vector(tile.query_rows["cluster"])
-    order = np.argsort(clusters, kind="stable")
-    starts, counts = runs(clusters[order])
-    for some in _chunks(starts, 16):
-        present = clusters[order[starts[some]]]
-        listed = centroids[present] @ tile.candidates.T >= floors[present, None]
-        for start, count, is_listed in zip(starts[some], counts[some], listed):
-            if is_listed.any():
-                rows = order[start : start + count]
-                yield tile.best_matches(rows, np.flatnonzero(is_listed), k, decimals)
-
-
-def _add_to_clusters(total: np.ndarray, batch: pa.RecordBatch, centroids: np.ndarray) -> None:
-    vectors = _unit(to_matrix(batch["factors"], centroids.shape[1]))
-    np.add.at(total, _nearest(vectors, centroids), np.c_[vectors, np.ones(len(vectors))])
-
+    step = 1 + RANKED_AT_ONCE // (len(centroids) + len(ranks) * centroids.shape[1])
+    for batch in (whole.slice(at, step) for whole in batches for at in range(0, len(whole), step)):
+        scores = to_matrix(batch["factors"], centroids.shape[1]) @ centroids.T
+        regions = np.argsort(-scores, axis=1, kind="stable")[:, ranks.start : ranks.stop]
+        copies = batch.take(np.arange(len(batch)).repeat(len(ranks)))
+        yield copies.append_column("region", pa.array(regions.ravel()))
 
-def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    nearest = np.empty(len(vectors), np.int64)
-    for rows in _chunks(vectors):
-        nearest[rows] = (vectors[rows] @ centroids.T).argmax(axis=1)
-    return nearest
 
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(norms > 0, norms, 1)
-
-
-def _block_at(position: np.ndarray, blocks: int) -> np.ndarray:
-    return np.minimum((position * blocks).astype(np.int64), blocks - 1)
+def _probe_lists(
+    tile: ScoreTile, k: int, may_miss: float, decimals: int | None
+) -> Iterator[pa.RecordBatch]:
+    lists = InvertedLists(tile, to_vector(tile.candidate_rows["list"]))
+    floors, cohorts = (to_vector(tile.query_rows[name]) for name in ("floor", "cohort"))
+    order = np.argsort(cohorts, kind="stable")
+    for rows in np.split(order, runs(cohorts[order])[0][1:]):
+        yield tile.matches(*lists.search(rows, floors[rows], k, may_miss), k, decimals)
 
 
-def _chunks(rows: np.ndarray, size: int = ROWS_PER_PRODUCT) -> Iterator[slice]:
-    return (slice(first, first + size) for first in range(0, len(rows), size))
+def _add_to_clusters(total: np.ndarray, batch: pa.RecordBatch, centroids: np.ndarray) -> None:
+    vectors = to_matrix(batch["factors"], centroids.shape[1])
+    total += cluster_sums(vectors, nearest_centroids(vectors, centroids), len(centroids))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.hashing import bucket
 from rankmargin.functions.vectors import dot
-from rankmargin.kernels.arrays import to_vector
+from rankmargin.kernels.arrays import runs, to_vector
 from rankmargin.kernels.scores import CANDIDATE, EXCLUDED, PROBE, QUERY, ScoreTile
 from rankmargin.plans.frames import union_for_arrow
 from rankmargin.plans.sizing import Counted, broadcast_if_small, task_count
@@ -28,7 +28,7 @@ from rankmargin.plans.workspace import checkpoint_counted
 MATCHES_SCHEMA = "id bigint, place int, match_id bigint, score double"
 QUERIES_PER_BLOCK = 50_000
 CANDIDATES_PER_BLOCK = 100_000
-EXCLUDED_PER_BLOCK = 2_000_000
+PAIRS_PER_BLOCK = 2_000_000
 
 Reducer = Callable[[ScoreTile], Iterator[pa.RecordBatch]]
 
@@ -39,6 +39,7 @@ class Search:
 
     ``excluded`` has distinct ``(id, match_id)`` pairs to leave out, and ``skip_self`` leaves out
     equal ids. Scores are rounded to ``decimals`` if given, so that arithmetic noise breaks no ties.
+    ``probes`` are scored pairs that go to every tile of their query.
     """
 
     queries: Counted
@@ -47,6 +48,7 @@ class Search:
     excluded: Counted | None = None
     skip_self: bool = False
     decimals: int | None = None
+    probes: Counted | None = None
 
     def restricted_to(self, queries: Counted) -> Search:
         """The same search for some of its queries."""
@@ -57,8 +59,8 @@ class Search:
         return replace(self, queries=queries, excluded=excluded)
 
     def blocks_of(self, side: Counted, most_per_block: int) -> int:
-        """Enough blocks of one side to fill the cores, and to bound its vectors and exclusions."""
-        by_pairs = ceil(self.excluded.size / EXCLUDED_PER_BLOCK) if self.excluded else 1
+        """Enough blocks of one side to fill the cores, and to bound its vectors and pairs."""
+        by_pairs = ceil(sum(p.size for p in (self.excluded, self.probes) if p) / PAIRS_PER_BLOCK)
         return max(by_pairs, task_count(side.rows.sparkSession, side.size, most_per_block))
 
     def grid(self) -> tuple[int, int]:
@@ -87,9 +89,7 @@ def reduce_tiles(
     return rows.repartitionById(tiles, "tile").drop("tile").mapInArrow(reduce_one, schema)
 
 
-def reduce_all_pairs(
-    search: Search, reducer: Reducer, schema: str, probes: DataFrame | None = None
-) -> DataFrame:
+def reduce_all_pairs(search: Search, reducer: Reducer, schema: str) -> DataFrame:
     """Applies the reducer to every combination of a query block and a candidate block."""
     down, across = search.grid()
     first_in_row = bucket(1, down, "id") * across
@@ -103,8 +103,8 @@ def reduce_all_pairs(
     if search.excluded is not None:
         own_tile = first_in_row + bucket(2, across, "match_id")
         parts[EXCLUDED] = search.excluded.rows.withColumn("tile", own_tile)
-    if probes is not None:
-        parts[PROBE] = probes.withColumn("tile", in_row)
+    if search.probes is not None:
+        parts[PROBE] = search.probes.rows.withColumn("tile", in_row)
     return reduce_tiles(search, parts, down * across, reducer, schema)
 
 
@@ -125,36 +125,37 @@ def merge_matches(found: DataFrame, k: int) -> DataFrame:
 def places_of(search: Search, pairs: DataFrame) -> DataFrame:
     """The ``place`` that each distinct ``(id, match_id)`` has in its query's whole ranking.
 
-    It counts the candidates ahead of the pair, so no ranking has to be sorted.
+    It counts the candidates ahead of the pair, so no ranking has to be sorted. Only the queries
+    that have a pair are scored, each of them once.
     """
-    probes = (
+    asked = search.queries.rows.join(pairs.select("id").distinct(), "id")
+    search = search.restricted_to(checkpoint_counted(asked))
+    probes = checkpoint_counted(
         pairs.join(search.queries.rows.toDF("id", "query"), "id")
         .join(search.candidates.rows.toDF("match_id", "candidate"), "match_id")
         .select("id", "match_id", dot("query", "candidate", search.width).alias("score"))
     )
     schema = "id bigint, match_id bigint, ahead bigint"
-    counts = reduce_all_pairs(search, _count_ahead, schema, probes)
+    counts = reduce_all_pairs(replace(search, probes=probes), _count_ahead, schema)
     return counts.groupBy("id", "match_id").agg(F.expr("1 + sum(ahead) AS place"))
 
 
 def _best_in_tile(tile: ScoreTile, k: int, decimals: int | None) -> Iterator[pa.RecordBatch]:
-    rows, columns = np.arange(len(tile.queries)), np.arange(len(tile.candidates))
-    step = max(1, 50_000 // k)
+    rows, step = np.arange(len(tile.queries)), max(1, 50_000 // k)
     for first in range(0, len(rows), step):
-        yield tile.best_matches(rows[first : first + step], columns, k, decimals)
+        yield tile.best_matches(rows[first : first + step], k, decimals)
 
 
 def _count_ahead(tile: ScoreTile) -> Iterator[pa.RecordBatch]:
     ids, match_ids, bars = (to_vector(tile.probes[name]) for name in ("id", "match_id", "score"))
     # The bar was summed in another order than the tile's scores; a last-digit difference is a tie.
     noise = 1e-14 * np.abs(bars)
-    ahead = np.zeros(len(ids), np.int64)
-    for chunk, scores in tile.scores(np.searchsorted(tile.query_ids, ids)):
-        smaller = np.searchsorted(tile.candidate_ids, match_ids[chunk]).tolist()
-        larger = np.searchsorted(tile.candidate_ids, match_ids[chunk], side="right").tolist()
-        lows, highs = bars[chunk] - noise[chunk], bars[chunk] + noise[chunk]
-        ahead[chunk] = [
-            np.count_nonzero(row[:before] >= low) + np.count_nonzero(row[after:] > high)
-            for row, before, after, low, high in zip(scores, smaller, larger, lows, highs)
-        ]
+    lows, highs, ahead = bars - noise, bars + noise, np.zeros(len(ids), np.int64)
+    smaller, larger = (np.searchsorted(tile.candidate_ids, match_ids, side) for side in ("left", "right"))
+    starts, counts = runs(ids)
+    for chunk, scores in tile.scores(np.searchsorted(tile.query_ids, ids[starts])):
+        for row, start, count in zip(scores, starts[chunk], counts[chunk]):
+            for i in range(start, start + count):
+                ahead[i] = np.count_nonzero(row[: smaller[i]] >= lows[i])
+                ahead[i] += np.count_nonzero(row[larger[i] :] > highs[i])
     yield pa.record_batch({"id": ids, "match_id": match_ids, "ahead": ahead})

@@ -37,7 +37,7 @@ FROM ({_UNRATED_PREDICTIONS_SQL}) QUALIFY place <= 10
 
 
 def approx_recommend_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unrated items per user from shortlists; about 95% are among the user's true best ten."""
+    """Ten unrated items per user from an index; about 95% are among the user's true best ten."""
     model = stored_model(spark, data_dir)
     return recommend.recommend_items(rating_log(spark, data_dir), model, 10, recall=0.95)
 

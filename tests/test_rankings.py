@@ -3,8 +3,12 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from rankmargin.kernels.arrays import to_lists
+from rankmargin.kernels.inverted_lists import InvertedLists, assign_lists
+from rankmargin.kernels.scores import CANDIDATE, QUERY, ScoreTile
 from rankmargin.operators.factorization.factors import FactorModel
 from rankmargin.operators.ranking import approximate_matches, matches, recommend
 from rankmargin.queries import rankings
@@ -77,15 +81,15 @@ def test_approximate_neighbours(spark, tables):
 
 @pytest.fixture
 def crowd(monkeypatch):
-    """Enough users for shortlists to be used; a third of them are equal and some are zero."""
-    monkeypatch.setattr(approximate_matches, "CLUSTERED_PER_BLOCK", 250)
-    monkeypatch.setattr(approximate_matches, "SHORTLISTED_PER_BLOCK", 400)
+    """Users for several regions and cohorts; a third of them are equal and some are zero."""
+    monkeypatch.setattr(approximate_matches, "QUERIES_PER_COHORT", 250)
+    monkeypatch.setattr(approximate_matches, "CANDIDATES_PER_REGION", 60)
     vectors = np.rint(np.random.default_rng(1).standard_normal((3000, 6)) * 256) / 256
     vectors[::3], vectors[1:60:3] = vectors[0], 0
     return dict(enumerate(vectors))
 
 
-def test_shortlists_that_run_out_are_searched_exactly(spark, crowd):
+def test_users_who_rated_nearly_everything_get_all_that_is_left(spark, crowd):
     items = dict(enumerate(np.rint(np.random.default_rng(2).standard_normal((600, 6)) * 256) / 256))
     ratings = [(item, user, 3.0) for user in (2, 5, 8) for item in range(3 * (user - 2), 600)]
     model = FactorModel(factors_frame(spark, "item", items), factors_frame(spark, "user", crowd), 6)
@@ -93,6 +97,28 @@ def test_shortlists_that_run_out_are_searched_exactly(spark, crowd):
     assert 0.9 <= recall_of(result, crowd, items, rated_by_user(ratings)) < 1
 
 
+def test_a_region_of_equal_items_is_split(spark, crowd):
+    users, items = {key: crowd[key] for key in range(30)}, {key: crowd[key] for key in range(450)}
+    model = FactorModel(factors_frame(spark, "item", items), factors_frame(spark, "user", users), 6)
+    result = recommend.recommend_items(ratings_frame(spark, [(0, 3, 1.0)]), model, recall=0.95)
+    assert recall_of(result, users, items, rated_by_user([(0, 3, 1.0)])) >= 0.9
+
+
+def test_the_candidates_scored_grow_far_more_slowly_than_the_index():
+    vectors = np.random.default_rng(0).standard_normal((32_500, 8))
+    vectors, scored = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), []
+    for count in (2000, 32_000):
+        ids = np.arange(500 + count)
+        rows = {"id": ids, "match_id": ids, "role": np.where(ids < 500, QUERY, CANDIDATE)}
+        tile = ScoreTile(pa.table(rows | {"factors": to_lists(vectors[ids])}), 8)
+        lists = InvertedLists(tile, assign_lists(tile.candidates))
+        query, _, scores = lists.search(ids[:500], np.full(500, -np.inf), k=10, may_miss=1)
+        tenth_best = np.partition(tile.queries @ tile.candidates.T, -10, axis=1)[:, -10]
+        assert (scores >= tenth_best[query] - 1e-12).mean() >= 0.9
+        scored.append(lists.scored)
+    assert scored[1] < 2 * scored[0]
+
+
 def test_neighbours_among_many_equal_users(spark, crowd):
     result = recommend.nearest_by_cosine(factors_frame(spark, "user", crowd), 6, recall=0.88)
     assert 0.8 <= neighbour_recall(result, crowd) < 1
