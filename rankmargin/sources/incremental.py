@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmargin.sources.versions import VersionedFolder
+from rankmargin.plans.frames import is_among
+from rankmargin.sources.versions import PART, VersionedFolder
 
 # This many folders of equal age are rewritten as one.
 FOLDERS_PER_LEVEL = 16
@@ -44,11 +45,15 @@ class IncrementalTables:
     A table given a ``merge`` function is keyed: the function reduces all stored rows of a key to
     one, for example by summing them or keeping the newest. An upsert then writes only the batch's
     own rows, whatever the size of the table; they are merged on reading and on compaction.
+
+    A table in ``partitioning`` is stored by the value of that expression, its *part*, and a read
+    of some parts opens no file of the others.
     """
 
     def __init__(self, spark: SparkSession, root: str, **merge: Merge):
         self._folder = VersionedFolder(spark, root)
         self._merge = merge
+        self.partitioning: dict[str, Column] = {}
 
     def facts(self) -> dict[str, Any]:
         """What the latest batch recorded; empty before the first."""
@@ -61,15 +66,21 @@ class IncrementalTables:
     def exists(self, name: str) -> bool:
         return name in self.facts().get("additions", {})
 
-    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
-        """The current table, or just the keys that are rows of ``only``."""
+    def read(
+        self, name: str, only: DataFrame | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
+        """The current table, or just some ``parts``, or just the keys that are rows of ``only``."""
         version = self._folder.latest()
         if version is None:
             raise FileNotFoundError(f"No batch has been added to {self._folder.root}")
         rows = self._folder.read(version.tables[name])
+        if only is not None and name in self.partitioning:
+            parts = only.select(F.collect_set(self.partitioning[name])).first()[0]
+        if parts is not None:
+            rows = rows.where(is_among(PART, parts))
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
-        return self._merged(name, rows)
+        return self._merged(name, rows.drop(PART))
 
     def add(self, batch: int, tables: dict[str, DataFrame], **facts: Any) -> bool:
         """Adds a batch's rows. Returns false, and changes nothing, if it was added before."""
@@ -85,7 +96,9 @@ class IncrementalTables:
             untouched[name] = folders[:cut]
             if folders[cut:]:
                 absorbed = self._folder.read(stored[name]._replace(folders=folders[cut:]))
-                changes[name] = self._merged(name, absorbed.unionByName(tables[name]))
+                changes[name] = self._merged(name, absorbed.drop(PART).unionByName(tables[name]))
+        for name in changes.keys() & self.partitioning.keys():
+            changes[name] = changes[name].withColumn(PART, self.partitioning[name])
         written = {
             name: files._replace(folders=untouched.get(name, []) + files.folders)
             for name, files in self._folder.write(**changes).items()

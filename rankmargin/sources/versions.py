@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from functools import partial
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,9 @@ from rankmargin.plans.concurrency import in_parallel
 from rankmargin.sources.filesystem import Folder
 from rankmargin.sources.tables import PARQUET_OPTIONS
 
+# A table that has a column of this name gets a subfolder for each of its values.
+PART = "part"
+
 
 class TableFiles(NamedTuple):
     """A table's schema as JSON, and its folders relative to the root."""
@@ -57,8 +60,12 @@ class VersionedFolder:
         return Version(number, tables, record["facts"])
 
     def read(self, files: TableFiles) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(files.schema))
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in files.folders))
+        schema, paths = StructType.fromJson(files.schema), [f"{self.root}/{f}" for f in files.folders]
+        if PART not in schema.names:
+            return self.spark.read.schema(schema).parquet(*paths)
+        # Spark discovers the partitions of one root at a time.
+        folders = (self.spark.read.schema(schema).parquet(path) for path in paths)
+        return reduce(DataFrame.unionByName, folders).select(schema.names)
 
     def write(self, **tables: DataFrame) -> dict[str, TableFiles]:
         """Writes tables that no reader will see until they are committed."""
@@ -73,7 +80,9 @@ class VersionedFolder:
 
     def _write(self, name: str, rows: DataFrame) -> TableFiles:
         folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.options(**PARQUET_OPTIONS).parquet(f"{self.root}/{folder}")
+        parts = [PART] if PART in rows.columns else []
+        writer = (rows.hint("rebalance", PART) if parts else rows).write.partitionBy(parts)
+        writer.options(**PARQUET_OPTIONS).parquet(f"{self.root}/{folder}")
         return TableFiles(rows.schema.jsonValue(), [folder])
 
 

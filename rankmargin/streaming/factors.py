@@ -1,6 +1,6 @@
 """Factor vectors that keep learning from a stream of ratings.
 
-A batch updates and writes only the vectors of its own ids.
+A batch updates and writes only the vectors of its own ids, and reads only their buckets.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankmargin.functions.hashing import bucket
 from rankmargin.functions.vectors import all_finite, vector_literal
 from rankmargin.kernels.sgd import ConstantRule, DecayingRule
 from rankmargin.operators.factorization.dsgd import DEFAULT_BLOCKS, plan_strata, run_strata
@@ -22,6 +23,9 @@ from rankmargin.streaming.plumbing import BatchJob, Changes, Identity
 # The starting vectors are stored as a batch that comes before the stream's first.
 _SEED_BATCH = -1
 
+# Part of the stored layout: a job must be restarted with the number that it began with.
+ID_BUCKETS = 16
+
 
 class UserAdapter(BatchJob):
     """Takes one constant-rate step on the user's vector for each positive rating; items are fixed.
@@ -41,6 +45,7 @@ class UserAdapter(BatchJob):
         penalty: float = 0.02,
     ):
         super().__init__(spark, output, users=largest_by("n_updates", "user_id"))
+        self.tables.partitioning["users"] = bucket(0, ID_BUCKETS, "user_id")
         self.items, self.rule = model.items, ConstantRule(model.rank, rate, penalty)
         self.tables.add(_SEED_BATCH, {"users": model.users.selectExpr("*", "0L AS n_updates")})
 
@@ -82,6 +87,7 @@ class StratifiedLearner(BatchJob):
         num_blocks: int = DEFAULT_BLOCKS,
     ):
         super().__init__(spark, output, vectors=largest_by("n", "side", "id"))
+        self.tables.partitioning["vectors"] = bucket(0, ID_BUCKETS, "id")
         self.rule, self.newcomer = DecayingRule(model.rank, decay, penalty), newcomer_factors(model)
         self.num_blocks = num_blocks
         seed = model.vectors().selectExpr("side", "id", "0L AS n", "factors")

@@ -17,6 +17,8 @@ from rankmargin.plans.workspace import checkpoint, checkpoint_with
 from rankmargin.sources.incremental import IncrementalTables, Merge
 from rankmargin.sources.tables import SCHEMAS
 
+DAYS_PER_PART = 7
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -62,6 +64,7 @@ class BatchJob(ABC):
     def __init__(self, spark: SparkSession, output: str, **merge: Merge):
         self.spark, self.output = spark, output
         self.tables = IncrementalTables(spark, f"{output}/tables", **merge)
+        self.tables.partitioning["seen"] = F.expr(f"floor(day / {DAYS_PER_PART})")
 
     def start(self, *streams: DataFrame, available_now: bool = False) -> StreamingQuery:
         """Starts the job, or restarts it from ``<output>/progress``.
@@ -97,7 +100,8 @@ class BatchJob(ABC):
         day = F.expr(f"coalesce(unix_date(date({time})), 0)").alias("day")
         events, figures = checkpoint_with(batch.dropDuplicates([key]), days=F.collect_set(day))
         if self.tables.exists("seen"):
-            seen = self.tables.read("seen").where(is_among("day", figures["days"]))
+            weeks = {day // DAYS_PER_PART for day in figures["days"]}
+            seen = self.tables.read("seen", parts=weeks).where(is_among("day", figures["days"]))
             events = checkpoint(events.join(seen, key, "left_anti"))
         return events, events.select(key, day).sortWithinPartitions("day")
 

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from rankmargin.operators.factorization.factor_updates import predict_as_of
 from rankmargin.operators.factorization.factors import FactorModel, predict_ratings
 from rankmargin.operators.factorization.ratings import usable_ratings
-from rankmargin.plans.frames import is_among
-from rankmargin.plans.workspace import checkpoint, checkpoint_with
+from rankmargin.plans.sizing import broadcast_if_small
+from rankmargin.plans.workspace import checkpoint, checkpoint_counted, checkpoint_with
 from rankmargin.streaming.plumbing import BatchJob, Changes, Identity
 
+# A pair asked for more often than this in one period is matched in several tasks.
+REQUESTS_PER_SALT = 100
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class RequestResponder(BatchJob):
     """Answers each ``request_id`` once, with the user's vector as it was when it was asked."""
@@ -46,6 +51,7 @@ class OutcomeMatcher(BatchJob):
     ):
         super().__init__(spark, output)
         self.model, self.within_hours = model, within_hours
+        self.tables.partitioning["events"] = F.col("period")
 
     def prepare(self, requests: DataFrame, ratings: DataFrame) -> DataFrame:
         asked = requests.selectExpr("request_id", "item_id", "user_id", "requested_at AS moment")
@@ -70,12 +76,11 @@ class OutcomeMatcher(BatchJob):
         past = new.limit(0)
         if self.tables.exists("events"):
             nearby = {period + shift for period in figures["periods"] for shift in (-1, 0, 1)}
-            past = self.tables.read("events").where(is_among("period", nearby))
+            past = self.tables.read("events", parts=nearby)
             new = checkpoint(new.join(past, ["is_request", "event_id"], "left_anti"))
         matches = self._matches(new, past.union(new)).union(self._matches(past, new))
         outcomes = predict_ratings(matches, self.model).drop("item_id", "user_id")
-        events = new.sortWithinPartitions("period")
-        return Changes({"events": events, "outcomes": outcomes})
+        return Changes({"events": new, "outcomes": outcomes})
 
     def outcomes(self) -> DataFrame:
         return self.tables.read("outcomes")
@@ -88,9 +93,26 @@ class OutcomeMatcher(BatchJob):
             "explode(array(period, period + 1)) AS period",
             "moment AS asked_at",
         )
+        # Spark splits a join by its input, and would miss a pair whose few rows multiply. So the
+        # requests of a busy pair are salted, and its ratings copied for each salt.
+        keys = ["item_id", "user_id", "period"]
+        salts = F.ceil(F.count("*") / REQUESTS_PER_SALT).alias("salts")
+        busy, count = checkpoint_counted(asked.groupBy(keys).agg(salts).where("salts > 1"))
+        rated = with_ratings.where("NOT is_request")
+        if count:
+            busy, tasks = broadcast_if_small(busy, count, 4), int(self.spark.conf.get(_PARTITIONS))
+            drawn, every = "pmod(hash(request_id), salts)", "explode(sequence(0, salts - 1))"
+            asked, rated = (
+                rows.join(busy, keys, "left")
+                .fillna(1, "salts")
+                .withColumn("salt", F.expr(salt))
+                .repartition(tasks, *keys, "salt")
+                for rows, salt in ((asked, drawn), (rated, every))
+            )
+            keys = [*keys, "salt"]
         wait = "bigint(CAST(moment - asked_at AS interval second)) AS wait_seconds"
         return (
-            asked.join(with_ratings.where("NOT is_request"), ["item_id", "user_id", "period"])
+            asked.join(rated, keys)
             .where(f"moment BETWEEN asked_at AND asked_at + INTERVAL {self.within_hours} HOURS")
             .selectExpr("request_id", "event_id AS rating_id", "item_id", "user_id", "rating", wait)
         )

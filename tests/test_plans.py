@@ -15,7 +15,8 @@ from rankmargin.plans.concurrency import measured
 from rankmargin.plans.frames import small_frame
 from rankmargin.plans.windows import running_max, running_sum, with_running
 from rankmargin.queries import matrix, model_error, rankings, svm_evaluation
-from rankmargin.queries.inputs import labelled_points
+from rankmargin.queries.inputs import labelled_points, stored_model
+from rankmargin.streaming.factors import UserAdapter
 from tests.support.compare import assert_same_rows
 
 
@@ -88,6 +89,14 @@ def test_the_scan_reads_three_columns_and_gets_the_filter(spark, built, plan_of)
     ) and "partial_sum" in plan
 
 
+def test_looking_up_stored_vectors_prunes_the_other_buckets(spark, built, tmp_path, plan_of):
+    model = stored_model(spark, built.folder)
+    wanted = small_frame(spark, [model.users.first()[:1]], "user_id bigint")
+    found = UserAdapter(spark, str(tmp_path), model).tables.read("users", only=wanted)
+    assert re.search(r"PartitionFilters: \[.*\(part#\d+ = \d+\)\]", plan_of(found, "formatted"))
+    assert found.count() == 1
+
+
 def test_the_sample_is_drawn_before_the_first_shuffle(spark, built, plan_of):
     plan = plan_of(model_error.sampled_reconstruction_error(spark, built.folder))
     assert re.search(

@@ -12,6 +12,7 @@ from rankmargin.operators.factorization.factors import FactorModel
 from rankmargin.operators.factorization.online_users import advance_users
 from rankmargin.plans.frames import small_frame
 from rankmargin.sources.tables import SCHEMAS
+from rankmargin.streaming import requests as request_streams
 from rankmargin.streaming.factors import StratifiedLearner, UserAdapter
 from rankmargin.streaming.plumbing import stream_lines, stream_table
 from rankmargin.streaming.points import PointScorer, SvmLearner
@@ -124,6 +125,39 @@ def test_either_side_of_an_outcome_may_come_first(spark, tmp_path, arrive, model
     assert_same_rows(job.outcomes(), expected)
 
 
+def test_a_busy_pair_is_matched_whole_across_its_salts(spark, tmp_path, arrive, model, monkeypatch):
+    monkeypatch.setattr(request_streams, "REQUESTS_PER_SALT", 4)
+    requests = arrive("prediction_requests", *((i, 1, 1, JUNE) for i in range(20)), (20, 2, 1, JUNE))
+    ratings = arrive("ratings", *(rating(i, 1 + i // 3, 1, 4.0, JUNE + WEEK) for i in range(4)))
+    job = catch_up(OutcomeMatcher(spark, f"{tmp_path}/out", model), requests, ratings)
+    expected = [*((request, i) for request in range(20) for i in range(3)), (20, 3)]
+    assert_same_rows(job.outcomes().select("request_id", "rating_id"), expected)
+
+
+def spoil_stored_files(folder):
+    """Overwrites a table's files with made-up bytes, so that a batch fails if it opens any."""
+    files = list(folder.glob("*/part=*/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not parquet")
+
+
+def test_a_batch_opens_no_file_of_other_periods(spark, tmp_path, arrive, model):
+    matcher = OutcomeMatcher(spark, f"{tmp_path}/matches", model)
+    counter = RatingCounter(spark, f"{tmp_path}/counts")
+
+    def deliver(event, moment):
+        ratings = arrive("ratings", (event, 1, 1, 4.0, moment, moment))
+        catch_up(matcher, arrive("prediction_requests", (event, 1, 1, moment)), ratings)
+        catch_up(counter, ratings)
+
+    deliver(1, JANUARY)
+    spoil_stored_files(tmp_path / "matches/tables/events")
+    spoil_stored_files(tmp_path / "counts/tables/seen")
+    deliver(2, JUNE)
+    assert_same_rows(matcher.outcomes().select("request_id", "rating_id"), [(1, 1), (2, 2)])
+
+
 def stepped(q, steps, rate):
     for p, stars in steps:
         q = q + rate * (2 * (stars - np.dot(p, q)) * np.array(p) - 0.02 * np.array(q))
