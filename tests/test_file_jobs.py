@@ -1,7 +1,12 @@
 """The jobs that lead from a folder of text files to a model, and their command line."""
 
+import json
+import re
+from pathlib import Path
+
 import numpy as np
 import pytest
+from pyspark.sql import SparkSession
 
 from rankmargin.__main__ import build_parser, main
 from rankmargin.jobs.factorize_files import svd_error, train_dsgd, train_sgd
@@ -48,6 +53,40 @@ def test_sgd_writes_the_tables_that_its_last_loss_belongs_to(spark, rating_files
     assert_same_rows(last, [(2, len(cells), *brute_force.penalized_loss(cells, vectors))])
 
 
+def test_a_run_that_diverges_leaves_its_history(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "rankmargin")
+    files = text_folder(tmp_path / "in", ["1,1,1e30"])
+    with pytest.raises(FloatingPointError, match="after iteration 2"):
+        train_sgd(spark, files, str(tmp_path), rank=2)
+    (row,) = spark.read.parquet(f"{tmp_path}/history").collect()
+    (line,) = (file.read_text() for file in tmp_path.glob("progress/*.json"))
+    assert row.epoch == 1 and json.loads(line) == row.asDict() and line.strip() in caplog.messages
+
+
+def test_dense_ids_must_be_dense(spark, tmp_path):
+    files = text_folder(tmp_path / "in", ["1,1,3", f"2,{2**62},4"])
+    with pytest.raises(ValueError, match=f"user ids run from 1 to {2**62}"):
+        train_dsgd(spark, files, str(tmp_path), dense_ids=True)
+
+
+def test_svm_takes_its_width_from_the_files_or_names_it(spark, tmp_path):
+    files = text_folder(tmp_path / "in", ["1 2 3 1", "0 1 0 -1", "5 1", "header"])
+    report = train_svm(spark, files, f"{tmp_path}/a", max_iterations=1).first()
+    assert (report.n_points, len(report.weights)) == (2, 3)
+    with pytest.raises(ValueError, match="has 2 features; most have 3"):
+        train_svm(spark, files, f"{tmp_path}/b", n_features=2)
+
+
+def test_the_readme_example_runs(spark, tmp_path, monkeypatch, capsys):
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    example = re.search(r"## As a library\s+```python\n(.*?)```", readme, re.DOTALL)[1]
+    ratings = text_folder(tmp_path / "ratings", (",".join(map(str, row)) for row in RATINGS))
+    points = text_folder(tmp_path / "points", ["2 2 1", "-2 -2 -1"])
+    monkeypatch.setattr(SparkSession.Builder, "getOrCreate", lambda _: spark)
+    exec(example.replace("ratings/", ratings).replace('"points/', f'"{points}'), {})
+    assert capsys.readouterr().out.count("prediction") == 2
+
+
 def test_svd_rejects_empty_input_and_impossible_ranks(spark, rating_files, tmp_path):
     with pytest.raises(ValueError, match="63 x 40 matrix, not 40"):
         svd_error(spark, rating_files, f"{tmp_path}/a", rank=40)
