@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 # Elements whose content is not markup.
@@ -29,11 +30,13 @@ LAYOUT = frozenset(
 # Words in a class, id or role that mark page furniture.
 FURNITURE_NAMES = frozenset(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar "
-    "header masthead banner footer contentinfo copyright sidebar aside complementary widget related "
-    "recommended notice alert cookie cookies consent gdpr popup modal dialog ad ads advert adverts "
-    "advertisement advertising sponsor sponsored promo newsletter subscribe signup login search "
-    "share sharing social comment comments replies disqus".split()
+    "header masthead banner footer contentinfo copyright sidebar aside complementary widget "
+    "related recommended notice alert cookie cookies consent gdpr popup modal dialog ad ads advert "
+    "adverts advertisement advertising sponsor sponsored promo newsletter subscribe signup login "
+    "search share sharing social comment comments replies disqus".split()
 )
+# What has only these signs is a mere wrapper if the headline or the main element is inside it.
+WRAPPER_SIGNS = frozenset("form sidebar widget ads comments search sponsored".split())
 # Names with these words describe a state or a topic, as "has-sidebar" or "tag-social" do.
 DESCRIBING_NAMES = frozenset("has with without no tag category".split())
 # An open element, and the start tags that close it.
@@ -48,6 +51,9 @@ CLOSED_BY = {
     "tr": {"tr"},
 }
 
+# A link is charged with this much of the text around it, so that a row of links has none left.
+LINK_SEPARATOR = " | "
+
 MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?"""
     r"|!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*>?)",
@@ -59,14 +65,23 @@ HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Line(NamedTuple):
-    """A block of text, how much of it lies outside links, and the layout tags just before it."""
+    """A block of text, how much of it lies outside links, and the layout tags just before it.
+
+    ``box`` numbers the outermost article around it, or else the innermost layout element.
+    """
 
     text: str
     own_chars: int
     gap: int
+    box: int
     in_article: bool
     in_main: bool
-    is_heading: bool
+    is_headline: bool
+
+
+class _Element(NamedTuple):
+    name: str
+    box: int
 
 
 def page_lines(html: str) -> list[Line]:
@@ -91,69 +106,77 @@ def page_lines(html: str) -> list[Line]:
 class _Reader:
     def __init__(self):
         self.lines: list[Line] = []
-        self._open: list[tuple[str, bool]] = []
+        self._open = [_Element("", 0)]
+        self._boxes = count(1)
         self._depth: Counter[str] = Counter()
-        self._furniture_depth = 0
+        # The signs of the open elements that are furniture, by their place among all open ones.
+        self._furniture: dict[int, frozenset[str]] = {}
         self._pieces: list[str] = []
         self._link_chars = 0
         self._gap = 0
+        self._has_headline = False
 
     def text(self, raw: str) -> None:
-        if raw and not self._furniture_depth:
+        if raw and not self._furniture:
             text = unescape(HUGE_REFERENCE.sub("�", raw)) if "&" in raw else raw
             self._pieces.append(text)
-            if self._depth["a"]:
-                self._link_chars += len(text.strip()) + 1
+            if self._depth["a"] and not self._depth["h1"]:
+                self._link_chars += len(text.strip()) + len(LINK_SEPARATOR)
 
     def open(self, name: str, attributes: str) -> None:
-        while self._open and name in CLOSED_BY.get(self._open[-1][0], ()):
-            self.close(self._open[-1][0])
+        while name in CLOSED_BY.get(self._open[-1].name, ()):
+            self.close(self._open[-1].name)
+        if name in ("h1", "main") and not self._has_headline:
+            self._unmask_wrappers()
         self._boundary(name)
         if name in VOID or (name in ("svg", "a") and attributes.endswith(("'/", '"/', " /"))):
             return
-        within_content = bool(self._depth["article"] or self._depth["main"])
-        is_furniture = _is_furniture(name, attributes, within_content)
-        self._open.append((name, is_furniture))
+        content_depth = self._depth["article"] + self._depth["main"]
+        if signs := _furniture_signs(name, attributes, content_depth):
+            self._furniture[len(self._open)] = signs
+        starts_box = name in LAYOUT and not self._depth["article"]
+        self._open.append(_Element(name, next(self._boxes) if starts_box else self._open[-1].box))
         self._depth[name] += 1
-        self._furniture_depth += is_furniture
 
     def close(self, name: str) -> None:
         self._boundary(name)
         closed = None if self._depth[name] else name
         while closed != name:
-            closed, is_furniture = self._open[-1]
+            closed = self._open[-1].name
             if closed != name:
                 self._boundary(closed)
             self._open.pop()
             self._depth[closed] -= 1
-            self._furniture_depth -= is_furniture
+            self._furniture.pop(len(self._open), None)
 
     def end_line(self) -> None:
-        text, depth = " ".join("".join(self._pieces).split()), self._depth
-        if text:
+        if text := " ".join("".join(self._pieces).split()):
             own_chars = max(0, len(text) - self._link_chars)
-            where = bool(depth["article"]), bool(depth["main"]), bool(depth["h1"] or depth["h2"])
-            self.lines.append(Line(text, own_chars, self._gap, *where))
+            within = (self._depth[name] > 0 for name in ("article", "main", "h1"))
+            self.lines.append(Line(text, own_chars, self._gap, self._open[-1].box, *within))
+            self._has_headline |= self.lines[-1].is_headline
             self._gap = 0
         self._pieces, self._link_chars = [], 0
 
     def _boundary(self, name: str) -> None:
-        if not self._furniture_depth and (name in PARAGRAPHS or name in LAYOUT):
+        if not self._furniture and (name in PARAGRAPHS or name in LAYOUT):
             self.end_line()
             self._gap += name in LAYOUT
 
+    def _unmask_wrappers(self) -> None:
+        while self._furniture and next(reversed(self._furniture.values())) <= WRAPPER_SIGNS:
+            self._furniture.popitem()
+
 
-def _is_furniture(name: str, attributes: str, within_content: bool) -> bool:
-    """Whether an element is hidden, or is named as something other than content.
+def _furniture_signs(name: str, attributes: str, content_depth: int) -> frozenset[str]:
+    """Why an element is not content: it is hidden, or is named as something else.
 
     The header of an article holds its headline, and so is content.
     """
     if name in ("html", "body", "main"):
-        return False
-    signs = _signs(attributes) if attributes else frozenset()
-    if name in FURNITURE:
-        signs |= {name}
-    return bool(signs - {"header"} if within_content else signs)
+        return frozenset()
+    signs = (_signs(attributes) if attributes else frozenset()) | (FURNITURE & {name})
+    return signs - {"header"} if content_depth else signs
 
 
 def _signs(attributes: str) -> frozenset[str]:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, compress, groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +24,26 @@ class LineBlocks:
     """The lines in a window, and what its sum must reach to be a surge.
 
     That is ``surge_chars``, or ``surge_share`` of the page's highest sum if this is less, so that
-    a page with one short paragraph still has a text.
+    a page with one short paragraph still has a text. A surge away from the article's own element
+    counts only if its stretch has ``rival_share`` of the text of the article's longest.
     """
 
     window: int = 2
     surge_chars: int = 240
     surge_share: float = 0.75
+    rival_share: float = 0.5
+
+
+class _Stretch(NamedTuple):
+    """The lines from a rise of the curve to its next dive, its highest sum, and their length."""
+
+    lines: list[Line]
+    peak: int
+    chars: int
+
+    @property
+    def is_headed(self) -> bool:
+        return any(line.is_headline for line in self.lines[:-1])
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
@@ -50,34 +65,64 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 
 def main_paragraphs(html: str, blocks: LineBlocks = LineBlocks()) -> list[str]:
-    """The lines of one page that lie between the foot of a surge and the following dive."""
-    lines, lengths = _laid_out(page_lines(html), blocks.window)
-    # Window i ends with line i, so a run of non-zero sums starts at a line with text.
-    totals = [0] * blocks.window + list(accumulate(lengths))
-    sums = [stop - start for start, stop in zip(totals, totals[blocks.window :])]
-    surge = max(1, min(blocks.surge_chars, blocks.surge_share * max(sums, default=0)))
-    paragraphs = []
-    for _, run in groupby(zip(sums, lines), key=lambda pair: pair[0] > 0):
-        heights, texts = zip(*run)
-        if max(heights) >= surge:
-            paragraphs.extend(filter(None, texts))
-    return paragraphs
-
-
-def _laid_out(found: list[Line], window: int) -> tuple[list[str], list[int]]:
-    """The page's lines with a blank one for each layout tag, and the length that each counts for.
-
-    Link text counts for nothing. Where the page marks its article, all text inside counts, layout
-    does not part it, and the text outside counts for nothing. A heading stays with what follows.
+    """The lines of one page that lie between a surge and the following dive.
+
+    The article is the stretch under the headline, or else the longest that surges. Text that
+    resumes in the same element after a dive is part of it, however short.
     """
-    marked = [line.in_article for line in found]
-    if not any(marked):
-        marked = [line.in_main for line in found]
-    is_marked = any(marked)
-    lines, lengths, joins_next = [], [], False
-    for line, inside in zip(found, marked):
-        blanks = 0 if joins_next else min(line.gap, window)
-        lines += [""] * blanks + [line.text if inside or not is_marked else ""]
-        lengths += [0] * blanks + [len(lines[-1]) if is_marked else line.own_chars]
-        joins_next = inside or (line.is_heading and line.own_chars > 0)
-    return lines, lengths
+    stretches = list(_stretches(_laid_out(page_lines(html), blocks.window), blocks.window))
+    if not stretches:
+        return []
+    surge = min(blocks.surge_chars, blocks.surge_share * max(each.peak for each in stretches))
+    article = max(stretches, key=lambda each: (each.is_headed, each.peak >= surge, each.chars))
+    boxes = {line.box for line in article.lines}
+    return [
+        line.text
+        for each in stretches
+        if each.lines[0].box in boxes
+        or (each.peak >= surge and each.chars >= blocks.rival_share * article.chars)
+        for line in each.lines
+    ]
+
+
+def _laid_out(found: list[Line], window: int) -> list[Line | None]:
+    """The page's lines, with a blank one for each layout tag between them.
+
+    Layout does not part the lines of one article element, nor a headline from what follows. Where
+    the page marks its content, the lines outside are blank too.
+    """
+    lines: list[Line | None] = []
+    for line, is_content in zip(found, _marked_content(found)):
+        before = lines[-1] if lines else None
+        if not (before and (before.is_headline or (line.in_article and line.box == before.box))):
+            lines += [None] * min(line.gap, window)
+        lines.append(line if is_content else None)
+    return lines
+
+
+def _marked_content(lines: list[Line]) -> list[bool]:
+    """The article element with the headline, or else the article or main elements, or else all.
+
+    A mark is believed if it covers the headline or a quarter of the text, as teasers do not.
+    """
+    headed = {line.box for line in lines if line.in_article and line.is_headline}
+    marks = zip(*((line.box in headed, line.in_article, line.in_main) for line in lines))
+    enough = sum(line.own_chars for line in lines) / 4
+    for mark in marks:
+        inside = list(compress(lines, mark))
+        if any(line.is_headline for line in inside) or sum(x.own_chars for x in inside) > enough:
+            return list(mark)
+    return [True] * len(lines)
+
+
+def _stretches(lines: list[Line | None], window: int) -> Iterator[_Stretch]:
+    """Sums the lengths, in which link text counts for nothing, and cuts where the sum is zero."""
+    lengths = [line.own_chars if line else 0 for line in lines]
+    # Window i ends with line i, so a run of non-zero sums starts at a line with text.
+    totals = [0] * window + list(accumulate(lengths))
+    sums = [stop - start for start, stop in zip(totals, totals[window:])]
+    for has_text, run in groupby(range(len(lines)), key=lambda place: sums[place] > 0):
+        if has_text:
+            filled = [place for place in run if lengths[place]]
+            within = slice(filled[0], filled[-1] + 1)
+            yield _Stretch([*filter(None, lines[within])], max(sums[within]), sum(lengths[within]))

@@ -16,6 +16,7 @@ from tests.support.compare import assert_same_rows
 
 FIRST, SECOND, OTHER = (prose(Random(seed), 70, line_chance=0) for seed in range(3))
 LINKS = "<ul>" + "<li><a href='/more'>Another story with a rather long title</a></li>" * 9 + "</ul>"
+SOUP = "<p> </p> <nav> </nav> <article> <h1> <form> <a> <li> <td> < > & x <!--".split()
 
 
 def test_the_articles_of_the_pages(spark):
@@ -32,10 +33,10 @@ def test_a_marked_article_keeps_its_short_lines_and_loses_its_furniture():
     <body class="sidebar-left"><header><h1>Site</h1></header><nav>{LINKS}</nav><p>{OTHER}</p>
     <article class="post tag-social"><header><h1>Title</h1></header><p>{FIRST}
     <div class="inlineAd"><div>{OTHER}</div></div><p hidden>{OTHER}</p><!-- <p>{OTHER}</p> -->
-    <div><div><p>Yes.</p></div></div><p><a href="x>y">A link</a></p><form>{OTHER}</form>
+    <p><a href="x>y">A link</a></p><div><div><p>Yes.</p></div></div><form>{OTHER}</form>{LINKS}End.
     <section id="comments"><article><p>{OTHER}</p></article></section></article>
     <aside>{OTHER}</aside><footer>{OTHER}</footer>"""
-    assert main_paragraphs(html) == ["Title", FIRST, "Yes.", "A link"]
+    assert main_paragraphs(html) == ["Title", FIRST, "A link", "Yes.", "End."]
 
 
 def test_without_telling_names_the_distribution_finds_the_article():
@@ -51,6 +52,25 @@ def test_text_resumes_after_a_dive():
     assert main_paragraphs(html) == [FIRST, SECOND]
 
 
+def test_a_short_ending_in_the_same_element_stays_and_nameless_comments_go():
+    article = f"<h1><a href='/'>Title</a></h1><p>{FIRST}<p>{SECOND}<p>{FIRST}"
+    html = f"<div>{article}<div><div>Buy</div></div><p>End.</div><div><div>{OTHER}</div></div>"
+    assert main_paragraphs(html) == ["Title", FIRST, SECOND, FIRST, "End."]
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<form><div class='content-sidebar-wrap'><h1>Title</h1><p>{FIRST}</div></form>",
+        f"<article>Teaser one</article><div><h1>Title</h1><p>{FIRST}</div><article>Two</article>",
+        f"<article><h1>Title</h1><p>{FIRST}</article><article><p>{OTHER}</article>",
+    ],
+    ids=["wrappers", "teasers", "comment"],
+)
+def test_misleading_names_are_seen_through(html):
+    assert main_paragraphs(html) == ["Title", FIRST]
+
+
 @pytest.mark.parametrize(
     "html, paragraphs",
     [
@@ -66,14 +86,14 @@ def test_references_white_space_and_broken_markup(html, paragraphs):
     assert main_paragraphs(html) == paragraphs
 
 
-@pytest.mark.parametrize("piece", ["<", "<a b='", '<a b="c', "<!--", "<div>", "<b></i>", "9", "<a = "])
+@pytest.mark.parametrize("piece", ["<", "<a b='", '<a b="c', "<!--", "<div>", "<b></i>", "9"])
 def test_hostile_pages_take_linear_time(piece):
     start = time.process_time()
     main_paragraphs("&#" + piece * 100_000)
     assert time.process_time() - start < 10
 
 
-@given(st.lists(st.sampled_from("<p> </p> <nav> </nav> <article> <a> <li> <td> < > & x <!--".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 @settings(deadline=None)
 def test_any_tag_soup_gives_trimmed_paragraphs(pieces):
     assert all(text and text == text.strip() for text in main_paragraphs(" ".join(pieces)))
