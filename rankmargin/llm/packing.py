@@ -84,7 +84,11 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, max_length: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``length``, its ``doc_ids`` and its ``ids``, padded to the full."""
+    """One row per sequence: its ``length``, its ``doc_ids`` and its ``ids``.
+
+    These are padded to ``max_length``, unless their length is a power of two and batches as it is.
+    """
+    padded_bytes = F.expr(f"int(4 * if(bit_count(length) = 1, length, {max_length}))")
     padding = F.lit(int(pad_id).to_bytes(4, "little"))
     joined = F.expr("aggregate(parts.ids, binary(''), (so_far, ids) -> concat(so_far, ids))")
     return (
@@ -97,7 +101,7 @@ def assemble_sequences(pieces: DataFrame, max_length: int = 2048, pad_id: int =
             "sequence_id",
             "length",
             F.col("parts.doc_id").alias("doc_ids"),
-            F.call_function("rpad", joined, F.lit(4 * max_length), padding).alias("ids"),
+            F.call_function("rpad", joined, padded_bytes, padding).alias("ids"),
         )
     )
 
