@@ -21,7 +21,7 @@ def uniform_vector(seed: int, width: int, *keys: str) -> Column:
 
 
 def bucket(salt: int | str, buckets: int, *keys: str) -> Column:
-    """A bucket from 0 to ``buckets - 1`` for each combination of the keys. A salt may be a column."""
+    """A bucket below ``buckets`` for each combination of the keys. The salt may name a column."""
     return F.expr(f"int(pmod({_hash(salt, *keys)}, {buckets}))")
 
 

@@ -99,7 +99,8 @@ def train_sgd(
 def svd_error(spark: SparkSession, input_folder: str, output: str, *, rank: int = 20) -> DataFrame:
     """Takes the truncated SVD of rating files; writes the matrix's shape and the squared error."""
     ratings = load_ratings(spark, input_folder, f"{output}/ratings").accepted
-    cells, shape = checkpoint_with(to_cells(ratings), items=F.max("item_id"), users=F.max("user_id"))
+    largest = {"items": F.max("item_id"), "users": F.max("user_id")}
+    cells, shape = checkpoint_with(to_cells(ratings), **largest)
     n_items, n_users = shape["items"], shape["users"]
     if n_items is None:
         raise ValueError(f"There are no ratings in {input_folder}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,11 @@ def from_binary(value: pa.BinaryScalar, dtype: type = np.float64) -> np.ndarray:
     return np.frombuffer(value.as_py(), dtype)
 
 
+def in_steps(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(first, most_rows) for first in range(0, len(batch), most_rows))
+
+
 def find(sorted_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each id is among the sorted ones, and whether it is there at all."""
     place = np.searchsorted(sorted_ids, ids)

@@ -102,7 +102,11 @@ class InvertedLists:
 
 
 def _keep_best(
-    columns: np.ndarray, scores: np.ndarray, query: np.ndarray, column: np.ndarray, score: np.ndarray
+    columns: np.ndarray,
+    scores: np.ndarray,
+    query: np.ndarray,
+    column: np.ndarray,
+    score: np.ndarray,
 ) -> np.ndarray:
     """Merges finds into the queries' descending rows, and returns how many each row took in."""
     k, gained, order = scores.shape[1], np.zeros(len(scores), int), np.argsort(query)

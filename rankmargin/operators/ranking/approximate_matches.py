@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankmargin.kernels.arrays import runs, to_matrix, to_vector
+from rankmargin.kernels.arrays import in_steps, runs, to_matrix, to_vector
 from rankmargin.kernels.inverted_lists import (
     InvertedLists,
     assign_lists,
@@ -150,10 +150,12 @@ def _search_regions(
     }
     if search.excluded is not None:
         homes = index.entries.selectExpr("id AS match_id", "region", "cell")
-        pairs = search.excluded.rows.join(broadcast_if_small(homes, search.candidates.size, 3), "match_id")
+        homes = broadcast_if_small(homes, search.candidates.size, 3)
+        pairs = search.excluded.rows.join(homes, "match_id")
         parts[EXCLUDED] = in_tiles(pairs, f"{cohort} % blocks", "cell", "match_id")
     reducer = partial(_probe_lists, k=k, may_miss=may_miss, decimals=search.decimals)
-    found = reduce_tiles(search, parts, tiles, reducer, MATCHES_SCHEMA).selectExpr("*", "true AS new")
+    found = reduce_tiles(search, parts, tiles, reducer, MATCHES_SCHEMA)
+    found = found.selectExpr("*", "true AS new")
     return merge_matches(found, k) if ranks.start == 0 and max(index.cells) > 1 else found
 
 
@@ -161,7 +163,7 @@ def _route(
     batches: Iterator[pa.RecordBatch], centroids: np.ndarray, ranks: range
 ) -> Iterator[pa.RecordBatch]:
     step = 1 + RANKED_AT_ONCE // (len(centroids) + len(ranks) * centroids.shape[1])
-    for batch in (whole.slice(at, step) for whole in batches for at in range(0, len(whole), step)):
+    for batch in in_steps(batches, step):
         scores = to_matrix(batch["factors"], centroids.shape[1]) @ centroids.T
         regions = np.argsort(-scores, axis=1, kind="stable")[:, ranks.start : ranks.stop]
         copies = batch.take(np.arange(len(batch)).repeat(len(ranks)))

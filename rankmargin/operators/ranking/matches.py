@@ -151,7 +151,8 @@ def _count_ahead(tile: ScoreTile) -> Iterator[pa.RecordBatch]:
     # The bar was summed in another order than the tile's scores; a last-digit difference is a tie.
     noise = 1e-14 * np.abs(bars)
     lows, highs, ahead = bars - noise, bars + noise, np.zeros(len(ids), np.int64)
-    smaller, larger = (np.searchsorted(tile.candidate_ids, match_ids, side) for side in ("left", "right"))
+    smaller = np.searchsorted(tile.candidate_ids, match_ids)
+    larger = np.searchsorted(tile.candidate_ids, match_ids, side="right")
     starts, counts = runs(ids)
     for chunk, scores in tile.scores(np.searchsorted(tile.query_ids, ids[starts])):
         for row, start, count in zip(scores, starts[chunk], counts[chunk]):

@@ -74,8 +74,9 @@ class GroupedDesign:
         if not self.large:
             return fitted
         large = centers.where("tag IS NOT NULL")
+        models = self.large.fit(large, rho, TOLERANCE / 10)
         # A join would do, but it squares the size estimate that a checkpoint inherits, every time.
-        both = large.unionByName(self.large.fit(large, rho, TOLERANCE / 10), allowMissingColumns=True)
+        both = large.unionByName(models, allowMissingColumns=True)
         solved = both.groupBy("tag").agg(*(F.max(c).alias(c) for c in both.columns if c != "tag"))
         objective = F.col("hinge") + rho * distance("x", "center") ** 2 / 2
         return fitted.unionByName(solved.withColumn("objective", objective).drop("center"))

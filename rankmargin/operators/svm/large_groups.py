@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rankmargin.functions.hashing import bucket
 from rankmargin.operators.svm.newton import NewtonSearch, Problem
@@ -38,19 +39,19 @@ _SEARCHES = pa.schema(
         "hinge": pa.float64(),
     }
 )
-_SEARCHES_DDL = "tag bigint, pieces bigint, search binary, trial binary, x array<double>, hinge double"
+_REPORTS = pa.schema({"tag": pa.int64(), "piece": pa.int64(), "content": pa.binary()})
 
 
 @dataclass(frozen=True)
 class LargeGroups:
-    """Cached chunks of rows, each with its group's ``tag``, its ``piece`` and that piece's ``bin``."""
+    """Cached chunks of rows, each with its group's ``tag``, its ``piece`` and its ``bin``."""
 
     chunks: DataFrame
     width: int
     bins: int
 
     def fit(self, centers: DataFrame, rho: float, tolerance: float) -> DataFrame:
-        """For each ``tag``, ``n_rows`` and ``center``: the minimizer ``x`` and its ``hinge`` loss."""
+        """For each ``tag``, ``n_rows`` and ``center``: the minimizer ``x`` and its ``hinge``."""
 
         def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tag, pieces, center in _rows_of(batches):
@@ -67,7 +68,7 @@ class LargeGroups:
                 yield _stored(tag, pieces, search)
 
         starts = centers.selectExpr("tag", f"{_pieces(self.width)} AS pieces", "center")
-        searches, unfinished = starts.mapInArrow(begin, _SEARCHES_DDL), True
+        searches, unfinished = starts.mapInArrow(begin, from_arrow_schema(_SEARCHES)), True
         while unfinished:
             active = searches.where("trial IS NOT NULL")
             # A search has no piece, so it sorts ahead of its reports.
@@ -77,11 +78,11 @@ class LargeGroups:
                 .repartition(self.bins, "tag")
                 .sortWithinPartitions("tag", "piece")
                 .drop("piece")
-                .mapInArrow(advance, _SEARCHES_DDL)
+                .mapInArrow(advance, from_arrow_schema(_SEARCHES))
             )
             finished = searches.where("trial IS NULL").coalesce(self.bins)
-            searches, figures = checkpoint_with(stepped.union(finished), unfinished=F.count("trial"))
-            unfinished = figures["unfinished"]
+            searches, counts = checkpoint_with(stepped.union(finished), trials=F.count("trial"))
+            unfinished = counts["trials"]
         return searches.select("tag", "x", "hinge")
 
     def _reports(self, searches: DataFrame) -> DataFrame:
@@ -90,23 +91,23 @@ class LargeGroups:
         def try_out(chunks: pa.Table, trials: pa.Table) -> pa.Table:
             asked = {(tag, piece): trial for tag, piece, trial, _ in _rows_of(trials.to_batches())}
             reports = []
-            for key, own in groupby(_rows_of(chunks.to_batches()), itemgetter(0, 1)):
-                if key in asked:
+            for (tag, piece), own in groupby(_rows_of(chunks.to_batches()), itemgetter(0, 1)):
+                if trial := asked.get((tag, piece)):
                     # Sorted, a piece's rows are in the same order whenever it is computed.
                     rows = np.frombuffer(b"".join(sorted(chunk[2] for chunk in own)))
-                    report = cloudpickle.loads(asked[key]).on(rows.reshape(-1, width), key[1])
-                    reports.append((*key, cloudpickle.dumps(report)))
-            columns = {"tag": pa.int64(), "piece": pa.int64(), "content": pa.binary()}
-            return pa.Table.from_pylist([dict(zip(columns, r)) for r in reports], pa.schema(columns))
+                    report = cloudpickle.loads(trial).on(rows.reshape(-1, width), piece)
+                    content = cloudpickle.dumps(report)
+                    reports.append({"tag": tag, "piece": piece, "content": content})
+            return pa.Table.from_pylist(reports, _REPORTS)
 
         trials = searches.selectExpr("tag", "explode(sequence(0, pieces - 1)) AS piece", "trial")
         together = self.chunks.groupBy("bin").cogroup(_in_bins(trials, self.bins).groupBy("bin"))
-        return together.applyInArrow(try_out, "tag bigint, piece bigint, content binary")
+        return together.applyInArrow(try_out, from_arrow_schema(_REPORTS))
 
 
 @contextmanager
 def large_groups(design: DataFrame, width: int, n_rows: int) -> Iterator[LargeGroups]:
-    """Lays out ``n_rows`` rows of ``a``, each with its group's ``tag`` and its group's ``n_rows``."""
+    """Lays out ``n_rows`` rows of ``a``, each with the ``tag`` and ``n_rows`` of its group."""
     bins = task_count(design.sparkSession, n_rows, NUMBERS_PER_TASK // (4 * width))
     chunks = in_chunks(design.selectExpr("tag", f"{_pieces(width)} AS pieces", "a"), width)
     dealt = chunks.selectExpr(

@@ -40,8 +40,8 @@ class ViolatorTrial:
         losses = rows @ self.model + 1
         violating = np.flatnonzero(losses > 0)
         draws = np.random.default_rng([piece, self.step]).random(len(violating))
-        found = Violators(losses[violating].sum(), draws, (piece << 32) + violating, rows[violating])
-        return self.merge([found])
+        names = (piece << 32) + violating
+        return self.merge([Violators(losses[violating].sum(), draws, names, rows[violating])])
 
     def merge(self, reports: Iterable[Violators]) -> Violators:
         loss, sample = 0.0, []

@@ -60,7 +60,8 @@ class VersionedFolder:
         return Version(number, tables, record["facts"])
 
     def read(self, files: TableFiles) -> DataFrame:
-        schema, paths = StructType.fromJson(files.schema), [f"{self.root}/{f}" for f in files.folders]
+        schema = StructType.fromJson(files.schema)
+        paths = [f"{self.root}/{folder}" for folder in files.folders]
         if PART not in schema.names:
             return self.spark.read.schema(schema).parquet(*paths)
         # Spark discovers the partitions of one root at a time.

@@ -63,7 +63,8 @@ def test_block_fits_when_some_are_too_large_for_a_task(spark, built, fine_graine
 def test_more_large_blocks_take_no_more_passes(spark, monkeypatch):
     monkeypatch.setattr(groups, "NUMBERS_PER_GROUP", 3)
     features = np.random.default_rng(0).normal(2, 1, (30, 2)).tolist()
-    no_states, passes, save = small_frame(spark, [], SCHEMAS["block_states"]), [], large_groups.checkpoint_with
+    no_states = small_frame(spark, [], SCHEMAS["block_states"])
+    passes, save = [], large_groups.checkpoint_with
 
     def counted(rows, **figures):
         passes[-1] += 1

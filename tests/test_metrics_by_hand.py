@@ -29,7 +29,7 @@ def models(spark):
 
 
 def test_tied_scores_win_half_a_pair(spark, models):
-    # Against the negatives 2, 1 and 0, the positive 3 wins three pairs and each 1 wins one and a half.
+    # Of the pairs with the negatives 2, 1 and 0, the positive 3 wins three, and each 1 wins 1.5.
     points = points_of(spark, (3, 1), (1, 1), (1, 1), (2, -1), (1, -1), (0, -1))
     expected = [(1, 3, 3, 6 / 9), (2, 3, 3, 0.5), (3, 3, 3, 3 / 9)]
     assert_same_rows(metrics.roc_auc(points, models, 1), expected)

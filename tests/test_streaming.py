@@ -127,7 +127,7 @@ def test_either_side_of_an_outcome_may_come_first(spark, tmp_path, arrive, model
 
 def test_a_busy_pair_is_matched_whole_across_its_salts(spark, tmp_path, arrive, model, monkeypatch):
     monkeypatch.setattr(request_streams, "REQUESTS_PER_SALT", 4)
-    requests = arrive("prediction_requests", *((i, 1, 1, JUNE) for i in range(20)), (20, 2, 1, JUNE))
+    requests = arrive("prediction_requests", *((i, 1 + i // 20, 1, JUNE) for i in range(21)))
     ratings = arrive("ratings", *(rating(i, 1 + i // 3, 1, 4.0, JUNE + WEEK) for i in range(4)))
     job = catch_up(OutcomeMatcher(spark, f"{tmp_path}/out", model), requests, ratings)
     expected = [*((request, i) for request in range(20) for i in range(3)), (20, 3)]
