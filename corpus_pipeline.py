@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to ``documents``. Each result is written to the shared folder and reread."""
+    """Applies the stages to ``documents``, writing each result to the shared folder."""
     folder, rows = new_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         rows = write_table(stage(spark, rows, sf_dir), f"{folder}/{name}")
