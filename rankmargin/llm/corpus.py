@@ -53,7 +53,7 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def binary_labels(labels: DataFrame) -> DataFrame:
-    """One ``label`` of 0 or 1 per ``doc_id``. Other values, and ids marked both ways, are ignored."""
+    """One ``label`` of 0 or 1 per ``doc_id``, without other values and ids marked both ways."""
     return (
         labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
         .groupBy("doc_id")

@@ -21,13 +21,7 @@ from pyspark.sql import functions as F
 from rankmargin.functions.hashing import bucket
 from rankmargin.kernels.arrays import find
 from rankmargin.llm.corpus import Batches, in_slices, map_batches, texts_of, without_ids
-from rankmargin.llm.latent import (
-    TERMS,
-    Hashed,
-    TermWeights,
-    latent_basis,
-    passage_frequencies,
-)
+from rankmargin.llm.latent import TERMS, Hashed, TermWeights, latent_basis, passage_frequencies
 from rankmargin.llm.words import Windows
 from rankmargin.plans.frames import small_frame
 from rankmargin.plans.workspace import checkpoint, checkpoint_with
@@ -59,9 +53,9 @@ class Retrieval:
 class Checks:
     """When a stretch of a document counts as an item, or as any ``excerpt`` words of a long one.
 
-    A copy has ``copy_share`` of the words in order. A paraphrase has ``paraphrase_share`` of them in
-    order, and the answer nearby. Where an item states no answer, its key words stand in for one: the
-    stretch must hold ``key_words`` different words of it, in any order, that carry ``key_share`` of
+    A copy has ``copy_share`` of the words in order. A paraphrase has ``paraphrase_share`` of them
+    in order, and the answer nearby. Where an item states no answer, its key words stand in for one:
+    the stretch must hold ``key_words`` different words of it, in any order, with ``key_share`` of
     its summed inverse frequencies. Fewer than ``least_words`` in order never count.
     """
 
@@ -116,7 +110,7 @@ def find_leaks(
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For each distinct id: whether it is ``contaminated``, by ``n_items``, and its closest match."""
+    """Each distinct id, whether it is ``contaminated``, by ``n_items``, and its closest match."""
     closest = F.min(F.when(F.col("lcs_share") > 0, F.struct(-F.col("lcs_share"), "item_id")))
     return (
         leaks.unionByName(texts_of(docs).select("doc_id"), allowMissingColumns=True)
@@ -136,7 +130,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def common_subsequence_length(first: Sequence[int], second: Sequence[int]) -> int:
-    """By the bit-vector method of Crochemore et al. (2001), with a bit for each place in ``first``."""
+    """By the bit-vector method of Crochemore et al. (2001), with a bit per place in ``first``."""
     places: dict[int, int] = {}
     for place, word in enumerate(first):
         places[word] = places.get(word, 0) | 1 << place
@@ -181,7 +175,7 @@ class _Index:
         basis = latent_basis(
             corpus, passages.words, weights, retrieval.rank, retrieval.passes, retrieval.seed
         )
-        # Scaled so that a copy scores 1, despite what the projection loses and a short passage lacks.
+        # A copy is to score 1, despite what the projection loses and a short passage lacks.
         latent = weights.matrix(passages.words).times(basis)
         filled = np.minimum(items.counts[passages.text] - passages.start, width) / width
         targets = latent.T / np.maximum((latent**2).sum(axis=1) * np.sqrt(filled), 1e-6)
@@ -233,9 +227,8 @@ class _Index:
         nearby = text[max(0, start - span) : start + width + span + len(answer)]
         distinct = np.unique(excerpt)
         weight = self.weights.idf[nearby % TERMS] * find(distinct, nearby)[1]
-        stretch = nearby[np.convolve(weight, np.ones(span), "valid").argmax() :][:span]
-        if len(nearby) <= span:
-            stretch = nearby
+        first = np.convolve(weight, np.ones(min(span, len(nearby))), "valid").argmax()
+        stretch = nearby[first : first + span]
 
         in_order = common_subsequence_length(excerpt.tolist(), stretch.tolist())
         if len(answer):
@@ -243,7 +236,8 @@ class _Index:
         else:
             rarity = self.weights.idf[distinct % TERMS]
             held = rarity[np.isin(distinct, stretch)]
-            has_answer = len(held) >= checks.key_words and held.sum() >= checks.key_share * rarity.sum()
+            is_telling = held.sum() >= checks.key_share * rarity.sum()
+            has_answer = is_telling and len(held) >= checks.key_words
         needed = checks.paraphrase_share if has_answer else checks.copy_share
         if in_order >= max(checks.least_words, needed * len(excerpt)):
             return _Evidence(in_order / len(excerpt), bool(has_answer))

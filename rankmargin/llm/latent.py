@@ -78,7 +78,8 @@ class Sparse(NamedTuple):
 
     def gram_times(self, dense: np.ndarray) -> np.ndarray:
         order = np.argsort(self.column.astype(np.min_scalar_type(self.shape[1])), kind="stable")
-        transposed = Sparse(self.column[order], self.row[order], self.value[order], self.shape[::-1])
+        entries = (part[order] for part in (self.column, self.row, self.value))
+        transposed = Sparse(*entries, self.shape[::-1])
         return transposed.times(self.times(dense))
 
 

@@ -24,7 +24,7 @@ class Banding:
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float, most_hashes: int) -> Banding:
-        """Of all layouts that reach the recall at the threshold, the one with fewest false pairs."""
+        """The layout with the fewest false pairs that reaches the recall at the threshold."""
         layouts = (
             cls(bands, rows)
             for rows in range(1, most_hashes + 1)
@@ -81,14 +81,15 @@ def jaccard_of_pairs(sets: Sequence[np.ndarray], left: np.ndarray, right: np.nda
         pairs = zip(left, right)
         shared = np.array([len(np.intersect1d(sets[a], sets[b], True)) for a, b in pairs])
     else:
-        shared = _overlap_matrix(sets, sizes, left.max() + 1, right.min())[left, right - right.min()]
+        overlaps = _overlap_matrix(sets, sizes, left.max() + 1, right.min())
+        shared = overlaps[left, right - right.min()]
     return shared / (sizes[left] + sizes[right] - shared)
 
 
 def _overlap_matrix(
     sets: Sequence[np.ndarray], sizes: np.ndarray, left_stop: int, right_start: int
 ) -> np.ndarray:
-    """How many members each of ``sets[:left_stop]`` shares with each other of ``sets[right_start:]``."""
+    """What each of ``sets[:left_stop]`` shares with each other one of ``sets[right_start:]``."""
     members = np.concatenate(sets)
     order = np.argsort(members)
     starts, holders = runs(members[order])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankmargin.kernels.arrays import runs, to_matrix, to_vector
+from rankmargin.kernels.arrays import in_steps, runs, to_matrix, to_vector
 from rankmargin.llm.corpus import Batches, map_batches, whole_groups
 from rankmargin.llm.projected_search import (
     Partition,
@@ -78,7 +78,7 @@ def build_index(
 ) -> VectorIndex:
     """Indexes every usable row of ``vec_id`` and ``embedding`` that has the most common length.
 
-    Only the upper levels of the tree are fitted on a sample, of at most ``sample_rows`` projections.
+    Only the tree's upper levels are fitted on a sample, of up to about ``sample_rows`` projections.
     """
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
@@ -146,10 +146,11 @@ def nearest_neighbours(
 def _visits(index: VectorIndex, queries: DataFrame, reach: float, at_home: bool) -> DataFrame:
     """Each query with its home cell, or with every other cell that can beat its ``floor``."""
     space, partition, first_cell = index.space, index.partition, index.first_cell
-    cells_of, step = np.diff(first_cell), max(1, ROUTED_PAIRS // (first_cell[-1] * space.projections))
+    cells_of = np.diff(first_cell)
+    step = max(1, ROUTED_PAIRS // (first_cell[-1] * space.projections))
 
     def route(batches: Batches) -> Iterator[dict]:
-        for batch in (whole.slice(at, step) for whole in batches for at in range(0, len(whole), step)):
+        for batch in in_steps(batches, step):
             vectors = to_matrix(batch["vector"], space.width)
             points = space.project_queries(vectors)
             region = partition.region_of(points)
@@ -159,7 +160,8 @@ def _visits(index: VectorIndex, queries: DataFrame, reach: float, at_home: bool)
                 radius = space.radius(vectors, to_vector(batch["floor"]), reach)
                 distances = box_distances(points, partition.lows, partition.highs)
                 query, region = np.nonzero(distances <= radius[:, None])
-                query, cell = query.repeat(cells_of[region]), spans(first_cell[region], cells_of[region])
+                query = query.repeat(cells_of[region])
+                cell = spans(first_cell[region], cells_of[region])
                 query, cell = query[cell != home[query]], cell[cell != home[query]]
             yield {"cell": cell, **{name: batch[name].take(query) for name in batch.column_names}}
 
@@ -172,8 +174,8 @@ def _search(index: VectorIndex, visits: DataFrame, k: int, reach: float) -> Data
     crowds = visits.groupBy("cell").agg(F.ceil(F.count("*") / TILE_QUERIES).alias("copies"))
     crowds, totals = checkpoint_with(crowds, tiles=F.expr("coalesce(sum(copies), 1)"))
     crowds = broadcast_if_small(crowds, cells, 2)
-    stored = index.rows.join(crowds, "cell").withColumn("copy", F.expr("explode(sequence(1, copies))"))
-    asked = visits.join(crowds, "cell").withColumn("copy", F.expr("1 + pmod(xxhash64(id), copies)"))
+    stored = index.rows.join(crowds, "cell").selectExpr("*", "explode(sequence(1, copies)) AS copy")
+    asked = visits.join(crowds, "cell").selectExpr("*", "1 + pmod(xxhash64(id), copies) AS copy")
     tiles = (
         stored.unionByName(asked, allowMissingColumns=True)
         .selectExpr(f"copy * {cells} + cell AS tile", "id", "vector", "floor")

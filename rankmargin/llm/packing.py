@@ -147,7 +147,8 @@ def best_cuts(places: np.ndarray, prices: np.ndarray, max_length: int) -> np.nda
 def _in_segments(texts: DataFrame, segment_bytes: int) -> DataFrame:
     """``segment``, ``doc_id`` and ``text``, with each segment in one task and in order."""
     placed = texts.withColumn("place", F.expr("coalesce(doc_id, xxhash64(text))"))
-    sizes = placed.groupBy("place").agg(F.sum(F.octet_length("text") + DOCUMENT_BYTES).alias("size"))
+    size = F.sum(F.octet_length("text") + DOCUMENT_BYTES).alias("size")
+    sizes = placed.groupBy("place").agg(size)
     sizes, totals = checkpoint_with(sizes, docs=F.count("*"), size=F.expr("coalesce(sum(size), 0)"))
     segments = with_running(sizes, [], ["place"], so_far=running_sum("size")).selectExpr(
         "place", f"(so_far - size) DIV {segment_bytes} AS segment"

@@ -138,27 +138,31 @@ def search_cell(
     (row_ids, row_vectors), (query_ids, query_vectors) = rows, queries
     row_points, query_points = space.project_rows(row_vectors), space.project_queries(query_vectors)
     leaves = _leaves(row_points, np.arange(len(row_ids)))
-    boxes = (np.array([end(row_points[leaf], axis=0) for leaf in leaves]) for end in (np.min, np.max))
-    leaf_distances = box_distances(query_points, *boxes)
+    lows = np.array([row_points[leaf].min(axis=0) for leaf in leaves])
+    highs = np.array([row_points[leaf].max(axis=0) for leaf in leaves])
+    leaf_distances = box_distances(query_points, lows, highs)
     rounds = np.log2(1 + leaf_distances.argsort(axis=1).argsort(axis=1)).astype(int)
 
     floors, rounding = floors.copy(), space.rounding(query_vectors)
+
+    def verify(asking: np.ndarray, leaf: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
+        inside = _squared_distances(query_points[asking], row_points[leaf]) <= radius[asking, None]
+        asking, inside = asking[inside.any(axis=1)], inside[inside.any(axis=1)]
+        scores = space.all_scores(query_vectors[asking], row_vectors[leaf])
+        least = _at_least_among_best(scores, floors[asking], k + 1) - rounding[asking]
+        query, row = np.divmod(np.flatnonzero(inside & (scores >= least[:, None])), len(leaf))
+        is_other = query_ids[asking[query]] != row_ids[leaf[row]]
+        query, row = asking[query[is_other]], leaf[row[is_other]]
+        exact = _pair_scores_in_steps(space, query_vectors, query, row_vectors, row)
+        return best_per_query(query, row_ids[row], exact, k)
+
     best = np.empty(0, int), np.empty(0, np.int64), np.empty(0)
     for this_round in range(len(leaves).bit_length()):
         radius = space.radius(query_vectors, floors, reach)
         opens = (rounds == this_round) & (leaf_distances <= radius[:, None])
         verified = [best]
         for number in np.flatnonzero(opens.any(axis=0)):
-            asking, leaf = np.flatnonzero(opens[:, number]), leaves[number]
-            inside = _squared_distances(query_points[asking], row_points[leaf]) <= radius[asking, None]
-            asking, inside = asking[inside.any(axis=1)], inside[inside.any(axis=1)]
-            scores = space.all_scores(query_vectors[asking], row_vectors[leaf])
-            least = _at_least_among_best(scores, floors[asking], k + 1) - rounding[asking]
-            query, row = np.divmod(np.flatnonzero(inside & (scores >= least[:, None])), len(leaf))
-            query, row = asking[query], leaf[row]
-            query, row = query[query_ids[query] != row_ids[row]], row[query_ids[query] != row_ids[row]]
-            exact = _pair_scores_in_steps(space, query_vectors, query, row_vectors, row)
-            verified.append(best_per_query(query, row_ids[row], exact, k))
+            verified.append(verify(np.flatnonzero(opens[:, number]), leaves[number], radius))
         best = best_per_query(*map(np.concatenate, zip(*verified)), k)
         starts, counts = runs(best[0])
         kth = starts[counts == k] + k - 1

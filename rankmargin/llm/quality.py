@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +84,8 @@ def fit_quality(
     count, first, second = _summed(examples, (3, len(NAMES)), moments)
     center = first / np.maximum(count, 1)
     spread = np.sqrt(np.maximum(second / np.maximum(count, 1) - center**2, LEAST_SPREAD**2))
-    features = FourierFeatures.draw(center, bandwidth * len(NAMES) ** 0.5 * spread, frequencies, seed)
+    widths = bandwidth * len(NAMES) ** 0.5 * spread
+    features = FourierFeatures.draw(center, widths, frequencies, seed)
 
     def normal_equations(statistics: np.ndarray, label: np.ndarray) -> np.ndarray:
         design = features(statistics)
@@ -98,10 +100,11 @@ def fit_quality(
         design = features(statistics)
         leverage = ((design @ inverse) * design).sum(axis=1)
         score = ((design @ weights - leverage * label) / (1 - leverage)).clip(*SCORE_RANGE)
-        sums = (np.histogram(score, SCORE_BINS, SCORE_RANGE, weights=w) for w in (None, score, label))
-        return np.stack([total for total, _ in sums])
+        binned = partial(np.histogram, score, SCORE_BINS, SCORE_RANGE)
+        return np.stack([binned(weights=values)[0] for values in (None, score, label)])
 
-    return QualityModel(features, weights, *_calibration(_summed(examples, (3, SCORE_BINS), score_bins)))
+    bins = _summed(examples, (3, SCORE_BINS), score_bins)
+    return QualityModel(features, weights, *_calibration(bins))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -139,7 +142,8 @@ def _calibration(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def describe(batches: Batches) -> Iterator[dict]:
         for batch in in_slices(batches):
-            yield {"doc_id": batch["doc_id"], "statistics": to_lists(text_statistics(batch["text"]))}
+            statistics = text_statistics(batch["text"])
+            yield {"doc_id": batch["doc_id"], "statistics": to_lists(statistics)}
 
     texts, (labels, count) = texts_of(docs), checkpoint_counted(binary_labels(labels))
     labels = broadcast_if_small(labels, count, 2)

@@ -51,7 +51,7 @@ TOXICITY = Classification("toxic", folds=3, held_out_fold=1, threshold=0.7)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is of good quality, by a model that never saw a fifth of the labels."""
+    """How likely each document is good, by a model that never saw a fifth of the labels."""
     docs = _spread_table(spark, data_dir, "documents")
     model = quality.fit_quality(docs, QUALITY.training_labels(spark, data_dir))
     return QUALITY.decisions(quality.score_quality(docs, model))

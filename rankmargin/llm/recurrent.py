@@ -40,7 +40,7 @@ class Architecture:
         bias[0] = 1
         weights = {
             "input": random.normal(0, self.inputs**-0.5, (3, 2, self.inputs, self.states)),
-            "recurrent": random.normal(0, 0.5 * self.states**-0.5, (3, 2, self.states, self.states)),
+            "recurrent": random.normal(0, self.states**-0.5 / 2, (3, 2, self.states, self.states)),
             "gate_bias": bias,
             "heads": random.normal(0, 0.1, (2, self.states, 2)),
             "bias": np.full(1, -2.0),
@@ -131,9 +131,9 @@ class Adam:
 
 
 def _worst_passages(weights: Weights, shape: Architecture, texts: Sequences) -> _Passages:
-    padding = len(texts.vectors) - 1
-    text, _, windows = sliding_windows(texts.words, texts.counts, shape.window, shape.stride, padding)
-    gate_inputs = _gate_inputs(weights, texts.vectors)
+    vectors, words, counts = texts
+    text, _, windows = sliding_windows(words, counts, shape.window, shape.stride, len(vectors) - 1)
+    gate_inputs = _gate_inputs(weights, vectors)
     sums = np.zeros((2, len(windows) + 1))
     for first in range(0, len(windows), WINDOWS_AT_ONCE):
         chunk = slice(first, first + WINDOWS_AT_ONCE)

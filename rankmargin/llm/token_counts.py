@@ -74,7 +74,8 @@ def truncated_totals(profile: DataFrame, limits: Sequence[int]) -> DataFrame:
     They follow from the suffix sums at the shortest length above each limit.
     """
     wanted = F.explode(F.lit(sorted(set(limits))).cast("array<bigint>")).alias("context_limit")
-    above = "if(n_tokens > context_limit, struct(n_tokens, n_docs, docs_truncated, tokens_lost), NULL)"
+    sums = "struct(n_tokens, n_docs, docs_truncated, tokens_lost)"
+    above = f"if(n_tokens > context_limit, {sums}, NULL)"
     return (
         profile.select("*", wanted)
         .groupBy("context_limit", "total_tokens")

@@ -40,7 +40,9 @@ RECORD_SCHEMA = (
 )
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 BUFFER_BYTES = 2**22
 
@@ -110,7 +112,8 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
         if rows:
             yield dict(zip(names, zip(*rows)))
 
-    listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    archives = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    listing = archives.load(path, "binaryFile")
     records = map_batches(listing.select("path"), read_files, RECORD_SCHEMA)
     message = "Faulty WARC record (%s) in %s at byte %s"
     return fail_on(records, F.col("problem"), message, "file", "offset") if strict else records

@@ -118,4 +118,5 @@ def _digest_matches(stated: str, data: bytes) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return False
     digest = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    base32 = base64.b32encode(digest).decode().lower()
+    return value.rstrip("=") in (digest.hex(), base32.rstrip("="))

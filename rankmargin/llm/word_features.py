@@ -108,7 +108,7 @@ def choose_vocabulary(
     word, text = _distinct_pairs(tokens.words, text, len(labels))
     by_word = _texts_by_label(word, labels[text], len(tokens.hashes))
 
-    # Adding up its words' counts overrates an n-gram that one text is full of, so it only shortlists.
+    # Summing its words' counts overrates an n-gram that one text is full of, so it only shortlists.
     shortlist = []
     for owner, key in tokens.feature_keys():
         order = np.argsort(key)
@@ -125,7 +125,8 @@ def choose_vocabulary(
     vocabulary = Vocabulary(np.union1d(common, candidates.keys[signs]))
     clean_rate, toxic_rate = counts[:, signs] / totals[:, None] + 1 / len(labels)
     ratios = np.zeros(len(vocabulary.keys))
-    ratios[np.searchsorted(vocabulary.keys, candidates.keys[signs])] = np.log(toxic_rate / clean_rate)
+    rows = np.searchsorted(vocabulary.keys, candidates.keys[signs])
+    ratios[rows] = np.log(toxic_rate / clean_rate)
     return vocabulary, ratios
 
 

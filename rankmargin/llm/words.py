@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -126,7 +127,7 @@ def sliding_windows(
     per_text = 1 + -(-np.maximum(counts - width, 0) // stride)
     text, start = np.repeat(np.arange(len(counts)), per_text), places_within(per_text) * stride
     padded = np.concatenate([words, np.full(width, padding, words.dtype)])
-    cut = np.lib.stride_tricks.sliding_window_view(padded, width)[first_places(counts)[text] + start]
+    cut = sliding_window_view(padded, width)[first_places(counts)[text] + start]
     last = np.cumsum(per_text) - 1
     cut[last] = np.where(np.arange(width) < (counts - start[last])[:, None], cut[last], padding)
     return Windows(text, start, cut)

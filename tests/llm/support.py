@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterable
 from pathlib import Path
 from random import Random
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from rankmargin.llm.encoding import vocabulary_file
+from rankmargin.llm.queries import VOCABULARY
 from rankmargin.llm.tables import SCHEMAS
 from rankmargin.plans.frames import small_frame
 
@@ -36,8 +38,8 @@ ODD_TEXTS = [
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "count repeated unwanted place size segment doc original dropped lines key number node root "
-    "fingerprint leader tile label score statistics words item_id n_tokens payload content identity "
-    "paragraphs id vector cell floor"
+    "fingerprint leader tile label score statistics words item_id n_tokens payload content "
+    "identity paragraphs id vector cell floor"
 ).split()
 
 
@@ -92,12 +94,23 @@ def given_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*found.to_pydict().values()))
 
 
-def token_ids(texts: Iterable[str | None], vocabulary: str = "word_bpe_49k.json") -> list[list[int]]:
+def token_ids(texts: Iterable[str | None], vocabulary: str = VOCABULARY) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(vocabulary_file(vocabulary))
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
-def area_under_curve(scores: Iterable[float], labels: Iterable[int]) -> float:
-    scores, labels = np.array(scores), np.array(labels)
-    margins = scores[labels == 1, None] - scores[labels == 0]
-    return float((np.sign(margins).mean() + 1) / 2)
+def held_out_outcomes(
+    result: DataFrame, folder: str, label: str, folds: int, held_out_fold: int, threshold: float
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """Checks a classifier's rows, and returns the held-out AUC, decisions and labels."""
+    rows, labels = result.collect(), dict(given_rows(folder, "labels", "doc_id", label))
+    assert sorted(row[:1] for row in rows) == sorted(given_rows(folder, "documents", "doc_id"))
+    tested = []
+    for doc_id, held_out, score, predicted in rows:
+        assert held_out == (zlib.crc32(str(doc_id).encode()) % folds == held_out_fold)
+        assert 0 <= score <= 1 and predicted == (score >= threshold)
+        if held_out and doc_id in labels:
+            tested.append((score, predicted, labels[doc_id]))
+    scores, predicted, truth = np.array(tested).T
+    margins = scores[truth == 1, None] - scores[truth == 0]
+    return (np.sign(margins).mean() + 1) / 2, predicted, truth

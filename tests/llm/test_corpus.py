@@ -36,7 +36,8 @@ def test_hashes_are_equal_exactly_for_equal_words(listed):
 
 def test_windows_cover_every_word_and_stay_within_their_text():
     windows = words.sliding_windows(np.arange(1, 9), np.array([1, 0, 7]), 4, 2, padding=0)
-    assert windows.words.tolist() == [[1, 0, 0, 0], [0] * 4, [2, 3, 4, 5], [4, 5, 6, 7], [6, 7, 8, 0]]
+    expected = [[1, 0, 0, 0], [0, 0, 0, 0], [2, 3, 4, 5], [4, 5, 6, 7], [6, 7, 8, 0]]
+    assert windows.words.tolist() == expected
     assert list(zip(windows.text, windows.start)) == [(0, 0), (1, 0), (2, 0), (2, 2), (2, 4)]
 
 
@@ -50,7 +51,7 @@ def test_recut_batches_split_no_group(keys, size):
 
 
 def test_repeated_ids_become_one_document(spark):
-    rows = [(1, "a"), (1, "b"), (2, None), (3, "c"), (3, "c"), (None, "d"), (None, "d"), (None, "e")]
+    rows = [(1, "a"), (1, "b"), (2, None), *[(3, "c"), (None, "d")] * 2, (None, "e")]
     expected = [(1, "b"), (2, ""), (3, "c"), (None, "d"), (None, "e")]
     assert_same_rows(corpus.one_text_per_id(docs_frame(spark, rows)), expected)
 

@@ -42,13 +42,15 @@ def test_common_subsequence_against_the_full_table(first, second):
 def test_the_randomized_basis_captures_what_the_exact_one_does(spark):
     random = Random(0)
     corpus, items = (
-        latent.Hashed.of_texts(pa.array([prose(random, size) for _ in range(30)])) for size in (90, 16)
+        latent.Hashed.of_texts(pa.array([prose(random, size) for _ in range(30)]))
+        for size in (90, 16)
     )
     frame = small_frame(spark, enumerate(corpus.pack()), "doc_id long, words binary").repartition(3)
     (passages,), (wanted,) = corpus.passages(16, 16), items.passages(16, 16)
     frequencies = latent.passage_frequencies(frame, 16)
     weights = latent.TermWeights.choose(frequencies, wanted.words, 50)
-    dense, asked = (weights.matrix(w.words).times(np.eye(weights.columns)) for w in (passages, wanted))
+    identity = np.eye(weights.columns)
+    dense, asked = (weights.matrix(side.words).times(identity) for side in (passages, wanted))
     stacked = np.vstack([dense / np.sqrt(len(dense)), asked / np.sqrt(10)])
 
     basis = latent.latent_basis(frame, wanted.words, weights, rank=10, passes=3, seed=0)
@@ -69,8 +71,10 @@ def test_copies_and_paraphrases_are_found_and_nothing_else(spark, monkeypatch, b
         for leak in disguises(random, item):
             expected.append((len(texts), item_id))
             texts.append(f"{prose(random, random.randint(0, 90))} {leak} {prose(random, 40)}")
-    rows = [*enumerate(texts), (len(texts) - 1, texts[-1]), (None, f"{prose(random, 30_000)} {items[7]}")]
-    benchmark = benchmark_frame(spark, [*enumerate([*items, None, "", "?", "of the"]), (7, items[7])])
+    long = f"{prose(random, 30_000)} {items[7]}"
+    rows = [*enumerate(texts), (len(texts) - 1, texts[-1]), (None, long)]
+    odd_items = [None, "", "?", "of the"]
+    benchmark = benchmark_frame(spark, [*enumerate(items + odd_items), (7, items[7])])
     leaks = decontamination.find_leaks(docs_frame(spark, rows), benchmark)
     assert_same_rows(leaks.select("doc_id", "item_id"), [*expected, (None, 7)])
 
@@ -82,7 +86,8 @@ def test_a_paraphrase_counts_only_with_the_answer(spark):
     texts = [question, f"{loose} The Upper Tessaly.", loose, "The Upper Tessaly is lovely in May."]
     random = Random(2)
     docs = docs_frame(spark, [(n, f"{prose(random, 200)} {text}") for n, text in enumerate(texts)])
-    benchmark = benchmark_frame(spark, [(None, question)]).selectExpr("*", "'upper Tessaly' AS answer")
+    benchmark = benchmark_frame(spark, [(None, question)])
+    benchmark = benchmark.selectExpr("*", "'upper Tessaly' AS answer")
     leaks = decontamination.find_leaks(docs, benchmark)
     assert_same_rows(leaks, [(0, None, 1.0, False), (1, None, 10 / 15, True)])
     report = decontamination.contamination_report(docs.union(docs), leaks)
@@ -91,9 +96,10 @@ def test_a_paraphrase_counts_only_with_the_answer(spark):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [2, 3]
 
 
-@pytest.mark.parametrize("docs, items", [([], [(1, "a b c d e f g")]), ([(1, "a b")], [(1, "a b")])])
-def test_nothing_to_search_or_nothing_to_search_for(spark, docs, items):
-    assert decontamination.find_leaks(docs_frame(spark, docs), benchmark_frame(spark, items)).isEmpty()
+@pytest.mark.parametrize("docs, item", [([], "a b c d e f g"), ([(1, "a b")], "a b")])
+def test_nothing_to_search_or_nothing_to_search_for(spark, docs, item):
+    leaks = decontamination.find_leaks(docs_frame(spark, docs), benchmark_frame(spark, [(1, item)]))
+    assert leaks.isEmpty()
 
 
 def test_exactly_the_documents_that_quote_an_item_are_reported(spark):

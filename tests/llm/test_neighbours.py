@@ -88,4 +88,5 @@ def test_unusable_and_repeated_rows_take_no_part(spark):
     frame = vectors_frame(spark, [*rows, (None, [9, 9]), *enumerate(unusable, 10)])
     result = neighbours.nearest_neighbours(neighbours.build_index(frame), frame)
     assert_same_rows(result.select("query_id").distinct(), [(-3,), (0,), (1,), (2,)])
-    assert_same_rows(result.where("query_id = 0"), [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, -3, -1.0)])
+    expected = [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, -3, -1.0)]
+    assert_same_rows(result.where("query_id = 0"), expected)

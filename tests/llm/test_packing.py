@@ -25,7 +25,7 @@ def in_order(pieces):
 
 
 def filled_lengths(pieces, ids_by_doc):
-    """Checks that the pieces tile their documents and sequences, and returns the latter's lengths."""
+    """Checks that the pieces tile documents and sequences, and returns the latter's lengths."""
     done, filled = defaultdict(int), defaultdict(int)
     for piece in pieces:
         assert (piece.start, piece.offset) == (done[piece.doc_id], filled[piece.sequence_id])

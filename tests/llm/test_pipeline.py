@@ -27,7 +27,8 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     assert civil.items() <= raw.items() and trimmed.keys() == civil.keys()
 
     def most_shared_line(texts):
-        return max(Counter(line for t in texts.values() for line in set(t.split("\n")) if line).values())
+        lines = (line for text in texts.values() for line in set(text.split("\n")) if line)
+        return max(Counter(lines).values())
 
     assert most_shared_line(trimmed) < 10 <= most_shared_line(civil)
     assert len(set(distinct.values())) == len(distinct) < len(set(trimmed.values()))

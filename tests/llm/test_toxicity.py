@@ -1,6 +1,5 @@
 """The toxicity network: its arithmetic against plain versions, and the whole on held-out labels."""
 
-import zlib
 from random import Random
 
 import numpy as np
@@ -11,10 +10,9 @@ from rankmargin.llm import queries, recurrent, toxicity
 from tests.llm.support import (
     ODD_TEXTS,
     SYLLABLES,
-    area_under_curve,
     docs_frame,
     given_folder,
-    given_rows,
+    held_out_outcomes,
     labels_frame,
     prose,
 )
@@ -37,13 +35,15 @@ def insulting(random, text, insults=INSULTS):
 def examples(count, seed):
     random = Random(seed)
     texts = [prose(random, random.randint(20, 300)) for _ in range(count)]
-    return zip(*((text, 0) if n % 4 else (insulting(random, text), 1) for n, text in enumerate(texts)))
+    texts[::4] = [insulting(random, text) for text in texts[::4]]
+    return texts, [int(number % 4 == 0) for number in range(count)]
 
 
 @pytest.fixture(scope="module")
 def model():
     texts, labels = examples(200, 0)
-    return toxicity.train(pa.array(texts), np.array(labels), toxicity.Training(), recurrent.Architecture())
+    settings = toxicity.Training(), recurrent.Architecture()
+    return toxicity.train(pa.array(texts), np.array(labels), *settings)
 
 
 @pytest.fixture
@@ -98,7 +98,8 @@ def test_gradients_equal_finite_differences(small_network):
         values[place] -= change
         return np.mean(np.logaddexp(0, logits) - labels * logits)
 
-    for values, gradient in [*zip(weights.values(), gradients.values()), (texts.vectors, by_vectors)]:
+    pairs = [*zip(weights.values(), gradients.values()), (texts.vectors, by_vectors)]
+    for values, gradient in pairs:
         for place in np.ndindex(values.shape):
             slope = (loss_after(values, place, 1e-6) - loss_after(values, place, -1e-6)) / 2e-6
             assert gradient[place] == pytest.approx(slope, abs=1e-7)
@@ -132,9 +133,10 @@ def test_odd_rows_are_scored_and_only_toxic_ones_go(spark, model):
 def test_the_sample_is_bounded_and_the_same_on_any_partitioning(spark, monkeypatch):
     texts, labels = examples(100, 5)
     docs, marks = docs_frame(spark, enumerate(texts)), labels_frame(spark, enumerate(labels))
-    monkeypatch.setattr(toxicity, "train", lambda texts, labels, *_: list(zip(texts.tolist(), labels)))
+    monkeypatch.setattr(toxicity, "train", lambda x, y, *_: list(zip(x.tolist(), y)))
     sample = toxicity.fit_toxicity(docs, marks, BRIEF)
-    assert toxicity.fit_toxicity(docs.union(docs).repartition(5), marks.union(marks), BRIEF) == sample
+    repeated = docs.union(docs).repartition(5), marks.union(marks)
+    assert toxicity.fit_toxicity(*repeated, BRIEF) == sample
     assert set(sample) < set(zip(texts, labels))
     for wanted in (0, 1):
         assert 6000 < sum(len(text.encode()) for text, label in sample if label == wanted) <= 8000
@@ -142,7 +144,8 @@ def test_the_sample_is_bounded_and_the_same_on_any_partitioning(spark, monkeypat
 
 @pytest.mark.parametrize("labels, score", [([], 0), ([(1, 0)], 0), ([(1, 1), (2, 1)], 1)])
 def test_one_label_alone_gives_a_constant_score(spark, labels, score):
-    model = toxicity.fit_toxicity(docs_frame(spark, [(1, "a"), (2, None)]), labels_frame(spark, labels))
+    docs = docs_frame(spark, [(1, "a"), (2, None)])
+    model = toxicity.fit_toxicity(docs, labels_frame(spark, labels))
     assert model.score(pa.array(["", "any text"])) == pytest.approx(score, abs=1e-3)
 
 
@@ -152,13 +155,7 @@ def test_training_on_texts_without_words(spark):
 
 
 def test_held_out_documents_are_classified(spark):
-    labels = dict(given_rows("sf0.1", "labels", "doc_id", "toxic"))
-    rows = queries.toxicity_scores(spark, given_folder("sf0.1")).collect()
-    assert len(rows) == len(given_rows("sf0.1", "documents", "doc_id"))
-    for doc_id, held_out, score, predicted in rows:
-        assert held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
-        assert predicted == (score >= 0.7)
-    tested = [(*row[2:], labels[row.doc_id]) for row in rows if row.held_out and row.doc_id in labels]
-    scores, predicted, truth = np.array(tested).T
-    assert area_under_curve(scores, truth) > 0.95
-    assert truth[predicted == 1].mean() > 0.88 and predicted[truth == 1].mean() > 0.88
+    result = queries.toxicity_scores(spark, given_folder("sf0.1"))
+    auc, predicted, truth = held_out_outcomes(result, "sf0.1", "toxic", 3, 1, 0.7)
+    precision, recall = truth[predicted == 1].mean(), predicted[truth == 1].mean()
+    assert auc > 0.95 and precision > 0.88 and recall > 0.88

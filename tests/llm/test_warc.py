@@ -57,7 +57,8 @@ def test_the_pages_are_listed_from_their_archives(spark):
 def test_round_trip_of_odd_rows(spark, tmp_path, monkeypatch, min_revisit_bytes, broadcast_bytes):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast_bytes)
     folder = tmp_path / "a 100% new folder"
-    written = warc.write_archives(pages_frame(spark, PAGES), str(folder), min_revisit_bytes).collect()
+    pages = pages_frame(spark, PAGES)
+    written = warc.write_archives(pages, str(folder), min_revisit_bytes).collect()
     records = warc.read_archives(spark, str(folder))
 
     assert {row.file for row in written} == {file.name for file in folder.glob("*.warc.gz")}
