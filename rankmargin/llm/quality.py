@@ -66,7 +66,7 @@ def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     frequencies: int = 192,
-    bandwidth: float = 1.0,
+    bandwidth: float = 2.0,
     ridge: float = 0.03,
     seed: int = 0,
 ) -> QualityModel:
