@@ -25,7 +25,6 @@ from rankmargin.llm.recurrent import (
 from rankmargin.llm.word_features import Features, Vocabulary, choose_vocabulary, tokenize
 from rankmargin.llm.words import first_places, spans
 from rankmargin.plans.frames import is_among
-from rankmargin.plans.windows import top_rows
 from rankmargin.plans.workspace import checkpoint
 
 
@@ -144,11 +143,17 @@ def _word_vectors(embeddings: np.ndarray, features: Features) -> np.ndarray:
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     texts = texts_of(docs)
     present = binary_labels(labels).join(texts.select("doc_id").distinct(), "doc_id")
-    drawn = top_rows(present, ["label"], [F.xxhash64("doc_id"), "doc_id"], training.sample_docs)
+    clean, toxic = (
+        present.where(F.col("label") == label)
+        .withColumn("draw", F.xxhash64("doc_id"))
+        .orderBy("draw")
+        .limit(training.sample_docs)
+        for label in (0, 1)
+    )
     found = checkpoint(
         texts.where(F.octet_length("text") <= training.sample_bytes)
-        .join(F.broadcast(drawn), "doc_id")
-        .groupBy("label", "place", "doc_id")
+        .join(F.broadcast(clean.union(toxic)), "doc_id")
+        .groupBy("label", "draw", "doc_id")
         .agg(F.max("text").alias("text"))
     )
     room, kept = [training.sample_bytes] * 2, []
