@@ -35,8 +35,10 @@ class Space:
 
     @classmethod
     def draw(cls, metric: str, width: int, longest: float, projections: int, seed: int) -> Space:
-        random = np.random.default_rng(seed)
-        return cls(metric, longest, random.standard_normal((width + 1, projections)))
+        directions = np.random.default_rng(seed).standard_normal((width + 1, projections))
+        # All short rows share the last coordinate, so an unlucky draw there would hit every query.
+        directions[-1] *= np.sqrt(projections / _squares(directions[-1]))
+        return cls(metric, longest, directions)
 
     @property
     def width(self) -> int:

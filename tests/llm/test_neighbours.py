@@ -65,6 +65,15 @@ def test_many_cells_and_a_crowd_of_copies(spark, monkeypatch, metric):
     assert recall_of(result, vectors, metric) >= 0.93
 
 
+def test_one_very_long_vector_does_not_spoil_the_recall(spark):
+    vectors = np.random.default_rng(0).standard_normal((2000, 64))
+    vectors[7] *= 1e6
+    frame = vectors_frame(spark, enumerate(vectors))
+    index = neighbours.build_index(frame, seed=1)
+    result = neighbours.nearest_neighbours(index, frame.where("vec_id % 20 = 0"))
+    assert recall_of(result, vectors) >= 0.93
+
+
 def test_the_stopping_test_spares_most_rows_of_clustered_data(monkeypatch):
     vectors, verified = np.unique(clustered(12_000), axis=0), []
     space = projected_search.Space.draw("euclidean", 24, 20.0, projections=12, seed=0)
