@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankmargin.plans.frames import aggregate_joined
 from rankmargin.plans.workspace import checkpoint, checkpoint_with
 
 
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         raised = edges.join(neighbours, F.expr("root = end")).selectExpr(
             "node", "least(root, least) AS root"
         )
-        lowest = raised.groupBy("node").agg(F.min("root").alias("lowest"))
+        lowest = aggregate_joined(raised, ["node"], F.min("root").alias("lowest"))
         edges = raised.join(lowest, "node").selectExpr(
             "if(root = lowest, node, root) AS node", "lowest AS root"
         )

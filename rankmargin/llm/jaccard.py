@@ -30,8 +30,9 @@ from rankmargin.llm.corpus import (
     without_ids,
 )
 from rankmargin.llm.minhash import Banding, distinct_sorted, jaccard_of_pairs, word_ngrams
+from rankmargin.plans.frames import aggregate_joined
 from rankmargin.plans.sizing import broadcast_if_small, task_count
-from rankmargin.plans.workspace import checkpoint, checkpoint_with
+from rankmargin.plans.workspace import checkpoint, checkpoint_counted, checkpoint_with
 
 # What a block of a neighbourhood holds on average at most, and the n-grams that one task verifies.
 BLOCK_TEXTS = 1024
@@ -64,37 +65,73 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     are similar only if their words are the same, so null, empty and blank texts form one class.
     A repeated id counts once (see ``one_text_per_id``), and rows without an id take no part.
     """
-    texts = one_text_per_id(docs.where("doc_id IS NOT NULL"))
-    banding = similarity.banding()
-    sketches = checkpoint(_sketches(texts, similarity, banding))
-    originals = checkpoint(
-        sketches.groupBy("fingerprint").agg(
-            F.min("doc_id").alias("node"),
-            F.count("*").alias("copies"),
-            F.first("ngrams").alias("ngrams"),
-            F.first("buckets").alias("buckets"),
-        )
-    )
-    tiles = _tiles(texts, _candidates(originals, banding))
-    verified = checkpoint(_verified(tiles, similarity, banding))
-    roots = connected_components(verified.where("node <> root").select("node", "root"))
-    linked = (
-        verified.select("node", "links")
-        .unionByName(roots, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.sum("links").alias("links"), F.min("root").alias("root"))
+    join = _Join(docs, similarity)
+    verified = join.verify(join.members)
+    links = verified.groupBy("node").agg(F.sum("links").alias("links"))
+    return join.per_document(_roots(verified).join(links, "node", "right")).selectExpr(
+        "doc_id", "class_id", "coalesce(links, 0) + copies - 1 AS n_links"
     )
-    classes = originals.join(linked, "node", "left").selectExpr(
-        "fingerprint",
-        "coalesce(root, node) AS class_id",
-        "coalesce(links, 0) + copies - 1 AS n_links",
-    )
-    return sketches.join(classes, "fingerprint").select("doc_id", "class_id", "n_links")
+
+
+def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The same ``doc_id`` and ``class_id``, at a cost linear in the size of a crowd of near copies.
+
+    Without counts, a pair inside a class need not be verified. So a block first meets only the
+    blocks next to it, and then only texts outside a neighbourhood's largest class meet all others.
+    """
+    join = _Join(docs, similarity)
+    roots = _roots(join.verify(join.members, reach=1))
+    crowded, count = checkpoint_counted(_with_blocks(join.members).where("blocks > 2"))
+    if count:
+        classed = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        sizes = classed.groupBy("leader", "root").count()
+        largest = aggregate_joined(sizes, ["leader"], F.expr("max(struct(count, root)) AS largest"))
+        members = classed.join(largest, "leader").selectExpr(
+            "node", "ngrams", "leader", "root = largest.root AS settled"
+        )
+        roots = _roots(join.verify(checkpoint(members)).select("node", "root").union(roots))
+    return join.per_document(roots).select("doc_id", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, with all their columns, whose id is null or the smallest of its class."""
-    return without_ids(docs, similarity_classes(docs, similarity).where("doc_id <> class_id"))
+    return without_ids(docs, duplicate_classes(docs, similarity).where("doc_id <> class_id"))
+
+
+class _Join:
+    """A corpus reduced to candidates. A ``node`` is a distinct text, named by its smallest id."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity):
+        self._similarity, self._banding = similarity, similarity.banding()
+        self._texts = one_text_per_id(docs.where("doc_id IS NOT NULL"))
+        self._sketches = checkpoint(_sketches(self._texts, similarity, self._banding))
+        self._nodes = checkpoint(
+            self._sketches.groupBy("fingerprint").agg(
+                F.min("doc_id").alias("node"),
+                F.count("*").alias("copies"),
+                F.first("ngrams").alias("ngrams"),
+                F.first("buckets").alias("buckets"),
+            )
+        )
+        self._candidates = _candidates(self._nodes, self._banding)
+        self.members = self._candidates.selectExpr(
+            "node", "ngrams", "explode(neighbourhoods) AS leader", "false AS settled"
+        )
+
+    def verify(self, members: DataFrame, reach: int = 2**31) -> DataFrame:
+        """Checks the pairs that are not both ``settled``, in blocks at most ``reach`` apart."""
+        tiles = _tiles(self._texts, self._candidates.join(_routes(members, reach), "node"))
+        return checkpoint(_verified(tiles, self._similarity, self._banding))
+
+    def per_document(self, found: DataFrame) -> DataFrame:
+        """Hands what was found for some nodes, including their ``root``, to all documents."""
+        classes = self._nodes.join(found, "node", "left")
+        documents = self._sketches.select("doc_id", "fingerprint").join(classes, "fingerprint")
+        return documents.withColumn("class_id", F.coalesce("root", "node"))
+
+
+def _roots(edges: DataFrame) -> DataFrame:
+    return connected_components(edges.where("node <> root").select("node", "root"))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity, banding: Banding) -> DataFrame:
@@ -112,18 +149,16 @@ def _sketches(texts: DataFrame, similarity: Similarity, banding: Banding) -> Dat
     return map_batches(texts, sketch, schema)
 
 
-def _candidates(originals: DataFrame, banding: Banding) -> DataFrame:
-    """The texts that share a bucket, with their ``leaders`` by band and their ``neighbourhoods``."""
-    banded = originals.selectExpr("node", "posexplode(buckets) AS (band, bucket)")
-    shared = (
-        banded.groupBy("bucket")
-        .agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-        .where("members > 1")
+def _candidates(nodes: DataFrame, banding: Banding) -> DataFrame:
+    """The texts that share a bucket, with ``leaders`` by band and their ``neighbourhoods``."""
+    banded = nodes.selectExpr("node", "posexplode(buckets) AS (band, bucket)")
+    buckets = aggregate_joined(
+        banded, ["bucket"], F.min("node").alias("leader"), F.count("*").alias("members")
     )
     led_by = F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("led_by")
-    candidates = banded.join(shared, "bucket").groupBy("node").agg(led_by)
+    candidates = banded.join(buckets.where("members > 1"), "bucket").groupBy("node").agg(led_by)
     return checkpoint(
-        candidates.join(originals, "node").selectExpr(
+        candidates.join(nodes, "node").selectExpr(
             "node",
             "copies",
             "ngrams",
@@ -133,27 +168,49 @@ def _candidates(originals: DataFrame, banding: Banding) -> DataFrame:
     )
 
 
-def _tiles(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each candidate's text in each of its tiles, with every tile in one task and in id order."""
-    members = candidates.selectExpr("node", "ngrams", "explode(neighbourhoods) AS leader")
-    blocks = f"int(ceil(greatest(count(*) / {BLOCK_TEXTS}, sum(ngrams) / {BLOCK_NGRAMS})))"
-    sizes = members.groupBy("leader").agg(F.expr(f"least({blocks}, int(count(*))) AS blocks"))
-    routes = (
-        members.join(sizes, "leader")
-        .groupBy("node")
-        .agg(F.expr("collect_list(struct(leader, blocks)) AS stops"), F.sum("blocks").alias("tiles"))
+def _with_blocks(members: DataFrame) -> DataFrame:
+    """Adds the neighbourhood's ``blocks``, of which the first ``open`` hold its unsettled texts."""
+
+    def needed(wanted: str) -> str:
+        count, ngrams = f"count_if({wanted})", f"sum(if({wanted}, ngrams, 0))"
+        return f"least({count}, ceil(greatest({count} / {BLOCK_TEXTS}, {ngrams} / {BLOCK_NGRAMS})))"
+
+    sizes = aggregate_joined(
+        members,
+        ["leader"],
+        F.expr(f"{needed('NOT settled')} AS open"),
+        F.expr(f"{needed('NOT settled')} + {needed('settled')} AS blocks"),
+    )
+    return members.join(sizes, "leader")
+
+
+def _routes(members: DataFrame, reach: int) -> DataFrame:
+    """Each node's ``stops``: a leader, its own block there, and the range of blocks to meet."""
+    stops = _with_blocks(members).where("open > 0").selectExpr(
+        "node",
+        "leader",
+        "if(settled, open + pmod(hash(node), blocks - open), pmod(hash(node), open)) AS block",
+        f"greatest(0, block - {reach}) AS low",
+        f"least(if(settled, open, blocks) - 1, block + {reach}) AS high",
     )
+    return stops.groupBy("node").agg(
+        F.expr("collect_list(struct(leader, block, low, high)) AS stops"),
+        F.expr("sum(high - low + 1) AS tiles"),
+    )
+
+
+def _tiles(texts: DataFrame, routed: DataFrame) -> DataFrame:
+    """Each candidate's text in each of its tiles, with every tile in one task."""
     routed, totals = checkpoint_with(
-        candidates.drop("neighbourhoods").join(routes, "node"),
-        numbers=F.expr("coalesce(sum(8 + size(leaders) + 4 * size(stops)), 0)"),
+        routed.drop("neighbourhoods"),
+        numbers=F.expr("coalesce(sum(8 + size(leaders) + 6 * size(stops)), 0)"),
         ngrams=F.expr("coalesce(sum(ngrams * tiles), 0)"),
     )
     return (
         texts.join(broadcast_if_small(routed, 1, totals["numbers"]), F.expr("doc_id = node"))
         .selectExpr("node", "copies", "leaders", "text", "inline(stops)")
-        .withColumn("block", F.expr("pmod(hash(node), blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-        .withColumn("pair", F.expr("bigint(least(block, other)) * blocks + greatest(block, other)"))
+        .withColumn("other", F.expr("explode(sequence(low, high))"))
+        .withColumn("pair", F.expr("shiftleft(least(block, other), 32) + greatest(block, other)"))
         .withColumn("tile", F.xxhash64("leader", "pair"))
         .repartition(task_count(texts.sparkSession, totals["ngrams"], TASK_NGRAMS), "tile")
         .sortWithinPartitions("tile", "leader", "pair", "block", "node")
