@@ -112,7 +112,7 @@ def test_best_matches_equal_a_full_sort(seed, n_candidates, k, spread):
     rows += [(EXCLUDED, *pair, None) for pair in excluded]
     table = pa.table(list(map(list, zip(*rows[::-1]))), ["role", "id", "match_id", "factors"])
 
-    found = ScoreTile(table, 2).best_matches(np.arange(9), np.arange(n_candidates), k, None)
+    found = ScoreTile(table, 2).best_matches(np.arange(9), k, None)
 
     expected = []
     for i, scores in enumerate(queries @ candidates.T):
