@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from rankmargin.kernels.arrays import from_binary, to_binary
 
-# The most bytes of partial sums that any one process has to add up.
+# The most bytes of partial sums that stream through a merging task, and that are collected at once.
 MERGE_BYTES = 128 * 2**20
+COLLECTED_BYTES = 8 * 2**20
 
 Accumulate = Callable[[np.ndarray, pa.RecordBatch], None]
 
@@ -26,9 +27,10 @@ def sum_over(
     out only for cached or checkpointed rows, where asking Spark for it costs nothing.
     """
     tasks = tasks or rows.rdd.getNumPartitions()
-    fan_in = max(2, MERGE_BYTES // (8 * max(1, prod(shape))))
+    size = 8 * max(1, prod(shape))
+    fan_in = max(2, MERGE_BYTES // size)
     totals = _task_totals(rows, shape, accumulate)
-    while tasks > fan_in:
+    while tasks > max(1, min(fan_in, COLLECTED_BYTES // size)):
         tasks = ceil(tasks / fan_in)
         totals = _task_totals(totals.repartition(tasks), shape, _add_totals)
     parts = (np.frombuffer(row.total).reshape(shape) for row in totals.collect())
