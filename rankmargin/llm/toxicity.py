@@ -23,7 +23,6 @@ from rankmargin.llm.recurrent import (
     text_logits,
 )
 from rankmargin.llm.word_features import Features, Vocabulary, choose_vocabulary, tokenize
-from rankmargin.llm.words import first_places, spans
 from rankmargin.plans.frames import is_among
 from rankmargin.plans.workspace import checkpoint
 
@@ -50,10 +49,15 @@ class ToxicityModel:
     weights: Weights
 
     def score(self, texts: pa.Array) -> np.ndarray:
+        return sigmoid(text_logits(self.weights, self.shape, self.embed(texts)[0]))
+
+    def embed(self, texts: pa.Array) -> tuple[Sequences, Features]:
+        """The texts with a vector per distinct word, the squashed sum of its features' own."""
         tokens = tokenize(texts)
-        vectors = _word_vectors(self.weights["embeddings"], self.vocabulary.features(tokens))
-        sequences = Sequences(vectors, tokens.words, tokens.counts)
-        return sigmoid(text_logits(self.weights, self.shape, sequences))
+        features = self.vocabulary.features(tokens)
+        embeddings = self.weights["embeddings"][features.rows]
+        vectors = np.tanh(sum_rows(embeddings, features.owners(), len(features.counts) + 1))
+        return Sequences(vectors, tokens.words, tokens.counts), features
 
 
 def fit_toxicity(
@@ -90,8 +94,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        slices = in_slices([pa.record_batch({"text": texts.fill_null("")})])
-        return pa.array(np.concatenate([model.score(batch["text"]) for batch in slices]))
+        scores = [model.score(some) for some in _slices(texts.fill_null(""))]
+        return pa.array(np.concatenate(scores))
 
     return docs.where(score("text") < threshold)
 
@@ -112,32 +116,26 @@ def train(
         weights["embeddings"] = np.zeros((0, shape.inputs), np.float32)
         return ToxicityModel(shape, Vocabulary(np.zeros(0, np.uint64)), weights)
 
-    tokens = tokenize(texts)
-    vocabulary, ratios = choose_vocabulary(tokens, labels, training.common_words, training.most_signs)
-    features, first_word = vocabulary.features(tokens), first_places(tokens.counts)
+    parts = [tokenize(some) for some in _slices(texts)]
+    sizes = training.common_words, training.most_signs
+    vocabulary, ratios = choose_vocabulary(parts, labels, *sizes)
     start = (ratios / max(1, ratios.max(initial=0))) ** 3
     weights["embeddings"] = np.outer(start, np.linspace(0.1, 1, shape.inputs)).astype(np.float32)
     rates = dict.fromkeys(weights, training.learning_rate) | {"embeddings": training.embedding_rate}
-    optimizer = Adam(weights)
+    model, optimizer = ToxicityModel(shape, vocabulary, weights), Adam(weights)
     for step in range(training.steps):
         batch = np.concatenate([random.choice(rows, training.texts_per_label) for rows in by_label])
-        counts = tokens.counts[batch]
-        distinct, words = np.unique(tokens.words[spans(first_word[batch], counts)], return_inverse=True)
-        used = features.of(distinct)
-        vectors = _word_vectors(weights["embeddings"], used)
-        gradients, by_vectors = loss_gradients(
-            weights, shape, Sequences(vectors, words, counts), labels[batch]
-        )
-        by_sums = (by_vectors * (1 - vectors**2))[used.owners()]
+        sequences, used = model.embed(texts.take(batch))
+        gradients, by_vectors = loss_gradients(weights, shape, sequences, labels[batch])
+        by_sums = (by_vectors * (1 - sequences.vectors**2))[used.owners()]
         gradients["embeddings"] = sum_rows(by_sums, used.rows, len(ratios))
         cooling = min(1, 2 * (1 - step / training.steps))
         optimizer.step(gradients, {name: cooling * rate for name, rate in rates.items()})
-    return ToxicityModel(shape, vocabulary, weights)
+    return model
 
 
-def _word_vectors(embeddings: np.ndarray, features: Features) -> np.ndarray:
-    """Each distinct word's squashed sum of embeddings, and a last row of zeros."""
-    return np.tanh(sum_rows(embeddings[features.rows], features.owners(), len(features.counts) + 1))
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    return (batch["text"] for batch in in_slices([pa.record_batch({"text": texts})]))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
@@ -157,7 +155,8 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
         .agg(F.max("text").alias("text"))
     )
     room, kept = [training.sample_bytes] * 2, []
-    for label, _, doc_id, size in sorted(found.withColumn("text", F.octet_length("text")).collect()):
+    sizes = found.withColumn("text", F.octet_length("text")).collect()
+    for label, _, doc_id, size in sorted(sizes):
         if size <= room[label]:
             room[label] -= size
             kept.append(doc_id)

@@ -6,7 +6,8 @@ form that training never saw still shares inputs with the forms that it did.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,10 +27,14 @@ from rankmargin.llm.words import (
 # Lengths of character n-grams in UTF-8 bytes. A space marks either end of a word.
 NGRAM_BYTES = range(4, 9)
 
+# Sizes of the tables, indexed by a hash of a feature, that sieve and that tally features.
 SIEVE_BITS = 18
+TALLY_BITS = 21
 
-# The G statistic from which a feature counts as a sign of toxicity; chance passes it 1 in 10,000.
-SIGNIFICANCE = 14.0
+# The G statistics from which a feature is a sign of toxicity. Chance passes the first three times
+# in a million. The second is enough for a feature that explains toxic texts which no other does.
+SURE_SIGN = 22.0
+NEEDED_SIGN = 7.0
 
 
 class Tokens(NamedTuple):
@@ -41,6 +46,11 @@ class Tokens(NamedTuple):
     spellings: np.ndarray
     sizes: np.ndarray
 
+    def occurrences(self) -> tuple[np.ndarray, ...]:
+        """Each distinct pair of a word and a text that holds it."""
+        text = np.repeat(np.arange(len(self.counts)), self.counts)
+        return _distinct_pairs(self.words, text, len(self.counts))
+
     def feature_keys(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Distinct words' numbers with feature keys: whole words, then each length of n-gram."""
         numbers, octets = np.arange(len(self.hashes)), eight_byte_view(self.spellings)
@@ -85,10 +95,10 @@ class Vocabulary:
 
     def features(self, tokens: Tokens) -> Features:
         sieve = np.zeros(2**SIEVE_BITS, bool)
-        sieve[_slot(self.keys)] = True
+        sieve[_slot(self.keys, SIEVE_BITS)] = True
         words, rows = [], []
         for word, key in tokens.feature_keys():
-            passed = np.flatnonzero(sieve[_slot(key)])
+            passed = np.flatnonzero(sieve[_slot(key, SIEVE_BITS)])
             row, is_known = find(self.keys, key[passed])
             words.append(word[passed[is_known]])
             rows.append(row[is_known])
@@ -98,40 +108,73 @@ class Vocabulary:
 
 
 def choose_vocabulary(
-    tokens: Tokens, labels: np.ndarray, common_words: int, most_signs: int
+    parts: Sequence[Tokens], labels: np.ndarray, common_words: int, most_signs: int
 ) -> tuple[Vocabulary, np.ndarray]:
     """The commonest words and the signs of toxicity, with the log-count ratio of each sign.
 
-    Rare features are left out, because the network would learn its examples by heart from them.
+    The texts come in parts. Other features are left out, and common words are fewer than the
+    examples of a label, because the network would otherwise learn its examples by heart.
     """
-    text = np.repeat(np.arange(len(labels)), tokens.counts)
-    word, text = _distinct_pairs(tokens.words, text, len(labels))
-    by_word = _texts_by_label(word, labels[text], len(tokens.hashes))
-
-    # Summing its words' counts overrates an n-gram that one text is full of, so it only shortlists.
-    shortlist = []
-    for owner, key in tokens.feature_keys():
-        order = np.argsort(key)
-        starts, _ = runs(key[order])
-        counts = np.add.reduceat(by_word[:, owner[order]], starts, axis=1)
-        shortlist.append(key[order[starts[_signs(counts, by_word.sum(axis=1), most_signs)]]])
-    candidates = Vocabulary(np.unique(np.concatenate(shortlist)))
-    held = candidates.features(tokens).of(word)
-    row, text = _distinct_pairs(held.rows, text.repeat(held.counts), len(labels))
-    counts, totals = _texts_by_label(row, labels[text], len(candidates.keys)), np.bincount(labels)
-    signs = _signs(counts, totals, most_signs)
-
-    common = tokens.hashes[np.argsort(-by_word.sum(axis=0), kind="stable")[:common_words]]
+    totals = np.bincount(labels)
+    firsts = first_places(np.array([len(part.counts) for part in parts]))
+    candidates = _shortlist(parts, np.split(labels, firsts[1:]), 2 * most_signs)
+    clean, toxic_pairs = np.zeros(len(candidates.keys), int), []
+    for part, first in zip(parts, firsts):
+        word, text = part.occurrences()
+        held = candidates.features(part).of(word)
+        row, text = _distinct_pairs(held.rows, first + text.repeat(held.counts), len(labels))
+        clean += np.bincount(row[labels[text] == 0], minlength=len(clean))
+        toxic_pairs.append(np.int32([row, text])[:, labels[text] == 1])
+    row, text = np.hstack(toxic_pairs)
+    toxic = np.bincount(row, minlength=len(clean))
+    signs = list(_strongest(_leaning(clean, toxic, totals), SURE_SIGN, most_signs))
+    while len(row):
+        unexplained = np.bincount(row, minlength=len(clean))
+        if not len(best := _strongest(_leaning(clean, unexplained, totals), NEEDED_SIGN, 1)):
+            break
+        signs.extend(best)
+        is_left = ~np.isin(text, text[row == best])
+        row, text = row[is_left], text[is_left]
+
+    common = _commonest_words(parts, min(common_words, totals.min() // 2))
     vocabulary = Vocabulary(np.union1d(common, candidates.keys[signs]))
-    clean_rate, toxic_rate = counts[:, signs] / totals[:, None] + 1 / len(labels)
+    clean_rate, toxic_rate = np.stack([clean, toxic])[:, signs] / totals[:, None] + 1 / len(labels)
     ratios = np.zeros(len(vocabulary.keys))
     rows = np.searchsorted(vocabulary.keys, candidates.keys[signs])
     ratios[rows] = np.log(toxic_rate / clean_rate)
     return vocabulary, ratios
 
 
-def _slot(keys: np.ndarray) -> np.ndarray:
-    return ((keys * GOLDEN_GAMMA) >> np.uint64(64 - SIEVE_BITS)).view(np.int64)
+def _shortlist(parts: Sequence[Tokens], labels: Sequence[np.ndarray], length: int) -> Vocabulary:
+    """The likeliest signs by a rough tally, which counts an n-gram once per word of a text."""
+    tally, totals = np.zeros((2, 2**TALLY_BITS), np.int32), np.zeros(2, int)
+    for part, own_labels in zip(parts, labels):
+        word, text = part.occurrences()
+        by_word = np.zeros((2, len(part.hashes)), np.int32)
+        np.add.at(by_word, (own_labels[text], word), 1)
+        totals += by_word.sum(axis=1)
+        for owner, key in part.feature_keys():
+            for label in (0, 1):
+                np.add.at(tally[label], _slot(key, TALLY_BITS), by_word[label, owner])
+    repeated, is_listed = np.flatnonzero(tally[1] > 1), np.zeros(2**TALLY_BITS, bool)
+    is_listed[repeated[_strongest(_leaning(*tally[:, repeated], totals), NEEDED_SIGN, length)]] = 1
+    keys = (key for part in parts for _, key in part.feature_keys())
+    listed = [key[is_listed[_slot(key, TALLY_BITS)]] for key in keys]
+    return Vocabulary(np.unique(np.concatenate(listed)))
+
+
+def _commonest_words(parts: Sequence[Tokens], count: int) -> np.ndarray:
+    """Those that most texts hold, of the words that are among the commonest of any part."""
+    texts: Counter[int] = Counter()
+    for part in parts:
+        holders = np.bincount(part.occurrences()[0])
+        top = _strongest(holders, 1, count)
+        texts.update(dict(zip(part.hashes[top].tolist(), holders[top])))
+    return np.array([word for word, _ in texts.most_common(count)], np.uint64)
+
+
+def _slot(keys: np.ndarray, bits: int) -> np.ndarray:
+    return ((keys * GOLDEN_GAMMA) >> np.uint64(64 - bits)).view(np.int64)
 
 
 def _distinct_pairs(feature: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, ...]:
@@ -139,15 +182,15 @@ def _distinct_pairs(feature: np.ndarray, text: np.ndarray, texts: int) -> tuple[
     return np.divmod(pairs[runs(pairs)[0]], texts)
 
 
-def _texts_by_label(feature: np.ndarray, label: np.ndarray, features: int) -> np.ndarray:
-    return np.stack([np.bincount(feature[label == value], minlength=features) for value in (0, 1)])
+def _leaning(clean: np.ndarray, toxic: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The G statistic of each feature whose counts lean to the toxic side, and 0 for the others."""
+    leans, statistic = np.flatnonzero(toxic * totals[0] > clean * totals[1]), np.zeros(len(clean))
+    for seen, total in zip((clean[leans], toxic[leans]), totals):
+        expected = (clean[leans] + toxic[leans]) * total / totals.sum()
+        statistic[leans] += 2 * seen * np.log(np.maximum(seen, 1) / expected)
+    return statistic
 
 
-def _signs(counts: np.ndarray, totals: np.ndarray, most: int) -> np.ndarray:
-    """The features whose counts lean to the toxic side most significantly, by the G-test."""
-    leaning = np.flatnonzero((counts[1] * totals[0] > counts[0] * totals[1]) & (counts[1] > 1))
-    seen = counts[:, leaning]
-    expected = seen.sum(axis=0) * (totals / max(1, totals.sum()))[:, None]
-    statistic = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
-    best = np.argsort(-statistic, kind="stable")[:most]
-    return leaning[best[statistic[best] >= SIGNIFICANCE]]
+def _strongest(values: np.ndarray, least: float, most: int) -> np.ndarray:
+    passing = np.flatnonzero(values >= least)
+    return passing[np.argsort(-values[passing], kind="stable")[:most]]
