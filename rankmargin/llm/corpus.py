@@ -92,10 +92,13 @@ def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
         keys = to_vector(batch[key])
+        continued = np.count_nonzero(keys == held[0][key][0].as_py()) if held else 0
         last_start = int(np.searchsorted(keys, keys[-1]))
-        if last_start or (held and held[-1][key][0].as_py() != keys[0]):
-            yield pa.concat_batches([*held, batch.slice(0, last_start)])
+        if held and continued < len(keys):
+            yield pa.concat_batches([*held, batch.slice(0, continued)])
             held = []
+        if continued < last_start:
+            yield batch.slice(continued, last_start - continued)
         held.append(batch.slice(last_start))
     if held:
         yield pa.concat_batches(held)

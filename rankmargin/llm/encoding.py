@@ -5,8 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
-from functools import cached_property
-from itertools import islice
+from functools import cached_property, reduce
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,13 +16,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from rankmargin.kernels.arrays import to_vector
-from rankmargin.llm.words import first_places, spans
+from rankmargin.llm.words import LOW_BYTES, eight_byte_view, first_places, joined_bytes, mix, spans
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# Words whose ids one Python worker remembers, at about 130 bytes each.
-REMEMBERED_WORDS = 650_000
-LONGEST_REMEMBERED_WORD = 32
+# What one Python worker remembers: this many words, each of up to 23 bytes and 12 ids.
+REMEMBERED_WORDS = 2**20
+KEY_NUMBERS = 3
+MOST_REMEMBERED_IDS = 12
 
 # New words are encoded together, with a rare word between them whose id shows where they part.
 WORDS_PER_CALL = 64
@@ -71,7 +71,6 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Encoded:
         return self._by_words(texts) if self._splits_at_spaces else self._by_texts(texts)
@@ -88,6 +87,10 @@ class TextEncoder:
         apart = np.concatenate([self._ids_of(word) for word in PROBE.split()])
         return np.array_equal(self._ids_of(PROBE), apart) and len(self._divider) == 1
 
+    @cached_property
+    def _memory(self) -> _WordMemory:
+        return _WordMemory(np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
+
     @cached_property
     def _divider(self) -> np.ndarray:
         return self._ids_of(DIVIDER)
@@ -101,40 +104,31 @@ class TextEncoder:
         words = pc.ascii_split_whitespace(lines.flatten())
         coded = words.flatten().dictionary_encode()
         which = to_vector(coded.indices)
-        packed = self._look_up(to_vector(coded.dictionary).tolist())
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        ids = np.frombuffer(b"".join(packed), np.uint32)
+        ids, starts, sizes = self._memory.look_up(coded.dictionary, self._tokenize)
         before = np.concatenate([[0], np.cumsum(sizes[which])])
         line_starts = before[to_vector(words.offsets)]
         closes = to_vector(pc.match_substring_regex(coded.dictionary, f"{SENTENCE_END}$"))
         return Encoded(
-            ids[spans(first_places(sizes)[which], sizes[which])],
+            ids[spans(starts[which], sizes[which])],
             line_starts[to_vector(lines.offsets)[1:]],
             np.concatenate([before[1:][closes[which]], line_starts[1:]]),
         )
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(missing) > REMEMBERED_WORDS:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[first : first + WORDS_PER_CALL]
-            new = [words[place] for place in places]
-            for place, word, ids in zip(places, new, self._tokenize(new)):
-                packed[place] = ids
-                if len(word) <= LONGEST_REMEMBERED_WORD:
-                    self._known[word] = ids
-        return packed
-
-    def _tokenize(self, words: list[str]) -> list[bytes]:
-        ids = self._ids_of(f" {DIVIDER} ".join(words))
-        cuts = [-4, *(4 * np.flatnonzero(ids == self._divider[0])).tolist(), 4 * len(ids)]
-        if len(cuts) != len(words) + 1:
-            return [self._ids_of(word).tobytes() for word in words]
-        packed = ids.tobytes()
-        return [packed[start + 4 : stop] for start, stop in zip(cuts, cuts[1:])]
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has."""
+        all_ids, all_sizes = [np.zeros(0, np.uint32)], [np.zeros(0, int)]
+        for first in range(0, len(words), WORDS_PER_CALL):
+            some = words[first : first + WORDS_PER_CALL]
+            ids = self._ids_of(f" {DIVIDER} ".join(["", *some, ""]))
+            divides = ids == self._divider[0]
+            cuts = np.flatnonzero(divides)
+            ids, sizes = ids[~divides], cuts[1:] - cuts[:-1] - 1
+            if len(sizes) != len(some):
+                apart = [self._ids_of(word) for word in some]
+                ids, sizes = np.concatenate(apart), list(map(len, apart))
+            all_ids.append(ids)
+            all_sizes.append(sizes)
+        return np.concatenate(all_ids), np.concatenate(all_sizes)
 
     def _by_texts(self, texts: pa.Array) -> Encoded:
         ids, text_ends, sentence_ends = [], [], []
@@ -146,3 +140,43 @@ class TextEncoder:
             ids.extend(encoding.ids)
             text_ends.append(len(ids))
         return Encoded(np.array(ids, np.uint32), np.array(text_ends), np.array(sentence_ends, int))
+
+
+class _WordMemory:
+    """A table of fixed size. A word's hash picks its slot, and its very bytes are the key."""
+
+    def __init__(self, id_type: np.dtype):
+        self._keys = np.zeros((REMEMBERED_WORDS, KEY_NUMBERS), np.uint64)
+        self._ids = np.zeros((REMEMBERED_WORDS, MOST_REMEMBERED_IDS), id_type)
+        self._sizes = np.zeros(REMEMBERED_WORDS, np.uint8)
+
+    def look_up(
+        self, words: pa.Array, tokenize: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where and how long each word's run in it is."""
+        keys, is_whole = _spelled_out(words)
+        hashes = reduce(lambda total, part: mix(total + part), keys.T, 0)
+        slots = (hashes % len(self._keys)).astype(int)
+        known_ids, sizes = self._ids.take(slots, axis=0).ravel(), self._sizes[slots].astype(int)
+        starts = np.arange(len(words)) * MOST_REMEMBERED_IDS
+        new = np.flatnonzero(~is_whole | (self._keys.take(slots, axis=0) != keys).any(axis=1))
+        new_ids, sizes[new] = tokenize(to_vector(words.take(new)).tolist())
+        starts[new] = len(known_ids) + first_places(sizes[new])
+        ids = np.concatenate([known_ids, new_ids])
+
+        fitting = new[is_whole[new] & (sizes[new] <= MOST_REMEMBERED_IDS)]
+        slots, first = np.unique(slots[fitting], return_index=True)
+        kept = fitting[first]
+        self._keys[slots], self._sizes[slots] = keys[kept], sizes[kept]
+        places = starts[kept, None] + np.arange(MOST_REMEMBERED_IDS)
+        self._ids[slots] = ids.take(places, mode="clip")
+        return ids, starts, sizes
+
+
+def _spelled_out(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's bytes and a closing line break as a few numbers, and whether they all fit."""
+    data, ends = joined_bytes(words)
+    lengths, steps = np.diff(ends, prepend=0), 8 * np.arange(KEY_NUMBERS)
+    places = np.minimum((ends - lengths)[:, None] + steps, len(data) - 1)
+    masks = LOW_BYTES[(lengths[:, None] - steps).clip(0, 8)]
+    return eight_byte_view(data)[places] & masks, lengths <= 8 * KEY_NUMBERS
