@@ -25,7 +25,11 @@ from rankmargin.plans.workspace import checkpoint
 
 
 def ordered_visits(
-    ratings: DataFrame, model: FactorModel, num_blocks: int, numbered: bool = True
+    ratings: DataFrame,
+    model: FactorModel,
+    num_blocks: int,
+    numbered: bool = True,
+    only_stratum: int | None = None,
 ) -> AbstractContextManager[Schedule]:
     """Schedules the ratings whose ids both have a vector.
 
@@ -43,6 +47,8 @@ def ordered_visits(
     vectors = model.vectors().join(rating_counts(rows), ["side", "id"], "left")
     vectors, size = sized_vectors(vectors.fillna(0, "n"))
     bands = Bands.choose(rows, vectors, _fullest_block(vectors, num_blocks), model.rank, num_blocks)
+    if only_stratum is not None:
+        rows = rows.where(F.col("stratum") == only_stratum)
     return scheduled(rows, vectors, size, num_blocks, bands, numbered)
 
 
@@ -55,7 +61,7 @@ def stratum_step(
     n_done: int = 0,
 ) -> DataFrame:
     """All stored vectors after one stratum of decaying-step updates."""
-    with ordered_visits(ratings, model, num_blocks) as visits:
+    with ordered_visits(ratings, model, num_blocks, only_stratum=stratum) as visits:
         return visits.run(visits.vectors, [stratum], [rule], n_done).drop("route")
 
 
