@@ -20,6 +20,7 @@ from rankmargin.kernels.arrays import to_vector
 from rankmargin.llm.bloom import PART_SCHEMA, FilterShape, twice_seen
 from rankmargin.llm.corpus import Batches, in_slices, map_batches, texts_of
 from rankmargin.llm.words import first_places, places_within
+from rankmargin.plans.frames import aggregate_joined
 from rankmargin.plans.sizing import broadcast_if_small, task_count
 from rankmargin.plans.workspace import checkpoint, checkpoint_with
 
@@ -171,14 +172,13 @@ def _whereabouts(batch: pa.RecordBatch, lines: _Lines, chosen: np.ndarray) -> di
 
 def _confirmed_lines(suspects: DataFrame, min_docs: int, keep_first: bool) -> DataFrame:
     """For each ``doc`` that loses lines, their numbers in ``dropped``."""
-    repeated = (
-        suspects.groupBy("key", "doc")
-        .agg(F.min("number").alias("number"))
-        .groupBy("key")
-        .agg(F.count("*").alias("n_docs"), F.min(F.struct("doc", "number")).alias("first"))
-        .where(F.col("n_docs") >= min_docs)
+    repeated = aggregate_joined(
+        suspects.groupBy("key", "doc").agg(F.min("number").alias("number")),
+        ["key"],
+        F.count("*").alias("n_docs"),
+        F.min(F.struct("doc", "number")).alias("first"),
     )
-    lines = suspects.join(repeated, "key")
+    lines = suspects.join(repeated.where(F.col("n_docs") >= min_docs), "key")
     if keep_first:
         lines = lines.where(F.struct("doc", "number") != F.col("first"))
     dropped, totals = checkpoint_with(
