@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,9 +22,14 @@ SLICE_BYTES = 2**19
 Batches = Iterable[pa.RecordBatch]
 
 
+def readable(column: str) -> Column:
+    """The text, with null read as empty and bytes that are not UTF-8 as replacement characters."""
+    return F.expr(f"make_valid_utf8(coalesce({column}, '')) AS {column}")
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with a null text read as empty."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
+    """Only ``doc_id`` and the readable ``text``."""
+    return docs.select(F.expr("bigint(doc_id) AS doc_id"), readable("text"))
 
 
 def one_text_per_id(docs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankmargin.llm.corpus import Batches, in_slices, map_batches
+from rankmargin.llm.corpus import Batches, in_slices, map_batches, readable
 from rankmargin.llm.html_lines import Line, page_lines
 
 
@@ -59,7 +59,7 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
             found = [main_paragraphs(html, blocks) for html in batch["html"].to_pylist()]
             yield {"page_id": batch["page_id"], "url": batch["url"], "paragraphs": found}
 
-    source = pages.selectExpr("bigint(page_id) AS page_id", "url", "coalesce(html, '') AS html")
+    source = pages.select(F.expr("bigint(page_id) AS page_id"), "url", readable("html"))
     found = map_batches(source, extract, "page_id bigint, url string, paragraphs array<string>")
     return found.withColumn("text", F.array_join("paragraphs", " "))
 

@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from rankmargin.kernels.arrays import to_vector
 from rankmargin.llm.bloom import PART_SCHEMA, FilterShape, twice_seen
-from rankmargin.llm.corpus import Batches, in_slices, map_batches, texts_of
+from rankmargin.llm.corpus import Batches, in_slices, map_batches
 from rankmargin.llm.words import first_places, places_within
 from rankmargin.plans.frames import aggregate_joined
 from rankmargin.plans.sizing import broadcast_if_small, task_count
@@ -35,22 +35,21 @@ DOCUMENT = (
     "named_struct('unnamed', doc_id IS NULL, 'id', coalesce(bigint(doc_id), 0), "
     "'text', xxhash64(coalesce(text, '')))"
 )
-LINE_COUNT = "size(split(coalesce(text, ''), '\\n'))"
+LINE_COUNT = "size(split(coalesce(string(text), ''), '\\n'))"
 
 
 class _Lines:
     """The lines of some texts: each one's key, its hash, its text's row and its number there."""
 
     def __init__(self, texts: pa.Array, min_chars: int):
-        split = [text.lower().split(b"\n") for text in to_vector(texts.cast(pa.binary()))]
+        split = [text.lower().split(b"\n") for text in to_vector(texts)]
         self.counts = np.array([len(lines) for lines in split])
         self.keys = list(map(bytes.strip, chain.from_iterable(split)))
         self.hashes = np.fromiter(map(xxh3_64_intdigest, self.keys), np.uint64)
         self.row = np.repeat(np.arange(len(split)), self.counts)
         self.number = places_within(self.counts)
-        self.long_enough = np.flatnonzero(
-            [len(key) >= 4 * min_chars or len(key.decode()) >= min_chars for key in self.keys]
-        )
+        chars = (len(key[: 4 * min_chars].decode(errors="replace")) for key in self.keys)
+        self.long_enough = np.flatnonzero(np.fromiter(chars, int) >= min_chars)
 
     def hashes_once_per_text(self) -> np.ndarray:
         row, hashes = self.row[self.long_enough], self.hashes[self.long_enough]
@@ -75,7 +74,7 @@ def drop_repeated_lines(
     """
     if min_docs < 2:
         raise ValueError("min_docs must be at least 2")
-    texts = texts_of(docs).selectExpr(f"{DOCUMENT} AS doc", "text")
+    texts = docs.selectExpr(f"{DOCUMENT} AS doc", "binary(coalesce(text, '')) AS text")
     suspects = checkpoint(_suspected_lines(texts, min_chars))
     dropped = _confirmed_lines(suspects, min_docs, keep_first)
 

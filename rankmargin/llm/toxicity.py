@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.kernels.arrays import to_vector
-from rankmargin.llm.corpus import Batches, binary_labels, in_slices, map_batches, texts_of
+from rankmargin.llm.corpus import Batches, binary_labels, in_slices, map_batches, readable, texts_of
 from rankmargin.llm.recurrent import (
     Adam,
     Architecture,
@@ -94,10 +94,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        scores = [model.score(some) for some in _slices(texts.fill_null(""))]
+        scores = [model.score(some) for some in _slices(texts)]
         return pa.array(np.concatenate(scores))
 
-    return docs.where(score("text") < threshold)
+    # Otherwise Spark moves the costly filter ahead of a repartitioning that is there to spread it.
+    return docs.where(score.asNondeterministic()(readable("text")) < threshold)
 
 
 def train(

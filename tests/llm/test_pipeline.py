@@ -1,11 +1,13 @@
 """The pipeline stage by stage, and all queries on empty tables."""
 
+import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
-from rankmargin.llm import queries
+from rankmargin.llm import queries, warc
 from rankmargin.llm.tables import read_table
 from tests.llm.support import ODD_TEXTS, given_folder, given_rows, token_ids, write_corpus
 
@@ -50,6 +52,24 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     assert packed == {0, 3, 4, 5, 6, None}
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF0AC3') AS text, 4L AS n_chars")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, write_corpus(tmp_path)).checkpoint()
+    assert docs.first().doc_tokens == len(*token_ids(["a�\n�"])) + 1
+
+
+def test_the_readme_example_runs(spark, tmp_path, capsys):
+    readme = (Path(__file__).parents[2] / "README.md").read_text()
+    example = re.search(r"## Preparing text.*?```python\n(.*?)```", readme, re.DOTALL)[1]
+    folder = given_folder("sf0.001")
+    warc.write_archives(read_table(spark, folder, "pages"), f"{tmp_path}/crawl")
+    example = example.replace("crawl/", f"{tmp_path}/crawl")
+    exec(example.replace("benchmark/", f"{folder}/benchmark.parquet"), {"spark": spark})
+    assert len(re.findall(r"\| +20[0-4][0-9]\|", capsys.readouterr().out)) > 10
+
+
 @pytest.mark.parametrize(
     "query",
     [
