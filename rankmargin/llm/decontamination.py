@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.functions.hashing import bucket
-from rankmargin.kernels.arrays import find
 from rankmargin.llm.corpus import Batches, in_slices, map_batches, texts_of, without_ids
 from rankmargin.llm.latent import TERMS, Hashed, TermWeights, latent_basis, passage_frequencies
 from rankmargin.llm.words import Windows
@@ -222,13 +221,9 @@ class _Index:
         centred = self.passages.start[passage] - (checks.excerpt - width) // 2
         excerpt = item[max(0, min(centred, len(item) - checks.excerpt)) :][: checks.excerpt]
 
-        # The stretch is half again as long as the excerpt, and placed where most of it occurs.
         span = len(excerpt) * 3 // 2
         nearby = text[max(0, start - span) : start + width + span + len(answer)]
-        distinct = np.unique(excerpt)
-        weight = self.weights.idf[nearby % TERMS] * find(distinct, nearby)[1]
-        first = np.convolve(weight, np.ones(min(span, len(nearby))), "valid").argmax()
-        stretch = nearby[first : first + span]
+        stretch, distinct = self._best_stretch(nearby, excerpt, span), np.unique(excerpt)
 
         in_order = common_subsequence_length(excerpt.tolist(), stretch.tolist())
         if len(answer):
@@ -243,6 +238,16 @@ class _Index:
             return _Evidence(in_order / len(excerpt), bool(has_answer))
         return None
 
+    def _best_stretch(self, text: np.ndarray, excerpt: np.ndarray, span: int) -> np.ndarray:
+        """A verbatim copy, or else the ``span`` words that hold most of the excerpt's rare ones."""
+        if excerpt.tobytes() in text.tobytes():
+            return excerpt
+        # A word's occurrences share its weight, or a run of one word would draw the stretch away.
+        words, which, counts = np.unique(text, return_inverse=True, return_counts=True)
+        weight = self.weights.idf[words % TERMS] * np.isin(words, excerpt) / counts
+        first = np.convolve(weight[which], np.ones(min(span, len(text))), "valid").argmax()
+        return text[first : first + span]
+
 
 def _occurs_in(wanted: np.ndarray, held: np.ndarray) -> np.ndarray:
     """For each entry of ``wanted``, whether the same row of ``held`` has it."""
