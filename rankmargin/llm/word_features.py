@@ -119,22 +119,22 @@ def choose_vocabulary(
     firsts = first_places(np.array([len(part.counts) for part in parts]))
     candidates = _shortlist(parts, np.split(labels, firsts[1:]), 2 * most_signs)
     clean, toxic_pairs = np.zeros(len(candidates.keys), int), []
+    uses, all_uses = np.zeros((2, len(clean)), int), np.zeros(2, int)
     for part, first in zip(parts, firsts):
         word, text = part.occurrences()
+        all_uses += np.bincount(labels[first + text], minlength=2)
         held = candidates.features(part).of(word)
-        row, text = _distinct_pairs(held.rows, first + text.repeat(held.counts), len(labels))
+        text = first + text.repeat(held.counts)
+        np.add.at(uses, (labels[text], held.rows), 1)
+        row, text = _distinct_pairs(held.rows, text, len(labels))
         clean += np.bincount(row[labels[text] == 0], minlength=len(clean))
         toxic_pairs.append(np.int32([row, text])[:, labels[text] == 1])
     row, text = np.hstack(toxic_pairs)
     toxic = np.bincount(row, minlength=len(clean))
-    signs = list(_strongest(_leaning(clean, toxic, totals), SURE_SIGN, most_signs))
-    while len(row):
-        unexplained = np.bincount(row, minlength=len(clean))
-        if not len(best := _strongest(_leaning(clean, unexplained, totals), NEEDED_SIGN, 1)):
-            break
-        signs.extend(best)
-        is_left = ~np.isin(text, text[row == best])
-        row, text = row[is_left], text[is_left]
+    # An n-gram that several words of one toxic text share is likelier a stem than a coincidence.
+    bonus = _leaning(*uses, all_uses) / np.maximum(4 * toxic, 1)
+    sure = _strongest(_leaning(clean, toxic, totals), SURE_SIGN, most_signs)
+    signs = [*sure, *_needed_signs(row, text, clean, totals, bonus)]
 
     common = _commonest_words(parts, min(common_words, totals.min() // 2))
     vocabulary = Vocabulary(np.union1d(common, candidates.keys[signs]))
@@ -145,6 +145,21 @@ def choose_vocabulary(
     return vocabulary, ratios
 
 
+def _needed_signs(
+    row: np.ndarray, text: np.ndarray, clean: np.ndarray, totals: np.ndarray, bonus: np.ndarray
+) -> Iterator[int]:
+    """Greedily covers the toxic texts, which are given with the rows of the features they hold."""
+    while len(row):
+        unexplained = np.bincount(row, minlength=len(clean))
+        statistic = _leaning(clean, unexplained, totals)
+        if statistic.max() < NEEDED_SIGN:
+            return
+        best = np.where(statistic >= NEEDED_SIGN, statistic + bonus * unexplained, 0).argmax()
+        yield best
+        is_left = ~np.isin(text, text[row == best])
+        row, text = row[is_left], text[is_left]
+
+
 def _shortlist(parts: Sequence[Tokens], labels: Sequence[np.ndarray], length: int) -> Vocabulary:
     """The likeliest signs by a rough tally, which counts an n-gram once per word of a text."""
     tally, totals = np.zeros((2, 2**TALLY_BITS), np.int32), np.zeros(2, int)
