@@ -31,7 +31,10 @@ DIVIDER = "^"
 
 SENTENCE_END = "[.!?。！？][\"')\\]”’»]*"
 
-# A text that tells whether a tokenizer looks across white space or gives it ids.
+# Marks at the end of a word, which are encoded apart from it so that fewer words are new.
+TRAILING_MARKS = r"([a-zA-Z])([!#$%&*,.:;?]+)$"
+
+# A text that tells whether a tokenizer gives ids to white space, or looks across it or those marks.
 PROBE = " It's 12 o'clock,  isn't it?\n\nÜber\tcafé (No. 7) -- the the end. "
 
 
@@ -65,8 +68,8 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[pa.Array], Encod
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A tokenizer that drops white space encodes each word on its own, so only words that this encoder
-    has not met are handed to it. Any other tokenizer gets the whole texts.
+    A tokenizer that drops white space and splits off punctuation encodes each word on its own, so
+    only words that this encoder has not met are handed to it. Any other gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -84,7 +87,8 @@ class TextEncoder:
 
     @cached_property
     def _splits_at_spaces(self) -> bool:
-        apart = np.concatenate([self._ids_of(word) for word in PROBE.split()])
+        parts = _stems_and_marks(pa.array(PROBE.split())).flatten().to_pylist()
+        apart = np.concatenate([self._ids_of(part) for part in parts])
         return np.array_equal(self._ids_of(PROBE), apart) and len(self._divider) == 1
 
     @cached_property
@@ -104,7 +108,7 @@ class TextEncoder:
         words = pc.ascii_split_whitespace(lines.flatten())
         coded = words.flatten().dictionary_encode()
         which = to_vector(coded.indices)
-        ids, starts, sizes = self._memory.look_up(coded.dictionary, self._tokenize)
+        ids, starts, sizes = self._memory.look_up(coded.dictionary, self._by_parts)
         before = np.concatenate([[0], np.cumsum(sizes[which])])
         line_starts = before[to_vector(words.offsets)]
         closes = to_vector(pc.match_substring_regex(coded.dictionary, f"{SENTENCE_END}$"))
@@ -114,8 +118,17 @@ class TextEncoder:
             np.concatenate([before[1:][closes[which]], line_starts[1:]]),
         )
 
-    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, and how many each has."""
+    def _by_parts(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has, from those of their stems and marks."""
+        parts = _stems_and_marks(words)
+        coded = parts.flatten().dictionary_encode()
+        which = to_vector(coded.indices)
+        ids, starts, sizes = self._memory.look_up(coded.dictionary, self._tokenize)
+        before = np.append(0, np.cumsum(sizes[which]))
+        return ids[spans(starts[which], sizes[which])], np.diff(before[to_vector(parts.offsets)])
+
+    def _tokenize(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = to_vector(parts).tolist()
         all_ids, all_sizes = [np.zeros(0, np.uint32)], [np.zeros(0, int)]
         for first in range(0, len(words), WORDS_PER_CALL):
             some = words[first : first + WORDS_PER_CALL]
@@ -151,7 +164,7 @@ class _WordMemory:
         self._sizes = np.zeros(REMEMBERED_WORDS, np.uint8)
 
     def look_up(
-        self, words: pa.Array, tokenize: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+        self, words: pa.Array, tokenize: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """An array of ids, and where and how long each word's run in it is."""
         keys, is_whole = _spelled_out(words)
@@ -160,7 +173,7 @@ class _WordMemory:
         known_ids, sizes = self._ids.take(slots, axis=0).ravel(), self._sizes[slots].astype(int)
         starts = np.arange(len(words)) * MOST_REMEMBERED_IDS
         new = np.flatnonzero(~is_whole | (self._keys.take(slots, axis=0) != keys).any(axis=1))
-        new_ids, sizes[new] = tokenize(to_vector(words.take(new)).tolist())
+        new_ids, sizes[new] = tokenize(words.take(new))
         starts[new] = len(known_ids) + first_places(sizes[new])
         ids = np.concatenate([known_ids, new_ids])
 
@@ -173,6 +186,10 @@ class _WordMemory:
         return ids, starts, sizes
 
 
+def _stems_and_marks(words: pa.Array) -> pa.ListArray:
+    return pc.split_pattern(pc.replace_substring_regex(words, TRAILING_MARKS, r"\1 \2"), " ")
+
+
 def _spelled_out(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each word's bytes and a closing line break as a few numbers, and whether they all fit."""
     data, ends = joined_bytes(words)
