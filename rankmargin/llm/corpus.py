@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,9 @@ from rankmargin.plans.workspace import checkpoint_counted
 # Text handled at once. The arrays derived from it then stay in the processor's cache.
 SLICE_BYTES = 2**19
 
+# Spark's own limit is 64 MB, and the JVM and the worker each hold several batches at a time.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -68,10 +71,17 @@ def binary_labels(labels: DataFrame) -> DataFrame:
     )
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limits the session's Arrow batches to a few megabytes, unless the user has set a limit."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Iterable[dict]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields dictionaries of arrays or lists."""
+    use_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_batches(batches: Batches) -> Iterator[pa.RecordBatch]:

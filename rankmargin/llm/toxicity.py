@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.kernels.arrays import to_vector
-from rankmargin.llm.corpus import Batches, binary_labels, in_slices, map_batches, readable, texts_of
+from rankmargin.llm.corpus import (
+    Batches,
+    binary_labels,
+    in_slices,
+    map_batches,
+    readable,
+    texts_of,
+    use_small_batches,
+)
 from rankmargin.llm.recurrent import (
     Adam,
     Architecture,
@@ -91,6 +99,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows, with all their columns and whatever their ids, that score below the threshold."""
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -50,6 +50,15 @@ def test_recut_batches_split_no_group(keys, size):
     assert all(earlier[-1] < later[0] for earlier, later in zip(recut, recut[1:]))
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        return ({"size": [batch.nbytes]} for batch in batches)
+
+    docs = spark.range(0, 2000, 1, 1).selectExpr("repeat('word ', 2000) AS text")
+    found = [row.size for row in corpus.map_batches(docs, sizes, "size bigint").collect()]
+    assert sum(found) > 20_000_000 and max(found) < 1.1 * corpus.BATCH_BYTES
+
+
 def test_repeated_ids_become_one_document(spark):
     rows = [(1, "a"), (1, "b"), (2, None), *[(3, "c"), (None, "d")] * 2, (None, "e")]
     expected = [(1, "b"), (2, ""), (3, "c"), (None, "d"), (None, "e")]
