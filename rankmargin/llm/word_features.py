@@ -32,9 +32,11 @@ SIEVE_BITS = 18
 TALLY_BITS = 21
 
 # The G statistics from which a feature is a sign of toxicity. Chance passes the first three times
-# in a million. The second is enough for a feature that explains toxic texts which no other does.
+# in a million. A feature that explains toxic texts which no other does needs only the second,
+# counted by words, and the third, counted by texts.
 SURE_SIGN = 22.0
-NEEDED_SIGN = 7.0
+NEEDED_SIGN = 14.0
+LEAST_LEANING = 3.0
 
 
 class Tokens(NamedTuple):
@@ -49,7 +51,7 @@ class Tokens(NamedTuple):
     def occurrences(self) -> tuple[np.ndarray, ...]:
         """Each distinct pair of a word and a text that holds it."""
         text = np.repeat(np.arange(len(self.counts)), self.counts)
-        return _distinct_pairs(self.words, text, len(self.counts))
+        return _counted_pairs(self.words, text, len(self.counts))[:2]
 
     def feature_keys(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Distinct words' numbers with feature keys: whole words, then each length of n-gram."""
@@ -118,23 +120,20 @@ def choose_vocabulary(
     totals = np.bincount(labels)
     firsts = first_places(np.array([len(part.counts) for part in parts]))
     candidates = _shortlist(parts, np.split(labels, firsts[1:]), 2 * most_signs)
-    clean, toxic_pairs = np.zeros(len(candidates.keys), int), []
-    uses, all_uses = np.zeros((2, len(clean)), int), np.zeros(2, int)
+    size = len(candidates.keys)
+    clean_tally, all_words, holdings = np.zeros((2, size)), np.zeros(2, int), []
     for part, first in zip(parts, firsts):
         word, text = part.occurrences()
-        all_uses += np.bincount(labels[first + text], minlength=2)
+        all_words += np.bincount(labels[first + text], minlength=2)
         held = candidates.features(part).of(word)
-        text = first + text.repeat(held.counts)
-        np.add.at(uses, (labels[text], held.rows), 1)
-        row, text = _distinct_pairs(held.rows, text, len(labels))
-        clean += np.bincount(row[labels[text] == 0], minlength=len(clean))
-        toxic_pairs.append(np.int32([row, text])[:, labels[text] == 1])
-    row, text = np.hstack(toxic_pairs)
-    toxic = np.bincount(row, minlength=len(clean))
-    # An n-gram that several words of one toxic text share is likelier a stem than a coincidence.
-    bonus = _leaning(*uses, all_uses) / np.maximum(4 * toxic, 1)
+        found = np.int32(_counted_pairs(held.rows, first + text.repeat(held.counts), len(labels)))
+        is_toxic = labels[found[1]] == 1
+        clean_tally += _tally(found[:, ~is_toxic], size)
+        holdings.append(found[:, is_toxic])
+    holdings = np.hstack(holdings)
+    clean, toxic = clean_tally[0], _tally(holdings, size)[0]
     sure = _strongest(_leaning(clean, toxic, totals), SURE_SIGN, most_signs)
-    signs = [*sure, *_needed_signs(row, text, clean, totals, bonus)]
+    signs = [*sure, *_needed_signs(holdings, clean_tally, np.stack([totals, all_words]))]
 
     common = _commonest_words(parts, min(common_words, totals.min() // 2))
     vocabulary = Vocabulary(np.union1d(common, candidates.keys[signs]))
@@ -145,19 +144,27 @@ def choose_vocabulary(
     return vocabulary, ratios
 
 
-def _needed_signs(
-    row: np.ndarray, text: np.ndarray, clean: np.ndarray, totals: np.ndarray, bonus: np.ndarray
-) -> Iterator[int]:
-    """Greedily covers the toxic texts, which are given with the rows of the features they hold."""
-    while len(row):
-        unexplained = np.bincount(row, minlength=len(clean))
-        statistic = _leaning(clean, unexplained, totals)
-        if statistic.max() < NEEDED_SIGN:
+def _needed_signs(holdings: np.ndarray, clean: np.ndarray, totals: np.ndarray) -> Iterator[int]:
+    """Greedily covers the toxic texts, weighing a feature both by texts and by words.
+
+    An n-gram that several words of a toxic text share is likelier a stem than a coincidence, so
+    one example can be enough for a rare language.
+    """
+    while holdings.size:
+        by_texts, by_words = map(_leaning, clean, _tally(holdings, clean.shape[1]), totals)
+        passes = (by_texts >= LEAST_LEANING) & (by_words >= NEEDED_SIGN)
+        if not passes.any():
             return
-        best = np.where(statistic >= NEEDED_SIGN, statistic + bonus * unexplained, 0).argmax()
+        best = np.where(passes, by_texts + by_words, 0).argmax()
         yield best
-        is_left = ~np.isin(text, text[row == best])
-        row, text = row[is_left], text[is_left]
+        row, text, _ = holdings
+        holdings = holdings[:, ~np.isin(text, text[row == best])]
+
+
+def _tally(holdings: np.ndarray, size: int) -> np.ndarray:
+    """Each feature's texts and words, from triples of a feature, a text and its words there."""
+    row, _, words = holdings
+    return np.stack([np.bincount(row, weights, size) for weights in (None, words)])
 
 
 def _shortlist(parts: Sequence[Tokens], labels: Sequence[np.ndarray], length: int) -> Vocabulary:
@@ -192,9 +199,10 @@ def _slot(keys: np.ndarray, bits: int) -> np.ndarray:
     return ((keys * GOLDEN_GAMMA) >> np.uint64(64 - bits)).view(np.int64)
 
 
-def _distinct_pairs(feature: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, ...]:
+def _counted_pairs(feature: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, ...]:
     pairs = np.sort(feature.astype(np.int64) * texts + text)
-    return np.divmod(pairs[runs(pairs)[0]], texts)
+    starts, counts = runs(pairs)
+    return *np.divmod(pairs[starts], texts), counts
 
 
 def _leaning(clean: np.ndarray, toxic: np.ndarray, totals: np.ndarray) -> np.ndarray:

@@ -112,6 +112,19 @@ def test_unseen_texts_and_unseen_forms_are_recognized(model):
     assert model.score(pa.array([new_forms])) >= 0.7
 
 
+def test_a_stem_is_learnt_from_several_forms_in_one_text():
+    # A second made-up stem, as from a language with a single toxic example.
+    forms = [f"quux{ending}" for ending in SYLLABLES]
+    (texts, labels), random = examples(120, 6), Random(6)
+    texts += [prose(random, 100) for _ in range(120)]
+    texts.append(f"{prose(random, 100)} {' '.join(forms[:5])}")
+    settings = toxicity.Training(), recurrent.Architecture()
+    model = toxicity.train(pa.array(texts), np.array([*labels, *[0] * 120, 1]), *settings)
+    clean = prose(random, 100)
+    scores = model.score(pa.array([clean, insulting(random, clean, forms[5:])]))
+    assert list(scores >= 0.7) == [False, True]
+
+
 def test_a_toxic_passage_anywhere_in_a_long_text_is_found(model):
     random = Random(3)
     clean, passage = prose(random, 30_000), insulting(random, prose(random, 200))
