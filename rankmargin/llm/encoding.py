@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from rankmargin.kernels.arrays import to_vector
 from rankmargin.llm.words import LOW_BYTES, eight_byte_view, first_places, joined_bytes, mix, spans
@@ -34,6 +34,9 @@ SENTENCE_END = "[.!?。！？][\"')\\]”’»]*"
 # Marks at the end of a word, which are encoded apart from it so that fewer words are new.
 TRAILING_MARKS = r"([a-zA-Z])([!#$%&*,.:;?]+)$"
 
+# Latin letters that normalizing leaves as they are, but for the case of A to Z.
+LETTER = "[a-zA-Zß-öø-ÿ]"
+
 # A text that tells whether a tokenizer gives ids to white space, or looks across it or those marks.
 PROBE = " It's 12 o'clock,  isn't it?\n\nÜber\tcafé (No. 7) -- the the end. "
 
@@ -99,9 +102,18 @@ class TextEncoder:
     def _divider(self) -> np.ndarray:
         return self._ids_of(DIVIDER)
 
+    @cached_property
+    def _bare_model(self) -> _BareModel | None:
+        """The shortcut for words of letters, if it gives this tokenizer's ids for every letter."""
+        if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            return None
+        letters = re.findall(LETTER, bytes(range(256)).decode("latin-1"))
+        words, model = pa.array([*letters, "".join(letters)]), _BareModel(self._tokenizer)
+        agrees = all(map(np.array_equal, model.tokenize(words), self._with_dividers(words)))
+        return model if agrees else None
+
     def _ids_of(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32)
+        return _ids_of(self._tokenizer, text)
 
     def _by_words(self, texts: pa.Array) -> Encoded:
         lines = pc.split_pattern(texts, "\n")
@@ -128,6 +140,16 @@ class TextEncoder:
         return ids[spans(starts[which], sizes[which])], np.diff(before[to_vector(parts.offsets)])
 
     def _tokenize(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not self._bare_model:
+            return self._with_dividers(parts)
+        is_plain = to_vector(pc.match_substring_regex(parts, f"^{LETTER}+$"))
+        plain, others = parts.filter(is_plain), parts.filter(~is_plain)
+        both = self._bare_model.tokenize(plain), self._with_dividers(others)
+        ids, sizes = map(np.concatenate, zip(*both))
+        place = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return ids[spans(first_places(sizes)[place], sizes[place])], sizes[place]
+
+    def _with_dividers(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = to_vector(parts).tolist()
         all_ids, all_sizes = [np.zeros(0, np.uint32)], [np.zeros(0, int)]
         for first in range(0, len(words), WORDS_PER_CALL):
@@ -155,6 +177,31 @@ class TextEncoder:
         return Encoded(np.array(ids, np.uint32), np.array(text_ends), np.array(sentence_ends, int))
 
 
+class _BareModel:
+    """A byte-level model with word ends, without its normalizer and splitting patterns.
+
+    Those take half of a tokenizer's time, and have nothing to do in a word of plain letters.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = Tokenizer(tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        steps = [pre_tokenizers.WhitespaceSplit(), as_bytes]
+        self._tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
+        ids, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self._ends_word[list(ids.values())] = [token.endswith(suffix) for token in ids]
+
+    def tokenize(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has."""
+        words, all_ids = to_vector(pc.ascii_lower(parts)).tolist(), [np.zeros(0, np.uint32)]
+        for first in range(0, len(words), WORDS_PER_CALL):
+            some = words[first : first + WORDS_PER_CALL]
+            all_ids.append(_ids_of(self._tokenizer, " ".join(some)))
+        ids = np.concatenate(all_ids)
+        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+
+
 class _WordMemory:
     """A table of fixed size. A word's hash picks its slot, and its very bytes are the key."""
 
@@ -186,6 +233,11 @@ class _WordMemory:
         return ids, starts, sizes
 
 
+def _ids_of(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, np.uint32)
+
+
 def _stems_and_marks(words: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pc.replace_substring_regex(words, TRAILING_MARKS, r"\1 \2"), " ")
 
