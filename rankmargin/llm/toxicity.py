@@ -81,7 +81,11 @@ def fit_toxicity(
     is near 1 if all examples are toxic and near 0 otherwise.
     """
     sample = _sample(docs, labels, training)
-    return train(sample["text"].combine_chunks(), to_vector(sample["label"]), training, shape)
+    model = train(sample["text"].combine_chunks(), to_vector(sample["label"]), training, shape)
+    # Arrow would otherwise keep the sample's memory for the rest of a long job.
+    del sample
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
