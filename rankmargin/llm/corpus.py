@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ SLICE_BYTES = 2**19
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 
 Batches = Iterable[pa.RecordBatch]
+T = TypeVar("T")
 
 
 def readable(column: str) -> Column:
@@ -77,6 +79,18 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def once_per_worker(spark: SparkSession, build: Callable[..., T], *data: Any) -> Callable[[], T]:
+    """A function for tasks that returns ``build(*data)``, which a worker keeps between tasks."""
+    shared = spark.sparkContext.broadcast({"data": data})
+
+    def built() -> T:
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["data"])
+        return shared.value["built"]
+
+    return built
+
+
 def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Iterable[dict]], schema: str
 ) -> DataFrame:

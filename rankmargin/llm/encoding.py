@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
-from functools import cached_property, reduce
+from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
 
@@ -16,15 +16,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from rankmargin.kernels.arrays import to_vector
-from rankmargin.llm.words import LOW_BYTES, eight_byte_view, first_places, joined_bytes, mix, spans
+from rankmargin.llm.word_memory import WordMemory
+from rankmargin.llm.words import first_places, spans
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# What one Python worker remembers: this many words, each of up to 23 bytes and 12 ids.
-REMEMBERED_WORDS = 2**20
-KEY_NUMBERS = 3
-MOST_REMEMBERED_IDS = 12
-
 # New words are encoded together, with a rare word between them whose id shows where they part.
 WORDS_PER_CALL = 64
 DIVIDER = "^"
@@ -95,8 +91,8 @@ class TextEncoder:
         return np.array_equal(self._ids_of(PROBE), apart) and len(self._divider) == 1
 
     @cached_property
-    def _memory(self) -> _WordMemory:
-        return _WordMemory(np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
+    def _memory(self) -> WordMemory:
+        return WordMemory(np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
 
     @cached_property
     def _divider(self) -> np.ndarray:
@@ -202,37 +198,6 @@ class _BareModel:
         return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
 
 
-class _WordMemory:
-    """A table of fixed size. A word's hash picks its slot, and its very bytes are the key."""
-
-    def __init__(self, id_type: np.dtype):
-        self._keys = np.zeros((REMEMBERED_WORDS, KEY_NUMBERS), np.uint64)
-        self._ids = np.zeros((REMEMBERED_WORDS, MOST_REMEMBERED_IDS), id_type)
-        self._sizes = np.zeros(REMEMBERED_WORDS, np.uint8)
-
-    def look_up(
-        self, words: pa.Array, tokenize: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """An array of ids, and where and how long each word's run in it is."""
-        keys, is_whole = _spelled_out(words)
-        hashes = reduce(lambda total, part: mix(total + part), keys.T, 0)
-        slots = (hashes % len(self._keys)).astype(int)
-        known_ids, sizes = self._ids.take(slots, axis=0).ravel(), self._sizes[slots].astype(int)
-        starts = np.arange(len(words)) * MOST_REMEMBERED_IDS
-        new = np.flatnonzero(~is_whole | (self._keys.take(slots, axis=0) != keys).any(axis=1))
-        new_ids, sizes[new] = tokenize(words.take(new))
-        starts[new] = len(known_ids) + first_places(sizes[new])
-        ids = np.concatenate([known_ids, new_ids])
-
-        fitting = new[is_whole[new] & (sizes[new] <= MOST_REMEMBERED_IDS)]
-        slots, first = np.unique(slots[fitting], return_index=True)
-        kept = fitting[first]
-        self._keys[slots], self._sizes[slots] = keys[kept], sizes[kept]
-        places = starts[kept, None] + np.arange(MOST_REMEMBERED_IDS)
-        self._ids[slots] = ids.take(places, mode="clip")
-        return ids, starts, sizes
-
-
 def _ids_of(tokenizer: Tokenizer, text: str) -> np.ndarray:
     (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
     return np.array(encoding.ids, np.uint32)
@@ -240,12 +205,3 @@ def _ids_of(tokenizer: Tokenizer, text: str) -> np.ndarray:
 
 def _stems_and_marks(words: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pc.replace_substring_regex(words, TRAILING_MARKS, r"\1 \2"), " ")
-
-
-def _spelled_out(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's bytes and a closing line break as a few numbers, and whether they all fit."""
-    data, ends = joined_bytes(words)
-    lengths, steps = np.diff(ends, prepend=0), 8 * np.arange(KEY_NUMBERS)
-    places = np.minimum((ends - lengths)[:, None] + steps, len(data) - 1)
-    masks = LOW_BYTES[(lengths[:, None] - steps).clip(0, 8)]
-    return eight_byte_view(data)[places] & masks, lengths <= 8 * KEY_NUMBERS

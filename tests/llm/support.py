@@ -11,6 +11,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -35,6 +36,10 @@ ODD_TEXTS = [
     "x" * 20_000,
 ]
 
+# Batches of texts that are dense in what tokenizers split at.
+HOSTILE_PARTS = [*"   \n\t\r\x00\x1c\x85\xa0\u2003\u3000▁'.1é汉😀\u0301", "s", "the", " A", "'ll"]
+HOSTILE_TEXTS = st.lists(st.lists(st.sampled_from(HOSTILE_PARTS)).map("".join), min_size=1)
+
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "count repeated unwanted place size segment doc original dropped lines key number node root "
