@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmargin.llm import (
+    alignment,
+    byte_bpe,
     decontamination,
     html_text,
     jaccard,
@@ -24,6 +26,8 @@ from rankmargin.llm.tables import over_all_cores, read_table
 from rankmargin.plans.workspace import new_folder
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_VOCABULARIES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 class Classification(NamedTuple):
@@ -144,5 +148,27 @@ GROUP BY row_id, doc_id
 """
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two vocabularies overlap, and how usual those links are."""
+    docs = read_table(spark, data_dir, "documents")
+    aligned = alignment.align_corpus(docs, *map(vocabulary_file, ALIGNED_VOCABULARIES))
+    digests = aligned.groups().selectExpr(
+        "text_key", "if(groups = '', '', sha2(groups, 256)) AS groups_sha256"
+    )
+    return aligned.per_document(aligned.measures().join(digests, "text_key"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of their ids and decoded bytes."""
+    vocabulary = byte_bpe.ByteVocabulary.from_file(vocabulary_file(BYTE_RANKS))
+    encoded = byte_bpe.encode_documents(_spread_table(spark, data_dir, "documents"), vocabulary)
+    return byte_bpe.decode_documents(encoded, vocabulary).selectExpr(
+        "doc_id",
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def _spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return over_all_cores(read_table(spark, data_dir, name))

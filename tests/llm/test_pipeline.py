@@ -83,6 +83,8 @@ def test_the_readme_example_runs(spark, tmp_path, capsys):
         queries.toxicity_scores,
         queries.packed_pieces,
         queries.deduplicated_lines,
+        queries.tokenizer_alignment,
+        queries.byte_bpe_round_trip,
         corpus_pipeline.run,
     ],
 )
