@@ -34,6 +34,11 @@ class FactorModel:
         )
         return cls(items, users, rank)
 
+    def sides(self) -> dict[str, DataFrame]:
+        """Each side's ``id`` and ``factors``, under 'item' and 'user'."""
+        tables = {"item": self.items, "user": self.users}
+        return {side: tables[side].selectExpr(f"{side}_id AS id", "factors") for side in tables}
+
     def vectors(self) -> DataFrame:
         """Both sides in one table of ``side``, ``id`` and ``factors``."""
         items = self.items.selectExpr("'item' AS side", "item_id AS id", "factors")
