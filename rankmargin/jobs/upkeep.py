@@ -23,17 +23,17 @@ CELLS_SCHEMA = (
 )
 
 
-def monthly_loads(ratings: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each calendar month of ``loaded_at`` with its rows, oldest first.
+def loads_by(period: str, ratings: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """The first day and the rows of each calendar 'month' or 'quarter' of ``loaded_at``, in order.
 
-    The log is written out by month once, so that reading a load does not scan all the others.
+    The log is written out by period once, so that reading a load does not scan all the others.
     """
     spark, folder = ratings.sparkSession, new_folder(ratings.sparkSession, "loads")
-    dated = ratings.withColumn("month", F.expr("trunc(date(loaded_at), 'month')"))
-    dated.write.partitionBy("month").parquet(folder)
+    dated = ratings.withColumn("period", F.trunc(F.col("loaded_at").cast("date"), period))
+    dated.write.partitionBy("period").parquet(folder)
     loads = spark.read.schema(dated.schema).parquet(folder)
-    for month in loads.selectExpr("sort_array(collect_set(month))").first()[0]:
-        yield month, loads.where(F.col("month") == month).drop("month")
+    for day in loads.selectExpr("sort_array(collect_set(period))").first()[0]:
+        yield day, loads.where(F.col("period") == day).drop("period")
 
 
 class CellTable:

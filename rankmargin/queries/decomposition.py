@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import entries, vector_literal
 from rankmargin.jobs.factorize_files import write_model
+from rankmargin.jobs.stored_svd import StoredSvd
+from rankmargin.jobs.upkeep import loads_by
 from rankmargin.operators.factorization import svd
+from rankmargin.operators.factorization.completion import complete_matrix
 from rankmargin.plans.workspace import new_folder
-from rankmargin.queries.inputs import distinct_requests, rating_matrix
+from rankmargin.queries.inputs import RATING_LOG_SQL, distinct_requests, rating_log, rating_matrix
 from rankmargin.sources.tables import write_table
 
 RANK = 20
@@ -45,6 +48,36 @@ def svd_rank_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return svd.rank_sweep(cells, svd.truncated_svd(cells, RANK))
 
 
+def svd_incremental_update(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Folds each quarter's ratings into a stored rank-20 SVD, and lists its values after each."""
+    stored = StoredSvd(spark, output or new_folder(spark, "stored-svd"), RANK)
+    ratings = rating_log(spark, data_dir).drop("rating_id", "rated_at")
+    for quarter, load in loads_by("quarter", ratings):
+        stored.update(quarter, load)
+    return stored.history().withColumnRenamed("load", "quarter")
+
+
+IDS_BY_QUARTER_SQL = f"""
+WITH loads AS (SELECT date_trunc('quarter', loaded_at)::DATE AS quarter, * FROM ({RATING_LOG_SQL}))
+SELECT ends.quarter, count(DISTINCT item_id) AS distinct_items,
+    count(DISTINCT user_id) AS distinct_users
+FROM (SELECT DISTINCT quarter FROM loads) ends JOIN loads ON loads.quarter <= ends.quarter
+GROUP BY ends.quarter
+"""
+
+
+def complete_rating_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Fills in the unrated cells by five rank-20 approximations; stores the model and the trace."""
+    output = output or new_folder(spark, "completion")
+    completed, trace = complete_matrix(rating_matrix(spark, data_dir), RANK, 5, output=output)
+    write_model(completed.model(), output)
+    return trace
+
+
 def _by_component(vectors: DataFrame, result: svd.Svd, *keys: str) -> DataFrame:
     sigma = F.element_at(vector_literal(result.sigma), F.col("pos")).alias("sigma")
     rows = entries(vectors, "factors", *keys)

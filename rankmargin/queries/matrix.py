@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmargin.jobs.upkeep import CellTable, monthly_loads
+from rankmargin.jobs.compaction import read_compacted, write_compacted
+from rankmargin.jobs.upkeep import CellTable, loads_by
 from rankmargin.operators.factorization import factors, ratings
 from rankmargin.plans.workspace import new_folder
 from rankmargin.queries.inputs import (
@@ -124,7 +125,7 @@ def merge_rating_loads(spark: SparkSession, data_dir: str, output: str | None =
     The last load is then offered again, as after a restart, and the table must turn it down.
     """
     table = CellTable(spark, output or new_folder(spark, "cells"))
-    loads = list(monthly_loads(read_table(spark, data_dir, "ratings")))
+    loads = list(loads_by("month", read_table(spark, data_dir, "ratings")))
     for month, load in loads:
         table.merge(month, load)
     if any(table.merge(month, load) for month, load in loads[-1:]):
@@ -137,3 +138,31 @@ SELECT item_id, user_id, sum(rating) AS rating, count(*) AS n_ratings,
     max(loaded_at)::DATE AS last_loaded_on
 FROM (SELECT DISTINCT * FROM ({RATING_LOG_SQL})) GROUP BY ALL
 """
+
+
+def compact_rating_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The cells whose items and users keep five each, renumbered, written as text and read back."""
+    output = output or new_folder(spark, "compacted")
+    write_compacted(rating_log(spark, data_dir), output, least_cells=5)
+    return read_compacted(spark, output)
+
+
+COMPACTED_CELLS_SQL = f"""
+WITH RECURSIVE peeled AS (
+    SELECT item_id, user_id, rating, false AS is_final
+    FROM ({RATING_MATRIX_SQL}) WHERE rating != 0
+    UNION ALL
+    SELECT item_id, user_id, rating, bool_and(stays) OVER ()
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY item_id) >= 5
+            AND count(*) OVER (PARTITION BY user_id) >= 5 AS stays
+        FROM peeled WHERE NOT is_final
+    )
+    QUALIFY stays
+)
+SELECT item_id, user_id, dense_rank() OVER (ORDER BY item_id) AS item_no,
+    dense_rank() OVER (ORDER BY user_id) AS user_no, rating
+FROM peeled WHERE is_final
+"""

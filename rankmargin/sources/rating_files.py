@@ -45,6 +45,12 @@ def read_ratings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     return fail_on(parsed, F.col("reason"), message, "file_name", "line").select(RATING_COLUMNS)
 
 
+def write_ratings(ratings: DataFrame, path: str, sep: str = ",") -> None:
+    """Writes a line per row to a new folder. A rating gets the digits that read back unchanged."""
+    fields = (F.col(name).cast("string") for name in RATING_COLUMNS)
+    ratings.select(F.concat_ws(sep, *fields)).write.text(path)
+
+
 def load_ratings(spark: SparkSession, path: str, output: str, sep: str = ",") -> Screened:
     """Writes the files' ratings as a typed table, and malformed lines with a reason beside it."""
     parsed = parse_rating_lines(read_lines(spark, path), sep)

@@ -20,6 +20,7 @@ SQL = {
     matrix.rating_counts: matrix.RATING_COUNTS_SQL,
     matrix.validate_rating_files: matrix.RATING_FILE_REPORT_SQL,
     matrix.merge_rating_loads: matrix.MERGED_CELLS_SQL,
+    matrix.compact_rating_matrix: matrix.COMPACTED_CELLS_SQL,
     serving.predict_ratings: serving.PREDICTED_RATINGS_SQL,
     serving.request_coverage: serving.REQUEST_COVERAGE_SQL,
     serving.export_factor_matrices: serving.MATRIX_ENTRIES_SQL,
