@@ -86,7 +86,7 @@ def fit_block_svms(
         saved = states.select(*BLOCK, linear_combination(z=1, u=-1).alias("center"))
         center = F.coalesce("center", vector_literal(np.zeros(blocks.width)))
         centers = blocks.groups.join(saved, BLOCK, "left").withColumn("center", center)
-        return checkpoint(blocks.fit(centers, rho))
+        return checkpoint(blocks.fit(centers, rho).drop("search"))
 
 
 def iterate_admm(

@@ -38,6 +38,7 @@ class GroupedDesign:
     """Design rows laid out for repeated fits.
 
     ``groups`` has a row per group: the keys, ``n_rows``, ``n_positive``, and a ``tag`` if large.
+    A fit fills a large group's ``search``; passing that on to the next fit saves it most passes.
     """
 
     keys: Sequence[str]
@@ -76,7 +77,7 @@ class GroupedDesign:
         large = centers.where("tag IS NOT NULL")
         models = self.large.fit(large, rho, TOLERANCE / 10)
         # A join would do, but it squares the size estimate that a checkpoint inherits, every time.
-        both = large.unionByName(models, allowMissingColumns=True)
+        both = large.drop("search").unionByName(models, allowMissingColumns=True)
         solved = both.groupBy("tag").agg(*(F.max(c).alias(c) for c in both.columns if c != "tag"))
         objective = F.col("hinge") + rho * distance("x", "center") ** 2 / 2
         return fitted.unionByName(solved.withColumn("objective", objective).drop("center"))
@@ -107,7 +108,8 @@ def grouped_design(design: DataFrame, keys: Sequence[str], width: int) -> Iterat
         .agg(F.expr("count(*) AS n_rows"), F.expr("count_if(label = 1) AS n_positive"))
         .withColumn(
             "tag", F.expr(f"if(n_rows > {most_rows}, monotonically_increasing_id(), NULL)")
-        ),
+        )
+        .withColumn("search", F.expr("binary(NULL)")),
         n_groups=F.count("*"),
         n_large=F.count("tag"),
         large_rows=F.expr("sum(nvl2(tag, n_rows, 0))"),

@@ -3,6 +3,7 @@
 A group's rows stay cached in pieces, and its search is one row of a table. In a pass, every
 unfinished search sends a trial to its pieces and takes a step from their merged reports. So the
 passes are as many as the hardest group needs, and only a count of unfinished groups is collected.
+A finished search is handed back, so that the next fit of its group can start from what it learnt.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rankmargin.functions.hashing import bucket
-from rankmargin.operators.svm.newton import NewtonSearch, Problem
+from rankmargin.operators.svm.margin_band import BandSearch
 from rankmargin.operators.svm.packed_rows import NUMBERS_PER_TASK, in_chunks
 from rankmargin.operators.svm.working_set import WorkingSet
 from rankmargin.plans.sizing import task_count
@@ -51,11 +52,18 @@ class LargeGroups:
     bins: int
 
     def fit(self, centers: DataFrame, rho: float, tolerance: float) -> DataFrame:
-        """For each ``tag``, ``n_rows`` and ``center``: the minimizer ``x`` and its ``hinge``."""
+        """For each ``tag``, ``n_rows`` and ``center``: the minimizer ``x`` and its ``hinge``.
+
+        ``search`` is the group's last search or null, and in the result this one.
+        """
 
         def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tag, pieces, center in _rows_of(batches):
-                yield _stored(tag, pieces, WorkingSet(np.array(center), rho, tolerance))
+            for tag, pieces, center, earlier in _rows_of(batches):
+                if earlier:
+                    search = cloudpickle.loads(earlier).resumed(np.array(center), rho)
+                else:
+                    search = WorkingSet(np.array(center), rho, tolerance)
+                yield _stored(tag, pieces, search)
 
         def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tag, rows in groupby(_rows_of(batches), itemgetter(0)):
@@ -63,12 +71,13 @@ class LargeGroups:
                 search = cloudpickle.loads(stored)
                 search.advance(search.trial().merge(cloudpickle.loads(row[2]) for row in rows))
                 if isinstance(search, WorkingSet) and search.is_hopeless:
-                    penalty = rho * np.eye(len(search.center))
-                    search = NewtonSearch(Problem(search.center, penalty), tolerance)
+                    search = BandSearch(search.center, rho, tolerance)
                 yield _stored(tag, pieces, search)
 
-        starts = centers.selectExpr("tag", f"{_pieces(self.width)} AS pieces", "center")
+        starts = centers.selectExpr("tag", f"{_pieces(self.width)} AS pieces", "center", "search")
+        starts = starts.repartition(self.bins, "tag")
         searches, unfinished = starts.mapInArrow(begin, from_arrow_schema(_SEARCHES)), True
+        finished = searches.limit(0)
         while unfinished:
             active = searches.where("trial IS NOT NULL")
             # A search has no piece, so it sorts ahead of its reports.
@@ -80,10 +89,10 @@ class LargeGroups:
                 .drop("piece")
                 .mapInArrow(advance, from_arrow_schema(_SEARCHES))
             )
-            finished = searches.where("trial IS NULL").coalesce(self.bins)
             searches, counts = checkpoint_with(stepped.union(finished), trials=F.count("trial"))
+            finished = searches.where("trial IS NULL").coalesce(self.bins)
             unfinished = counts["trials"]
-        return searches.select("tag", "x", "hinge")
+        return searches.select("tag", "x", "hinge", "search")
 
     def _reports(self, searches: DataFrame) -> DataFrame:
         width = self.width
@@ -132,8 +141,8 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     return chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
 
 
-def _stored(tag: int, pieces: int, search: WorkingSet | NewtonSearch) -> pa.RecordBatch:
+def _stored(tag: int, pieces: int, search: WorkingSet | BandSearch) -> pa.RecordBatch:
     row = {"tag": tag, "pieces": pieces, "x": search.x, "hinge": search.hinge}
     if not search.is_done:
-        row |= {"search": cloudpickle.dumps(search), "trial": cloudpickle.dumps(search.trial())}
-    return pa.RecordBatch.from_pylist([row], _SEARCHES)
+        row["trial"] = cloudpickle.dumps(search.trial())
+    return pa.RecordBatch.from_pylist([row | {"search": cloudpickle.dumps(search)}], _SEARCHES)

@@ -108,23 +108,17 @@ def _add_sums(
 class NewtonSearch:
     """One problem's Newton iteration. The last point of ``path`` is the next to be evaluated."""
 
-    def __init__(self, problem: Problem, tolerance: float):
+    def __init__(
+        self, problem: Problem, tolerance: float, start: np.ndarray | None = None, width: float = 1
+    ):
         self.problem, self.tolerance = problem, tolerance
-        self.path, self.widths = [problem.center], [1.0]
+        self.path, self.widths = [problem.center if start is None else start], [float(width)]
         self.best = Solution(problem.center, np.inf, np.inf, np.inf)
         self.is_done = False
         self._passes = 0
         self._to_beat = np.inf
         self._lower_bound = 0.0
 
-    @property
-    def x(self) -> np.ndarray:
-        return self.best.x
-
-    @property
-    def hinge(self) -> float:
-        return self.best.hinge
-
     def trial(self) -> SmoothedTrial:
         return SmoothedTrial(np.array(self.path), np.array(self.widths))
 

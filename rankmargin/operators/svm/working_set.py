@@ -3,6 +3,9 @@
 That is the rule for single-label blocks, whose model is decided by a few extreme rows. A bounded
 working set is fitted; a pass checks that model against all rows, and some of those that still have
 a loss join the set (Clarkson, 1995). The fit is accepted only when the rest have none to speak of.
+
+A finished search keeps the rows nearest to its margin. They are likely to decide the model for the
+next center too, which one pass then confirms.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ MAX_STEPS = 12
 
 
 class Violators(NamedTuple):
-    """The loss of some rows, and those with a loss and the lowest draws, named by piece and row."""
+    """The loss of some rows, and those with the lowest draws, named by piece and row."""
 
     loss: float
     draws: np.ndarray
@@ -30,7 +33,10 @@ class Violators(NamedTuple):
 
 @dataclass(frozen=True)
 class ViolatorTrial:
-    """Asks the pieces of a group for a model's loss and a sample of the rows that cause it."""
+    """Asks the pieces of a group for a model's loss and a sample of the rows that cause it.
+
+    If those are few, the rows that come closest to having a loss fill up the sample.
+    """
 
     model: np.ndarray
     step: int
@@ -38,10 +44,11 @@ class ViolatorTrial:
 
     def on(self, rows: np.ndarray, piece: int) -> Violators:
         losses = rows @ self.model + 1
-        violating = np.flatnonzero(losses > 0)
-        draws = np.random.default_rng([piece, self.step]).random(len(violating))
-        names = (piece << 32) + violating
-        return self.merge([Violators(losses[violating].sum(), draws, names, rows[violating])])
+        at_random = np.random.default_rng([piece, self.step]).random(len(rows))
+        draws = np.where(losses > 0, at_random, 1 - losses)
+        lowest = np.argsort(draws)[: self.sample_size]
+        loss = np.maximum(losses, 0).sum()
+        return Violators(loss, draws[lowest], (piece << 32) + lowest, rows[lowest])
 
     def merge(self, reports: Iterable[Violators]) -> Violators:
         loss, sample = 0.0, []
@@ -62,6 +69,13 @@ class WorkingSet:
         self._names, self._rows = np.zeros(0, np.int64), np.zeros((0, len(center)))
         self._steps = 0
 
+    def resumed(self, center: np.ndarray, rho: float) -> WorkingSet:
+        """A search for another center, whose first model is fitted to this one's rows."""
+        search = WorkingSet(center, rho, self.tolerance)
+        search._names, search._rows = self._names, self._rows
+        search._fit()
+        return search
+
     def trial(self) -> ViolatorTrial:
         return ViolatorTrial(self.x, self._steps, ROWS_PER_STEP)
 
@@ -72,8 +86,16 @@ class WorkingSet:
         self.is_done = found.loss - losses.sum() <= self.tolerance * known
         too_many = np.count_nonzero(losses) > ROWS_PER_STEP / 8 or self._steps > MAX_STEPS
         self.is_hopeless = too_many and not self.is_done
-        if not (self.is_done or self.is_hopeless):
-            self._names, first = np.unique(np.append(self._names, found.names), return_index=True)
-            self._rows = np.vstack([self._rows, found.rows])[first]
-            models, _ = fit_groups(self._rows, np.array([len(first)]), self.center[None], self.rho)
-            self.x = CLEARANCE * models[0]
+        is_new = ~np.isin(found.names, self._names)
+        self._names = np.append(self._names, found.names[is_new])
+        self._rows = np.vstack([self._rows, found.rows[is_new]])
+        if self.is_done:
+            # Often all rows lie on the margin. Those that have been enough so far then stay.
+            nearest = (-self._rows @ self.x).round(6).argsort(kind="stable")[:ROWS_PER_STEP]
+            self._names, self._rows = self._names[nearest], self._rows[nearest]
+        elif not self.is_hopeless:
+            self._fit()
+
+    def _fit(self) -> None:
+        models, _ = fit_groups(self._rows, np.array([len(self._rows)]), self.center[None], self.rho)
+        self.x = CLEARANCE * models[0]

@@ -76,8 +76,7 @@ FROM ({LABELLED_POINTS_SQL}) GROUP BY shard_id
 
 def even_block_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same figures after all points have been dealt into five even shards."""
-    labels = labelled_points(spark, data_dir).select("label")
-    return points.block_stats(points.assign_blocks(labels, 5))
+    return points.block_stats(points.assign_blocks(labelled_points(spark, data_dir), 5))
 
 
 def class_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:

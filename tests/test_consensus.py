@@ -1,5 +1,6 @@
 """Block fits, the consensus update, and whole ADMM runs."""
 
+from collections import Counter
 from math import nan, sqrt
 
 import numpy as np
@@ -10,7 +11,8 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from rankmargin.operators.svm import consensus, groups, large_groups, working_set
+from rankmargin.functions.vectors import vector_literal
+from rankmargin.operators.svm import consensus, groups, large_groups, margin_band, working_set
 from rankmargin.operators.svm.admm import (
     fit_block_svms,
     fit_svm_admm,
@@ -78,6 +80,32 @@ def test_more_large_blocks_take_no_more_passes(spark, monkeypatch):
     assert passes == [2, 2]
 
 
+@pytest.mark.parametrize("rho", [1.0, 3000.0], ids=["few rows with a loss", "many"])
+def test_a_large_block_resumes_from_its_last_search_in_half_the_passes(spark, monkeypatch, rho):
+    monkeypatch.setattr(groups, "NUMBERS_PER_GROUP", 3)
+    monkeypatch.setattr(large_groups, "NUMBERS_PER_PIECE", 3000)
+    monkeypatch.setattr(working_set, "ROWS_PER_STEP", 80)
+    monkeypatch.setattr(margin_band, "BAND_ROWS", 80)
+    features = np.random.default_rng(0).normal(4, 1, (3000, 2))
+    points = points_frame(spark, [(0, row, 1) for row in features.tolist()])
+    passes, save = [], large_groups.checkpoint_with
+
+    def counted(rows, **figures):
+        passes[-1] += 1
+        return save(rows, **figures)
+
+    monkeypatch.setattr(large_groups, "checkpoint_with", counted)
+    with training_blocks(points, 2) as blocks:
+        fitted = blocks.groups
+        for center in ([-1.0, 0.2, -1.0], [-1.01, 0.2, -0.99], [-1.02, 0.21, -0.99]):
+            passes.append(0)
+            centers = fitted[blocks.groups.columns].withColumn("center", vector_literal(center))
+            fitted = blocks.fit(centers, rho).checkpoint()
+            expected = brute_force.fit_svm(np.c_[features, np.ones(3000)], rho, np.array(center))
+            assert fitted.first().x == pytest.approx(expected, abs=1e-5)
+    assert 2 * max(passes[1:]) <= passes[0]
+
+
 def test_many_blocks_are_merged_like_few(spark, built, monkeypatch):
     monkeypatch.setattr(consensus, "REPORTED_NUMBERS", 0)
     result = sweep_rho(labelled_points(spark, built.folder), 16, [1.0], 2)
@@ -207,6 +235,17 @@ def test_dealt_shards_are_even_and_lose_no_point(spark, tables):
     assert list(shards.n_rows) == pytest.approx([len(labels) / 5] * 5, abs=2 * sqrt(len(labels)))
 
 
+def test_a_points_shard_follows_from_its_whole_row(spark, built):
+    points, copies, expected = labelled_points(spark, built.folder), Counter(), []
+    for row in points.drop("shard_id").selectExpr("*", "xxhash64(0L, struct(*)) AS draw").collect():
+        expected.append(((row.draw + copies[row.point_id]) % 5, row.point_id, row.label))
+        copies[row.point_id] += 1
+    assert_same_rows(assign_blocks(points, 5).select("shard_id", "point_id", "label"), expected)
+    positive = Counter(shard for shard, _, label in expected if label == 1)
+    stats = point_sets.even_block_stats(spark, built.folder)
+    assert_same_rows(stats.select("shard_id", "n_positive"), positive.items())
+
+
 def test_losing_the_cached_points_changes_nothing(spark, built):
     expected = brute_force.admm(brute_force.Points(built).blocks(), {}, np.zeros(17), 2)
     with training_blocks(labelled_points(spark, built.folder), 16) as blocks:

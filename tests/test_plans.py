@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import vector_literal
 from rankmargin.operators.svm.admm import training_blocks
-from rankmargin.plans import reduce, sizing, workspace
+from rankmargin.plans import joins, reduce, sizing, workspace
 from rankmargin.plans.concurrency import measured
 from rankmargin.plans.frames import small_frame
 from rankmargin.plans.windows import running_max, running_sum, with_running
@@ -125,3 +125,14 @@ def test_block_fits_shuffle_the_states_but_not_the_points(spark, built, plan_of)
         blocks.fit(centers, 1.0).select(F.count("*")).collect()
         above_the_cache = plan_of(blocks.fit(centers, 1.0)).split("InMemoryTableScan")[0]
     assert "CoGroups" in above_the_cache and "Exchange" not in above_the_cache
+
+
+def test_a_lookup_deals_a_hot_key_to_many_tasks(spark, fine_grained, monkeypatch):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    rows = spark.range(3000).selectExpr("id", "if(id < 2000, 0, id) AS key")
+    table = workspace.checkpoint_counted(rows.where("key < 2900").groupBy("key").count())
+    joined = joins.look_up(rows, table, "key", "count", "id", 2)
+    placed = joined.select("id", "count", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in placed) == [(n, 2000 if n < 2000 else 1) for n in range(2900)]
+    assert np.bincount([row[2] for row in placed]).max() < 900
