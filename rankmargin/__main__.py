@@ -10,11 +10,19 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankmargin.jobs.compaction import compact_files
 from rankmargin.jobs.factorize_files import svd_error, train_dsgd, train_sgd
-from rankmargin.jobs.svm_files import train_svm
+from rankmargin.jobs.svm_files import train_svm, train_svm_directly
 from rankmargin.session import session_builder
 
-JOBS = {"dsgd": train_dsgd, "sgd": train_sgd, "svd": svd_error, "svm": train_svm}
+JOBS = {
+    "compact": compact_files,
+    "dsgd": train_dsgd,
+    "sgd": train_sgd,
+    "svd": svd_error,
+    "svm": train_svm,
+    "svm-direct": train_svm_directly,
+}
 
 
 def build_parser() -> argparse.ArgumentParser:

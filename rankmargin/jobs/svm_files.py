@@ -8,10 +8,16 @@ from rankmargin.operators.svm.admm import fit_svm_admm
 from rankmargin.operators.svm.consensus import AdmmSettings
 from rankmargin.operators.svm.linear_models import decision_boundary, model_table
 from rankmargin.operators.svm.points import assign_blocks
+from rankmargin.operators.svm.training import fit_svm
 from rankmargin.plans.frames import small_frame
 from rankmargin.sources.point_files import commonest_width, load_points
 from rankmargin.sources.tables import write_table
 
+REPORT_SCHEMA = (
+    "n_features int, n_points bigint, n_other_width bigint, n_malformed bigint, "
+    "weights array<double>, bias double, objective double"
+)
+
 
 def train_svm(
     spark: SparkSession,
@@ -36,11 +42,11 @@ def train_svm(
     one-row report.
     """
     settings = AdmmSettings(lam, rho, relaxation, abs_tol, rel_tol, norm)
-    n_features = n_features or commonest_width(spark, input_folder)
+    n_features = n_features or _required_width(spark, input_folder)
     points = load_points(spark, input_folder, f"{output}/points", n_features=n_features).accepted
     n_points, n_positive = points.selectExpr("count(*)", "count_if(label = 1)").first()
     if not n_points:
-        found = commonest_width(spark, input_folder)
+        found = _required_width(spark, input_folder)
         raise ValueError(f"No line in {input_folder} has {n_features} features; most have {found}")
     sliced = assign_blocks(points, slices)
     fit = fit_svm_admm(sliced, n_features, settings, max_iterations, balance_rho, output)
@@ -56,3 +62,35 @@ def train_svm(
         "n_points bigint, n_positive bigint, weights array<double>, bias double, "
         "objective double, n_blocks int, iterations int, converged boolean",
     )
+
+
+def train_svm_directly(
+    spark: SparkSession,
+    input_folder: str,
+    output: str,
+    *,
+    lam: float = 1.0,
+    tolerance: float = 0.005,
+) -> DataFrame:
+    """Trains a linear SVM on point files of any width, to a proven accuracy; writes the model.
+
+    The features are as many as most well-formed lines have. All other lines are quarantined under
+    ``<output>/points``, and the ``report`` accounts for each. The objective is within the share
+    ``tolerance`` of its minimum. Without a well-formed line there is no model and no report row.
+    """
+    n_features, report = commonest_width(spark, input_folder), []
+    lines = load_points(spark, input_folder, f"{output}/points", n_features=n_features)
+    if n_features:
+        solution, n_points = fit_svm(lines.accepted, n_features, lam, tolerance)
+        write_table(model_table(spark, solution.x), f"{output}/model")
+        tests = "count_if(reason = 'wrong_width')", "count_if(reason != 'wrong_width')"
+        counts = n_points, *lines.quarantined.selectExpr(*tests).first()
+        report.append((n_features, *counts, solution.x[:-1], solution.x[-1], solution.objective))
+    return write_table(small_frame(spark, report, REPORT_SCHEMA), f"{output}/report")
+
+
+def _required_width(spark: SparkSession, input_folder: str) -> int:
+    width = commonest_width(spark, input_folder)
+    if width is None:
+        raise ValueError(f"There are no points in {input_folder}")
+    return width

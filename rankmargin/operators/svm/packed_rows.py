@@ -19,6 +19,7 @@ from rankmargin.plans.sizing import task_count
 from rankmargin.plans.workspace import cached, checkpoint_with
 
 ROWS_PER_CHUNK = 2048
+NUMBERS_PER_CHUNK = 2**18
 NUMBERS_PER_TASK = 16_000_000
 
 
@@ -78,12 +79,13 @@ def packed_points(
 
 def in_chunks(tagged: DataFrame, width: int) -> DataFrame:
     """Packs ``a`` into ``numbers``, for a few thousand rows that share a ``tag`` and all else."""
+    most_rows = max(1, min(ROWS_PER_CHUNK, NUMBERS_PER_CHUNK // width))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by("tag")
             tags, rows = to_vector(batch["tag"]), to_matrix(batch["a"], width)
-            starts = np.union1d(runs(tags)[0], np.arange(0, len(tags), ROWS_PER_CHUNK))
+            starts = np.union1d(runs(tags)[0], np.arange(0, len(tags), most_rows))
             numbers = pa.array([chunk.tobytes() for chunk in np.split(rows, starts[1:])])
             yield batch.drop_columns("a").take(starts).append_column("numbers", numbers)
 

@@ -22,12 +22,15 @@ from rankmargin.operators.svm.linear_models import PREDICTION, score
 from rankmargin.operators.svm.newton import Problem, Solution, solve
 from rankmargin.operators.svm.packed_rows import Chunk, PackedRows, packed_points
 from rankmargin.operators.svm.points import signed_design
+from rankmargin.operators.svm.wide import solve_wide
 from rankmargin.plans.frames import aggregate_joined, in_pages, small_frame
 from rankmargin.plans.sizing import broadcast_if_small
 from rankmargin.plans.workspace import checkpoint, checkpoint_counted
 
 TOLERANCE = 1e-3
 CLASSES_AT_ONCE = 256
+# Beyond this, a square matrix per pass costs more than the passes that it saves.
+MOST_NEWTON_FEATURES = 1000
 _MODEL = "weights array<double>, bias double, objective double"
 
 
@@ -36,6 +39,8 @@ def fit_svm(
 ) -> tuple[Solution, int]:
     """The model for all points, and their number."""
     with packed_points(points, n_features) as rows:
+        if n_features > MOST_NEWTON_FEATURES:
+            return solve_wide(rows, lam, tolerance), rows.count
         return solve(rows, [Problem.standard(rows.width, lam)], tolerance)[0], rows.count
 
 

@@ -1,15 +1,17 @@
-"""Linear SVMs trained directly on the labelled points and on the embeddings."""
+"""Linear SVMs trained directly on the labelled points, the embeddings and the rating model."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmargin.functions.vectors import is_vector
-from rankmargin.operators.svm import training
+from rankmargin.functions.vectors import is_vector, vector_literal
+from rankmargin.operators.factorization.ratings import observed_cells, split_by_load_date
+from rankmargin.operators.svm import preferences, training
 from rankmargin.operators.svm.linear_models import classify, model_table
 from rankmargin.plans.workspace import new_folder
-from rankmargin.queries.inputs import labelled_points
+from rankmargin.queries.factorization import HOLDOUT_FROM
+from rankmargin.queries.inputs import RATING_LOG_SQL, labelled_points, rating_log, stored_model
 from rankmargin.sources.tables import EMBEDDING_FEATURES, POINT_FEATURES, read_table, write_table
 
 
@@ -59,3 +61,29 @@ def svm_gradient_descent(
     theta, trace = training.subgradient_descent(points, POINT_FEATURES, 30)
     write_table(model_table(spark, theta), output or new_folder(spark, "svm-model"))
     return trace
+
+
+def svm_on_rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An SVM that tells liked items from the stored vectors, against their dot product."""
+    model, ratings = stored_model(spark, data_dir), observed_cells(rating_log(spark, data_dir))
+    train, test = split_by_load_date(ratings, HOLDOUT_FROM)
+    fit, n_train = training.fit_svm(preferences.preference_points(train, model), 3 * model.rank)
+    return preferences.compare_with_dot_product(test, model, fit.x).select(
+        F.lit(n_train).cast("bigint").alias("n_train"),
+        "n_test",
+        vector_literal(fit.x[:-1]).alias("weights"),
+        F.lit(float(fit.x[-1])).alias("bias"),
+        F.lit(float(fit.objective)).alias("objective"),
+        "n_correct",
+        "n_correct_dot",
+    )
+
+
+PREFERENCE_POINTS_SQL = f"""
+SELECT p.factors || q.factors || [p.factors[i] * q.factors[i] FOR i IN range(1, 21)] AS features,
+    if(rating >= 4, 1, -1) AS label,
+    loaded_at < '{HOLDOUT_FROM}' AS trains,
+    if(list_dot_product(p.factors, q.factors) >= 3.5, 1, -1) AS by_dot_product
+FROM ({RATING_LOG_SQL}) JOIN item_factors p USING (item_id) JOIN user_factors q USING (user_id)
+WHERE rating != 0
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,23 +47,30 @@ def read_labeled_points(spark: SparkSession, path: str, sep: str = " ") -> DataF
     return checked.select(F.xxhash64("line").alias("point_id"), "features", "label")
 
 
-def commonest_width(spark: SparkSession, path: str, sep: str = " ") -> int:
-    """The number of features that most well-formed lines have; on a tie, the smaller."""
+def commonest_width(spark: SparkSession, path: str, sep: str = " ") -> int | None:
+    """The number of features that most well-formed lines have, the smaller on a tie, or None."""
     points = parse_point_lines(read_lines(spark, path), sep).where("reason IS NULL")
-    width = points.select(F.mode(F.size("features"), deterministic=True)).first()[0]
-    if width is None:
-        raise ValueError(f"There are no points in {path}")
-    return width
+    return points.select(F.mode(F.size("features"), deterministic=True)).first()[0]
 
 
 def load_points(
     spark: SparkSession, path: str, output: str, sep: str = " ", n_features: int | None = None
 ) -> Screened:
-    """Writes the files' points as a typed table, and malformed lines with a reason beside it."""
+    """Writes the files' points as a typed table, and malformed lines with a reason beside it.
+
+    Such a line has a ``width_found``, which is its fields before the last, and the
+    ``width_expected``, which is ``n_features``.
+    """
     parsed = parse_point_lines(read_lines(spark, path), sep, n_features)
-    stored = {"line": F.expr("nvl2(reason, line, NULL)"), "n_features": F.array_size("features")}
+    quarantined = {
+        "line": F.col("line"),
+        "width_found": F.array_size(F.split("line", re.escape(sep))) - 1,
+        "width_expected": F.lit(n_features).cast("int"),
+    }
+    stored = {name: F.when(F.isnotnull("reason"), value) for name, value in quarantined.items()}
+    stored["n_features"] = F.array_size("features")
     tables = write_screened(parsed.withColumns(stored), output)
     return Screened(
         tables.accepted.select("features", "n_features", "label"),
-        tables.quarantined.select("file_name", "line", "reason"),
+        tables.quarantined.select("file_name", "line", "reason", "width_found", "width_expected"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from rankmargin.__main__ import build_parser, main
 from rankmargin.jobs.factorize_files import svd_error, train_dsgd, train_sgd
-from rankmargin.jobs.svm_files import train_svm
+from rankmargin.jobs.svm_files import train_svm, train_svm_directly
 from rankmargin.operators.factorization.factors import FactorModel
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, vectors_of
@@ -77,6 +77,36 @@ def test_svm_takes_its_width_from_the_files_or_names_it(spark, tmp_path):
         train_svm(spark, files, f"{tmp_path}/b", n_features=2)
 
 
+@pytest.mark.parametrize("width", [1, 7, 3000])
+def test_direct_training_takes_any_width_and_accounts_for_every_line(spark, tmp_path, width):
+    random = np.random.default_rng(width)
+    features, labels = random.standard_normal((30, width)), random.choice([-1, 1], 30)
+    good = [" ".join(map(str, [*row, label])) for row, label in zip(features, labels)]
+    # As many lines are one feature wider, and lose the tie.
+    wider, malformed = [f"0 {line}" for line in good], ["", "x1 x2 label", f"{good[0]}0"]
+    files = text_folder(tmp_path / "in", [*wider, *malformed, *good])
+
+    (report,) = train_svm_directly(spark, files, str(tmp_path)).collect()
+
+    assert report[:4] == (width, 30, 30, 3)
+    signed, theta = labels[:, None] * np.c_[features, np.ones(30)], [*report.weights, report.bias]
+    assert report.objective == pytest.approx(brute_force.svm_objective(signed, np.array(theta)))
+    in_span = np.linalg.qr(signed.T).R.T
+    best = brute_force.svm_objective(in_span, brute_force.fit_svm(in_span))
+    assert report.objective <= 1.01 * best
+    assert spark.read.parquet(f"{tmp_path}/model").first().weights == report.weights
+    set_aside = spark.read.parquet(f"{tmp_path}/points/outcome=quarantined")
+    found = [("blank", 0), ("not_numbers", 2), ("bad_label", width), ("wrong_width", width + 1)]
+    reasons = set_aside.select("reason", "width_found", "width_expected").distinct()
+    assert_same_rows(reasons, [(*row, width) for row in found])
+
+
+def test_files_without_a_good_line_give_a_quarantine_and_no_report(spark, tmp_path):
+    main(["svm-direct", text_folder(tmp_path / "in", ["header", ""]), str(tmp_path)], spark)
+    assert spark.read.parquet(f"{tmp_path}/report").collect() == []
+    assert spark.read.parquet(f"{tmp_path}/points/outcome=quarantined").count() == 2
+
+
 def test_the_readme_example_runs(spark, tmp_path, monkeypatch, capsys):
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     example = re.search(r"## As a library\s+```python\n(.*?)```", readme, re.DOTALL)[1]

@@ -9,7 +9,7 @@ import pytest
 from rankmargin.operators.svm import calibration, groups, linear_models, training
 from rankmargin.plans import sizing
 from rankmargin.queries import svm_evaluation, svm_fitting
-from rankmargin.queries.inputs import SCORABLE_POINTS_SQL, is_vector_sql
+from rankmargin.queries.inputs import SCORABLE_POINTS_SQL, is_vector_sql, labelled_points
 from tests.support.brute_force import Points, fit_svm, svm_objective
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.frames import points_frame
@@ -154,3 +154,28 @@ def test_evaluation_in_many_ranges_without_broadcast_models(
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(linear_models, "MODELS_IN_SCHEDULE", 0)
     assert_matches_sql(query(spark, built.folder), built, sql)
+
+
+def test_the_wide_solver_reaches_the_minimum_of_overlapping_classes(spark, built, monkeypatch):
+    monkeypatch.setattr(training, "MOST_NEWTON_FEATURES", 0)
+    signed = Points(built).signed
+    solution, _ = training.fit_svm(labelled_points(spark, built.folder), 16, 0.1, tolerance=0.005)
+    best = svm_objective(signed, fit_svm(signed, 10), 10)
+    assert solution.objective == pytest.approx(svm_objective(signed, solution.x, 10))
+    assert 0.995 * solution.objective <= solution.objective - solution.gap <= best
+
+
+def test_an_svm_on_the_rating_models_vectors(spark, tables):
+    points = tables.frame(svm_fitting.PREFERENCE_POINTS_SQL)
+    extended = np.c_[np.stack(points.features), np.ones(len(points))]
+    labels, trains = points.label.to_numpy(), points.trains.to_numpy()
+    (row,) = svm_fitting.svm_on_rating_factors(spark, tables.folder).collect()
+    theta = near_optimal(row, (labels[:, None] * extended)[trains])
+    assert (row.n_train, row.n_test) == (trains.sum(), (~trains).sum())
+    assert row.n_correct == ((extended @ theta >= 0) == (labels == 1))[~trains].sum()
+    assert row.n_correct_dot == (points.by_dot_product == labels)[~trains].sum()
+
+
+def test_without_ratings_that_svm_is_all_zeros(spark, empty):
+    result = svm_fitting.svm_on_rating_factors(spark, empty.folder)
+    assert_same_rows(result, [(0, 0, [0.0] * 60, 0.0, 0.0, 0, 0)])
