@@ -1,7 +1,9 @@
-"""A pair of Bloom filters that tells hashes seen at least twice from hashes seen once.
+"""A pair of sharded Bloom filters that tells hashes seen at least twice from hashes seen once.
 
-All bits of a hash lie in one 64-bit word. Tasks fill filters of their own and send the words that
-are not zero to the shard that merges them, so neither a task nor a shard holds a whole filter.
+All bits of a hash lie in one 64-bit word, one in each quarter. A part of a corpus sets few of a
+large filter's bits, so its filters travel in sparse form, as *marks*: a word's number and four bit
+places. A shard merges all parts' filters, and sends each part the little of the twice-seen filter
+that concerns it. So no task holds a whole filter, and what comes back grows only with the repeats.
 """
 
 from __future__ import annotations
@@ -14,17 +16,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rankmargin.kernels.arrays import runs, to_vector
+from rankmargin.kernels.arrays import runs
 from rankmargin.llm.corpus import Batches, map_batches
+from rankmargin.llm.ragged import Ragged
 from rankmargin.llm.words import mix
 
-PART_SCHEMA = "shard int, word array<int>, once array<bigint>, twice array<bigint>"
+PART_SCHEMA = "shard int, part bigint, marks binary"
 
 # With these, about one in two hundred of the hashes seen once is taken for a repeat.
 BITS_PER_HASH = 16
 PROBES = 4
+PLACE_BITS = 4 * PROBES
 
-SHARD_WORDS = 2**22
+SHARD_WORDS = 2**20
+MARKS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -38,46 +43,45 @@ class FilterShape:
         shards = max(fewest_shards, ceil(words / SHARD_WORDS))
         return cls(shards, ceil(words / shards))
 
-    @property
-    def words(self) -> int:
-        return self.shards * self.shard_words
+    def marks(self, hashes: np.ndarray) -> np.ndarray:
+        words = hashes % (self.shards * self.shard_words)
+        return ((words << PLACE_BITS) | (mix(hashes) >> (64 - PLACE_BITS))).view(np.int64)
 
-    def locate(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The word of each hash, and its bits there."""
-        draws, bits = mix(hashes), np.zeros(len(hashes), np.uint64)
-        for probe in range(PROBES):
-            bits |= np.uint64(1) << ((draws >> np.uint64(6 * probe)) & np.uint64(63))
-        return (hashes % np.uint64(self.words)).astype(np.int64), bits.view(np.int64)
+    def filters_of(self, part: int, hashes: np.ndarray) -> dict:
+        """A row of ``PART_SCHEMA`` per shard. A mark of the twice-seen filter is listed twice."""
+        marks, counts = np.unique(self.marks(hashes), return_counts=True)
+        marks = marks.repeat(np.minimum(counts, 2))
+        shard = (marks >> PLACE_BITS) // self.shard_words
+        starts, sizes = runs(shard)
+        by_shard = Ragged.from_sizes(marks, sizes).to_binary()
+        return {"shard": shard[starts], "part": np.full(len(starts), part), "marks": by_shard}
 
-    def parts(self, hashes: np.ndarray) -> dict:
-        """Both filters of these hashes, as one row of ``PART_SCHEMA`` per shard."""
-        word, bits = self.locate(hashes)
-        word, once, twice = _merged(word, bits, np.zeros_like(bits))
-        shard, within = np.divmod(word, self.shard_words)
-        starts, _ = runs(shard)
-        offsets = np.append(starts, len(word)).astype(np.int32)
-        columns = {"word": within.astype(np.int32), "once": once, "twice": twice}
-        lists = {name: pa.ListArray.from_arrays(offsets, part) for name, part in columns.items()}
-        return {"shard": shard[starts], **lists}
 
+def twice_seen(filters: DataFrame, shape: FilterShape) -> DataFrame:
+    """Rows of a ``part`` and, as ``numbers``, those of its marks that the merged filter holds."""
 
-def twice_seen(parts: DataFrame, shape: FilterShape) -> DataFrame:
-    """Merges the tasks' filters, and returns the second one's non-zero ``twice`` per ``word``."""
+    def located(marks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for some in np.array_split(marks, 1 + len(marks) // MARKS_AT_ONCE):
+            places = (16 * probe + ((some >> (4 * probe)) & 15) for probe in range(PROBES))
+            yield (some >> PLACE_BITS) % shape.shard_words, sum(1 << place for place in places)
 
     def merge_shard(batches: Batches) -> Iterator[dict]:
+        received = [(rows["part"], Ragged.from_binary(rows["marks"], np.int64)) for rows in batches]
         once, twice = np.zeros((2, shape.shard_words), np.int64)
-        first_word = 0
-        for batch in batches:
-            first_word = batch["shard"][0].as_py() * shape.shard_words
-            columns = (to_vector(batch[name].flatten()) for name in ("word", "once", "twice"))
-            word, new_once, new_twice = _merged(*columns)
-            twice[word] |= new_twice | (once[word] & new_once)
-            once[word] |= new_once
-        filled = np.flatnonzero(twice)
-        yield {"word": first_word + filled, "twice": twice[filled]}
-
-    by_shard = parts.repartitionById(shape.shards, "shard")
-    return map_batches(by_shard, merge_shard, "word bigint, twice bigint")
+        for _, marks in received:
+            for word, bits in located(marks.values):
+                word, new_once, new_twice = _merged(word, bits, np.zeros_like(bits))
+                twice[word] |= new_twice | (once[word] & new_once)
+                once[word] |= new_once
+        for parts, marks in received:
+            is_held = np.hstack([twice[at] & bits == bits for at, bits in located(marks.values)])
+            offsets = np.append(0, is_held.cumsum())[marks.bounds].astype(np.int32)
+            held = pa.ListArray.from_arrays(offsets, marks.values[is_held])
+            yield {"part": parts, "numbers": held}
+
+    by_shard = filters.repartitionById(shape.shards, "shard")
+    excerpts = map_batches(by_shard, merge_shard, "part bigint, numbers array<bigint>")
+    return excerpts.where("size(numbers) > 0")
 
 
 def _merged(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> tuple[np.ndarray, ...]:

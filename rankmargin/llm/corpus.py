@@ -111,7 +111,7 @@ def in_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cuts batches into runs of whole rows that exceed ``most_bytes`` by one row at most."""
     for batch in batches:
-        sizes = to_vector(pc.binary_length(batch[column])).astype(np.int64) + 1
+        sizes = to_vector(pc.binary_length(batch[column]).fill_null(0)).astype(np.int64) + 1
         for start, count in zip(*runs((np.cumsum(sizes) - sizes) // most_bytes)):
             yield batch.slice(start, count)
 

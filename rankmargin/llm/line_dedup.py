@@ -2,47 +2,51 @@
 
 Two Bloom filters sort out the lines that occur in one document only, which are most. The others are
 shuffled with their text, so a false alarm of the filters never costs a line.
+
+The documents themselves are never shuffled, at any size. They are pinned in parts, and each part is
+sent first its excerpt of the twice-seen filter, and then the numbers of the lines that it loses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import chain
-from uuid import uuid4
+from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from rankmargin.kernels.arrays import to_vector
+from rankmargin.kernels.arrays import find, runs, to_vector
 from rankmargin.llm.bloom import PART_SCHEMA, FilterShape, twice_seen
 from rankmargin.llm.corpus import Batches, in_slices, map_batches
-from rankmargin.llm.words import first_places, places_within
+from rankmargin.llm.layout import PinnedRows, part_of
+from rankmargin.llm.words import places_within
 from rankmargin.plans.frames import aggregate_joined
-from rankmargin.plans.sizing import broadcast_if_small, task_count
+from rankmargin.plans.joins import look_up
+from rankmargin.plans.sizing import Counted, task_count
 from rankmargin.plans.workspace import checkpoint, checkpoint_with
 
-# The largest filter that is sent to every executor, in 64-bit words.
-BROADCAST_WORDS = 2**22
-
 # Hashes that a task gathers before it sends its filters on.
-HASHES_PER_PART = 2**21
+HASHES_AT_ONCE = 2**21
 
 # A document is an id together with a text. No part of this key is null.
 DOCUMENT = (
-    "named_struct('unnamed', doc_id IS NULL, 'id', coalesce(bigint(doc_id), 0), "
-    "'text', xxhash64(coalesce(text, '')))"
+    "named_struct('unnamed', doc_id IS NULL, 'id', coalesce(doc_id, 0), "
+    "'text', xxhash64(coalesce(text, X'')))"
 )
-LINE_COUNT = "size(split(coalesce(string(text), ''), '\\n'))"
+# A line's place in its part is its row there, followed by this many bits for its number.
+NUMBER_BITS = 32
 
 
 class _Lines:
     """The lines of some texts: each one's key, its hash, its text's row and its number there."""
 
     def __init__(self, texts: pa.Array, min_chars: int):
-        split = [text.lower().split(b"\n") for text in to_vector(texts)]
+        split = [text.lower().split(b"\n") for text in to_vector(texts.fill_null(b""))]
         self.counts = np.array([len(lines) for lines in split])
         self.keys = list(map(bytes.strip, chain.from_iterable(split)))
         self.hashes = np.fromiter(map(xxh3_64_intdigest, self.keys), np.uint64)
@@ -60,7 +64,11 @@ class _Lines:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_first: bool = False
+    docs: DataFrame,
+    min_docs: int = 10,
+    min_chars: int = 1,
+    keep_first: bool = False,
+    counters: bool = False,
 ) -> DataFrame:
     """The documents without the lines whose key is found in at least ``min_docs`` of them.
 
@@ -68,120 +76,113 @@ def drop_repeated_lines(
     and with A to Z in lower case; keys under ``min_chars`` code points are left alone. With
     ``keep_first``, a key's first line in the document with the smallest id stays.
 
-    Every row is returned with all its columns, ``text`` rewritten, and ``n_lines`` and
-    ``n_dropped`` added or replaced. A null text is one empty line, and stays null. Rows equal in id
-    and text count as one document and are treated alike; a null id comes after all others.
+    Every row is returned with all its columns and ``text`` rewritten, so an empty table stays
+    empty. ``counters`` adds or replaces ``n_lines`` and ``n_dropped``. A null text is one empty
+    line, and stays null; a long one must fit a worker a few times. Rows equal in id and text count
+    as one document and are treated alike, and a null id comes after all others.
     """
     if min_docs < 2:
         raise ValueError("min_docs must be at least 2")
-    texts = docs.selectExpr(f"{DOCUMENT} AS doc", "binary(coalesce(text, '')) AS text")
-    suspects = checkpoint(_suspected_lines(texts, min_chars))
-    dropped = _confirmed_lines(suspects, min_docs, keep_first)
-
-    key, gone = (f"{name}_{uuid4().hex}" for name in dropped.columns)
-    # The outer lambda only gives the split a name, so that it is not repeated for every line.
-    kept = (
-        "transform(array(split(text, '\\n')), lines -> array_join(transform("
-        f"array_except(sequence(0, size(lines) - 1), {gone}), number -> lines[number]), '\\n'))[0]"
-    )
-    rewritten = {
-        "text": F.expr(f"nvl2({gone}, {kept}, text)"),
-        "n_lines": F.expr(f"bigint({LINE_COUNT})"),
-        "n_dropped": F.expr(f"bigint(nvl2({gone}, size({gone}), 0))"),
-    }
-    marked = docs.join(dropped.toDF(key, gone), F.expr(f"{DOCUMENT} = {key}"), "left")
-    return marked.withColumns(rewritten).drop(key, gone)
-
-
-def _suspected_lines(texts: DataFrame, min_chars: int) -> DataFrame:
-    """``doc``, line ``number`` and ``key`` of each line that the twice-seen filter holds."""
-    spark = texts.sparkSession
-    line_count = texts.selectExpr(f"coalesce(sum({LINE_COUNT}), 0)").first()[0]
-    shape = FilterShape.for_hashes(line_count, task_count(spark, line_count, HASHES_PER_PART * 8))
+    names = [f"column_{number}" for number in range(len(docs.columns))]
+    both = docs.select("*", F.expr("bigint(doc_id)"), F.expr("binary(string(text))"))
+    text_at = [name.lower() for name in docs.columns].index("text")
+    pinned = PinnedRows(both.toDF(*names, "doc_id", "text").drop(names[text_at]))
+
+    suspects = checkpoint(_suspected_lines(pinned, min_chars))
+    rewritten = _rewritten(pinned.with_mail(_confirmed_lines(suspects, min_docs, keep_first)))
+    names[text_at] = "string(text)"
+    columns = list(zip(names, docs.columns))
+    if counters:
+        added = ["n_lines", "n_dropped"]
+        columns = [pair for pair in columns if pair[1].lower() not in added] + [*zip(added, added)]
+    return rewritten.select(*(F.expr(value).alias(name) for value, name in columns))
+
+
+def _suspected_lines(pinned: PinnedRows, min_chars: int) -> DataFrame:
+    """``address``, ``doc``, ``number`` and ``key`` of each line in the twice-seen filter."""
+    texts = pinned.rows.select("address", "text")
+    breaks = "length(text) - octet_length(replace(string(text), '\\n'))"
+    count = texts.selectExpr(f"count(*) + coalesce(sum({breaks}), 0)").first()[0]
+    shape = FilterShape.for_hashes(count, task_count(texts.sparkSession, count, 2 * HASHES_AT_ONCE))
 
     def fill_filters(batches: Batches) -> Iterator[dict]:
-        gathered: list[np.ndarray] = []
-        for batch in in_slices(batches):
-            gathered.append(_Lines(batch["text"], min_chars).hashes_once_per_text())
-            if sum(map(len, gathered)) >= HASHES_PER_PART:
-                yield shape.parts(np.concatenate(gathered))
-                gathered = []
-        if gathered:
-            yield shape.parts(np.concatenate(gathered))
-
-    twice = twice_seen(map_batches(texts.select("text"), fill_filters, PART_SCHEMA), shape)
-    probe = _probe_in_tasks if shape.words <= BROADCAST_WORDS else _probe_by_join
-    return probe(texts, twice, shape, min_chars)
-
-
-def _probe_in_tasks(
-    texts: DataFrame, twice: DataFrame, shape: FilterShape, min_chars: int
-) -> DataFrame:
-    filled, bits = twice.toArrow(), np.zeros(shape.words, np.int64)
-    bits[to_vector(filled["word"])] = to_vector(filled["twice"])
-    shared = texts.sparkSession.sparkContext.broadcast(bits)
+        for part, slices in groupby(_in_parts(batches), itemgetter(0)):
+            gathered: list[np.ndarray] = []
+            for _, batch in slices:
+                if sum(map(len, gathered)) >= HASHES_AT_ONCE:
+                    yield shape.filters_of(part, np.concatenate(gathered))
+                    gathered = []
+                gathered.append(_Lines(batch["text"], min_chars).hashes_once_per_text())
+            yield shape.filters_of(part, np.concatenate(gathered))
 
-    def suspected(_: pa.RecordBatch, lines: _Lines) -> np.ndarray:
-        word, wanted = shape.locate(lines.hashes[lines.long_enough])
-        return lines.long_enough[(shared.value[word] & wanted) == wanted]
-
-    return _chosen_lines(texts, suspected, min_chars)
-
-
-def _probe_by_join(
-    texts: DataFrame, twice: DataFrame, shape: FilterShape, min_chars: int
-) -> DataFrame:
-    """For a filter too large to broadcast: the lines' bits go to it, without their text."""
-
-    def list_probes(batches: Batches) -> Iterator[dict]:
-        for batch in in_slices(batches):
-            lines = _Lines(batch["text"], min_chars)
-            word, wanted = shape.locate(lines.hashes[lines.long_enough])
-            yield {**_whereabouts(batch, lines, lines.long_enough), "word": word, "wanted": wanted}
-
-    def suspected(batch: pa.RecordBatch, lines: _Lines) -> np.ndarray:
-        first_line = np.repeat(first_places(lines.counts), batch["numbers"].value_lengths())
-        return first_line + to_vector(batch["numbers"].flatten())
-
-    probes = map_batches(texts, list_probes, f"{_line_schema(texts)}, word bigint, wanted bigint")
-    hits = probes.join(twice, "word").where("twice & wanted = wanted")
-    numbers = hits.groupBy("doc").agg(F.collect_set("number").alias("numbers"))
-    return _chosen_lines(texts.join(numbers, "doc"), suspected, min_chars)
-
-
-def _chosen_lines(
-    texts: DataFrame, choose: Callable[[pa.RecordBatch, _Lines], np.ndarray], min_chars: int
-) -> DataFrame:
     def list_suspects(batches: Batches) -> Iterator[dict]:
-        for batch in in_slices(batches):
+        for batch, twice in _with_own_mail(batches):
             lines = _Lines(batch["text"], min_chars)
-            chosen = choose(batch, lines)
-            yield {**_whereabouts(batch, lines, chosen), "key": [lines.keys[i] for i in chosen]}
-
-    return map_batches(texts, list_suspects, f"{_line_schema(texts)}, key binary")
+            chosen = lines.long_enough[find(twice, shape.marks(lines.hashes[lines.long_enough]))[1]]
+            owners = {name: batch[name].take(lines.row[chosen]) for name in ("address", "doc")}
+            yield owners | {"number": lines.number[chosen], "key": [lines.keys[i] for i in chosen]}
 
-
-def _line_schema(texts: DataFrame) -> str:
-    return f"doc {texts.schema['doc'].dataType.simpleString()}, number int"
-
-
-def _whereabouts(batch: pa.RecordBatch, lines: _Lines, chosen: np.ndarray) -> dict:
-    return {"doc": batch["doc"].take(lines.row[chosen]), "number": lines.number[chosen]}
+    excerpts = twice_seen(map_batches(texts, fill_filters, PART_SCHEMA), shape)
+    probing = pinned.with_mail(excerpts).selectExpr("address", f"{DOCUMENT} doc", "text", "mail")
+    doc_type = probing.schema["doc"].dataType.simpleString()
+    schema = f"address bigint, doc {doc_type}, number int, key binary"
+    return map_batches(probing, list_suspects, schema)
 
 
 def _confirmed_lines(suspects: DataFrame, min_docs: int, keep_first: bool) -> DataFrame:
-    """For each ``doc`` that loses lines, their numbers in ``dropped``."""
-    repeated = aggregate_joined(
-        suspects.groupBy("key", "doc").agg(F.min("number").alias("number")),
+    """For each line that goes, its ``part`` and, as ``numbers``, its place there."""
+    keys = aggregate_joined(
+        suspects.groupBy("key", "doc").agg(F.min("number").alias("number"), F.expr("count(*) n")),
         ["key"],
         F.count("*").alias("n_docs"),
+        F.sum("n").alias("n_lines"),
         F.min(F.struct("doc", "number")).alias("first"),
     )
-    lines = suspects.join(repeated.where(F.col("n_docs") >= min_docs), "key")
+    repeated, figures = checkpoint_with(
+        keys.where(F.col("n_docs") >= min_docs),
+        keys=F.count("*"),
+        numbers=F.expr("10 + coalesce(ceil(avg(length(key)) / 8), 0)"),
+    )
+    table = Counted(repeated, figures["keys"])
+    lines = look_up(suspects, table, "key", "n_lines", "address, number", figures["numbers"])
     if keep_first:
         lines = lines.where(F.struct("doc", "number") != F.col("first"))
-    dropped, totals = checkpoint_with(
-        lines.groupBy("doc").agg(F.collect_set("number").alias("dropped")),
-        lines=F.expr("coalesce(sum(size(dropped)), 0)"),
-    )
-    return broadcast_if_small(dropped, totals["lines"], 4)
+    place = f"array(shiftleft(address - part, {NUMBER_BITS}) + number) AS numbers"
+    return lines.withColumn("part", part_of(F.col("address"))).selectExpr("part", place)
+
+
+def _rewritten(rows: DataFrame) -> DataFrame:
+    """The rows without the lines that their mail lists, and with both counters."""
+
+    def rewrite(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch, places in _with_own_mail(batches):
+            address, texts = to_vector(batch["address"]), batch["text"].to_pylist()
+            own = address - part_of(address)
+            starts, stops = places.searchsorted([own << NUMBER_BITS, (own + 1) << NUMBER_BITS])
+            for row in np.flatnonzero((stops > starts) & to_vector(batch["text"].is_valid())):
+                gone = set((places[starts[row] : stops[row]] % 2**NUMBER_BITS).tolist())
+                lines = enumerate(texts[row].split(b"\n"))
+                texts[row] = b"\n".join(line for number, line in lines if number not in gone)
+            breaks = pc.count_substring(batch["text"], "\n").fill_null(0).cast(pa.int64())
+            yield (
+                batch.drop_columns(["text", "mail"])
+                .append_column("text", pa.array(texts, batch["text"].type))
+                .append_column("n_lines", pc.add(breaks, 1))
+                .append_column("n_dropped", pa.array(stops - starts))
+            )
+
+    result = rows.selectExpr("* EXCEPT (text, mail)", "text", "0L AS n_lines", "0L AS n_dropped")
+    return rows.mapInArrow(rewrite, result.schema)
+
+
+def _in_parts(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in in_slices(batches):
+        parts = part_of(to_vector(batch["address"]))
+        yield from ((parts[start], batch.slice(start, size)) for start, size in zip(*runs(parts)))
+
+
+def _with_own_mail(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for part, batch in _in_parts(batches):
+        if batch["address"][0].as_py() == part:
+            mail = np.sort(to_vector(batch["mail"][0].values))
+        yield batch, mail

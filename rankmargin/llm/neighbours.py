@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil, log2
 
 import numpy as np
@@ -23,14 +24,21 @@ from rankmargin.llm.projected_search import (
     Space,
     best_per_query,
     box_distances,
+    cheapest_space,
     chi_square_quantile,
     search_cell,
 )
 from rankmargin.llm.words import spans
+from rankmargin.plans.frames import fail_on
 from rankmargin.plans.sizing import broadcast_if_small
 from rankmargin.plans.workspace import checkpoint, checkpoint_with
 
 METRICS = ("inner_product", "cosine", "euclidean")
+CONFIDENCE = 0.95
+
+# The numbers of projections to choose from, and the size of the sample that they are tried on.
+PROJECTIONS = 6, 8, 12, 16, 24, 32
+TRIAL_NUMBERS = 2**18
 
 # Queries that search a cell together, and pairs of a query and a region weighed at once.
 TILE_QUERIES = 2048
@@ -68,37 +76,61 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
+def find_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 20, metric: str = "inner_product"
+) -> DataFrame:
+    """The ``nearest_neighbours`` of every usable query among the usable vectors of its length.
+
+    Each length that the queries have gets an index, and its own few jobs.
+    """
+    widths = usable_vectors(queries).selectExpr("sort_array(collect_set(size(vector)))").first()[0]
+    found = []
+    for width in widths or [1]:
+        own = [rows.where(F.array_size("embedding") == width) for rows in (vectors, queries)]
+        found.append(nearest_neighbours(build_index(own[0], metric), own[1], k))
+    return reduce(DataFrame.union, found)
+
+
 def build_index(
     vectors: DataFrame,
     metric: str = "inner_product",
-    projections: int = 12,
+    projections: int | None = None,
     cell_rows: int = 8192,
     sample_rows: int = 2**17,
     seed: int = 0,
 ) -> VectorIndex:
-    """Indexes every usable row of ``vec_id`` and ``embedding`` that has the most common length.
+    """Indexes every usable row of ``vec_id`` and ``embedding``; they must have one length.
 
-    Only the tree's upper levels are fitted on a sample, of up to about ``sample_rows`` projections.
+    The tree's upper levels are fitted on up to about ``sample_rows`` projections. Unless it is
+    given, the number of ``projections`` is chosen on a sample of about ``TRIAL_NUMBERS`` values.
     """
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
-    usable = checkpoint(usable_vectors(vectors))
     squared_norm = "aggregate(vector, 0D, (total, v) -> total + v * v)"
-    lengths = usable.groupBy(F.size("vector").alias("width")).agg(
-        F.count("*").alias("count"), F.expr(f"sqrt(max({squared_norm}))")
-    )
-    width, count, longest = lengths.orderBy(F.desc("count"), "width").first() or (1, 0, 1.0)
-    usable = usable.where(F.size("vector") == width)
-    space = Space.draw(metric, width, longest, projections, seed)
+    usable = checkpoint(usable_vectors(vectors))
+    count, narrowest, width, longest = usable.selectExpr(
+        "count(*)",
+        *(f"nvl({extreme}(size(vector)), 0)" for extreme in ("min", "max")),
+        f"nvl(sqrt(max({squared_norm})), 1D)",
+    ).first()
+    if narrowest != width:
+        raise ValueError(f"Vectors have {narrowest} to {width} values; use find_neighbours")
+
+    def drawn(size: int) -> DataFrame:
+        return usable.where(F.pmod(F.xxhash64("id", F.lit(seed)), max(count, 1)) < size)
+
+    choices = [projections] if projections else [m for m in PROJECTIONS if m <= max(6, width / 2)]
+    spaces = [Space.draw(metric, width, longest, choice, seed) for choice in choices]
+    trial = to_matrix(drawn(TRIAL_NUMBERS // (width + 1)).toArrow().sort_by("id")["vector"], width)
+    space = cheapest_space(spaces, trial, ceil(20 * len(trial) / max(count, 1)), CONFIDENCE)
 
     def project(batches: Batches) -> Iterator[dict]:
         for batch in batches:
             yield {"point": space.project_rows(to_matrix(batch["vector"], width)).ravel()}
 
-    drawn = usable.where(F.pmod(F.xxhash64("id", F.lit(seed)), max(count, 1)) < sample_rows)
-    sample = to_vector(map_batches(drawn, project, "point double").toArrow()["point"])
+    sample = to_vector(map_batches(drawn(sample_rows), project, "point double").toArrow()["point"])
     regions = min(count / cell_rows, sample_rows / 8)
-    partition = Partition.fit(sample.reshape(-1, projections), ceil(log2(max(regions, 1))))
+    partition = Partition.fit(sample.reshape(-1, space.projections), ceil(log2(max(regions, 1))))
 
     def locate(batches: Batches) -> Iterator[dict]:
         for batch in batches:
@@ -116,19 +148,23 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int = 20, confidence: float = 0.95
+    index: VectorIndex, queries: DataFrame, k: int = 20, confidence: float = CONFIDENCE
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     A search stops once any row nearer than its k-th would have been verified with probability
     ``confidence``. The score is the exact inner product, cosine or distance, and ties go to the
     smaller id. A query never finds the row with its own id, and gets all others if there are no
-    more than ``k``. Queries that are unusable or differ in length from the index get no rows.
+    more than ``k``. Unusable queries get no rows, nor do any in an empty index, and a query of
+    another length fails the job. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     reach = chi_square_quantile(confidence, index.space.projections)
-    queries = checkpoint(usable_vectors(queries).where(F.size("vector") == index.space.width))
+    width, queries = index.space.width, usable_vectors(queries)
+    misfit = F.expr(f"nullif(size(vector), {width})")
+    message = f"A query has %s values, but the index has {width}; use find_neighbours"
+    queries = checkpoint(fail_on(queries, misfit, message) if width else queries.limit(0))
     unbounded = queries.withColumn("floor", F.lit(-np.inf))
     found = _search(index, _visits(index, unbounded, reach, at_home=True), k, reach)
     if index.first_cell[-1] > 1:

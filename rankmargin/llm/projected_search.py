@@ -7,6 +7,7 @@ that quantile times the k-th's squared distance in the projected space, and a se
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from math import exp, lgamma, log
 
@@ -16,6 +17,12 @@ from rankmargin.kernels.arrays import runs
 from rankmargin.llm.words import places_within
 
 LEAF_ROWS = 256
+# Rows verified between two looks at the radius.
+FIRST_STEP, LONGEST_STEP = 64, 1024
+
+TRIAL_QUERIES = 64
+# Fetching a row to verify it costs this much per number, against a projected distance.
+VERIFYING_COST = 4
 
 # Relative room for rounding, so that ties and copies are never pruned.
 SLACK = 1e-9
@@ -60,11 +67,15 @@ class Space:
 
     def radius(self, queries: np.ndarray, scores: np.ndarray, reach: float) -> np.ndarray:
         """The squared projected distance up to which a query must look to beat its score."""
-        scores = scores - self.rounding(queries)
-        if self.metric == "euclidean":
-            return -reach * scores
-        largest = np.sqrt(_squares(queries)) * self.longest if self.metric == "inner_product" else 1
-        return reach * (2 - 2 * scores / largest)
+        widest, slopes = self.radius_terms(queries, reach)
+        return widest - slopes * scores
+
+    def radius_terms(self, queries: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """That radius at a score of 0, and how fast it falls as the score rises."""
+        slopes = np.full(len(queries), reach if self.metric == "euclidean" else 2 * reach)
+        if self.metric == "inner_product":
+            slopes /= np.sqrt(_squares(queries)) * self.longest
+        return 2 * reach * (self.metric != "euclidean") + slopes * self.rounding(queries), slopes
 
     def rounding(self, queries: np.ndarray) -> np.ndarray:
         """More than two ways of computing one of each query's scores can differ by."""
@@ -123,6 +134,40 @@ class Partition:
         return node - self.regions
 
 
+class KdTree:
+    """The leaves of a kd-tree over projected points, each with its box."""
+
+    def __init__(self, points: np.ndarray):
+        self._rows = _leaves(points, np.arange(len(points)))
+        self._points = [_as_right_factor(points[leaf]) for leaf in self._rows]
+        self._lows = np.array([points[leaf].min(axis=0) for leaf in self._rows])
+        self._highs = np.array([points[leaf].max(axis=0) for leaf in self._rows])
+
+    def nearest_first(self, point: np.ndarray, radius: Callable[[], float]) -> Iterator[np.ndarray]:
+        """The rows by rising distance, in growing steps, while they are inside a shrinking radius.
+
+        Leaves open by the distance of their boxes, twice as many each time. A row is due once no
+        unopened box is nearer.
+        """
+        boxes = box_distances(point[None], self._lows, self._highs)[0]
+        order, (factor,) = boxes.argsort().tolist(), _as_left_factor(point[None])
+        rows, distances, opened, step = np.zeros(0, int), np.zeros(0), 0, FIRST_STEP
+        while opened < len(order) and boxes[order[opened]] <= radius():
+            leaves, opened = order[opened : 2 * opened + 1], 2 * opened + 1
+            rows = np.concatenate([rows, *(self._rows[leaf] for leaf in leaves)])
+            distances = np.concatenate([distances, *(self._points[at] @ factor for at in leaves)])
+            frontier = boxes[order[opened]] if opened < len(order) else np.inf
+            is_due = distances <= min(frontier, radius())
+            if not is_due.any():
+                continue
+            due = np.flatnonzero(is_due)
+            due = due[distances[due].argsort()]
+            while count := distances[due[:step]].searchsorted(radius(), "right"):
+                yield rows[due[:count]]
+                due, step = due[count:], min(LONGEST_STEP, 2 * step)
+            rows, distances = rows[~is_due], distances[~is_due]
+
+
 def search_cell(
     space: Space,
     rows: tuple[np.ndarray, np.ndarray],
@@ -133,43 +178,45 @@ def search_cell(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query ids, row ids and scores of each query's best ``k`` rows that reach its floor.
 
-    Rows and queries are ids with vectors. Each query opens the leaves in the order of their
-    projected distance, twice as many in each round, and verifies the rows inside its radius. The
-    radius shrinks as nearer rows turn up, and the query stops when no leaf is left inside it.
+    Rows and queries are ids with vectors. A query verifies rows in the order of their projected
+    distance. Its radius shrinks as nearer rows turn up, and no row outside it is ever scored.
     """
     (row_ids, row_vectors), (query_ids, query_vectors) = rows, queries
-    row_points, query_points = space.project_rows(row_vectors), space.project_queries(query_vectors)
-    leaves = _leaves(row_points, np.arange(len(row_ids)))
-    lows = np.array([row_points[leaf].min(axis=0) for leaf in leaves])
-    highs = np.array([row_points[leaf].max(axis=0) for leaf in leaves])
-    leaf_distances = box_distances(query_points, lows, highs)
-    rounds = np.log2(1 + leaf_distances.argsort(axis=1).argsort(axis=1)).astype(int)
-
-    floors, rounding = floors.copy(), space.rounding(query_vectors)
-
-    def verify(asking: np.ndarray, leaf: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
-        inside = _squared_distances(query_points[asking], row_points[leaf]) <= radius[asking, None]
-        asking, inside = asking[inside.any(axis=1)], inside[inside.any(axis=1)]
-        scores = space.all_scores(query_vectors[asking], row_vectors[leaf])
-        least = _at_least_among_best(scores, floors[asking], k + 1) - rounding[asking]
-        query, row = np.divmod(np.flatnonzero(inside & (scores >= least[:, None])), len(leaf))
-        is_other = query_ids[asking[query]] != row_ids[leaf[row]]
-        query, row = asking[query[is_other]], leaf[row[is_other]]
-        exact = _pair_scores_in_steps(space, query_vectors, query, row_vectors, row)
-        return best_per_query(query, row_ids[row], exact, k)
-
-    best = np.empty(0, int), np.empty(0, np.int64), np.empty(0)
-    for this_round in range(len(leaves).bit_length()):
-        radius = space.radius(query_vectors, floors, reach)
-        opens = (rounds == this_round) & (leaf_distances <= radius[:, None])
-        verified = [best]
-        for number in np.flatnonzero(opens.any(axis=0)):
-            verified.append(verify(np.flatnonzero(opens[:, number]), leaves[number], radius))
-        best = best_per_query(*map(np.concatenate, zip(*verified)), k)
-        starts, counts = runs(best[0])
-        kth = starts[counts == k] + k - 1
-        floors[best[0][kth]] = np.maximum(floors[best[0][kth]], best[2][kth])
-    return query_ids[best[0]], best[1], best[2]
+    tree = KdTree(space.project_rows(row_vectors))
+    points, roundings = space.project_queries(query_vectors), space.rounding(query_vectors)
+    widest, slopes = space.radius_terms(query_vectors, reach)
+
+    def search(query: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        vector, floor = query_vectors[query, None], floors[query]
+        ids, scores = np.zeros(0, np.int64), np.zeros(0)
+        for due in tree.nearest_first(points[query], lambda: widest[query] - slopes[query] * floor):
+            (rough,) = space.all_scores(vector, row_vectors.take(due, axis=0))
+            due = due[rough >= floor - roundings[query]]
+            if len(due := due[row_ids[due] != query_ids[query]]):
+                ids = np.concatenate([ids, row_ids[due]])
+                scores = np.concatenate([scores, space.pair_scores(vector, row_vectors[due])])
+                best = np.lexsort((ids, -scores))[:k]
+                ids, scores = ids[best], scores[best]
+                floor = max(floor, scores[-1]) if len(ids) == k else floor
+        return np.full(len(ids), query_ids[query]), ids, scores
+
+    return tuple(map(np.concatenate, zip(*map(search, range(len(query_ids))))))
+
+
+def cheapest_space(spaces: Sequence[Space], sample: np.ndarray, k: int, confidence: float) -> Space:
+    """The space in which sample rows find their ``k``-th nearest among each other at least cost.
+
+    More projections cost more for every row, but leave fewer rows inside the radius to verify.
+    """
+    queries = sample[:TRIAL_QUERIES]
+
+    def cost(space: Space) -> float:
+        floors = np.sort(space.all_scores(queries, sample))[:, -k - 1]
+        radius = space.radius(queries, floors, chi_square_quantile(confidence, space.projections))
+        distances = _squared_distances(space.project_queries(queries), space.project_rows(sample))
+        return space.projections + VERIFYING_COST * space.width * np.mean(distances.T <= radius)
+
+    return min(spaces, key=cost) if len(sample) > k else spaces[0]
 
 
 def best_per_query(
@@ -208,21 +255,6 @@ def _leaves(points: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
     return [leaf for half in halves for leaf in _leaves(points, half)]
 
 
-def _at_least_among_best(scores: np.ndarray, floors: np.ndarray, count: int) -> np.ndarray:
-    """The floors, with the ``count``-th best of its scores for a query that has none yet."""
-    floors, lacking = floors.copy(), np.isneginf(floors)
-    if scores.shape[1] >= count:
-        floors[lacking] = np.partition(scores[lacking], -count, axis=1)[:, -count]
-    return floors
-
-
-def _pair_scores_in_steps(
-    space: Space, queries: np.ndarray, query: np.ndarray, rows: np.ndarray, row: np.ndarray
-) -> np.ndarray:
-    steps = np.array_split(np.arange(len(query)), 1 + len(query) * space.width // 2**16)
-    return np.concatenate([space.pair_scores(queries[query[at]], rows[row[at]]) for at in steps])
-
-
 def _squares(vectors: np.ndarray) -> np.ndarray:
     return (vectors * vectors).sum(axis=-1)
 
@@ -233,5 +265,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """All pairs' squared distances, as one matrix product."""
-    left = np.column_stack([-2 * left, _squares(left), np.ones(len(left))])
-    return left @ np.column_stack([right, np.ones(len(right)), _squares(right)]).T
+    return _as_left_factor(left) @ _as_right_factor(right).T
+
+
+def _as_left_factor(points: np.ndarray) -> np.ndarray:
+    return np.column_stack([-2 * points, _squares(points), np.ones(len(points))])
+
+
+def _as_right_factor(points: np.ndarray) -> np.ndarray:
+    return np.column_stack([points, np.ones(len(points)), _squares(points)])

@@ -97,8 +97,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products of each embedding whose id is divisible by 20."""
     vectors = read_table(spark, data_dir, "embeddings")
-    index = neighbours.build_index(vectors, "inner_product")
-    return neighbours.nearest_neighbours(index, vectors.where("vec_id % 20 = 0"), k=20)
+    queries = vectors.where("vec_id % 20 = 0")
+    return neighbours.find_neighbours(vectors, queries, k=20, metric="inner_product")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents share."""
     docs = _spread_table(spark, data_dir, "documents").select("doc_id", "text")
-    return line_dedup.drop_repeated_lines(docs, min_docs=10, min_chars=1).selectExpr(
+    return line_dedup.drop_repeated_lines(docs, min_docs=10, min_chars=1, counters=True).selectExpr(
         "doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256"
     )
 

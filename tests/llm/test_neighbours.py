@@ -5,6 +5,7 @@ from math import inf, nan
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from rankmargin.llm import neighbours, projected_search, queries
 from rankmargin.plans.frames import small_frame
@@ -95,7 +96,36 @@ def test_unusable_and_repeated_rows_take_no_part(spark):
     unusable = [None, [], [0, 0], [1, None], [1, nan], [-inf, 1], [1, 2, 3]]
     rows = [(0, [1, 0]), (1, [2, 1]), (1, [2, 1]), (2, [2, 5]), (2, [1, 9]), (-3, [-1, 0])]
     frame = vectors_frame(spark, [*rows, (None, [9, 9]), *enumerate(unusable, 10)])
-    result = neighbours.nearest_neighbours(neighbours.build_index(frame), frame)
+    result = neighbours.find_neighbours(frame, frame)
     assert_same_rows(result.select("query_id").distinct(), [(-3,), (0,), (1,), (2,)])
     expected = [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, -3, -1.0)]
     assert_same_rows(result.where("query_id = 0"), expected)
+
+
+def test_each_length_is_searched_apart(spark):
+    frame = vectors_frame(spark, enumerate([[1, 0], [2, 1], [3, 1], [1, 2, 3], [1, 1, 1]]))
+    expected = [(0, 1, 2, 3.0), (1, 1, 2, 7.0), (2, 1, 1, 7.0), (3, 1, 4, 6.0), (4, 1, 3, 6.0)]
+    assert_same_rows(neighbours.find_neighbours(frame, frame, k=1), expected)
+    with pytest.raises(ValueError, match="2 to 3 values"):
+        neighbours.build_index(frame)
+    with pytest.raises(PySparkException, match="query has 3 values"):
+        neighbours.nearest_neighbours(neighbours.build_index(frame.where("vec_id < 3")), frame)
+
+
+def test_rows_come_in_projected_order_and_never_from_outside_the_radius(monkeypatch):
+    monkeypatch.setattr(projected_search, "LEAF_ROWS", 16)
+    points = np.random.default_rng(1).standard_normal((3000, 4))
+    distances, radius, given = np.square(points - 0.3).sum(axis=1), 9.0, []
+    for rows in projected_search.KdTree(points).nearest_first(np.full(4, 0.3), lambda: radius):
+        assert distances[rows].max() <= radius
+        given, radius = [*given, *rows], max(2.0, radius / 2)
+    assert given == list(distances.argsort()[: np.count_nonzero(distances <= 2)])
+
+
+def test_vectors_without_structure_get_more_projections(spark):
+    random = np.random.default_rng(2)
+    scattered = random.standard_normal((1500, 64))
+    flat = scattered[:, :2] @ random.standard_normal((2, 64))
+    frames = (vectors_frame(spark, enumerate(vectors)) for vectors in (flat, scattered))
+    indexes = [neighbours.build_index(frame, "euclidean") for frame in frames]
+    assert [index.space.projections for index in indexes] == [6, 32]
