@@ -2,11 +2,15 @@
 
 Overlapping passages of the corpus and of the benchmark meet by cosine in a latent semantic space.
 Each candidate is then checked on its words, by their longest common subsequence and by the answer.
+Items too short for a cosine to tell are also matched word for word. In scripts without spaces,
+pairs of characters take the place of words.
+
 The corpus is hashed once and never shuffled. The benchmark is searched in blocks of bounded size.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -20,24 +24,40 @@ from pyspark.sql import functions as F
 
 from rankmargin.functions.hashing import bucket
 from rankmargin.llm.corpus import Batches, in_slices, map_batches, texts_of, without_ids
-from rankmargin.llm.latent import TERMS, Hashed, TermWeights, latent_basis, passage_frequencies
+from rankmargin.llm.latent import (
+    NO_TERM,
+    TERMS,
+    Hashed,
+    TermWeights,
+    latent_basis,
+    passage_frequencies,
+)
+from rankmargin.llm.phrases import Phrases
 from rankmargin.llm.words import Windows
 from rankmargin.plans.frames import small_frame
 from rankmargin.plans.workspace import checkpoint, checkpoint_with
 
-MATCH_SCHEMA = "doc_id bigint, item_id bigint, lcs_share double, has_answer boolean"
+MATCH_SCHEMA = (
+    "doc_id bigint, item_id bigint, lcs_share double, has_answer boolean, is_commonplace boolean"
+)
 
 # Benchmark text that shares one latent space, and cosines computed at once.
 BLOCK_BYTES = 2**18
 COSINES_AT_ONCE = 2**18
 
+# This many sightings of a word may all be leaks, and so do not count towards its being common.
+EXCUSED_SIGHTINGS = 10
+
+logger = logging.getLogger("rankmargin")
+
 
 @dataclass(frozen=True)
 class Retrieval:
     """Passages of ``width`` words overlap by half, and are candidates from ``least_cosine`` on.
 
     A cosine counts relative to what a verbatim copy would reach, which is less for a short item.
-    The space has ``rank`` dimensions, from ``passes`` over the corpus.
+    The space has ``rank`` dimensions, from ``passes`` over the corpus. Items of under half a
+    passage are also looked for verbatim.
     """
 
     width: int = 32
@@ -55,7 +75,10 @@ class Checks:
     A copy has ``copy_share`` of the words in order. A paraphrase has ``paraphrase_share`` of them
     in order, and the answer nearby. Where an item states no answer, its key words stand in for one:
     the stretch must hold ``key_words`` different words of it, in any order, with ``key_share`` of
-    its summed inverse frequencies. Fewer than ``least_words`` in order never count.
+    its summed inverse frequencies. Fewer than ``least_words`` count only as a whole verbatim item.
+
+    Such an item is *commonplace* if the frequencies of its words would produce it by chance at more
+    than the share ``chance`` of all places, as they do "of the". At 1, none is.
     """
 
     copy_share: float = 0.8
@@ -64,11 +87,17 @@ class Checks:
     key_words: int = 9
     least_words: int = 6
     excerpt: int = 64
+    chance: float = 1e-6
 
 
 class _Evidence(NamedTuple):
     lcs_share: float
     has_answer: bool
+    is_commonplace: bool = False
+
+
+# A text's number in its batch, an item's id, and what speaks for their match.
+_Match = tuple[int, int | None, _Evidence]
 
 
 def find_leaks(
@@ -79,14 +108,19 @@ def find_leaks(
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` that match, with the best ``lcs_share`` and ``has_answer``.
 
-    The benchmark has ``item_id``, ``text`` and optionally ``answer``. Case and punctuation are
-    ignored. Null and empty texts match nothing, null ids are passed on, repeated rows give one
-    match, and an empty table on either side gives none.
+    The benchmark has ``item_id``, ``text`` and optionally ``answer``; other columns are ignored on
+    both sides. So are case and punctuation, and every item with a word is searched for. A match
+    that ``is_commonplace`` (see ``Checks``) is listed, but is no evidence of a leak.
+
+    Null and empty texts match nothing, null ids are passed on, repeated rows give one match, and an
+    empty table on either side gives none. A long text is searched whole, and must fit a worker.
     """
     spark = docs.sparkSession
     answer = "answer" if "answer" in benchmark.columns else "NULL"
     items = benchmark.where("text <> ''").selectExpr(
-        "bigint(item_id) AS item_id", "text", f"coalesce(string({answer}), '') AS answer"
+        "bigint(item_id) AS item_id",
+        "make_valid_utf8(text) AS text",
+        f"make_valid_utf8(coalesce(string({answer}), '')) AS answer",
     )
     items, totals = checkpoint_with(
         items.distinct(), size=F.expr("coalesce(sum(octet_length(text) + octet_length(answer)), 0)")
@@ -101,31 +135,41 @@ def find_leaks(
     found, blocks = [small_frame(spark, [], MATCH_SCHEMA)], ceil(totals["size"] / BLOCK_BYTES)
     for number in range(blocks):
         block = items.where(bucket(0, blocks, "item_id", "text") == number).toArrow()
-        if index := _Index.fit(block, corpus, frequencies, retrieval, checks):
-            found.append(checkpoint(map_batches(corpus, index.search, MATCH_SCHEMA)))
-    best = F.max(F.struct("lcs_share", "has_answer")).alias("best")
+        found.append(_search_block(block.sort_by("text"), corpus, frequencies, retrieval, checks))
+    best = F.max(F.struct(*_Evidence._fields)).alias("best")
     matches = reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best)
     return matches.select("doc_id", "item_id", "best.*")
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Each distinct id, whether it is ``contaminated``, by ``n_items``, and its closest match."""
+    """Each distinct id, whether it is ``contaminated``, by ``n_items``, and its closest match.
+
+    Ties go to the smallest ``item_id``. Commonplace matches count only in ``n_commonplace``.
+    """
     closest = F.min(F.when(F.col("lcs_share") > 0, F.struct(-F.col("lcs_share"), "item_id")))
     return (
-        leaks.unionByName(texts_of(docs).select("doc_id"), allowMissingColumns=True)
+        leaks.withColumn("lcs_share", F.expr("if(is_commonplace, NULL, lcs_share)"))
+        .unionByName(texts_of(docs).select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
             (F.count("lcs_share") > 0).alias("contaminated"),
             F.count("lcs_share").alias("n_items"),
             closest["item_id"].alias("item_id"),
             F.max("lcs_share").alias("lcs_share"),
+            F.count_if("is_commonplace").alias("n_commonplace"),
         )
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows, with all their columns, whose id is null or has no leak."""
-    return without_ids(docs, find_leaks(docs, benchmark))
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    retrieval: Retrieval = Retrieval(),
+    checks: Checks = Checks(),
+) -> DataFrame:
+    """The rows, with all their columns, whose id is null or has no leak (see ``find_leaks``)."""
+    leaks = find_leaks(docs, benchmark, retrieval, checks)
+    return without_ids(docs, leaks.where("NOT is_commonplace"))
 
 
 def common_subsequence_length(first: Sequence[int], second: Sequence[int]) -> int:
@@ -140,6 +184,61 @@ def common_subsequence_length(first: Sequence[int], second: Sequence[int]) -> in
     return len(first) - unmatched.bit_count()
 
 
+def _search_block(
+    block: pa.Table,
+    corpus: DataFrame,
+    frequencies: np.ndarray,
+    retrieval: Retrieval,
+    checks: Checks,
+) -> DataFrame:
+    items, searches = _hashed(block, "text"), []
+    if wordless := np.count_nonzero(items.counts == 0):
+        logger.warning("%d benchmark items hold no letter or digit, and match nothing", wordless)
+    is_long = items.shingled(whole_only=True).counts >= max(1, checks.least_words)
+    is_short = (items.counts > 0) & (~is_long | (items.counts < retrieval.width // 2))
+    if is_long.any():
+        searches.append(_Index.fit(block.filter(is_long), corpus, frequencies, retrieval, checks))
+    if is_short.any():
+        searches.append(_Verbatim(block.filter(is_short), frequencies, retrieval, checks))
+
+    def search(batches: Batches) -> Iterator[dict]:
+        for batch in in_slices(batches, "words"):
+            texts = Hashed.unpack(batch["words"])
+            if matches := [match for each in searches for match in each.matches(texts)]:
+                numbers, item_ids, evidence = map(list, zip(*matches))
+                named = {"doc_id": batch["doc_id"].take(numbers), "item_id": item_ids}
+                yield named | dict(zip(_Evidence._fields, zip(*evidence)))
+
+    return checkpoint(map_batches(corpus, search, MATCH_SCHEMA))
+
+
+def _hashed(block: pa.Table, column: str) -> Hashed:
+    return Hashed.of_texts(block[column].combine_chunks())
+
+
+class _Verbatim:
+    """A block's short items, and which of them are commonplace."""
+
+    def __init__(
+        self, block: pa.Table, frequencies: np.ndarray, retrieval: Retrieval, checks: Checks
+    ):
+        items, self._answers = (_hashed(block, name).by_text() for name in ("text", "answer"))
+        self._item_ids, self._phrases = block["item_id"].to_pylist(), Phrases(items)
+        places = max(1, frequencies[NO_TERM] * retrieval.width)
+        rates = np.maximum(frequencies - EXCUSED_SIGHTINGS, 0) / places
+        self._is_commonplace = [
+            len(item) < checks.least_words and bool(rates[item % TERMS].prod() > checks.chance)
+            for item in items
+        ]
+
+    def matches(self, hashed: Hashed) -> Iterator[_Match]:
+        texts = hashed.by_text()
+        for text, item in self._phrases.occurrences(hashed):
+            answer = self._answers[item].tobytes()
+            has_answer = bool(answer) and answer in texts[text].tobytes()
+            yield text, self._item_ids[item], _Evidence(1.0, has_answer, self._is_commonplace[item])
+
+
 @dataclass(frozen=True)
 class _Index:
     """A block of items, their passages, and those passages' ``targets`` in the latent space."""
@@ -162,12 +261,8 @@ class _Index:
         frequencies: np.ndarray,
         retrieval: Retrieval,
         checks: Checks,
-    ) -> _Index | None:
-        lengths = Hashed.of_texts(block["text"].combine_chunks()).counts
-        block = block.filter(lengths >= checks.least_words).sort_by("text")
-        if not len(block):
-            return None
-        items, answers = (Hashed.of_texts(block[c].combine_chunks()) for c in ("text", "answer"))
+    ) -> _Index:
+        items, answers = _hashed(block, "text").shingled(whole_only=True), _hashed(block, "answer")
         width = retrieval.width
         passages = Windows(*map(np.concatenate, zip(*items.passages(width, width // 2))))
         weights = TermWeights.choose(frequencies, passages.words, retrieval.common_terms)
@@ -181,21 +276,15 @@ class _Index:
         ids, words = block["item_id"].to_pylist(), (items.by_text(), answers.by_text())
         return cls(ids, *words, passages, weights, basis, np.float32(targets), retrieval, checks)
 
-    def search(self, batches: Batches) -> Iterator[dict]:
-        for batch in in_slices(batches, "words"):
-            hashed = Hashed.unpack(batch["words"])
-            texts, best = hashed.by_text(), {}
-            for text, start, passage in self._candidates(hashed):
-                pair = text, self.passages.text[passage]
-                known = best.get(pair, _Evidence(0, False))
-                if known < (1, True) and (evidence := self._check(texts[text], start, passage)):
-                    best[pair] = max(known, evidence)
-            if best:
-                yield {
-                    "doc_id": batch["doc_id"].take([text for text, _ in best]),
-                    "item_id": [self.item_ids[item] for _, item in best],
-                    **dict(zip(_Evidence._fields, zip(*best.values()))),
-                }
+    def matches(self, hashed: Hashed) -> Iterator[_Match]:
+        shingled, best = hashed.shingled(), {}
+        texts = list(zip(shingled.by_text(), hashed.by_text()))
+        for text, start, passage in self._candidates(shingled):
+            pair = int(text), self.passages.text[passage]
+            known = best.get(pair, _Evidence(0, False))
+            if known < (1, True) and (evidence := self._check(*texts[text], start, passage)):
+                best[pair] = max(known, evidence)
+        return ((text, self.item_ids[item], found) for (text, item), found in best.items())
 
     def _candidates(self, hashed: Hashed) -> Iterator[tuple[int, int, int]]:
         """Text, first word and benchmark passage of each pair that is close in the latent space."""
@@ -215,19 +304,21 @@ class _Index:
                 window, passage = window[worthwhile], passage[worthwhile]
                 yield from zip(windows.text[window], windows.start[window], passage)
 
-    def _check(self, text: np.ndarray, start: int, passage: int) -> _Evidence | None:
+    def _check(
+        self, text: np.ndarray, unshingled: np.ndarray, start: int, passage: int
+    ) -> _Evidence | None:
         checks, width, number = self.checks, self.retrieval.width, self.passages.text[passage]
         item, answer = self.items[number], self.answers[number]
         centred = self.passages.start[passage] - (checks.excerpt - width) // 2
         excerpt = item[max(0, min(centred, len(item) - checks.excerpt)) :][: checks.excerpt]
 
         span = len(excerpt) * 3 // 2
-        nearby = text[max(0, start - span) : start + width + span + len(answer)]
-        stretch, distinct = self._best_stretch(nearby, excerpt, span), np.unique(excerpt)
+        nearby = slice(max(0, start - span), start + width + span + len(answer))
+        stretch, distinct = self._best_stretch(text[nearby], excerpt, span), np.unique(excerpt)
 
         in_order = common_subsequence_length(excerpt.tolist(), stretch.tolist())
         if len(answer):
-            has_answer = answer.tobytes() in nearby.tobytes()
+            has_answer = answer.tobytes() in unshingled[nearby].tobytes()
         else:
             rarity = self.weights.idf[distinct % TERMS]
             held = rarity[np.isin(distinct, stretch)]

@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame
 
 from rankmargin.kernels.arrays import padded_groups, runs, to_vector
 from rankmargin.llm.corpus import in_slices
-from rankmargin.llm.words import Windows, plain_words, sliding_windows
+from rankmargin.llm.words import UNSPACED, Windows, mix, plain_words, sliding_windows, starts_within
 from rankmargin.plans.reduce import sum_over
 
 TERMS = 2**19
 NO_TERM = TERMS
+# The hashes from here on are those of single characters of scripts without spaces.
+CHARACTERS = np.uint32(2**31)
 
 PASSAGES_AT_ONCE = 2**14
 HASHED_BYTES = 2**21
@@ -36,8 +38,10 @@ class Hashed(NamedTuple):
 
     @classmethod
     def of_texts(cls, texts: pa.Array) -> Hashed:
-        words = plain_words(texts)
-        return cls(words.hashes().astype(np.uint32), words.counts)
+        words = plain_words(texts).by_characters()
+        hashes = words.hashes().astype(np.uint32) & (CHARACTERS - 1)
+        hashes[starts_within(words.data, words.starts, UNSPACED)] |= CHARACTERS
+        return cls(hashes, words.counts)
 
     @classmethod
     def unpack(cls, column: pa.Array) -> Hashed:
@@ -50,6 +54,20 @@ class Hashed(NamedTuple):
     def by_text(self) -> list[np.ndarray]:
         return np.split(self.words, np.cumsum(self.counts))[:-1]
 
+    def shingled(self, whole_only: bool = False) -> Hashed:
+        """Each character, which says little alone, together with the next if it is one too.
+
+        In a longer text, the last would pair up with what follows. ``whole_only`` leaves it out.
+        """
+        first, ends = np.flatnonzero(self.words[:-1] >= CHARACTERS), np.cumsum(self.counts)
+        first = first[(self.words[first + 1] >= CHARACTERS) & ~np.isin(first + 1, ends)]
+        words, pairs = self.words.copy(), self.words[first].astype(np.uint64) << 32
+        words[first] = mix(pairs | self.words[first + 1]) % CHARACTERS
+        if not whole_only:
+            return Hashed(words, self.counts)
+        ends_open = np.isin(ends - 2, first) & (self.counts > 0)
+        return Hashed(np.delete(words, ends[ends_open] - 1), self.counts - ends_open)
+
     def passages(self, width: int, stride: int) -> Iterator[Windows]:
         """Windows over all words, some thousands at a time. Each holds its distinct terms."""
         terms = (self.words % TERMS).astype(np.int32)
@@ -116,14 +134,20 @@ class TermWeights:
 
 
 def passage_frequencies(corpus: DataFrame, width: int) -> np.ndarray:
-    """How many passages hold each term, and in the last place how many passages there are."""
+    """How many passages hold each term, and in the last place how many passages there are.
+
+    Single characters, which are seldom terms, are counted by their occurrences.
+    """
 
     def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
         for passages in _disjoint_passages(batch, width):
             total[:TERMS] += np.bincount(passages.ravel(), minlength=TERMS)[:TERMS]
             total[NO_TERM] += len(passages)
+        words = Hashed.unpack(batch["words"]).words
+        np.add.at(total, words[words >= CHARACTERS] % TERMS, 1.0)
 
-    return sum_over(corpus.select("words"), (TERMS + 1,), count)
+    counts = sum_over(corpus.select("words"), (TERMS + 1,), count)
+    return np.minimum(counts, counts[NO_TERM])
 
 
 def latent_basis(
@@ -168,5 +192,5 @@ def _mean_gram_times(
 
 def _disjoint_passages(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
     for part in in_slices([batch], "words", HASHED_BYTES):
-        for windows in Hashed.unpack(part["words"]).passages(width, width):
+        for windows in Hashed.unpack(part["words"]).shingled().passages(width, width):
             yield windows.words

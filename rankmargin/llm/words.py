@@ -16,6 +16,11 @@ MIX_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # LOW_BYTES[n] keeps the first n bytes of a little-endian 64-bit number.
 LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
+# Ranges of code points, each from a first to the one after its last. Scripts without spaces: Thai
+# to Myanmar, Khmer, kana, and CJK ideographs. Then the full-width forms of ASCII punctuation.
+UNSPACED = [0x0E00, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3100, 0x3400, 0xA000, 0xF900, 0xFB00]
+WIDE_PUNCTUATION = [0xFF01, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66]
+
 
 class Words(NamedTuple):
     """Where each word lies in ``data``, and how many words each text has."""
@@ -39,6 +44,23 @@ class Words(NamedTuple):
             total[long] += np.add.reduceat(mixed, first_places(further))
         return mix(total)
 
+    def by_characters(self) -> Words:
+        """The same, but each character of a script without spaces is a word of its own.
+
+        Full-width punctuation parts words here, and belongs to none.
+        """
+        leads = np.flatnonzero(between(self.data, "\xe0", "\xef"))
+        marks = leads[starts_within(self.data, leads, WIDE_PUNCTUATION)]
+        apart = np.append(leads[starts_within(self.data, leads, UNSPACED)], marks)
+        if not len(apart):
+            return self
+        stops = self.starts + self.lengths
+        cuts = np.unique(np.concatenate([self.starts, stops, apart, apart + 3]))
+        begins = np.flatnonzero(~np.isin(cuts, np.append(stops, marks)))
+        word = self.starts.searchsorted(cuts[begins], "right") - 1
+        counts = np.diff(word.searchsorted(np.cumsum(self.counts)), prepend=0)
+        return Words(self.data, cuts[begins], np.diff(cuts)[begins], counts)
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """The lower-cased runs between ASCII white space. Punctuation stays with its word."""
@@ -80,6 +102,15 @@ def between(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return data - np.uint8(ord(first)) <= ord(last) - ord(first)
 
 
+def starts_within(data: np.ndarray, places: np.ndarray, ranges: list[int]) -> np.ndarray:
+    """Whether a character of three bytes, from one of these ranges, starts at each place."""
+    found = between(data[places], "\xe0", "\xef")
+    first, second, third = data[places[found] + np.arange(3)[:, None]].astype(int)
+    codes = (first & 15) << 12 | (second & 63) << 6 | third & 63
+    found[found] = np.searchsorted(ranges, codes, "right") % 2 == 1
+    return found
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     return (data == ord(" ")) | between(data, "\t", "\r")
 

@@ -1,5 +1,7 @@
 """Planted benchmark items are found, in any disguise, and clean documents are left alone."""
 
+import re
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -9,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rankmargin.llm import decontamination, latent, queries
+from rankmargin.llm.phrases import Phrases
 from rankmargin.plans.frames import small_frame
 from tests.llm.support import ODD_TEXTS, docs_frame, given_folder, given_rows, prose, reworded
 from tests.support.compare import assert_same_rows
@@ -77,7 +80,69 @@ def test_copies_and_paraphrases_are_found_and_nothing_else(spark, monkeypatch, b
     odd_items = [None, "", "?", "of the"]
     benchmark = benchmark_frame(spark, [*enumerate(items + odd_items), (7, items[7])])
     leaks = decontamination.find_leaks(docs_frame(spark, rows), benchmark)
-    assert_same_rows(leaks.select("doc_id", "item_id"), [*expected, (None, 7)])
+    assert_same_rows(leaks.where("NOT is_commonplace")["doc_id", "item_id"], [*expected, (None, 7)])
+    by_chance = {(key, 304) for key, text in rows if re.search(r"(?i)\bof\W+the\b", text or "")}
+    assert_same_rows(leaks.where("is_commonplace")["doc_id", "item_id"], by_chance)
+
+
+def test_short_items_and_items_without_spaces_are_found(spark):
+    random = Random(3)
+    characters = [chr(0x4E00 + number) for number in range(400)]
+    # These questions and the marker word are made up.
+    unspaced = "哪一条河在流入湖泊之前，经过了山脚下那座古老的盐矿？"
+    items = ["Who named the Karvel mines?", "zq7canary", unspaced, "盐矿在哪里", "แม่น้ำสายใดยาวที่สุด"]
+    leaks = [*enumerate(items), (0, "WHO named -- the Karvel\nmines")]
+    leaks.append((2, unspaced.replace("那", "一")))
+    near_misses = ["Who named the Karvel", "Who named the Karvel miners?", "盐矿在哪", "zq7canarys"]
+    texts = []
+    for _, planted in [*leaks, *enumerate(near_misses)]:
+        before, after = ("".join(random.choices(characters, k=200)) for _ in range(2))
+        texts.append(f"{prose(random, 200)} {before}{planted}{after}")
+    docs = docs_frame(spark, enumerate([*texts, "Who named the", "Karvel mines?"]))
+    found = decontamination.find_leaks(docs, benchmark_frame(spark, enumerate(items)))
+    expected = [(doc_id, item_id, doc_id < 6, False) for doc_id, (item_id, _) in enumerate(leaks)]
+    columns = "doc_id", "item_id", "lcs_share = 1", "is_commonplace"
+    assert_same_rows(found.selectExpr(*columns), expected)
+
+
+def test_a_commonplace_item_drops_documents_only_on_request(spark):
+    docs = docs_frame(spark, [(n, "one of the few" if n else "none") for n in range(50)])
+    benchmark, strict = benchmark_frame(spark, [(1, "of the")]), decontamination.Checks(chance=1)
+    assert decontamination.drop_contaminated(docs, benchmark).count() == 50
+    assert decontamination.drop_contaminated(docs, benchmark, checks=strict).count() == 1
+
+
+@given(st.lists(st.text("ab", min_size=1, max_size=4), min_size=1), st.lists(st.text("abc")))
+@settings(deadline=None)
+def test_the_trie_finds_what_substring_search_does(phrases, texts):
+    def hashed(strings):
+        return latent.Hashed.of_texts(pa.array([" ".join(letters) for letters in strings]))
+
+    found = Phrases(hashed(phrases).by_text()).occurrences(hashed([*texts, ""]))
+    pairs = product(enumerate(texts), enumerate(phrases))
+    assert sorted(found) == [(t, p) for (t, text), (p, phrase) in pairs if phrase in text]
+
+
+def test_recall_against_the_subsequences_of_all_stretches(spark):
+    random = Random(4)
+    items = [prose(random, random.randint(8, 60)) for _ in range(40)]
+    texts = [prose(random, 150) for _ in range(20)]
+    for item, share in product(items, [0.1, 0.2, 0.3, 0.4]):
+        leak = reworded(random, item, int(share * len(item.split())))
+        texts.append(f"{prose(random, random.randint(0, 50))} {leak} {prose(random, 40)}")
+    shares, worded = {}, [[re.findall(r"\w+", text) for text in side] for side in (texts, items)]
+    for (doc_id, words), (item_id, item) in product(*map(enumerate, worded)):
+        if decontamination.common_subsequence_length(item, words) >= 0.35 * len(item):
+            stretches = (words[first:][: len(item) * 3 // 2] for first in range(len(words)))
+            longest = max(decontamination.common_subsequence_length(item, s) for s in stretches)
+            shares[doc_id, item_id] = longest / len(item), len(set(item) & set(words))
+    due = {pair for pair, (share, held) in shares.items() if share >= (0.6 if held > 12 else 0.8)}
+
+    docs, benchmark = docs_frame(spark, enumerate(texts)), benchmark_frame(spark, enumerate(items))
+    found = {row[:2]: row[2] for row in decontamination.find_leaks(docs, benchmark).collect()}
+
+    assert len(due) > 120 and len(due & found.keys()) >= 0.9 * len(due)
+    assert all(share <= shares[pair][0] for pair, share in found.items())
 
 
 def test_a_paraphrase_counts_only_with_the_answer(spark):
@@ -90,14 +155,14 @@ def test_a_paraphrase_counts_only_with_the_answer(spark):
     benchmark = benchmark_frame(spark, [(None, question)])
     benchmark = benchmark.selectExpr("*", "'upper Tessaly' AS answer")
     leaks = decontamination.find_leaks(docs, benchmark)
-    assert_same_rows(leaks, [(0, None, 1.0, False), (1, None, 10 / 15, True)])
+    assert_same_rows(leaks, [(0, None, 1.0, False, False), (1, None, 10 / 15, True, False)])
     report = decontamination.contamination_report(docs.union(docs), leaks)
     assert_same_rows(report.select("doc_id", "contaminated"), [(n, n < 2) for n in range(4)])
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [2, 3]
 
 
-@pytest.mark.parametrize("docs, item", [([], "a b c d e f g"), ([(1, "a b")], "a b")])
+@pytest.mark.parametrize("docs, item", [([], "a b c d e f g"), ([(1, "a b?")], "?")])
 def test_nothing_to_search_or_nothing_to_search_for(spark, docs, item):
     leaks = decontamination.find_leaks(docs_frame(spark, docs), benchmark_frame(spark, [(1, item)]))
     assert leaks.isEmpty()
