@@ -3,7 +3,8 @@
 1. Copies collapse into the one with the smallest id, which stands for them from then on.
 2. Only ids are shuffled on the band hashes. A bucket is named after its smallest id, its leader.
 3. The buckets of one leader form a neighbourhood, so a text travels once per leader and not once
-   per band. A large neighbourhood is cut into blocks, and each two blocks make a tile.
+   per band. Crowded neighbourhoods are regrouped by their texts' rarest n-grams, which parts pages
+   that only share a template. What stays large is cut into blocks, and each two make a tile.
 4. A tile verifies its candidates on their full n-gram sets, and returns only a count of links and
    one edge per text. There is never a row per pair.
 """
@@ -29,7 +30,8 @@ from rankmargin.llm.corpus import (
     whole_groups,
     without_ids,
 )
-from rankmargin.llm.minhash import Banding, distinct_sorted, jaccard_of_pairs, word_ngrams
+from rankmargin.llm.minhash import Banding, jaccard_of_pairs, ngram_sets, word_ngrams
+from rankmargin.llm.prefix_filter import first_met_under, prefix_groups
 from rankmargin.plans.frames import aggregate_joined
 from rankmargin.plans.sizing import broadcast_if_small, task_count
 from rankmargin.plans.workspace import checkpoint, checkpoint_counted, checkpoint_with
@@ -38,14 +40,17 @@ from rankmargin.plans.workspace import checkpoint, checkpoint_counted, checkpoin
 BLOCK_TEXTS = 1024
 BLOCK_NGRAMS = 2**19
 TASK_NGRAMS = 2**22
+# A neighbourhood of more blocks than this is crowded.
+FEW_BLOCKS = 2
 
 
 @dataclass(frozen=True)
 class Similarity:
     """Texts are linked if their sets of ``n`` consecutive words reach the Jaccard ``threshold``.
 
-    Words are the lower-cased runs between white space. A pair right at the threshold is found with
-    probability ``recall``, and more similar ones more surely; no link is ever false.
+    Words are the lower-cased runs between white space, or single characters in scripts without
+    spaces. A pair right at the threshold is found with probability ``recall``, and more similar
+    ones more surely; no link is ever false.
     """
 
     n: int = 5
@@ -64,6 +69,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     A class is all that links connect, and is named by its smallest id. Texts shorter than an n-gram
     are similar only if their words are the same, so null, empty and blank texts form one class.
     A repeated id counts once (see ``one_text_per_id``), and rows without an id take no part.
+    Other columns are ignored, an empty table gives no rows, and two texts must fit a worker.
     """
     join = _Join(docs, similarity)
     verified = join.verify(join.members)
@@ -81,14 +87,16 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     join = _Join(docs, similarity)
     roots = _roots(join.verify(join.members, reach=1))
-    crowded, count = checkpoint_counted(_with_blocks(join.members).where("blocks > 2"))
+    crowded = _with_blocks(join.members).where("blocks > 2")
+    crowded, count = checkpoint_counted(crowded) if join.has_crowds else (None, 0)
     if count:
         classed = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        sizes = classed.groupBy("leader", "root").count()
-        largest = aggregate_joined(sizes, ["leader"], F.expr("max(struct(count, root)) AS largest"))
-        members = classed.join(largest, "leader").selectExpr(
-            "node", "ngrams", "leader", "root = largest.root AS settled"
-        )
+        counts = F.expr("count(*) AS size"), F.expr("count_if(settled) AS n_settled")
+        totals = F.expr("max(struct(size, root)) AS largest"), F.expr("sum(n_settled) AS n_settled")
+        sizes = classed.groupBy("leader", "root").agg(*counts)
+        settled = "if(n_settled > largest.size, settled, root = largest.root) AS settled"
+        members = classed.join(aggregate_joined(sizes, ["leader"], *totals), "leader")
+        members = members.selectExpr("node", "ngrams", "leader", settled)
         roots = _roots(join.verify(checkpoint(members)).select("node", "root").union(roots))
     return join.per_document(roots).select("doc_id", "class_id")
 
@@ -117,6 +125,31 @@ class _Join:
         self.members = self._candidates.selectExpr(
             "node", "ngrams", "explode(neighbourhoods) AS leader", "false AS settled"
         )
+        is_crowded = F.expr(f"blocks > {FEW_BLOCKS}")
+        sized, found = checkpoint_with(_with_blocks(self.members), crowded=F.count_if(is_crowded))
+        self.has_crowds = found["crowded"] > 0
+        if self.has_crowds:
+            self._regroup(sized.where(is_crowded), sized.where(~is_crowded))
+
+    def _regroup(self, crowded: DataFrame, others: DataFrame) -> None:
+        """Replaces crowded neighbourhoods, and tells each text its ``crowds`` and ``groups``."""
+        by_node = crowded.groupBy("node").agg(F.collect_list("leader").alias("crowds"))
+        crowds, count = checkpoint_counted(by_node)
+        nodes = broadcast_if_small(crowds.select("node"), count, 1)
+        texts = self._texts.join(nodes, F.expr("doc_id = node"), "left_semi")
+        regrouped = checkpoint(prefix_groups(texts, self._similarity.n, self._similarity.threshold))
+        self.members = checkpoint(
+            regrouped.union(others.select(regrouped.columns))
+            .groupBy("node", "leader")
+            .agg(F.bool_and("settled").alias("settled"))
+            .join(self._candidates.select("node", "ngrams"), "node")
+        )
+        groups = F.collect_list(F.struct("leader", "settled")).alias("groups")
+        self._candidates = (
+            self._candidates.join(crowds, "node", "left")
+            .join(regrouped.groupBy("node").agg(groups), "node", "left")
+            .withColumns({name: F.coalesce(name, F.array()) for name in ("crowds", "groups")})
+        )
 
     def verify(self, members: DataFrame, reach: int = 2**31) -> DataFrame:
         """Checks the pairs that are not both ``settled``, in blocks at most ``reach`` apart."""
@@ -193,7 +226,7 @@ def _routes(members: DataFrame, reach: int) -> DataFrame:
         f"greatest(0, block - {reach}) AS low",
         f"least(if(settled, open, blocks) - 1, block + {reach}) AS high",
     )
-    return stops.groupBy("node").agg(
+    return stops.where("low <= high").groupBy("node").agg(
         F.expr("collect_list(struct(leader, block, low, high)) AS stops"),
         F.expr("sum(high - low + 1) AS tiles"),
     )
@@ -201,14 +234,16 @@ def _routes(members: DataFrame, reach: int) -> DataFrame:
 
 def _tiles(texts: DataFrame, routed: DataFrame) -> DataFrame:
     """Each candidate's text in each of its tiles, with every tile in one task."""
+    sizes = "size(leaders) + 6 * size(stops)"
+    sizes += " + size(crowds) + 4 * size(groups)" * ("groups" in routed.columns)
     routed, totals = checkpoint_with(
         routed.drop("neighbourhoods"),
-        numbers=F.expr("coalesce(sum(8 + size(leaders) + 6 * size(stops)), 0)"),
+        numbers=F.expr(f"coalesce(sum(12 + {sizes}), 0)"),
         ngrams=F.expr("coalesce(sum(ngrams * tiles), 0)"),
     )
     return (
         texts.join(broadcast_if_small(routed, 1, totals["numbers"]), F.expr("doc_id = node"))
-        .selectExpr("node", "copies", "leaders", "text", "inline(stops)")
+        .selectExpr("* EXCEPT (doc_id, ngrams, stops, tiles)", "inline(stops)")
         .withColumn("other", F.expr("explode(sequence(low, high))"))
         .withColumn("pair", F.expr("shiftleft(least(block, other), 32) + greatest(block, other)"))
         .withColumn("tile", F.xxhash64("leader", "pair"))
@@ -222,8 +257,7 @@ def _verified(tiles: DataFrame, similarity: Similarity, banding: Banding) -> Dat
 
     def verify(batches: Batches) -> Iterator[dict]:
         for batch in whole_groups(in_slices(batches), "tile"):
-            grams, counts = word_ngrams(batch["text"], similarity.n)
-            sets = list(map(distinct_sorted, np.split(grams, np.cumsum(counts)[:-1])))
+            sets = ngram_sets(batch["text"], similarity.n)
             nodes, copies = to_vector(batch["node"]), to_vector(batch["copies"])
             links, roots = np.zeros(len(batch), np.int64), nodes.copy()
             for tile, left, right in _candidate_pairs(batch, banding):
@@ -245,6 +279,7 @@ def _candidate_pairs(
     """Each tile's rows, and the pairs among them that it must verify.
 
     A pair belongs to the leader of the first band in which it collides, so it counts exactly once.
+    If that leader's neighbourhood was crowded, it belongs to the first new group that pairs it.
     """
     leaders = to_matrix(batch["leaders"], banding.bands)
     leader, pair, block, other = (to_vector(batch[c]) for c in ("leader", "pair", "block", "other"))
@@ -255,7 +290,11 @@ def _candidate_pairs(
         upper = np.flatnonzero(block[tile] >= other[tile])
         collides = leaders[tile][lower, None] == leaders[tile][upper]
         first_leader = leaders[tile][lower[:, None], collides.argmax(axis=2)]
-        owned = collides.any(axis=2) & (first_leader == leader[start]) & (lower[:, None] < upper)
-        left, right = np.nonzero(owned)
+        owned = first_leader == leader[start]
+        if "crowds" in batch.column_names and len(crowds := batch["crowds"][tile].flatten()):
+            regrouped = first_met_under(leader[start], batch["groups"][tile].to_pylist())
+            was_crowded = np.isin(first_leader, to_vector(crowds.unique()))
+            owned = np.where(was_crowded, regrouped[np.ix_(lower, upper)], owned)
+        left, right = np.nonzero(collides.any(axis=2) & owned & (lower[:, None] < upper))
         if len(left):
             yield tile, lower[left], upper[right]

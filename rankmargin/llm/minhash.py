@@ -61,7 +61,7 @@ def word_ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text with fewer than ``n`` words, or none, has one n-gram that holds them all.
     """
-    words = spaced_words(texts)
+    words = spaced_words(texts).by_characters()
     room = np.maximum(words.counts, n)
     padded = np.zeros(room.sum(), np.uint64)
     padded[spans(first_places(room), words.counts)] = words.hashes()
@@ -71,6 +71,12 @@ def word_ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(rolling[spans(first_places(room), room - n + 1)]), room - n + 1
 
 
+def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
+    """Each text's distinct n-grams, sorted."""
+    grams, counts = word_ngrams(texts, n)
+    return list(map(_distinct_sorted, np.split(grams, np.cumsum(counts)[:-1])))
+
+
 def jaccard_of_pairs(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact similarity of ``sets[left[i]]`` and ``sets[right[i]]`` for each i.
 
@@ -105,6 +111,6 @@ def _overlap_matrix(
     return shared
 
 
-def distinct_sorted(values: np.ndarray) -> np.ndarray:
+def _distinct_sorted(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return ordered[np.append(True, ordered[1:] != ordered[:-1])]

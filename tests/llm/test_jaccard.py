@@ -6,14 +6,18 @@ from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from rankmargin.llm import jaccard, queries
+from rankmargin.llm import jaccard, prefix_filter, queries
 from rankmargin.llm.components import connected_components
 from rankmargin.llm.minhash import Banding
+from rankmargin.llm.ragged import Ragged
 from rankmargin.plans import sizing
 from rankmargin.plans.frames import small_frame
 from tests.llm.support import ODD_TEXTS, docs_frame, given_folder, given_rows, prose, reworded
 from tests.support.compare import assert_same_rows
+from tests.support.shuffles import shuffle_meter
 
 
 def smallest_reachable(nodes, edges):
@@ -78,6 +82,55 @@ def test_skipping_pairs_inside_a_class_changes_no_class(spark, monkeypatch):
     assert_same_rows(jaccard.duplicate_classes(docs_frame(spark, rows)), expected)
 
 
+def template_pages(count):
+    """Pages that are about 0.7 alike through their template. Every fifth has a near copy."""
+    random = Random(3)
+    template = prose(random, 140)
+    texts = [f"{template} {prose(random, 30)}" for _ in range(count)]
+    return list(enumerate(texts + [f"{text} again" for text in texts[::5]])), template
+
+
+def test_a_template_crowd_costs_linear_work_and_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 10)
+    moved = []
+    for rows, _ in map(template_pages, (100, 400)):
+        with shuffle_meter(spark) as shuffled:
+            result = jaccard.similarity_classes(docs_frame(spark, rows)).collect()
+        assert_same_rows(result, by_all_pairs(rows))
+        moved.append(shuffled)
+    assert all(moved[1][what] < 4.5 * moved[0][what] for what in ("rows", "bytes"))
+
+
+def test_a_bare_template_links_with_all_of_its_crowd(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 5)
+    rows, template = template_pages(40)
+    rows += [(100, template), (101, f"{template} {prose(Random(4), 60)}")]
+    docs, expected = docs_frame(spark, rows), by_all_pairs(rows)
+    assert_same_rows(jaccard.similarity_classes(docs), expected)
+    assert_same_rows(jaccard.duplicate_classes(docs), [row[:2] for row in expected])
+
+
+@given(
+    st.lists(st.sets(st.integers(-6, 6), min_size=1), min_size=2, max_size=2),
+    st.lists(st.integers(0, 3), min_size=1),
+)
+@settings(deadline=None, max_examples=300)
+def test_a_pair_right_at_the_threshold_shares_a_prefix_in_any_order(pair, counts):
+    small, large = sorted(pair, key=len)
+    if threshold := len(small & large) / len(small | large):
+        sets = Ragged.from_sizes(np.array([*small, *large]), [len(small), len(large)])
+        owner, found = prefix_filter._prefixes(sets, np.array(counts), threshold)
+        fits = found["room"] >= np.where(owner, len(small), len(large))
+        assert set(found["gram"][fits & (owner == 0)]) & set(found["gram"][fits & (owner == 1)])
+
+
+def test_texts_without_spaces_are_compared_by_their_characters(spark):
+    characters = [chr(0x4E00 + number) for number in range(900)]
+    text, other = ("".join(Random(seed).choices(characters, k=2000)) for seed in range(2))
+    docs = docs_frame(spark, enumerate([text, f"{text[:999]}の{text[1000:]}", other]))
+    assert_same_rows(jaccard.similarity_classes(docs), [(0, 0, 1), (1, 0, 1), (2, 2, 0)])
+
+
 def test_one_of_each_class_stays_and_a_tie_with_the_threshold_is_a_link(spark):
     letters = "a b c d e f g h i"
     rows = [(3, letters), (2, letters[:-2]), (1, letters[:-4]), (4, None), (5, ""), (None, letters)]
