@@ -1,22 +1,23 @@
-"""Strips the markup of one page and leaves its lines, in a single pass that forgives bad HTML."""
+"""Strips the markup of one page and leaves its lines, in a single pass that forgives bad HTML.
+
+All visible text becomes lines. Tags and names that suggest page furniture only lower their weight.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html import unescape
-from itertools import count
+from itertools import accumulate
 from typing import NamedTuple
 
 # Elements whose content is not markup.
 RAW_TEXT = frozenset("script style title textarea noscript iframe noembed noframes".split())
 # Elements that have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that hold no running text.
-FURNITURE = frozenset(
-    "nav menu header footer aside form dialog button select label template svg canvas object video "
-    "audio".split()
-)
+# Controls and media, whose content is not shown as text.
+NOT_TEXT = frozenset("button select label template svg canvas object video audio".split())
 # Elements that start a line within running text.
 PARAGRAPHS = frozenset(
     "p br hr h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre figure figcaption address "
@@ -27,18 +28,38 @@ LAYOUT = frozenset(
     "html body div section article main table center fieldset nav menu header footer aside form "
     "dialog".split()
 )
-# Words in a class, id or role that mark page furniture.
-FURNITURE_NAMES = frozenset(
-    "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar "
-    "header masthead banner footer contentinfo copyright sidebar aside complementary widget "
-    "related recommended notice alert cookie cookies consent gdpr popup modal dialog ad ads advert "
-    "adverts advertisement advertising sponsor sponsored promo newsletter subscribe signup login "
-    "search share sharing social comment comments replies disqus".split()
+# Elements that are page furniture by definition.
+FURNITURE = frozenset("nav menu footer aside dialog".split())
+# Words in a class, id or role that mark reader comments, in a few languages.
+COMMENT_NAMES = frozenset(
+    "comment comments replies disqus kommentar kommentare commentaire commentaires comentario "
+    "comentarios".split()
+)
+# Words that mark page furniture, whatever else a class says.
+FURNITURE_NAMES = COMMENT_NAMES | frozenset(
+    "navbar menubar breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer "
+    "contentinfo sidebar cookie cookies consent gdpr popup ad ads advert adverts advertisement "
+    "advertising sponsor sponsored promo newsletter subscribe signup".split()
+)
+# Words that mark page furniture, but are also common in the names of other things.
+DOUBTFUL_NAMES = frozenset(
+    "nav navigation menu header banner copyright aside complementary widget related recommended "
+    "notice alert modal dialog login search share sharing social".split()
+)
+# Words that only say where something is or what form it has.
+PLAIN_NAMES = frozenset(
+    "site page main primary secondary top bottom left right inline bar box block area section list "
+    "links buttons icons item items post posts articles stories user reader wrap wrapper "
+    "container".split()
 )
-# What has only these signs is a mere wrapper if the headline or the main element is inside it.
-WRAPPER_SIGNS = frozenset("form sidebar widget ads comments search sponsored".split())
-# Names with these words describe a state or a topic, as "has-sidebar" or "tag-social" do.
-DESCRIBING_NAMES = frozenset("has with without no tag category".split())
+# Names with these words describe a state or a topic, as "nav-open" or "tag-social" do.
+DESCRIBING_NAMES = frozenset("has with without no open closed enabled tag category".split())
+
+FURNITURE_WEIGHT = 0.002
+DOUBTFUL_WEIGHT = 0.5
+# What has this share of the page's text and a headline is a wrapper, whatever its name.
+WRAPPER_SHARE = 0.8
+
 # An open element, and the start tags that close it.
 CLOSED_BY = {
     "p": PARAGRAPHS - {"br"} | LAYOUT,
@@ -64,28 +85,52 @@ RAW_TEXT_END = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for na
 HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
-class Line(NamedTuple):
-    """A block of text, how much of it lies outside links, and the layout tags just before it.
+class Element:
+    """An element, which holds the lines from ``start`` up to ``stop``.
 
-    ``box`` numbers the outermost article around it, or else the innermost layout element.
+    ``outer`` is the innermost layout element or table cell around it, and ``article`` the innermost
+    article, itself included. Siblings with the same name and classes are of one ``kind``.
     """
 
+    def __init__(self, name: str, looks: Looks, parent: Element | None, start: int):
+        self.name, self.looks, self.parent, self.weight = name, looks, parent, 1.0
+        self.start = self.stop = start
+        is_boxed = parent and (parent.name in LAYOUT or parent.name == "td")
+        self.outer = parent if is_boxed else parent and parent.outer
+        self.block = self if name in LAYOUT or name in PARAGRAPHS else parent.block
+        self.article = self if name == "article" else parent and parent.article
+        self.kind = self.outer, name, looks.classes
+
+
+class Looks(NamedTuple):
+    """What an element's attributes say about it."""
+
+    classes: str = ""
+    weight: float = 1.0
+    is_comment: bool = False
+    is_hidden: bool = False
+
+
+class Line(NamedTuple):
+    """A block of text, and how much of it lies outside links. ``heading`` is 2 for h1, 1 for h2."""
+
     text: str
     own_chars: int
-    gap: int
-    box: int
-    in_article: bool
-    in_main: bool
-    is_headline: bool
+    links: int
+    heading: int
+    block: Element
 
+    @property
+    def box(self) -> Element:
+        return self.block if self.block.name in LAYOUT else self.block.outer
 
-class _Element(NamedTuple):
-    name: str
-    box: int
+    @property
+    def mass(self) -> float:
+        return self.own_chars * self.block.weight
 
 
 def page_lines(html: str) -> list[Line]:
-    """The page's blocks of text in order, without those inside page furniture."""
+    """All blocks of visible text, in order."""
     reader, position = _Reader(), 0
     while tag := MARKUP.search(html, position):
         reader.text(html[position : tag.start()])
@@ -99,25 +144,22 @@ def page_lines(html: str) -> list[Line]:
         elif name:
             reader.open(name, attributes)
     reader.text(html[position:])
-    reader.end_line()
-    return reader.lines
+    return reader.finish()
 
 
 class _Reader:
     def __init__(self):
-        self.lines: list[Line] = []
-        self._open = [_Element("", 0)]
-        self._boxes = count(1)
+        self._lines: list[Line] = []
+        self._open = [Element("html", Looks(), None, 0)]
+        self._elements = list(self._open)
         self._depth: Counter[str] = Counter()
-        # The signs of the open elements that are furniture, by their place among all open ones.
-        self._furniture: dict[int, frozenset[str]] = {}
+        self._looks_of = lru_cache(256)(_looks_of)
+        self._hidden_by: Element | None = None
         self._pieces: list[str] = []
-        self._link_chars = 0
-        self._gap = 0
-        self._has_headline = False
+        self._link_chars = self._links = 0
 
     def text(self, raw: str) -> None:
-        if raw and not self._furniture:
+        if raw and not self._hidden_by:
             text = unescape(HUGE_REFERENCE.sub("�", raw)) if "&" in raw else raw
             self._pieces.append(text)
             if self._depth["a"] and not self._depth["h1"]:
@@ -126,67 +168,79 @@ class _Reader:
     def open(self, name: str, attributes: str) -> None:
         while name in CLOSED_BY.get(self._open[-1].name, ()):
             self.close(self._open[-1].name)
-        if name in ("h1", "main") and not self._has_headline:
-            self._unmask_wrappers()
         self._boundary(name)
         if name in VOID or (name in ("svg", "a") and attributes.endswith(("'/", '"/', " /"))):
             return
-        content_depth = self._depth["article"] + self._depth["main"]
-        if signs := _furniture_signs(name, attributes, content_depth):
-            self._furniture[len(self._open)] = signs
-        starts_box = name in LAYOUT and not self._depth["article"]
-        self._open.append(_Element(name, next(self._boxes) if starts_box else self._open[-1].box))
+        element = Element(name, self._looks_of(attributes), self._open[-1], len(self._lines))
+        if not self._hidden_by and (name in NOT_TEXT or element.looks.is_hidden):
+            self._hidden_by = element
+        self._open.append(element)
+        self._elements.append(element)
         self._depth[name] += 1
+        self._links += name == "a"
 
     def close(self, name: str) -> None:
         self._boundary(name)
-        closed = None if self._depth[name] else name
-        while closed != name:
-            closed = self._open[-1].name
-            if closed != name:
-                self._boundary(closed)
-            self._open.pop()
-            self._depth[closed] -= 1
-            self._furniture.pop(len(self._open), None)
-
-    def end_line(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            own_chars = max(0, len(text) - self._link_chars)
-            within = (self._depth[name] > 0 for name in ("article", "main", "h1"))
-            self.lines.append(Line(text, own_chars, self._gap, self._open[-1].box, *within))
-            self._has_headline |= self.lines[-1].is_headline
-            self._gap = 0
-        self._pieces, self._link_chars = [], 0
+        depth = self._depth[name]
+        while depth and self._depth[name] == depth:
+            self._close_innermost()
+
+    def finish(self) -> list[Line]:
+        while self._open:
+            self._close_innermost()
+        _weigh(self._elements, self._lines)
+        return self._lines
+
+    def _close_innermost(self) -> None:
+        self._boundary(self._open[-1].name)
+        element = self._open.pop()
+        element.stop = len(self._lines)
+        self._depth[element.name] -= 1
+        if element is self._hidden_by:
+            self._hidden_by = None
 
     def _boundary(self, name: str) -> None:
-        if not self._furniture and (name in PARAGRAPHS or name in LAYOUT):
-            self.end_line()
-            self._gap += name in LAYOUT
-
-    def _unmask_wrappers(self) -> None:
-        while self._furniture and next(reversed(self._furniture.values())) <= WRAPPER_SIGNS:
-            self._furniture.popitem()
-
-
-def _furniture_signs(name: str, attributes: str, content_depth: int) -> frozenset[str]:
-    """Why an element is not content: it is hidden, or is named as something else.
-
-    The header of an article holds its headline, and so is content.
-    """
-    if name in ("html", "body", "main"):
-        return frozenset()
-    signs = (_signs(attributes) if attributes else frozenset()) | (FURNITURE & {name})
-    return signs - {"header"} if content_depth else signs
-
-
-def _signs(attributes: str) -> frozenset[str]:
-    signs = set()
-    for key, value in ATTRIBUTE.findall(attributes):
-        key = key.lower()
-        if key in ("class", "id", "role"):
-            for label in value.split():
-                words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
-                signs |= set() if words & DESCRIBING_NAMES else words & FURNITURE_NAMES
-        elif key == "hidden" or (key == "style" and re.search(r"display\s*:\s*none", value)):
-            signs.add("hidden")
-    return frozenset(signs)
+        if self._pieces and not self._hidden_by and (name in PARAGRAPHS or name in LAYOUT):
+            if text := " ".join("".join(self._pieces).split()):
+                own_chars = max(0, len(text) - self._link_chars)
+                heading = 2 if self._depth["h1"] else min(1, self._depth["h2"])
+                block = self._open[-1].block
+                self._lines.append(Line(text, own_chars, self._links, heading, block))
+            self._pieces, self._link_chars, self._links = [], 0, 0
+
+
+def _weigh(elements: list[Element], lines: list[Line]) -> None:
+    """Gives each element, outermost first, the product of its own weight and its parent's."""
+    chars = [0, *accumulate(line.own_chars for line in lines)]
+    headlines = [0, *accumulate(line.heading for line in lines)]
+    main = next((each for each in elements if each.name == "main" and each.stop > each.start), None)
+    for element in elements[1:]:
+        start, stop, weight = element.start, element.stop, element.looks.weight
+        in_content = element.article or (main and main.start <= start and stop <= main.stop)
+        # The header of an article holds its headline, and so is content.
+        if "header" in (element.name, element.looks.classes):
+            weight = 1.0 if in_content else FURNITURE_WEIGHT
+        elif element.name == "form":
+            weight = FURNITURE_WEIGHT
+        if weight < 1:
+            has_most = chars[stop] - chars[start] >= WRAPPER_SHARE * chars[-1]
+            is_headed = headlines[stop] > headlines[start] and not element.looks.is_comment
+            if (has_most and is_headed) or (main and start <= main.start and main.stop <= stop):
+                weight = 1.0
+        element.weight = element.parent.weight * (0 if element.name in FURNITURE else weight)
+
+
+def _looks_of(attributes: str) -> Looks:
+    found = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
+    weight, is_comment = 1.0, False
+    for key in ("class", "id", "role"):
+        for label in found.get(key, "").split():
+            words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
+            others = words - FURNITURE_NAMES - DOUBTFUL_NAMES
+            if others != words and not words & DESCRIBING_NAMES:
+                # An id is often made from the words of a heading.
+                is_sure = others <= PLAIN_NAMES or (key != "id" and words & FURNITURE_NAMES)
+                weight = min(weight, FURNITURE_WEIGHT if is_sure else DOUBTFUL_WEIGHT)
+                is_comment |= bool(words & COMMENT_NAMES)
+    is_hidden = "hidden" in found or bool(re.search(r"display\s*:\s*none", found.get("style", "")))
+    return Looks(found.get("class", ""), weight, is_comment, is_hidden)

@@ -2,56 +2,55 @@
 
 With the markup stripped, an article is a run of long lines close together, whereas what surrounds
 it is short, linked, or parted by layout. Summing the lengths over a sliding window of lines gives
-a curve that surges where the article starts and dives to zero where it ends.
+a curve that surges where the article starts and dives where it ends. An article can dive in between
+too, at a table or a new section; dives that stay within its element are bridged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, compress, groupby
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.llm.corpus import Batches, in_slices, map_batches, readable
-from rankmargin.llm.html_lines import Line, page_lines
+from rankmargin.llm.html_lines import FURNITURE_WEIGHT, Element, Line, page_lines
+
+# This many links without text between them are a menu.
+MENU_LINKS = 3
+# Elements that are pieces of a text, and never stand for the whole of it.
+PIECES = frozenset({"section", "table"})
 
 
 @dataclass(frozen=True)
 class LineBlocks:
-    """The lines in a window, and what its sum must reach to be a surge.
-
-    That is ``surge_chars``, or ``surge_share`` of the page's highest sum if this is less, so that
-    a page with one short paragraph still has a text. A surge away from the article's own element
-    counts only if its stretch has ``rival_share`` of the text of the article's longest.
-    """
+    """The lines in a window, and the shares of the page's highest sum that make surge and dive."""
 
     window: int = 2
-    surge_chars: int = 240
-    surge_share: float = 0.75
-    rival_share: float = 0.5
+    surge_share: float = 0.2
+    dive_share: float = 0.01
 
 
-class _Stretch(NamedTuple):
-    """The lines from a rise of the curve to its next dive, its highest sum, and their length."""
+class _Surge(NamedTuple):
+    """The lines from a rise of the curve to its next dive, and the headline that leads to them."""
 
-    lines: list[Line]
-    peak: int
-    chars: int
-
-    @property
-    def is_headed(self) -> bool:
-        return any(line.is_headline for line in self.lines[:-1])
+    start: int
+    stop: int
+    mass: float
+    headline: int | None
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
     """``page_id``, ``url``, the article's ``paragraphs``, and their ``text`` joined by spaces.
 
     Character references are decoded, and white space within a paragraph becomes one space. Every
-    row gives one row, repeated or not, and a null id or url is passed on. A null or empty page, or
-    one with only furniture, has no paragraphs and an empty text. Nothing is shuffled.
+    row gives one row, repeated or not, and an empty table none; a null id or url is passed on, and
+    other columns are ignored. A null or empty page, or one with only furniture, has no paragraphs
+    and an empty text. Time and memory are linear in a page's length. Nothing is shuffled.
     """
 
     def extract(batches: Batches) -> Iterator[dict]:
@@ -65,64 +64,137 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 
 def main_paragraphs(html: str, blocks: LineBlocks = LineBlocks()) -> list[str]:
-    """The lines of one page that lie between a surge and the following dive.
-
-    The article is the stretch under the headline, or else the longest that surges. Text that
-    resumes in the same element after a dive is part of it, however short.
-    """
-    stretches = list(_stretches(_laid_out(page_lines(html), blocks.window), blocks.window))
-    if not stretches:
+    """The lines from the article's first surge to its last dive, but for furniture and menus."""
+    lines = page_lines(html)
+    in_menu = _in_menus(lines)
+    surges = list(_surges(lines, in_menu, blocks))
+    if not surges:
         return []
-    surge = min(blocks.surge_chars, blocks.surge_share * max(each.peak for each in stretches))
-    article = max(stretches, key=lambda each: (each.is_headed, each.peak >= surge, each.chars))
-    boxes = {line.box for line in article.lines}
-    return [
-        line.text
-        for each in stretches
-        if each.lines[0].box in boxes
-        or (each.peak >= surge and each.chars >= blocks.rival_share * article.chars)
-        for line in each.lines
-    ]
-
-
-def _laid_out(found: list[Line], window: int) -> list[Line | None]:
-    """The page's lines, with a blank one for each layout tag between them.
-
-    Layout does not part the lines of one article element, nor a headline from what follows. Where
-    the page marks its content, the lines outside are blank too.
-    """
-    lines: list[Line | None] = []
-    for line, is_content in zip(found, _marked_content(found)):
-        before = lines[-1] if lines else None
-        if not (before and (before.is_headline or (line.in_article and line.box == before.box))):
-            lines += [None] * min(line.gap, window)
-        lines.append(line if is_content else None)
-    return lines
-
-
-def _marked_content(lines: list[Line]) -> list[bool]:
-    """The article element with the headline, or else the article or main elements, or else all.
-
-    A mark is believed if it covers the headline or a quarter of the text, as teasers do not.
+    core = _likeliest(lines, surges)
+    # Furniture is judged against the article, which may lie in something named like it.
+    least = 10 * FURNITURE_WEIGHT * max(line.block.weight for line in lines[core.start : core.stop])
+    is_text = [line.block.weight > least and not menu for line, menu in zip(lines, in_menu)]
+    bridged = _bridged(lines, surges, core, in_menu)
+    places = [at for at in bridged if is_text[at] and _can_end_an_article(lines[at])]
+    extent = range(min([core.start, *places]), max([core.stop - 1, *places]) + 1)
+    return [lines[place].text for place in extent if is_text[place]]
+
+
+def _surges(lines: list[Line], in_menu: list[bool], blocks: LineBlocks) -> Iterator[_Surge]:
+    """Sums the weighted lengths, with blank lines where the layout changes, and cuts at dives."""
+    rows: list[int | None] = []
+    for place, line in enumerate(lines):
+        if line.box is not lines[place - 1].box:
+            rows += [None] * blocks.window
+        rows.append(place)
+    masses = [0 if place is None else lines[place].mass for place in rows]
+    # Window i ends with row i, so the curve rises at a line with text.
+    curve = [sum(masses[max(0, row + 1 - blocks.window) : row + 1]) for row in range(len(rows))]
+    highest = max(curve, default=0)
+    surge, dive, since = max(1, blocks.surge_share * highest), blocks.dive_share * highest, 0
+    for _, run in groupby(range(len(rows)), key=lambda row: curve[row] > dive):
+        run = list(run)
+        if max(curve[row] for row in run) >= surge:
+            filled = [rows[row] for row in run if masses[row]]
+            start, stop = filled[0], filled[-1] + 1
+            headline = _headline(lines, in_menu, since, start, stop)
+            yield _Surge(start, stop, sum(masses[row] for row in run), headline)
+            since = stop
+
+
+def _headline(
+    lines: list[Line], in_menu: list[bool], since: int, start: int, stop: int
+) -> int | None:
+    """The first heading in a surge's own element, or else the nearest one after the last menu."""
+    since = max((place for place in range(since, start) if in_menu[place]), default=since)
+    least = 10 * FURNITURE_WEIGHT * lines[start].block.weight
+    headings = [at for at in range(since, stop - 1) if lines[at].heading]
+    headings = [at for at in headings if lines[at].block.weight > least]
+    own = [at for at in headings if lines[at].box is lines[start].box]
+    return max(own or headings[::-1], key=lambda at: lines[at].heading, default=None)
+
+
+def _likeliest(lines: list[Line], surges: list[_Surge]) -> _Surge:
+    """The surge with the best headline, or else one of a weighty kind. Later ones lose ties."""
+    masses: Counter = Counter()
+    for surge in surges:
+        masses[lines[surge.start].box.kind] += surge.mass
+    largest = max(masses.values())
+
+    def merit(surge: _Surge) -> tuple:
+        in_article = bool(lines[surge.start].block.article)
+        if surge.headline is None:
+            return False, masses[lines[surge.start].box.kind] >= largest / 2, in_article
+        return True, in_article, lines[surge.headline].heading
+
+    return max(surges, key=merit)
+
+
+def _bridged(
+    lines: list[Line], surges: list[_Surge], core: _Surge, in_menu: list[bool]
+) -> Iterator[int]:
+    """The lines beyond the core's dives that belong with it: all in the article's own element.
+
+    If that is the whole page, only what continues the core in kind, or surges, belongs.
     """
-    headed = {line.box for line in lines if line.in_article and line.is_headline}
-    marks = zip(*((line.box in headed, line.in_article, line.in_main) for line in lines))
-    enough = sum(line.own_chars for line in lines) / 4
-    for mark in marks:
-        inside = list(compress(lines, mark))
-        if any(line.is_headline for line in inside) or sum(x.own_chars for x in inside) > enough:
-            return list(mark)
-    return [True] * len(lines)
-
-
-def _stretches(lines: list[Line | None], window: int) -> Iterator[_Stretch]:
-    """Sums the lengths, in which link text counts for nothing, and cuts where the sum is zero."""
-    lengths = [line.own_chars if line else 0 for line in lines]
-    # Window i ends with line i, so a run of non-zero sums starts at a line with text.
-    totals = [0] * window + list(accumulate(lengths))
-    sums = [stop - start for start, stop in zip(totals, totals[window:])]
-    for has_text, run in groupby(range(len(lines)), key=lambda place: sums[place] > 0):
-        if has_text:
-            filled = [place for place in run if lengths[place]]
-            within = slice(filled[0], filled[-1] + 1)
-            yield _Stretch([*filter(None, lines[within])], max(sums[within]), sum(lengths[within]))
+    last_menu = next((at for at in range(core.start - 1, -1, -1) if in_menu[at]), -1)
+
+    def is_page(element: Element) -> bool:
+        holds_all = element.stop - element.start == len(lines) or element.start <= last_menu
+        return holds_all and element.name not in ("article", "main")
+
+    box, start = lines[core.start].box, core.start if core.headline is None else core.headline
+    home = _home(lines, surges, core, is_page)
+    if not is_page(home):
+        yield from range(home.start, home.stop)
+        return
+    has_one_line_each = core.headline is not None and box.stop - box.start == 1
+    for place in range(home.start if box.name == "section" else start, home.stop):
+        other = lines[place].box
+        continues = other.name in PIECES or (has_one_line_each and other.kind == box.kind)
+        if place == start or other is box or other is home or continues:
+            yield place
+    for surge in surges:
+        is_alike = lines[surge.start].box.kind == box.kind
+        is_inside = home.name not in ("html", "body") or surge.mass > core.mass
+        if start <= surge.start < home.stop and (is_alike or is_inside):
+            yield from range(surge.start, surge.stop)
+
+
+def _home(
+    lines: list[Line], surges: list[_Surge], core: _Surge, is_page: Callable[[Element], bool]
+) -> Element:
+    """The innermost layout element that holds the core, its headline, and its fellow pieces."""
+    home = lines[core.start].box
+    if home.article:
+        return home.article
+    is_series = core.headline is None or home.looks.classes
+    others = (lines[surge.start].box for surge in surges)
+    if is_series and any(other is not home and other.kind == home.kind for other in others):
+        home = home.outer
+    while home.outer and home.name != "main":
+        is_piece = home.name in PIECES or home.stop - home.start == 1
+        lacks_headline = core.headline is not None and core.headline < home.start
+        before = lines[max(home.outer.start, home.start - 3) : home.start]
+        follows_title = any(line.heading == 2 for line in before) and not is_page(home.outer)
+        if not (is_piece or lacks_headline or follows_title):
+            break
+        home = home.outer
+    return home
+
+
+def _in_menus(lines: list[Line]) -> list[bool]:
+    """Which lines are in a run of links. A paragraph that is one link is running text."""
+
+    def is_linked(line: Line) -> bool:
+        return not line.own_chars and (line.links > 1 or line.block.name != "p")
+
+    flags = []
+    for are_linked, run in groupby(lines, is_linked):
+        links = [line.links for line in run]
+        flags += [are_linked and sum(links) >= MENU_LINKS] * len(links)
+    return flags
+
+
+def _can_end_an_article(line: Line) -> bool:
+    return bool(line.own_chars or line.heading or line.block.name == "p")

@@ -3,6 +3,7 @@
 import re
 import time
 from html import unescape
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rankmargin.llm import queries
+from rankmargin.llm.html_lines import page_lines
 from rankmargin.llm.html_text import extract_main_text, main_paragraphs
 from tests.llm.support import given_folder, given_rows, pages_frame, prose
 from tests.support.compare import assert_same_rows
@@ -48,16 +50,78 @@ def test_without_telling_names_the_distribution_finds_the_article():
 
 
 def test_text_resumes_after_a_dive():
-    html = f"<div>{FIRST}</div><div>Buy one now</div><div>{SECOND}</div>"
-    assert main_paragraphs(html) == [FIRST, SECOND]
+    html = f"<div>{FIRST}</div><div class=promo>Buy one now</div><div>So.</div><div>{SECOND}</div>"
+    assert main_paragraphs(f"<div>Site</div>{html}<div>Imprint</div>") == [FIRST, "So.", SECOND]
 
 
 def test_a_short_ending_in_the_same_element_stays_and_nameless_comments_go():
     article = f"<h1><a href='/'>Title</a></h1><p>{FIRST}<p>{SECOND}<p>{FIRST}"
-    html = f"<div>{article}<div><div>Buy</div></div><p>End.</div><div><div>{OTHER}</div></div>"
+    advert = "<div id=ad><div>Buy</div></div>"
+    html = f"<div>{article}{advert}<p>End.</div><div><div>{OTHER}</div></div>"
     assert main_paragraphs(html) == ["Title", FIRST, SECOND, FIRST, "End."]
 
 
+LONG = " ".join([FIRST] * 9)
+TOP = f"<h1>Title</h1><p>{FIRST}</p>"
+LAYOUTS = {
+    "sections": f"<main><section>{TOP}<p>{LONG}</section><section><p>{SECOND}</section></main>",
+    "bare sections": f"<section><h2>One</h2><p>{LONG}</section><section><p>{SECOND}</section>",
+    "a div each": f"<div><h1>T</h1><div>So.</div><div>{FIRST}</div><div>No.</div></div>",
+    "a div each, untitled": f"<div><div>{FIRST}</div><div>No.</div><div>{SECOND}</div></div>",
+    "a table": f"<div>{TOP}<div><table><tr><td>1<td>2<tr><td>3</table></div></div>",
+    "a state in a class": f"<div class='page nav-open'>{TOP}</div>",
+    "a topic in an id": f"<div>{TOP}<section id=social-history><p>{SECOND}</section></div>",
+    "a heading's id": f"<article>{TOP}<h2 id=related-work>Related work</h2><p>None.</article>",
+    "a link at the end": f"<div>{TOP}<p><a href=/report>The full report</a></p></div>",
+    "a lead and a body": f"<div>{TOP}<div class=body><p>{SECOND}<p>End.</div></div>",
+    "a title apart": f"<div><div><h1>Title</h1></div><div><p>{FIRST}<p>End.</div></div>",
+    "a title in h2": f"<div><h2>Title</h2><p>{FIRST}<p>End.</div>",
+    "a table cell": f"<table><tr><td>{TOP}<p>End.</p></td></tr></table>",
+}
+SURROUNDINGS = {
+    "alone": "{}",
+    "nameless": f"<div>Site</div>{LINKS}{{}}<div>All rights reserved.</div>",
+    "the site in h1": "<div><h1>Site</h1><p>News daily</div>{}<div><p>Imprint</div>",
+    "named comments": f"{{}}<div class=kommentare><h2>Kommentare</h2><p>{LONG} {LONG}</div>",
+    "plain comments": f"{LINKS}{{}}<div class=below><div><p>{OTHER} {OTHER}</div></div>",
+}
+
+
+def blocks_of(html):
+    return [block for block in re.split("<[^>]*>", html) if block]
+
+
+@pytest.mark.parametrize("around", SURROUNDINGS)
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_an_article_comes_out_whole_and_alone(layout, around):
+    html = f"<html><body>{SURROUNDINGS[around].format(LAYOUTS[layout])}</body></html>"
+    # Above an article without a title, a site's name cannot be told from one.
+    title = ["Site", "News daily"] if "untitled" in layout and "h1" in around else []
+    assert main_paragraphs(html) == title + blocks_of(LAYOUTS[layout])
+
+
+def plain_line_blocks(html):
+    """The text between the two dives around the highest sum of two lines."""
+    html = re.sub(r"<head>.*</head>|<!--.*?-->|<a .*?</a>", "", html.replace("\n", " "))
+    html = re.sub("(</?(p|br|h1|li)>)+", "\n", re.sub("</?div>", "\n\n\n", html))
+    lines = [" ".join(unescape(line).split()) for line in re.sub("<[^>]*>", "", html).split("\n")]
+    sums = [len(first) + len(second) for first, second in pairwise(lines)]
+    peak, dives = sums.index(max(sums)), [place for place, total in enumerate(sums) if not total]
+    surge, dive = max(at for at in dives if at < peak), min(at for at in dives if at > peak)
+    return list(filter(None, lines[surge:dive]))
+
+
+def test_the_curve_alone_finds_the_articles_of_pages_stripped_of_all_hints():
+    agreeing, pages = 0, given_rows("sf0.01", "pages", "html")
+    for (html,) in pages:
+        neutral = re.sub("<(/?)(nav|article|footer|div)[^>]*>", r"<\1div>", html)
+        found = main_paragraphs(neutral)
+        assert sum(line.mass > 0 for line in page_lines(neutral)) > len(found)
+        agreeing += found == plain_line_blocks(neutral) == main_paragraphs(html)
+    # The other articles are shorter than the advert or the footer beside them.
+    assert agreeing >= 0.95 * len(pages)
+
+
 @pytest.mark.parametrize(
     "html",
     [
@@ -93,6 +157,13 @@ def test_hostile_pages_take_linear_time(piece):
     assert time.process_time() - start < 10
 
 
+@pytest.mark.parametrize("piece", ["<div>x", "<section>x</section>", "<section><h2>x</h2>y"])
+def test_countless_surges_take_linear_time(piece):
+    start = time.process_time()
+    assert main_paragraphs(piece * 30_000)
+    assert time.process_time() - start < 10
+
+
 @given(st.lists(st.sampled_from(SOUP)))
 @settings(deadline=None)
 def test_any_tag_soup_gives_trimmed_paragraphs(pieces):
