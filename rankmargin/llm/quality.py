@@ -110,7 +110,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability of good quality, for every row and its whole text.
 
-    A null text is scored as an empty one, and a null id is passed on. Nothing is shuffled.
+    A null text is scored as an empty one, and a null id is passed on. Other columns are ignored, an
+    empty table gives no rows, and a long text must fit a worker. Nothing is shuffled.
     """
 
     def score(batches: Batches) -> Iterator[dict]:

@@ -30,14 +30,25 @@ from rankmargin.llm.recurrent import (
     sum_rows,
     text_logits,
 )
-from rankmargin.llm.word_features import Features, Vocabulary, choose_vocabulary, tokenize
+from rankmargin.llm.word_features import (
+    Features,
+    HashedFeatures,
+    Vocabulary,
+    choose_vocabulary,
+    tokenize,
+)
 from rankmargin.plans.frames import is_among
 from rankmargin.plans.workspace import checkpoint
 
+HASH_BITS = 14
+
 
 @dataclass(frozen=True)
 class Training:
-    """The sample holds whole texts: per label, at most ``sample_docs`` and ``sample_bytes``."""
+    """The sample holds whole texts: per label, at most ``sample_docs`` and ``sample_bytes``.
+
+    Hashed embeddings start at random and learn slowly, or they would memorize the sample.
+    """
 
     sample_docs: int = 3000
     sample_bytes: int = 6 * 2**20
@@ -47,6 +58,8 @@ class Training:
     texts_per_label: int = 8
     learning_rate: float = 0.05
     embedding_rate: float = 0.005
+    hashed_rate: float = 0.0005
+    hashed_spread: float = 0.02
     seed: int = 0
 
 
@@ -59,13 +72,17 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         return sigmoid(text_logits(self.weights, self.shape, self.embed(texts)[0]))
 
-    def embed(self, texts: pa.Array) -> tuple[Sequences, Features]:
-        """The texts with a vector per distinct word, the squashed sum of its features' own."""
+    def embed(self, texts: pa.Array) -> tuple[Sequences, Features, HashedFeatures]:
+        """The texts with a vector per distinct word.
+
+        That is the mean of all its features' hashed embeddings plus their own ones, squashed.
+        """
         tokens = tokenize(texts)
-        features = self.vocabulary.features(tokens)
+        features, hashed = self.vocabulary.features(tokens), tokens.hashed_features(HASH_BITS)
         embeddings = self.weights["embeddings"][features.rows]
-        vectors = np.tanh(sum_rows(embeddings, features.owners(), len(features.counts) + 1))
-        return Sequences(vectors, tokens.words, tokens.counts), features
+        sums = sum_rows(embeddings, features.owners(), len(features.counts) + 1)
+        sums[:-1] += hashed.means(self.weights["hashed"])
+        return Sequences(np.tanh(sums), tokens.words, tokens.counts), features, hashed
 
 
 def fit_toxicity(
@@ -91,7 +108,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, from 0 to 1, for every row: that of its most toxic passage.
 
-    A null text is scored as an empty one, and a null id is passed on. Nothing is shuffled.
+    A null text is scored as an empty one, and a null id is passed on. Other columns are ignored, an
+    empty table gives no rows, and a long text must fit a worker. Nothing is shuffled.
     """
 
     def score(batches: Batches) -> Iterator[dict]:
@@ -124,6 +142,9 @@ def train(
     """
     random = np.random.default_rng(training.seed)
     weights = shape.initial_weights(random)
+    # A generator of its own, so that the size of this table has no bearing on the batches.
+    drawn = random.spawn(1)[0].standard_normal((shape.inputs, 2**HASH_BITS))
+    weights["hashed"] = training.hashed_spread * drawn
     by_label = [np.flatnonzero(labels == value) for value in (0, 1)]
     if not all(map(len, by_label)):
         weights["heads"][:], weights["bias"][:] = 0, 10 if labels.any() else -10
@@ -135,14 +156,16 @@ def train(
     vocabulary, ratios = choose_vocabulary(parts, labels, *sizes)
     start = (ratios / max(1, ratios.max(initial=0))) ** 3
     weights["embeddings"] = np.outer(start, np.linspace(0.1, 1, shape.inputs)).astype(np.float32)
-    rates = dict.fromkeys(weights, training.learning_rate) | {"embeddings": training.embedding_rate}
+    rates = dict.fromkeys(weights, training.learning_rate)
+    rates |= {"embeddings": training.embedding_rate, "hashed": training.hashed_rate}
     model, optimizer = ToxicityModel(shape, vocabulary, weights), Adam(weights)
     for step in range(training.steps):
         batch = np.concatenate([random.choice(rows, training.texts_per_label) for rows in by_label])
-        sequences, used = model.embed(texts.take(batch))
+        sequences, used, hashed = model.embed(texts.take(batch))
         gradients, by_vectors = loss_gradients(weights, shape, sequences, labels[batch])
-        by_sums = (by_vectors * (1 - sequences.vectors**2))[used.owners()]
-        gradients["embeddings"] = sum_rows(by_sums, used.rows, len(ratios))
+        by_sums = by_vectors * (1 - sequences.vectors**2)
+        gradients["embeddings"] = sum_rows(by_sums[used.owners()], used.rows, len(ratios))
+        gradients["hashed"] = hashed.gradient(by_sums[:-1], 2**HASH_BITS)
         cooling = min(1, 2 * (1 - step / training.steps))
         optimizer.step(gradients, {name: cooling * rate for name, rate in rates.items()})
     return model

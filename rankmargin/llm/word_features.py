@@ -1,7 +1,8 @@
 """The word and character inputs of the toxicity network, and the choice of their vocabulary.
 
 A word's features are the word itself and its character n-grams, so that an inflected or misspelt
-form that training never saw still shares inputs with the forms that it did.
+form that training never saw still shares inputs with the forms that it did. Every feature has a
+hashed embedding, which it shares with others. Those in the vocabulary have one of their own too.
 """
 
 from __future__ import annotations
@@ -62,6 +63,27 @@ class Tokens(NamedTuple):
             starts = spans(first_places(self.sizes), per_word)
             yield numbers.repeat(per_word), octets[starts] & LOW_BYTES[length]
 
+    def hashed_features(self, bits: int) -> HashedFeatures:
+        owners, keys = map(np.concatenate, zip(*self.feature_keys()))
+        return HashedFeatures(owners, _slot(keys, bits), np.bincount(owners))
+
+
+class HashedFeatures(NamedTuple):
+    """All features of all distinct words, as columns of a table, and how many each word has."""
+
+    owners: np.ndarray
+    slots: np.ndarray
+    counts: np.ndarray
+
+    def means(self, table: np.ndarray) -> np.ndarray:
+        """Each word's mean column."""
+        sums = [np.bincount(self.owners, row.take(self.slots)) for row in table]
+        return np.transpose(sums / self.counts)
+
+    def gradient(self, by_means: np.ndarray, columns: int) -> np.ndarray:
+        shares = by_means.T / self.counts
+        return np.array([np.bincount(self.slots, row.take(self.owners), columns) for row in shares])
+
 
 def tokenize(texts: pa.Array) -> Tokens:
     found = plain_words(texts)
@@ -91,7 +113,7 @@ class Features(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted keys of the features that have an embedding."""
+    """The sorted keys of the features that have an embedding of their own."""
 
     keys: np.ndarray
 
@@ -114,8 +136,8 @@ def choose_vocabulary(
 ) -> tuple[Vocabulary, np.ndarray]:
     """The commonest words and the signs of toxicity, with the log-count ratio of each sign.
 
-    The texts come in parts. Other features are left out, and common words are fewer than the
-    examples of a label, because the network would otherwise learn its examples by heart.
+    The texts come in parts. Other features only share embeddings, and common words are fewer than
+    the examples of a label, because the network would otherwise learn its examples by heart.
     """
     totals = np.bincount(labels)
     firsts = first_places(np.array([len(part.counts) for part in parts]))

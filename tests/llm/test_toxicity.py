@@ -1,5 +1,6 @@
 """The toxicity network: its arithmetic against plain versions, and the whole on held-out labels."""
 
+import re
 from random import Random
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from rankmargin.llm import queries, recurrent, toxicity
+from rankmargin.llm.words import GOLDEN_GAMMA, plain_words
 from tests.llm.support import (
     ODD_TEXTS,
     SYLLABLES,
@@ -57,7 +59,7 @@ def small_network():
 
 
 def plain_states(weights, direction, vectors):
-    state = np.zeros(SMALL.states)
+    state = np.zeros(weights["recurrent"].shape[-1])
     for vector in vectors:
         given = vector @ weights["input"][:, direction] + weights["gate_bias"][:, direction, 0]
         carried = state @ weights["recurrent"][:, direction]
@@ -66,17 +68,18 @@ def plain_states(weights, direction, vectors):
         yield state
 
 
-def plain_logit(weights, vectors, words):
+def plain_logit(weights, vectors, words, shape=SMALL):
     sums = []
-    for start in range(0, max(1, len(words) - 1), 3):
-        window = list(words[start : start + 4])
-        padded = vectors[window + [-1] * (4 - len(window))]
+    for start in range(0, max(1, len(words) - shape.window + shape.stride), shape.stride):
+        window = list(words[start : start + shape.window])
+        padded = vectors[window + [-1] * (shape.window - len(window))]
         forwards = np.array(list(plain_states(weights, 0, padded))) @ weights["heads"][0]
         backwards = np.array(list(plain_states(weights, 1, padded[::-1]))) @ weights["heads"][1]
         raw, value = (forwards + backwards[::-1])[: len(window)].T
         attention = np.exp(8 * np.tanh(raw / 8))
         sums.append([attention.sum(), attention @ value])
-    passages = [np.sum(sums[first : first + 2], axis=0) for first in range(max(1, len(sums) - 1))]
+    firsts = range(max(1, len(sums) - shape.passage + 1))
+    passages = [np.sum(sums[first : first + shape.passage], axis=0) for first in firsts]
     idle = recurrent.IDLE_ATTENTION
     return max(weighted / (mass + idle) for mass, weighted in passages) + weights["bias"][0]
 
@@ -88,6 +91,35 @@ def test_logits_equal_those_of_a_word_by_word_network(small_network):
     np.testing.assert_allclose(recurrent.text_logits(weights, SMALL, texts), expected)
 
 
+def plain_vector(model, word):
+    marked, keys = f" {word} ".encode(), plain_words(pa.array([word])).hashes().tolist()
+    for length in range(4, 9):
+        grams = (marked[first : first + length] for first in range(len(marked) - length + 1))
+        keys += [int.from_bytes(gram, "little") for gram in grams]
+    slots = [key * int(GOLDEN_GAMMA) % 2**64 >> (64 - toxicity.HASH_BITS) for key in keys]
+    own = dict(zip(model.vocabulary.keys.tolist(), model.weights["embeddings"]))
+    hashed = model.weights["hashed"][:, slots].mean(axis=1)
+    return np.tanh(hashed + sum(own.get(key, 0) for key in keys))
+
+
+def test_scores_equal_a_plain_reading_in_which_every_word_has_a_vector(model):
+    texts, expected = [*examples(6, 7)[0], "X, unheard-of Wörter", ""], []
+    for text in texts:
+        vectors = [plain_vector(model, word) for word in re.findall(r"\w+", text.lower())]
+        assert all(vector.any() for vector in vectors)
+        padded = np.array([*vectors, np.zeros(model.shape.inputs)])
+        logit = plain_logit(model.weights, padded, range(len(vectors)), model.shape)
+        expected.append(1 / (1 + np.exp(-logit)))
+    np.testing.assert_allclose(model.score(pa.array(texts)), expected, rtol=1e-3)
+
+
+def test_the_gradient_of_the_hashed_table_is_the_transpose_of_its_means(model):
+    hashed, table = model.embed(pa.array(examples(3, 8)[0]))[2], model.weights["hashed"]
+    by_means = np.random.default_rng(0).standard_normal(hashed.means(table).shape)
+    by_table = hashed.gradient(by_means, table.shape[1])
+    assert np.vdot(by_table, table) == pytest.approx(np.vdot(by_means, hashed.means(table)))
+
+
 def test_gradients_equal_finite_differences(small_network):
     (weights, texts), labels = small_network, np.array([1, 0, 0, 1])
     gradients, by_vectors = recurrent.loss_gradients(weights, SMALL, texts, labels)
