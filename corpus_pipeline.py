@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns
-that they were given; the last returns the pieces of the sequences, with their token ids.
+that they were given, whatever their names; the last returns the pieces of the sequences, with their
+token ids. Every stage reads a text whole, which must fit a worker, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rankmargin.llm import decontamination, jaccard, line_dedup, packing, toxicity
 from rankmargin.llm.encoding import vocabulary_file
+from rankmargin.llm.layout import bucket_count, write_bucketed
 from rankmargin.llm.queries import TOXICITY, VOCABULARY
 from rankmargin.llm.tables import over_all_cores, read_table
 from rankmargin.plans.workspace import new_folder
@@ -18,33 +20,51 @@ from rankmargin.sources.tables import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that a network trained on the ``labels`` table rejects."""
-    docs = over_all_cores(docs)
+    """Drops the documents that a network trained on the ``labels`` table rejects.
+
+    Each row is judged by its worst passage, however long it is and whatever its id, so repeated
+    rows fare alike. A null text counts as empty. Without toxic examples, all rows stay.
+    """
     model = toxicity.fit_toxicity(docs, TOXICITY.training_labels(spark, sf_dir))
-    return toxicity.drop_toxic(docs, model, TOXICITY.threshold)
+    return toxicity.drop_toxic(over_all_cores(docs), model, TOXICITY.threshold)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the lines that ten or more documents share.
+    """Drops the lines that ten or more documents share, and brings ``n_chars`` up to date.
 
-    Their first occurrence stays, or a much-copied document would vanish with its copies.
+    Their first occurrence, by id, stays, or a much-copied document would vanish with its copies.
+    Every row stays, null and empty texts as they are. Repeated rows count once and fare alike.
     """
     rewritten = line_dedup.drop_repeated_lines(docs, min_docs=10, keep_first=True)
-    return rewritten.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    if "n_chars" not in docs.columns:
+        return rewritten
+    return rewritten.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of copies and near copies."""
+    """Keeps the document with the smallest id of each group of copies and near copies.
+
+    Null, empty and blank texts are one group. Rows with one id stay or go together, and rows
+    without an id stay.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that hold an item of the ``benchmark`` table."""
+    """Drops the documents that hold an item of the ``benchmark`` table, anywhere in their text.
+
+    Null and empty texts hold none. Rows with one id stay or go together, and rows without an id
+    stay.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts the documents into pieces that fill sequences of 2,048 tokens."""
+    """Cuts the documents into pieces that fill sequences of 2,048 tokens.
+
+    A null or empty text is its end token alone, and a long one spans several sequences. A repeated
+    id is packed once, and columns other than ``doc_id`` and ``text`` are ignored.
+    """
     return packing.pack_documents(docs, vocabulary_file(VOCABULARY), max_length=2048, end_id=1)
 
 
@@ -58,8 +78,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to ``documents``, writing each result to the shared folder."""
-    folder, rows = new_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        rows = write_table(stage(spark, rows, sf_dir), f"{folder}/{name}")
-    return rows
+    """Applies the stages to ``documents``, writing each result to the shared folder.
+
+    The first result is laid out in buckets of ``doc_id``, and the later ones stay in them. Joins
+    then move only ids, and the whole corpus is shuffled just once more, for packing.
+    """
+    folder, docs = new_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
+    buckets = max(bucket_count(docs), spark.sparkContext.defaultParallelism)
+    *filters, (last_name, last_stage) = STAGES
+    for number, (name, stage) in enumerate(filters):
+        kept = stage(spark, docs, sf_dir)
+        kept = kept if number else kept.repartition(buckets, "doc_id")
+        docs = write_bucketed(kept, f"{folder}/{name}", "doc_id", buckets)
+    return write_table(last_stage(spark, docs, sf_dir), f"{folder}/{last_name}")
