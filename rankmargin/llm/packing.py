@@ -64,7 +64,8 @@ def pack_documents(
     have gaps. Cuts are optimal within each segment of about ``segment_bytes`` of text.
 
     Repeated ids are packed once (see ``one_text_per_id``), documents without an id are placed by a
-    hash of their text, and no documents give no pieces.
+    hash of their text, and no documents give no pieces. Other columns are ignored, and a long text
+    must fit a worker.
     """
     if max_length < 1:
         raise ValueError("max_length must be at least 1")
@@ -148,8 +149,15 @@ def _in_segments(texts: DataFrame, segment_bytes: int) -> DataFrame:
     """``segment``, ``doc_id`` and ``text``, with each segment in one task and in order."""
     placed = texts.withColumn("place", F.expr("coalesce(doc_id, xxhash64(text))"))
     size = F.sum(F.octet_length("text") + DOCUMENT_BYTES).alias("size")
-    sizes = placed.groupBy("place").agg(size)
-    sizes, totals = checkpoint_with(sizes, docs=F.count("*"), size=F.expr("coalesce(sum(size), 0)"))
+    sizes, totals = checkpoint_with(
+        placed.groupBy("place").agg(size, F.expr("bool_or(doc_id IS NULL) AS unnamed")),
+        docs=F.count("*"),
+        size=F.expr("coalesce(sum(size), 0)"),
+        unnamed=F.count_if("unnamed"),
+    )
+    if not totals["unnamed"]:
+        # Texts that are laid out by id then stay where they are for the join.
+        placed = texts.withColumn("place", F.col("doc_id"))
     segments = with_running(sizes, [], ["place"], so_far=running_sum("size")).selectExpr(
         "place", f"(so_far - size) DIV {segment_bytes} AS segment"
     )

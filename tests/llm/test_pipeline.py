@@ -1,15 +1,29 @@
 """The pipeline stage by stage, and all queries on empty tables."""
 
 import re
+import zlib
+from base64 import b64encode
 from collections import Counter
 from pathlib import Path
+from random import Random
 
 import pytest
 
 import corpus_pipeline
 from rankmargin.llm import queries, warc
 from rankmargin.llm.tables import read_table
-from tests.llm.support import ODD_TEXTS, given_folder, given_rows, token_ids, write_corpus
+from rankmargin.plans import sizing
+from tests.llm.support import (
+    ODD_TEXTS,
+    docs_frame,
+    given_folder,
+    given_rows,
+    prose,
+    token_ids,
+    write_corpus,
+)
+from tests.support.compare import assert_same_rows
+from tests.support.shuffles import shuffle_meter
 
 
 def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
@@ -52,6 +66,50 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     assert packed == {0, 3, 4, 5, 6, None}
 
 
+def test_each_stage_keeps_extra_columns_repeated_rows_and_a_text_of_megabytes(spark, tmp_path):
+    long = prose(Random(0), 2000) * 300
+    rows = [(1, None), (2, long), (3, "twice"), (3, "twice"), (None, "no id")]
+    names = ["n_lines", "n_dropped", "`a.b`", "address", "mail", "home", "part", "groups"]
+    docs = docs_frame(spark, rows).selectExpr("*", *(f"'x' AS {name}" for name in names))
+    folder = write_corpus(tmp_path, benchmark=[(1, "nothing like this is in any of them")])
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    for _, stage in filters:
+        kept = stage(spark, docs, folder)
+        assert kept.dtypes == docs.dtypes
+        assert_same_rows(kept, docs.collect())
+    texts = dict(rows)
+    tokens = [(key, len(ids) + 1) for key, ids in zip(texts, token_ids(texts.values()))]
+    assert_same_rows(pack(spark, docs, folder).groupBy("doc_id").sum("length"), tokens)
+
+
+def test_without_any_broadcast_the_texts_are_shuffled_twice(
+    spark, tmp_path, fine_grained, monkeypatch
+):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    # Only a table too small to be split is dealt out for scoring.
+    monkeypatch.setattr(corpus_pipeline, "over_all_cores", lambda docs: docs)
+    texts = [b64encode(Random(seed).randbytes(6000)).decode() for seed in range(400)]
+    folder = write_corpus(tmp_path, documents=enumerate(re.sub("[+/]", "x", t) for t in texts))
+    with shuffle_meter(spark) as shuffled:
+        pieces = corpus_pipeline.run(spark, folder)
+    assert pieces.select("doc_id").distinct().count() == 400
+    assert shuffled["bytes"] < 2.5 * sum(map(len, texts))
+
+
+@pytest.mark.parametrize(
+    "query, task",
+    [(queries.quality_scores, queries.QUALITY), (queries.toxicity_scores, queries.TOXICITY)],
+)
+def test_held_out_labels_have_no_bearing_on_any_score(spark, tmp_path, query, task):
+    labels = []
+    for doc_id, *marks in given_rows("sf0.001", "labels", "doc_id", "quality", "toxic"):
+        is_held_out = zlib.crc32(str(doc_id).encode()) % task.folds == task.held_out_fold
+        labels.append((doc_id, *(mark ^ is_held_out for mark in marks)))
+    documents = given_rows("sf0.001", "documents", "doc_id", "text")
+    flipped = write_corpus(tmp_path, documents=documents, labels=labels)
+    assert_same_rows(query(spark, flipped), query(spark, given_folder("sf0.001")).collect())
+
+
 def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
     # The text is corrupted on purpose.
     docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF0AC3') AS text, 4L AS n_chars")
