@@ -14,7 +14,8 @@ from rankmargin.llm import decontamination, jaccard, line_dedup, packing, toxici
 from rankmargin.llm.encoding import vocabulary_file
 from rankmargin.llm.layout import bucket_count, write_bucketed
 from rankmargin.llm.queries import TOXICITY, VOCABULARY
-from rankmargin.llm.tables import over_all_cores, read_table
+from rankmargin.llm.tables import read_table
+from rankmargin.plans.sizing import over_all_cores
 from rankmargin.plans.workspace import new_folder
 from rankmargin.sources.tables import write_table
 

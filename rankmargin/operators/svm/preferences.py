@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from rankmargin.functions.vectors import dot, vector_literal
 from rankmargin.operators.factorization.factors import FactorModel, with_vectors
 from rankmargin.operators.svm.linear_models import PREDICTION
+from rankmargin.plans.frames import with_columns_once
+
+PARTS = "item_vector", "user_vector", "products"
 
 LIKED_FROM = 4.0
 # A predicted rating from here on rounds to a liked one.
@@ -20,10 +23,10 @@ def preference_points(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """A point per rating whose ids have vectors, labelled 1 if it is ``LIKED_FROM`` or more.
 
     Its features are the item's vector, the user's, and their entry-by-entry products. So the dot
-    product is one of the linear models, and training can only improve on its hinge loss.
+    product is one of the linear models, and the SVM can weigh each factor anew.
     """
-    features = F.concat("item_vector", "user_vector", "products").alias("features")
-    return _labelled(ratings, model).select(features, "label")
+    points = with_columns_once(_labelled(ratings, model), features=F.concat(*PARTS))
+    return points.select("features", "label")
 
 
 def compare_with_dot_product(
@@ -31,7 +34,7 @@ def compare_with_dot_product(
 ) -> DataFrame:
     """One row: the ratings with vectors, and how many the SVM and the dot product get right."""
     rank, rows, score = model.rank, _labelled(ratings, model), F.lit(float(theta[-1]))
-    for number, part in enumerate(["item_vector", "user_vector", "products"]):
+    for number, part in enumerate(PARTS):
         rows = rows.withColumn(f"{part}_weights", vector_literal(theta[number * rank :][:rank]))
         score += dot(f"{part}_weights", part, rank)
     is_predicted = dot("item_vector", "user_vector", rank) >= PREDICTED_LIKED_FROM

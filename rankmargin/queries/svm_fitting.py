@@ -9,6 +9,7 @@ from rankmargin.functions.vectors import is_vector, vector_literal
 from rankmargin.operators.factorization.ratings import observed_cells, split_by_load_date
 from rankmargin.operators.svm import preferences, training
 from rankmargin.operators.svm.linear_models import classify, model_table
+from rankmargin.plans.sizing import over_all_cores
 from rankmargin.plans.workspace import new_folder
 from rankmargin.queries.factorization import HOLDOUT_FROM
 from rankmargin.queries.inputs import RATING_LOG_SQL, labelled_points, rating_log, stored_model
@@ -67,7 +68,8 @@ def svm_on_rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """An SVM that tells liked items from the stored vectors, against their dot product."""
     model, ratings = stored_model(spark, data_dir), observed_cells(rating_log(spark, data_dir))
     train, test = split_by_load_date(ratings, HOLDOUT_FROM)
-    fit, n_train = training.fit_svm(preferences.preference_points(train, model), 3 * model.rank)
+    points = preferences.preference_points(over_all_cores(train), model)
+    fit, n_train = training.fit_svm(points, 3 * model.rank)
     return preferences.compare_with_dot_product(test, model, fit.x).select(
         F.lit(n_train).cast("bigint").alias("n_train"),
         "n_test",

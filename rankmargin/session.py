@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Training checkpoints every iteration; Spark drops those that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM and a Python worker each hold several batches, by default of up to 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**22),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
