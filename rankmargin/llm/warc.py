@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankmargin.llm.corpus import Batches, in_slices, map_batches
+from rankmargin.llm.layout import PinnedRows, part_of
 from rankmargin.llm.warc_format import (
     Record,
     header_fields,
@@ -29,8 +30,9 @@ from rankmargin.llm.warc_format import (
     sha1_base32,
 )
 from rankmargin.plans.frames import fail_on
-from rankmargin.plans.sizing import broadcast_if_small
-from rankmargin.plans.workspace import checkpoint, checkpoint_counted
+from rankmargin.plans.joins import look_up
+from rankmargin.plans.sizing import Counted, fits_broadcast
+from rankmargin.plans.workspace import checkpoint, checkpoint_counted, checkpoint_with
 from rankmargin.sources.filesystem import Folder
 
 RECORD_SCHEMA = (
@@ -45,6 +47,8 @@ HTTP_HEAD = (
 )
 
 BUFFER_BYTES = 2**22
+# The room, in 64-bit numbers, for a repeated payload's hex digest, original and count.
+NUMBERS_PER_REPEAT = 12
 
 
 def write_archives(
@@ -59,7 +63,8 @@ def write_archives(
     The payload is the html in UTF-8, and empty for a null. Among equal payloads of at least
     ``min_revisit_bytes``, the page with the largest id is a response and the others revisit it;
     rows that tie for that id are all responses. A null id is the smallest and, like a null url,
-    leaves its field out. No rows give an empty folder.
+    leaves its field out. Other columns are ignored, a page must fit a worker a few times, and no
+    rows give an empty folder.
 
     A file gets its name only once it is whole, and a task that runs again replaces its own file.
     ``_SUCCESS`` marks a finished folder.
@@ -78,7 +83,7 @@ def write_archives(
         name = f"part-{TaskContext.get().partitionId():06}.warc.gz"
         draft = f"{root}/_draft-{uuid.uuid4().hex}"
         with files.open_output_stream(draft, None, BUFFER_BYTES) as stream:
-            for count, page in enumerate(chain([first], rows), 1):
+            for count, page in enumerate(_read_mail(chain([first], rows)), 1):
                 stream.write(record_member(*_record_of(page, date), level))
         files.move(draft, f"{root}/{name}")
         yield {"file": [name], "n_records": [count]}
@@ -127,32 +132,59 @@ def index_records(records: DataFrame) -> DataFrame:
         .groupBy(F.col("record_id").alias("refers_to_id"))
         .agg(F.max("page_id").alias("refers_to"))
     )
-    revisits = index.where("refers_to_id IS NOT NULL").join(responses, "refers_to_id", "left")
+    revisits = index.where("refers_to_id IS NOT NULL")
+    targets, figures = checkpoint_with(
+        revisits.groupBy("refers_to_id").count().join(responses, "refers_to_id", "left"),
+        size=F.count("*"),
+        numbers=F.expr("2 + coalesce(ceil(avg(octet_length(refers_to_id)) / 8), 0)"),
+    )
+    targets, room = Counted(targets, figures["size"]), figures["numbers"]
+    revisits = look_up(revisits, targets, "refers_to_id", "count", "offset", room).drop("count")
     return index.where("refers_to_id IS NULL").unionByName(revisits, allowMissingColumns=True)
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with its ``identity`` and, if it is a revisit, that of its ``original``.
 
-    Payloads are compared by SHA-256, because different ones with the same SHA-1 can be made.
+    Payloads are compared by SHA-256, because different ones with the same SHA-1 can be made. They
+    are never shuffled: if the repeated digests are too many for a broadcast, the pages are copied
+    as they lie, and their originals come to them as ``mail``.
     """
     rows = pages.selectExpr(
         "named_struct('page_id', bigint(page_id), 'url', xxhash64(url)) AS identity",
         "url",
         "binary(coalesce(html, '')) AS payload",
-    ).withColumn("content", F.sha2("payload", 256))
-    repeated, count = checkpoint_counted(
+    )
+    content = F.sha2("payload", 256).alias("content")
+    repeated = checkpoint_counted(
         rows.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("content")
+        .groupBy(content)
         .agg(F.max("identity").alias("latest"), F.count("*").alias("n_pages"))
         .where("n_pages > 1")
     )
-    return rows.join(broadcast_if_small(repeated, count, 12), "content", "left").selectExpr(
-        "identity",
-        "url",
-        "payload",
-        "if(identity.page_id <=> latest.page_id, NULL, latest) AS original",
+    is_revisit = F.expr("NOT identity.page_id <=> latest.page_id")
+    if fits_broadcast(repeated.size, NUMBERS_PER_REPEAT):
+        joined = rows.select("*", content).join(F.broadcast(repeated.rows), "content", "left")
+        return joined.select(*rows.columns, F.when(is_revisit, F.col("latest")).alias("original"))
+
+    pinned = PinnedRows(rows)
+    digests = pinned.rows.select("address", "identity", content)
+    repeats = look_up(digests, repeated, "content", "n_pages", "address", NUMBERS_PER_REPEAT)
+    letters = repeats.where(is_revisit).select(
+        part_of(F.col("address")).alias("part"),
+        F.array("address", "latest.page_id", "latest.url").alias("numbers"),
     )
+    return pinned.with_mail(letters)
+
+
+def _read_mail(pages: Iterator[dict]) -> Iterator[dict]:
+    """Gives a page that has no ``original`` yet the one that the mail of its part names."""
+    originals = {}
+    for page in pages:
+        if mail := page.get("mail"):
+            letters = zip(mail[::3], mail[1::3], mail[2::3])
+            originals = {to: {"page_id": page_id, "url": url} for to, page_id, url in letters}
+        yield {"original": originals.get(page.get("address"))} | page
 
 
 def _record_of(page: dict, date: str) -> tuple[dict[str, str], bytes]:

@@ -11,11 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from rankmargin.llm import queries, warc
+from rankmargin.llm import layout, queries, warc
 from rankmargin.llm.warc_format import read_records, record_member
-from rankmargin.plans import sizing
+from rankmargin.plans import joins, sizing
 from tests.llm.support import given_folder, given_rows, pages_frame, prose
 from tests.support.compare import assert_same_rows
+from tests.support.shuffles import shuffle_meter
 
 PAGES = [
     (1, "http://example.com/é", "<p>same</p>"),
@@ -73,6 +74,27 @@ def test_round_trip_of_odd_rows(spark, tmp_path, monkeypatch, min_revisit_bytes,
     assert_same_rows(records.selectExpr("page_id", "url", "string(payload)"), contents)
 
 
+def test_payloads_stay_put_when_the_repeats_fit_no_broadcast(
+    spark, tmp_path, fine_grained, monkeypatch
+):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(layout, "ROWS_PER_PART", 32)
+    bodies = [Random(seed).randbytes(10_000).hex() for seed in range(200)]
+    rows = [(n, f"http://example.com/{n}", bodies[n % 200 if n % 3 else 0]) for n in range(450)]
+    pages_frame(spark, rows).write.parquet(f"{tmp_path}/pages")
+
+    with shuffle_meter(spark) as shuffled:
+        warc.write_archives(spark.read.parquet(f"{tmp_path}/pages"), f"{tmp_path}/out")
+
+    assert shuffled["bytes"] < 0.03 * sum(len(html) for *_, html in rows)
+    listed = warc.index_records(warc.read_archives(spark, f"{tmp_path}/out"))
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    assert_same_rows(listed.select(*columns), listing(rows))
+    of_hot_page = listed.selectExpr("refers_to", "spark_partition_id()").where("refers_to = 447")
+    assert len(set(of_hot_page.collect())) > 2
+
+
 def test_an_address_cannot_add_fields_and_a_folder_is_never_reused(spark, tmp_path):
     # The address is made up to look like a second header line.
     pages = pages_frame(spark, [(1, "a\r\nWARC-Type: revisit", "x")])
