@@ -41,6 +41,8 @@ from rankmargin.plans.sizing import Counted, broadcast_if_small
 from rankmargin.plans.workspace import checkpoint, checkpoint_counted, checkpoint_with
 
 CANDIDATES_PER_REGION = 50_000
+# The centroids go to every task. Beyond this many numbers in them, regions get more cells instead.
+MOST_CENTROID_NUMBERS = 2**20
 # A region's visitors are hashed into cohorts, each of which decides together when to stop.
 QUERIES_PER_COHORT = 4000
 # Pairs of a query and a centroid that are ranked at once.
@@ -62,9 +64,10 @@ class InvertedIndex:
 def build_index(candidates: Counted, width: int, passes: int = 4) -> InvertedIndex:
     """Indexes vectors of ``id`` and ``factors``, with ``passes`` of k-means over all of them."""
     count, rows = ceil(candidates.size / CANDIDATES_PER_REGION), candidates.rows
-    seeds = rows.orderBy(F.xxhash64("id")).limit(count).toArrow()
+    regions = min(count, ceil(MOST_CENTROID_NUMBERS / max(width, 1)))
+    seeds = rows.orderBy(F.xxhash64("id")).limit(regions).toArrow()
     centroids = to_matrix(seeds["factors"], width)
-    for _ in range(passes if count > 1 else 0):
+    for _ in range(passes if regions > 1 else 0):
         add = partial(_add_to_clusters, centroids=centroids)
         centroids = means_of(sum_over(rows, (len(centroids), width + 1), add))
 

@@ -11,6 +11,7 @@ from rankmargin.kernels.inverted_lists import InvertedLists, assign_lists
 from rankmargin.kernels.scores import CANDIDATE, QUERY, ScoreTile
 from rankmargin.operators.factorization.factors import FactorModel
 from rankmargin.operators.ranking import approximate_matches, matches, recommend
+from rankmargin.plans.sizing import Counted
 from rankmargin.queries import rankings
 from tests.support.brute_force import ratings_of
 from tests.support.compare import assert_matches_sql
@@ -104,6 +105,14 @@ def test_a_region_of_equal_items_is_split(spark, crowd):
     assert recall_of(result, users, items, rated_by_user([(0, 3, 1.0)])) >= 0.9
 
 
+def test_cells_stay_small_when_the_centroids_reach_their_bound(spark, crowd, monkeypatch):
+    monkeypatch.setattr(approximate_matches, "MOST_CENTROID_NUMBERS", 12)
+    items = factors_frame(spark, "item", {key: crowd[key] for key in range(900)})
+    index = approximate_matches.build_index(Counted(items.toDF("id", "factors"), 900), 6)
+    sizes = [row["count"] for row in index.entries.groupBy("region", "cell").count().collect()]
+    assert index.centroids.size <= 12 and sum(sizes) == 900 and max(sizes) < 160
+
+
 def test_the_candidates_scored_grow_far_more_slowly_than_the_index():
     vectors = np.random.default_rng(0).standard_normal((32_500, 8))
     vectors, scored = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), []
