@@ -11,15 +11,19 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from rankmargin.jobs.compaction import compact_files
-from rankmargin.jobs.factorize_files import svd_error, train_dsgd, train_sgd
+from rankmargin.jobs.factorize_files import complete_ratings, svd_error, train_dsgd, train_sgd
 from rankmargin.jobs.svm_files import train_svm, train_svm_directly
+from rankmargin.jobs.versioned_files import find_rate, update_svd
 from rankmargin.session import session_builder
 
 JOBS = {
     "compact": compact_files,
+    "complete": complete_ratings,
     "dsgd": train_dsgd,
+    "rate-search": find_rate,
     "sgd": train_sgd,
     "svd": svd_error,
+    "svd-update": update_svd,
     "svm": train_svm,
     "svm-direct": train_svm_directly,
 }

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmargin.kernels.sgd import ConstantRule, DecayingRule
+from rankmargin.operators.factorization.completion import complete_matrix
 from rankmargin.operators.factorization.constant_sgd import fit_sgd_mf
 from rankmargin.operators.factorization.dsgd import DEFAULT_BLOCKS, fit_dsgd
 from rankmargin.operators.factorization.errors import reconstruction_error
@@ -113,3 +114,19 @@ def svd_error(spark: SparkSession, input_folder: str, output: str, *, rank: int
         f"{n_items}L AS n_items", f"{n_users}L AS n_users", "n_cells", "sse"
     )
     return write_table(report, f"{output}/report")
+
+
+def complete_ratings(
+    spark: SparkSession,
+    input_folder: str,
+    output: str,
+    *,
+    rank: int = 20,
+    iterations: int = 5,
+    least_change: float = 0.0,
+) -> DataFrame:
+    """Fills in the cells that rating files lack; writes the error history and factor tables."""
+    cells = to_cells(load_ratings(spark, input_folder, f"{output}/ratings").accepted)
+    completed, history = complete_matrix(cells, rank, iterations, least_change, output)
+    write_model(completed.model(), output)
+    return history

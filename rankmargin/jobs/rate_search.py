@@ -51,7 +51,8 @@ def search_rates(
 
     An epoch visits the positive cells whose ids have vectors, by item and then by user. It diverges
     if its loss is not finite or exceeds that of the start, which ends the search. Without such
-    cells there is only epoch 0. A folder that holds a search with the same settings is resumed.
+    cells there is only epoch 0. A folder that holds a search with the same settings is resumed,
+    unless the number of cells has changed, which would make the losses incomparable.
     """
     if not all(isfinite(rate) and rate > 0 for rate in rates):
         raise ValueError(f"Every rate must be above 0, unlike some of {list(rates)}")
@@ -77,6 +78,8 @@ def search_rates(
                 vectors = visits.run(vectors, [0], [ConstantRule(model.rank, rate, penalty)])
             figures = regularized_loss(cells, visits.size.model(vectors, model.rank), penalty)
             n_cells, loss = figures.select("n_cells", "loss").first()
+            if log and n_cells != log[0].n_cells:
+                raise ValueError(f"{folder} has a search on {log[0].n_cells} cells, not {n_cells}")
             diverged = bool(log) and (not isfinite(loss) or loss > log[0].loss)
             log.append(Epoch(len(log), rate, n_cells, None if diverged else loss, diverged))
             if not diverged:

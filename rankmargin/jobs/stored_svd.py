@@ -15,6 +15,7 @@ from rankmargin.sources.versions import Version, VersionedFolder
 HISTORY_SCHEMA = (
     "load date, component int, sigma double, distinct_items bigint, distinct_users bigint"
 )
+DEFAULT_RANK = 20
 _SIDES = "item_vectors", "user_vectors"
 
 
@@ -23,47 +24,60 @@ class StoredSvd:
 
     The model starts as zeros, and then becomes the best approximation of itself plus the load.
     What a truncation drops does not come back, so this differs from the SVD of all loads together.
+    Without a ``rank``, an update keeps that of the one before, and the first has ``DEFAULT_RANK``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rank: int = 20):
+    def __init__(self, spark: SparkSession, root: str, rank: int | None = None):
         self._folder, self._rank = VersionedFolder(spark, root), rank
 
+    def is_due(self, day: date) -> bool:
+        """Whether the load named by that day is yet to be added.
+
+        Since the model depends on the order of the loads, one older than the newest is refused.
+        """
+        days = self._days()
+        if days and day < days[-1] and day not in days:
+            raise ValueError(f"The load of {day} comes too late: the model is at {days[-1]}")
+        return day not in days
+
     def update(self, day: date, load: DataFrame) -> bool:
-        """Adds the usable ratings of the load named by that day; false if it was added before.
+        """Adds the usable ratings of the load named by that day; false if it is not due.
 
-        A stop at any point leaves the version before in force. Since the model depends on the order
-        of the loads, one that is older than the newest is refused.
+        A stop at any point leaves the version before in force.
         """
-        last = self._folder.latest()
-        loads = last.facts["loads"] if last else []
-        if day.isoformat() in loads:
+        if not self.is_due(day):
             return False
-        if loads and day.isoformat() < loads[-1]:
-            raise ValueError(f"The load of {day} comes too late: the model is at {loads[-1]}")
+        last = self._folder.latest()
+        before = last.facts if last else {}
+        rank = before.get("rank", DEFAULT_RANK) if self._rank is None else self._rank
         cells = to_cells(usable_ratings(load))
-        result = updated_svd(self._read(last) if last else None, cells, self._rank)
+        result = updated_svd(self._read(last) if last else None, cells, rank)
         vectors = dict(zip(_SIDES, (result.vectors.items, result.vectors.users)))
         tables = self._folder.write(**vectors, singular_values=result.singular_values().coalesce(1))
         ids = [self._folder.read(tables[side]).count() for side in _SIDES]
-        facts = {"loads": [*loads, day.isoformat()], "sigma": result.sigma, "ids": ids}
-        self._folder.commit(last, tables, **facts)
+        loads = [*before.get("loads", []), day.isoformat()]
+        self._folder.commit(last, tables, loads=loads, rank=rank, sigma=result.sigma, ids=ids)
         return True
 
-    def current(self) -> Svd:
-        last = self._folder.latest()
-        if last is None:
-            raise FileNotFoundError(f"No load has been added to {self._folder.root}")
-        return self._read(last)
+    def current(self, as_of: date = date.max) -> Svd:
+        """The model of all loads up to that day, so that later ones can serve to judge it."""
+        number = sum(day <= as_of for day in self._days())
+        if not number:
+            raise FileNotFoundError(f"{self._folder.root} has no load up to {as_of}")
+        return self._read(self._folder.version(number))
 
     def history(self) -> DataFrame:
         """The singular values after each load, and the numbers of ids seen until then."""
-        last, rows = self._folder.latest(), []
-        for number, day in enumerate(last.facts["loads"] if last else [], 1):
+        rows = []
+        for number, day in enumerate(self._days(), 1):
             facts = self._folder.version(number).facts
-            values = enumerate(facts["sigma"], 1)
-            rows += [(date.fromisoformat(day), *value, *facts["ids"]) for value in values]
+            rows += [(day, *value, *facts["ids"]) for value in enumerate(facts["sigma"], 1)]
         return small_frame(self._folder.spark, rows, HISTORY_SCHEMA)
 
+    def _days(self) -> list[date]:
+        last = self._folder.latest()
+        return [date.fromisoformat(day) for day in last.facts["loads"]] if last else []
+
     def _read(self, version: Version) -> Svd:
         sigma, sides = version.facts["sigma"], (version.tables[side] for side in _SIDES)
         return Svd(sigma, FactorModel(*map(self._folder.read, sides), len(sigma)))

@@ -5,16 +5,17 @@ from math import isfinite
 import numpy as np
 import pytest
 
+from rankmargin.__main__ import main
 from rankmargin.jobs.rate_search import best_model, read_log, search_rates
 from rankmargin.operators.factorization import sgd_tiles
-from rankmargin.operators.factorization.factors import FactorModel
+from rankmargin.operators.factorization.factors import FactorModel, init_factors
 from rankmargin.operators.factorization.sgd_schedule import Schedule
 from rankmargin.queries.factorization import sgd_rate_search
 from rankmargin.queries.inputs import rating_log, stored_model
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, assert_same_vectors, vectors_of
 from tests.support.faults import Crash, crash_at_commit
-from tests.support.frames import factors_frame, ratings_frame
+from tests.support.frames import factors_frame, planted_ratings, ratings_frame, text_folder
 
 
 def sequential_search(ratings, vectors, rates):
@@ -92,5 +93,23 @@ def test_one_cell(spark, tmp_path, entry, rates):
     assert_same_vectors(vectors_of(best_model(spark, str(tmp_path)).vectors()), best)
 
 
+def test_a_search_on_files_goes_on_only_with_the_same_cells(spark, tmp_path):
+    ratings, output = planted_ratings(0.3), f"{tmp_path}/search"
+    lines = [",".join(map(str, row)) for row in ratings]
+    files, fewer = text_folder(tmp_path / "all", lines), text_folder(tmp_path / "few", lines[:50])
+    options = "--rank 3 --first-rate 0.001 --growth 1000 --max-epochs 3".split()
+
+    with crash_at_commit(2), pytest.raises(Crash):
+        main(["rate-search", files, output, *options], spark)
+    with pytest.raises(ValueError, match="cells, not"):
+        main(["rate-search", fewer, output, *options], spark)
+    main(["rate-search", files, output, *options], spark)
+
+    start = FactorModel.from_vectors(init_factors(ratings_frame(spark, ratings), 3), 3)
+    log, best = sequential_search(ratings, vectors_of(start.vectors()), [0.001, 1.0, 1000.0])
+    assert_same_rows(read_log(spark, output), log)
+    assert_same_vectors(vectors_of(best_model(spark, output).vectors()), best, 1e-8)
+
+
 def test_without_cells_there_is_only_the_start(spark, empty):
     assert_same_rows(sgd_rate_search(spark, empty.folder), [(0, None, 0, 0.0, False, True)])
