@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from math import exp, lgamma, log
 
 import numpy as np
@@ -138,24 +139,27 @@ class KdTree:
     """The leaves of a kd-tree over projected points, each with its box."""
 
     def __init__(self, points: np.ndarray):
-        self._rows = _leaves(points, np.arange(len(points)))
-        self._points = [_as_right_factor(points[leaf]) for leaf in self._rows]
-        self._lows = np.array([points[leaf].min(axis=0) for leaf in self._rows])
-        self._highs = np.array([points[leaf].max(axis=0) for leaf in self._rows])
+        leaves = _leaves(points, np.arange(len(points)))
+        self._rows, self._starts = np.concatenate(leaves), [0, *accumulate(map(len, leaves))]
+        self._points = np.ascontiguousarray(_as_right_factor(points[self._rows]).T)
+        self._lows = np.array([points[leaf].min(axis=0) for leaf in leaves])
+        self._highs = np.array([points[leaf].max(axis=0) for leaf in leaves])
 
     def nearest_first(self, point: np.ndarray, radius: Callable[[], float]) -> Iterator[np.ndarray]:
         """The rows by rising distance, in growing steps, while they are inside a shrinking radius.
 
-        Leaves open by the distance of their boxes, twice as many each time. A row is due once no
-        unopened box is nearer.
+        A row is due once no unopened box is nearer. Leaves open by the distance of their boxes:
+        twice as many each time, and at least all that keep the nearest row waiting.
         """
         boxes = box_distances(point[None], self._lows, self._highs)[0]
         order, (factor,) = boxes.argsort().tolist(), _as_left_factor(point[None])
         rows, distances, opened, step = np.zeros(0, int), np.zeros(0), 0, FIRST_STEP
         while opened < len(order) and boxes[order[opened]] <= radius():
-            leaves, opened = order[opened : 2 * opened + 1], 2 * opened + 1
-            rows = np.concatenate([rows, *(self._rows[leaf] for leaf in leaves)])
-            distances = np.concatenate([distances, *(self._points[at] @ factor for at in leaves)])
+            ahead = np.count_nonzero(boxes <= distances.min(initial=radius())) if len(rows) else 0
+            stop = max(2 * opened + 1, ahead)
+            new, opened = self._stretches(order[opened:stop]), stop
+            rows = np.concatenate([rows, *(self._rows[at] for at in new)])
+            distances = np.concatenate([distances, *(factor @ self._points[:, at] for at in new)])
             frontier = boxes[order[opened]] if opened < len(order) else np.inf
             is_due = distances <= min(frontier, radius())
             if not is_due.any():
@@ -165,8 +169,16 @@ class KdTree:
             while count := distances[due[:step]].searchsorted(radius(), "right"):
                 yield rows[due[:count]]
                 due, step = due[count:], min(LONGEST_STEP, 2 * step)
+            if frontier > radius():
+                return
             rows, distances = rows[~is_due], distances[~is_due]
 
+    def _stretches(self, leaves: list[int]) -> list[slice]:
+        """Where the leaves' rows lie. Adjacent leaves share a stretch, and so one product."""
+        chosen = set(leaves)
+        edges = [self._starts[edge] for edge in sorted(chosen ^ {leaf + 1 for leaf in chosen})]
+        return list(map(slice, edges[::2], edges[1::2]))
+
 
 def search_cell(
     space: Space,
@@ -192,7 +204,7 @@ def search_cell(
         for due in tree.nearest_first(points[query], lambda: widest[query] - slopes[query] * floor):
             (rough,) = space.all_scores(vector, row_vectors.take(due, axis=0))
             due = due[rough >= floor - roundings[query]]
-            if len(due := due[row_ids[due] != query_ids[query]]):
+            if len(due) and len(due := due[row_ids[due] != query_ids[query]]):
                 ids = np.concatenate([ids, row_ids[due]])
                 scores = np.concatenate([scores, space.pair_scores(vector, row_vectors[due])])
                 best = np.lexsort((ids, -scores))[:k]
