@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from functools import lru_cache
 from html import unescape
 from itertools import accumulate
@@ -28,6 +29,8 @@ LAYOUT = frozenset(
     "html body div section article main table center fieldset nav menu header footer aside form "
     "dialog".split()
 )
+PAGE = frozenset({"html", "body"})
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 # Elements that are page furniture by definition.
 FURNITURE = frozenset("nav menu footer aside dialog".split())
 # Words in a class, id or role that mark reader comments, in a few languages.
@@ -35,6 +38,8 @@ COMMENT_NAMES = frozenset(
     "comment comments replies disqus kommentar kommentare commentaire commentaires comentario "
     "comentarios".split()
 )
+# With one of these or a count, a heading announces comments and is not about them.
+COMMENTERS = frozenset("reader readers user your".split())
 # Words that mark page furniture, whatever else a class says.
 FURNITURE_NAMES = COMMENT_NAMES | frozenset(
     "navbar menubar breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer "
@@ -44,7 +49,7 @@ FURNITURE_NAMES = COMMENT_NAMES | frozenset(
 # Words that mark page furniture, but are also common in the names of other things.
 DOUBTFUL_NAMES = frozenset(
     "nav navigation menu header banner copyright aside complementary widget related recommended "
-    "notice alert modal dialog login search share sharing social".split()
+    "notice alert alertdialog modal dialog login search share sharing social".split()
 )
 # Words that only say where something is or what form it has.
 PLAIN_NAMES = frozenset(
@@ -82,18 +87,20 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 RAW_TEXT_END = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name in RAW_TEXT}
+HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
 HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Element:
     """An element, which holds the lines from ``start`` up to ``stop``.
 
-    ``outer`` is the innermost layout element or table cell around it, and ``article`` the innermost
-    article, itself included. Siblings with the same name and classes are of one ``kind``.
+    Its ``name`` is that of the element which it acts as, mostly its ``tag``. ``outer`` is the
+    innermost layout element or table cell around it, and ``article`` the innermost article, itself
+    included. Siblings with the same name and classes are of one ``kind``.
     """
 
-    def __init__(self, name: str, looks: Looks, parent: Element | None, start: int):
-        self.name, self.looks, self.parent, self.weight = name, looks, parent, 1.0
+    def __init__(self, tag: str, name: str, looks: Looks, parent: Element | None, start: int):
+        self.tag, self.name, self.looks, self.parent, self.weight = tag, name, looks, parent, 1.0
         self.start = self.stop = start
         is_boxed = parent and (parent.name in LAYOUT or parent.name == "td")
         self.outer = parent if is_boxed else parent and parent.outer
@@ -101,13 +108,18 @@ class Element:
         self.article = self if name == "article" else parent and parent.article
         self.kind = self.outer, name, looks.classes
 
+    def holds(self, other: Element) -> bool:
+        return self.start <= other.start and other.stop <= self.stop
+
 
 class Looks(NamedTuple):
     """What an element's attributes say about it."""
 
     classes: str = ""
+    role: str = ""
     weight: float = 1.0
     is_comment: bool = False
+    is_header: bool = False
     is_hidden: bool = False
 
 
@@ -150,39 +162,43 @@ def page_lines(html: str) -> list[Line]:
 class _Reader:
     def __init__(self):
         self._lines: list[Line] = []
-        self._open = [Element("html", Looks(), None, 0)]
+        self._open = [Element("html", "html", Looks(), None, 0)]
         self._elements = list(self._open)
         self._depth: Counter[str] = Counter()
         self._looks_of = lru_cache(256)(_looks_of)
         self._hidden_by: Element | None = None
         self._pieces: list[str] = []
-        self._link_chars = self._links = 0
+        self._link_chars = self._links = self._open_links = 0
 
     def text(self, raw: str) -> None:
-        if raw and not self._hidden_by:
+        if raw and not self._hidden_by and (self._pieces or not raw.isspace()):
             text = unescape(HUGE_REFERENCE.sub("�", raw)) if "&" in raw else raw
             self._pieces.append(text)
-            if self._depth["a"] and not self._depth["h1"]:
+            if self._open_links and not self._depth["h1"]:
                 self._link_chars += len(text.strip()) + len(LINK_SEPARATOR)
 
-    def open(self, name: str, attributes: str) -> None:
-        while name in CLOSED_BY.get(self._open[-1].name, ()):
-            self.close(self._open[-1].name)
-        self._boundary(name)
-        if name in VOID or (name in ("svg", "a") and attributes.endswith(("'/", '"/', " /"))):
+    def open(self, tag: str, attributes: str) -> None:
+        while tag in CLOSED_BY.get(self._open[-1].tag, ()):
+            self.close(self._open[-1].tag)
+        if tag in VOID or (tag in ("svg", "a") and attributes.endswith(("'/", '"/', " /"))):
+            self._boundary(tag)
             return
-        element = Element(name, self._looks_of(attributes), self._open[-1], len(self._lines))
-        if not self._hidden_by and (name in NOT_TEXT or element.looks.is_hidden):
+        looks = self._looks_of(tag, attributes)
+        name = self._acts_as(tag, looks)
+        self._boundary(name)
+        element = Element(tag, name, looks, self._open[-1], len(self._lines))
+        if not self._hidden_by and (tag in NOT_TEXT or looks.is_hidden):
             self._hidden_by = element
         self._open.append(element)
         self._elements.append(element)
-        self._depth[name] += 1
+        self._depth[tag] += 1
         self._links += name == "a"
+        self._open_links += name == "a"
 
-    def close(self, name: str) -> None:
-        self._boundary(name)
-        depth = self._depth[name]
-        while depth and self._depth[name] == depth:
+    def close(self, tag: str) -> None:
+        self._boundary(tag)
+        depth = self._depth[tag]
+        while depth and self._depth[tag] == depth:
             self._close_innermost()
 
     def finish(self) -> list[Line]:
@@ -191,11 +207,24 @@ class _Reader:
         _weigh(self._elements, self._lines)
         return self._lines
 
+    def _acts_as(self, tag: str, looks: Looks) -> str:
+        """A quotation's footer names its source. Inline furniture between blocks is a block."""
+        if looks.role in ("main", "article", "span"):
+            return looks.role
+        around = self._open[-1].block.name
+        if tag == "footer" and around in ("blockquote", "figure"):
+            return "p"
+        if looks.weight > FURNITURE_WEIGHT or tag in LAYOUT or tag in PARAGRAPHS:
+            return tag
+        is_in_text = self._pieces or self._depth["pre"] or self._depth["code"]
+        return "div" if around in LAYOUT and not is_in_text else tag
+
     def _close_innermost(self) -> None:
         self._boundary(self._open[-1].name)
         element = self._open.pop()
         element.stop = len(self._lines)
-        self._depth[element.name] -= 1
+        self._depth[element.tag] -= 1
+        self._open_links -= element.name == "a"
         if element is self._hidden_by:
             self._hidden_by = None
 
@@ -210,37 +239,96 @@ class _Reader:
 
 
 def _weigh(elements: list[Element], lines: list[Line]) -> None:
-    """Gives each element, outermost first, the product of its own weight and its parent's."""
-    chars = [0, *accumulate(line.own_chars for line in lines)]
-    headlines = [0, *accumulate(line.heading for line in lines)]
+    """Gives each element, outermost first, the product of its own weight and its parent's.
+
+    That is done twice, because a wrapper shows in how little unsuspected text lies outside it.
+    """
+    chars = _Totals(line.own_chars for line in lines)
+    headlines, titles = (_Totals(line.heading >= rank for line in lines) for rank in (1, 2))
     main = next((each for each in elements if each.name == "main" and each.stop > each.start), None)
-    for element in elements[1:]:
-        start, stop, weight = element.start, element.stop, element.looks.weight
-        in_content = element.article or (main and main.start <= start and stop <= main.stop)
-        # The header of an article holds its headline, and so is content.
-        if "header" in (element.name, element.looks.classes):
-            weight = 1.0 if in_content else FURNITURE_WEIGHT
-        elif element.name == "form":
-            weight = FURNITURE_WEIGHT
-        if weight < 1:
-            has_most = chars[stop] - chars[start] >= WRAPPER_SHARE * chars[-1]
-            is_headed = headlines[stop] > headlines[start] and not element.looks.is_comment
-            if (has_most and is_headed) or (main and start <= main.start and main.stop <= stop):
-                weight = 1.0
-        element.weight = element.parent.weight * (0 if element.name in FURNITURE else weight)
-
-
-def _looks_of(attributes: str) -> Looks:
+    comments = _comment_starts(lines)
+
+    def heads_content(header: Element) -> bool:
+        if header.article or (main and main.holds(header)):
+            return True
+        below = lines[header.stop : min(header.stop + 1, header.outer.stop)]
+        leads_to_text = any(line.own_chars and line.block.name == "p" for line in below)
+        return titles.within(header) and leads_to_text and header.outer.name not in PAGE
+
+    def own_weight(element: Element) -> float:
+        if element.start >= comments.get(element, comments.get(element.outer, len(lines))):
+            return 0.0
+        if element.name == "header" or element.looks.is_header:
+            return 1.0 if heads_content(element) else FURNITURE_WEIGHT
+        if element.name in FURNITURE:
+            return 0.0
+        return FURNITURE_WEIGHT if element.name == "form" else element.looks.weight
+
+    own_weights = {element: own_weight(element) for element in elements[1:]}
+    for element, weight in own_weights.items():
+        element.weight = element.parent.weight * weight
+    masses = _Totals(line.mass for line in lines)
+
+    def is_wrapper(element: Element) -> bool:
+        has_title = titles.within(element) and element.name != "header"
+        inside, outside = chars.within(element), (masses if has_title else chars).outside(element)
+        is_headed = headlines.within(element) and not element.looks.is_comment
+        has_most = inside >= WRAPPER_SHARE * (inside + outside)
+        return (has_most and is_headed) or (main and element.holds(main))
+
+    for element, weight in own_weights.items():
+        is_cleared = 0 < weight < 1 and is_wrapper(element)
+        element.weight = element.parent.weight * (1.0 if is_cleared else weight)
+
+
+class _Totals:
+    """Sums of a number per line."""
+
+    def __init__(self, values: Iterable[float]):
+        self._before = [0, *accumulate(values)]
+
+    def within(self, element: Element) -> float:
+        return self._before[element.stop] - self._before[element.start]
+
+    def outside(self, element: Element) -> float:
+        return self._before[-1] - self.within(element)
+
+
+def _comment_starts(lines: list[Line]) -> dict[Element, int]:
+    """The layout elements with a heading such as "3 comments", and where it stands."""
+    starts = {}
+    for place, line in enumerate(lines):
+        if line.block.name not in SUBHEADINGS:
+            continue
+        words = set(re.findall(r"\w+", line.text.lower()))
+        others = words - COMMENT_NAMES
+        if words > others > set() and all(word.isdigit() or word in COMMENTERS for word in others):
+            box = line.box
+            while box.outer and box.stop - box.start == 1:
+                box = box.outer
+            starts.setdefault(box, place)
+    return starts
+
+
+def _looks_of(tag: str, attributes: str) -> Looks:
     found = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
-    weight, is_comment = 1.0, False
-    for key in ("class", "id", "role"):
-        for label in found.get(key, "").split():
-            words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
-            others = words - FURNITURE_NAMES - DOUBTFUL_NAMES
-            if others != words and not words & DESCRIBING_NAMES:
-                # An id is often made from the words of a heading.
-                is_sure = others <= PLAIN_NAMES or (key != "id" and words & FURNITURE_NAMES)
-                weight = min(weight, FURNITURE_WEIGHT if is_sure else DOUBTFUL_WEIGHT)
-                is_comment |= bool(words & COMMENT_NAMES)
-    is_hidden = "hidden" in found or bool(re.search(r"display\s*:\s*none", found.get("style", "")))
-    return Looks(found.get("class", ""), weight, is_comment, is_hidden)
+    # A custom element's tag is a name like a class. Ids and labels are often a heading's words.
+    names = f"{found.get('class', '')} {found.get('role', '')} {tag if '-' in tag else ''}".split()
+    labels = [found[key] for key in ("id", "itemprop", "aria-label") if key in found]
+    weight, marks = 1.0, set()
+    for place, label in enumerate(names + labels):
+        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
+        others = words - FURNITURE_NAMES - DOUBTFUL_NAMES
+        if others != words and not words & DESCRIBING_NAMES:
+            is_sure = others <= PLAIN_NAMES or (words & FURNITURE_NAMES and place < len(names))
+            weight = min(weight, FURNITURE_WEIGHT if is_sure else DOUBTFUL_WEIGHT)
+            marks |= words - others
+    is_anchor = tag == "a" and "name" in found and "href" not in found
+    return Looks(
+        classes=found.get("class", ""),
+        role="span" if is_anchor else found.get("role", ""),
+        weight=weight,
+        is_comment=bool(marks & COMMENT_NAMES),
+        is_header=marks == {"header"} and weight == FURNITURE_WEIGHT,
+        is_hidden="hidden" in found or bool(HIDING_STYLE.search(found.get("style", ""))),
+    )

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.llm.corpus import Batches, in_slices, map_batches, readable
-from rankmargin.llm.html_lines import FURNITURE_WEIGHT, Element, Line, page_lines
+from rankmargin.llm.html_lines import FURNITURE_WEIGHT, PAGE, SUBHEADINGS, Element, Line, page_lines
 
 # This many links without text between them are a menu.
 MENU_LINKS = 3
+SENTENCE_ENDS = tuple(".!?。")
 # Elements that are pieces of a text, and never stand for the whole of it.
 PIECES = frozenset({"section", "table"})
 
@@ -77,7 +78,10 @@ def main_paragraphs(html: str, blocks: LineBlocks = LineBlocks()) -> list[str]:
     bridged = _bridged(lines, surges, core, in_menu)
     places = [at for at in bridged if is_text[at] and _can_end_an_article(lines[at])]
     extent = range(min([core.start, *places]), max([core.stop - 1, *places]) + 1)
-    return [lines[place].text for place in extent if is_text[place]]
+    kept = [place for place in extent if is_text[place]]
+    if len(kept) > 1 and _heads_more(lines[kept[-1]], kept[-1]):
+        kept.pop()
+    return [lines[place].text for place in kept]
 
 
 def _surges(lines: list[Line], in_menu: list[bool], blocks: LineBlocks) -> Iterator[_Surge]:
@@ -90,7 +94,9 @@ def _surges(lines: list[Line], in_menu: list[bool], blocks: LineBlocks) -> Itera
     masses = [0 if place is None else lines[place].mass for place in rows]
     # Window i ends with row i, so the curve rises at a line with text.
     curve = [sum(masses[max(0, row + 1 - blocks.window) : row + 1]) for row in range(len(rows))]
-    highest = max(curve, default=0)
+    # An article that holds the page's one title sets the levels, however long the text beside it.
+    marked = _marked_text(lines)
+    highest = max([height for height, at in zip(curve, rows) if at in marked] or curve, default=0)
     surge, dive, since = max(1, blocks.surge_share * highest), blocks.dive_share * highest, 0
     for _, run in groupby(range(len(rows)), key=lambda row: curve[row] > dive):
         run = list(run)
@@ -102,6 +108,14 @@ def _surges(lines: list[Line], in_menu: list[bool], blocks: LineBlocks) -> Itera
             since = stop
 
 
+def _marked_text(lines: list[Line]) -> set[int]:
+    titled = [line.block.article for line in lines if line.heading == 2 and line.mass >= 1]
+    if len(titled) != 1 or not titled[0]:
+        return set()
+    places = range(titled[0].start, titled[0].stop)
+    return {at for at in places if lines[at].block.name == "p" and lines[at].mass >= 1}
+
+
 def _headline(
     lines: list[Line], in_menu: list[bool], since: int, start: int, stop: int
 ) -> int | None:
@@ -146,7 +160,8 @@ def _bridged(
     box, start = lines[core.start].box, core.start if core.headline is None else core.headline
     home = _home(lines, surges, core, is_page)
     if not is_page(home):
-        yield from range(home.start, home.stop)
+        is_titled_above = home.outer and home.outer.start <= start and not is_page(home.outer)
+        yield from range(min(start, home.start) if is_titled_above else home.start, home.stop)
         return
     has_one_line_each = core.headline is not None and box.stop - box.start == 1
     for place in range(home.start if box.name == "section" else start, home.stop):
@@ -156,7 +171,7 @@ def _bridged(
             yield place
     for surge in surges:
         is_alike = lines[surge.start].box.kind == box.kind
-        is_inside = home.name not in ("html", "body") or surge.mass > core.mass
+        is_inside = home.name not in PAGE or surge.mass > core.mass
         if start <= surge.start < home.stop and (is_alike or is_inside):
             yield from range(surge.start, surge.stop)
 
@@ -184,10 +199,15 @@ def _home(
 
 
 def _in_menus(lines: list[Line]) -> list[bool]:
-    """Which lines are in a run of links. A paragraph that is one link is running text."""
+    """Which lines are in a run of links.
+
+    A paragraph, or a table cell in an article, that is one link or a sentence is running text.
+    """
 
     def is_linked(line: Line) -> bool:
-        return not line.own_chars and (line.links > 1 or line.block.name != "p")
+        holds_text = line.block.name in (("p", "td", "th") if line.block.article else ("p",))
+        is_running = holds_text and (line.links <= 1 or line.text.endswith(SENTENCE_ENDS))
+        return not line.own_chars and not is_running
 
     flags = []
     for are_linked, run in groupby(lines, is_linked):
@@ -196,5 +216,10 @@ def _in_menus(lines: list[Line]) -> list[bool]:
     return flags
 
 
+def _heads_more(line: Line, place: int) -> bool:
+    """Whether it is the heading of further lines, so that it goes if none of them stays."""
+    return line.block.name in SUBHEADINGS and place + 1 < line.box.stop
+
+
 def _can_end_an_article(line: Line) -> bool:
     return bool(line.own_chars or line.heading or line.block.name == "p")

@@ -77,6 +77,15 @@ LAYOUTS = {
     "a title apart": f"<div><div><h1>Title</h1></div><div><p>{FIRST}<p>End.</div></div>",
     "a title in h2": f"<div><h2>Title</h2><p>{FIRST}<p>End.</div>",
     "a table cell": f"<table><tr><td>{TOP}<p>End.</p></td></tr></table>",
+    "a named header": f"<article><div class=post-header><h1>Title</h1></div><p>{FIRST}</article>",
+    "a header in a div": f"<div><header><h1>Title</h1></header><p>{FIRST}<p>End.</div>",
+    "a role": f"<div role=main><div class=page-header><h1>Title</h1></div>{FIRST}</div>",
+    "a title above the article": f"<main><h1>Title</h1><article><p>{FIRST}</article></main>",
+    "a sponsored article": f"<article class='post sponsored'>{TOP}<p>{LONG}</article>",
+    "a brief article": "<article><h1>Title</h1><p>No news today.</p></article>",
+    "linked cells": f"<article>{TOP}<table><tr>{'<td><a href=/>x</a>' * 3}<td>1</table></article>",
+    "a quotation": f"<div>{TOP}<blockquote><p>So.<footer>A poet</footer></blockquote></div>",
+    "an open anchor": f"<div><a name=top>{TOP}<p>{SECOND}</div>",
 }
 SURROUNDINGS = {
     "alone": "{}",
@@ -100,6 +109,49 @@ def test_an_article_comes_out_whole_and_alone(layout, around):
     assert main_paragraphs(html) == title + blocks_of(LAYOUTS[layout])
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<span class=ad>Buy now</span>",
+        " <ins class=advert><a href=/shop>Buy now</a></ins>",
+        "<div aria-label=Advertisement><p>Buy now</div>",
+        "<cookie-banner>We use cookies.</cookie-banner>",
+        "<div role=alertdialog><p>Agree?</div>",
+        "<p style='visibility: hidden'>{}</p><p style='DISPLAY:none'>Gone</p>",
+        "<app-comments><p>{}</p></app-comments>",
+        "<div itemprop=comment><p>{}</div>",
+        "<div><h3>3 Comments</h3>{}</div>",
+        "<h2>Comments (2)</h2><p>{}<ol><li>Quite so.</ol>",
+        "<div><div><h4>Reader comments</h4></div><div><p>{}</div></div>",
+        f"<div><h3>Read next</h3>{LINKS}</div>",
+    ],
+    ids=lambda furniture: furniture[:30],
+)
+def test_furniture_inside_the_articles_element_goes(element, furniture):
+    html = f"<{element}>{TOP}<p>{SECOND}</p>{furniture.format(LONG)}</{element}>"
+    assert main_paragraphs(html) == ["Title", FIRST, SECOND]
+
+
+@pytest.mark.parametrize(
+    "html, paragraphs",
+    [
+        ("<pre><span class=comment># A note</span></pre>", ["# A note"]),
+        ("<div>A <span class=search>search</span> ends.</div>", ["A search ends."]),
+        ("<h2>Comments</h2><p>Use a hash.", ["Comments", "Use a hash."]),
+        ("<h2>5 comments on style</h2><p>Be brief.", ["5 comments on style", "Be brief."]),
+        ("<p>See <a href=/>a</a>, <a href=/>b</a>, <a href=/>c</a>.", ["See a, b, c."]),
+    ],
+)
+def test_text_that_only_resembles_furniture_stays(html, paragraphs):
+    assert main_paragraphs(f"<article>{TOP}{html}</article>") == ["Title", FIRST, *paragraphs]
+
+
+def test_long_comments_do_not_turn_a_wrapper_into_furniture():
+    html = f"<div class=layout-sidebar>{TOP}</div><div id=comments>{LONG}</div><div>Imprint</div>"
+    assert main_paragraphs(html) == ["Title", FIRST]
+
+
 def plain_line_blocks(html):
     """The text between the two dives around the highest sum of two lines."""
     html = re.sub(r"<head>.*</head>|<!--.*?-->|<a .*?</a>", "", html.replace("\n", " "))
@@ -157,7 +209,9 @@ def test_hostile_pages_take_linear_time(piece):
     assert time.process_time() - start < 10
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<section>x</section>", "<section><h2>x</h2>y"])
+@pytest.mark.parametrize(
+    "piece", ["<div>x", "<section>x</section>", "<section><h2>x</h2>y", "<div>x<h3>1 comment</h3>"]
+)
 def test_countless_surges_take_linear_time(piece):
     start = time.process_time()
     assert main_paragraphs(piece * 30_000)
