@@ -93,9 +93,9 @@ FROM pairs QUALIFY place <= 10
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten users of similar taste for each user; about 88% are among the true nearest ten."""
+    """Ten users of similar taste for each user; about 93% are among the true nearest ten."""
     model = stored_model(spark, data_dir)
-    neighbours = recommend.nearest_by_cosine(model.users, model.rank, 10, recall=0.88)
+    neighbours = recommend.nearest_by_cosine(model.users, model.rank, 10, recall=0.93)
     return neighbours.toDF("user_id", "place", "similar_user_id", "cosine")
 
 

@@ -77,7 +77,7 @@ def test_approximate_recommendations(spark, tables):
 
 def test_approximate_neighbours(spark, tables):
     result = rankings.approx_similar_users(spark, tables.folder)
-    assert neighbour_recall(result, dict(tables.rows("FROM user_factors"))) >= 0.8
+    assert neighbour_recall(result, dict(tables.rows("FROM user_factors"))) >= 0.9
 
 
 @pytest.fixture
