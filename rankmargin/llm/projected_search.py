@@ -162,13 +162,13 @@ class KdTree:
             distances = np.concatenate([distances, *(factor @ self._points[:, at] for at in new)])
             frontier = boxes[order[opened]] if opened < len(order) else np.inf
             is_due = distances <= min(frontier, radius())
-            if not is_due.any():
+            if not len(due := is_due.nonzero()[0]):
                 continue
-            due = np.flatnonzero(is_due)
-            due = due[distances[due].argsort()]
-            while count := distances[due[:step]].searchsorted(radius(), "right"):
-                yield rows[due[:count]]
-                due, step = due[count:], min(LONGEST_STEP, 2 * step)
+            due = due.take(distances.take(due).argsort())
+            queue, rising = rows.take(due), distances.take(due)
+            while count := min(step, rising.searchsorted(radius(), "right")):
+                yield queue[:count]
+                queue, rising, step = queue[count:], rising[count:], min(LONGEST_STEP, 2 * step)
             if frontier > radius():
                 return
             rows, distances = rows[~is_due], distances[~is_due]
@@ -197,20 +197,25 @@ def search_cell(
     tree = KdTree(space.project_rows(row_vectors))
     points, roundings = space.project_queries(query_vectors), space.rounding(query_vectors)
     widest, slopes = space.radius_terms(query_vectors, reach)
+    fetched = np.empty((LONGEST_STEP, space.width))
 
     def search(query: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        vector, floor = query_vectors[query, None], floors[query]
-        ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        for due in tree.nearest_first(points[query], lambda: widest[query] - slopes[query] * floor):
-            (rough,) = space.all_scores(vector, row_vectors.take(due, axis=0))
-            due = due[rough >= floor - roundings[query]]
-            if len(due) and len(due := due[row_ids[due] != query_ids[query]]):
-                ids = np.concatenate([ids, row_ids[due]])
-                scores = np.concatenate([scores, space.pair_scores(vector, row_vectors[due])])
-                best = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[best], scores[best]
-                floor = max(floor, scores[-1]) if len(ids) == k else floor
-        return np.full(len(ids), query_ids[query]), ids, scores
+        vector, floor, rounding = query_vectors[query, None], floors[query], roundings[query]
+        near, rough, radius = np.zeros(0, int), np.zeros(0), widest[query] - slopes[query] * floor
+        for due in tree.nearest_first(points[query], lambda: radius):
+            row_vectors.take(due, axis=0, out=fetched[: len(due)], mode="clip")
+            scores = space.all_scores(vector, fetched[: len(due)])[0]
+            (better,) = (scores >= floor - rounding).nonzero()
+            if len(better) and len(better := better[row_ids[due[better]] != query_ids[query]]):
+                near = np.concatenate([near, due[better]])
+                rough = np.concatenate([rough, scores[better]])
+                if len(near) >= k:
+                    floor = max(floor, np.partition(rough, -k)[-k] - rounding)
+                    radius = widest[query] - slopes[query] * floor
+        near = near[rough >= floor - rounding]
+        ids, scores = row_ids[near], space.pair_scores(vector, row_vectors[near])
+        best = np.lexsort((ids, -scores))[:k]
+        return np.full(len(best), query_ids[query]), ids[best], scores[best]
 
     return tuple(map(np.concatenate, zip(*map(search, range(len(query_ids))))))
 
