@@ -314,7 +314,8 @@ def _looks_of(tag: str, attributes: str) -> Looks:
     found = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
     # A custom element's tag is a name like a class. Ids and labels are often a heading's words.
     names = f"{found.get('class', '')} {found.get('role', '')} {tag if '-' in tag else ''}".split()
-    labels = [found[key] for key in ("id", "itemprop", "aria-label") if key in found]
+    keys = () if tag == "h1" or tag in SUBHEADINGS else ("id", "itemprop", "aria-label")
+    labels = [found[key] for key in keys if key in found]
     weight, marks = 1.0, set()
     for place, label in enumerate(names + labels):
         words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}

@@ -18,7 +18,11 @@ from tests.support.compare import assert_same_rows
 
 FIRST, SECOND, OTHER = (prose(Random(seed), 70, line_chance=0) for seed in range(3))
 LINKS = "<ul>" + "<li><a href='/more'>Another story with a rather long title</a></li>" * 9 + "</ul>"
-SOUP = "<p> </p> <nav> </nav> <article> <h1> <form> <a> <li> <td> < > & x <!--".split()
+SOUP = [
+    *"<p> </p> <nav> </nav> <article> <h1> <form> <a> <li> <td> < > & x <!--".split(),
+    *"<header> </header> <div> </div> </h1> </article> <blockquote> <footer> <ad-box>".split(),
+    *["<h2>2 comments</h2>", "<span class=ad>", "<b role=main>", "<a name=x>", "<i class=header>"],
+]
 
 
 def test_the_articles_of_the_pages(spark):
@@ -139,6 +143,7 @@ def test_furniture_inside_the_articles_element_goes(element, furniture):
         ("<pre><span class=comment># A note</span></pre>", ["# A note"]),
         ("<div>A <span class=search>search</span> ends.</div>", ["A search ends."]),
         ("<h2>Comments</h2><p>Use a hash.", ["Comments", "Use a hash."]),
+        ("<h2 id=cookies>Cookies</h2><p>Bake them.", ["Cookies", "Bake them."]),
         ("<h2>5 comments on style</h2><p>Be brief.", ["5 comments on style", "Be brief."]),
         ("<p>See <a href=/>a</a>, <a href=/>b</a>, <a href=/>c</a>.", ["See a, b, c."]),
     ],
