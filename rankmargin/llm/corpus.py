@@ -14,14 +14,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rankmargin.kernels.arrays import runs, to_vector
-from rankmargin.plans.sizing import broadcast_if_small
+from rankmargin.plans.sizing import broadcast_if_small, limit_batches
 from rankmargin.plans.workspace import checkpoint_counted
 
 # Text handled at once. The arrays derived from it then stay in the processor's cache.
 SLICE_BYTES = 2**19
 
 # Spark's own limit is 64 MB, and the JVM and the worker each hold several batches at a time.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+BATCH_BYTES = 2**22
 
 Batches = Iterable[pa.RecordBatch]
 T = TypeVar("T")
@@ -75,8 +75,7 @@ def binary_labels(labels: DataFrame) -> DataFrame:
 
 def use_small_batches(spark: SparkSession) -> None:
     """Limits the session's Arrow batches to a few megabytes, unless the user has set a limit."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    limit_batches(spark, BATCH_BYTES)
 
 
 def once_per_worker(spark: SparkSession, build: Callable[..., T], *data: Any) -> Callable[[], T]:

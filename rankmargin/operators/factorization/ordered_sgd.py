@@ -5,7 +5,9 @@ Blocks are the remainders of the ids, and a block is visited by ascending item,
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +22,19 @@ from rankmargin.operators.factorization.ratings import (
     to_cells,
 )
 from rankmargin.operators.factorization.sgd_schedule import Bands, Schedule, scheduled
+from rankmargin.operators.factorization.sgd_strips import StripSchedule, suits_strips
 from rankmargin.operators.factorization.sgd_tiles import MatrixSize, sized_vectors
-from rankmargin.plans.workspace import checkpoint
+from rankmargin.plans.workspace import checkpoint, release
 
 
+@contextmanager
 def ordered_visits(
     ratings: DataFrame,
     model: FactorModel,
     num_blocks: int,
     numbered: bool = True,
     only_stratum: int | None = None,
-) -> AbstractContextManager[Schedule]:
+) -> Iterator[Schedule | StripSchedule]:
     """Schedules the ratings whose ids both have a vector.
 
     A rating's stratum is ``(user_id - item_id) mod num_blocks``.
@@ -43,13 +47,23 @@ def ordered_visits(
         remainder(num_blocks, "item_id").alias("block"),
         F.pmod(ahead, num_blocks).alias("stratum"),
     )
-    rows = checkpoint(rows)
+    rows = due = checkpoint(rows)
     vectors = model.vectors().join(rating_counts(rows), ["side", "id"], "left")
     vectors, size = sized_vectors(vectors.fillna(0, "n"))
-    bands = Bands.choose(rows, vectors, _fullest_block(vectors, num_blocks), model.rank, num_blocks)
-    if only_stratum is not None:
-        rows = rows.where(F.col("stratum") == only_stratum)
-    return scheduled(rows, vectors, size, num_blocks, bands, numbered)
+    if only_stratum is None and suits_strips(vectors, size, model.rank):
+        draws = [partial(remainder, num_blocks)]
+        schedule = StripSchedule(rows, vectors, size, model.rank, num_blocks, draws)
+        release(vectors)
+        yield schedule
+    else:
+        block = _fullest_block(vectors, num_blocks)
+        bands = Bands.choose(rows, vectors, block, model.rank, num_blocks)
+        if only_stratum is not None:
+            due = rows.where(F.col("stratum") == only_stratum)
+        with scheduled(due, vectors, size, num_blocks, bands, numbered) as schedule:
+            release(vectors)
+            yield schedule
+    release(rows)
 
 
 def stratum_step(
