@@ -94,3 +94,12 @@ def test_further_epochs_in_order_shuffle_nothing(spark, ratings, model, short_ch
         assert_same_vectors(result, vectors, 1e-12)
         shuffled.append(moved["rows"])
     assert shuffled[1] == shuffled[0]
+
+
+def test_constant_rate_training_leaves_users_in_place(spark, ratings, model, monkeypatch):
+    def train():
+        return fit_sgd_mf(ratings, ConstantRule(RANK, 0.01), 2, init=model)
+
+    fit, expected = both_ways(spark, monkeypatch, sgd_strips, train, len(RATINGS))
+    assert_same_vectors(vectors_of(fit.vectors), vectors_of(expected.vectors))
+    assert_same_rows(fit.history, expected.history.collect())
