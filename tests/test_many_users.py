@@ -103,3 +103,13 @@ def test_constant_rate_training_leaves_users_in_place(spark, ratings, model, mon
     fit, expected = both_ways(spark, monkeypatch, sgd_strips, train, len(RATINGS))
     assert_same_vectors(vectors_of(fit.vectors), vectors_of(expected.vectors))
     assert_same_rows(fit.history, expected.history.collect())
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 4000], ids=["tiles", "strips"])
+def test_epochs_do_not_pile_up_checkpoints(spark, ratings, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast_bytes)
+    before = checkpoints(spark)
+    fit = fit_sgd_mf(ratings, ConstantRule(RANK), 3)
+    assert len(checkpoints(spark) - before) <= 3
+    loss = brute_force.penalized_loss(brute_force.positive_cells(RATINGS), vectors_of(fit.vectors))
+    assert fit.final_loss == pytest.approx(loss[2])
