@@ -23,6 +23,7 @@ from rankmargin.operators.svm.consensus import DEFAULT_SETTINGS, AdmmSettings, s
 from rankmargin.operators.svm.linear_models import model_table
 from rankmargin.plans.concurrency import measured
 from rankmargin.plans.frames import small_frame
+from rankmargin.sources.incremental import largest_by
 from rankmargin.sources.versions import TableFiles, Version, VersionedFolder
 
 ADMM_TRACE_SCHEMA = (
@@ -48,7 +49,10 @@ def begin_dsgd_run(
 
 
 def continue_dsgd_run(ratings: DataFrame, folder: str, stop_after: int | None = None) -> DataFrame:
-    """Trains to the end or to iteration ``stop_after``. The last save has both factor tables."""
+    """Trains to the end or to iteration ``stop_after``. The last save has both factor tables.
+
+    An iteration saves the vectors that it moved, and the last of an epoch or a sitting saves all.
+    """
     spark = ratings.sparkSession
     saves, save = _open_run(spark, folder)
     plan, n_done, trace = (save.facts[name] for name in ("plan", "n_done", "trace"))
@@ -57,7 +61,7 @@ def continue_dsgd_run(ratings: DataFrame, folder: str, stop_after: int | None =
     if not todo:
         return small_frame(spark, trace, dsgd.HISTORY_SCHEMA)
 
-    model = FactorModel.from_vectors(saves.read(save.tables["vectors"]), rule.rank)
+    model = FactorModel.from_vectors(_saved_vectors(saves, save), rule.rank)
     with (
         ordered_visits(ratings, model, blocks) as visits,
         cached_by_user(to_cells(visits.rows), visits.size) as cells,
@@ -69,10 +73,14 @@ def continue_dsgd_run(ratings: DataFrame, folder: str, stop_after: int | None =
                 n_updates, stratum = 0, (iteration - 1) % blocks
                 if iteration:
                     vectors = visits.run(vectors, [stratum], [rule], n_done)
-                    tables = saves.write(vectors=vectors.drop("route"))
                     n_updates = visits.stratum_size(stratum)
+                    if iteration == todo[-1] or stratum == blocks - 1:
+                        tables = saves.write(vectors=vectors.drop("route"))
+                    elif n_updates:
+                        moved = visits.touched(vectors, stratum)
+                        tables = _with_moved(saves, tables, moved, iteration)
                 n_done += n_updates
-                yield dsgd.Progress(iteration, n_updates, vectors), tables, n_done
+                yield dsgd.Progress(iteration, n_updates, vectors, visits.strips), tables, n_done
 
         def error(step: tuple) -> float:
             return dsgd.squared_error(cells, visits.size, rule.rank, step[0])
@@ -129,7 +137,25 @@ def continue_admm_run(points: DataFrame, folder: str, stop_after: int | None = N
 def read_saved(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table from a run's last complete save."""
     saves, save = _open_run(spark, folder)
-    return saves.read(save.tables[table])
+    return _saved_vectors(saves, save) if table == "vectors" else saves.read(save.tables[table])
+
+
+def _with_moved(
+    saves: VersionedFolder, tables: dict[str, TableFiles], moved: DataFrame, iteration: int
+) -> dict[str, TableFiles]:
+    """The tables, with these vectors added to those that moved since all were last saved."""
+    files = saves.write(moved=moved.selectExpr("*", f"{iteration} AS iteration"))["moved"]
+    earlier = tables["moved"].folders if "moved" in tables else []
+    return tables | {"moved": files._replace(folders=earlier + files.folders)}
+
+
+def _saved_vectors(saves: VersionedFolder, save: Version) -> DataFrame:
+    vectors = saves.read(save.tables["vectors"])
+    if "moved" not in save.tables:
+        return vectors
+    moved = saves.read(save.tables["moved"])
+    both = moved.unionByName(vectors.selectExpr("*", "0 AS iteration"), allowMissingColumns=True)
+    return largest_by("iteration", "side", "id")(both).select(vectors.columns)
 
 
 def _open_run(spark: SparkSession, folder: str) -> tuple[VersionedFolder, Version]:

@@ -105,6 +105,25 @@ def test_constant_rate_training_leaves_users_in_place(spark, ratings, model, mon
     assert_same_rows(fit.history, expected.history.collect())
 
 
+def test_a_run_saves_what_moved_and_restarts_from_it(spark, ratings, model, tmp_path):
+    folder, vectors, n_done = str(tmp_path), dict(VECTORS), 10_000
+    resumable.begin_dsgd_run(model, folder, iterations=4, num_blocks=8, decay=0.6, n_done=n_done)
+    trace = [(0, 0, brute_force.squared_error(RATINGS, vectors))]
+    for stratum in range(4):
+        visited = brute_force.stratum_pass(RATINGS, vectors, 8, stratum, n_done)
+        n_done += visited
+        trace.append((stratum + 1, visited, brute_force.squared_error(RATINGS, vectors)))
+
+    with crash_at_commit(4), pytest.raises(Crash):
+        resumable.continue_dsgd_run(ratings, folder)
+    saves = VersionedFolder(spark, folder)
+    moved = saves.read(saves.latest().tables["moved"]).where("iteration = 1")
+    first = [row for row in RATINGS if (row[1] - row[0]) % 8 == 0]
+    assert_same_rows(moved.select("side", "id"), brute_force.counts_of(first))
+    assert_same_rows(resumable.continue_dsgd_run(ratings, folder), trace)
+    assert_same_vectors(vectors_of(resumable.read_saved(spark, folder, "vectors")), vectors)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 4000], ids=["tiles", "strips"])
 def test_epochs_do_not_pile_up_checkpoints(spark, ratings, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast_bytes)
