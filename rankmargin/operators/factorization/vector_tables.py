@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rankmargin.functions.vectors import vector_sum
-from rankmargin.kernels.arrays import to_lists, to_matrix
+from rankmargin.kernels.arrays import to_lists, to_matrix, to_vector
 from rankmargin.plans.reduce import sum_over
 
 VECTORS_SCHEMA = "id bigint, factors array<double>"
@@ -30,6 +30,12 @@ def map_vectors(
     return vectors.mapInArrow(changed, VECTORS_SCHEMA)
 
 
+def fetched(vectors: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending ids and the vectors of a table that is known to fit a broadcast."""
+    table = vectors.toDF("id", "factors").toArrow().sort_by("id")
+    return to_vector(table["id"]), to_matrix(table["factors"], width)
+
+
 def added(width: int, *terms: DataFrame) -> DataFrame:
     """Each id's sum over all its rows in the tables."""
     total = vector_sum("factors", width).alias("factors")

@@ -37,21 +37,25 @@ def chunks_of(batch: pa.RecordBatch, width: int) -> Iterator[Chunk]:
 
 @dataclass(frozen=True)
 class PackedRows:
-    """``count`` rows of ``width`` numbers, as a cached table of chunks in ``tasks`` partitions."""
+    """``count`` rows of ``width`` numbers, as a stored table of chunks in ``tasks`` partitions.
+
+    Rows that follow from something smaller are stored as that, with their own way to ``unpack``.
+    """
 
     chunks: DataFrame
     count: int
     width: int
     tasks: int
+    unpack: Callable[[pa.RecordBatch, int], Iterator[Chunk]] = chunks_of
 
     def total(
         self, shape: tuple[int, ...], accumulate: Callable[[np.ndarray, Chunk], None]
     ) -> np.ndarray:
         """Calls ``accumulate(total, chunk)`` on each chunk, in one pass without a shuffle."""
-        width = self.width
+        width, unpack = self.width, self.unpack
 
         def each_chunk(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            for chunk in chunks_of(batch, width):
+            for chunk in unpack(batch, width):
                 accumulate(total, chunk)
 
         return sum_over(self.chunks, shape, each_chunk, self.tasks)

@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import dot, vector_literal
-from rankmargin.operators.factorization.factors import FactorModel, with_vectors
+from rankmargin.operators.factorization.factors import FactorModel, with_known_ids, with_vectors
+from rankmargin.operators.factorization.user_chunks import (
+    MOST_RATINGS_PER_USER,
+    hashed_chunks,
+    unpack,
+)
+from rankmargin.operators.factorization.vector_tables import fetched
 from rankmargin.operators.svm.linear_models import PREDICTION
+from rankmargin.operators.svm.packed_rows import ROWS_PER_CHUNK, Chunk, PackedRows
 from rankmargin.plans.frames import with_columns_once
+from rankmargin.plans.sizing import fits_broadcast
 
 PARTS = "item_vector", "user_vector", "products"
 
@@ -19,12 +31,27 @@ LIKED_FROM = 4.0
 PREDICTED_LIKED_FROM = 3.5
 
 
-def preference_points(ratings: DataFrame, model: FactorModel) -> DataFrame:
+def preference_points(ratings: DataFrame, model: FactorModel) -> DataFrame | PackedRows:
     """A point per rating whose ids have vectors, labelled 1 if it is ``LIKED_FROM`` or more.
 
     Its features are the item's vector, the user's, and their entry-by-entry products. So the dot
     product is one of the linear models, and the SVM can weigh each factor anew.
+
+    Features take many times the room of the ratings and vectors that they come from. Many points
+    of a catalogue that fits a broadcast are therefore returned packed, and each pass of ``fit_svm``
+    forms their features a few thousand at a time.
     """
+    ratings, width = ratings["item_id", "user_id", "rating"], 3 * model.rank + 1
+    are_many = not fits_broadcast(ratings.count(), width)
+    if are_many and fits_broadcast(model.items.count(), model.rank):
+        known = with_known_ids(ratings, replace(model, items=F.broadcast(model.items)))
+        per_user = known.groupBy("user_id").count()
+        count, most = per_user.select(F.sum("count"), F.max("count")).first()
+        if count and most <= MOST_RATINGS_PER_USER:
+            ids, items = fetched(model.items, model.rank)
+            chunks = hashed_chunks(known, count, model.users, ids)
+            rows_of = partial(_signed_rows, factors=items)
+            return PackedRows(chunks, count, width, chunks.rdd.getNumPartitions(), rows_of)
     points = with_columns_once(_labelled(ratings, model), features=F.concat(*PARTS))
     return points.select("features", "label")
 
@@ -45,6 +72,19 @@ def compare_with_dot_product(
     )
 
 
+def _signed_rows(batch: pa.RecordBatch, width: int, factors: np.ndarray) -> Iterator[Chunk]:
+    """The rows of ``signed_design`` for the ratings in some chunks of users."""
+    for chunk in unpack([batch]):
+        items = chunk.items()
+        for first in range(0, len(items), ROWS_PER_CHUNK):
+            some = slice(first, first + ROWS_PER_CHUNK)
+            p, q = factors[items[some]], chunk.factors[chunk.users[some]]
+            rows = np.ones((len(p), width))
+            np.concatenate([p, q, p * q], axis=1, out=rows[:, :-1])
+            rows *= np.where(chunk.ratings[some] < LIKED_FROM, 1.0, -1.0)[:, None]
+            yield Chunk(0, rows)
+
+
 def _labelled(ratings: DataFrame, model: FactorModel) -> DataFrame:
     products = ", ".join(f"item_vector[{i}] * user_vector[{i}]" for i in range(model.rank))
     return with_vectors(ratings["item_id", "user_id", "rating"], model, "inner").selectExpr(

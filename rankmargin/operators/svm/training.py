@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import reduce
 from itertools import product
 from math import sqrt
@@ -35,10 +36,11 @@ _MODEL = "weights array<double>, bias double, objective double"
 
 
 def fit_svm(
-    points: DataFrame, n_features: int, lam: float = 1.0, tolerance: float = TOLERANCE
+    points: DataFrame | PackedRows, n_features: int, lam: float = 1.0, tolerance: float = TOLERANCE
 ) -> tuple[Solution, int]:
-    """The model for all points, and their number."""
-    with packed_points(points, n_features) as rows:
+    """The model for all points, which may be packed already, and their number."""
+    is_packed = isinstance(points, PackedRows)
+    with nullcontext(points) if is_packed else packed_points(points, n_features) as rows:
         if n_features > MOST_NEWTON_FEATURES:
             return solve_wide(rows, lam, tolerance), rows.count
         return solve(rows, [Problem.standard(rows.width, lam)], tolerance)[0], rows.count

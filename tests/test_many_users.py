@@ -132,3 +132,18 @@ def test_epochs_do_not_pile_up_checkpoints(spark, ratings, monkeypatch, broadcas
     assert len(checkpoints(spark) - before) <= 3
     loss = brute_force.penalized_loss(brute_force.positive_cells(RATINGS), vectors_of(fit.vectors))
     assert fit.final_loss == pytest.approx(loss[2])
+
+
+def test_preference_features_are_never_stored(spark, model, short_chunks):
+    unknown = [(99, 1, 5.0), (1, 999, 5.0)]
+    points = preference_points(ratings_frame(spark, RATINGS + unknown), model)
+    stored = sum(len(part) for row in points.chunks.collect() for part in row[1:])
+    assert stored < 8 * RANK * len(RATINGS)
+
+    fit, count = fit_svm(points, 3 * RANK)
+    hinge = 0
+    for item, user, rating in RATINGS:
+        p, q = VECTORS["item", item], VECTORS["user", user]
+        hinge += max(0, 1 - (1 if rating >= 4 else -1) * np.r_[p, q, p * q, 1] @ fit.x)
+    assert count == len(RATINGS) and fit.gap <= 1e-3 * fit.objective
+    assert fit.objective == pytest.approx(hinge + fit.x @ fit.x / 2)
