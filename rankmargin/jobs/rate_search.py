@@ -76,8 +76,12 @@ def search_rates(
             rate = rates[len(log) - 1] if log else None
             if rate:
                 vectors = visits.run(vectors, [0], [ConstantRule(model.rank, rate, penalty)])
-            figures = regularized_loss(cells, visits.size.model(vectors, model.rank), penalty)
-            n_cells, loss = figures.select("n_cells", "loss").first()
+            if visits.strips:
+                figures = visits.strips.regularized_loss(penalty)
+            else:
+                current = visits.size.model(vectors, model.rank)
+                figures = regularized_loss(cells, current, penalty).first()
+            n_cells, loss = figures.n_cells, figures.loss
             if log and n_cells != log[0].n_cells:
                 raise ValueError(f"{folder} has a search on {log[0].n_cells} cells, not {n_cells}")
             diverged = bool(log) and (not isfinite(loss) or loss > log[0].loss)

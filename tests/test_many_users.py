@@ -134,6 +134,17 @@ def test_epochs_do_not_pile_up_checkpoints(spark, ratings, monkeypatch, broadcas
     assert fit.final_loss == pytest.approx(loss[2])
 
 
+def test_further_rates_shuffle_nothing(spark, ratings, model, tmp_path):
+    cells, vectors, shuffled = brute_force.positive_cells(RATINGS), dict(VECTORS), []
+    for rates in ([0.002], [0.002, 5.0]):
+        with shuffle_meter(spark) as moved:
+            log = search_rates(ratings, model, f"{tmp_path}/{len(rates)}", rates).collect()
+        shuffled.append(moved["rows"])
+    brute_force.constant_pass(cells, vectors, 0.002)
+    assert log[1].loss == pytest.approx(brute_force.penalized_loss(cells, vectors)[2])
+    assert log[2].diverged and shuffled[1] == shuffled[0]
+
+
 def test_preference_features_are_never_stored(spark, model, short_chunks):
     unknown = [(99, 1, 5.0), (1, 999, 5.0)]
     points = preference_points(ratings_frame(spark, RATINGS + unknown), model)
