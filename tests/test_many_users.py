@@ -134,6 +134,15 @@ def test_epochs_do_not_pile_up_checkpoints(spark, ratings, monkeypatch, broadcas
     assert fit.final_loss == pytest.approx(loss[2])
 
 
+def test_random_strata_leave_users_in_place(spark, ratings, monkeypatch):
+    def train():
+        return fit_dsgd(ratings, DecayingRule(RANK, 0.7), 7, measure_every=None)
+
+    fit, expected = both_ways(spark, monkeypatch, sgd_strips, train, len(RATINGS))
+    assert_same_vectors(vectors_of(fit.vectors), vectors_of(expected.vectors))
+    assert_same_rows(fit.history, expected.history.collect())
+
+
 def test_further_rates_shuffle_nothing(spark, ratings, model, tmp_path):
     cells, vectors, shuffled = brute_force.positive_cells(RATINGS), dict(VECTORS), []
     for rates in ([0.002], [0.002, 5.0]):
