@@ -143,6 +143,14 @@ def test_random_strata_leave_users_in_place(spark, ratings, monkeypatch):
     assert_same_rows(fit.history, expected.history.collect())
 
 
+def test_a_sweep_leaves_users_in_place(spark, ratings, monkeypatch):
+    def train():
+        rules = [DecayingRule(2, 0.7), DecayingRule(3, 0.8)]
+        return sweep_dsgd(ratings, ratings_frame(spark, RATINGS[:100]), rules).collect()
+
+    assert_same_rows(*both_ways(spark, monkeypatch, sgd_strips, train, len(RATINGS)))
+
+
 def test_further_rates_shuffle_nothing(spark, ratings, model, tmp_path):
     cells, vectors, shuffled = brute_force.positive_cells(RATINGS), dict(VECTORS), []
     for rates in ([0.002], [0.002, 5.0]):
