@@ -162,6 +162,13 @@ def test_further_rates_shuffle_nothing(spark, ratings, model, tmp_path):
     assert log[2].diverged and shuffled[1] == shuffled[0]
 
 
+def test_a_streamed_batch_leaves_users_in_place(spark, ratings, model, monkeypatch, tmp_path):
+    job = StratifiedLearner(spark, str(tmp_path), model, num_blocks=4)
+    changes = both_ways(spark, monkeypatch, sgd_strips, lambda: job.process(ratings, 0), len(USERS))
+    assert_same_vectors(*(vectors_of(change.tables["vectors"]) for change in changes))
+    assert changes[0].facts == changes[1].facts
+
+
 def test_preference_features_are_never_stored(spark, model, short_chunks):
     unknown = [(99, 1, 5.0), (1, 999, 5.0)]
     points = preference_points(ratings_frame(spark, RATINGS + unknown), model)
