@@ -21,14 +21,30 @@ from rankmargin.kernels.arrays import padded_groups, runs, to_lists, to_matrix,
 from rankmargin.kernels.ridge import Penalty, solve_moments
 from rankmargin.operators.factorization.factors import FactorModel
 from rankmargin.operators.factorization.ratings import checked_ratings, observed_cells
+from rankmargin.operators.factorization.user_chunks import (
+    MOST_RATINGS_PER_USER,
+    UserChunk,
+    hashed_chunks,
+    unpack,
+)
+from rankmargin.operators.factorization.vector_tables import VECTORS_SCHEMA, fetched
 from rankmargin.plans.frames import small_frame
-from rankmargin.plans.sizing import broadcast_if_small, task_count
-from rankmargin.plans.workspace import cached, checkpoint, checkpoint_counted, checkpoint_with
+from rankmargin.plans.reduce import sum_over
+from rankmargin.plans.sizing import broadcast_if_small, fits_broadcast, task_count
+from rankmargin.plans.workspace import (
+    cached,
+    checkpoint,
+    checkpoint_counted,
+    checkpoint_with,
+    release,
+)
 
 HISTORY_SCHEMA = "iteration int, n_cells bigint, sse double, penalty double, loss double"
 RATINGS_PER_TILE = 500_000
 # An id with more ratings is spread over several tiles, whose normal equations are then added up.
 RATINGS_PER_PIECE = 250_000
+# Up to this many numbers in the normal equations of all items, every task can sum its own share.
+MOST_ITEM_MOMENTS = 2**22
 
 _SOLVED = pa.schema(
     {
@@ -126,6 +142,49 @@ def _ridge_side(ratings: DataFrame, n_ratings: int, side: str) -> Iterator[Ridge
             yield RidgeSide(rows, routes, tiles, n_split > 0)
 
 
+@dataclass(frozen=True)
+class _UserSide:
+    """The users in chunks whose vectors are their priors, and the items' ``ids`` and ``priors``."""
+
+    chunks: DataFrame
+    ids: np.ndarray
+    priors: np.ndarray
+
+    @classmethod
+    def of(
+        cls,
+        ratings: DataFrame,
+        n_ratings: int,
+        items: DataFrame,
+        users: DataFrame,
+        rank: int,
+        prior: FactorModel | None,
+    ) -> _UserSide:
+        ids, priors = fetched(_or_zero(items, prior and prior.items, "item_id", rank), rank)
+        users = _or_zero(users, prior and prior.users, "user_id", rank if prior else 1)
+        return cls(hashed_chunks(ratings, n_ratings, users, ids), ids, priors)
+
+    def fit(
+        self, start: DataFrame, iterations: int, penalty: Penalty
+    ) -> tuple[FactorModel, DataFrame]:
+        """An iteration is one pass: it solves the users, and sums the items' normal equations."""
+        spark, (n_items, rank), history = self.chunks.sparkSession, self.priors.shape, []
+        _, items = fetched(start, rank)
+        for iteration in range(1, iterations + 1):
+            given = {"items": items, "penalty": penalty}
+            add = partial(_add_item_moments, **given)
+            sums = sum_over(self.chunks, (n_items, 1 + (rank + 1) ** 2), add)
+            counts, moments = sums[:, 0], sums[:, 1:].reshape(-1, rank + 1, rank + 1)
+            items, errors, norms = solve_moments(moments, counts, self.priors, penalty)
+            sse, charge = float(errors.sum()), penalty.per_rating * float(norms.sum())
+            history.append((iteration, int(counts.sum()), sse, charge, sse + charge))
+        users = checkpoint(self.chunks.mapInArrow(partial(_solved_users, **given), VECTORS_SCHEMA))
+        table = pa.table({"id": self.ids, "factors": to_lists(items)})
+        items = spark.createDataFrame(table, VECTORS_SCHEMA).toDF("item_id", "factors")
+        model = FactorModel(items, users.toDF("user_id", "factors"), rank)
+        return model, small_frame(spark, history, HISTORY_SCHEMA)
+
+
 def fit_als(
     ratings: DataFrame,
     start: DataFrame,
@@ -137,11 +196,20 @@ def fit_als(
     """Alternates exact solves, users first, from a vector in ``start`` for every rated item.
 
     Returns the vectors of the rated ids, and the history. Its loss counts the per-rating penalty
-    towards zero, and falls out of the normal equations without a pass of its own.
+    towards zero, and falls out of the normal equations without a pass of its own. With many ratings
+    of a short catalogue, the user vectors never leave the task that solved them.
     """
     if iterations < 1:
         raise ValueError(f"There must be at least one iteration, not {iterations}")
     ratings, n_ratings = _numbered(ratings)
+    if not fits_broadcast(n_ratings, rank):
+        rated, n_items = checkpoint_counted(ratings.select("item_id").distinct())
+        if n_items * (rank + 1) ** 2 <= MOST_ITEM_MOMENTS:
+            raters, figures = checkpoint_with(ratings.groupBy("user_id").count(), n=F.max("count"))
+            if figures["n"] <= MOST_RATINGS_PER_USER:
+                layout = _UserSide.of(ratings, n_ratings, rated, raters, rank, prior)
+                release(ratings)
+                return layout.fit(_or_zero(rated, start, "item_id", rank), iterations, penalty)
     given, history = start, []
     with (
         _ridge_side(ratings, n_ratings, "user") as by_user,
@@ -174,6 +242,50 @@ def _numbered(ratings: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint_counted(checked_ratings(ratings).withColumn("serial", serial))
 
 
+def _or_zero(ids: DataFrame, vectors: DataFrame | None, key: str, rank: int) -> DataFrame:
+    """Each ``key`` with its vector, or with zeros if it has none."""
+    zeros = vector_literal([0] * rank)
+    if vectors is None:
+        return ids.select(key, zeros.alias("factors"))
+    known = ids.join(vectors.toDF(key, "factors"), key, "left").dropDuplicates([key])
+    return known.select(key, F.coalesce("factors", zeros).alias("factors"))
+
+
+def _moments(
+    counts: np.ndarray, partners: np.ndarray, partner_row: np.ndarray, values: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers and moments of some groups at a time; a group is a run of ``counts`` ratings."""
+    for groups, index, mask in padded_groups(counts):
+        rows = np.dstack([partners[partner_row[index]], values[index]]) * mask[..., None]
+        yield groups, rows.mT @ rows
+
+
+def _user_vectors(chunk: UserChunk, items: np.ndarray, penalty: Penalty) -> np.ndarray:
+    order, counts = np.argsort(chunk.users, kind="stable"), np.bincount(chunk.users)
+    vectors = np.empty((len(counts), items.shape[1]))
+    for own, moments in _moments(counts, items, chunk.items()[order], chunk.ratings[order]):
+        vectors[own] = solve_moments(moments, counts[own], chunk.factors[own], penalty)[0]
+    return vectors
+
+
+def _add_item_moments(
+    total: np.ndarray, batch: pa.RecordBatch, items: np.ndarray, penalty: Penalty
+) -> None:
+    for chunk in unpack([batch]):
+        users = _user_vectors(chunk, items, penalty)
+        total[chunk.rated, 0] += chunk.lengths
+        for own, moments in _moments(chunk.lengths, users, chunk.users, chunk.ratings):
+            total[chunk.rated[own], 1:] += moments.reshape(len(own), -1)
+
+
+def _solved_users(
+    batches: Iterator[pa.RecordBatch], items: np.ndarray, penalty: Penalty
+) -> Iterator[pa.RecordBatch]:
+    for chunk in unpack(batches):
+        factors = to_lists(_user_vectors(chunk, items, penalty))
+        yield from pa.table({"id": chunk.ids, "factors": factors}).to_batches(10_000)
+
+
 def _solve_tile(ratings: pa.Table, given: pa.Table, rank: int, penalty: Penalty) -> pa.Table:
     """Solves whole ids. For a piece of a split id it returns the ``moments`` instead."""
     ratings = ratings.sort_by("id")
@@ -184,9 +296,8 @@ def _solve_tile(ratings: pa.Table, given: pa.Table, rank: int, penalty: Penalty)
     values = to_vector(ratings["rating"])
 
     results = [_SOLVED.empty_table()]
-    for groups, index, mask in padded_groups(counts):
-        rows = np.dstack([partners[partner_row[index]], values[index]]) * mask[..., None]
-        moments, is_piece = rows.mT @ rows, is_split[groups]
+    for groups, moments in _moments(counts, partners, partner_row, values):
+        is_piece = is_split[groups]
         whole, pieces = groups[~is_piece], groups[is_piece]
         centers = priors[prior_row[whole]]
         results.append(_solved(ids[whole], counts[whole], moments[~is_piece], centers, penalty))

@@ -182,3 +182,12 @@ def test_preference_features_are_never_stored(spark, model, short_chunks):
         hinge += max(0, 1 - (1 if rating >= 4 else -1) * np.r_[p, q, p * q, 1] @ fit.x)
     assert count == len(RATINGS) and fit.gap <= 1e-3 * fit.objective
     assert fit.objective == pytest.approx(hinge + fit.x @ fit.x / 2)
+
+
+def test_least_squares_leaves_users_in_place(spark, ratings, model, monkeypatch, short_chunks):
+    def train():
+        return als.fit_als(ratings, model.items, RANK, 2, Penalty(per_rating=0.01))
+
+    (fit, trace), (other, expected) = both_ways(spark, monkeypatch, als, train, len(RATINGS))
+    assert_same_vectors(vectors_of(fit.vectors()), vectors_of(other.vectors()))
+    assert_same_rows(trace, expected.collect())
