@@ -169,6 +169,16 @@ def test_a_streamed_batch_leaves_users_in_place(spark, ratings, model, monkeypat
     assert changes[0].facts == changes[1].facts
 
 
+def test_further_iterations_on_files_shuffle_nothing(spark, tmp_path):
+    (tmp_path / "in").write_text("".join(f"{i + 4},{u + 51},{r}\n" for i, u, r in RATINGS))
+    shuffled = []
+    for count in (1, 3):
+        with shuffle_meter(spark) as moved:
+            train_dsgd(spark, f"{tmp_path}/in", f"{tmp_path}/{count}", iterations=count, rank=2)
+        shuffled.append(moved["rows"])
+    assert shuffled[1] < shuffled[0] + len(USERS)
+
+
 def test_preference_features_are_never_stored(spark, model, short_chunks):
     unknown = [(99, 1, 5.0), (1, 999, 5.0)]
     points = preference_points(ratings_frame(spark, RATINGS + unknown), model)
