@@ -169,6 +169,17 @@ def test_a_streamed_batch_leaves_users_in_place(spark, ratings, model, monkeypat
     assert changes[0].facts == changes[1].facts
 
 
+def test_cyclic_strata_number_their_updates_without_a_sort(
+    spark, ratings, monkeypatch, short_chunks
+):
+    def train():
+        return fit_dsgd(ratings, DecayingRule(RANK, 0.7), 2, schedule="cyclic")
+
+    fit, expected = both_ways(spark, monkeypatch, sgd_strips, train, 2 * len(RATINGS))
+    assert_same_vectors(vectors_of(fit.vectors), vectors_of(expected.vectors))
+    assert_same_rows(fit.history, expected.history.collect())
+
+
 def test_further_iterations_on_files_shuffle_nothing(spark, tmp_path):
     (tmp_path / "in").write_text("".join(f"{i + 4},{u + 51},{r}\n" for i, u, r in RATINGS))
     shuffled = []
