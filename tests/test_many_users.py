@@ -212,3 +212,11 @@ def test_least_squares_leaves_users_in_place(spark, ratings, model, monkeypatch,
     (fit, trace), (other, expected) = both_ways(spark, monkeypatch, als, train, len(RATINGS))
     assert_same_vectors(vectors_of(fit.vectors()), vectors_of(other.vectors()))
     assert_same_rows(trace, expected.collect())
+
+
+def test_factors_on_offsets_gather_no_tile(spark, ratings, monkeypatch):
+    def train():
+        return fit_offsets_and_factors(ratings, rank=2, iterations=1).interactions
+
+    fits = both_ways(spark, monkeypatch, als, train, len(RATINGS))
+    assert_same_vectors(*(vectors_of(fit.vectors()) for fit in fits))
