@@ -214,6 +214,16 @@ def test_least_squares_leaves_users_in_place(spark, ratings, model, monkeypatch,
     assert_same_rows(trace, expected.collect())
 
 
+def test_priors_are_shuffled_once(spark, ratings, model, monkeypatch):
+    prior = FactorModel(model.items.where("item_id > 0"), model.users.where("user_id > 0"), RANK)
+
+    def train():
+        return als.fit_als(ratings, model.items, RANK, 2, Penalty(per_vector=10), prior)[0]
+
+    fits = both_ways(spark, monkeypatch, als, train, len(RATINGS))
+    assert_same_vectors(*(vectors_of(fit.vectors()) for fit in fits))
+
+
 def test_factors_on_offsets_gather_no_tile(spark, ratings, monkeypatch):
     def train():
         return fit_offsets_and_factors(ratings, rank=2, iterations=1).interactions
