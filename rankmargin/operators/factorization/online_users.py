@@ -15,25 +15,42 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankmargin.kernels.arrays import to_lists, to_matrix, to_vector
+from rankmargin.kernels.arrays import rows_of, to_lists, to_matrix, to_vector
 from rankmargin.kernels.sgd import ConstantRule
+from rankmargin.operators.factorization.vector_tables import fetched
+from rankmargin.plans.frames import union_for_arrow
+from rankmargin.plans.sizing import fits_broadcast
+from rankmargin.plans.workspace import checkpoint
 
 
 def advance_users(
-    users: DataFrame, ratings: DataFrame, order: Sequence[str], rule: ConstantRule
+    users: DataFrame,
+    ratings: DataFrame,
+    order: Sequence[str],
+    rule: ConstantRule,
+    items: DataFrame | None = None,
 ) -> DataFrame:
     """``users``, with ``factors`` and ``n_updates``, after their ratings by ascending ``order``.
 
-    Each rating has its item's vector in ``factors``, no null in ``order``, and a user in ``users``.
+    Each rating has no null in ``order``, a user in ``users``, and its item's vector either in
+    ``items`` or, without that table, in its own ``factors``. If the items fit a broadcast, their
+    vectors are looked up after the shuffle instead of going through it with every rating.
     """
-    steps = ratings.select("user_id", *order, "rating", "factors", F.expr("1L AS n_updates"))
+    catalogue = None
+    if items is not None and fits_broadcast(items.count(), rule.rank):
+        catalogue = fetched(items, rule.rank)
+    elif items is not None:
+        ratings = ratings.join(items, "item_id")
+    item = "item_id" if catalogue else "factors"
+    steps = ratings.select("user_id", *order, "rating", item, F.expr("1L AS n_updates"))
+    advance = partial(_advance, rule=rule, catalogue=catalogue)
     # A user's own row sorts first, because it is null in the order columns.
-    pieces = (
-        steps.unionByName(users, allowMissingColumns=True)
+    pieces = checkpoint(
+        union_for_arrow(steps, users)
         .repartitionByRange("user_id", *order)
         .sortWithinPartitions("user_id", *order)
         .drop(*order)
-        .mapInArrow(partial(_advance, rule=rule), "user_id bigint, n bigint, map array<double>")
+        .mapInArrow(advance, "user_id bigint, n bigint, map array<double>, is_whole boolean")
         .withColumn("part", F.spark_partition_id())
     )
     rank = rule.rank
@@ -42,25 +59,32 @@ def advance_users(
             transform(sequence(0, {rank - 1}), j ->
                 aggregate(sequence(0, {rank - 1}), m[{rank * rank} + j], (total, i) ->
                     total + q[i] * m[{rank} * i + j])))"""
-    return (
-        pieces.groupBy("user_id")
+    composed = (
+        pieces.where("NOT is_whole")
+        .groupBy("user_id")
         .agg(
             F.expr("sort_array(collect_list(struct(part, map))).map AS maps"), F.expr("sum(n) AS n")
         )
         .selectExpr("user_id", f"{applied} AS factors", "n AS n_updates")
     )
+    return composed.union(pieces.where("is_whole").select("user_id", "map", "n"))
 
 
-def _advance(batches: Iterator[pa.RecordBatch], rule: ConstantRule) -> Iterator[pa.RecordBatch]:
+def _advance(
+    batches: Iterator[pa.RecordBatch],
+    rule: ConstantRule,
+    catalogue: tuple[np.ndarray, np.ndarray] | None,
+) -> Iterator[pa.RecordBatch]:
     """Emits a vector for each user who starts here, and a map for one who started earlier.
 
     A map is the matrix ``M`` with ``q' = (q, 1) M``; a vector is a map with its last row only.
+    A piece ``is_whole`` if its user both starts and ends here.
     """
     keep, gain = 1 - rule.rate * rule.reg, 2 * rule.rate
     last_user, last_count, last_map = None, 0, np.eye(rule.rank + 1, rule.rank)
     for batch in batches:
         users, counts = to_vector(batch["user_id"]), to_vector(batch["n_updates"])
-        ratings, vectors = to_vector(batch["rating"]), to_matrix(batch["factors"], rule.rank)
+        ratings, vectors = to_vector(batch["rating"]), _vectors_of(batch, rule.rank, catalogue)
         starts = np.flatnonzero(to_vector(batch["rating"].is_null()))
 
         for row in range(starts[0] if len(starts) else len(batch)):
@@ -71,7 +95,7 @@ def _advance(batches: Iterator[pa.RecordBatch], rule: ConstantRule) -> Iterator[
         if not len(starts):
             continue
         if last_user is not None:
-            yield _pieces([last_user], [last_count], last_map.reshape(1, -1))
+            yield _pieces([last_user], [last_count], last_map.reshape(1, -1), len(last_map) == 1)
 
         q, lengths = vectors[starts], np.diff(starts, append=len(batch))
         for step in range(1, lengths.max()):
@@ -80,11 +104,27 @@ def _advance(batches: Iterator[pa.RecordBatch], rule: ConstantRule) -> Iterator[
             errors = ratings[starts[going] + step] - (p * q[going]).sum(axis=1)
             q[going] = keep * q[going] + gain * errors[:, None] * p
         totals = np.add.reduceat(counts, starts)
-        yield _pieces(users[starts[:-1]], totals[:-1], q[:-1])
+        yield _pieces(users[starts[:-1]], totals[:-1], q[:-1], True)
         last_user, last_count, last_map = users[-1], totals[-1], q[-1:]
     if last_user is not None:
-        yield _pieces([last_user], [last_count], last_map.reshape(1, -1))
+        yield _pieces([last_user], [last_count], last_map.reshape(1, -1), False)
 
 
-def _pieces(users: Sequence[int], counts: Sequence[int], maps: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"user_id": users, "n": counts, "map": to_lists(maps)})
+def _vectors_of(
+    batch: pa.RecordBatch, rank: int, catalogue: tuple[np.ndarray, np.ndarray] | None
+) -> np.ndarray:
+    """For a user's own row its vector, and for a rating its item's."""
+    if catalogue is None:
+        return to_matrix(batch["factors"], rank)
+    (ids, items), is_rating = catalogue, to_vector(batch["rating"].is_valid())
+    vectors = np.empty((len(batch), rank))
+    vectors[is_rating] = items[rows_of(ids, batch.filter(is_rating), "item_id")]
+    vectors[~is_rating] = to_matrix(batch["factors"].filter(~is_rating), rank)
+    return vectors
+
+
+def _pieces(
+    users: Sequence[int], counts: Sequence[int], maps: np.ndarray, is_whole: bool
+) -> pa.RecordBatch:
+    columns = {"user_id": users, "n": counts, "map": to_lists(maps)}
+    return pa.record_batch(columns | {"is_whole": np.full(len(maps), is_whole)})

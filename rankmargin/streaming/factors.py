@@ -53,14 +53,15 @@ class UserAdapter(BatchJob):
         return usable_ratings(stream).where("rating > 0").drop("rated_at")
 
     def process(self, batch: DataFrame, number: int) -> Changes:
-        ratings = batch.join(self.items, "item_id")
+        ratings = batch.join(self.items, "item_id", "left_semi")
         ids = ratings.select("user_id").distinct()
         users = ids.join(self.tables.read("users", only=ids), "user_id", "left").select(
             "user_id",
             F.coalesce("factors", vector_literal([0] * self.rule.rank)).alias("factors"),
             F.zeroifnull("n_updates").alias("n_updates"),
         )
-        moved = advance_users(checkpoint(users), ratings, ["loaded_at", "rating_id"], self.rule)
+        order = ["loaded_at", "rating_id"]
+        moved = advance_users(checkpoint(users), ratings, order, self.rule, self.items)
         return Changes({"users": moved})
 
     def users(self) -> DataFrame:

@@ -230,3 +230,17 @@ def test_factors_on_offsets_gather_no_tile(spark, ratings, monkeypatch):
 
     fits = both_ways(spark, monkeypatch, als, train, len(RATINGS))
     assert_same_vectors(*(vectors_of(fit.vectors()) for fit in fits))
+
+
+def test_online_steps_shuffle_no_item_vectors(spark, ratings):
+    random, rule = np.random.default_rng(0), ConstantRule(30)
+    items = factors_frame(spark, "item", {key: random.random(30).tolist() for key in ITEMS})
+    users = factors_frame(spark, "user", dict.fromkeys(USERS, [0.0] * 30))
+    users, order = users.selectExpr("*", "0L AS n_updates"), ["item", "stars"]
+    steps = ratings.selectExpr("*", "item_id AS item", "rating AS stars")
+    with shuffle_meter(spark) as looked_up:
+        result = advance_users(users, steps, order, rule, items).collect()
+    with shuffle_meter(spark) as joined:
+        expected = advance_users(users, steps.join(items, "item_id"), order, rule).collect()
+    assert_same_rows(result, expected)
+    assert looked_up["bytes"] < 0.8 * joined["bytes"]
