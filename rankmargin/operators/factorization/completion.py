@@ -2,10 +2,15 @@
 
 The filled-in matrix is the model plus its errors on the observed cells: low rank plus sparse
 (Mazumder, Hastie and Tibshirani, 2010). So no step forms an entry that was not observed.
+
+Cells, errors and user vectors share one partitioning by user, so the joins of an iteration leave
+them in place, and only its new user vectors are shuffled.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from dataclasses import replace
 from math import copysign, sqrt
 
 from pyspark.sql import DataFrame
@@ -19,10 +24,12 @@ from rankmargin.operators.factorization.ratings import (
     observed_cells,
     rating_counts,
 )
-from rankmargin.operators.factorization.sgd_tiles import MatrixSize, cached_by_user, sized_vectors
-from rankmargin.operators.factorization.svd import Svd, distance_between, updated_svd
+from rankmargin.operators.factorization.row_space import strip_count
+from rankmargin.operators.factorization.sgd_tiles import MatrixSize, sized_vectors
+from rankmargin.operators.factorization.svd import Svd, block_width, distance_between, updated_svd
 from rankmargin.plans.history import History
-from rankmargin.plans.workspace import checkpoint_with
+from rankmargin.plans.sizing import broadcast_if_small
+from rankmargin.plans.workspace import cached, checkpoint_with
 
 HISTORY_SCHEMA = "iteration int, n_cells bigint, sse double, change double"
 
@@ -46,21 +53,41 @@ def complete_matrix(
     ids, size = sized_vectors(rating_counts(cells).withColumn("factors", vector_literal([])))
     model, change = _constant(ids, size, figures["mean"]), None
     history = History(cells.sparkSession, HISTORY_SCHEMA, output)
-    with history, cached_by_user(cells, size) as cells:
+    n_entries = size.ratings + size.users * rank
+    tasks = strip_count(cells.sparkSession, n_entries, size.items, block_width(rank))
+    with history, ExitStack() as caches:
+
+        def by_user(rows: DataFrame) -> DataFrame:
+            placed = rows.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+            # Spark knows the partitioning of a cache only once it is filled.
+            caches.enter_context(cached(placed)).count()
+            return placed
+
+        def laid_out(svd: Svd) -> Svd:
+            return replace(svd, vectors=replace(svd.vectors, users=by_user(svd.vectors.users)))
+
+        cells, model = by_user(cells), laid_out(model)
         for iteration in range(iterations + 1 if size.ratings else 0):
-            predicting = size.model(model.model().vectors(), len(model.sigma))
-            errors, figures = checkpoint_with(
-                with_errors(cells, predicting).selectExpr("item_id", "user_id", "error AS rating"),
-                sse=F.expr("sum(rating * rating)"),
-            )
-            history.add(iteration, size.ratings, figures["sse"], change)
-            if iteration == iterations or (iteration and change < least_change):
-                break
-            before, model = model, updated_svd(model, errors, rank)
+            with cached(_errors(cells, model, size)) as errors:
+                (sse,) = errors.selectExpr("sum(rating * rating)").first()
+                history.add(iteration, size.ratings, sse, change)
+                if iteration == iterations or (iteration and change < least_change):
+                    break
+                before, model = model, laid_out(updated_svd(model, errors, rank))
             change = distance_between(model, before)
+            # Equal plans share one cache.
+            if not before.vectors.users.sameSemantics(model.vectors.users):
+                before.vectors.users.unpersist()
     return model, history.frame()
 
 
+def _errors(cells: DataFrame, svd: Svd, size: MatrixSize) -> DataFrame:
+    """What the model leaves of each cell, as ratings."""
+    model = svd.model()
+    model = replace(model, items=broadcast_if_small(model.items, size.items, model.rank))
+    return with_errors(cells, model).selectExpr("item_id", "user_id", "error AS rating")
+
+
 def _constant(ids: DataFrame, size: MatrixSize, value: float) -> Svd:
     """The decomposition of the matrix that has this value everywhere."""
     if not value:

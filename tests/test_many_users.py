@@ -232,6 +232,15 @@ def test_factors_on_offsets_gather_no_tile(spark, ratings, monkeypatch):
     assert_same_vectors(*(vectors_of(fit.vectors()) for fit in fits))
 
 
+def test_an_iteration_of_completion_shuffles_only_its_user_vectors(spark):
+    cells, shuffled = ratings_frame(spark, brute_force.positive_cells(RATINGS)), []
+    for iterations in (1, 2):
+        with shuffle_meter(spark) as moved:
+            complete_matrix(cells, 2, iterations)
+        shuffled.append(moved["rows"])
+    assert shuffled[1] < shuffled[0] + 2 * len(USERS)
+
+
 def test_online_steps_shuffle_no_item_vectors(spark, ratings):
     random, rule = np.random.default_rng(0), ConstantRule(30)
     items = factors_frame(spark, "item", {key: random.random(30).tolist() for key in ITEMS})
