@@ -1,5 +1,6 @@
 """With far more users than items, training neither moves nor piles up copies of their vectors."""
 
+import time
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ from rankmargin.jobs.factorize_files import train_dsgd
 from rankmargin.jobs.rate_search import search_rates
 from rankmargin.kernels.ridge import Penalty
 from rankmargin.kernels.sgd import ConstantRule, DecayingRule
-from rankmargin.operators.factorization import als, sgd_strips, sgd_tiles, user_chunks
+from rankmargin.operators.factorization import als, comparison, sgd_strips, sgd_tiles, user_chunks
 from rankmargin.operators.factorization.completion import complete_matrix
 from rankmargin.operators.factorization.constant_sgd import fit_sgd_mf
 from rankmargin.operators.factorization.dsgd import fit_dsgd, sweep_dsgd
@@ -21,7 +22,7 @@ from rankmargin.operators.factorization.online_users import advance_users
 from rankmargin.operators.factorization.ordered_sgd import refine_in_order
 from rankmargin.operators.svm.preferences import preference_points
 from rankmargin.operators.svm.training import fit_svm
-from rankmargin.plans import sizing
+from rankmargin.plans import sizing, workspace
 from rankmargin.sources.versions import VersionedFolder
 from rankmargin.streaming.factors import StratifiedLearner
 from tests.support import brute_force
@@ -74,6 +75,11 @@ def checkpoints(spark):
     return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
 
 
+def shuffle_files(spark):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
 def both_ways(spark, monkeypatch, module, train, saved_rows):
     """The results with users in chunks and, as if one were too busy for that, without."""
     with shuffle_meter(spark) as in_chunks:
@@ -253,3 +259,37 @@ def test_online_steps_shuffle_no_item_vectors(spark, ratings):
         expected = advance_users(users, steps.join(items, "item_id"), order, rule).collect()
     assert_same_rows(result, expected)
     assert looked_up["bytes"] < 0.8 * joined["bytes"]
+
+
+def test_a_scratch_block_frees_only_what_it_made_even_if_it_fails(spark, ratings):
+    kept, before = workspace.checkpoint(ratings), checkpoints(spark) | shuffle_files(spark)
+    with pytest.raises(Crash), workspace.scratch(spark):
+        counts = kept.groupBy("user_id").count()
+        workspace.checkpoint(counts)
+        raise Crash
+    assert checkpoints(spark) <= before
+    deadline = time.monotonic() + 20
+    while shuffle_files(spark) - before:
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+    assert kept.count() == len(RATINGS)
+    assert spark.conf.get(workspace.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_compared_methods_take_turns_on_the_disk(spark, ratings, monkeypatch):
+    before, found = checkpoints(spark), []
+
+    def watched(train):
+        def start(*given, **settings):
+            found.append(len(checkpoints(spark) - before))
+            return train(*given, **settings)
+
+        return start
+
+    monkeypatch.setattr(comparison, "MOST_RATINGS_SIDE_BY_SIDE", 0)
+    for name in ("fit_dsgd", "fit_sgd_mf", "truncated_svd"):
+        monkeypatch.setattr(comparison, name, watched(getattr(comparison, name)))
+    errors = dict(comparison.compare_methods(ratings, RANK, 0.7, 1)["method", "sse"].collect())
+    assert found == [1, 1, 1] and checkpoints(spark) <= before
+    dense = brute_force.DenseMatrix(RATINGS)
+    assert errors["svd"] == pytest.approx(dense.squared_error(RANK), rel=1e-4)
