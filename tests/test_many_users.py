@@ -293,3 +293,16 @@ def test_compared_methods_take_turns_on_the_disk(spark, ratings, monkeypatch):
     assert found == [1, 1, 1] and checkpoints(spark) <= before
     dense = brute_force.DenseMatrix(RATINGS)
     assert errors["svd"] == pytest.approx(dense.squared_error(RANK), rel=1e-4)
+
+
+def test_a_sweep_keeps_one_copy_of_the_packed_users(spark, ratings, monkeypatch):
+    before, held = checkpoints(spark), []
+
+    def watched(rows, **figures):
+        held.append(len(checkpoints(spark) - before))
+        return workspace.checkpoint_with(rows, **figures)
+
+    monkeypatch.setattr(sgd_strips, "checkpoint_with", watched)
+    result = sweep_dsgd(ratings, ratings, [DecayingRule(2, 0.7)], num_blocks=1)
+    assert max(held) == 2 and checkpoints(spark) <= before
+    assert result.first().n_train == len(RATINGS)
