@@ -306,3 +306,14 @@ def test_a_sweep_keeps_one_copy_of_the_packed_users(spark, ratings, monkeypatch)
     result = sweep_dsgd(ratings, ratings, [DecayingRule(2, 0.7)], num_blocks=1)
     assert max(held) == 2 and checkpoints(spark) <= before
     assert result.first().n_train == len(RATINGS)
+
+
+def test_a_streamed_batch_leaves_only_its_tables_behind(spark, ratings, model, tmp_path):
+    stamps = "monotonically_increasing_id() AS rating_id", "timestamp_ntz'2025-01-01' AS loaded_at"
+    events = ratings.selectExpr("*", *stamps)
+    events.write.parquet(f"{tmp_path}/inbox")
+    stream = spark.readStream.schema(events.schema).parquet(f"{tmp_path}/inbox")
+    job, before = StratifiedLearner(spark, f"{tmp_path}/job", model), checkpoints(spark)
+    job.start(stream, available_now=True).awaitTermination()
+    assert checkpoints(spark) <= before
+    assert sum(row.n for row in job.vectors().collect()) == 2 * len(RATINGS)
