@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil, log2
 
 import numpy as np
 
 from rankmargin.kernels.arrays import padded_groups, runs
-from rankmargin.kernels.scores import ScoreTile
+from rankmargin.kernels.scores import ScoreTile, contenders
 
 CANDIDATES_PER_LIST = 48
+# Every query ranks the lists. With more candidates than these hold, lists get longer instead.
+MOST_LISTS = 1024
 FEWEST_PROBES = 4
+# Few searches go beyond this many lists, so the others are put in order only on demand.
+RANKED_FIRST = 160
 CLUSTERING_STEPS = 4
+CLUSTERING_SAMPLE = 2**17
 SCORES_AT_ONCE = 2**17
 
 
 def nearest_centroids(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     extended = np.vstack([centroids.T, -(centroids * centroids).sum(axis=1) / 2])
     step = 1 + SCORES_AT_ONCE // len(centroids)
-    chunks = np.split(np.c_[vectors, np.ones(len(vectors))], range(step, len(vectors), step))
+    chunks = np.split(vectors, range(step, len(vectors), step))
+    chunks = (np.hstack([chunk, np.ones((len(chunk), 1))]) for chunk in chunks)
     return np.concatenate([(chunk @ extended).argmax(axis=1) for chunk in chunks])
 
 
@@ -34,12 +41,13 @@ def means_of(sums: np.ndarray) -> np.ndarray:
 
 
 def assign_lists(vectors: np.ndarray) -> np.ndarray:
-    """Each vector's list, by k-means."""
-    count = ceil(len(vectors) / CANDIDATES_PER_LIST)
-    lists = nearest_centroids(vectors, np.random.default_rng(0).permutation(vectors)[:count])
+    """Each vector's list, by k-means on a sample of at most ``CLUSTERING_SAMPLE`` of them."""
+    count = min(ceil(len(vectors) / CANDIDATES_PER_LIST), MOST_LISTS)
+    drawn = np.random.default_rng(0).permutation(len(vectors))
+    centroids, sample = vectors[drawn[:count]], vectors[np.sort(drawn[:CLUSTERING_SAMPLE])]
     for _ in range(CLUSTERING_STEPS):
-        lists = nearest_centroids(vectors, means_of(cluster_sums(vectors, lists, count)))
-    return lists
+        centroids = means_of(cluster_sums(sample, nearest_centroids(sample, centroids), count))
+    return nearest_centroids(vectors, centroids)
 
 
 def still_missing(gained: float, probed: range, available: int) -> float:
@@ -52,14 +60,22 @@ def still_missing(gained: float, probed: range, available: int) -> float:
 
 
 class InvertedLists:
-    """A tile's candidates, grouped by their list. ``scored`` counts the pairs looked at so far."""
+    """A tile's candidates, grouped by their list. ``scored`` counts the pairs looked at so far.
+
+    Pairs are sifted by *rough* scores, in single precision on vectors scaled to entries of at most
+    1. All that rounding could have kept from passing is let through, and then scored exactly.
+    """
 
     def __init__(self, tile: ScoreTile, lists: np.ndarray):
         self._tile, self.scored = tile, 0
-        order = np.argsort(lists, kind="stable")
+        order, candidates = np.argsort(lists, kind="stable"), tile.candidates
         self._members = np.split(order, runs(lists[order])[0][1:])
-        self._vectors = [np.ascontiguousarray(tile.candidates[own].T) for own in self._members]
-        self.centroids = means_of(cluster_sums(tile.candidates, lists, lists.max() + 1))
+        self._scale = max(candidates.max(), -candidates.min()) or 1.0
+        self._vectors = [self._as_columns(candidates[own]) for own in self._members]
+        rounding = (candidates.shape[1] + 4) * np.finfo(np.float32).eps
+        self._slack = [rounding * np.abs(own).sum(axis=0).max() + 1e-30 for own in self._vectors]
+        self.centroids = np.array([candidates[own].mean(axis=0) for own in self._members])
+        self._signposts = self._as_columns(self.centroids - np.median(self.centroids, axis=0))
 
     def search(
         self, rows: np.ndarray, floors: np.ndarray, k: int, may_miss: float
@@ -71,11 +87,20 @@ class InvertedLists:
         do not have ``k`` yet.
         """
         queries = self._tile.queries[rows]
-        ranking = np.argsort(queries @ -self.centroids.T, axis=1)
+        sizes = np.abs(queries).max(axis=1)
+        sizes[sizes == 0] = 1
+        rough, reach = (queries / sizes[:, None]).astype(np.float32), queries.shape[1] + 1
+        ranking = self._ranking(rough, RANKED_FIRST)
         columns, scores = np.full((len(rows), k), -1), np.repeat(floors[:, None], k, axis=1)
         active, start, stop = np.arange(len(rows)), 0, 1
         while len(active) and start < len(self.centroids):
-            found = self._probe(queries, active, ranking[active, start:stop], scores[:, -1].copy())
+            if ranking.shape[1] < min(stop, len(self.centroids)):
+                ranking = self._ranking(rough, len(self.centroids))
+            bars = (scores[:, -1] / sizes / self._scale).clip(-reach, reach).astype(np.float32)
+            query, column = self._probe(rows, rough, bars, active, ranking[active, start:stop], k)
+            exact = self._exact_scores(rows[query], column)
+            is_better = exact > scores[query, -1]
+            found = query[is_better], column[is_better], exact[is_better]
             allowed = ~self._tile.is_excluded(rows[found[0]], found[1])
             gained = _keep_best(columns, scores, *(part[allowed] for part in found))
             if stop >= FEWEST_PROBES:
@@ -85,21 +110,70 @@ class InvertedLists:
         query, place = np.nonzero(columns >= 0)
         return rows[query], columns[query, place], scores[query, place]
 
+    def _as_columns(self, vectors: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(vectors.T / self._scale, np.float32)
+
+    def _ranking(self, rough: np.ndarray, depth: int) -> np.ndarray:
+        """Each query's first ``depth`` lists, by descending score of their centroids."""
+        count = len(self.centroids)
+        depth, low_bits = min(depth, count), 2 ** (count - 1).bit_length() - 1
+        ranking = np.empty((len(rough), depth), np.min_scalar_type(count))
+        step = 1 + SCORES_AT_ONCE // count
+        for first in range(0, len(rough), step):
+            scores = rough[first : first + step] @ self._signposts
+            # Positive floats sort like their bits, the lowest of which can carry the list's number.
+            keys = (scores.max(axis=1, keepdims=True) - scores).view(np.int32)
+            keys &= ~low_bits
+            keys |= np.arange(count, dtype=np.int32)
+            keys.partition(depth - 1)
+            ranking[first : first + step] = np.sort(keys[:, :depth]) & low_bits
+        return ranking
+
     def _probe(
-        self, queries: np.ndarray, active: np.ndarray, lists: np.ndarray, bars: np.ndarray
+        self,
+        rows: np.ndarray,
+        rough: np.ndarray,
+        bars: np.ndarray,
+        active: np.ndarray,
+        lists: np.ndarray,
+        k: int,
     ) -> list[np.ndarray]:
-        """Query, column and score of all that beats a query's bar in its row of ``lists``."""
-        order = np.argsort(lists.ravel())
-        asking, wanted, found = active[order // lists.shape[1]], lists.ravel()[order], []
-        for start, count in zip(*runs(wanted)):
-            own, members = asking[start : start + count], self._members[wanted[start]]
-            scores = queries.take(own, axis=0) @ self._vectors[wanted[start]]
-            better = np.flatnonzero(scores > bars[own, None])
-            row, column = np.divmod(better, len(members))
-            found.append((own[row], members[column], scores.ravel()[better]))
+        """Query and column of all that may beat a query's rough bar in its row of ``lists``."""
+        found = [(active[:0], active[:0])]
+        for number, own in self._visitors(active, lists):
+            members, lows = self._members[number], bars[own] - self._slack[number]
+            scores = rough.take(own, axis=0) @ self._vectors[number]
             self.scored += scores.size
+            (near,) = (scores.max(axis=1) >= lows).nonzero()
+            if not len(near):
+                continue
+            own, passed = own[near], scores[near] >= lows[near, None]
+            if np.count_nonzero(passed) <= 2 * k * len(own):
+                row, column = np.divmod(np.flatnonzero(passed), len(members))
+            else:
+                exact = self._tile.queries[rows[own]] @ self._tile.candidates[members].T
+                spare = self._tile.excluded_counts[rows[own]].max()
+                row, column = contenders(exact, k + spare, None)
+            found.append((own[row], members[column]))
         return list(map(np.concatenate, zip(*found)))
 
+    def _visitors(self, active: np.ndarray, lists: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each list with the queries that have it in their row, a bounded number at a time."""
+        order = np.argsort(lists.ravel(), kind="stable")
+        asking, stop = active[order // lists.shape[1]], 0
+        for number, count in enumerate(np.bincount(lists.ravel()).tolist()):
+            step = 1 + SCORES_AT_ONCE // len(self._members[number])
+            for first in range(stop, stop := stop + count, step):
+                yield number, asking[first : min(first + step, stop)]
+
+    def _exact_scores(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        queries, candidates = self._tile.queries, self._tile.candidates
+        scores, step = np.empty(len(rows)), 1 + SCORES_AT_ONCE // (4 * queries.shape[1])
+        for some in (slice(first, first + step) for first in range(0, len(rows), step)):
+            pairs = queries.take(rows[some], axis=0), candidates.take(columns[some], axis=0)
+            scores[some] = np.einsum("ij,ij->i", *pairs)
+        return scores
+
 
 def _keep_best(
     columns: np.ndarray,

@@ -22,21 +22,26 @@ class ScoreTile:
     """
 
     def __init__(self, rows: pa.Table, width: int, skip_self: bool = False):
-        self.query_rows, self.candidate_rows, excluded, self.probes = (
+        queries, self.candidate_rows, self._excluded, self.probes = (
             rows.filter(pc.equal(rows["role"], role)).sort_by("id")
             for role in (QUERY, CANDIDATE, EXCLUDED, PROBE)
         )
-        self.query_ids = to_vector(self.query_rows["id"])
         self.candidate_ids = to_vector(self.candidate_rows["id"])
-        self.queries = to_matrix(self.query_rows["factors"], width)
         self.candidates = to_matrix(self.candidate_rows["factors"], width)
+        self._skip_self = skip_self
+        self.ask(queries)
 
-        own = self.query_ids if skip_self else self.query_ids[:0]
+    def ask(self, queries: pa.Table) -> None:
+        """Puts other queries, in ascending id order, to the same candidates."""
+        self.query_rows, self.query_ids = queries, to_vector(queries["id"])
+        self.queries = to_matrix(queries["factors"], self.candidates.shape[1])
+
+        own, excluded = self.query_ids if self._skip_self else self.query_ids[:0], self._excluded
         row, has_row = find(self.query_ids, np.append(to_vector(excluded["id"]), own))
         col, has_col = find(self.candidate_ids, np.append(to_vector(excluded["match_id"]), own))
         row, col = row[has_row & has_col], col[has_row & has_col]
-        self._excluded_counts = np.bincount(row, minlength=len(self.query_ids))
-        self._excluded_ends = self._excluded_counts.cumsum()
+        self.excluded_counts = np.bincount(row, minlength=len(self.query_ids))
+        self._excluded_ends = self.excluded_counts.cumsum()
         self._excluded_pairs = np.sort(row * len(self.candidates) + col)
 
     def is_excluded(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -49,7 +54,7 @@ class ScoreTile:
         for first in range(0, len(rows), step):
             chunk = rows[first : first + step]
             scores = self.queries[chunk] @ candidates
-            counts = self._excluded_counts[chunk]
+            counts = self.excluded_counts[chunk]
             shift = np.repeat(self._excluded_ends[chunk] - counts.cumsum(), counts)
             columns = self._excluded_pairs[np.arange(len(shift)) + shift] % len(self.candidates)
             scores[np.repeat(np.arange(len(chunk)), counts), columns] = -np.inf
@@ -59,7 +64,7 @@ class ScoreTile:
         """The top ``k`` of all candidates for each row."""
         found = []
         for chunk, scores in self.scores(rows):
-            row, column = _contenders(scores, k, decimals)
+            row, column = contenders(scores, k, decimals)
             found.append(self.matches(rows[chunk][row], column, scores[row, column], k, decimals))
         return pa.concat_batches(found)
 
@@ -86,7 +91,7 @@ def _rounded(scores: np.ndarray, decimals: int | None) -> np.ndarray:
     return scores if decimals is None else scores.round(decimals)
 
 
-def _contenders(scores: np.ndarray, k: int, decimals: int | None) -> tuple[np.ndarray, np.ndarray]:
+def contenders(scores: np.ndarray, k: int, decimals: int | None) -> tuple[np.ndarray, np.ndarray]:
     """A few positions per row that include its top ``k``, found without sorting the row.
 
     The columns are dealt into lanes. The k-th best lane maximum cannot beat the k-th best score,

@@ -1,59 +1,72 @@
 """Search by dot product in a two-level inverted index, which scores few of the candidates.
 
-The candidates are clustered into regions that fit a task, and each region into short lists. A query
-probes regions, and the lists within each, in the order of their centroids' scores. On both levels
-their number grows for as long as that improves the matches, so nothing is planned from a sample,
-and the method is the same at every size.
+The candidates are clustered into regions that fit a task, and each region into lists. A query
+probes regions, and the lists within each, in the order of their centroids. An exact search for a
+sample of the queries measures how many regions hold enough of the true matches. Within a region,
+the number of lists grows for as long as that improves the matches.
+
+Regions are as large as a task can hold, because each visit sends the query through a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, groupby
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankmargin.kernels.arrays import in_steps, runs, to_matrix, to_vector
+from rankmargin.kernels.arrays import in_steps, rows_of, runs, to_matrix, to_vector
 from rankmargin.kernels.inverted_lists import (
     InvertedLists,
     assign_lists,
     cluster_sums,
     means_of,
     nearest_centroids,
-    still_missing,
 )
 from rankmargin.kernels.scores import CANDIDATE, EXCLUDED, QUERY, ScoreTile
-from rankmargin.operators.ranking.matches import (
-    MATCHES_SCHEMA,
-    QUERIES_PER_BLOCK,
-    Search,
-    merge_matches,
-    reduce_tiles,
-)
+from rankmargin.operators.factorization.vector_tables import fetched
+from rankmargin.operators.ranking.matches import MATCHES_SCHEMA, Search, gather_tiles, top_matches
 from rankmargin.plans.frames import small_frame
 from rankmargin.plans.reduce import sum_over
 from rankmargin.plans.sizing import Counted, broadcast_if_small
-from rankmargin.plans.workspace import checkpoint, checkpoint_counted, checkpoint_with
+from rankmargin.plans.workspace import (
+    checkpoint,
+    checkpoint_counted,
+    checkpoint_with,
+    shuffles_dropped,
+)
 
-CANDIDATES_PER_REGION = 50_000
+CANDIDATES_PER_REGION = 400_000
 # The centroids go to every task. Beyond this many numbers in them, regions get more cells instead.
 MOST_CENTROID_NUMBERS = 2**20
-# A region's visitors are hashed into cohorts, each of which decides together when to stop.
+# A cell's visitors are hashed into cohorts, each of which decides together when to stop. Cohorts
+# start at this size, and grow once all cores have one. A task holds one cohort at a time.
 QUERIES_PER_COHORT = 4000
+MOST_QUERIES_PER_COHORT = 40_000
+VISITS_PER_TILE = 1_500_000
+# The sample of the queries whose true matches are looked for among all candidates.
+TRIAL_QUERIES = 500
 # Pairs of a query and a centroid that are ranked at once.
-RANKED_AT_ONCE = 2**22
+RANKED_AT_ONCE = 2**19
+
+# A query's matches in order. The cost is the negated score, so that they sort best first.
+_FOUND_SCHEMA = "id bigint, matches array<struct<cost: double, match_id: bigint>>"
 
 
 @dataclass(frozen=True)
 class InvertedIndex:
     """The candidates with their ``region``, ``cell`` and ``list``, and each region's ``cells``.
 
-    A region that turns out too large for a task is split into cells by a hash of the ids.
+    A region that turns out too large for a task is split into cells by a hash of the ids. Cells are
+    numbered through all regions.
     """
 
     entries: DataFrame
@@ -61,6 +74,30 @@ class InvertedIndex:
     cells: list[int]
 
 
+class _Router(NamedTuple):
+    """Ranks the cells for a query by the score of their region's centroid, plus its ``bonus``."""
+
+    centroids: np.ndarray
+    bonus: np.ndarray
+    cells: list[int]
+
+    def order(self, vectors: np.ndarray) -> np.ndarray:
+        scores = vectors @ self.centroids.T + self.bonus
+        return np.argsort(-scores.repeat(self.cells, axis=1), axis=1, kind="stable")
+
+    def visits(
+        self, batches: Iterator[pa.RecordBatch], ranks: range, kept: Sequence[str]
+    ) -> Iterator[pa.RecordBatch]:
+        """The ``kept`` columns of each query with every ``rank`` and the ``cell`` that has it."""
+        width = self.centroids.shape[1]
+        step = 1 + RANKED_AT_ONCE // (sum(self.cells) + len(ranks) * width)
+        for batch in in_steps(batches, step):
+            cells = self.order(to_matrix(batch["factors"], width))[:, ranks.start : ranks.stop]
+            copies = batch.select(kept).take(np.arange(len(batch)).repeat(len(ranks)))
+            copies = copies.append_column("rank", pa.array(np.tile(ranks, len(batch)), pa.int32()))
+            yield copies.append_column("cell", pa.array(cells.ravel(), pa.int32()))
+
+
 def build_index(candidates: Counted, width: int, passes: int = 4) -> InvertedIndex:
     """Indexes vectors of ``id`` and ``factors``, with ``passes`` of k-means over all of them."""
     count, rows = ceil(candidates.size / CANDIDATES_PER_REGION), candidates.rows
@@ -77,19 +114,23 @@ def build_index(candidates: Counted, width: int, passes: int = 4) -> InvertedInd
             yield batch.append_column("region", pa.array(region))
 
     def make_lists(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("id")
-        return cell.append_column("list", pa.array(assign_lists(to_matrix(cell["factors"], width))))
+        order, lists = np.argsort(to_vector(cell["id"])), np.empty(len(cell), np.int64)
+        lists[order] = assign_lists(to_matrix(cell["factors"], width)[order])
+        return cell.append_column("list", pa.array(lists))
+
+    def of_region(numbers: list[int]) -> Column:
+        return F.from_json(F.lit(str(numbers)), "array<int>")[F.expr("int(region)")]
 
     schema = "id bigint, factors array<double>, region bigint"
     located = rows.mapInArrow(locate, schema)
     sizes = dict(located.groupBy("region").count().collect()) if count > 2 else {}
     cells = [ceil(sizes.get(r, 1) / (2 * CANDIDATES_PER_REGION)) for r in range(len(centroids))]
-    own_cells = F.from_json(F.lit(str(cells)), "array<int>")[F.expr("int(region)")]
+    first = of_region(list(accumulate(cells, initial=0)))
     entries = (
-        located.withColumn("cell", F.pmod(F.xxhash64("id"), own_cells))
-        .repartition(count, "region", "cell")
-        .groupBy("region", "cell")
-        .applyInArrow(make_lists, f"{schema}, cell bigint, list bigint")
+        located.withColumn("cell", (first + F.pmod(F.xxhash64("id"), of_region(cells))).cast("int"))
+        .repartitionById(sum(cells), "cell")
+        .groupBy("cell")
+        .applyInArrow(make_lists, f"{schema}, cell int, list bigint")
     )
     return InvertedIndex(checkpoint(entries), centroids, cells)
 
@@ -99,88 +140,149 @@ def approximate_top_matches(search: Search, k: int, recall: float = 0.9) -> Data
 
     Scores are exact and lists are whole: a query with fewer than ``k`` matches always goes on.
     """
-    found = small_frame(search.queries.rows.sparkSession, [], MATCHES_SCHEMA)
-    if not search.candidates.size:
-        return found
-    index, may_miss = build_index(search.candidates, search.width), (1 - recall) * k
-    asking = Counted(search.queries.rows.withColumn("floor", F.lit(-np.inf)), search.queries.size)
-    ranks, regions = range(1), len(index.centroids)
-    while asking.size:
-        latest = _search_regions(search, index, asking, ranks, k, may_miss / (2 * ranks.stop - 1))
-        if ranks.start:
-            latest = merge_matches(found.selectExpr("*", "false AS new").union(latest), k)
-        if ranks.stop == regions:
-            return latest.drop("new")
-        found, figures = checkpoint_with(latest, gained=F.count_if("new") / search.queries.size)
-        found = found.drop("new")
-        floors = found.where(f"place = {k}").selectExpr("id", "score AS floor")
-        going_on = asking.rows.drop("floor").join(floors, "id", "left")
-        if ranks.start and still_missing(figures["gained"], ranks, regions) <= may_miss / 2:
-            going_on = going_on.where("floor IS NULL")
+    spark = search.queries.rows.sparkSession
+    if not search.candidates.size or not search.queries.size:
+        return small_frame(spark, [], MATCHES_SCHEMA)
+    with shuffles_dropped(spark):
+        found = _search_index(search, build_index(search.candidates, search.width), k, recall)
+    return found.select("id", F.posexplode("matches")).selectExpr(
+        "id", "pos + 1 AS place", "col.match_id", "-col.cost AS score"
+    )
+
+
+def _search_index(search: Search, index: InvertedIndex, k: int, recall: float) -> DataFrame:
+    """A query's first cell sets the ``floor`` that matches in its other cells have to beat."""
+    router, needed = _plan_visits(search, index, k, (1 + recall) / 2)
+    visit = partial(_search_cells, search, index, router, k=k, may_miss=(1 - recall) * k)
+    (queries, n_queries), ranks, cells = search.queries, range(1), sum(index.cells)
+    found = visit(Counted(queries.withColumn("floor", F.lit(-np.inf)), n_queries), ranks)
+    is_whole, some_are_short = F.size("matches") == k, True
+    best = F.expr(f"slice(sort_array(flatten(collect_list(matches))), 1, {k}) AS matches")
+    while some_are_short and ranks.stop < cells:
+        found, figures = checkpoint_with(found, whole=F.count_if(is_whole))
+        some_are_short, all_go_on = figures["whole"] < n_queries, ranks.stop < needed
+        floors = found.where(is_whole).selectExpr("id", f"-matches[{k - 1}].cost AS floor")
+        going_on = queries.join(floors, "id", "left").where(F.isnull("floor") | all_go_on)
         asking = checkpoint_counted(going_on.fillna(-np.inf, "floor"))
-        ranks = range(ranks.stop, min(2 * ranks.stop, regions))
+        if not asking.size:
+            break
+        ranks = range(ranks.stop, needed if all_go_on else min(2 * ranks.stop, cells))
+        found = found.union(visit(asking, ranks)).repartition("id").groupBy("id").agg(best)
     return found
 
 
-def _search_regions(
-    search: Search, index: InvertedIndex, asking: Counted, ranks: range, k: int, may_miss: float
+def _plan_visits(search: Search, index: InvertedIndex, k: int, share: float) -> tuple[_Router, int]:
+    """An order of the cells, and how many of them hold this share of a sample's true matches.
+
+    Nearest first suits vectors of equal length, and highest score first most others.
+    """
+    by_distance = -np.square(index.centroids).sum(axis=1) / 2
+    routers = [_Router(index.centroids, weight * by_distance, index.cells) for weight in (1, 0)]
+    if sum(index.cells) == 1:
+        return routers[0], 1
+    trial = checkpoint_counted(search.queries.rows.orderBy(F.hash("id"), "id").limit(TRIAL_QUERIES))
+    truth = top_matches(search.restricted_to(trial), k).select("id", "match_id")
+    truth = broadcast_if_small(*checkpoint_counted(truth), 2)
+    wanted = index.entries.selectExpr("id AS match_id", "cell").join(truth, "match_id").toArrow()
+    ids, vectors = fetched(trial.rows, search.width)
+    places = rows_of(ids, wanted, "id"), to_vector(wanted["cell"])
+
+    def needed(router: _Router) -> int:
+        within = np.bincount(router.order(vectors).argsort(axis=1)[places]).cumsum()
+        return 1 + int(np.searchsorted(within, share * len(wanted)))
+
+    router = min(routers, key=needed)
+    return router, needed(router)
+
+
+def _search_cells(
+    search: Search,
+    index: InvertedIndex,
+    router: _Router,
+    asking: Counted,
+    ranks: range,
+    k: int,
+    may_miss: float,
 ) -> DataFrame:
-    """What the queries find above their ``floor`` in the regions that have these ranks for them."""
-    route = partial(_route, centroids=index.centroids, ranks=ranks)
-    routed = asking.rows.mapInArrow(route, f"{asking.rows.schema.toDDL()}, region bigint")
-    visits = Counted(checkpoint(routed), asking.size * len(ranks))
+    """What the queries find above their ``floor`` in the cells that have these ranks for them."""
+
+    def visits(*kept: str) -> DataFrame:
+        schema = f"{asking.rows.select(*kept).schema.toDDL()}, rank int, cell int"
+        return asking.rows.mapInArrow(partial(router.visits, ranks=ranks, kept=kept), schema)
 
-    # A busy region is copied for each block of its cohorts. A tile is one block with one cell.
-    per_block = ceil(visits.size / search.blocks_of(visits, QUERIES_PER_BLOCK))
+    # A busy cell is copied for each block of its cohorts. A tile is one block with its cell.
+    routed = Counted(visits("id", "factors", "floor"), asking.size * len(ranks))
+    per_block = max(QUERIES_PER_COHORT, routed.size / search.blocks_of(routed, VISITS_PER_TILE))
+    crowds = visits("id").groupBy("cell", "rank").count().groupBy("cell")
     layout, tiles = [], 0
-    for region, visitors in sorted(visits.rows.groupBy("region").count().collect()):
-        cohorts, cells = ceil(visitors / QUERIES_PER_COHORT), index.cells[region]
-        blocks = min(cohorts, ceil(visitors / per_block))
-        layout.append((region, tiles, cohorts, blocks, cells))
-        tiles += blocks * cells
-    columns = "region bigint, first int, cohorts int, blocks int, cells int"
-    grid = broadcast_if_small(small_frame(routed.sparkSession, layout, columns), len(layout), 5)
-
-    def in_tiles(rows: DataFrame, block: str, cell: str, *kept: str) -> DataFrame:
-        placed = rows.join(grid, "region").selectExpr("*", f"{block} AS down", f"{cell} AS across")
-        return placed.selectExpr("id", *kept, "int(first + down * cells + across) AS tile")
-
-    cohort, every = "pmod(hash(id), cohorts)", "explode(sequence(0, {} - 1))".format
-    asked = "factors", "floor", f"{cohort} AS cohort"
+    for cell, visitors, of_one_rank in sorted(crowds.agg(F.sum("count"), F.max("count")).collect()):
+        blocks = ceil(visitors / ceil(per_block))
+        cohorts = blocks * ceil(of_one_rank / blocks / MOST_QUERIES_PER_COHORT)
+        layout.append((cell, tiles, cohorts, blocks))
+        tiles += blocks
+    columns = "cell int, first int, cohorts bigint, blocks int"
+    grid = small_frame(asking.rows.sparkSession, layout, columns)
+    grid = broadcast_if_small(grid, len(layout), 4)
+
+    def in_tiles(rows: DataFrame, block: str, *kept: str) -> DataFrame:
+        placed = rows.join(grid, "cell").selectExpr("*", f"{block} AS block")
+        return placed.selectExpr("id", *kept, "first + block AS tile")
+
+    own, every = "pmod(hash(id), blocks)", "explode(sequence(0, blocks - 1))"
+    cohort = "rank * cohorts + pmod(hash(id), cohorts) AS cohort"
     parts = {
-        QUERY: in_tiles(visits.rows, f"{cohort} % blocks", every("cells"), *asked),
-        CANDIDATE: in_tiles(index.entries, every("blocks"), "cell", "factors", "list"),
+        QUERY: in_tiles(routed.rows, own, "factors", "floor", "rank", cohort),
+        CANDIDATE: in_tiles(index.entries, every, "factors", "list", "-1L AS cohort"),
     }
     if search.excluded is not None:
-        homes = index.entries.selectExpr("id AS match_id", "region", "cell")
-        homes = broadcast_if_small(homes, search.candidates.size, 3)
+        homes = index.entries.selectExpr("id AS match_id", "cell")
+        homes = broadcast_if_small(homes, search.candidates.size, 2)
         pairs = search.excluded.rows.join(homes, "match_id")
-        parts[EXCLUDED] = in_tiles(pairs, f"{cohort} % blocks", "cell", "match_id")
-    reducer = partial(_probe_lists, k=k, may_miss=may_miss, decimals=search.decimals)
-    found = reduce_tiles(search, parts, tiles, reducer, MATCHES_SCHEMA)
-    found = found.selectExpr("*", "true AS new")
-    return merge_matches(found, k) if ranks.start == 0 and max(index.cells) > 1 else found
+        parts[EXCLUDED] = in_tiles(pairs, own, "match_id", "-1L AS cohort")
+    new_tile = partial(ScoreTile, width=search.width, skip_self=search.skip_self)
+    probe = partial(
+        _probe_lists, new_tile=new_tile, k=k, may_miss=may_miss, decimals=search.decimals
+    )
+    rows = gather_tiles(parts, tiles).sortWithinPartitions("cohort")
+    return rows.mapInArrow(probe, _FOUND_SCHEMA)
 
 
-def _route(
-    batches: Iterator[pa.RecordBatch], centroids: np.ndarray, ranks: range
+def _probe_lists(
+    batches: Iterator[pa.RecordBatch],
+    new_tile: Callable[[pa.Table], ScoreTile],
+    k: int,
+    may_miss: float,
+    decimals: int | None,
 ) -> Iterator[pa.RecordBatch]:
-    step = 1 + RANKED_AT_ONCE // (len(centroids) + len(ranks) * centroids.shape[1])
-    for batch in in_steps(batches, step):
-        scores = to_matrix(batch["factors"], centroids.shape[1]) @ centroids.T
-        regions = np.argsort(-scores, axis=1, kind="stable")[:, ranks.start : ranks.stop]
-        copies = batch.take(np.arange(len(batch)).repeat(len(ranks)))
-        yield copies.append_column("region", pa.array(regions.ravel()))
+    """The candidates and excluded pairs of a tile come first, and then its cohorts stream by."""
+    tile = lists = None
+    for rows in _cohorts(batches):
+        if tile is None:
+            tile = new_tile(rows)
+        elif len(tile.candidates):
+            lists = lists or InvertedLists(tile, to_vector(tile.candidate_rows["list"]))
+            tile.ask(rows.sort_by("id"))
+            # Later cells hold fewer of the matches, and so get less of what may be missed.
+            share = may_miss / (2 * rows["rank"][0].as_py() + 1)
+            floors = to_vector(tile.query_rows["floor"])
+            found = lists.search(np.arange(len(rows)), floors, k, share)
+            yield _per_query(tile.matches(*found, k, decimals))
 
 
-def _probe_lists(
-    tile: ScoreTile, k: int, may_miss: float, decimals: int | None
-) -> Iterator[pa.RecordBatch]:
-    lists = InvertedLists(tile, to_vector(tile.candidate_rows["list"]))
-    floors, cohorts = (to_vector(tile.query_rows[name]) for name in ("floor", "cohort"))
-    order = np.argsort(cohorts, kind="stable")
-    for rows in np.split(order, runs(cohorts[order])[0][1:]):
-        yield tile.matches(*lists.search(rows, floors[rows], k, may_miss), k, decimals)
+def _cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    pieces = (
+        batch.slice(*run) for batch in batches for run in zip(*runs(to_vector(batch["cohort"])))
+    )
+    for _, own in groupby(pieces, lambda piece: piece["cohort"][0].as_py()):
+        yield pa.Table.from_batches(list(own))
+
+
+def _per_query(matches: pa.RecordBatch) -> pa.RecordBatch:
+    starts = np.flatnonzero(to_vector(matches["place"]) == 1)
+    fields = pc.negate(matches["score"]), matches["match_id"]
+    pairs = pa.StructArray.from_arrays(fields, ["cost", "match_id"])
+    lists = pa.ListArray.from_arrays(np.append(starts, len(matches)).astype(np.int32), pairs)
+    return pa.record_batch({"id": matches["id"].take(starts), "matches": lists})
 
 
 def _add_to_clusters(total: np.ndarray, batch: pa.RecordBatch, centroids: np.ndarray) -> None:

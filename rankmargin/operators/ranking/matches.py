@@ -84,9 +84,14 @@ def reduce_tiles(
             if len(tile.queries) and len(tile.candidates):
                 yield from reducer(tile)
 
+    return gather_tiles(parts, tiles).mapInArrow(reduce_one, schema)
+
+
+def gather_tiles(parts: dict[int, DataFrame], tiles: int) -> DataFrame:
+    """The rows of all parts with their ``role``, in a partition per ``tile``."""
     parts = parts | {QUERY: parts[QUERY].selectExpr("*", "bigint(NULL) AS match_id")}
     rows = union_for_arrow(*(part.withColumn("role", F.lit(role)) for role, part in parts.items()))
-    return rows.repartitionById(tiles, "tile").drop("tile").mapInArrow(reduce_one, schema)
+    return rows.repartitionById(tiles, "tile").drop("tile")
 
 
 def reduce_all_pairs(search: Search, reducer: Reducer, schema: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rankmargin.kernels import inverted_lists
 from rankmargin.kernels.arrays import to_lists
 from rankmargin.kernels.inverted_lists import InvertedLists, assign_lists
 from rankmargin.kernels.scores import CANDIDATE, QUERY, ScoreTile
@@ -16,6 +17,7 @@ from rankmargin.queries import rankings
 from tests.support.brute_force import ratings_of
 from tests.support.compare import assert_matches_sql
 from tests.support.frames import factors_frame, ratings_frame
+from tests.support.shuffles import shuffle_meter
 
 
 @pytest.mark.parametrize(
@@ -131,3 +133,28 @@ def test_the_candidates_scored_grow_far_more_slowly_than_the_index():
 def test_neighbours_among_many_equal_users(spark, crowd):
     result = recommend.nearest_by_cosine(factors_frame(spark, "user", crowd), 6, recall=0.88)
     assert 0.8 <= neighbour_recall(result, crowd) < 1
+
+
+def test_a_search_of_many_regions_shuffles_few_rows_per_user(spark, monkeypatch, fine_grained):
+    monkeypatch.setattr(approximate_matches, "CANDIDATES_PER_REGION", 500)
+    monkeypatch.setattr(approximate_matches, "MOST_QUERIES_PER_COHORT", 200)
+    users = dict(enumerate(np.random.default_rng(4).standard_normal((4000, 12))))
+    with shuffle_meter(spark) as moved:
+        result = recommend.nearest_by_cosine(factors_frame(spark, "user", users), 12, recall=0.93)
+        assert neighbour_recall(result, users) >= 0.9
+    assert moved["rows"] < 40 * len(users)
+
+
+@pytest.mark.parametrize("scale, spread", [(1, 1), (1, 1e-9), (1e100, 1), (1e-100, 1)])
+def test_long_lists_lose_no_match_to_single_precision(monkeypatch, scale, spread):
+    monkeypatch.setattr(inverted_lists, "MOST_LISTS", 8)
+    monkeypatch.setattr(inverted_lists, "RANKED_FIRST", 2)
+    monkeypatch.setattr(inverted_lists, "CLUSTERING_SAMPLE", 300)
+    ids = np.arange(2050)
+    vectors = scale * (1 + spread * np.random.default_rng(0).standard_normal((len(ids), 8)))
+    rows = {"id": ids, "match_id": ids, "role": np.where(ids < 50, QUERY, CANDIDATE)}
+    tile = ScoreTile(pa.table(rows | {"factors": to_lists(vectors)}), 8)
+    lists = InvertedLists(tile, assign_lists(tile.candidates))
+    _, columns, _ = lists.search(ids[:50], np.full(50, -np.inf), k=5, may_miss=-1)
+    expected = np.argsort(-tile.queries @ tile.candidates.T)[:, :5]
+    assert len(lists.centroids) <= 8 and columns.tolist() == expected.ravel().tolist()
