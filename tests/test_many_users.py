@@ -317,3 +317,21 @@ def test_a_streamed_batch_leaves_only_its_tables_behind(spark, ratings, model, t
     job.start(stream, available_now=True).awaitTermination()
     assert checkpoints(spark) <= before
     assert sum(row.n for row in job.vectors().collect()) == 2 * len(RATINGS)
+
+
+def test_many_ratings_of_few_users_are_not_copied_for_each_iteration(spark):
+    rows = [(item, user % 20, rating) for item, user, rating in RATINGS]
+    with shuffle_meter(spark) as moved:
+        fit = fit_dsgd(ratings_frame(spark, rows), DecayingRule(RANK, 0.7), 2, measure_every=None)
+    assert moved["rows"] < 1.5 * len(rows)
+    assert fit.final_loss == pytest.approx(brute_force.squared_error(rows, vectors_of(fit.vectors)))
+
+
+@pytest.mark.parametrize("last, most_bytes", [(4.5, 4), (70_000.5, 6), (0.1, 10), (1e300, 10)])
+def test_a_chunk_is_stored_in_the_narrowest_types_that_change_nothing(last, most_bytes):
+    per_user = np.array([-(2**62), 7]), np.array([1, 999]), np.eye(2, dtype=int), np.eye(2) / 3
+    per_rating = np.sign(np.arange(1000)), np.r_[np.ones(999), last]
+    chunk = user_chunks.UserChunk(3, *per_user, np.array([70_000]), np.array([1000]), *per_rating)
+    (unpacked,) = user_chunks.unpack([chunk.pack()])
+    assert all(map(np.array_equal, unpacked, chunk))
+    assert chunk.pack().nbytes < 1000 * most_bytes
