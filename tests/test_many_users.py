@@ -16,7 +16,7 @@ from rankmargin.operators.factorization import als, comparison, sgd_strips, sgd_
 from rankmargin.operators.factorization.completion import complete_matrix
 from rankmargin.operators.factorization.constant_sgd import fit_sgd_mf
 from rankmargin.operators.factorization.dsgd import fit_dsgd, sweep_dsgd
-from rankmargin.operators.factorization.factors import FactorModel
+from rankmargin.operators.factorization.factors import FactorModel, init_factors
 from rankmargin.operators.factorization.offsets import fit_offsets_and_factors
 from rankmargin.operators.factorization.online_users import advance_users
 from rankmargin.operators.factorization.ordered_sgd import refine_in_order
@@ -335,3 +335,11 @@ def test_a_chunk_is_stored_in_the_narrowest_types_that_change_nothing(last, most
     (unpacked,) = user_chunks.unpack([chunk.pack()])
     assert all(map(np.array_equal, unpacked, chunk))
     assert chunk.pack().nbytes < 1000 * most_bytes
+
+
+def test_the_error_at_the_start_takes_no_shuffle_of_its_own(spark, ratings):
+    with shuffle_meter(spark) as moved:
+        fit = fit_dsgd(ratings, DecayingRule(RANK, 0.7), 1, schedule="cyclic")
+    assert moved["rows"] < 2 * len(RATINGS)
+    expected = brute_force.squared_error(RATINGS, vectors_of(init_factors(ratings, RANK)))
+    assert tuple(min(fit.history.collect())) == (0, 0, pytest.approx(expected))
