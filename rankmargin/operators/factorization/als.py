@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rankmargin.functions.hashing import bucket
 from rankmargin.functions.vectors import entries, vector_literal
-from rankmargin.kernels.arrays import padded_groups, runs, to_lists, to_matrix, to_vector
+from rankmargin.kernels.arrays import (
+    BATCH_ROWS,
+    padded_groups,
+    runs,
+    to_lists,
+    to_matrix,
+    to_vector,
+)
 from rankmargin.kernels.ridge import Penalty, solve_moments
 from rankmargin.operators.factorization.factors import FactorModel
 from rankmargin.operators.factorization.ratings import checked_ratings, observed_cells
@@ -255,9 +262,14 @@ def _moments(
     counts: np.ndarray, partners: np.ndarray, partner_row: np.ndarray, values: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The numbers and moments of some groups at a time; a group is a run of ``counts`` ratings."""
-    for groups, index, mask in padded_groups(counts):
+
+    def of_part(index: np.ndarray, mask: np.ndarray) -> np.ndarray:
         rows = np.dstack([partners[partner_row[index]], values[index]]) * mask[..., None]
-        yield groups, rows.mT @ rows
+        return rows.mT @ rows
+
+    for groups, index, mask in padded_groups(counts):
+        cuts = range(BATCH_ROWS, index.shape[1], BATCH_ROWS)
+        yield groups, reduce(np.add, map(of_part, np.hsplit(index, cuts), np.hsplit(mask, cuts)))
 
 
 def _user_vectors(chunk: UserChunk, items: np.ndarray, penalty: Penalty) -> np.ndarray:

@@ -1,6 +1,7 @@
 """With far more users than items, training neither moves nor piles up copies of their vectors."""
 
 import time
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -343,3 +344,18 @@ def test_the_error_at_the_start_takes_no_shuffle_of_its_own(spark, ratings):
     assert moved["rows"] < 2 * len(RATINGS)
     expected = brute_force.squared_error(RATINGS, vectors_of(init_factors(ratings, RANK)))
     assert tuple(min(fit.history.collect())) == (0, 0, pytest.approx(expected))
+
+
+def test_a_busy_id_is_solved_without_a_vector_per_rating():
+    random, count = np.random.default_rng(0), 200_000
+    partners, values = random.random((50, 20)), random.random(count)
+    rated = random.integers(50, size=count)
+    tracemalloc.start()
+    try:
+        ((_, (moments,)),) = als._moments(np.array([count]), partners, rated, values)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    rows = np.c_[partners[rated], values]
+    assert peak < rows.nbytes / 2
+    np.testing.assert_allclose(moments, rows.T @ rows)
