@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,8 @@ from rankmargin.operators.factorization.errors import root_mean_squared_error
 from rankmargin.operators.factorization.factors import FactorModel, newcomer_factors, with_known_ids
 from rankmargin.operators.factorization.ratings import rating_counts
 from rankmargin.plans.concurrency import in_parallel
-from rankmargin.plans.workspace import checkpoint
+from rankmargin.plans.sizing import broadcast_if_small
+from rankmargin.plans.workspace import checkpoint, checkpoint_with
 from rankmargin.sources.versions import VersionedFolder
 
 
@@ -68,7 +70,7 @@ def refresh_and_publish(
     on the validation rows that the old one can predict. Returns the candidate with the verdict.
     """
     old = registry.current()
-    start = checkpoint(
+    start, sizes = checkpoint_with(
         old.vectors()
         .join(rating_counts(train), ["side", "id"], "full")
         .select(
@@ -77,22 +79,30 @@ def refresh_and_publish(
             F.isnull("factors").alias("is_new"),
             F.zeroifnull("n").alias("n_train"),
             F.coalesce("factors", newcomer_factors(old)).alias("factors"),
-        )
+        ),
+        items=F.expr("count_if(side = 'item')"),
     )
     prior = FactorModel.from_vectors(start.where("n_train > 0"), old.rank)
     trained, _ = fit_als(train, prior.items, old.rank, iterations, Penalty(per_vector=ridge), prior)
+    # A stored vector that training has replaced need not go through the join.
+    kept = start.withColumn("factors", F.expr("if(n_train = 0, factors, NULL)"))
     vectors = checkpoint(
-        start.join(trained.vectors().toDF("side", "id", "trained"), ["side", "id"], "left")
+        kept.join(trained.vectors().toDF("side", "id", "trained"), ["side", "id"], "left")
         .withColumn("factors", F.coalesce("trained", "factors"))
         .drop("trained")
     )
     candidate = FactorModel.from_vectors(vectors, old.rank)
 
-    validation = checkpoint(with_known_ids(validation.select("item_id", "user_id", "rating"), old))
+    def for_lookups(model: FactorModel) -> FactorModel:
+        """Shuffling the rows to their items would move a user vector with each of them."""
+        return replace(model, items=broadcast_if_small(model.items, sizes["items"], model.rank))
+
+    validation = validation.select("item_id", "user_id", "rating")
+    validation = checkpoint(with_known_ids(validation, for_lookups(old)))
     old_rmse, new_rmse = in_parallel(
         train.sparkSession,
-        lambda: root_mean_squared_error(validation, old),
-        lambda: root_mean_squared_error(validation, candidate),
+        lambda: root_mean_squared_error(validation, for_lookups(old)),
+        lambda: root_mean_squared_error(validation, for_lookups(candidate)),
     )
     is_better = old_rmse is not None and new_rmse < old_rmse
     number = registry.register(candidate, old_rmse=old_rmse, new_rmse=new_rmse)

@@ -10,6 +10,7 @@ from pyspark import SparkContext
 
 from rankmargin.jobs import resumable
 from rankmargin.jobs.factorize_files import train_dsgd
+from rankmargin.jobs.publishing import ModelRegistry, refresh_and_publish
 from rankmargin.jobs.rate_search import search_rates
 from rankmargin.kernels.ridge import Penalty
 from rankmargin.kernels.sgd import ConstantRule, DecayingRule
@@ -359,3 +360,17 @@ def test_a_busy_id_is_solved_without_a_vector_per_rating():
     rows = np.c_[partners[rated], values]
     assert peak < rows.nbytes / 2
     np.testing.assert_allclose(moments, rows.T @ rows)
+
+
+def test_validating_a_refresh_shuffles_no_rating_to_its_item(spark, ratings, model, tmp_path):
+    registry, later = ModelRegistry(spark, str(tmp_path)), 10 * RATINGS
+    registry.publish(registry.register(model))
+    with (
+        workspace.setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        shuffle_meter(spark) as moved,
+    ):
+        result = refresh_and_publish(registry, ratings, ratings_frame(spark, later), iterations=1)
+    assert moved["rows"] < 4 * len(later)
+    models = VECTORS, vectors_of(result)
+    expected = [brute_force.rmse(brute_force.errors_of(RATINGS, vectors)) for vectors in models]
+    assert list(result["old_rmse", "new_rmse"].first()) == pytest.approx(expected)
