@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankmargin.functions.vectors import squared_norm
@@ -12,10 +12,17 @@ from rankmargin.operators.svm.linear_models import (
     score_in_service,
     scores_by_model,
 )
+from rankmargin.plans.bands import with_band
+from rankmargin.plans.sizing import broadcast_if_small, task_count
 from rankmargin.plans.windows import running_sum, with_running
+from rankmargin.plans.workspace import checkpoint_counted, checkpoint_with
 
 HINGE = "greatest(0D, 1 - label * score)"
 
+SCORES_PER_TASK = 200_000
+# Several bands go to each task, so that tasks come out even.
+BANDS_PER_TASK = 16
+
 
 def svm_objective(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
     """Each model's summed hinge loss plus ``(|weights|^2 + bias^2) / (2 * lam)``."""
@@ -52,23 +59,37 @@ def confusion_matrix(points: DataFrame, models: DataFrame, width: int) -> DataFr
     )
 
 
-def threshold_curve(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
-    """For each model and distinct ``score``: its own counts, and ``tp`` and ``fp`` down to it."""
-    levels = (
-        scores_by_model(points, models, width)
-        .groupBy("model_id", "score")
-        .agg(
-            F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = -1) AS negatives")
-        )
+def threshold_curve(
+    points: DataFrame, models: DataFrame, width: int, split_if: str = "true"
+) -> DataFrame:
+    """For each model and distinct ``score``: its own counts, and ``tp`` and ``fp`` down to it.
+
+    The scores are counted in bands first, and only bands of several scores are shuffled and split.
+    ``split_if`` is a condition on a band's columns, which are those of the curve. A band that
+    fails it stays one row, at its lowest score.
+    """
+    counted = checkpoint_counted(scores_by_model(points, models, width))
+    tasks = task_count(points.sparkSession, counted.size, SCORES_PER_TASK)
+    scores = with_band(counted, "score", BANDS_PER_TASK * tasks)
+    bands = scores.groupBy("model_id", "band").agg(
+        F.expr("min(score) AS score"), F.expr("max(score) AS highest"), *_label_counts()
     )
     totals = {"tp": running_sum("positives"), "fp": running_sum("negatives")}
-    return with_running(levels, ["model_id"], [F.desc("score")], **totals)
+    bands = with_running(bands, ["model_id"], [F.desc("band")], **totals)
+    bands, figures = checkpoint_with(
+        bands.withColumn("split", F.expr(f"(score < highest AND ({split_if})) IS TRUE")),
+        bands=F.count_if("split"),
+        scores=F.expr("coalesce(sum(if(split, positives + negatives, 0)), 0)"),
+    )
+    levels = _split_bands(scores, bands.where("split"), figures["bands"], figures["scores"])
+    return levels.union(bands.where("NOT split").select(levels.columns))
 
 
 def roc_auc(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
     """Each model's exact share of positive-negative pairs in the right order; ties count half."""
+    # The order within a band matters only if it holds both classes.
     wins = (
-        threshold_curve(points, models, width)
+        threshold_curve(points, models, width, split_if="positives > 0 AND negatives > 0")
         .groupBy("model_id")
         .agg(
             F.expr("sum(positives) AS n_positive"),
@@ -108,6 +129,35 @@ def service_accuracy(points: DataFrame, models: DataFrame, width: int) -> DataFr
     )
 
 
+def _label_counts() -> list[Column]:
+    return [F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = -1) AS negatives")]
+
+
+def _split_bands(scores: DataFrame, bands: DataFrame, n_bands: int, n_scores: int) -> DataFrame:
+    """The curve within the given bands. One shuffle serves both the counts and their sums."""
+    starts = bands.selectExpr(
+        "model_id AS band_model",
+        "band AS band_no",
+        "tp - positives AS tp_above",
+        "fp - negatives AS fp_above",
+    )
+    starts = broadcast_if_small(starts, n_bands, 4)
+    in_band = F.expr("model_id <=> band_model AND band = band_no")
+    tasks = task_count(scores.sparkSession, n_scores, SCORES_PER_TASK)
+    down = Window.partitionBy("model_id", "band").orderBy(F.desc("score"))
+    down = down.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        scores.join(starts, in_band, "left_semi")
+        .repartition(tasks, "model_id", "band")
+        .groupBy("model_id", "band", "score")
+        .agg(*_label_counts())
+        .withColumns({"tp": F.sum("positives").over(down), "fp": F.sum("negatives").over(down)})
+        .join(starts, in_band)
+        .withColumns({"tp": F.expr("tp_above + tp"), "fp": F.expr("fp_above + fp")})
+        .select("model_id", "score", "positives", "negatives", "tp", "fp")
+    )
+
+
 def _for_every_model(figures: DataFrame, models: DataFrame, width: int) -> DataFrame:
     """The models with their figures, which are 0 when there are no points."""
     return of_width(models, width).join(figures, "model_id", "left").fillna(0, figures.columns)
